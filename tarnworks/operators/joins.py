@@ -1,7 +1,7 @@
 """Joins that keep working when one key holds a large share of the rows.
 
-None of them forces a broadcast. Spark broadcasts a side whose size is under its threshold; otherwise it
-shuffles, and adaptive execution splits the partitions of hot keys.
+No side is broadcast unless its size is known to be small. Otherwise Spark shuffles, and adaptive execution
+splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 5_000_000
+
 
 def keyed_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -31,6 +33,17 @@ def keyed_join(
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def narrow_to_batch(history: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+    """The rows of ``history`` whose key, nulls included, occurs in ``batch``; rarely also all rows of another key.
+
+    Keys are compared by their 64-bit hashes. If the batch has at most ``MAX_BROADCAST_KEYS`` rows, its hashes are
+    broadcast, and the history is filtered where it is read instead of being shuffled.
+    """
+    hashes = batch.select(F.xxhash64(*keys).alias("_hash")).distinct()
+    hashes = hashes.hint("broadcast" if batch_rows <= MAX_BROADCAST_KEYS else "merge")
+    return keyed_join(history.withColumn("_hash", F.xxhash64(*keys)), hashes, ["_hash"], "left_semi").drop("_hash")
+
+
 def enrich_left(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str) -> DataFrame:
     """Add the lookup's columns to every fact; they are null where the key is null or unknown."""
     lookup = lookup.withColumnRenamed(lookup_key, "_lookup_key")

@@ -18,3 +18,8 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def in_chunks(length: int, size: int = 2048) -> list[slice]:
+    """Slices that cover ``length`` rows, to keep the product of two matrices small."""
+    return [slice(start, min(start + size, length)) for start in range(0, length, size)]

@@ -33,7 +33,8 @@ def upsert(run: Run, table: str, records: DataFrame, keys: Sequence[str], partit
     The table is created if it is missing. Null keys match. A row's partition must follow from its key.
     """
     records = cut_lineage(records)
-    kept = keyed_join(_touched(run, table, records, partition_by), records.select(*keys), keys, "left_anti", True)
+    replaced = records.select(*keys).distinct()
+    kept = keyed_join(_touched(run, table, records, partition_by), replaced, keys, "left_anti", nulls_match=True)
     _rewrite(run, table, kept.unionByName(records), partition_by)
     return records.count()
 

@@ -58,10 +58,7 @@ class StagedDelivery:
     def finish(self) -> bool:
         """Replace the input table, and the output table too if the contract held. Tells whether it did."""
         self.intake.publish()
-        if self.breaches:
-            self.release.fail(self.breaches)
-        else:
-            self.release.publish()
+        self.release.conclude(self.breaches)
         return not self.breaches
 
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
+import math
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +18,14 @@ from tarnworks.workspace import scratch_table
 
 HELD_OUT_SHARE = 0.2
 MODEL = "match_classifier"
+MODEL_SCHEMA = "intercept double, weights map<string, double>"
 WORD_FIELDS = ("title", "codes", "category", "brand")
 
 
 def compare_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
     """Add the similarity features, none of them null, to the pairs whose listings both exist."""
     # Shops write model numbers with or without a hyphen or space, as in "tk-220", "tk 220" and "tk220".
-    joined_up = F.regexp_replace("title", r"\b([A-Za-z]{1,3})[- ](?=[0-9]{3})", "$1")
+    joined_up = F.regexp_replace("title", r"\b([A-Za-z]{1,2})[- ](?=[0-9]{3})", "$1")
     profiles = products.select(
         "side",
         "id",
@@ -39,18 +38,25 @@ def compare_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
     return described.select(*pairs.columns, *features)
 
 
-def fit_matcher(examples: DataFrame) -> PipelineModel:
-    """Fit on rows from :func:`compare_pairs` that have a boolean ``label``."""
-    stages = [
-        VectorAssembler(inputCols=list(_features()), outputCol="features"),
-        LogisticRegression(labelCol="target", predictionCol="", rawPredictionCol="", regParam=1e-3, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(examples.withColumn("target", F.col("label").cast("double")))
+def fit_matcher(examples: DataFrame) -> DataFrame:
+    """Fit on labeled rows from :func:`compare_pairs`. The model is a table of one row.
+
+    Without any example there is no evidence for a match, and the model scores every pair 0.
+    """
+    names, intercept, weights = list(_features()), -math.inf, {}
+    if not examples.isEmpty():
+        assembled = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+        learner = LogisticRegression(regParam=1e-3, tol=1e-4)
+        fitted = learner.fit(assembled.select("features", F.col("label").cast("double")))
+        intercept, weights = fitted.intercept, dict(zip(names, fitted.coefficients.toArray().tolist()))
+    return summary_table(examples.sparkSession, [(intercept, weights)], MODEL_SCHEMA)
 
 
-def load_matcher(store: Store) -> PipelineModel:
-    """The model that the latest run of :func:`product_match_classifier` published."""
-    return PipelineModel.load(f"{store.location}/{store.read(MODEL).first().folder}")
+def score_pairs(compared: DataFrame, matcher: DataFrame) -> DataFrame:
+    """Add ``score``, the probability of a match, and ``prediction`` to rows from :func:`compare_pairs`."""
+    intercept, weights = matcher.first()
+    margin = sum((F.col(name) * weight for name, weight in sorted(weights.items())), F.lit(intercept))
+    return compared.withColumn("score", 1 / (1 + F.exp(-margin))).withColumn("prediction", F.col("score") >= 0.5)
 
 
 def product_match_classifier(
@@ -59,29 +65,21 @@ def product_match_classifier(
     """Learn from four fifths of the labeled pairs, and score every distinct pair, unlabeled ones included.
 
     A pair counts as a match if any of its rows says so. The model and the scores are published together, with
-    precision and recall on the held-out fifth in the run log. With nothing to learn from, every score is 0.
+    precision and recall on the held-out fifth in the run log.
     """
-    pairs = read_pairs(spark, source).groupBy(*PAIR).agg(
-        F.bool_or(F.when(F.col("label").isin(0, 1), F.col("label") == 1)).alias("label")
-    )
+    any_match = F.bool_or(F.when(F.col("label").isin(0, 1), F.col("label") == 1))
+    pairs = read_pairs(spark, source).groupBy(*PAIR).agg(any_match.alias("label"))
     pairs = pairs.withColumn("held_out", F.isnotnull("label") & (uniform_draw(PAIR, seed) < HELD_OUT_SHARE))
     compared = scratch_table(compare_pairs(pairs, read_products(spark, source)))
-    examples = compared.where(F.isnotnull("label") & ~F.col("held_out"))
-
-    store = Store(spark, output)
-    with store.run() as run:
-        if examples.isEmpty():
-            scored = compared.withColumn("score", F.lit(0.0))
-        else:
-            matcher, folder = fit_matcher(examples), f"models/{uuid.uuid4().hex}"
-            matcher.save(f"{store.location}/{folder}")
-            run.replace(MODEL, summary_table(spark, [(folder,)], "folder string"))
-            scored = matcher.transform(compared).withColumn("score", vector_to_array("probability")[1])
-        verdicts = scored.select(*PAIR, "label", "held_out", "score", (F.col("score") >= 0.5).alias("prediction"))
-        stored = run.replace("match_scores", verdicts)
+
+    with Store(spark, output).run() as run:
+        matcher = run.replace(MODEL, fit_matcher(compared.where(F.isnotnull("label") & ~F.col("held_out"))))
+        scored = score_pairs(compared, matcher).select(*pairs.columns, "score", "prediction")
+        stored = run.replace("match_scores", scored)
         found = F.count_if(F.col("prediction") & F.col("label"))
         quality = stored.where("held_out").agg(
-            ratio(found, F.count_if("prediction")).alias("precision"), ratio(found, F.count_if("label")).alias("recall")
+            ratio(found, F.count_if("prediction")).alias("precision"),
+            ratio(found, F.count_if("label")).alias("recall"),
         )
         run.report(**quality.first().asDict())
     return stored

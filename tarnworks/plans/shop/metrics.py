@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import as_money, ratio, to_cents
 from tarnworks.operators.joins import keyed_join
-from tarnworks.plans.shop.events import DAY, read_events, with_day
+from tarnworks.plans.shop.events import DAY, EVENTS, read_events, with_day
 from tarnworks.sources.store import Run, Store
 
 PURCHASE_SESSIONS = "purchase_sessions"
@@ -88,22 +88,27 @@ def hourly_brand_metrics(events: DataFrame, purchases: DataFrame | None = None)
     return roll_up_visits(visits, F.isnotnull("user_session"), F.isnotnull("session_count"))
 
 
-def stage_dashboard_tables(run: Run, events: DataFrame) -> DataFrame:
-    """Stage all three tables from cleaned events, and return the hourly brand metrics."""
+def stage_hourly_tables(run: Run, events: DataFrame) -> DataFrame:
+    """Stage the purchase sessions and the hourly brand metrics of all ``events``, and return the latter."""
 
     def by_day(table: str, hourly: DataFrame) -> DataFrame:
         laid_out = with_day(hourly).hint("rebalance", DAY).sortWithinPartitions(DAY, "event_hour")
         return run.replace(table, laid_out, partition_by=DAY).drop(DAY)
 
-    run.replace(BRAND_METRICS, rank_brands(brand_totals(events)))
     purchases = by_day(PURCHASE_SESSIONS, count_purchases(events))
     return by_day(HOURLY_METRICS, hourly_brand_metrics(events, purchases))
 
 
 def shop_metrics_rebuild(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Rebuild the three dashboard tables from all events. They change together, or on an error not at all."""
-    with Store(spark, output).run() as run:
-        return stage_dashboard_tables(run, read_events(spark, source))
+    """Rebuild the three dashboard tables from all events. They change together, or on an error not at all.
+
+    The events are the cleaned table in ``output`` once that exists, and until then the raw history in ``source``.
+    """
+    store = Store(spark, output)
+    events = store.read(EVENTS) if store.exists(EVENTS) else read_events(spark, source)
+    with store.run() as run:
+        run.replace(BRAND_METRICS, rank_brands(brand_totals(events)))
+        return stage_hourly_tables(run, events)
 
 
 def purchase_sessions(spark: SparkSession, source: str) -> DataFrame:

@@ -56,10 +56,7 @@ def publish_deliveries(spark: SparkSession, landing: str, output: str, retry_fai
         return run, describe_failures(report)
 
     for run, problem in side_by_side(spark, stage_and_audit, pending):
-        if problem:
-            run.fail(problem)
-        else:
-            run.publish()
+        run.conclude(problem)
     return delivery_report(store)
 
 

@@ -111,6 +111,11 @@ class Store:
     def exists(self, table: str) -> bool:
         return bool(self._live_writes(table))
 
+    def last_change(self, table: str) -> int:
+        """The latest version that wrote ``table``, or 0 if none did."""
+        changes = (entry.version for entry in self.published() if any(w.table == table for w in entry.writes))
+        return max(changes, default=0)
+
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """The table as readers see it now, or as they saw it at ``version``."""
         return self._open(self._require_writes(table, version))
@@ -213,6 +218,10 @@ class Run:
         logger.warning("Run %s at %s failed: %s", self.job_id, self.store.location, reason)
         return self._finish(FAILED, reason)
 
+    def conclude(self, problem: str) -> Entry:
+        """Publish if an audit found no ``problem``; otherwise fail with it."""
+        return self.fail(problem) if problem else self.publish()
+
     def __enter__(self) -> Run:
         return self
 
