@@ -1,15 +1,14 @@
 """A map of vectors in two dimensions on which near neighbors stay together.
 
 Points start at their principal components. Each is then pulled towards its nearest neighbors and pushed away
-from random other points, with the forces of UMAP (McInnes et al. 2018). Points are split into blocks of similar
-vectors. In each pass a task moves one block through many small steps while the rest of the map holds still; a
-join then tells every block where its outside neighbors have gone.
+from the others by the forces of t-SNE, with the push estimated from a few random points. Points are split into
+blocks of similar vectors. In each pass a task moves one block through many small steps while the rest of the map
+holds still; a join then tells every block where its outside neighbors have gone.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,11 @@ STEPS_PER_PASS = 80
 
 # A block feels the rest of the map through this many of its points.
 BYSTANDERS = 1024
-PUSHES_PER_STEP = 4
+PUSHES_PER_STEP = 8
+PUSH_STRENGTH = 250.0
+
+# A force of this size or more moves a point by a full step, whose length falls from 1 to 0 over all passes.
+FULL_STEP_FORCE = 2.0
 
 
 def neighbor_map(points: DataFrame, neighbors: int = 10, passes: int = 5, recall: float = 0.85) -> DataFrame:
@@ -38,7 +41,7 @@ def neighbor_map(points: DataFrame, neighbors: int = 10, passes: int = 5, recall
     count = points.count()
     start = with_principal_components(points, "start")
     # Unit vectors project into the unit disc. The forces act at a distance of about 1, so spread them out.
-    coordinates = [(F.col("start")[axis] * 5 * count**0.25).alias(name) for axis, name in enumerate("xy")]
+    coordinates = [(F.col("start")[axis] * 3 * count**0.25).alias(name) for axis, name in enumerate("xy")]
     if count <= 2:
         return start.select("id", *coordinates)
 
@@ -49,17 +52,24 @@ def neighbor_map(points: DataFrame, neighbors: int = 10, passes: int = 5, recall
     graph = neighbors_within(points, neighbors, recall).withColumnRenamed("query_id", "id")
     graph = cut_lineage(graph.join(positions, "id").select("block", "id", "rank", "neighbor_id"))
 
-    for number in range(passes):
-        bystanders = positions.orderBy(F.xxhash64("id", F.lit(number))).limit(min(BYSTANDERS, count // 2)).toArrow()
-        rates = np.linspace(1 - number / passes, 1 - (number + 1) / passes, STEPS_PER_PASS, endpoint=False)
-        pulls = keyed_join(graph, positions.select(F.col("id").alias("neighbor_id"), "x", "y"), ["neighbor_id"])
-        pulls = pulls.select(*(F.col(name).alias(f"pull_{name}") for name in pulls.columns))
-        move = partial(_move_block, bystanders=bystanders, total=count, rates=rates, seed=number)
-        blocks = positions.groupBy("block").cogroup(pulls.groupBy("pull_block"))
-        positions = cut_lineage(blocks.applyInArrow(lambda block, edges: move(block, edges), positions.schema.toNullable()))
+    rates = np.linspace(1, 0, passes * STEPS_PER_PASS, endpoint=False).reshape(passes, STEPS_PER_PASS)
+    for seed in range(passes):
+        positions = cut_lineage(_one_pass(positions, graph, count, rates[seed], seed))
     return positions.drop("block")
 
 
+def _one_pass(positions: DataFrame, graph: DataFrame, total: int, rates: np.ndarray, seed: int) -> DataFrame:
+    bystanders = positions.orderBy(F.xxhash64("id", F.lit(seed))).limit(min(BYSTANDERS, total // 2)).toArrow()
+    pulls = keyed_join(graph, positions.select(F.col("id").alias("neighbor_id"), "x", "y"), ["neighbor_id"])
+    pulls = pulls.select(*(F.col(name).alias(f"pull_{name}") for name in pulls.columns))
+
+    def move(block: pa.Table, block_pulls: pa.Table) -> pa.Table:
+        return _move_block(block, block_pulls, bystanders, total, rates, seed)
+
+    blocks = positions.groupBy("block").cogroup(pulls.groupBy("pull_block"))
+    return blocks.applyInArrow(move, positions.schema.toNullable())
+
+
 def _move_block(
     block: pa.Table, pulls: pa.Table, bystanders: pa.Table, total: int, rates: np.ndarray, seed: int
 ) -> pa.Table:
@@ -79,16 +89,18 @@ def _move_block(
 
     for rate in rates:
         gaps = places[anchors] - places[pulled]
-        pull = strengths * gaps / (1 + np.abs(gaps) ** 2)
+        pull = gaps * (strengths * _nearness(gaps))
         forces = np.zeros_like(places)
         np.add.at(forces, pulled, pull)
         np.subtract.at(forces, anchors, pull)
         for first, end, share in crowds:
             if first < end:
                 gaps = places[:size] - places[random.integers(first, end, (PUSHES_PER_STEP, size))]
-                squared = np.abs(gaps) ** 2
-                forces[:size] += PUSH * share * (gaps / ((0.05 + squared) * (1 + squared))).mean(axis=0)
-        places[:size] += RATE * rate * forces[:size]
+                forces[:size] += PUSH_STRENGTH * share * (gaps * _nearness(gaps) ** 2).mean(axis=0)
+        places[:size] += rate * forces[:size] / np.maximum(np.abs(forces[:size]), FULL_STEP_FORCE)
     return pa.table({"id": block["id"], "block": block["block"], "x": places[:size].real, "y": places[:size].imag})
-PUSH=20
-RATE=0.5
+
+
+def _nearness(gaps: np.ndarray) -> np.ndarray:
+    """The heavy-tailed kernel that lets unrelated points drift far apart at little cost."""
+    return 1 / (1 + gaps.real**2 + gaps.imag**2)
