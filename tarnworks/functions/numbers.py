@@ -37,11 +37,6 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def nan_to_null(value: Column) -> Column:
-    """Spark sorts NaN above every number, so ``NaN > 1`` holds. As a null it passes no comparison."""
-    return F.nanvl(value, F.lit(None).cast("double"))
-
-
 def price_range(price: Column) -> Column:
     """The smallest power of ten that is at least ``price``, in plain digits such as ``100`` or ``0.1``.
 

@@ -7,10 +7,12 @@ so store it before using it twice.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.models import ChatModel, Converter, EmbeddingModel, Prompt, RateLimited
-from tarnworks.operators.matrices import from_matrix
+from tarnworks.operators.matrices import from_matrix, in_chunks
 from tarnworks.session import ship_package
 
 TEXTS_PER_CALL = 96
@@ -114,9 +116,12 @@ def _call_per_row(
 
         kind = pa.struct({"value": pa.string(), "error": pa.string()})
         with ThreadPoolExecutor(policy.threads) as pool:
-            for_each = pool.map if policy.threads > 1 else map
             for batch in batches:
-                yield pa.array(list(for_each(call, *(column.to_pylist() for column in batch.flatten()))), kind)
+                calls = list(zip(*(column.to_pylist() for column in batch.flatten())))
+                # Each thread works through its own stretch of rows, so outcomes line up whenever they finish.
+                stretches = in_chunks(len(calls), math.ceil(len(calls) / policy.threads))
+                finished = pool.map(lambda stretch: [call(*values) for values in calls[stretch]], stretches)
+                yield pa.array(list(chain.from_iterable(finished)), kind)
 
     packed = F.struct(*(argument.alias(f"argument_{i}") for i, argument in enumerate(arguments)))
     called = policy.schedule(rows).withColumn("_outcome", outcomes.asNondeterministic()(packed))

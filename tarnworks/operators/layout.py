@@ -20,9 +20,10 @@ from tarnworks.operators.cells import fit_centers, with_cell
 from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.neighbors import CELL_ROWS, neighbors_within
 from tarnworks.operators.projection import with_principal_components
+from tarnworks.operators.upserts import latest_per_key
 from tarnworks.workspace import cut_lineage, scratch_table
 
-BLOCK_POINTS = 20_000
+BLOCK_POINTS = 8_000
 MIN_BLOCKS = 4
 STEPS_PER_PASS = 80
 
@@ -36,8 +37,17 @@ FULL_STEP_FORCE = 2.0
 
 
 def neighbor_map(points: DataFrame, neighbors: int = 10, passes: int = 5, recall: float = 0.85) -> DataFrame:
-    """``id``, ``x`` and ``y`` for each of the ``points`` (unique ``id``, ``vector`` of unit length)."""
+    """``id``, ``x`` and ``y`` for each of the ``points`` (unique ``id``, ``vector`` of unit length).
+
+    Equal vectors are laid out once and share their place, so a mass of copies doesn't crowd out the rest.
+    """
     points = scratch_table(points.select("id", "vector"))
+    distinct = latest_per_key(points.select(F.xxhash64("vector").alias("id"), "vector"), ["id"], [F.col("vector")])
+    places = _lay_out(scratch_table(distinct), neighbors, passes, recall).withColumnRenamed("id", "digest")
+    return keyed_join(points.select("id", F.xxhash64("vector").alias("digest")), places, ["digest"]).drop("digest")
+
+
+def _lay_out(points: DataFrame, neighbors: int, passes: int, recall: float) -> DataFrame:
     count = points.count()
     start = with_principal_components(points, "start")
     # Unit vectors project into the unit disc. The forces act at a distance of about 1, so spread them out.
@@ -47,7 +57,7 @@ def neighbor_map(points: DataFrame, neighbors: int = 10, passes: int = 5, recall
 
     placed = with_cell(start, fit_centers(points, count, math.ceil(count / CELL_ROWS)))
     placed = cut_lineage(placed.select("id", *coordinates, "cell"))
-    ranged = placed.repartitionByRange(max(MIN_BLOCKS, math.ceil(count / BLOCK_POINTS)), "cell", "id")
+    ranged = placed.repartitionByRange(_block_count(count), "cell", "id")
     positions = cut_lineage(ranged.select("id", F.spark_partition_id().alias("block"), "x", "y"))
     graph = neighbors_within(points, neighbors, recall).withColumnRenamed("query_id", "id")
     graph = cut_lineage(graph.join(positions, "id").select("block", "id", "rank", "neighbor_id"))
@@ -66,8 +76,15 @@ def _one_pass(positions: DataFrame, graph: DataFrame, total: int, rates: np.ndar
     def move(block: pa.Table, block_pulls: pa.Table) -> pa.Table:
         return _move_block(block, block_pulls, bystanders, total, rates, seed)
 
-    blocks = positions.groupBy("block").cogroup(pulls.groupBy("pull_block"))
-    return blocks.applyInArrow(move, positions.schema.toNullable())
+    blocks, block_pulls = (
+        rows.repartitionById(_block_count(total), block).groupBy(block)
+        for rows, block in ((positions, "block"), (pulls, "pull_block"))
+    )
+    return blocks.cogroup(block_pulls).applyInArrow(move, positions.schema.toNullable())
+
+
+def _block_count(points: int) -> int:
+    return max(MIN_BLOCKS, math.ceil(points / BLOCK_POINTS))
 
 
 def _move_block(

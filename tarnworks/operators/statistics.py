@@ -4,55 +4,55 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnworks.functions.numbers import nan_to_null, ratio
+from tarnworks.functions.numbers import quotient, ratio
 from tarnworks.operators.ordering import top_ranked
-from tarnworks.operators.regression import varies
+from tarnworks.session import ship_package
 from tarnworks.sources.tables import empty_table
 
 DISTRIBUTION_SCHEMA = "bin int, bin_start double, bin_end double, row_count bigint, density double"
 SMALLEST_DENSITY = 1e-12
 
+ORIGIN_ROWS = 1000
+SUMS = ["n", "xy", "x", "y", "xx", "yy", "low_x", "low_y", "high_x", "high_y"]
+SUMS_SCHEMA = ", ".join(["pair bigint", *(f"{name} double" for name in SUMS)])
 
-def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson's ``r`` for each (``column_a``, ``column_b``), over the rows where neither is null or NaN.
 
-    It is null if either column is constant on those rows. All pairs share one scan.
+def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's ``r`` for each ordered (``column_a``, ``column_b``), over the rows where neither is null or NaN.
+
+    It is null if either column is constant on those rows. Every batch of rows is reduced to sums by a few matrix
+    products, which is many times faster than an aggregate per pair, and Spark adds up the sums.
     """
-    names = sorted({name for pair in pairs for name in pair})
-    numbers = rows.select(*(nan_to_null(F.col(name).cast("double")).alias(name) for name in names))
+    ship_package(rows.sparkSession)
+    width = len(columns)
+    numbers = rows.select(*(F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in columns))
+    # Any origin gives the same result, but one near the values keeps the digits that large ones would lose.
+    origin = np.array([mean or 0.0 for mean in numbers.limit(ORIGIN_ROWS).agg(*map(F.avg, columns)).first()])
     # One row of nulls gives every pair a result even if the table is empty.
-    blank = rows.sparkSession.range(1, numPartitions=1).select(*(F.lit(None).alias(name) for name in names))
-    stacked = [value for i, (a, b) in enumerate(pairs) for value in (F.lit(i), F.col(a), F.col(b))]
-    values = numbers.union(blank).select(F.stack(F.lit(len(pairs)), *stacked).alias("pair", "x", "y"))
-
-    x, y = F.when(F.isnotnull("y"), F.col("x")), F.when(F.isnotnull("x"), F.col("y"))
-    r = ratio(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    firsts, seconds = (F.lit(list(side))[F.col("pair")] for side in zip(*pairs))
-    return (
-        values.groupBy("pair")
-        .agg(F.when(varies(x) & varies(y), r).alias("r"))
-        .select(firsts.alias("column_a"), seconds.alias("column_b"), "r")
-    )
+    blank = rows.sparkSession.range(1, numPartitions=1).select(*(F.lit(None).alias(name) for name in columns))
+    parts = numbers.union(blank).mapInArrow(lambda batches: (_pair_sums(b, origin) for b in batches), SUMS_SCHEMA)
 
+    xx, yy, xy = (F.sum(v + w) - ratio(F.sum(v) * F.sum(w), F.sum("n")) for v, w in ("xx", "yy", "xy"))
+    both_vary = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
+    half = parts.groupBy("pair").agg(F.when(both_vary, ratio(xy, F.sqrt(xx * yy))).alias("r"))
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`correlations` for every ordered pair of ``columns``. Each is computed once and then mirrored."""
-    half = correlations(rows, list(combinations_with_replacement(columns, 2)))
-    mirrored = F.struct(F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "r")
-    return half.select(F.inline(F.array_distinct(F.array(F.struct("column_a", "column_b", "r"), mirrored))))
+    a, b = (F.lit(list(columns))[place] for place in (quotient(F.col("pair"), width), F.col("pair") % width))
+    mirrored = [F.struct(first.alias("column_a"), second.alias("column_b"), "r") for first, second in ((a, b), (b, a))]
+    return half.select(F.inline(F.array_distinct(F.array(*mirrored))))
 
 
 def target_correlations(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Each ``feature``'s ``r`` with the target, and its ``rank`` by signed value with nulls last."""
-    found = correlations(rows, [(feature, target) for feature in features]).withColumnRenamed("column_a", "feature")
-    ranked = top_ranked(found, len(features), [F.desc_nulls_last("r"), F.col("feature")])
-    return ranked.select("feature", "r", "rank")
+    matrix = correlation_matrix(rows, [*features, target]).withColumnRenamed("column_a", "feature")
+    found = matrix.where((F.col("column_b") == target) & (F.col("feature") != target))
+    return top_ranked(found, len(features), [F.desc_nulls_last("r"), F.col("feature")]).select("feature", "r", "rank")
 
 
 def distribution(rows: DataFrame, column: str, bins: int, resolution: float = 0.0) -> DataFrame:
@@ -84,3 +84,19 @@ def distribution(rows: DataFrame, column: str, bins: int, resolution: float = 0.
         )
         .orderBy("bin")
     )
+
+
+def _pair_sums(batch: pa.RecordBatch, origin: np.ndarray) -> pa.RecordBatch:
+    """For each pair of columns x <= y, on the rows that have both: the count, sums, sums of products and ranges."""
+    values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+    present = ~np.isnan(values)
+    shifted, weights = np.where(present, values - origin[:, None], 0), present.astype(np.float64)
+    lows = np.array([np.fmin.reduce(values[:, rows], axis=1, initial=np.inf) for rows in present]).T
+    highs = np.array([np.fmax.reduce(values[:, rows], axis=1, initial=-np.inf) for rows in present]).T
+
+    x, y = np.triu_indices(len(values))
+    symmetric = [(weights @ weights.T)[x, y], (shifted @ shifted.T)[x, y]]
+    # Entry (i, j) of these matrices describes column i on the rows that also have column j.
+    one_sided = (shifted @ weights.T, shifted**2 @ weights.T, lows, highs)
+    both_sides = [matrix[pair] for matrix in one_sided for pair in ((x, y), (y, x))]
+    return pa.record_batch([x * len(values) + y, *symmetric, *both_sides], names=["pair", *SUMS])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,44 +18,40 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def in_partitions_of(changes: DataFrame, partition_by: str | None) -> Column:
-    """A filter for the partitions in which ``changes`` has rows. Spark skips all other folders."""
-    if partition_by is None:
-        return F.lit(True)
-    values = [row[0] for row in changes.select(partition_by).distinct().collect()]
-    listed = F.col(partition_by).isin([value for value in values if value is not None])
-    return listed | F.isnull(partition_by) if None in values else listed
-
-
 def upsert(run: Run, table: str, records: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> int:
     """Stage ``records`` in place of the stored rows with the same keys, and return how many there are.
 
     The table is created if it is missing. Null keys match. A row's partition must follow from its key.
     """
+    if not run.store.exists(table):
+        _rewrite(run, table, records, partition_by)
+        return run.rows_written(table)
     records = cut_lineage(records)
-    replaced = records.select(*keys).distinct()
-    kept = keyed_join(_touched(run, table, records, partition_by), replaced, keys, "left_anti", nulls_match=True)
+    partition = F.col(partition_by).cast("string") if partition_by else F.lit(None)
+    counts = dict(records.groupBy(partition).count().collect())
+    stored = run.store.read_or_empty(table, records.schema, partitions=counts)
+    kept = keyed_join(stored, records.select(*keys).distinct(), keys, "left_anti", nulls_match=True)
     _rewrite(run, table, kept.unionByName(records), partition_by)
-    return records.count()
+    return sum(counts.values())
 
 
 def add_totals(
-    run: Run, table: str, increments: DataFrame, keys: Sequence[str], partition_by: str | None = None
+    run: Run,
+    table: str,
+    increments: DataFrame,
+    keys: Sequence[str],
+    partition_by: str | None = None,
+    partitions: Collection[str | None] | None = None,
 ) -> DataFrame:
-    """Stage the sums of the stored totals and ``increments``, key by key; return the rewritten partitions.
+    """Stage the sums of the stored totals and ``increments``, key by key, and return what was rewritten.
 
-    Every column but the keys and the partition is summed, and stays null while all its terms are null.
+    Every column but the keys and the partition is summed, and stays null while all its terms are null. If
+    ``partitions`` lists all values, as text, in which increments fall, the other partitions are left alone.
     """
-    increments = cut_lineage(increments) if partition_by and run.store.exists(table) else increments
     groups = [*keys, partition_by] if partition_by else list(keys)
     sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in increments.schema if f.name not in groups]
-    totals = _touched(run, table, increments, partition_by).unionByName(increments).groupBy(*groups).agg(*sums)
-    return _rewrite(run, table, totals.select(*increments.columns), partition_by)
-
-
-def _touched(run: Run, table: str, changes: DataFrame, partition_by: str | None) -> DataFrame:
-    stored = run.store.read_or_empty(table, changes.schema)
-    return stored.where(in_partitions_of(changes, partition_by)) if run.store.exists(table) else stored
+    terms = run.store.read_or_empty(table, increments.schema, partitions).unionByName(increments)
+    return _rewrite(run, table, terms.groupBy(*groups).agg(*sums).select(*increments.columns), partition_by)
 
 
 def _rewrite(run: Run, table: str, rows: DataFrame, partition_by: str | None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarnworks.concurrency import side_by_side
 from tarnworks.functions.times import instant_from_micros, parse_day
 from tarnworks.operators.quality import is_fresh
-from tarnworks.plans.amounts.product import INPUT_DAY, AmountProduct, load_descriptor
+from tarnworks.plans.amounts.product import INPUT_DAY, AmountProduct, read_descriptor
 from tarnworks.sources.runlog import APPEND, PUBLISHED, REPLACE
 from tarnworks.sources.store import Run, Store
 from tarnworks.sources.tables import scan
@@ -50,7 +50,7 @@ def amount_delivery_runs(
     A run that breaks the contract leaves the last good output in place. Each run is logged under its delivery's
     time, so calling this again on the same ``output`` goes on with the first unfinished delivery.
     """
-    product = AmountProduct(spark, output, load_descriptor(spark, descriptor))
+    product = AmountProduct(spark, output, read_descriptor(spark, descriptor))
     amounts = scan(spark, source, "trip_amounts")
     if product.output_port.log.entries():
         finished = _delivery_runs(product.output_port).select(F.unix_micros("delivered_at")).collect()

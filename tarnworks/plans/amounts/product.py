@@ -23,7 +23,7 @@ AMOUNT_SCHEMA = (
 INPUT_DAY, OUTPUT_DAY = "tpep_pickup_datetime", "tripdate"
 
 
-def load_descriptor(spark: SparkSession, path: str | None = None) -> Descriptor:
+def read_descriptor(spark: SparkSession, path: str | None = None) -> Descriptor:
     """The product's descriptor from the JSON file at ``path``, or the one that comes with this package."""
     if path is None:
         return Descriptor.parse(resources.files(__package__).joinpath("descriptor.json").read_text())
@@ -107,7 +107,7 @@ def amount_stats_product(
     If the contract is broken as of ``now``, consumers keep the previous output, and the staged rows and the
     reason stay in the run log. ``descriptor`` is the path of the product's JSON descriptor.
     """
-    product = AmountProduct(spark, output, load_descriptor(spark, descriptor))
+    product = AmountProduct(spark, output, read_descriptor(spark, descriptor))
     staged = product.stage(scan(spark, source, "trip_amounts"), now and instant(now))
     return staged.output.withColumn("published", F.lit(staged.finish()))
 
@@ -116,7 +116,7 @@ def amount_contract_report(
     spark: SparkSession, source: str, descriptor: str | None = None, now: datetime | str | None = None
 ) -> DataFrame:
     """Hold the input's and the output's days to the contract's rules, which shows what the product cleans up."""
-    contract, amounts = load_descriptor(spark, descriptor).output, scan(spark, source, "trip_amounts")
+    contract, amounts = read_descriptor(spark, descriptor).output, scan(spark, source, "trip_amounts")
     now = now or last_delivered(amounts)
     day_checks = [check for check in contract.checks(OUTPUT_DAY, now) if check.column.lower() == OUTPUT_DAY]
     raw = run_checks(amounts.withColumnRenamed(INPUT_DAY, OUTPUT_DAY), day_checks)

@@ -14,6 +14,7 @@ from tarnworks.operators.layout import neighbor_map
 from tarnworks.operators.neighbors import neighbors_within
 from tarnworks.operators.projection import with_principal_components
 from tarnworks.plans.forum.index import PASSAGE_CHARACTERS
+from tarnworks.plans.forum.threads import question_primary_tag
 from tarnworks.sources.tables import scan
 from tarnworks.workspace import scratch_table
 
@@ -47,3 +48,15 @@ def vector_neighbor_map_2d(spark: SparkSession, source: str, model: EmbeddingMod
     """Each question's place on a map that keeps near neighbors together, which shows topics as islands."""
     points = embed_questions(scan(spark, source, "qa_questions"), model)
     return neighbor_map(points.withColumn("vector", unit_length("vector"))).withColumnRenamed("id", "question_id")
+
+
+def question_topic_grid(
+    spark: SparkSession, source: str, model: EmbeddingModel = HashedWordEmbedder, step: float = 0.02
+) -> DataFrame:
+    """The number of questions of each language in each square of the projection, named by its center.
+
+    A chart can't draw a point per question of a large forum; it can draw these squares, ``step`` wide.
+    """
+    placed = vector_projection_2d(spark, source, model).join(question_primary_tag(spark, source), "question_id")
+    square = (((F.floor(F.col(axis) / step) + 0.5) * step).alias(axis) for axis in "xy")
+    return placed.groupBy(*square, "primary_tag").agg(F.count("*").alias("question_count"))

@@ -86,20 +86,36 @@ PRODUCT_CANDIDATE_PAIRS = f"""
     HAVING 5 * count(*) >= 3 * (l.size + r.size - count(*))
 """
 
-PRODUCT_MATCH_CLUSTERS = """
-    WITH RECURSIVE listings AS (
-        SELECT side, id, row_number() OVER (ORDER BY side, id) AS node FROM catalog_products
-    ), links AS (
-        SELECT DISTINCT unnest([l.node, r.node]) AS a, unnest([r.node, l.node]) AS b
-        FROM matching_products
-        JOIN listings AS l ON l.side = 'left' AND l.id = ltable_id
-        JOIN listings AS r ON r.side = 'right' AND r.id = rtable_id
-        WHERE label = 1
-    ), reached(origin, node) AS (
-        SELECT node, node FROM listings
-        UNION SELECT origin, b FROM reached JOIN links ON a = node WHERE b > origin
-    ), roots AS (SELECT node, min(origin) AS root FROM reached GROUP BY node)
-    SELECT member.side, member.id, head.side AS cluster_side, head.id AS cluster_id,
-           count(*) OVER (PARTITION BY root) AS cluster_size
-    FROM roots JOIN listings AS member ON member.node = roots.node JOIN listings AS head ON head.node = root
-"""
+
+def _clusters(matches: str) -> str:
+    """The clusters that a query of (left_id, right_id) connects."""
+    return f"""
+        WITH RECURSIVE listings AS (
+            SELECT side, id, row_number() OVER (ORDER BY side, id) AS node FROM catalog_products
+        ), links AS MATERIALIZED (
+            SELECT DISTINCT unnest([l.node, r.node]) AS a, unnest([r.node, l.node]) AS b
+            FROM ({matches})
+            JOIN listings AS l ON l.side = 'left' AND l.id = left_id
+            JOIN listings AS r ON r.side = 'right' AND r.id = right_id
+        ), reached(origin, node) AS (
+            SELECT node, node FROM listings
+            UNION SELECT origin, b FROM reached JOIN links ON a = node WHERE b > origin
+        ), roots AS (SELECT node, min(origin) AS root FROM reached GROUP BY node)
+        SELECT member.side, member.id, head.side AS cluster_side, head.id AS cluster_id,
+               count(*) OVER (PARTITION BY root) AS cluster_size
+        FROM roots JOIN listings AS member ON member.node = roots.node JOIN listings AS head ON head.node = root
+    """
+
+
+PRODUCT_MATCH_CLUSTERS = _clusters(
+    "SELECT ltable_id AS left_id, rtable_id AS right_id FROM matching_products WHERE label = 1"
+)
+
+RESOLVED_CATALOG = _clusters(f"""
+    WITH texts AS (SELECT *, list_distinct({words_of("serialized_product")}) AS words FROM ({SERIALIZED_PRODUCTS}))
+    SELECT left_id, right_id
+    FROM ({PRODUCT_CANDIDATE_PAIRS})
+    JOIN texts AS l ON l.side = 'left' AND l.id = left_id
+    JOIN texts AS r ON r.side = 'right' AND r.id = right_id
+    WHERE 8 * len(list_intersect(l.words, r.words)) >= 3 * (len(l.words) + len(r.words))
+""")

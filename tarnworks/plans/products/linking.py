@@ -7,11 +7,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnworks.functions.text import distinct_words
+from tarnworks.functions.text import distinct_words, says_yes
+from tarnworks.models import ChatModel
+from tarnworks.models.offline import WordOverlapMatcher
 from tarnworks.operators.components import connected_components
+from tarnworks.operators.inference import CallPolicy
 from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.set_similarity import jaccard_join
-from tarnworks.plans.products.catalogs import SIDES, attach_products, priced, read_pairs, read_products
+from tarnworks.plans.products.catalogs import SIDES, attach_products, priced, read_pairs, read_products, serialize
+from tarnworks.plans.products.matching import collect_replies
+from tarnworks.sources.store import Store
 
 # Added to a right listing's id, this gives a number above every left id, whatever the two bigints are.
 RIGHT_OFFSET = Decimal(2**64)
@@ -55,5 +60,24 @@ def product_match_clusters(spark: SparkSession, source: str) -> DataFrame:
     return cluster_products(read_products(spark, source), read_pairs(spark, source).where(F.col("label") == 1))
 
 
+def resolved_catalog(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model: ChatModel = WordOverlapMatcher,
+    policy: CallPolicy = CallPolicy(),
+    threshold: float = 0.6,
+) -> DataFrame:
+    """Match two whole catalogs without any labels: find candidates, ask the model, and store the clusters.
+
+    Replies are kept in ``output``, so after the catalogs have grown only the new candidates cost a call.
+    """
+    store, products = Store(spark, output), read_products(spark, source)
+    texts = serialize(products).withColumnRenamed("serialized_product", "product")
+    pairs = attach_products(similar_titles(priced(products), threshold), texts, ["product"])
+    confirmed = collect_replies(store, pairs, model, policy).where(says_yes("reply"))
+    return store.replace("resolved_catalog", cluster_products(products, confirmed))
+
+
 def _node(side: Column, listing_id: Column) -> Column:
     return F.when(side == "right", listing_id + RIGHT_OFFSET).otherwise(listing_id).cast("decimal(20, 0)")

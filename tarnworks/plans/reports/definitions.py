@@ -34,6 +34,15 @@ REPORT_TEXTS = f"""
     FROM ({_WHOLE_TEXTS})
 """
 
+REPORT_INTAKE_SUMMARY = f"""
+    SELECT coalesce(array_to_string(string_split(pdf_path, '/')[:-2], '/'), '') AS folder,
+           CASE WHEN NOT well_named THEN 'bad_name' WHEN named.company IS NULL THEN 'unknown_code'
+                WHEN whole_text IS NULL THEN 'unreadable' WHEN whole_text = '' THEN 'no_text' ELSE 'ok' END AS outcome,
+           count(*) AS file_count
+    FROM ({NAMED_FILES}) AS named LEFT JOIN ({_WHOLE_TEXTS}) USING (pdf_path)
+    GROUP BY ALL
+"""
+
 REPORT_STATEMENTS = rf"""
     SELECT pdf_path, cells[1] AS statement, cells[2] AS time_label,
            TRY_CAST(regexp_replace(cells[4], '[^0-9]', '', 'g') AS BIGINT) * if(cells[4] LIKE '%(%', -1, 1) AS usd,

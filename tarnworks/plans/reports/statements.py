@@ -23,6 +23,10 @@ Reply with JSON only. Write amounts and years as whole numbers, and losses as ne
 
 REPLY_SCHEMA = "statements array<struct<statement: string, time_label: string, usd: bigint, year: bigint>>"
 RECORD_FIELDS = ("statement", "time_label", "usd", "year")
+STATEMENT_SCHEMA = (
+    "pdf_path string, statement string, time_label string, usd bigint, year bigint, report_company string, "
+    "report_year bigint, report_quarter bigint"
+)
 
 TEXTS, REPLIES, STATEMENTS, FAILURES = "report_texts", "statement_replies", "report_statements", "report_failures"
 

@@ -9,7 +9,7 @@ from tarnworks.functions.text import text_before
 from tarnworks.models import Converter
 from tarnworks.models.offline import PlainPdfText
 from tarnworks.operators.inference import convert
-from tarnworks.plans.reports.manifest import raise_on_failure, read_stored_files, usable
+from tarnworks.plans.reports.manifest import failures, raise_on_failure, read_stored_files, usable
 from tarnworks.workspace import scratch_table
 
 # Everything after this heading is a forecast, whose figures must not be taken for results.
@@ -33,3 +33,13 @@ def report_texts(
         texts = scratch_table(texts)
         raise_on_failure(texts)
     return texts.select(*TEXT_COLUMNS, F.isnotnull("error").alias("failed"))
+
+
+def report_intake_summary(spark: SparkSession, source: str, converter: Converter = PlainPdfText) -> DataFrame:
+    """For each upload folder: how many of its PDFs gave text, and how many were lost for each reason."""
+    files = read_stored_files(spark, source)
+    texts = convert_reports(usable(files), converter, cut_at=None)
+    outcome = F.when(F.isnotnull("error"), "unreadable").when(F.col("markdown_text") == "", "no_text").otherwise("ok")
+    outcomes = texts.select("pdf_path", outcome.alias("outcome")).union(failures(files))
+    folder = F.regexp_extract("pdf_path", r"(?s)\A(.*)/", 1)
+    return outcomes.groupBy(folder.alias("folder"), "outcome").agg(F.count("*").alias("file_count"))

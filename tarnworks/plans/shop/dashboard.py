@@ -70,6 +70,16 @@ def hourly_kpi_changes(spark: SparkSession, source: str) -> DataFrame:
     return changes.select("event_hour", *HOURLY_CHANGES)
 
 
+def latest_hour_tiles(spark: SparkSession, source: str) -> DataFrame:
+    """The dashboard's four headline tiles: each measure in the latest hour, and its change in percent."""
+    latest = with_hourly_changes(hourly_brand_metrics(read_events(spark, source))).orderBy(F.desc("event_hour")).limit(1)
+    tiles = (
+        F.struct(F.lit(measure).alias("measure"), F.col(measure).cast("double").alias("value"), F.col(name).alias("change"))
+        for name, measure in HOURLY_CHANGES.items()
+    )
+    return latest.select("event_hour", F.inline(F.array(*tiles)))
+
+
 def brand_daily_changes(spark: SparkSession, source: str) -> DataFrame:
     """Each brand's daily purchases and revenue, with the change since its previous selling day."""
     days = (

@@ -93,6 +93,13 @@ HOURLY_KPI_CHANGES = f"""
     WINDOW series AS (ORDER BY event_hour)
 """
 
+LATEST_HOUR_TILES = f"""
+    SELECT event_hour, unnest(['revenue', 'total_sessions', 'orders', 'click_through_rate']) AS measure,
+           unnest([revenue, total_sessions, orders, click_through_rate]) AS value,
+           unnest([revenue_change, sessions_change, orders_change, rate_change]) AS change
+    FROM (SELECT * FROM ({HOURLY_KPIS}) JOIN ({HOURLY_KPI_CHANGES}) USING (event_hour) ORDER BY event_hour DESC LIMIT 1)
+"""
+
 BRAND_DAILY_CHANGES = f"""
     SELECT *, {_change("revenue")} AS revenue_change
     FROM (

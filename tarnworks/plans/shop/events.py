@@ -40,7 +40,10 @@ def with_day(hourly: DataFrame) -> DataFrame:
 
 
 def shop_initial_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build the cleaned event table from the raw history unless it exists, and return it as stored."""
+    """Build the cleaned event table from the raw history unless it exists, and return it as stored.
+
+    Raises if the table isn't there afterwards.
+    """
     store = Store(spark, output)
     if not store.exists(EVENTS):
         store.replace(EVENTS, with_day(read_events(spark, source)), partition_by=DAY)

@@ -50,6 +50,11 @@ def tip_predictions(
     return scored
 
 
+def tip_split_scores(spark: SparkSession, source: str, output: str | None = None, seed: int = 42) -> DataFrame:
+    """The model's R squared on its train, validation and test rows side by side, which shows any overfitting."""
+    return fit_quality(tip_predictions(spark, source, output, seed=seed), "split")
+
+
 def tip_model_fit(
     spark: SparkSession, source: str, output: str | None = None, period: Period = TRAINING_PERIOD
 ) -> DataFrame:

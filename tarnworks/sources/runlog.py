@@ -24,7 +24,7 @@ LOG_SCHEMA = (
 
 @dataclass(frozen=True)
 class Write:
-    """One folder of Parquet files that a run wrote for one table."""
+    """One folder of Parquet files that a run wrote for one table. ``partitions`` names its subfolders."""
 
     table: str
     mode: str

@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from string import Formatter
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -120,10 +122,18 @@ class Store:
         """The table as readers see it now, or as they saw it at ``version``."""
         return self._open(self._require_writes(table, version))
 
-    def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
-        """The table, or no rows with ``schema`` if it has never been published."""
+    def read_or_empty(
+        self, table: str, schema: StructType, partitions: Collection[str | None] | None = None
+    ) -> DataFrame:
+        """The table, or only the ``partitions`` with the given values as text; no rows if there are none yet."""
         writes = self._live_writes(table)
-        return self._open(writes) if writes else empty_table(self.spark, schema)
+        return self._open(writes, partitions) if writes else empty_table(self.spark, schema)
+
+    def query(self, statement: str, version: int | None = None, **parameters) -> DataFrame:
+        """Run Spark SQL on one version of the tables, named as ``{table}``, with ``:name`` markers bound as values."""
+        version = self.resolve(version=version).version
+        named = {name for _, name, _, _ in Formatter().parse(statement) if name}
+        return self.spark.sql(statement, args=parameters, **{table: self.read(table, version) for table in named})
 
     def inspect(self, entry: Entry, table: str) -> DataFrame:
         """The rows that one run wrote, whether or not it was published."""
@@ -157,18 +167,19 @@ class Store:
             raise NotPublished(f"{table} has not been published at {self.location}")
         return writes
 
-    def _open(self, writes: Sequence[Write]) -> DataFrame:
-        base = f"{self.location}/{writes[0].table}"
+    def _open(self, writes: Sequence[Write], partitions: Collection[str | None] | None = None) -> DataFrame:
+        base, columns = f"{self.location}/{writes[0].table}", writes[0].columns
         folders: list[str] = []
         superseded: set[str] = set()
         for write in reversed(writes):
-            if superseded.isdisjoint(write.partitions):
-                folders.append(f"{base}/{write.folder}")
-            else:
-                folders += [f"{base}/{write.folder}/{name}" for name in write.partitions if name not in superseded]
+            wanted = [name for name in write.partitions if partitions is None or _value_of(name) in partitions]
+            live = [name for name in wanted if name not in superseded]
+            folder = f"{base}/{write.folder}"
+            folders += [folder] if live == write.partitions else [f"{folder}/{name}" for name in live]
             if write.mode == REPLACE_PARTITIONS:
                 superseded.update(write.partitions)
-        columns = writes[0].columns
+        if not folders:
+            return empty_table(self.spark, columns)
         rows = self.spark.read.schema(columns).option("basePath", base).parquet(*folders)
         return rows.select(*(f"`{name}`" for name in columns.names))
 
@@ -206,6 +217,10 @@ class Run:
     def rows_written(self, table: str) -> int:
         return sum(write.rows for write in self.writes if write.table == table)
 
+    def partitions_written(self, table: str) -> set[str | None]:
+        """The values, as text, of the partitions in which this run has staged rows of ``table``."""
+        return {_value_of(name) for write in self.writes if write.table == table for name in write.partitions}
+
     def report(self, **metrics: float | None) -> None:
         """Log figures about this run and keep them with its line in the run log."""
         logger.info("%s: %s", self.store.location, metrics)
@@ -258,6 +273,11 @@ class Run:
         return self.store._open([write])
 
 
+def _value_of(partition_folder: str) -> str | None:
+    value = unquote(partition_folder.partition("=")[2])
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else value
+
+
 def describe_error(error: BaseException) -> str:
     """An error's type and the first line of its message."""
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

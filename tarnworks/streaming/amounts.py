@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnworks.operators.upserts import upsert
 from tarnworks.plans.amounts.product import AMOUNT_SCHEMA, OUTPUT_DAY, daily_amount_stats
 from tarnworks.sources.store import Store
-from tarnworks.streaming.runner import keep_current, watch
+from tarnworks.streaming.runner import keep_current, read_landed
 
 RUNNING_STATS = "running_amount_stats"
 
@@ -18,7 +18,7 @@ def follow_amounts(spark: SparkSession, landing: str, output: str, every: str |
 
     Spark's state holds a sum and a count per day, so the means are over all rows received.
     """
-    days = daily_amount_stats(watch(spark, AMOUNT_SCHEMA).parquet(landing))
+    days = daily_amount_stats(read_landed(spark, AMOUNT_SCHEMA).parquet(landing))
     return keep_current(
         days, Store(spark, output), "amounts", lambda run, batch: upsert(run, RUNNING_STATS, batch, [OUTPUT_DAY]), every
     )

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnworks.functions.numbers import quotient
 from tarnworks.functions.times import instant
 from tarnworks.operators.joins import narrow_to_batch
-from tarnworks.operators.upserts import in_partitions_of, upsert
+from tarnworks.operators.upserts import upsert
 from tarnworks.plans.forum.threads import ANSWER_SCHEMA, QUESTION_SCHEMA, START, join_threads
 from tarnworks.sources.store import Run, Store
 from tarnworks.sources.tables import scan
-from tarnworks.streaming.runner import keep_current, watch
+from tarnworks.streaming.runner import keep_current, read_landed
 
 POSTS, LIVE_THREADS = "forum_posts", "live_threads"
 
@@ -43,20 +43,19 @@ def follow_forum(
     store = Store(spark, output)
 
     def update(run: Run, batch: DataFrame) -> None:
-        earlier = store.read_or_empty(POSTS, batch.schema)
         new = run.append(POSTS, batch, partition_by="part")
 
         def touched(rows: DataFrame) -> DataFrame:
             return narrow_to_batch(rows, new, ["id"], run.rows_written(POSTS))
 
-        posts = touched(earlier.where(in_partitions_of(new, "part"))).unionByName(new)
+        posts = touched(store.read_or_empty(POSTS, new.schema, run.partitions_written(POSTS))).unionByName(new)
         replies = posts.where("is_answer").withColumnRenamed("id", "parentid")
         threads = join_threads(posts.where("NOT is_answer"), replies, touched(scan(spark, source, "qa_tags")))
         upsert(run, LIVE_THREADS, threads.withColumn("part", _partition("question_id")), ["question_id"], "part")
 
     recent = F.col("creationdate") > F.lit(instant(start))
-    asked = watch(spark, QUESTION_SCHEMA).parquet(questions).where(recent)
-    replied = watch(spark, ANSWER_SCHEMA).parquet(answers).where(recent)
+    asked = read_landed(spark, QUESTION_SCHEMA).parquet(questions).where(recent)
+    replied = read_landed(spark, ANSWER_SCHEMA).parquet(answers).where(recent)
     stream = asked.select("id", F.lit(False).alias("is_answer"), "title", "body").unionByName(
         replied.select(F.col("parentid").alias("id"), F.lit(True).alias("is_answer"), "body"), allowMissingColumns=True
     )

@@ -15,7 +15,7 @@ from tarnworks.sources import filesystem
 from tarnworks.sources.files import fetch_files, list_files
 from tarnworks.sources.runlog import APPEND
 from tarnworks.sources.store import Run, Store
-from tarnworks.streaming.runner import keep_current, watch
+from tarnworks.streaming.runner import keep_current, read_landed
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 UPLOADS = "report_uploads"
@@ -44,7 +44,7 @@ def follow_report_uploads(
         stage_statements(run, reports, rejected, converter, model, policy, APPEND)
 
     # The stream only discovers paths. Bytes are fetched later, and only for files with a usable name.
-    uploads = watch(spark, FILE_SCHEMA).load(folder, format="binaryFile", pathGlobFilter="*.pdf")
+    uploads = read_landed(spark, FILE_SCHEMA).load(folder, format="binaryFile", pathGlobFilter="*.pdf")
     paths = uploads.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"))
     return keep_current(paths, store, "report-uploads", update, every)
 

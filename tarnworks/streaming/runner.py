@@ -10,10 +10,14 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tarnworks.sources.store import Run, Store
 
 MAX_BATCH_BYTES = 256 << 30
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def watch(spark: SparkSession, schema: str) -> DataStreamReader:
+def read_landed(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader for the files that land anywhere below a folder. A backlog is worked off in bounded batches."""
+    # By default Spark looks up each file of a batch in a task of its own, which takes longer than reading it.
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
     # By default Spark would ignore a file whose modification time is a week behind the newest one.
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES, "maxFileAge": "36500d"}
     return spark.readStream.schema(schema).options(**options)

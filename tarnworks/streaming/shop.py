@@ -15,18 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks.concurrency import side_by_side
 from tarnworks.operators.joins import keyed_join, narrow_to_batch
-from tarnworks.operators.upserts import add_totals, in_partitions_of
+from tarnworks.operators.upserts import add_totals
 from tarnworks.plans.shop import metrics
 from tarnworks.plans.shop.events import DAY, EVENT_SCHEMA, EVENTS, clean_events, with_day
 from tarnworks.plans.shop.metrics import HOUR_AND_BRAND, HOUR_AND_SESSION, is_purchase
 from tarnworks.sources.store import Run, Store
-from tarnworks.streaming.runner import keep_current, watch
+from tarnworks.streaming.runner import keep_current, read_landed
 
 BRAND_TOTALS, BRAND_BUYERS = "brand_totals", "brand_buyers"
 BRAND_AND_SESSION = ["brand", "user_session"]
 
-# Stages tables from the events stored before a batch and the batch's own.
-Refresh = Callable[[Run, DataFrame, DataFrame], None]
+# Given a run and the new events that it has staged, stages the tables that follow from them.
+Refresh = Callable[[Run, DataFrame], None]
 
 
 def ingest_events(
@@ -36,15 +36,13 @@ def ingest_events(
 
     The tables of any ``refresh`` steps are published together with the events that they cover.
     """
-    store = Store(spark, output)
 
     def update(run: Run, batch: DataFrame) -> None:
-        earlier = store.read_or_empty(EVENTS, batch.schema)
         new = run.append(EVENTS, batch, partition_by=DAY)
-        list(side_by_side(spark, lambda step: step(run, earlier, new), refresh))
+        list(side_by_side(spark, lambda step: step(run, new), refresh))
 
-    stream = with_day(clean_events(watch(spark, EVENT_SCHEMA).parquet(landing)))
-    return keep_current(stream, store, "shop-events", update, every)
+    stream = with_day(clean_events(read_landed(spark, EVENT_SCHEMA).parquet(landing)))
+    return keep_current(stream, Store(spark, output), "shop-events", update, every)
 
 
 def refresh_cycle(spark: SparkSession, landing: str, output: str, every: str | None = None) -> StreamingQuery:
@@ -52,17 +50,17 @@ def refresh_cycle(spark: SparkSession, landing: str, output: str, every: str | N
     return ingest_events(spark, landing, output, every, (refresh_hourly_tables, refresh_brand_metrics))
 
 
-def refresh_hourly_tables(run: Run, earlier: DataFrame, new: DataFrame) -> None:
+def refresh_hourly_tables(run: Run, new: DataFrame) -> None:
     """Bring the purchase sessions and the hourly brand metrics up to date. Only touched days are rewritten."""
     if not _covers_stored_events(run.store, metrics.HOURLY_METRICS):
-        metrics.stage_hourly_tables(run, earlier.unionByName(new))
+        metrics.stage_hourly_tables(run, _all_events(run.store, new))
         return
-    sessions = new.where(F.isnotnull("user_session"))
-    same_days = earlier.where(in_partitions_of(new, DAY))
+    days, sessions = run.partitions_written(EVENTS), new.where(F.isnotnull("user_session"))
+    same_days = run.store.read_or_empty(EVENTS, new.schema, days)
     related = narrow_to_batch(same_days, sessions, HOUR_AND_SESSION, run.rows_written(EVENTS))
     purchases, increments = with_day(metrics.count_purchases(new)), with_day(hourly_increments(related, new))
-    add_totals(run, metrics.PURCHASE_SESSIONS, purchases, ["purchase_session", "event_hour"], DAY)
-    add_totals(run, metrics.HOURLY_METRICS, increments, HOUR_AND_BRAND, DAY)
+    add_totals(run, metrics.PURCHASE_SESSIONS, purchases, ["purchase_session", "event_hour"], DAY, days)
+    add_totals(run, metrics.HOURLY_METRICS, increments, HOUR_AND_BRAND, DAY, days)
 
 
 def hourly_increments(earlier: DataFrame, new: DataFrame) -> DataFrame:
@@ -91,7 +89,7 @@ def hourly_increments(earlier: DataFrame, new: DataFrame) -> DataFrame:
     return metrics.roll_up_visits(visits, is_visit & ~known, is_order & ~(known & had_bought))
 
 
-def refresh_brand_metrics(run: Run, earlier: DataFrame, new: DataFrame) -> None:
+def refresh_brand_metrics(run: Run, new: DataFrame) -> None:
     """Bring the all-time brand metrics up to date, with the help of a stored list of each brand's buying sessions."""
     store = run.store
     if _covers_stored_events(store, BRAND_TOTALS):
@@ -103,7 +101,7 @@ def refresh_brand_metrics(run: Run, earlier: DataFrame, new: DataFrame) -> None:
         )
         totals = add_totals(run, BRAND_TOTALS, increments, ["brand"])
     else:
-        events = earlier.unionByName(new)
+        events = _all_events(run.store, new)
         run.replace(BRAND_BUYERS, _buyers(events))
         totals = run.replace(BRAND_TOTALS, metrics.brand_totals(events))
     run.replace(metrics.BRAND_METRICS, metrics.rank_brands(totals))
@@ -113,6 +111,10 @@ def _buyers(events: DataFrame) -> DataFrame:
     return events.where(is_purchase() & F.isnotnull("user_session")).select(*BRAND_AND_SESSION).distinct()
 
 
+def _all_events(store: Store, new: DataFrame) -> DataFrame:
+    return store.read_or_empty(EVENTS, new.schema).unionByName(new)
+
+
 def _covers_stored_events(store: Store, table: str) -> bool:
-    """False at the start, and after events were stored without refreshing ``table``; then it is rebuilt in full."""
-    return store.last_change(table) >= store.last_change(EVENTS) > 0
+    """False at the start, and whenever the events or ``table`` changed without the other; then it is rebuilt."""
+    return store.last_change(table) == store.last_change(EVENTS) > 0

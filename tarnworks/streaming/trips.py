@@ -10,7 +10,7 @@ from tarnworks.operators.upserts import upsert
 from tarnworks.plans.trips.tables import TRIP_SCHEMA, read_zones, with_pickup_zone
 from tarnworks.plans.trips.waiting import waiting_minutes
 from tarnworks.sources.store import Store
-from tarnworks.streaming.runner import keep_current, watch
+from tarnworks.streaming.runner import keep_current, read_landed
 
 ZONE_WAITS = "zone_waiting_times"
 ZONE = ["borough", "zone"]
@@ -20,7 +20,7 @@ def follow_zone_waits(
     spark: SparkSession, source: str, landing: str, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the zones that each batch of trips changes. ``source`` holds the zone lookup."""
-    trips = with_pickup_zone(watch(spark, TRIP_SCHEMA).parquet(landing), read_zones(spark, source))
+    trips = with_pickup_zone(read_landed(spark, TRIP_SCHEMA).parquet(landing), read_zones(spark, source))
     zones = trips.groupBy(*ZONE).agg(
         F.count("*").alias("trip_count"),
         F.count_if(F.isnull("on_scene_datetime")).alias("missing_arrivals"),

@@ -11,6 +11,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tarnworks.sources.tables import summary_table
 
 # For each table: the columns that are never null, whether rows may repeat, and values to pile a third of the
 # rows on.
@@ -34,17 +37,17 @@ ROUGHENING = {
 def roughen(source: str, target: Path) -> str:
     """Copy the tables with damage that is made up for the tests but within what the tables allow."""
     with duckdb.connect() as database:
-        for table, (filled, repeats, hot) in ROUGHENING.items():
-            rows = f"read_parquet('{source}/{table}.parquet', file_row_number = true)"
+        for table_name, (filled, repeats, hot) in ROUGHENING.items():
+            rows = f"read_parquet('{source}/{table_name}.parquet', file_row_number = true)"
             columns = []
-            for name in database.sql(f"FROM '{source}/{table}.parquet'").columns:
+            for name in database.sql(f"FROM '{source}/{table_name}.parquet'").columns:
                 value = f"if(hash(file_row_number) % 3 = 0, {hot[name]}, {name})" if name in hot else name
                 if name not in filled:
                     value = f"if(hash(file_row_number || '{name}') % 30 = 0, NULL, {value})"
                 columns.append(f"{value} AS {name}")
             copies = "if(file_row_number % 15 = 0, 3, 1)" if repeats else "1"
             damaged = f"SELECT {', '.join(columns)}, unnest(range({copies})) AS copy FROM {rows}"
-            database.sql(f"COPY (SELECT * EXCLUDE (copy) FROM ({damaged})) TO '{target}/{table}.parquet'")
+            database.sql(f"COPY (SELECT * EXCLUDE (copy) FROM ({damaged})) TO '{target}/{table_name}.parquet'")
     return str(target)
 
 
@@ -84,8 +87,15 @@ def rows_of(rows) -> list[tuple]:
 
 def values_of(spark: SparkSession, expression, inputs: list, kind: str = "string") -> list:
     """What a column expression over ``value`` gives for each input."""
-    table = spark.createDataFrame([(value,) for value in inputs], f"value {kind}")
-    return [value for (value,) in rows_of(table.select(expression))]
+    rows = table(spark, [(value,) for value in inputs], f"value {kind}")
+    return [value for (value,) in rows_of(rows.select(expression))]
+
+
+def table(spark: SparkSession, rows: list, schema: str, partitions: int | None = None) -> DataFrame:
+    """A small table. Rows are tuples, or dicts in which missing columns are null."""
+    names = StructType.fromDDL(schema).names
+    built = summary_table(spark, [[row.get(n) for n in names] if isinstance(row, dict) else row for row in rows], schema)
+    return built.repartition(partitions) if partitions else built
 
 
 def utc(text: str) -> datetime:
