@@ -8,11 +8,11 @@ so store it before using it twice.
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import chain
+from time import sleep
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +45,7 @@ class CallPolicy:
             try:
                 return client(*arguments)
             except RateLimited:
-                time.sleep(self.first_wait * 2**attempt)
+                sleep(self.first_wait * 2**attempt)
         return client(*arguments)
 
     def schedule(self, rows: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def small_source() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_source() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def rough_source(source, tmp_path_factory) -> str:
     """The sample tables with more nulls, repeated rows, and keys that hold a third of all rows."""

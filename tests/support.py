@@ -113,7 +113,7 @@ def final_plan(result: DataFrame) -> str:
     """Run ``result`` and return its physical plan as adaptive execution left it."""
     with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
         result.collect()
-        return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+        return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager
