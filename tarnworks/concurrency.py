@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that small ones don't leave the cluster idle."""
+"""Keeping the cluster busy when a job's steps or tables are small."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -28,3 +28,18 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
                 yield future.result()
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def all_at_once(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps :func:`side_by_side`, and return their results."""
+    return list(side_by_side(spark, lambda step: step(), steps))
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Give every core a share of a freshly read table, ahead of costly work on each row such as a model call.
+
+    Spark splits files by their bytes, which say nothing about that cost. A table that already fills the cluster is
+    left alone, so only small ones are shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table

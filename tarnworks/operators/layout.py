@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from tarnworks.operators.cells import fit_centers, with_cell
 from tarnworks.operators.joins import keyed_join
-from tarnworks.operators.neighbors import CELL_ROWS, neighbors_within
+from tarnworks.operators.neighbors import neighbors_within
 from tarnworks.operators.projection import with_principal_components
 from tarnworks.operators.upserts import latest_per_key
-from tarnworks.workspace import cut_lineage, scratch_table
+from tarnworks.workspace import counted_scratch_table, cut_lineage, scratch_table
 
 BLOCK_POINTS = 8_000
 MIN_BLOCKS = 4
@@ -43,19 +43,19 @@ def neighbor_map(points: DataFrame, neighbors: int = 10, passes: int = 5, recall
     """
     points = scratch_table(points.select("id", "vector"))
     distinct = latest_per_key(points.select(F.xxhash64("vector").alias("id"), "vector"), ["id"], [F.col("vector")])
-    places = _lay_out(scratch_table(distinct), neighbors, passes, recall).withColumnRenamed("id", "digest")
+    places = _lay_out(distinct, neighbors, passes, recall).withColumnRenamed("id", "digest")
     return keyed_join(points.select("id", F.xxhash64("vector").alias("digest")), places, ["digest"]).drop("digest")
 
 
 def _lay_out(points: DataFrame, neighbors: int, passes: int, recall: float) -> DataFrame:
-    count = points.count()
+    points, count = counted_scratch_table(points)
     start = with_principal_components(points, "start")
     # Unit vectors project into the unit disc. The forces act at a distance of about 1, so spread them out.
     coordinates = [(F.col("start")[axis] * 3 * count**0.25).alias(name) for axis, name in enumerate("xy")]
     if count <= 2:
         return start.select("id", *coordinates)
 
-    placed = with_cell(start, fit_centers(points, count, math.ceil(count / CELL_ROWS)))
+    placed = with_cell(start, fit_centers(points, count))
     placed = cut_lineage(placed.select("id", *coordinates, "cell"))
     ranged = placed.repartitionByRange(_block_count(count), "cell", "id")
     positions = cut_lineage(ranged.select("id", F.spark_partition_id().alias("block"), "x", "y"))

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+MAX_PRODUCT_ENTRIES = 2_000_000
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row per vector. There must be at least one vector."""
@@ -20,6 +22,11 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def in_chunks(length: int, size: int = 2048) -> list[slice]:
-    """Slices that cover ``length`` rows, to keep the product of two matrices small."""
+def in_chunks(length: int, size: int) -> list[slice]:
+    """Slices of at most ``size`` rows that cover ``length`` rows."""
     return [slice(start, min(start + size, length)) for start in range(0, length, size)]
+
+
+def product_chunks(rows: int, columns: int) -> list[slice]:
+    """Slices of ``rows`` in which to compute a matrix with that many ``columns``, so that it stays small."""
+    return in_chunks(rows, max(1, MAX_PRODUCT_ENTRIES // columns))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +41,18 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 def scratch_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`cut_lineage`, but as Parquet: readers skip columns and partitions, and Spark knows the size."""
+    return counted_scratch_table(rows, partition_by)[0]
+
+
+def counted_scratch_table(rows: DataFrame, partition_by: str | None = None) -> tuple[DataFrame, int]:
+    """A :func:`scratch_table` and its number of rows."""
     folder = fresh_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    row_count = write_counted(rows, folder, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns), row_count
+
+
+def write_counted(rows: DataFrame, folder: str, partition_by: str | None = None) -> int:
+    """Write ``rows`` to a new Parquet folder, and count them on the way."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder, partitionBy=partition_by)
+    return written.get["rows"]

@@ -54,3 +54,11 @@ def any_source(request) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def with_cells(monkeypatch) -> None:
+    """Make neighbor searches divide even a small table into regions and cells, as they do a large one."""
+    monkeypatch.setattr("tarnworks.operators.neighbors.MAX_UNDIVIDED_EXACT", 0)
+    monkeypatch.setattr("tarnworks.operators.neighbors.MAX_UNDIVIDED_APPROXIMATE", 0)
+    monkeypatch.setattr("tarnworks.operators.cells.CELLS_PER_REGION", 12)

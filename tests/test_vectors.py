@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tarnworks.operators.cells import fit_centers
 from tarnworks.operators.layout import neighbor_map
 from tarnworks.operators.neighbors import ShardedIndex, nearest_neighbors, neighbors_within
 from tarnworks.operators.projection import with_principal_components
@@ -37,8 +38,14 @@ def nearest_on_map(places, k=10):
     return {(i, int(j)) for i, row in enumerate(np.argsort(distances)[:, :k]) for j in row}
 
 
+@pytest.fixture(params=["with_cells", "undivided"])
+def any_layout(request):
+    if request.param == "with_cells":
+        request.getfixturevalue("with_cells")
+
+
 @pytest.mark.parametrize("shard_rows", [100, 400, 100_000])
-def test_exact_search_with_copies_zeros_and_unequal_lengths(spark, shard_rows):
+def test_exact_search_with_copies_zeros_and_unequal_lengths(spark, any_layout, shard_rows):
     index = clustered(900, 0.3) * np.random.default_rng(1).uniform(0.2, 3, size=(900, 1))
     index[::3], index[5] = index[1], 0
     queries = np.vstack([clustered(150, 0.5, seed=2), -index[:3], np.zeros((2, 16))])
@@ -47,13 +54,23 @@ def test_exact_search_with_copies_zeros_and_unequal_lengths(spark, shard_rows):
 
 
 @pytest.mark.parametrize("count, spread", [(1, 1), (3, 1), (700, 0.1), (700, 50)])
-def test_exact_search_within_one_table(spark, count, spread):
+def test_exact_search_within_one_table(spark, any_layout, count, spread):
     points = clustered(count, spread)
     points[::4] = points[0]
     found = neighbors_within(as_table(spark, points), 3, shard_rows=150)
     assert_same_rows(found, brute_force(points, points, 3, skip_self=True))
 
 
+def test_scores_that_differ_below_single_precision_still_rank_exactly(spark):
+    points = clustered(2500, 0.002, clusters=3)
+    assert_same_rows(neighbors_within(as_table(spark, points), 3), brute_force(points, points, 3, skip_self=True))
+
+
+def test_centers_stay_within_their_broadcast_bound(spark, with_cells, monkeypatch):
+    monkeypatch.setattr("tarnworks.operators.cells.MAX_CENTER_BYTES", 16 * 16 * 8)
+    assert 12 <= len(fit_centers(as_table(spark, clustered(6000, 1)), 6000)) <= 20
+
+
 def test_ties_break_on_all_index_columns_by_code_point(spark):
     keys = [(2, "a"), (1, "😀"), (1, "￮"), (1, "Z"), (1, "Z")]
     index = table(spark, [(*key, [1.0, i]) for i, key in enumerate(keys)], "id int, text string, vector array<double>")
@@ -61,7 +78,7 @@ def test_ties_break_on_all_index_columns_by_code_point(spark):
     assert [row.text for row in found.orderBy("rank").collect()] == ["Z", "Z", "￮", "😀"]
 
 
-def test_exact_search_skips_distant_shards(spark, monkeypatch):
+def test_exact_search_skips_distant_shards(spark, with_cells, monkeypatch):
     points, route, visits = clustered(3000, 0.05, clusters=6), ShardedIndex._route, []
 
     def counting(index, queries, probes):
@@ -75,7 +92,7 @@ def test_exact_search_skips_distant_shards(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("spread", [0.5, 50])
-def test_approximate_search_reaches_its_recall_with_true_scores(spark, spread):
+def test_approximate_search_reaches_its_recall_with_true_scores(spark, with_cells, spread):
     points = clustered(3000, spread)
     found = rows_of(neighbors_within(as_table(spark, points), 10, recall=0.9, shard_rows=700))
     truth = {(q, i) for q, _, i, _ in brute_force(points, points, 10, skip_self=True)}
