@@ -10,7 +10,8 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks import plans, streaming
 from tarnworks.functions.times import Period
@@ -25,6 +26,7 @@ OPTION_TYPES = {
     "float": (float, "X"),
     "Period": (lambda text: Period(*text.split("/")), "START/END"),
     "CallPolicy": (lambda text: CallPolicy(**json.loads(text)), "JSON"),
+    "list": (lambda text: text.split(","), "A,B"),
     "Mapping": (json.loads, "JSON"),
     "ChatModel": (pkgutil.resolve_name, "MODULE:FACTORY"),
     "EmbeddingModel": (pkgutil.resolve_name, "MODULE:FACTORY"),
@@ -63,11 +65,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tarnworks").setLevel(logging.INFO)
     result = job(SparkSession.getActiveSession() or build_session(job.__name__), **options)
-    if not isinstance(result, DataFrame):
+    if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif save:
+    elif result is not None and save:
         result.write.parquet(save)
-    else:
+    elif result is not None:
         result.show(truncate=40)
 
 

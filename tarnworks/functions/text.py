@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -35,9 +34,10 @@ def join_and_truncate(*parts: Column | str, limit: int | None = None) -> Column:
 
 def distinct_words(text: Column | str) -> Column:
     """The sorted, distinct, lower-cased runs of ASCII letters and digits."""
-    # Unicode lower-casing would turn a few other characters, such as the Kelvin sign, into ASCII letters.
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(lowered, F.lit("[a-z0-9]+"), 0)))
+    # These are the only other characters that lower-casing would turn into ASCII letters.
+    for lookalike in ("\N{KELVIN SIGN}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"):
+        text = F.replace(text, F.lit(lookalike), F.lit(" "))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0)))
 
 
 def first_word(reply: Column | str) -> Column:

@@ -36,8 +36,10 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
-    sides = (rows.select(F.lit(is_left).alias("is_left"), "id", "words") for rows, is_left in ((left, True), (right, False)))
-    records = scratch_table(DataFrame.union(*sides).where(F.size("words") > 0))
+    left = left.select(F.lit(True).alias("is_left"), "id", "words")
+    right = right.select(F.lit(False).alias("is_left"), "id", "words")
+    # Filtering after the write keeps Spark from working out the words twice.
+    records = scratch_table(left.union(right)).where(F.size("words") > 0)
 
     # Records with the same words are searched once, under their smallest id, however many there are.
     sets = scratch_table(records.groupBy("is_left", "words").agg(F.min("id").alias("set")))
@@ -96,7 +98,8 @@ def _signatures(sets: DataFrame, least: Fraction) -> DataFrame:
     # Each step extends the signatures by one later word of the prefix, leaving room for those still to come.
     for step in range(1, max(width for width, _, _ in WIDTHS) + 1):
         places = F.sequence(F.col("place") + 1, F.col("prefix") - F.col("width") + step)
-        signed = signed.withColumn("place", F.explode(F.when(F.col("width") >= step, places).otherwise(F.array("place"))))
+        places = F.when(F.col("width") >= step, places).otherwise(F.array("place"))
+        signed = signed.withColumn("place", F.explode(places))
         signed = signed.withColumn("signature", F.xxhash64("signature", F.element_at("tokens", F.col("place"))))
     return signed.select("is_left", "is_smaller", "set", "size", "summary", "signature")
 

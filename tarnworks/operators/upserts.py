@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnworks.operators.joins import keyed_join
-from tarnworks.sources.store import Run
+from tarnworks.sources.store import Run, in_few_files
 from tarnworks.workspace import cut_lineage
 
 
@@ -55,7 +55,6 @@ def add_totals(
 
 
 def _rewrite(run: Run, table: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
-    # Rebalancing gives each partition a few well-sized files, and shares a large partition among several tasks.
     if partition_by is None:
-        return run.replace(table, rows.hint("rebalance"))
-    return run.replace_partitions(table, rows.hint("rebalance", partition_by), partition_by)
+        return run.replace(table, in_few_files(rows))
+    return run.replace_partitions(table, in_few_files(rows, partition_by), partition_by)

@@ -11,9 +11,9 @@ from tarnworks.concurrency import side_by_side
 from tarnworks.functions.times import instant_from_micros, parse_day
 from tarnworks.operators.quality import is_fresh
 from tarnworks.plans.amounts.product import INPUT_DAY, AmountProduct, read_descriptor
+from tarnworks.sources.inputs import scan
 from tarnworks.sources.runlog import APPEND, PUBLISHED, REPLACE
 from tarnworks.sources.store import Run, Store
-from tarnworks.sources.tables import scan
 from tarnworks.workspace import scratch_table
 
 

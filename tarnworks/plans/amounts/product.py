@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tarnworks.functions.times import instant, instant_from_micros
 from tarnworks.operators.data_contracts import Descriptor
 from tarnworks.operators.quality import describe_failures, fits_declarations, run_checks
+from tarnworks.sources import filesystem
+from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Run, Store
-from tarnworks.sources.tables import scan
 
 AMOUNT_SCHEMA = (
     "tpep_pickup_datetime string, tip_amount double, tolls_amount double, total_amount double, "
@@ -27,7 +28,7 @@ def read_descriptor(spark: SparkSession, path: str | None = None) -> Descriptor:
     """The product's descriptor from the JSON file at ``path``, or the one that comes with this package."""
     if path is None:
         return Descriptor.parse(resources.files(__package__).joinpath("descriptor.json").read_text())
-    return Descriptor.parse(spark.read.text(path, wholetext=True).first().value)
+    return Descriptor.parse(filesystem.read_text(spark, path))
 
 
 def daily_amount_stats(amounts: DataFrame) -> DataFrame:

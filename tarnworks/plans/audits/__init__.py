@@ -1 +1 @@
-"""Routine health checks over the raw tables."""
+"""Routine health checks over the raw tables, and audits of the published ones."""

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarnworks.operators.profiling import column_sizes
 from tarnworks.operators.quality import check_declarations, no_nulls, run_checks, unique
-from tarnworks.sources.tables import scan
+from tarnworks.sources.inputs import scan
+from tarnworks.sources.tables import stack
 
 CANDIDATE_KEYS = {
     "taxi_zones": ["locationid", "zone"],
@@ -43,7 +42,7 @@ def key_uniqueness_checks(
         table: run_checks(scan(spark, source, table), [unique(column) for column in columns])
         for table, columns in keys.items()
     }
-    return _by_table(reports).select("rule", "table_name", "column_name", "violations", "passed")
+    return stack(reports, "table_name").select("rule", "table_name", "column_name", "violations", "passed")
 
 
 def declared_schema_check(
@@ -58,9 +57,4 @@ def declared_schema_check(
 
 def table_size_profile(spark: SparkSession, source: str, tables: Sequence[str] = LARGE_TABLES) -> DataFrame:
     """Row counts and logical sizes, column by column."""
-    return _by_table({table: column_sizes(scan(spark, source, table)) for table in tables})
-
-
-def _by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
-    named = (report.select(F.lit(table).alias("table_name"), "*") for table, report in reports.items())
-    return reduce(DataFrame.union, named)
+    return stack({table: column_sizes(scan(spark, source, table)) for table in tables}, "table_name")

@@ -12,8 +12,8 @@ from tarnworks.operators.inference import CallPolicy, ask, embed
 from tarnworks.operators.neighbors import nearest_neighbors
 from tarnworks.plans.forum.index import PASSAGE_INDEX, embed_passages, index_passages
 from tarnworks.plans.forum.threads import read_threads
+from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Store
-from tarnworks.sources.tables import scan
 
 ANSWER_INSTRUCTIONS = """\
 You help programmers on a forum. The message is a JSON object with a "question" and, as "context", passages from

@@ -7,24 +7,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnworks.functions.numbers import hash_bucket
-from tarnworks.functions.text import join_and_truncate, or_none
+from tarnworks.functions.text import join_and_truncate, or_none, text_before
 from tarnworks.functions.times import instant
 from tarnworks.models import PASSAGE, EmbeddingModel
 from tarnworks.models.offline import HashedWordEmbedder
 from tarnworks.operators.inference import CallPolicy, embed
 from tarnworks.operators.projection import with_principal_components
 from tarnworks.operators.upserts import latest_per_key, upsert
-from tarnworks.plans.forum.threads import START, read_threads
+from tarnworks.plans.forum.threads import START, partition_of, read_threads
+from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Run, Store
-from tarnworks.sources.tables import scan
 from tarnworks.workspace import scratch_table
 
 # The embedding model's input limit. Pass ``characters=None`` for a model that takes whole texts.
 PASSAGE_CHARACTERS = 600
 
 PASSAGE_INDEX = "passage_index"
-INDEX_BUCKETS = 8
 
 
 def embed_passages(
@@ -43,9 +41,10 @@ def embed_passages(
 
 
 def upsert_records(run: Run, table: str, records: DataFrame) -> None:
-    """Insert or replace index records by their ``id``, creating the index if it is missing."""
-    bucketed = records.withColumn("bucket", hash_bucket(["id"], INDEX_BUCKETS))
-    run.report(records_upserted=upsert(run, table, bucketed, ["id"], "bucket"))
+    """Insert or replace records by their ``id``, which begins with a question's. A missing index is created."""
+    question_id = text_before("id", ":").cast("bigint")
+    upserted = upsert(run, table, records.withColumn("part", partition_of(question_id)), ["id"], "part")
+    run.report(records_upserted=upserted)
 
 
 def index_passages(run: Run, passages: DataFrame) -> None:
@@ -80,7 +79,8 @@ def latest_answer_records(
     replies = answers.where(F.isnotnull("body")).select(
         F.col("parentid").alias("id"), F.col("id").alias("answer_id"), F.col("body").alias("answer")
     )
-    winners = latest_per_key(replies, ["id"], [F.desc("answer_id")]).join(questions.dropna(subset=["title", "body"]), "id")
+    complete_questions = questions.dropna(subset=["title", "body"])
+    winners = latest_per_key(replies, ["id"], [F.desc("answer_id")]).join(complete_questions, "id")
     text = join_and_truncate("title", "body", "answer", limit=characters)
     records = winners.select(F.col("id").cast("string"), "answer_id", text.alias("chunk_text"))
     return embed(records, "chunk_text", model, PASSAGE).withColumnRenamed("vector", "embedding")
@@ -104,4 +104,4 @@ def qa_index_upsert(
     for load in [older] + [~older] * repeats:
         with store.run() as run:
             upsert_records(run, table, latest_answer_records(questions, answers.where(load), model))
-    return store.read(table).drop("bucket")
+    return store.read(table).drop("part")

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnworks.functions.numbers import quotient
 from tarnworks.functions.text import join_and_truncate, label_or_unknown
 from tarnworks.functions.times import instant
 from tarnworks.operators.joins import keyed_join
 from tarnworks.sources.csv_files import ingest_csv
+from tarnworks.sources.inputs import scan
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.store import Store
-from tarnworks.sources.tables import scan
+from tarnworks.sources.tables import stack
 
 START = "2016-10-19T00:00:00Z"
 THREADS = "qa_big_table"
@@ -24,25 +25,37 @@ LANGUAGES = ("javascript", "python", "c++")
 QUESTION_SCHEMA = "id bigint, title string, body string, creationdate timestamp"
 ANSWER_SCHEMA = "id bigint, parentid bigint, body string, creationdate timestamp"
 POST_SCHEMA = "id bigint, parentid bigint, title string, body string, tag string, creationdate timestamp"
-CSV_DATASETS = ("questions", "answers", "tags")
+CSV_TABLES = {"questions": "qa_questions", "answers": "qa_answers", "tags": "qa_tags"}
+
+CONSECUTIVE_IDS_PER_PARTITION = 100_000
+MAX_PARTITIONS = 256
+
+
+def partition_of(question_id: Column) -> Column:
+    """The partition of a question's rows, in the tables that are updated by question.
+
+    Consecutive ids share one. Most activity is on recent questions, so an update rewrites few partitions; the
+    wrap-around bounds their number however sparse the ids are.
+    """
+    return F.pmod(quotient(question_id, CONSECUTIVE_IDS_PER_PARTITION), F.lit(MAX_PARTITIONS)).cast("int")
 
 
 def load_forum_csvs(
     spark: SparkSession, folder: str, output: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Load the ``CSV_DATASETS`` under ``folder`` into tables of the same names; return all their rows as stored."""
+    """Load the CSV datasets ``questions``, ``answers`` and ``tags`` under ``folder``; return all rows as stored.
+
+    Afterwards ``catalog:NAMESPACE`` is a source for the other forum jobs.
+    """
     tables = Namespace(spark, namespace, output)
-    ingest_csv(tables, {name: f"{folder}/{name}" for name in CSV_DATASETS}, ("title", "body", "tag"))
+    ingest_csv(tables, {table: f"{folder}/{name}" for name, table in CSV_TABLES.items()}, ("title", "body", "tag"))
 
-    def widened(name: str) -> DataFrame:
-        table = tables.table(name)
-        columns = (
-            (F.col(field.name) if field.name in table.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(POST_SCHEMA)
-        )
-        return table.select(F.lit(name).alias("dataset"), *columns)
+    def as_posts(table: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(POST_SCHEMA)
+        filled = table.withColumns({name: F.lit(None) for name in fields.names if name not in table.columns})
+        return filled.select(*(F.col(field.name).try_cast(field.dataType) for field in fields))
 
-    return reduce(DataFrame.union, map(widened, CSV_DATASETS))
+    return stack({name: as_posts(tables.table(table)) for name, table in CSV_TABLES.items()}, "dataset")
 
 
 def read_recent(spark: SparkSession, source: str, table: str, start: str | datetime) -> DataFrame:

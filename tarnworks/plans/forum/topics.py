@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.concurrency import spread
 from tarnworks.functions.text import join_and_truncate
 from tarnworks.functions.vectors import has_direction, unit_length
 from tarnworks.models import PASSAGE, EmbeddingModel
@@ -15,7 +16,7 @@ from tarnworks.operators.neighbors import neighbors_within
 from tarnworks.operators.projection import with_principal_components
 from tarnworks.plans.forum.index import PASSAGE_CHARACTERS
 from tarnworks.plans.forum.threads import question_primary_tag
-from tarnworks.sources.tables import scan
+from tarnworks.sources.inputs import scan
 from tarnworks.workspace import scratch_table
 
 
@@ -25,7 +26,7 @@ def embed_questions(
     """``id`` and ``vector`` of each question that has both a title and a body."""
     complete = questions.dropna(subset=["title", "body"])
     texts = complete.select("id", join_and_truncate("title", "body", limit=characters).alias("text"))
-    return embed(texts, "text", model, PASSAGE).drop("text")
+    return embed(spread(texts), "text", model, PASSAGE).drop("text")
 
 
 def approx_related_questions(
@@ -33,7 +34,7 @@ def approx_related_questions(
 ) -> DataFrame:
     """Up to ``k`` related questions for each, with their true cosine. About ``recall`` of the best are found."""
     points = embed_questions(scan(spark, source, "qa_questions"), model).where(has_direction("vector"))
-    related = neighbors_within(points.withColumn("vector", unit_length("vector")), k, recall)
+    related = neighbors_within(points.withColumn("vector", unit_length("vector")), k, recall, decimals=12)
     return related.withColumnsRenamed({"query_id": "question_id", "neighbor_id": "related_id"})
 
 

@@ -12,14 +12,22 @@ from tarnworks.functions.text import or_none, text_before
 from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.sampling import balanced_sample
 from tarnworks.sources.csv_files import ingest_csv
+from tarnworks.sources.inputs import scan
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import scan
 
 SIDES = ("left", "right")
 PAIR = ["left_id", "right_id"]
 PAIR_NAMES = {"ltable_id": "left_id", "rtable_id": "right_id"}
+
+PRODUCTS = "catalog_products"
 CSV_DATASETS = ("left_products", "right_products", "matching_products")
 
+# Types are inferred, so a catalog whose prices are all whole or all missing needs the casts.
+ONE_CATALOG = """
+    SELECT '{side}' AS side, try_cast(id AS bigint) AS id, title, category, try_cast(price AS double) AS price, brand
+    FROM {side}_products
+"""
+
 # How a product is described to the matching model.
 PRODUCT_TEXT = "Title: %s Category: %s Price range: %s Brand: %s"
 
@@ -27,18 +35,18 @@ PRODUCT_TEXT = "Title: %s Category: %s Price range: %s Brand: %s"
 def load_product_csvs(
     spark: SparkSession, folder: str, output: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Load the ``CSV_DATASETS`` under ``folder`` into tables of the same names; return both catalogs as stored."""
+    """Load the ``CSV_DATASETS`` under ``folder`` into tables of the same names; return both catalogs as stored.
+
+    A view joins the catalogs end to end, so afterwards ``catalog:NAMESPACE`` is a source for the matching jobs.
+    """
     tables = Namespace(spark, namespace, output)
     ingest_csv(tables, {name: f"{folder}/{name}" for name in CSV_DATASETS}, ("title", "category", "brand"))
-    numbers = {"id": F.col("id").try_cast("bigint"), "price": F.col("price").try_cast("double")}
-    left, right = (
-        tables.table(f"{side}_products").withColumns(numbers).select(F.lit(side).alias("side"), "*") for side in SIDES
-    )
-    return left.unionByName(right)
+    tables.replace_view(PRODUCTS, " UNION ALL ".join(ONE_CATALOG.format(side=side) for side in SIDES))
+    return tables.table(PRODUCTS)
 
 
 def read_products(spark: SparkSession, source: str) -> DataFrame:
-    return scan(spark, source, "catalog_products")
+    return scan(spark, source, PRODUCTS)
 
 
 def read_pairs(spark: SparkSession, source: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.concurrency import spread
 from tarnworks.functions.numbers import ratio, uniform_draw
 from tarnworks.functions.text import distinct_words
 from tarnworks.plans.products.catalogs import PAIR, attach_products, read_pairs, read_products
@@ -70,7 +71,7 @@ def product_match_classifier(
     any_match = F.bool_or(F.when(F.col("label").isin(0, 1), F.col("label") == 1))
     pairs = read_pairs(spark, source).groupBy(*PAIR).agg(any_match.alias("label"))
     pairs = pairs.withColumn("held_out", F.isnotnull("label") & (uniform_draw(PAIR, seed) < HELD_OUT_SHARE))
-    compared = scratch_table(compare_pairs(pairs, read_products(spark, source)))
+    compared = scratch_table(compare_pairs(pairs, spread(read_products(spark, source))))
 
     with Store(spark, output).run() as run:
         matcher = run.replace(MODEL, fit_matcher(compared.where(F.isnotnull("label") & ~F.col("held_out"))))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnworks.concurrency import spread
 from tarnworks.functions.numbers import hash_bucket, uniform_draw
 from tarnworks.functions.text import first_word, says_yes
 from tarnworks.models import ChatModel
@@ -26,8 +27,8 @@ from tarnworks.plans.products.catalogs import (
     read_products,
     serialize,
 )
-from tarnworks.sources.store import Store
-from tarnworks.workspace import scratch_table
+from tarnworks.sources.store import Store, in_few_files
+from tarnworks.workspace import counted_scratch_table, scratch_table
 
 MATCH_INSTRUCTIONS = """\
 You compare listings from two shops. Each message is a JSON object with listing "a" and listing "b".
@@ -39,7 +40,7 @@ Yes. Maker and model number agree; only the wording differs.
 {"a": "Title: Norvale TK-220 kettle Brand: norvale", "b": "Title: Norvale TK-340 kettle Brand: norvale"}
 No. These are two different models of one maker."""
 
-REPLIES = "match_replies"
+MATCHES, REPLIES = "product_matches", "match_replies"
 REPLY_SCHEMA = "left_id bigint, right_id bigint, reply string, error string"
 MATCH_COLUMNS = [*PAIR, "label", "left_product", "right_product", "left_brand", "right_brand", "prediction"]
 
@@ -66,7 +67,7 @@ def product_model_matches(
     """
     pairs = _described_pairs(spark, source, max_per_label)
     with Store(spark, output).run() as run:
-        matches = run.replace("product_matches", ask_about_pairs(pairs, model, policy))
+        matches = run.replace(MATCHES, ask_about_pairs(pairs, model, policy))
         problems = matches.agg(
             F.count_if(~first_word("reply").isin("yes", "no")).alias("unclear_replies"),
             F.count("error").alias("failed_calls"),
@@ -75,18 +76,28 @@ def product_model_matches(
     return matches.select(*MATCH_COLUMNS)
 
 
-def match_mismatches(spark: SparkSession, source: str, model: ChatModel = WordOverlapMatcher) -> DataFrame:
+def read_verdicts(spark: SparkSession, source: str, output: str | None, model: ChatModel) -> DataFrame:
+    """The verdicts that :func:`product_model_matches` published in ``output``. Only without any is the model asked."""
+    return Store(spark, output).read_or_compute(
+        MATCHES, lambda: ask_about_pairs(_described_pairs(spark, source), model)
+    )
+
+
+def match_mismatches(
+    spark: SparkSession, source: str, output: str | None = None, model: ChatModel = WordOverlapMatcher
+) -> DataFrame:
     """The pairs on which the model and the label disagree."""
-    verdicts = ask_about_pairs(_described_pairs(spark, source), model)
-    wrong = verdicts.where(F.col("prediction") != F.col("label"))
+    wrong = read_verdicts(spark, source, output, model).where(F.col("prediction") != F.col("label"))
     return wrong.select("left_product", "right_product", "prediction", "label")
 
 
-def match_quality_by_brand(spark: SparkSession, source: str, model: ChatModel = WordOverlapMatcher) -> DataFrame:
+def match_quality_by_brand(
+    spark: SparkSession, source: str, output: str | None = None, model: ChatModel = WordOverlapMatcher
+) -> DataFrame:
     """The model's confusion matrix and accuracy for each brand of the left catalog."""
     said, same = F.col("prediction"), F.col("label")
     return (
-        ask_about_pairs(_described_pairs(spark, source), model)
+        read_verdicts(spark, source, output, model)
         .groupBy("left_brand")
         .agg(
             F.count_if(said & same).alias("true_positives"),
@@ -98,9 +109,13 @@ def match_quality_by_brand(spark: SparkSession, source: str, model: ChatModel =
     )
 
 
-def top_paired_brands(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
-    """The ``n`` most frequent brands of the left catalog among the pairs that the model is asked about."""
-    counts = value_counts(_described_pairs(spark, source), "left_brand", "pair_count")
+def top_paired_brands(spark: SparkSession, source: str, output: str | None = None, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent brands of the left catalog among the pairs that the model was, or would be, given."""
+
+    def pairs_to_score() -> DataFrame:
+        return attach_products(labeled(read_pairs(spark, source)), priced(read_products(spark, source)), ["brand"])
+
+    counts = value_counts(Store(spark, output).read_or_compute(MATCHES, pairs_to_score), "left_brand", "pair_count")
     return top_ranked(counts, n, [F.desc("pair_count"), F.asc_nulls_last("left_brand")])
 
 
@@ -124,13 +139,13 @@ def collect_replies(
     if retry_failed:
         settled = settled.where(F.isnull("error"))
     pending = keyed_join(pairs, settled, PAIR, "left_anti").where(uniform_draw(PAIR, seed=0) < share)
-    pending = scratch_table(pending)
-    runs = math.ceil(pending.count() / pairs_per_run)
+    pending, pending_count = counted_scratch_table(pending)
+    runs = math.ceil(pending_count / pairs_per_run)
     pending = pending.withColumn("part", hash_bucket(PAIR, max(runs, 1)))
     if runs > 1:
-        pending = scratch_table(pending.hint("rebalance", "part"), "part")
+        pending = scratch_table(in_few_files(pending, "part"), "part")
     for part in range(runs):
-        asked = ask_about_pairs(pending.where(F.col("part") == part), model, policy)
+        asked = ask_about_pairs(spread(pending.where(F.col("part") == part)), model, policy)
         with store.run() as run:
             run.append(REPLIES, asked.select(*schema.names))
     return latest_per_key(store.read_or_empty(REPLIES, schema), PAIR, [F.asc_nulls_first("error")])
@@ -158,5 +173,6 @@ def product_match_resume(
 
 
 def _described_pairs(spark: SparkSession, source: str, max_per_label: int | None = None) -> DataFrame:
-    products = serialize(read_products(spark, source)).withColumnRenamed("serialized_product", "product")
-    return attach_products(labeled(read_pairs(spark, source), max_per_label), products, ["product", "brand"])
+    products = serialize(spread(read_products(spark, source))).withColumnRenamed("serialized_product", "product")
+    pairs = spread(labeled(read_pairs(spark, source), max_per_label))
+    return attach_products(pairs, products, ["product", "brand"])

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tarnworks.operators.joins import enrich_left
 from tarnworks.sources.files import fetch_files, list_files
+from tarnworks.sources.inputs import scan
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.store import Store
-from tarnworks.sources.tables import scan
 
 logger = logging.getLogger(__name__)
 

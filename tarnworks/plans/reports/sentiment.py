@@ -13,9 +13,11 @@ from tarnworks.operators.ordering import value_counts
 from tarnworks.plans.reports.manifest import failures, list_reports, read_stored_files, usable
 from tarnworks.plans.reports.texts import TEXT_COLUMNS, convert_reports
 from tarnworks.sources.files import fetch_files
-from tarnworks.sources.store import Store
+from tarnworks.sources.store import Store, in_few_files
 from tarnworks.workspace import scratch_table
 
+JUDGED_REPORTS, FAILURES = "report_sentiment", "sentiment_failures"
+
 SENTIMENTS = ("positive", "neutral", "negative")
 SENTIMENT_INSTRUCTIONS = """\
 The message is the quarterly report of %s for %d, quarter %d; a long report is cut short.
@@ -56,21 +58,30 @@ def judge_report_folder(
         wanted = _without(run.replace("report_metadata", usable(manifest)), excluded_company)
         texts = scratch_table(convert_reports(fetch_files(wanted, folder, "pdf_path"), converter, cut_at=None))
         judged = scratch_table(judge_reports(usable(texts), model, policy))
-        run.replace("sentiment_failures", failures(manifest, texts, judged).hint("rebalance"))
-        run.report(failed_files=run.rows_written("sentiment_failures"))
-        return run.replace("report_sentiment", usable(judged).select(*TEXT_COLUMNS, "sentiment"))
+        run.replace(FAILURES, in_few_files(failures(manifest, texts, judged)))
+        run.report(failed_files=run.rows_written(FAILURES))
+        return run.replace(JUDGED_REPORTS, usable(judged).select(*TEXT_COLUMNS, "sentiment"))
 
 
 def report_sentiment_counts(
     spark: SparkSession,
     source: str,
+    output: str | None = None,
     converter: Converter = PlainPdfText,
     model: ChatModel = KeywordSentiment,
     excluded_company: str | None = EXCLUDED_COMPANY,
 ) -> DataFrame:
-    """How many of the stored reports have each sentiment, most frequent first."""
-    reports = _without(usable(read_stored_files(spark, source)), excluded_company)
-    judged = usable(judge_reports(usable(convert_reports(reports, converter, cut_at=None)), model))
+    """How many reports have each sentiment, most frequent first.
+
+    The sentiments are those published in ``output``; only without any is the model asked about the stored files.
+    """
+
+    def judge() -> DataFrame:
+        reports = _without(usable(read_stored_files(spark, source)), excluded_company)
+        texts = convert_reports(reports, converter, cut_at=None)
+        return usable(judge_reports(usable(texts), model))
+
+    judged = Store(spark, output).read_or_compute(JUDGED_REPORTS, judge)
     return value_counts(judged, "sentiment", "report_count").withColumnRenamed("sentiment", "investment_sentiment")
 
 

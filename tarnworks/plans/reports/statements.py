@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.concurrency import all_at_once
 from tarnworks.models import ChatModel, Converter
 from tarnworks.models.offline import FigureLineReader, PlainPdfText
 from tarnworks.operators.changes import period_over_period
@@ -13,7 +14,7 @@ from tarnworks.plans.reports.manifest import failures, list_reports, read_stored
 from tarnworks.plans.reports.texts import convert_reports
 from tarnworks.sources.files import fetch_files
 from tarnworks.sources.runlog import REPLACE
-from tarnworks.sources.store import Run, Store
+from tarnworks.sources.store import Run, Store, in_few_files
 
 EXTRACTION_INSTRUCTIONS = """\
 The message is the quarterly report of %s for %d, quarter %d.
@@ -73,8 +74,11 @@ def stage_statements(
     """
     texts = run.materialize(TEXTS, convert_reports(reports, converter), strategy)
     replies = run.materialize(REPLIES, request_statements(usable(texts), model, policy), strategy)
-    run.materialize(FAILURES, failures(rejected, texts, replies).hint("rebalance"), strategy)
-    statements = run.materialize(STATEMENTS, statement_rows(replies), strategy)
+    statements, _ = all_at_once(
+        run.store.spark,
+        lambda: run.materialize(STATEMENTS, statement_rows(replies), strategy),
+        lambda: run.materialize(FAILURES, in_few_files(failures(rejected, texts, replies)), strategy),
+    )
     run.report(statements=run.rows_written(STATEMENTS), failed_files=run.rows_written(FAILURES))
     return statements
 
@@ -114,16 +118,26 @@ def analyze_report_folder(
 
 
 def net_income_changes(
-    spark: SparkSession, source: str, converter: Converter = PlainPdfText, model: ChatModel = FigureLineReader
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    converter: Converter = PlainPdfText,
+    model: ChatModel = FigureLineReader,
 ) -> DataFrame:
     """Each company's net income per quarter, and its change in percent since the company's previous report.
 
-    Only a report's own three months count, not the year-to-date and prior-year figures printed beside them.
+    Only a report's own three months count, not the year-to-date and prior-year figures printed beside them. The
+    statements are those published in ``output``; only without any is the model asked.
     """
-    texts = usable(convert_reports(usable(read_stored_files(spark, source)), converter))
+
+    def extract() -> DataFrame:
+        texts = convert_reports(usable(read_stored_files(spark, source)), converter)
+        return statement_rows(request_statements(usable(texts), model))
+
     own_quarter = F.col("time_label").startswith("Three Months") & (F.col("year") == F.col("report_year"))
     quarters = (
-        statement_rows(request_statements(texts, model))
+        Store(spark, output)
+        .read_or_compute(STATEMENTS, extract)
         .where((F.col("statement") == "Net income") & own_quarter)
         .groupBy("report_company", "report_year", "report_quarter")
         .agg(F.avg("usd").alias("net_income"))

@@ -1,7 +1,8 @@
 """The figures on the shop dashboard.
 
 Daily and hourly totals are sums over the hourly brand metrics, so a session counts once for every brand and
-hour that it touched. :func:`approx_brand_sessions` gives counts without that repetition.
+hour that it touched. :func:`approx_brand_sessions` gives counts without that repetition. Given the ``output``
+where the rebuild or the stream publishes those metrics, the totals read no events at all.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from tarnworks.functions.numbers import as_money, ratio, to_cents
 from tarnworks.functions.times import instant, utc_date
 from tarnworks.operators.changes import diff_versions, period_over_period
-from tarnworks.plans.shop.events import clean_events, read_events
-from tarnworks.plans.shop.metrics import HOUR_AND_BRAND, hourly_brand_metrics, is_purchase, is_view
+from tarnworks.plans.shop.events import clean_events
+from tarnworks.plans.shop.metrics import HOUR_AND_BRAND, is_purchase, is_view, read_hourly_metrics
+from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Store
-from tarnworks.sources.tables import scan
 
 HOURLY_CHANGES = {
     "revenue_change": "revenue",
@@ -54,30 +55,33 @@ def with_hourly_changes(metrics: DataFrame) -> DataFrame:
     return period_over_period(hours, "event_hour", HOURLY_CHANGES)
 
 
-def daily_kpis(spark: SparkSession, source: str) -> DataFrame:
+def daily_kpis(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Daily revenue, orders, visitors and conversion rate, newest first."""
-    return totals_by_day(hourly_brand_metrics(read_events(spark, source))).orderBy(F.desc_nulls_last("date"))
+    return totals_by_day(read_hourly_metrics(spark, source, output)).orderBy(F.desc_nulls_last("date"))
 
 
-def hourly_kpis(spark: SparkSession, source: str) -> DataFrame:
+def hourly_kpis(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Hourly totals over all brands with the click-through rate, newest first."""
-    return totals_by_hour(hourly_brand_metrics(read_events(spark, source))).orderBy(F.desc_nulls_last("event_hour"))
+    return totals_by_hour(read_hourly_metrics(spark, source, output)).orderBy(F.desc_nulls_last("event_hour"))
 
 
-def hourly_kpi_changes(spark: SparkSession, source: str) -> DataFrame:
+def hourly_kpi_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """How revenue, sessions, orders and the click-through rate moved from hour to hour, in percent."""
-    changes = with_hourly_changes(hourly_brand_metrics(read_events(spark, source)))
-    return changes.select("event_hour", *HOURLY_CHANGES)
+    return with_hourly_changes(read_hourly_metrics(spark, source, output)).select("event_hour", *HOURLY_CHANGES)
 
 
-def latest_hour_tiles(spark: SparkSession, source: str) -> DataFrame:
+def latest_hour_tiles(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The dashboard's four headline tiles: each measure in the latest hour, and its change in percent."""
-    latest = with_hourly_changes(hourly_brand_metrics(read_events(spark, source))).orderBy(F.desc("event_hour")).limit(1)
-    tiles = (
-        F.struct(F.lit(measure).alias("measure"), F.col(measure).cast("double").alias("value"), F.col(name).alias("change"))
-        for name, measure in HOURLY_CHANGES.items()
-    )
-    return latest.select("event_hour", F.inline(F.array(*tiles)))
+    hours = with_hourly_changes(read_hourly_metrics(spark, source, output))
+    tiles = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.col(measure).cast("double").alias("value"),
+            F.col(change).alias("change"),
+        )
+        for change, measure in HOURLY_CHANGES.items()
+    ]
+    return hours.orderBy(F.desc("event_hour")).limit(1).select("event_hour", F.inline(F.array(*tiles)))
 
 
 def brand_daily_changes(spark: SparkSession, source: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tarnworks.functions.times import Period, instant, shift_days, utc_date, utc_hour
 from tarnworks.operators.ordering import with_positions
 from tarnworks.operators.sampling import sample_rows
+from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Store
-from tarnworks.sources.tables import scan
 
 EVENT_SCHEMA = (
     "event_time timestamp, event_type string, product_id bigint, brand string, price double, user_id bigint, "

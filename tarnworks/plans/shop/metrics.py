@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.concurrency import all_at_once
 from tarnworks.functions.numbers import as_money, ratio, to_cents
 from tarnworks.operators.joins import keyed_join
 from tarnworks.plans.shop.events import DAY, EVENTS, read_events, with_day
-from tarnworks.sources.store import Run, Store
+from tarnworks.sources.store import Run, Store, in_few_files
 
 PURCHASE_SESSIONS = "purchase_sessions"
 BRAND_METRICS = "brand_order_metrics"
@@ -92,7 +93,7 @@ def stage_hourly_tables(run: Run, events: DataFrame) -> DataFrame:
     """Stage the purchase sessions and the hourly brand metrics of all ``events``, and return the latter."""
 
     def by_day(table: str, hourly: DataFrame) -> DataFrame:
-        laid_out = with_day(hourly).hint("rebalance", DAY).sortWithinPartitions(DAY, "event_hour")
+        laid_out = in_few_files(with_day(hourly), DAY).sortWithinPartitions(DAY, "event_hour")
         return run.replace(table, laid_out, partition_by=DAY).drop(DAY)
 
     purchases = by_day(PURCHASE_SESSIONS, count_purchases(events))
@@ -105,10 +106,20 @@ def shop_metrics_rebuild(spark: SparkSession, source: str, output: str | None =
     The events are the cleaned table in ``output`` once that exists, and until then the raw history in ``source``.
     """
     store = Store(spark, output)
-    events = store.read(EVENTS) if store.exists(EVENTS) else read_events(spark, source)
+    events = store.read_or_compute(EVENTS, lambda: read_events(spark, source))
     with store.run() as run:
-        run.replace(BRAND_METRICS, rank_brands(brand_totals(events)))
-        return stage_hourly_tables(run, events)
+        hourly, _ = all_at_once(
+            spark,
+            lambda: stage_hourly_tables(run, events),
+            lambda: run.replace(BRAND_METRICS, rank_brands(brand_totals(events))),
+        )
+    return hourly
+
+
+def read_hourly_metrics(spark: SparkSession, source: str, output: str | None) -> DataFrame:
+    """The hourly brand metrics as published in ``output``, or else computed from the raw events in ``source``."""
+    store = Store(spark, output)
+    return store.read_or_compute(HOURLY_METRICS, lambda: hourly_brand_metrics(read_events(spark, source)))
 
 
 def purchase_sessions(spark: SparkSession, source: str) -> DataFrame:

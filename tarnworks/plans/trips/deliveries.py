@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -12,16 +13,15 @@ from pyspark.sql import functions as F
 
 from tarnworks.concurrency import side_by_side
 from tarnworks.operators.quality import describe_failures, no_nulls, run_checks
-from tarnworks.plans.trips.tables import TRIP_SCHEMA
+from tarnworks.plans.trips.tables import TRIP_SCHEMA, TRIPS
 from tarnworks.sources import filesystem
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.runlog import PUBLISHED
 from tarnworks.sources.store import Run, Store, describe_error
-from tarnworks.sources.tables import SchemaMismatch, summary_table
+from tarnworks.sources.tables import summary_table
 
 logger = logging.getLogger(__name__)
 
-TRIPS = "trips"
 DELIVERY_JOB = "delivery-"
 
 
@@ -31,32 +31,40 @@ def list_deliveries(spark: SparkSession, landing: str) -> dict[str, str]:
     return dict(sorted((unquote(folder.split("=", 1)[-1]), f"{landing}/{folder}") for folder in folders))
 
 
-def publish_deliveries(spark: SparkSession, landing: str, output: str, retry_failed: bool = False) -> DataFrame:
-    """Stage each new delivery, audit it, and append it to the trips table only if no arrival time is missing.
+def audit_and_publish(spark: SparkSession, runs: Mapping[str, Run]) -> None:
+    """For each ``{folder: run}``: stage the folder's trips, and publish them only if no arrival time is missing.
 
-    A delivery is published whole or not at all. One that fails, or can't be read, stays staged for inspection
-    and holds up no other. The run log tells a restart which deliveries are done; ``retry_failed`` takes up the
-    failed ones again after their files have been repaired. Returns the :func:`delivery_report`.
+    Several are staged at once, but they are published or logged as failed in the given order.
     """
-    store = Store(spark, output)
-    done = {entry.job_id for entry in (store.published() if retry_failed else store.log.entries())}
-    pending = {name: path for name, path in list_deliveries(spark, landing).items() if DELIVERY_JOB + name not in done}
 
-    def stage_and_audit(name: str) -> tuple[Run, str]:
-        run = store.run(DELIVERY_JOB + name)
+    def stage_and_audit(folder: str) -> str:
+        run = runs[folder]
         try:
-            staged = run.append(TRIPS, spark.read.schema(TRIP_SCHEMA).parquet(pending[name]))
+            staged = run.append(TRIPS, spark.read.schema(TRIP_SCHEMA).parquet(folder))
         except (Py4JJavaError, PySparkException) as error:
             # Bad files fail their delivery. Any other trouble, such as a lost cluster, fails the job.
             if "FAILED_READ_FILE" not in str(error):
                 raise
-            return run, describe_error(error)
+            return describe_error(error)
         report = run_checks(staged, [no_nulls("on_scene_datetime")]).collect()
         run.report(staged_rows=run.rows_written(TRIPS), violations=sum(result.violations for result in report))
-        return run, describe_failures(report)
+        return describe_failures(report)
 
-    for run, problem in side_by_side(spark, stage_and_audit, pending):
+    for problem, run in zip(side_by_side(spark, stage_and_audit, runs), runs.values()):
         run.conclude(problem)
+
+
+def publish_deliveries(spark: SparkSession, landing: str, output: str, retry_failed: bool = False) -> DataFrame:
+    """Stage each new delivery, audit it, and append it to the trips table only if it passes.
+
+    A delivery is published whole or not at all. One that fails, or can't be read, stays staged for inspection
+    and holds up no other. The run log tells a restart which deliveries are done; ``retry_failed`` takes up the
+    failed ones again after their files have been repaired. Returns the :func:`delivery_report`.
+    """
+    store = Store(spark, output)
+    done = {entry.job_id for entry in (store.published() if retry_failed else store.log.entries())}
+    jobs = {folder: DELIVERY_JOB + name for name, folder in list_deliveries(spark, landing).items()}
+    audit_and_publish(spark, {folder: store.run(job_id) for folder, job_id in jobs.items() if job_id not in done})
     return delivery_report(store)
 
 
@@ -86,14 +94,15 @@ def import_deliveries(
     """
     tables = Namespace(spark, namespace, output)
     patterns = {name: f"{path}/*.parquet" for name, path in list_deliveries(spark, landing).items()}
+    if not patterns:
+        raise FileNotFoundError(f"There is no delivery in {landing}")
+    tables.create_table_like(table, next(iter(patterns.values())))
+    imports = tables.import_files(table, list(patterns.values()), trip_time=F.sum("trip_time"))
     outcomes = []
-    for name, pattern in patterns.items():
-        if not outcomes:
-            tables.create_table_like(table, pattern)
-        try:
-            added = tables.import_files(table, pattern, trip_time=F.sum("trip_time"))
-            outcomes.append((name, "imported", added["rows"], added["trip_time"] or 0))
-        except SchemaMismatch as error:
-            logger.warning("Refused %s: %s", pattern, error)
+    for name, outcome in zip(patterns, imports):
+        if outcome.error is None:
+            outcomes.append((name, "imported", outcome.totals["rows"], outcome.totals["trip_time"] or 0))
+        else:
+            logger.warning("Refused %s: %s", patterns[name], outcome.error)
             outcomes.append((name, "refused", 0, 0))
     return summary_table(spark, outcomes, "folder string, status string, rows_added bigint, trip_time_added bigint")

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnworks.functions.times import Period, instant
 from tarnworks.operators.joins import enrich_left
-from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import scan
+from tarnworks.sources.inputs import query_source, scan
+
+TRIPS, ZONES = "taxi_trips", "taxi_zones"
 
 TRIP_SCHEMA = (
     "request_datetime timestamp, on_scene_datetime timestamp, pickup_datetime timestamp, "
@@ -44,11 +45,11 @@ def read_trips(
     spark: SparkSession, source: str, period: Period | None = None, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """The trips picked up in ``period``, or all of them."""
-    return scan(spark, source, "taxi_trips", columns, period.contains("pickup_datetime") if period else None)
+    return scan(spark, source, TRIPS, columns, period.contains("pickup_datetime") if period else None)
 
 
 def read_zones(spark: SparkSession, source: str) -> DataFrame:
-    return scan(spark, source, "taxi_zones", ["locationid", "borough", "zone"])
+    return scan(spark, source, ZONES, ["locationid", "borough", "zone"])
 
 
 def with_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -65,11 +66,8 @@ def trip_sql_query(
 ) -> DataFrame:
     """Run any Spark SQL over ``taxi_trips`` and ``taxi_zones``, by default a month of rides to explore.
 
-    Both are registered in ``namespace``, where the statement's bare table names are resolved.
+    Bare table names are resolved in the source's own namespace, or for a folder in ``namespace``.
     """
-    tables = Namespace(spark, namespace)
-    for table in ("taxi_trips", "taxi_zones"):
-        tables.register(table, f"{source}/{table}.parquet")
     if parameters is None:
         parameters = {"start": instant(EXPLORATION_PERIOD.start), "end": instant(EXPLORATION_PERIOD.end)}
-    return tables.query(statement, parameters)
+    return query_source(spark, str(source), (TRIPS, ZONES), statement, parameters, namespace)

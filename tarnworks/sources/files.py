@@ -7,11 +7,14 @@ PyArrow's file systems (local, S3, GCS, Azure and HDFS), with credentials from t
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Iterator
+from functools import lru_cache, partial
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ from tarnworks.session import ship_package
 from tarnworks.sources import filesystem
 from tarnworks.workspace import cut_lineage
 
+ENTRY_SCHEMA = "file_path string, size_bytes bigint, is_folder boolean"
+SPREAD_LEVELS = 2
 LISTING_BATCH_ROWS = 10_000
 FETCH_BATCH_BYTES = 32 << 20
 
@@ -31,36 +36,24 @@ def portable_uri(spark: SparkSession, folder: str) -> str:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` (relative to ``folder``) and ``size_bytes`` of every file below ``folder``.
+    """``file_path`` (relative to ``folder``) and ``size_bytes`` of every file that is below ``folder`` now."""
+    return cut_lineage(list_per_request(spark.range(1, numPartitions=1), folder))
 
-    The tree is walked level by level, with each level's folders spread over the tasks.
+
+def list_per_request(requests: DataFrame, folder: str) -> DataFrame:
+    """A lazy :func:`list_files` for each row of ``requests``, which may be a stream.
+
+    The top of the tree is opened level by level, with each level's folders spread over the tasks. Below
+    ``SPREAD_LEVELS``, a task walks its folders to the bottom.
     """
-    ship_package(spark)
-    uri = portable_uri(spark, folder)
-
-    def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
-        for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
-            found = system.get_file_info(fs.FileSelector(f"{root}/{prefix}".rstrip("/")))
-            for start in range(0, len(found), LISTING_BATCH_ROWS):
-                entries = found[start : start + LISTING_BATCH_ROWS]
-                yield pa.record_batch(
-                    {
-                        "file_path": [prefix + entry.base_name for entry in entries],
-                        "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-                        "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
-                    }
-                )
-
-    listing = None
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("prefix"))
-    while True:
-        level = cut_lineage(folders.mapInArrow(list_level, "file_path string, size_bytes long, is_folder boolean"))
-        listing = level if listing is None else listing.union(level)
-        folders = level.where("is_folder").select(F.concat("file_path", F.lit("/")).alias("prefix"))
-        if folders.isEmpty():
-            return listing.where(~F.col("is_folder")).drop("is_folder")
-        folders = _spread(folders, "prefix")
+    ship_package(requests.sparkSession)
+    uri = portable_uri(requests.sparkSession, folder)
+    root = {"file_path": F.lit(""), "size_bytes": F.lit(0).cast("bigint"), "is_folder": F.lit(True)}
+    entries = requests.withColumns(root).select(*root).mapInArrow(partial(_open_folders, uri, False), ENTRY_SCHEMA)
+    for level in range(1, SPREAD_LEVELS + 1):
+        open_folders = partial(_open_folders, uri, level == SPREAD_LEVELS)
+        entries = _spread(entries, "file_path").mapInArrow(open_folders, ENTRY_SCHEMA)
+    return entries.drop("is_folder")
 
 
 def fetch_files(manifest: DataFrame, folder: str, path_column: str = "file_path") -> DataFrame:
@@ -72,7 +65,7 @@ def fetch_files(manifest: DataFrame, folder: str, path_column: str = "file_path"
     uri = portable_uri(manifest.sparkSession, folder)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
+        system, root = _connect(uri)
         for batch in batches:
             contents, size = [], 0
             for end, path in enumerate(batch[path_column].to_pylist(), start=1):
@@ -87,6 +80,35 @@ def fetch_files(manifest: DataFrame, folder: str, path_column: str = "file_path"
     return _spread(manifest, path_column).mapInArrow(fetch, schema)
 
 
+@lru_cache(maxsize=8)
+def _connect(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri)
+
+
+def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on the files among some entries, and replace each folder by what lies in it."""
+    for entries in batches:
+        files = entries.filter(pc.invert(entries["is_folder"]))
+        yield pa.record_batch(files.columns, names=files.column_names)
+        for folder in entries.filter(entries["is_folder"])["file_path"].to_pylist():
+            inside = _entries_of(uri, folder)
+            yield from _open_folders(uri, True, inside) if recursive else inside
+
+
+def _entries_of(uri: str, folder: str) -> Iterator[pa.RecordBatch]:
+    system, root = _connect(uri)
+    found = system.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))
+    for start in range(0, len(found), LISTING_BATCH_ROWS):
+        entries = found[start : start + LISTING_BATCH_ROWS]
+        yield pa.record_batch(
+            {
+                "file_path": [posixpath.join(folder, entry.base_name) for entry in entries],
+                "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
+                "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
+            }
+        )
+
+
 def _read(system: fs.FileSystem, root: str, path: str | None) -> bytes | None:
     # A path that climbs out of the folder names no file in it.
     if path is None or ".." in path.split("/"):

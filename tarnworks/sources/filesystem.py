@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -30,6 +30,16 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if "=" in name or not name.startswith(("_", ".")))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file that appears whole or not at all. Raises ``FileExistsError`` if it is there."""
     system, location = _locate(spark, path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tarnworks.operators.ordering import top_ranked
 from tarnworks.sources.runlog import PUBLISHED, Entry
-from tarnworks.sources.store import Store
+from tarnworks.sources.store import NotPublished, Store
+from tarnworks.sources.tables import stack
 
 
 def publish_version(
@@ -35,6 +36,24 @@ def publish_version(
     return store.resolve(job_id=run.job_id)
 
 
+def report_as_of(
+    store: Store,
+    table: str,
+    references: Mapping[str, Mapping],
+    report: Callable[[DataFrame, Entry], DataFrame],
+    column: str,
+) -> DataFrame:
+    """One ``report`` for several versions of a table, with the name of each version's reference in ``column``.
+
+    A reference holds the conditions of ``Store.find``. One that matches no published run gives no rows.
+    """
+    runs = {name: store.find(**conditions) for name, conditions in references.items()}
+    reports = {name: report(store.read(table, run.version), run) for name, run in runs.items() if run is not None}
+    if not reports:
+        raise NotPublished(f"No published run at {store.location} matches any of {dict(references)}")
+    return stack(reports, column)
+
+
 def published_runs(
     store: Store, table: str, author: str | None = None, job_id: str | None = None, limit: int = 100
 ) -> DataFrame:

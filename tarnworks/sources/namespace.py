@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -21,6 +23,27 @@ def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def query_in(
+    spark: SparkSession, namespace: str, statement: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Run Spark SQL with the session's current namespace switched while the statement is resolved."""
+    catalog, database = spark.catalog.currentCatalog(), spark.catalog.currentDatabase()
+    spark.sql("USE IDENTIFIER(:namespace)", args={"namespace": namespace})
+    try:
+        return spark.sql(statement, args=dict(parameters or {}))
+    finally:
+        spark.catalog.setCurrentCatalog(catalog)
+        spark.catalog.setCurrentDatabase(database)
+
+
+@dataclass(frozen=True)
+class Import:
+    """The ``rows`` that some files added to a table and any other ``totals`` of them, or why they were refused."""
+
+    totals: dict[str, Any] = field(default_factory=dict)
+    error: str | None = None
+
+
 class Namespace:
     """A catalog database, created if it is missing, whose new tables keep their files under ``location``.
 
@@ -41,16 +64,12 @@ class Namespace:
         return self.spark.catalog.tableExists(self._full_name(table))
 
     def query(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run Spark SQL with bare table names resolved here, and ``:name`` markers bound as values.
+        """Run Spark SQL with bare table names resolved here, and ``:name`` markers bound as values."""
+        return query_in(self.spark, _quoted(self.name), statement, parameters)
 
-        The session's current database is switched while the statement is resolved, and then switched back.
-        """
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(_quoted(self.name))
-        try:
-            return self.spark.sql(statement, args=dict(parameters or {}))
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
+    def replace_view(self, view: str, select: str) -> None:
+        """Create or replace a view, with the bare table names in ``select`` resolved here."""
+        self.query(f"CREATE OR REPLACE VIEW {_quoted(view)} AS {select}")
 
     def register(self, table: str, path: str, schema: StructType | None = None) -> None:
         """Create or replace a table that stands for the Parquet files already at ``path``."""
@@ -77,18 +96,31 @@ class Namespace:
         """Create or replace an empty table with the schema of the Parquet files that match ``pattern``."""
         self.replace_tables({table: empty_table(self.spark, self._read_files(pattern).schema)})
 
-    def import_files(self, table: str, pattern: str, **totals: Column) -> dict[str, Any]:
-        """Append the Parquet files that match ``pattern``. Returns the ``rows`` added and any ``totals`` of them.
+    def import_files(self, table: str, patterns: Sequence[str], **totals: Column) -> list[Import]:
+        """Append the Parquet files that match the ``patterns``, all in one write, and tell how each pattern fared.
 
-        Raises :class:`SchemaMismatch`, before any write, if their columns differ from the table's.
+        A pattern whose files don't have exactly the table's columns is refused whole, and holds up no other.
         """
         columns = self.table(table).schema
-        files = self._read_files(pattern)
-        require_same_columns(table, columns, files.schema)
-        added = Observation()
         measures = [total.alias(name) for name, total in {"rows": F.count("*"), **totals}.items()]
-        files.select(*map(_quoted, columns.names)).observe(added, *measures).write.insertInto(self._full_name(table))
-        return added.get
+
+        def open_checked(pattern: str) -> DataFrame | SchemaMismatch:
+            try:
+                files = self._read_files(pattern)
+                require_same_columns(table, columns, files.schema)
+            except SchemaMismatch as error:
+                return error
+            return files.select(*map(_quoted, columns.names))
+
+        opened = list(side_by_side(self.spark, open_checked, patterns))
+        meters = {place: Observation() for place, files in enumerate(opened) if isinstance(files, DataFrame)}
+        if meters:
+            accepted = (opened[place].observe(meter, *measures) for place, meter in meters.items())
+            reduce(DataFrame.union, accepted).write.insertInto(self._full_name(table))
+        return [
+            Import(totals=meters[place].get) if place in meters else Import(error=str(outcome))
+            for place, outcome in enumerate(opened)
+        ]
 
     def _read_files(self, pattern: str) -> DataFrame:
         try:

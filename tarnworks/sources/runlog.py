@@ -13,7 +13,10 @@ from tarnworks.sources import filesystem
 from tarnworks.sources.tables import empty_table
 
 PUBLISHED, FAILED, LABELED = "published", "failed", "labeled"
-REPLACE, APPEND, REPLACE_PARTITIONS = "replace", "append", "replace_partitions"
+REPLACE, APPEND, REPLACE_PARTITIONS, COMPACT = "replace", "append", "replace_partitions", "compact"
+
+# Up to this many unseen lines are read one by one. More than that are read by a Spark job, in parallel.
+FEW_LINES = 32
 
 LOG_SCHEMA = (
     "seq bigint, status string, finished_at timestamp, version bigint, run_id bigint, job_id string, "
@@ -73,9 +76,11 @@ class RunLog:
     def entries(self) -> list[Entry]:
         """All lines, oldest first, including those that other processes have added."""
         with self._lock:
-            if filesystem.exists(self.spark, self._path(len(self._entries) + 1)):
+            if filesystem.exists(self.spark, self._path(len(self._entries) + FEW_LINES + 1)):
                 lines = self.spark.read.text(self.folder).collect()
                 self._entries = sorted((Entry.parse(line.value) for line in lines), key=lambda entry: entry.seq)
+            while filesystem.exists(self.spark, path := self._path(len(self._entries) + 1)):
+                self._entries.append(Entry.parse(filesystem.read_text(self.spark, path)))
             return list(self._entries)
 
     def append(self, entry: Entry) -> Entry:

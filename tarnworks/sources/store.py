@@ -16,20 +16,21 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from string import Formatter
+from typing import Any
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tarnworks.sources import filesystem
 from tarnworks.sources.runlog import (
     APPEND,
+    COMPACT,
     FAILED,
     LABELED,
     PUBLISHED,
@@ -40,7 +41,7 @@ from tarnworks.sources.runlog import (
     Write,
 )
 from tarnworks.sources.tables import SchemaMismatch, empty_table, require_same_columns
-from tarnworks.workspace import fresh_folder
+from tarnworks.workspace import fresh_folder, write_counted
 
 logger = logging.getLogger(__name__)
 
@@ -64,7 +65,7 @@ class Store:
         author: str | None = None,
         message: str | None = None,
     ) -> Run:
-        """Begin a run. As a context manager it publishes at the end, or is logged as failed on an error."""
+        """Begin a run. As a context manager it publishes what it has staged, or is logged as failed on an error."""
         return Run(self, job_id or uuid.uuid4().hex, run_id, author or self.spark.sparkContext.sparkUser(), message)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -83,6 +84,13 @@ class Store:
         run.writes += [replace(first, mode=REPLACE), *rest]
         return run.publish()
 
+    def compact(self, table: str) -> Entry:
+        """Publish the table's current rows again in one folder of well-sized files, which is faster to open."""
+        partition_by = self._require_writes(table, None)[0].partition_by
+        run = self.run(message=f"Compact {table}")
+        run._stage(table, in_few_files(self.read(table), partition_by), COMPACT, partition_by)
+        return run.publish()
+
     def published(self) -> list[Entry]:
         """The published runs, oldest first."""
         return [entry for entry in self.log.entries() if entry.status == PUBLISHED]
@@ -114,9 +122,11 @@ class Store:
         return bool(self._live_writes(table))
 
     def last_change(self, table: str) -> int:
-        """The latest version that wrote ``table``, or 0 if none did."""
-        changes = (entry.version for entry in self.published() if any(w.table == table for w in entry.writes))
-        return max(changes, default=0)
+        """The latest version that wrote ``table`` other than by compacting it, or 0 if none did."""
+        for entry in reversed(self.published()):
+            if any(write.table == table and write.mode != COMPACT for write in entry.writes):
+                return entry.version
+        return 0
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """The table as readers see it now, or as they saw it at ``version``."""
@@ -129,11 +139,18 @@ class Store:
         writes = self._live_writes(table)
         return self._open(writes, partitions) if writes else empty_table(self.spark, schema)
 
-    def query(self, statement: str, version: int | None = None, **parameters) -> DataFrame:
+    def read_or_compute(self, table: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """For reports: the table if its job has published it here, and otherwise its rows computed on the spot."""
+        return self.read(table) if self.exists(table) else compute()
+
+    def query(
+        self, statement: str, version: int | None = None, parameters: Mapping[str, Any] | None = None
+    ) -> DataFrame:
         """Run Spark SQL on one version of the tables, named as ``{table}``, with ``:name`` markers bound as values."""
         version = self.resolve(version=version).version
         named = {name for _, name, _, _ in Formatter().parse(statement) if name}
-        return self.spark.sql(statement, args=parameters, **{table: self.read(table, version) for table in named})
+        tables = {table: self.read(table, version) for table in named}
+        return self.spark.sql(statement, args=dict(parameters or {}), **tables)
 
     def inspect(self, entry: Entry, table: str) -> DataFrame:
         """The rows that one run wrote, whether or not it was published."""
@@ -156,7 +173,7 @@ class Store:
         for entry in self.published()[:version]:
             for write in entry.writes:
                 if write.table == table:
-                    if write.mode == REPLACE:
+                    if write.mode in (REPLACE, COMPACT):
                         live.clear()
                     live.append(write)
         return live
@@ -241,7 +258,7 @@ class Run:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if error is None:
+        if error is None and self.writes:
             self.publish()
         elif isinstance(error, Exception):
             self.fail(describe_error(error))
@@ -265,14 +282,18 @@ class Run:
                 raise SchemaMismatch(f"{table} is partitioned by {current[0].partition_by}, not {partition_by}")
         folder = f"_write={uuid.uuid4().hex}"
         path = f"{self.store.location}/{table}/{folder}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(path, partitionBy=partition_by)
+        row_count = write_counted(rows, path, partition_by)
         partitions = filesystem.subfolders(self.store.spark, path) if partition_by else []
-        write = Write(table, mode, folder, written.get["rows"], rows.schema.jsonValue(), partition_by, partitions)
+        write = Write(table, mode, folder, row_count, rows.schema.jsonValue(), partition_by, partitions)
         self.writes.append(write)
         return self.store._open([write])
 
 
+def in_few_files(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Arrange rows so that each partition is written as a few well-sized files, and a large one by several tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
+
+
 def _value_of(partition_folder: str) -> str | None:
     value = unquote(partition_folder.partition("=")[2])
     return None if value == "__HIVE_DEFAULT_PARTITION__" else value

@@ -1,12 +1,12 @@
-"""Scanning Parquet tables, and comparing table schemas."""
+"""Making small tables, stacking tables, and comparing their schemas."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from typing import Any
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,28 +16,6 @@ class SchemaMismatch(ValueError):
     """Rows don't have the columns of the table that they were meant for."""
 
 
-def scan(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    columns: Sequence[str] | None = None,
-    where: Column | str | None = None,
-    parameters: Mapping[str, Any] | None = None,
-) -> DataFrame:
-    """Read ``source/TABLE.parquet``. The filter and the column list both reach the Parquet reader.
-
-    ``where`` may use columns that aren't selected. As SQL text it may hold ``:name`` markers, which are bound
-    to ``parameters`` as values.
-    """
-    rows = spark.read.parquet(f"{source}/{table}.parquet")
-    if isinstance(where, str) and parameters:
-        predicate = where.replace("{", "{{").replace("}", "}}")
-        rows = spark.sql("SELECT * FROM {rows} WHERE " + predicate, args=dict(parameters), rows=rows)
-    elif where is not None:
-        rows = rows.where(where)
-    return rows.select(*columns) if columns else rows
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from any join or union."""
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
@@ -50,6 +28,11 @@ def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def stack(parts: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """The rows of several named tables with the same columns, each with its table's name in a first ``column``."""
+    return reduce(DataFrame.unionByName, (part.select(F.lit(name).alias(column), "*") for name, part in parts.items()))
+
+
 def require_same_columns(table: str, expected: StructType, found: StructType) -> None:
     """Raise :class:`SchemaMismatch` unless names and types agree. Order, case and nullability don't matter."""
     wanted, given = ({f.name.lower(): f.dataType.simpleString() for f in schema} for schema in (expected, found))

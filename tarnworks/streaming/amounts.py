@@ -18,7 +18,7 @@ def follow_amounts(spark: SparkSession, landing: str, output: str, every: str |
 
     Spark's state holds a sum and a count per day, so the means are over all rows received.
     """
-    days = daily_amount_stats(read_landed(spark, AMOUNT_SCHEMA).parquet(landing))
+    days = daily_amount_stats(read_landed(spark, landing, AMOUNT_SCHEMA))
     return keep_current(
         days, Store(spark, output), "amounts", lambda run, batch: upsert(run, RUNNING_STATS, batch, [OUTPUT_DAY]), every
     )

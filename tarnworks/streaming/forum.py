@@ -4,26 +4,20 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarnworks.functions.numbers import quotient
 from tarnworks.functions.times import instant
 from tarnworks.operators.joins import narrow_to_batch
 from tarnworks.operators.upserts import upsert
-from tarnworks.plans.forum.threads import ANSWER_SCHEMA, QUESTION_SCHEMA, START, join_threads
-from tarnworks.sources.store import Run, Store
-from tarnworks.sources.tables import scan
+from tarnworks.plans.forum.threads import ANSWER_SCHEMA, QUESTION_SCHEMA, START, join_threads, partition_of
+from tarnworks.sources.inputs import scan
+from tarnworks.sources.store import Run, Store, in_few_files
 from tarnworks.streaming.runner import keep_current, read_landed
 
 POSTS, LIVE_THREADS = "forum_posts", "live_threads"
 
-# Runs of consecutive question ids share a partition. Most activity is on recent questions, so a batch touches
-# few partitions; the wrap-around bounds their number however sparse the ids are.
-IDS_PER_RUN = 100_000
-PARTITIONS = 256
-
 
 def follow_forum(
     spark: SparkSession,
@@ -43,7 +37,7 @@ def follow_forum(
     store = Store(spark, output)
 
     def update(run: Run, batch: DataFrame) -> None:
-        new = run.append(POSTS, batch, partition_by="part")
+        new = run.append(POSTS, in_few_files(batch, "part"), partition_by="part")
 
         def touched(rows: DataFrame) -> DataFrame:
             return narrow_to_batch(rows, new, ["id"], run.rows_written(POSTS))
@@ -51,16 +45,13 @@ def follow_forum(
         posts = touched(store.read_or_empty(POSTS, new.schema, run.partitions_written(POSTS))).unionByName(new)
         replies = posts.where("is_answer").withColumnRenamed("id", "parentid")
         threads = join_threads(posts.where("NOT is_answer"), replies, touched(scan(spark, source, "qa_tags")))
-        upsert(run, LIVE_THREADS, threads.withColumn("part", _partition("question_id")), ["question_id"], "part")
+        threads = threads.withColumn("part", partition_of(F.col("question_id")))
+        upsert(run, LIVE_THREADS, threads, ["question_id"], "part")
 
     recent = F.col("creationdate") > F.lit(instant(start))
-    asked = read_landed(spark, QUESTION_SCHEMA).parquet(questions).where(recent)
-    replied = read_landed(spark, ANSWER_SCHEMA).parquet(answers).where(recent)
+    asked = read_landed(spark, questions, QUESTION_SCHEMA).where(recent)
+    replied = read_landed(spark, answers, ANSWER_SCHEMA).where(recent)
     stream = asked.select("id", F.lit(False).alias("is_answer"), "title", "body").unionByName(
         replied.select(F.col("parentid").alias("id"), F.lit(True).alias("is_answer"), "body"), allowMissingColumns=True
     )
-    return keep_current(stream.withColumn("part", _partition("id")), store, "forum-posts", update, every)
-
-
-def _partition(question_id: str) -> Column:
-    return F.pmod(quotient(F.col(question_id), IDS_PER_RUN), F.lit(PARTITIONS)).cast("int")
+    return keep_current(stream.withColumn("part", partition_of(F.col("id"))), store, "forum-posts", update, every)

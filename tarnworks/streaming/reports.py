@@ -10,14 +10,13 @@ from tarnworks.models import ChatModel, Converter
 from tarnworks.models.offline import FigureLineReader, PlainPdfText
 from tarnworks.operators.inference import CallPolicy
 from tarnworks.plans.reports.manifest import describe_files, failures, read_companies, usable
-from tarnworks.plans.reports.statements import FAILURES, stage_statements
-from tarnworks.sources import filesystem
-from tarnworks.sources.files import fetch_files, list_files
+from tarnworks.plans.reports.statements import stage_statements
+from tarnworks.sources.files import fetch_files
 from tarnworks.sources.runlog import APPEND
-from tarnworks.sources.store import Run, Store
-from tarnworks.streaming.runner import keep_current, read_landed
+from tarnworks.sources.store import Run, Store, in_few_files
+from tarnworks.streaming.runner import keep_current, watch_folder
+from tarnworks.workspace import cut_lineage
 
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 UPLOADS = "report_uploads"
 
 
@@ -33,24 +32,20 @@ def follow_report_uploads(
 ) -> StreamingQuery:
     """Append the statements of each new PDF in ``folder``, once. ``source`` holds the company codes.
 
-    A file that can't be used is appended to ``report_failures`` with the reason, and stops nothing.
+    A file is new until it is in the table ``report_uploads``, which is published together with its statements.
+    One that can't be used is appended to ``report_failures`` with the reason, and stops nothing. Files must appear
+    whole, as they do on object storage or when moved into place.
     """
-    store, root = Store(spark, output), filesystem.qualified(spark, folder)
-
-    def update(run: Run, batch: DataFrame) -> None:
-        manifest = run.append(UPLOADS, describe_files(batch.hint("rebalance"), read_companies(spark, source)))
-        rejected = failures(manifest).union(_new_empty_files(store, folder))
-        reports = fetch_files(usable(manifest), folder, "pdf_path")
-        stage_statements(run, reports, rejected, converter, model, policy, APPEND)
-
-    # The stream only discovers paths. Bytes are fetched later, and only for files with a usable name.
-    uploads = read_landed(spark, FILE_SCHEMA).load(folder, format="binaryFile", pathGlobFilter="*.pdf")
-    paths = uploads.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"))
-    return keep_current(paths, store, "report-uploads", update, every)
-
-
-def _new_empty_files(store: Store, folder: str) -> DataFrame:
-    """Spark's file source passes over files of zero bytes in silence, so these are found by listing the folder."""
-    listed = list_files(store.spark, folder).where((F.col("size_bytes") == 0) & F.col("file_path").endswith(".pdf"))
-    empty = listed.select(F.col("file_path").alias("pdf_path"), F.lit("The file is empty").alias("error"))
-    return empty.join(store.read_or_empty(FAILURES, empty.schema), "pdf_path", "left_anti")
+    store = Store(spark, output)
+
+    def update(run: Run, listing: DataFrame) -> None:
+        if store.exists(UPLOADS):
+            handled = store.read(UPLOADS).select(F.col("pdf_path").alias("file_path"))
+            listing = listing.join(handled, "file_path", "left_anti")
+        manifest = cut_lineage(describe_files(listing, read_companies(spark, source)))
+        if not manifest.isEmpty():
+            run.append(UPLOADS, in_few_files(manifest))
+            reports = fetch_files(usable(manifest), folder, "pdf_path")
+            stage_statements(run, reports, failures(manifest), converter, model, policy, APPEND)
+
+    return keep_current(watch_folder(spark, folder), store, "report-uploads", update, every)

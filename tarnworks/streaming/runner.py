@@ -5,22 +5,29 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tarnworks.sources.files import list_per_request
 from tarnworks.sources.store import Run, Store
 
 MAX_BATCH_BYTES = 256 << 30
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def read_landed(spark: SparkSession, schema: str) -> DataStreamReader:
-    """A reader for the files that land anywhere below a folder. A backlog is worked off in bounded batches."""
-    # By default Spark looks up each file of a batch in a task of its own, which takes longer than reading it.
-    if spark.conf.get(LISTING_TASKS, None) is None:
-        spark.conf.set(LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
+def read_landed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of the Parquet files that land anywhere below ``folder``. A backlog comes in bounded batches."""
     # By default Spark would ignore a file whose modification time is a week behind the newest one.
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options)
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
+
+
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream whose every batch is a fresh listing of a folder of documents, made by the executors.
+
+    Spark's file source suits a few large files. With a file per document, it would list them all and remember them
+    all in one process, and pass over empty ones in silence. Here the consumer finds the new paths with a join.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return list_per_request(ticks, folder).select("file_path")
 
 
 def keep_current(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarnworks.concurrency import side_by_side
+from tarnworks.concurrency import all_at_once, side_by_side
 from tarnworks.operators.joins import keyed_join, narrow_to_batch
 from tarnworks.operators.upserts import add_totals
 from tarnworks.plans.shop import metrics
@@ -41,7 +41,7 @@ def ingest_events(
         new = run.append(EVENTS, batch, partition_by=DAY)
         list(side_by_side(spark, lambda step: step(run, new), refresh))
 
-    stream = with_day(clean_events(read_landed(spark, EVENT_SCHEMA).parquet(landing)))
+    stream = with_day(clean_events(read_landed(spark, landing, EVENT_SCHEMA)))
     return keep_current(stream, Store(spark, output), "shop-events", update, every)
 
 
@@ -59,8 +59,11 @@ def refresh_hourly_tables(run: Run, new: DataFrame) -> None:
     same_days = run.store.read_or_empty(EVENTS, new.schema, days)
     related = narrow_to_batch(same_days, sessions, HOUR_AND_SESSION, run.rows_written(EVENTS))
     purchases, increments = with_day(metrics.count_purchases(new)), with_day(hourly_increments(related, new))
-    add_totals(run, metrics.PURCHASE_SESSIONS, purchases, ["purchase_session", "event_hour"], DAY, days)
-    add_totals(run, metrics.HOURLY_METRICS, increments, HOUR_AND_BRAND, DAY, days)
+    all_at_once(
+        run.store.spark,
+        lambda: add_totals(run, metrics.PURCHASE_SESSIONS, purchases, ["purchase_session", "event_hour"], DAY, days),
+        lambda: add_totals(run, metrics.HOURLY_METRICS, increments, HOUR_AND_BRAND, DAY, days),
+    )
 
 
 def hourly_increments(earlier: DataFrame, new: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def follow_zone_waits(
     spark: SparkSession, source: str, landing: str, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the zones that each batch of trips changes. ``source`` holds the zone lookup."""
-    trips = with_pickup_zone(read_landed(spark, TRIP_SCHEMA).parquet(landing), read_zones(spark, source))
+    trips = with_pickup_zone(read_landed(spark, landing, TRIP_SCHEMA), read_zones(spark, source))
     zones = trips.groupBy(*ZONE).agg(
         F.count("*").alias("trip_count"),
         F.count_if(F.isnull("on_scene_datetime")).alias("missing_arrivals"),

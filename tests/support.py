@@ -94,7 +94,8 @@ def values_of(spark: SparkSession, expression, inputs: list, kind: str = "string
 def table(spark: SparkSession, rows: list, schema: str, partitions: int | None = None) -> DataFrame:
     """A small table. Rows are tuples, or dicts in which missing columns are null."""
     names = StructType.fromDDL(schema).names
-    built = summary_table(spark, [[row.get(n) for n in names] if isinstance(row, dict) else row for row in rows], schema)
+    rows = [[row.get(name) for name in names] if isinstance(row, dict) else row for row in rows]
+    built = summary_table(spark, rows, schema)
     return built.repartition(partitions) if partitions else built
 
 

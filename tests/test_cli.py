@@ -16,7 +16,8 @@ def test_job_runs_with_its_options(spark, source, tmp_path, output):
 
 def test_models_and_policies_are_named_in_options():
     model = "tarnworks.models.offline:ErraticMatcher"
-    options = build_parser().parse_args(["resolved_catalog", "--source", "x", "--model", model, "--policy", '{"tasks": 2}'])
+    arguments = ["resolved_catalog", "--source", "x", "--model", model, "--policy", '{"tasks": 2}']
+    options = build_parser().parse_args(arguments)
     assert (options.model, options.policy) == (ErraticMatcher, CallPolicy(tasks=2))
 
 

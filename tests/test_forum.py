@@ -41,7 +41,8 @@ def test_equal_answers_merge_and_repeat_their_tags(spark):
 
 def test_stored_threads_are_ordered_and_counted(spark, source, output):
     ids = [row.question_id for row in qa_big_table(spark, source, output, start="2016-12-01").collect()]
-    ((recent,),) = rows_of(run_sql("SELECT count(*) FROM qa_questions WHERE creationdate > '2016-12-01T00:00:00Z'", source))
+    count_recent = "SELECT count(*) FROM qa_questions WHERE creationdate > '2016-12-01T00:00:00Z'"
+    ((recent,),) = rows_of(run_sql(count_recent, source))
     assert ids and ids == sorted(ids)
     assert Store(spark, output).resolve().metrics == {"questions_read": recent, "rows_written": len(ids)}
 
@@ -95,13 +96,14 @@ def test_a_question_without_passages_is_still_answered(spark):
     assert rows_of(answers) == [(1, "", '{"question":"Why?","context":""}', None)]
 
 
-def test_related_questions_are_mostly_the_true_nearest(spark, large_source):
+def test_related_questions_are_mostly_the_true_nearest(spark, large_source, with_cells):
     ids, vectors = question_vectors(large_source)
     scores, place = vectors @ vectors.T, {question: i for i, question in enumerate(ids)}
     np.fill_diagonal(scores, -np.inf)
     tenth_best = np.sort(scores)[:, -10]
-    found = [(place[q], place[other], score) for q, _, other, score in rows_of(topics.approx_related_questions(spark, large_source))]
-    assert all(abs(score - scores[i, j]) < 1e-6 for i, j, score in found)
+    related = rows_of(topics.approx_related_questions(spark, large_source))
+    found = [(place[question], place[other], score) for question, _, other, score in related]
+    assert all(abs(score - scores[i, j]) < 1e-11 for i, j, score in found)
     assert sum(score >= tenth_best[i] - 1e-6 for i, _, score in found) > 0.85 * 10 * len(ids)
 
 

@@ -12,7 +12,8 @@ from tests.support import rows_of, table, utc, values_of
 def test_period_honors_offsets_and_its_end(spark):
     instants = [utc("2023-01-01T04:59:59"), utc("2023-01-01T05:00"), utc("2023-01-02T05:00"), None]
     bounds = ("2023-01-01T00:00:00-05:00", "2023-01-02T00:00:00-05:00")
-    assert values_of(spark, times.Period(*bounds).contains("value"), instants, "timestamp") == [False, True, False, None]
+    inside = values_of(spark, times.Period(*bounds).contains("value"), instants, "timestamp")
+    assert inside == [False, True, False, None]
     closed = times.Period(*bounds, include_end=True)
     assert values_of(spark, closed.contains("value"), instants, "timestamp") == [False, True, True, None]
 
@@ -21,14 +22,16 @@ def test_buckets_are_utc_whatever_the_session_zone(spark):
     instants = [utc("2020-01-15T23:59:59.999999"), utc("1969-12-31T23:30"), None]
     hours = [utc("2020-01-15T23:00"), utc("1969-12-31T23:00"), None]
     assert values_of(spark, times.utc_hour("value"), instants, "timestamp") == hours
-    assert values_of(spark, times.utc_date("value"), instants, "timestamp") == [date(2020, 1, 15), date(1969, 12, 31), None]
+    dates = values_of(spark, times.utc_date("value"), instants, "timestamp")
+    assert dates == [date(2020, 1, 15), date(1969, 12, 31), None]
     assert values_of(spark, times.format_day("value"), instants, "timestamp") == ["15/01/2020", "31/12/1969", None]
     assert values_of(spark, times.shift_days("value", -2), hours[:1], "timestamp") == [utc("2020-01-13T23:00")]
 
 
 def test_minutes_between_counts_boundaries(spark):
     spans = [("10:00:59", "10:01:01"), ("10:00:00", "10:00:59"), ("10:05:00", "10:04:59"), ("10:00:00", None)]
-    rows = table(spark, [[time and utc(f"2022-12-01T{time}") for time in span] for span in spans], "a timestamp, b timestamp")
+    instants = [[time and utc(f"2022-12-01T{time}") for time in span] for span in spans]
+    rows = table(spark, instants, "a timestamp, b timestamp")
     assert rows_of(rows.select(times.minutes_between("a", "b"))) == [(1,), (0,), (-1,), (None,)]
 
 
@@ -64,7 +67,8 @@ def test_money_rounds_halves_away_from_zero(spark):
 def test_ratios_are_null_instead_of_failing(spark):
     percent = numbers.ratio(F.lit(1), F.col("value"), scale=100, digits=2)
     assert values_of(spark, percent, [32, 0, None], "bigint") == [3.13, None, None]
-    assert values_of(spark, numbers.percent_change(F.lit(150), F.col("value")), [100, 0, -100], "int") == [50, None, -250]
+    change = numbers.percent_change(F.lit(150), F.col("value"))
+    assert values_of(spark, change, [100, 0, -100], "int") == [50, None, -250]
 
 
 def test_row_hash_tells_which_column_is_null(spark):

@@ -15,8 +15,8 @@ from tarnworks.plans.products import matching
 from tarnworks.plans.products.catalogs import balanced_pair_sample, load_product_csvs, read_products
 from tarnworks.plans.products.classifier import MODEL, compare_pairs, product_match_classifier, score_pairs
 from tarnworks.plans.products.linking import cluster_products, resolved_catalog
+from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Run, Store
-from tarnworks.sources.tables import scan
 from tests.fakes import calls_in, recorded, write_folder
 from tests.support import assert_same_rows, rows_of, run_sql, settings, table, write_tables
 
@@ -34,7 +34,9 @@ def word_sets(seed):
     return list(enumerate(sets))
 
 
-@pytest.mark.parametrize("threshold, ranked_words", [("0.6", 200_000), ("0.6", 5), ("0.15", 100), ("0.8", 100), ("1", 100)])
+@pytest.mark.parametrize(
+    "threshold, ranked_words", [("0.6", 200_000), ("0.6", 5), ("0.15", 100), ("0.8", 100), ("1", 100)]
+)
 def test_jaccard_join_finds_exactly_the_pairs_of_brute_force(spark, monkeypatch, threshold, ranked_words):
     monkeypatch.setattr(set_similarity, "RANKED_WORDS", ranked_words)
     left, right = word_sets(1), word_sets(2)
@@ -111,7 +113,8 @@ def test_a_crash_wastes_at_most_one_run_and_failures_can_be_retried(spark, tmp_p
 
 def test_resolving_again_costs_no_calls(spark, small_source, tmp_path, output):
     first = resolved_catalog(spark, small_source, output)
-    assert_same_rows(resolved_catalog(spark, small_source, output, recorded(WordOverlapMatcher, tmp_path / "calls")), first)
+    model = recorded(WordOverlapMatcher, tmp_path / "calls")
+    assert_same_rows(resolved_catalog(spark, small_source, output, model), first)
     assert calls_in(tmp_path / "calls") == []
 
 

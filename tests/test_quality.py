@@ -11,8 +11,8 @@ from tarnworks.operators.quality import QualityError, check_declarations, enforc
 from tarnworks.plans.amounts.definitions import AMOUNT_DELIVERY_RUNS
 from tarnworks.plans.amounts.deliveries import amount_delivery_runs
 from tarnworks.plans.amounts.product import AMOUNT_SCHEMA, amount_stats_product
+from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Store
-from tarnworks.sources.tables import scan
 from tests.support import assert_matches_sql, final_plan, rows_of, table, utc, write_tables
 
 
@@ -49,11 +49,15 @@ def test_gate_stops_or_warns(spark, caplog):
         enforce(rows, [no_nulls("id")], "ignore")
 
 
-@pytest.mark.parametrize("declared, misfits", [("number", 3), ("integer", 4), ("date", 4), ("boolean", 4), ("string", 0)])
+@pytest.mark.parametrize(
+    "declared, misfits", [("number", 3), ("integer", 4), ("date", 4), ("boolean", 4), ("string", 0)]
+)
 def test_text_against_each_declared_type(spark, declared, misfits):
     rows = table(spark, [("2",), ("2.5",), ("NaN",), ("true",), ("01/02/2025",), (None,)], "Value string")
     report = check_declarations(rows, {"VALUE": declared, "other": declared})
-    assert rows_of(report) == [("VALUE", declared, True, misfits, misfits == 0), ("other", declared, False, None, False)]
+    present, missing = rows_of(report)
+    assert present == ("VALUE", declared, True, misfits, misfits == 0)
+    assert missing == ("other", declared, False, None, False)
 
 
 def test_only_missing_columns_still_give_one_row_each(spark):

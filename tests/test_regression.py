@@ -18,10 +18,8 @@ from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
 
 def test_scaling_uses_the_population_deviation(spark):
     rows = table(spark, [(1.0, 0.1), (3.0, 0.1)] * 7, "a double, constant double", 3)
-    assert set(rows_of(rows.withColumns(Scaling.fit(rows, ["a", "constant"]).columns()).select(F.round("a", 9), "constant"))) == {
-        (-1, 0),
-        (1, 0),
-    }
+    scaled = rows.withColumns(Scaling.fit(rows, ["a", "constant"]).columns())
+    assert set(rows_of(scaled.select(F.round("a", 9), "constant"))) == {(-1, 0), (1, 0)}
 
 
 def test_least_squares_per_group_including_degenerate_ones(spark):
@@ -62,9 +60,13 @@ def test_predictions_come_from_the_train_rows_alone(spark, any_source, output):
     assert_matches_sql(result.drop("split", "predictions"), TIP_TRAINING_DATASET, any_source)
     scored = result.toArrow().to_pandas()
     design, train = np.c_[np.ones(len(scored)), scored[FEATURES]], scored.split == "train"
-    assert scored.predictions.to_numpy() == pytest.approx(design @ np.linalg.lstsq(design[train], scored.tips[train])[0])
+    weights = np.linalg.lstsq(design[train], scored.tips[train])[0]
+    assert scored.predictions.to_numpy() == pytest.approx(design @ weights)
 
-    r2 = {name: 1 - ((part.tips - part.predictions) ** 2).mean() / part.tips.var(ddof=0) for name, part in scored.groupby("split")}
+    r2 = {
+        name: 1 - ((part.tips - part.predictions) ** 2).mean() / part.tips.var(ddof=0)
+        for name, part in scored.groupby("split")
+    }
     store = Store(spark, output)
     assert store.resolve().metrics == pytest.approx({"validation_r2": r2["validation"], "test_r2": r2["test"]})
     assert_same_rows(store.read("tip_predictions"), result.where("split = 'test'").drop("split"))
@@ -97,7 +99,8 @@ def test_distribution_keeps_empty_bins_and_the_maximum(spark):
     values = np.array([0.0, 1.0, 1.0, 4.0])
     found = rows_of(distribution(table(spark, [(v,) for v in [*values, None]], "v double"), "v", 4))
     width = values.std(ddof=1) * 4**-0.2
-    density = [np.exp(-0.5 * ((values - c) / width) ** 2).mean() / width / (2 * np.pi) ** 0.5 for c in np.arange(4) + 0.5]
+    centers = np.arange(4) + 0.5
+    density = [np.exp(-0.5 * ((values - c) / width) ** 2).mean() / width / (2 * np.pi) ** 0.5 for c in centers]
     assert [row[:4] for row in found] == [(1, 0, 1, 1), (2, 1, 2, 2), (3, 2, 3, 0), (4, 3, 4, 1)]
     assert [row[4] for row in found] == pytest.approx(density)
     assert distribution(table(spark, [(1.0,), (1.0,)], "v double"), "v", 4).count() == 0

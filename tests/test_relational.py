@@ -93,7 +93,8 @@ def test_balanced_sample_takes_what_each_class_has(spark):
 def test_split_keeps_its_shares_and_depends_on_the_seed_alone(spark):
     split = dict(rows_of(with_split(spark.range(20_000))))
     shares = Counter(split.values())
-    assert [shares[name] / 20_000 for name in ("train", "validation", "test")] == pytest.approx([0.8, 0.1, 0.1], abs=0.01)
+    weights = {"train": 0.8, "validation": 0.1, "test": 0.1}
+    assert {name: count / 20_000 for name, count in shares.items()} == pytest.approx(weights, abs=0.01)
     assert dict(rows_of(with_split(spark.range(20_000).repartition(3)))) == split
     assert dict(rows_of(with_split(spark.range(20_000), seed=1))) != split
     assert "Exchange" not in final_plan(with_split(spark.range(10)))

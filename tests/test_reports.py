@@ -53,12 +53,13 @@ def folder(tmp_path):
 
 
 def test_file_names(spark, companies):
+    bad_names = ["2022 Q5 ACME.pdf", "22 Q1 ACME.pdf", "2022  Q1 ACME.pdf", "2022 Q1.pdf", ".pdf"]
     expected = {
         "2022 Q3 ACME.pdf": ("Acme", 2022, 3, None),
         "x y_z/2019_q1_late copy_ac2.pdf": ("Acme", 2019, 1, None),
         "2022 Q3 NOPE.pdf": (None, 2022, 3, "unknown_code"),
         "2022 Q3 ACME .pdf": (None, 2022, 3, "unknown_code"),
-        **dict.fromkeys(["2022 Q5 ACME.pdf", "22 Q1 ACME.pdf", "2022  Q1 ACME.pdf", "2022 Q1.pdf", ".pdf"], (None, None, None, "bad_name")),
+        **dict.fromkeys(bad_names, (None, None, None, "bad_name")),
     }
     files = table(spark, [(path,) for path in [*expected, "2022 Q3 ACME.PDF"]], "file_path string")
     assert {row[0]: row[1:] for row in rows_of(describe_files(files, companies).drop("id"))} == expected
@@ -88,9 +89,11 @@ def test_a_broken_file_can_fail_the_run(spark, source):
 def test_malformed_replies_are_errors_and_empty_ones_are_not(spark):
     record = '{"statement": "Net income", "time_label": "Year", "usd": %s, "year": 2022}'
     sound = ['{"statements": []}', '{"statements": [%s]}' % (record % 5)]
-    malformed = ["Sorry, I can't.", "", "{}", "[]", '{"statements": [null]}', '{"statements": [{"usd": 1}]}', sound[1][:-2]]
+    malformed = ["Sorry, I can't.", "", "{}", "[]", sound[1][:-2]]
+    malformed += ['{"statements": [null]}', '{"statements": [{"usd": 1}]}']
     malformed += ['{"statements": [%s, %s]}' % (record % 5, record % usd) for usd in ('"many"', "1.5", "null")]
-    replies = table(spark, [(reply, None) for reply in sound + malformed] + [(None, "Timeout")], "reply string, error string")
+    outcomes = [(reply, None) for reply in sound + malformed] + [(None, "Timeout")]
+    replies = table(spark, outcomes, "reply string, error string")
     errors = [row.error for row in statements.parse_replies(replies).collect()]
     assert errors == [None] * 2 + ["Malformed reply"] * len(malformed) + ["Timeout"]
 
@@ -137,4 +140,4 @@ def test_upload_stream_handles_each_file_once(spark, lookup, tmp_path, output):
     store = Store(spark, output)
     assert sorted(row.usd for row in store.read(statements.STATEMENTS).collect()) == [-1250, 100, 250]
     assert sorted(row.pdf_path for row in store.read(statements.FAILURES).collect()) == sorted(UNSOUND)
-    assert len(calls_in(tmp_path / "asked")) == 2
+    assert len(calls_in(tmp_path / "asked")) == 2 and len(store.published()) == 2

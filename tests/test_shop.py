@@ -8,8 +8,8 @@ import pytest
 
 from tarnworks.plans.shop import dashboard, metrics
 from tarnworks.plans.shop.events import EVENT_SCHEMA, event_sample, events_sorted_export, shop_initial_load
+from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Store
-from tarnworks.sources.tables import scan
 from tests.support import assert_same_rows, rows_of, run_sql, settings, table, utc, write_tables
 
 HOUR = utc("2020-01-15T10:00")

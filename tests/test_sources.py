@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tarnworks.sources.csv_files import ingest_csv, read_csv
 from tarnworks.sources.files import fetch_files, list_files
-from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import SchemaMismatch, scan
+from tarnworks.sources.inputs import scan
+from tarnworks.sources.namespace import Import, Namespace
 from tarnworks.workspace import fresh_folder, shared_folder
 from tests.support import assert_same_rows, final_plan, rows_of, table, utc
 
@@ -37,10 +37,11 @@ def test_import_refuses_files_that_do_not_fit(spark, tmp_path):
     tables = Namespace(spark)
     tables.create_table_like("t", f"{tmp_path}/good/a")
     assert tables.table("t").count() == 0
-    assert tables.import_files("t", f"{tmp_path}/good/*/*.parquet", tips=F.sum("tip")) == {"rows": 2, "tips": 4.0}
-    for pattern in ("bad/c", "*/*/*.parquet"):
-        with pytest.raises(SchemaMismatch):
-            tables.import_files("t", f"{tmp_path}/{pattern}")
+    patterns = [f"{tmp_path}/{pattern}" for pattern in ("bad/c", "good/*/*.parquet", "*/*/*.parquet")]
+    drifted, good, mixed = tables.import_files("t", patterns, tips=F.sum("tip"))
+    assert good == Import({"rows": 2, "tips": 4.0})
+    assert "tip is string, expected double" in drifted.error and "disagree" in mixed.error
+    assert tables.import_files("t", patterns[:1]) == [drifted]
     assert_same_rows(tables.table("t"), [(1, 1.5), (2, 2.5)])
 
 
@@ -54,10 +55,13 @@ def test_managed_tables_are_never_replaced(spark):
 
 def test_csv_keeps_awkward_text_and_infers_the_rest(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(
-        'Post Id,Body,Tag,Price,Creation Date\n1," a ""b"",\r\nc\\ ",007,1.5,2016-10-01T00:00:00.000001Z\n2,é😀,,,\n'.encode()
+        "Post Id,Body,Tag,Price,Creation Date\n"
+        '1," a ""b"",\r\nc\\ ",007,1.5,2016-10-01T00:00:00.000001Z\n'
+        "2,é😀,,,\n".encode()
     )
     rows = read_csv(spark, str(tmp_path), text_columns=["tag"])
-    assert rows.schema.simpleString() == "struct<post_id:bigint,body:string,tag:string,price:double,creation_date:timestamp>"
+    types = {"post_id": "bigint", "body": "string", "tag": "string", "price": "double", "creation_date": "timestamp"}
+    assert rows.dtypes == list(types.items())
     assert rows_of(rows) == [
         (1, ' a "b",\r\nc\\ ', "007", 1.5, utc("2016-10-01T00:00:00.000001")),
         (2, "é😀", "", None, None),
@@ -88,7 +92,7 @@ def test_failed_csv_ingest_changes_no_table(spark, tmp_path):
 
 def test_files_are_listed_and_fetched_exactly(spark, tmp_path):
     folder = tmp_path / "up loads 100%"
-    files = {"a b.pdf": b"one", "x/_empty.pdf": b"", "x/y/[1] é#?:%20.gz": b"\x00\xff"}
+    files = {"a b.pdf": b"one", "x/_empty.pdf": b"", "x/y/[1] é#?:%20.gz": b"\x00\xff", "x/y/z/z/z/deep": b"!"}
     for path, content in files.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(content)

@@ -98,8 +98,8 @@ def test_sql_reads_one_version(spark, store):
     store.replace("t", spark.range(3))
     store.replace("t", spark.range(9))
     statement = "SELECT count(*) FROM {t} WHERE id >= :least"
-    assert rows_of(store.query(statement, least=1)) == [(8,)]
-    assert rows_of(store.query(statement, version=1, least=1)) == [(2,)]
+    assert rows_of(store.query(statement, parameters={"least": 1})) == [(8,)]
+    assert rows_of(store.query(statement, version=1, parameters={"least": 1})) == [(2,)]
 
 
 def test_a_taken_log_line_is_never_overwritten(spark, store):

@@ -136,7 +136,11 @@ def test_zone_waits_update_the_null_zone_too(spark, land, tmp_path, output):
     source, asked = write_tables(tmp_path / "source", taxi_zones=zones), utc("2022-12-01T10:00:59")
     for wave in ([(1, 2), (7, None)], [(None, 4), (7, 1)]):
         trips = [
-            {"pulocationid": place, "request_datetime": asked, "on_scene_datetime": wait and asked + timedelta(minutes=wait)}
+            {
+                "pulocationid": place,
+                "request_datetime": asked,
+                "on_scene_datetime": wait and asked + timedelta(minutes=wait),
+            }
             for place, wait in wave
         ]
         follow_zone_waits(spark, source, land(trips, TRIP_SCHEMA), output)

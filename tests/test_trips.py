@@ -8,7 +8,7 @@ from tarnworks.operators.quality import QualityError
 from tarnworks.plans.trips import definitions, distances
 from tarnworks.plans.trips.deliveries import import_deliveries, publish_deliveries
 from tarnworks.plans.trips.pickups import top_pickup_locations
-from tarnworks.plans.trips.tables import TRIP_SCHEMA, trip_sql_query
+from tarnworks.plans.trips.tables import TRIP_SCHEMA, TRIPS, trip_sql_query
 from tarnworks.plans.trips.waiting import zone_avg_waiting_times
 from tarnworks.sources.store import Store
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, table, utc, write_tables
@@ -35,7 +35,8 @@ def test_ranking_is_ordered_replaced_and_measured(spark, source, output):
 def test_normalizing_drops_old_and_implausible_trips_in_any_period(spark, tmp_path):
     trips = [{"pickup_datetime": utc("2022-01-01"), "trip_miles": miles} for miles in (0, 0.1, 100, 200, None, np.nan)]
     trips.append({"pickup_datetime": utc("2021-12-31T23:59:59"), "trip_miles": 5})
-    kept = distances.normalized_taxi_trips(spark, lay_out(spark, tmp_path, trips), period=Period("2021-01-01", "2023-01-01"))
+    source = lay_out(spark, tmp_path, trips)
+    kept = distances.normalized_taxi_trips(spark, source, period=Period("2021-01-01", "2023-01-01"))
     assert_same_rows(kept.select("zone", "log_trip_miles"), [(None, -1.0), (None, 2.0)])
 
 
@@ -60,7 +61,8 @@ def test_quantiles_are_within_half_a_point_of_rank(spark, any_source):
 
 def test_callers_own_sql(spark, source):
     statement = "SELECT count(*) FROM taxi_trips JOIN taxi_zones ON pulocationid = locationid WHERE tips > :least"
-    assert_same_rows(trip_sql_query(spark, source, statement, {"least": 5}), run_sql(statement.replace(":least", "5"), source))
+    expected = run_sql(statement.replace(":least", "5"), source)
+    assert_same_rows(trip_sql_query(spark, source, statement, {"least": 5}), expected)
 
 
 def test_a_stopping_check_writes_nothing(spark, tmp_path, output):
@@ -90,11 +92,11 @@ def test_deliveries_are_published_once_and_bad_ones_hold_up_nothing(spark, tmp_p
         ("2022-04", 1, 0, "published", 3),
     ]
     store = Store(spark, output)
-    assert store.read("trips").count() == 3 and store.inspect(store.log.entries()[1], "trips").count() == 2
+    assert store.read(TRIPS).count() == 3 and store.inspect(store.log.entries()[1], TRIPS).count() == 2
 
     land("2022-02", [ARRIVED])
     publish_deliveries(spark, str(landing), output, retry_failed=True)
-    assert store.read("trips").count() == 4
+    assert store.read(TRIPS).count() == 4
 
 
 def test_import_refuses_a_drifted_folder(spark, tmp_path, output, caplog):
@@ -103,5 +105,5 @@ def test_import_refuses_a_drifted_folder(spark, tmp_path, output, caplog):
         rows.write.parquet(f"{tmp_path}/landing/{name}")
     outcomes = import_deliveries(spark, f"{tmp_path}/landing", "imported_trips", output)
     assert rows_of(outcomes) == [("a", "imported", 2, 60), ("b", "refused", 0, 0), ("c", "imported", 2, 60)]
-    assert_same_rows(spark.table("imported_trips.trips"), trips.union(trips))
+    assert_same_rows(spark.table("imported_trips.taxi_trips"), trips.union(trips))
     assert "tips is missing" in caplog.text
