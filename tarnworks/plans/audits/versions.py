@@ -1,7 +1,7 @@
 """Working with the history of any published table: labels, earlier versions, audits, restores and upkeep.
 
-A *reference* picks a published run by any of ``version``, ``run_id``, ``job_id`` and ``label``, as in
-``{"label": "compliant"}``. The empty reference picks the latest.
+A *ref* picks a published run by any of ``version``, ``run_id``, ``job_id`` and ``label``, as in
+``{"label": "compliant"}``. The empty ref picks the latest.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def query_published(
     as_of: Mapping[str, Any] | None = None,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Run Spark SQL on the published tables, named as ``{table}``, as they stand now or stood at a reference."""
+    """Run Spark SQL on the published tables, named as ``{table}``, as they stand now or stood at a ref."""
     store = Store(spark, output)
     return store.query(statement, store.resolve(**as_of or {}).version, parameters)
 

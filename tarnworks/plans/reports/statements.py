@@ -22,6 +22,9 @@ List every figure that it gives for Net income, Net product sales and Net servic
 Reply with JSON only. Write amounts and years as whole numbers, and losses as negative ones:
 {"statements": [{"statement": "Net income", "time_label": "Three Months Ended June 30", "usd": -1250, "year": 2021}]}"""
 
+# Chat models like to wrap JSON in a Markdown code block.
+CODE_FENCE = r"\A\s*```(json)?|```\s*\z"
+
 REPLY_SCHEMA = "statements array<struct<statement: string, time_label: string, usd: bigint, year: bigint>>"
 RECORD_FIELDS = ("statement", "time_label", "usd", "year")
 STATEMENT_SCHEMA = (
@@ -40,7 +43,8 @@ def request_statements(texts: DataFrame, model: ChatModel, policy: CallPolicy =
 
 def parse_replies(asked: DataFrame) -> DataFrame:
     """Add ``statements`` from each JSON ``reply``. A reply with any missing or mistyped field becomes an ``error``."""
-    parsed = asked.withColumn("statements", F.from_json("reply", REPLY_SCHEMA)["statements"])
+    unfenced = F.regexp_replace("reply", CODE_FENCE, "")
+    parsed = asked.withColumn("statements", F.from_json(unfenced, REPLY_SCHEMA)["statements"])
     complete = F.forall("statements", lambda record: F.least(*(F.isnotnull(record[name]) for name in RECORD_FIELDS)))
     malformed = F.when(~complete.eqNullSafe(True), "Malformed reply")
     return parsed.withColumn("error", F.coalesce("error", malformed))

@@ -38,8 +38,8 @@ def snapshot_trips(
     publish_version(Store(spark, output), SNAPSHOT, trips, run_id, job_id, author, audits)
 
 
-def trip_totals_as_of(spark: SparkSession, output: str, references: Mapping[str, Mapping]) -> DataFrame:
-    """Control totals of the snapshot at each named reference, such as ``{"audited": {"label": "compliant"}}``."""
+def trip_totals_as_of(spark: SparkSession, output: str, refs: Mapping[str, Mapping]) -> DataFrame:
+    """Control totals of the snapshot at each named ref, such as ``{"audited": {"label": "compliant"}}``."""
 
     def totals(trips: DataFrame, run: Entry) -> DataFrame:
         return trips.agg(
@@ -49,13 +49,13 @@ def trip_totals_as_of(spark: SparkSession, output: str, references: Mapping[str,
             F.coalesce(F.sum("trip_time"), F.lit(0)).alias("total_trip_time"),
         )
 
-    return report_as_of(Store(spark, output), SNAPSHOT, references, totals, "reading")
+    return report_as_of(Store(spark, output), SNAPSHOT, refs, totals, "reading")
 
 
-def pickups_as_of(spark: SparkSession, output: str, references: Mapping[str, Mapping]) -> DataFrame:
-    """Trips per pickup place in the snapshot at each named reference, such as ``{"first": {"run_id": 1}}``."""
+def pickups_as_of(spark: SparkSession, output: str, refs: Mapping[str, Mapping]) -> DataFrame:
+    """Trips per pickup place in the snapshot at each named ref, such as ``{"first": {"run_id": 1}}``."""
 
     def pickups(trips: DataFrame, run: Entry) -> DataFrame:
         return trips.groupBy("pulocationid", "run_id").agg(F.count("*").alias("number_of_trips"))
 
-    return report_as_of(Store(spark, output), SNAPSHOT, references, pickups, "ref")
+    return report_as_of(Store(spark, output), SNAPSHOT, refs, pickups, "ref")

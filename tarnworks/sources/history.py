@@ -39,18 +39,18 @@ def publish_version(
 def report_as_of(
     store: Store,
     table: str,
-    references: Mapping[str, Mapping],
+    refs: Mapping[str, Mapping],
     report: Callable[[DataFrame, Entry], DataFrame],
     column: str,
 ) -> DataFrame:
-    """One ``report`` for several versions of a table, with the name of each version's reference in ``column``.
+    """One ``report`` for several versions of a table, with the name of each version's ref in ``column``.
 
-    A reference holds the conditions of ``Store.find``. One that matches no published run gives no rows.
+    A ref holds the conditions of ``Store.find``. One that matches no published run gives no rows.
     """
-    runs = {name: store.find(**conditions) for name, conditions in references.items()}
+    runs = {name: store.find(**conditions) for name, conditions in refs.items()}
     reports = {name: report(store.read(table, run.version), run) for name, run in runs.items() if run is not None}
     if not reports:
-        raise NotPublished(f"No published run at {store.location} matches any of {dict(references)}")
+        raise NotPublished(f"No published run at {store.location} matches any of {dict(refs)}")
     return stack(reports, column)
 
 

@@ -2,7 +2,8 @@
 
 Distinct counts can't be added up batch by batch, and Spark's streaming aggregations don't support them. So each
 batch is compared with the stored history of just the sessions that it touches. That tells which visits, orders
-and buying sessions are new, and those can be added. What is shuffled grows with the batch, not with the history.
+and buying sessions are new, and those can be added. Stored events are filtered where they lie instead of being
+shuffled, and only the days in which the batch falls are read and rewritten.
 """
 
 from __future__ import annotations

@@ -24,11 +24,11 @@ def test_reports_on_earlier_labeled_failed_and_restored_snapshots(spark, tmp_pat
     with pytest.raises(QualityError):
         snapshot_trips(spark, source, output, 4, author="ann", checks=[no_nulls("trip_time")])
 
-    references = {"now": {}, "first": {"run_id": 1}, "labeled": {"label": "compliant"}, "failed": {"run_id": 4}}
+    refs = {"now": {}, "first": {"run_id": 1}, "labeled": {"label": "compliant"}, "failed": {"run_id": 4}}
     totals = [("now", 3, 3, 120), ("first", 1, 0, 0), ("labeled", 2, 2, 120)]
-    assert_same_rows(trip_totals_as_of(spark, output, references), totals)
+    assert_same_rows(trip_totals_as_of(spark, output, refs), totals)
     pickups = [("now", 7, 3, 2), ("now", None, 3, 1), ("labeled", 7, 2, 2)]
-    assert_same_rows(pickups_as_of(spark, output, references), pickups)
+    assert_same_rows(pickups_as_of(spark, output, refs), pickups)
     with pytest.raises(NotPublished):
         pickups_as_of(spark, output, {"failed": {"run_id": 4}})
 

@@ -88,14 +88,14 @@ def test_a_broken_file_can_fail_the_run(spark, source):
 
 def test_malformed_replies_are_errors_and_empty_ones_are_not(spark):
     record = '{"statement": "Net income", "time_label": "Year", "usd": %s, "year": 2022}'
-    sound = ['{"statements": []}', '{"statements": [%s]}' % (record % 5)]
+    sound = ['{"statements": []}', '{"statements": [%s]}' % (record % 5), '```json\n{"statements": []}\n```\n']
     malformed = ["Sorry, I can't.", "", "{}", "[]", sound[1][:-2]]
     malformed += ['{"statements": [null]}', '{"statements": [{"usd": 1}]}']
     malformed += ['{"statements": [%s, %s]}' % (record % 5, record % usd) for usd in ('"many"', "1.5", "null")]
     outcomes = [(reply, None) for reply in sound + malformed] + [(None, "Timeout")]
     replies = table(spark, outcomes, "reply string, error string")
     errors = [row.error for row in statements.parse_replies(replies).collect()]
-    assert errors == [None] * 2 + ["Malformed reply"] * len(malformed) + ["Timeout"]
+    assert errors == [None] * len(sound) + ["Malformed reply"] * len(malformed) + ["Timeout"]
 
 
 def test_analysis_converts_and_asks_once_and_lists_failures(spark, lookup, folder, tmp_path, output):

@@ -49,7 +49,7 @@ def test_exact_search_with_copies_zeros_and_unequal_lengths(spark, any_layout, s
     index = clustered(900, 0.3) * np.random.default_rng(1).uniform(0.2, 3, size=(900, 1))
     index[::3], index[5] = index[1], 0
     queries = np.vstack([clustered(150, 0.5, seed=2), -index[:3], np.zeros((2, 16))])
-    found = nearest_neighbors(as_table(spark, queries, "query_id"), as_table(spark, index), 5, shard_rows)
+    found = nearest_neighbors(as_table(spark, queries, "query_id"), as_table(spark, index), 5, shard_rows=shard_rows)
     assert_same_rows(found, brute_force(queries, index, 5))
 
 
