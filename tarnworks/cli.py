@@ -26,11 +26,13 @@ OPTION_TYPES = {
     "float": (float, "X"),
     "Period": (lambda text: Period(*text.split("/")), "START/END"),
     "CallPolicy": (lambda text: CallPolicy(**json.loads(text)), "JSON"),
-    "list": (lambda text: text.split(","), "A,B"),
+    "Sequence[str]": (lambda text: text.split(","), "A,B"),
+    "Sequence[float]": (lambda text: [float(part) for part in text.split(",")], "X,Y"),
     "Mapping": (json.loads, "JSON"),
     "ChatModel": (pkgutil.resolve_name, "MODULE:FACTORY"),
     "EmbeddingModel": (pkgutil.resolve_name, "MODULE:FACTORY"),
     "Converter": (pkgutil.resolve_name, "MODULE:FACTORY"),
+    "TableFunction": (pkgutil.resolve_name, "MODULE:FUNCTION"),
 }
 
 
@@ -74,7 +76,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation.split(" ")[0].split("[")[0]
+    """Parameters of other types than ``bool`` and the ``OPTION_TYPES`` can be given only from Python."""
+    flag = "--" + parameter.name.replace("_", "-")
+    kind = "Mapping" if parameter.annotation.startswith("Mapping") else parameter.annotation.split(" | ")[0]
     required = parameter.default is parameter.empty
     if kind == "bool":
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=argparse.SUPPRESS)

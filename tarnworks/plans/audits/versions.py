@@ -6,7 +6,7 @@ A *ref* picks a published run by any of ``version``, ``run_id``, ``job_id`` and
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +46,7 @@ def query_published(
 
 
 def compare_versions(
-    spark: SparkSession, output: str, table: str, keys: list[str], old: int, new: int | None = None
+    spark: SparkSession, output: str, table: str, keys: Sequence[str], old: int, new: int | None = None
 ) -> DataFrame:
     """The rows, matched by ``keys``, that were added, removed or changed from one version to another or the latest."""
     store = Store(spark, output)

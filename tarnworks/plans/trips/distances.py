@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from tarnworks.functions.times import Period, instant
 from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.ordering import exact_median
 from tarnworks.operators.profiling import SizeMeter
-from tarnworks.operators.table_functions import MAX_GROUP_ROWS, apply_to_batches, apply_to_groups
+from tarnworks.operators.table_functions import MAX_GROUP_ROWS, TableFunction, apply_to_batches, apply_to_groups
 from tarnworks.plans.trips.tables import RIDE_COLUMNS, read_trips, read_zones, with_pickup_zone
 from tarnworks.sources.store import Store
 
@@ -26,6 +28,7 @@ MAX_MILES = 200.0
 QUANTILE_ACCURACY = 1000
 
 ZONE_MONTH = ["pulocationid", "file_month"]
+DISTANCE_COLUMNS = (*ZONE_MONTH, "pickup_datetime", "trip_miles")
 LOG_MILES_SCHEMA = "pulocationid bigint, file_month string, pickup_datetime timestamp, log_trip_miles double"
 
 
@@ -69,37 +72,46 @@ def approx_zone_log_mile_quantiles(spark: SparkSession, source: str) -> DataFram
     )
 
 
-def zone_table_function(spark: SparkSession, source: str, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Each trip's log distance beside the median of its zone and month, computed by a plain Arrow function.
+def log_miles(trips: pa.Table) -> pa.Table:
+    """A table function that needs no other rows: the plausible trips, with their log distance."""
+    kept = trips.filter(pc.and_(pc.greater(trips["trip_miles"], 0.0), pc.less(trips["trip_miles"], MAX_MILES)))
+    return kept.append_column("log_trip_miles", pc.log10(kept["trip_miles"])).drop_columns("trip_miles")
 
-    The function sees each group whole; :func:`trip_batch_function` runs its first half without groups. A group
-    above ``max_group_rows`` gets the same result from the distributed median instead.
-    """
-    trips = read_trips(spark, source, columns=[*ZONE_MONTH, "pickup_datetime", "trip_miles"])
-    return apply_to_groups(
-        trips,
-        ZONE_MONTH,
-        lambda group: _add_group_median(_log_miles(group)),
-        f"{LOG_MILES_SCHEMA}, group_median double",
-        max_group_rows,
-        oversized=_join_group_medians,
-    )
 
+def log_miles_and_median(group: pa.Table) -> pa.Table:
+    """A table function that needs its whole group: :func:`log_miles`, each beside the group's median."""
+    kept = log_miles(group)
+    median = pc.quantile(kept["log_trip_miles"], 0.5, interpolation="midpoint")[0]
+    return kept.append_column("group_median", pa.repeat(median, kept.num_rows))
 
-def trip_batch_function(spark: SparkSession, source: str) -> DataFrame:
-    """Each plausible trip's log distance, computed by a plain Arrow function on batches of rows."""
-    trips = read_trips(spark, source, columns=[*ZONE_MONTH, "pickup_datetime", "trip_miles"])
-    return apply_to_batches(trips, _log_miles, LOG_MILES_SCHEMA)
 
+def zone_table_function(
+    spark: SparkSession,
+    source: str,
+    function: TableFunction = log_miles_and_median,
+    schema: str = f"{LOG_MILES_SCHEMA}, group_median double",
+    columns: Sequence[str] = DISTANCE_COLUMNS,
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Run a table function on the trips of each pickup zone and month, by default to add their median distance.
 
-def _log_miles(trips: pa.Table) -> pa.Table:
-    kept = trips.filter(pc.and_(pc.greater(trips["trip_miles"], 0.0), pc.less(trips["trip_miles"], MAX_MILES)))
-    return kept.append_column("log_trip_miles", pc.log10(kept["trip_miles"])).drop_columns("trip_miles")
+    ``function`` gets the ``columns`` of one whole group and returns rows of ``schema``. A group above
+    ``max_group_rows`` raises, except with the default function, whose work the distributed median then does.
+    """
+    oversized = _join_group_medians if function is log_miles_and_median else None
+    trips = read_trips(spark, source, columns=columns)
+    return apply_to_groups(trips, ZONE_MONTH, function, schema, max_group_rows, oversized)
 
 
-def _add_group_median(trips: pa.Table) -> pa.Table:
-    median = pc.quantile(trips["log_trip_miles"], 0.5, interpolation="midpoint")[0]
-    return trips.append_column("group_median", pa.repeat(median, trips.num_rows))
+def trip_batch_function(
+    spark: SparkSession,
+    source: str,
+    function: TableFunction = log_miles,
+    schema: str = LOG_MILES_SCHEMA,
+    columns: Sequence[str] = DISTANCE_COLUMNS,
+) -> DataFrame:
+    """Run a table function on batches of trips, without groups, by default to add the log distance."""
+    return apply_to_batches(read_trips(spark, source, columns=columns), function, schema)
 
 
 def _join_group_medians(trips: DataFrame) -> DataFrame:

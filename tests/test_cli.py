@@ -1,5 +1,7 @@
 """Running jobs from the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tarnworks.cli import build_parser, find_jobs, main
@@ -27,3 +29,14 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([*arguments, "--help"])
     assert "refresh_cycle" in capsys.readouterr().out
+
+
+def test_a_job_may_return_nothing(spark, output):
+    Store(spark, output).replace("t", spark.range(1))
+    main(["label_version", "--output", output, "--label", "checked"])
+    assert Store(spark, output).resolve(label="checked").version == 1
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in find_jobs() if f"`{name}`" not in readme] == []
