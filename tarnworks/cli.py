@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from importlib import import_module
 
 from pyspark.sql import SparkSession
@@ -15,9 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks import plans, streaming
 from tarnworks.functions.times import Period
+from tarnworks.jobs import JOBS
+from tarnworks.models import offline
 from tarnworks.operators.inference import CallPolicy
 from tarnworks.session import build_session
 
+logger = logging.getLogger(__name__)
+
 # How an option's text is read, by the type of its parameter, and how the help shows it.
 OPTION_TYPES = {
     "str": (str, "TEXT"),
@@ -35,17 +39,25 @@ OPTION_TYPES = {
     "TableFunction": (pkgutil.resolve_name, "MODULE:FUNCTION"),
 }
 
+SHARED_HELP = {
+    "source": "the input tables: a folder, or catalog:NAMESPACE",
+    "output": "the folder where results are published, with their run log",
+    "landing": "the folder in which new Parquet files arrive",
+    "folder": "the folder of files to read",
+    "namespace": "the catalog database, created if it is missing",
+    "every": 'keep running at this interval, such as "5 minutes"',
+    "period": "two ISO 8601 instants, the second left out; UTC unless they have an offset",
+    "policy": 'limits on model calls, such as {"tasks": 8, "threads": 4}',
+    "on_fail": "stop or report",
+}
+
 
 def find_jobs() -> dict[str, Callable]:
-    """The jobs by name: the public functions under ``plans`` and ``streaming`` that take a session, readers aside."""
-    jobs = {}
+    """All jobs by name, subject by subject."""
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if "spark" in inspect.signature(function).parameters and function.__module__ == module.name:
-                    if not name.startswith(("_", "read_")):
-                        jobs[name] = function
-    return jobs
+            import_module(module.name)
+    return {job.__name__: job for job in sorted(JOBS.values(), key=lambda job: job.__module__)}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -66,6 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tarnworks").setLevel(logging.INFO)
+    _warn_of_stand_ins(job, options)
     result = job(SparkSession.getActiveSession() or build_session(job.__name__), **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -79,10 +92,17 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     """Parameters of other types than ``bool`` and the ``OPTION_TYPES`` can be given only from Python."""
     flag = "--" + parameter.name.replace("_", "-")
     kind = "Mapping" if parameter.annotation.startswith("Mapping") else parameter.annotation.split(" | ")[0]
-    required = parameter.default is parameter.empty
     if kind == "bool":
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=argparse.SUPPRESS)
     elif kind in OPTION_TYPES:
         read, shown = OPTION_TYPES[kind]
-        default = None if required else f"default: {getattr(parameter.default, '__name__', parameter.default)}"
-        command.add_argument(flag, type=read, metavar=shown, required=required, default=argparse.SUPPRESS, help=default)
+        required, text = parameter.default is parameter.empty, SHARED_HELP.get(parameter.name, "")
+        if not required and parameter.default is not None:
+            text += f" (default: {getattr(parameter.default, '__name__', parameter.default)})"
+        command.add_argument(flag, type=read, metavar=shown, required=required, default=argparse.SUPPRESS, help=text)
+
+
+def _warn_of_stand_ins(job: Callable, given: Collection[str]) -> None:
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name not in given and inspect.getmodule(parameter.default) is offline:
+            logger.warning("No --%s was given, so the offline stand-in %s is used", name, parameter.default.__name__)

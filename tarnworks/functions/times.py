@@ -41,6 +41,11 @@ class Period:
         return (time >= F.lit(instant(self.start))) & (time <= end if self.include_end else time < end)
 
 
+def assume_utc(zoneless: Column) -> Column:
+    """A ``timestamp_ntz`` as the instant at which UTC clocks show it. A cast would use the session's zone."""
+    return F.concat(zoneless.cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def _floor_micros(time: Column | str, unit: int) -> Column:
     micros = F.unix_micros(time)
     return micros - F.pmod(micros, F.lit(unit))

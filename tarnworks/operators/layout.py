@@ -20,6 +20,7 @@ from tarnworks.operators.cells import fit_centers, with_cell
 from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.neighbors import neighbors_within
 from tarnworks.operators.projection import with_principal_components
+from tarnworks.operators.sampling import collect_sample
 from tarnworks.operators.upserts import latest_per_key
 from tarnworks.workspace import counted_scratch_table, cut_lineage, scratch_table
 
@@ -69,7 +70,7 @@ def _lay_out(points: DataFrame, neighbors: int, passes: int, recall: float) -> D
 
 
 def _one_pass(positions: DataFrame, graph: DataFrame, total: int, rates: np.ndarray, seed: int) -> DataFrame:
-    bystanders = positions.orderBy(F.xxhash64("id", F.lit(seed))).limit(min(BYSTANDERS, total // 2)).toArrow()
+    bystanders = collect_sample(positions, total, min(BYSTANDERS, total // 2), ["id"], seed)
     pulls = keyed_join(graph, positions.select(F.col("id").alias("neighbor_id"), "x", "y"), ["neighbor_id"])
     pulls = pulls.select(*(F.col(name).alias(f"pull_{name}") for name in pulls.columns))
 

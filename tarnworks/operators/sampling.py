@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +57,16 @@ def sample_rows(rows: DataFrame, n: int, seed: int = 42) -> DataFrame:
     )
 
 
+def collect_sample(rows: DataFrame, row_count: int, wanted: int, keys: Sequence[str], seed: int = 0) -> pa.Table:
+    """Fetch a few pseudo-random rows, drawn and ordered by a hash of their ``keys``, to guide a distributed step.
+
+    A plain top-k would have one task merge ``wanted`` rows from every partition. The filter leaves it about twice
+    ``wanted`` in all.
+    """
+    draw = uniform_draw(keys, seed)
+    return rows.where(draw * row_count < 2 * wanted + 64).orderBy(draw).limit(wanted).toArrow()
+
+
 def balanced_sample(rows: DataFrame, label: str, classes: Sequence, per_class: int, seed: int = 42) -> DataFrame:
     """Up to ``per_class`` pseudo-random rows for each of ``classes``. Meant for small caps: it is a top-k."""
     order = [row_hash(rows.columns, seed), *rows.columns]

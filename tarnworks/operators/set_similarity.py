@@ -16,17 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import quotient
-from tarnworks.operators.joins import keyed_join
-from tarnworks.workspace import scratch_table
+from tarnworks.operators.joins import broadcast_if_small, keyed_join
+from tarnworks.workspace import counted_scratch_table, scratch_table
 
 # Signature width by the size of a pair's smaller set, as (width, smallest size, largest size). Long sets get
 # narrow signatures, because the number of combinations grows with a power of the size.
 WIDTHS = ((1, 1, 1), (2, 2, 3), (3, 4, 14), (2, 15, 40), (1, 41, 2**31 - 1))
 
-# Only this many of the most frequent words are ranked; all others count as equally rare. This bounds the
-# broadcast, and can't change the result: any order will do as long as it is the same for all sets.
-RANKED_WORDS = 200_000
-
 
 def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """All (``left_id``, ``right_id``, ``similarity``) with a similarity of at least ``threshold``.
@@ -64,10 +60,11 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     """Each set's word hashes in the global order, as ``tokens``, and its 64-bit ``summary``."""
     tokens = sets.select("is_left", "set", F.explode("words").alias("word"))
     tokens = tokens.withColumn("token", F.xxhash64("word"))
-    frequent = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").limit(RANKED_WORDS)
+    # Most words occur once. They need no row here, because their null count sorts first.
+    repeated, repeated_count = counted_scratch_table(tokens.groupBy("token").count().where(F.col("count") > 1))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("token", F.lit(64)).cast("int"))
     return (
-        tokens.join(F.broadcast(frequent), "token", "left")
+        keyed_join(tokens, broadcast_if_small(repeated, repeated_count), ["token"], "left")
         .groupBy("is_left", "set")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),

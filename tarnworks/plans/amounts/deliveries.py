@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.concurrency import side_by_side
 from tarnworks.functions.times import instant_from_micros, parse_day
+from tarnworks.jobs import job
 from tarnworks.operators.quality import is_fresh
 from tarnworks.plans.amounts.product import INPUT_DAY, AmountProduct, read_descriptor
 from tarnworks.sources.inputs import scan
@@ -27,6 +28,7 @@ def split_deliveries(amounts: DataFrame) -> dict[datetime, DataFrame]:
     }
 
 
+@job
 def delivery_freshness(spark: SparkSession, source: str, days: int = 1) -> DataFrame:
     """Whether each delivery's newest pickup day was fresh when it came, and how many of its days are unreadable."""
     # Counting first means that each distinct text is parsed once, not once per row.
@@ -42,6 +44,7 @@ def delivery_freshness(spark: SparkSession, source: str, days: int = 1) -> DataF
     )
 
 
+@job
 def amount_delivery_runs(
     spark: SparkSession, source: str, output: str | None = None, descriptor: str | None = None
 ) -> DataFrame:
@@ -66,6 +69,7 @@ def amount_delivery_runs(
     )
 
 
+@job
 def materialize_replace_append(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store every delivery twice, as the latest one and as part of the history; return what both tables hold."""
     store, tables = Store(spark, output), {REPLACE: "latest_delivery", APPEND: "all_deliveries"}

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.times import instant, instant_from_micros
+from tarnworks.jobs import job
 from tarnworks.operators.data_contracts import Descriptor
 from tarnworks.operators.quality import describe_failures, fits_declarations, run_checks
 from tarnworks.sources import filesystem
@@ -96,6 +97,7 @@ def last_delivered(amounts: DataFrame) -> datetime:
     return datetime.now(UTC) if micros is None else instant_from_micros(micros)
 
 
+@job
 def amount_stats_product(
     spark: SparkSession,
     source: str,
@@ -113,6 +115,7 @@ def amount_stats_product(
     return staged.output.withColumn("published", F.lit(staged.finish()))
 
 
+@job
 def amount_contract_report(
     spark: SparkSession, source: str, descriptor: str | None = None, now: datetime | str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnworks.jobs import job
 from tarnworks.operators.profiling import column_sizes
 from tarnworks.operators.quality import check_declarations, no_nulls, run_checks, unique
 from tarnworks.sources.inputs import scan
@@ -28,12 +29,14 @@ AMOUNT_DECLARATIONS = {
 LARGE_TABLES = ("taxi_trips", "shop_events", "qa_answers", "report_files")
 
 
+@job
 def trip_null_expectations(spark: SparkSession, source: str) -> DataFrame:
     """The number of nulls in every column of the trips."""
     trips = scan(spark, source, "taxi_trips")
     return run_checks(trips, [no_nulls(column) for column in trips.columns])
 
 
+@job
 def key_uniqueness_checks(
     spark: SparkSession, source: str, keys: Mapping[str, Sequence[str]] = CANDIDATE_KEYS
 ) -> DataFrame:
@@ -45,6 +48,7 @@ def key_uniqueness_checks(
     return stack(reports, "table_name").select("rule", "table_name", "column_name", "violations", "passed")
 
 
+@job
 def declared_schema_check(
     spark: SparkSession,
     source: str,
@@ -55,6 +59,7 @@ def declared_schema_check(
     return check_declarations(scan(spark, source, table), declarations)
 
 
+@job
 def table_size_profile(spark: SparkSession, source: str, tables: Sequence[str] = LARGE_TABLES) -> DataFrame:
     """Row counts and logical sizes, column by column."""
     return stack({table: column_sizes(scan(spark, source, table)) for table in tables}, "table_name")

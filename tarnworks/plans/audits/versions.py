@@ -12,17 +12,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.jobs import job
 from tarnworks.operators.changes import diff_versions
 from tarnworks.sources.history import published_runs
 from tarnworks.sources.store import Store
 from tarnworks.sources.tables import stack
 
 
+@job
 def run_log(spark: SparkSession, output: str) -> DataFrame:
     """Every run at a location, failed ones included, with its message and the figures it reported; newest first."""
     return Store(spark, output).log.table().orderBy(F.desc("seq"))
 
 
+@job
 def look_up_runs(spark: SparkSession, output: str, table: str, lookups: Mapping[str, Mapping]) -> DataFrame:
     """Who wrote what: a table's published runs, newest first, for each named ``lookup``.
 
@@ -33,6 +36,7 @@ def look_up_runs(spark: SparkSession, output: str, table: str, lookups: Mapping[
     return found.select("lookup", "rank", "run_id", "job_id", "author", "row_count")
 
 
+@job
 def query_published(
     spark: SparkSession,
     output: str,
@@ -45,6 +49,7 @@ def query_published(
     return store.query(statement, store.resolve(**as_of or {}).version, parameters)
 
 
+@job
 def compare_versions(
     spark: SparkSession, output: str, table: str, keys: Sequence[str], old: int, new: int | None = None
 ) -> DataFrame:
@@ -53,11 +58,13 @@ def compare_versions(
     return diff_versions(store.read(table, old), store.read(table, new), keys)
 
 
+@job
 def label_version(spark: SparkSession, output: str, label: str, version: int | None = None) -> None:
     """Name a version, by default the latest, so that an audit can find it again."""
     Store(spark, output).label(label, version)
 
 
+@job
 def roll_back(spark: SparkSession, output: str, table: str, label: str, message: str | None = None) -> DataFrame:
     """Make a table's labeled version current again, as a new version with a memo. All versions stay readable.
 
@@ -71,6 +78,7 @@ def roll_back(spark: SparkSession, output: str, table: str, label: str, message:
     )
 
 
+@job
 def compact_table(spark: SparkSession, output: str, table: str) -> None:
     """Rewrite a table that many small runs have added to as a few large files. Pause its writer meanwhile."""
     Store(spark, output).compact(table)

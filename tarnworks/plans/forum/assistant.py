@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.text import strip
+from tarnworks.jobs import job
 from tarnworks.models import QUERY, ChatModel, EmbeddingModel
 from tarnworks.models.offline import HashedWordEmbedder, QuotingAssistant
 from tarnworks.operators.inference import CallPolicy, ask, embed
@@ -47,6 +48,7 @@ def answer_questions(
     return asked.select("query_id", "context", strip("reply").alias("answer"), "error")
 
 
+@job
 def qa_semantic_search(
     spark: SparkSession, source: str, model: EmbeddingModel = HashedWordEmbedder, k: int = 3
 ) -> DataFrame:
@@ -55,6 +57,7 @@ def qa_semantic_search(
     return search_passages(_read_open_questions(spark, source), passages, model, k)
 
 
+@job
 def qa_answer_with_context(
     spark: SparkSession,
     source: str,

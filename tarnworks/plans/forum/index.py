@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.text import join_and_truncate, or_none, text_before
 from tarnworks.functions.times import instant
+from tarnworks.jobs import job
 from tarnworks.models import PASSAGE, EmbeddingModel
 from tarnworks.models.offline import HashedWordEmbedder
 from tarnworks.operators.inference import CallPolicy, embed
@@ -51,6 +52,7 @@ def index_passages(run: Run, passages: DataFrame) -> None:
     upsert_records(run, PASSAGE_INDEX, passages.select("id", "question_id", "chunk_text", "vector"))
 
 
+@job
 def qa_embedding_index(
     spark: SparkSession,
     source: str,
@@ -86,6 +88,7 @@ def latest_answer_records(
     return embed(records, "chunk_text", model, PASSAGE).withColumnRenamed("vector", "embedding")
 
 
+@job
 def qa_index_upsert(
     spark: SparkSession,
     source: str,

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tarnworks.functions.numbers import quotient
 from tarnworks.functions.text import join_and_truncate, label_or_unknown
 from tarnworks.functions.times import instant
+from tarnworks.jobs import job
 from tarnworks.operators.joins import keyed_join
 from tarnworks.sources.csv_files import ingest_csv
 from tarnworks.sources.inputs import scan
@@ -40,6 +41,7 @@ def partition_of(question_id: Column) -> Column:
     return F.pmod(quotient(question_id, CONSECUTIVE_IDS_PER_PARTITION), F.lit(MAX_PARTITIONS)).cast("int")
 
 
+@job
 def load_forum_csvs(
     spark: SparkSession, folder: str, output: str | None = None, namespace: str | None = None
 ) -> DataFrame:
@@ -87,6 +89,7 @@ def read_threads(spark: SparkSession, source: str, start: str | datetime = START
     return join_threads(questions, answers, scan(spark, source, "qa_tags"))
 
 
+@job
 def qa_big_table(
     spark: SparkSession, source: str, output: str | None = None, start: str | datetime = START
 ) -> DataFrame:
@@ -100,6 +103,7 @@ def qa_big_table(
     return threads.orderBy(order)
 
 
+@job
 def question_primary_tag(spark: SparkSession, source: str, start: str | datetime = START) -> DataFrame:
     """One label per question of the threads table: its alphabetically first tag if that is one of ``LANGUAGES``."""
     answered = read_recent(spark, source, "qa_answers", start).select(F.col("parentid").alias("id")).distinct()

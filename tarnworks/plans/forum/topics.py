@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarnworks.concurrency import spread
 from tarnworks.functions.text import join_and_truncate
 from tarnworks.functions.vectors import has_direction, unit_length
+from tarnworks.jobs import job
 from tarnworks.models import PASSAGE, EmbeddingModel
 from tarnworks.models.offline import HashedWordEmbedder
 from tarnworks.operators.inference import embed
@@ -29,6 +30,7 @@ def embed_questions(
     return embed(spread(texts), "text", model, PASSAGE).drop("text")
 
 
+@job
 def approx_related_questions(
     spark: SparkSession, source: str, model: EmbeddingModel = HashedWordEmbedder, k: int = 10, recall: float = 0.9
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def approx_related_questions(
     return related.withColumnsRenamed({"query_id": "question_id", "neighbor_id": "related_id"})
 
 
+@job
 def vector_projection_2d(spark: SparkSession, source: str, model: EmbeddingModel = HashedWordEmbedder) -> DataFrame:
     """Each question's place on the plane of the two main directions of variance, which shows the broad layout."""
     points = scratch_table(embed_questions(scan(spark, source, "qa_questions"), model))
@@ -45,12 +48,14 @@ def vector_projection_2d(spark: SparkSession, source: str, model: EmbeddingModel
     return placed.select(F.col("id").alias("question_id"), F.col("place")[0].alias("x"), F.col("place")[1].alias("y"))
 
 
+@job
 def vector_neighbor_map_2d(spark: SparkSession, source: str, model: EmbeddingModel = HashedWordEmbedder) -> DataFrame:
     """Each question's place on a map that keeps near neighbors together, which shows topics as islands."""
     points = embed_questions(scan(spark, source, "qa_questions"), model)
     return neighbor_map(points.withColumn("vector", unit_length("vector"))).withColumnRenamed("id", "question_id")
 
 
+@job
 def question_topic_grid(
     spark: SparkSession, source: str, model: EmbeddingModel = HashedWordEmbedder, step: float = 0.02
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import price_range
 from tarnworks.functions.text import or_none, text_before
+from tarnworks.jobs import job
 from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.sampling import balanced_sample
 from tarnworks.sources.csv_files import ingest_csv
@@ -32,6 +33,7 @@ ONE_CATALOG = """
 PRODUCT_TEXT = "Title: %s Category: %s Price range: %s Brand: %s"
 
 
+@job
 def load_product_csvs(
     spark: SparkSession, folder: str, output: str | None = None, namespace: str | None = None
 ) -> DataFrame:
@@ -82,11 +84,13 @@ def attach_products(pairs: DataFrame, products: DataFrame, columns: Sequence[str
     return pairs
 
 
+@job
 def serialized_products(spark: SparkSession, source: str) -> DataFrame:
     """The one-line text that the matching model reads, for each priced product of both catalogs."""
     return serialize(read_products(spark, source))
 
 
+@job
 def balanced_pair_sample(spark: SparkSession, source: str, max_k: int = 100) -> DataFrame:
     """Up to ``max_k`` matching and ``max_k`` non-matching pairs, repeatably, to try a model at a known cost."""
     return labeled(read_pairs(spark, source), max_k).withColumnsRenamed({new: old for old, new in PAIR_NAMES.items()})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarnworks.concurrency import spread
 from tarnworks.functions.numbers import ratio, uniform_draw
 from tarnworks.functions.text import distinct_words
+from tarnworks.jobs import job
 from tarnworks.plans.products.catalogs import PAIR, attach_products, read_pairs, read_products
 from tarnworks.sources.store import Store
 from tarnworks.sources.tables import summary_table
@@ -60,6 +61,7 @@ def score_pairs(compared: DataFrame, matcher: DataFrame) -> DataFrame:
     return compared.withColumn("score", 1 / (1 + F.exp(-margin))).withColumn("prediction", F.col("score") >= 0.5)
 
 
+@job
 def product_match_classifier(
     spark: SparkSession, source: str, output: str | None = None, seed: int = 42
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.text import distinct_words, says_yes
+from tarnworks.jobs import job
 from tarnworks.models import ChatModel
 from tarnworks.models.offline import WordOverlapMatcher
 from tarnworks.operators.components import connected_components
@@ -50,16 +51,19 @@ def cluster_products(products: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+@job
 def product_candidate_pairs(spark: SparkSession, source: str, threshold: float = 0.6) -> DataFrame:
     """The pairs of priced products, across both whole catalogs, whose titles overlap enough to ask the model."""
     return similar_titles(priced(read_products(spark, source)), threshold)
 
 
+@job
 def product_match_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Merge the pairs labeled as matches into groups of listings that stand for one product."""
     return cluster_products(read_products(spark, source), read_pairs(spark, source).where(F.col("label") == 1))
 
 
+@job
 def resolved_catalog(
     spark: SparkSession,
     source: str,

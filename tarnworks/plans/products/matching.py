@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tarnworks.concurrency import spread
 from tarnworks.functions.numbers import hash_bucket, uniform_draw
 from tarnworks.functions.text import first_word, says_yes
+from tarnworks.jobs import job
 from tarnworks.models import ChatModel
 from tarnworks.models.offline import ErraticMatcher, WordOverlapMatcher
 from tarnworks.operators.inference import CallPolicy, ask
@@ -52,6 +53,7 @@ def ask_about_pairs(pairs: DataFrame, model: ChatModel, policy: CallPolicy = Cal
     return asked.withColumn("prediction", says_yes("reply"))
 
 
+@job
 def product_model_matches(
     spark: SparkSession,
     source: str,
@@ -83,6 +85,7 @@ def read_verdicts(spark: SparkSession, source: str, output: str | None, model: C
     )
 
 
+@job
 def match_mismatches(
     spark: SparkSession, source: str, output: str | None = None, model: ChatModel = WordOverlapMatcher
 ) -> DataFrame:
@@ -91,6 +94,7 @@ def match_mismatches(
     return wrong.select("left_product", "right_product", "prediction", "label")
 
 
+@job
 def match_quality_by_brand(
     spark: SparkSession, source: str, output: str | None = None, model: ChatModel = WordOverlapMatcher
 ) -> DataFrame:
@@ -109,6 +113,7 @@ def match_quality_by_brand(
     )
 
 
+@job
 def top_paired_brands(spark: SparkSession, source: str, output: str | None = None, n: int = 10) -> DataFrame:
     """The ``n`` most frequent brands of the left catalog among the pairs that the model was, or would be, given."""
 
@@ -151,6 +156,7 @@ def collect_replies(
     return latest_per_key(store.read_or_empty(REPLIES, schema), PAIR, [F.asc_nulls_first("error")])
 
 
+@job
 def product_match_resume(
     spark: SparkSession,
     source: str,

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.jobs import job
 from tarnworks.operators.joins import enrich_left
 from tarnworks.sources.files import fetch_files, list_files
 from tarnworks.sources.inputs import scan
@@ -81,6 +82,7 @@ def list_reports(spark: SparkSession, source: str, folder: str) -> DataFrame:
     return describe_files(list_files(spark, folder).select("file_path"), read_companies(spark, source))
 
 
+@job
 def build_report_manifest(
     spark: SparkSession,
     source: str,

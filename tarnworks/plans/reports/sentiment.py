@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.text import first_word, strip
+from tarnworks.jobs import job
 from tarnworks.models import ChatModel, Converter
 from tarnworks.models.offline import KeywordSentiment, PlainPdfText
 from tarnworks.operators.inference import CallPolicy, ask
@@ -31,14 +32,20 @@ EXCLUDED_COMPANY = "Quillomar Devices Inc."
 def judge_reports(
     texts: DataFrame, model: ChatModel, policy: CallPolicy = CallPolicy(), characters: int = PROMPT_CHARACTERS
 ) -> DataFrame:
-    """Add each report's ``sentiment``, or an ``error`` if the call failed or the reply names no sentiment."""
+    """Add each report's ``sentiment``, or an ``error`` if the call failed or the reply names no sentiment.
+
+    A report that couldn't be converted has no text to ask about, and keeps that ``error``.
+    """
+    texts = texts.withColumnRenamed("error", "conversion_error")
     instructions = F.format_string(SENTIMENT_INSTRUCTIONS, "company", "year", "quarter")
     asked = ask(texts, instructions, strip(F.substring("markdown_text", 1, characters)), model, policy)
     judged = asked.withColumn("sentiment", F.when(first_word("reply").isin(*SENTIMENTS), first_word("reply")))
     unexpected = F.when(F.isnull("sentiment"), F.concat(F.lit("Unexpected reply: "), "reply"))
-    return judged.withColumn("error", F.coalesce("error", unexpected)).drop("reply")
+    error = F.coalesce("conversion_error", "error", unexpected)
+    return judged.withColumn("error", error).drop("reply", "conversion_error")
 
 
+@job
 def judge_report_folder(
     spark: SparkSession,
     source: str,
@@ -56,13 +63,14 @@ def judge_report_folder(
     manifest = list_reports(spark, source, folder)
     with Store(spark, output).run() as run:
         wanted = _without(run.replace("report_metadata", usable(manifest)), excluded_company)
-        texts = scratch_table(convert_reports(fetch_files(wanted, folder, "pdf_path"), converter, cut_at=None))
-        judged = scratch_table(judge_reports(usable(texts), model, policy))
-        run.replace(FAILURES, in_few_files(failures(manifest, texts, judged)))
+        texts = convert_reports(fetch_files(wanted, folder, "pdf_path"), converter, cut_at=None)
+        judged = scratch_table(judge_reports(texts, model, policy))
+        run.replace(FAILURES, in_few_files(failures(manifest, judged)))
         run.report(failed_files=run.rows_written(FAILURES))
         return run.replace(JUDGED_REPORTS, usable(judged).select(*TEXT_COLUMNS, "sentiment"))
 
 
+@job
 def report_sentiment_counts(
     spark: SparkSession,
     source: str,
@@ -78,8 +86,7 @@ def report_sentiment_counts(
 
     def judge() -> DataFrame:
         reports = _without(usable(read_stored_files(spark, source)), excluded_company)
-        texts = convert_reports(reports, converter, cut_at=None)
-        return usable(judge_reports(usable(texts), model))
+        return usable(judge_reports(convert_reports(reports, converter, cut_at=None), model))
 
     judged = Store(spark, output).read_or_compute(JUDGED_REPORTS, judge)
     return value_counts(judged, "sentiment", "report_count").withColumnRenamed("sentiment", "investment_sentiment")

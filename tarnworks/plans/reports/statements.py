@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.concurrency import all_at_once
+from tarnworks.jobs import job
 from tarnworks.models import ChatModel, Converter
 from tarnworks.models.offline import FigureLineReader, PlainPdfText
 from tarnworks.operators.changes import period_over_period
@@ -87,6 +88,7 @@ def stage_statements(
     return statements
 
 
+@job
 def report_statements(
     spark: SparkSession,
     source: str,
@@ -101,6 +103,7 @@ def report_statements(
         return stage_statements(run, usable(files), failures(files), converter, model, policy)
 
 
+@job
 def analyze_report_folder(
     spark: SparkSession,
     source: str,
@@ -121,6 +124,7 @@ def analyze_report_folder(
         return run.replace("statement_analysis", statement_means(statements))
 
 
+@job
 def net_income_changes(
     spark: SparkSession,
     source: str,

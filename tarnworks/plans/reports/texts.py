@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.text import text_before
+from tarnworks.jobs import job
 from tarnworks.models import Converter
 from tarnworks.models.offline import PlainPdfText
 from tarnworks.operators.inference import convert
@@ -24,6 +25,7 @@ def convert_reports(reports: DataFrame, converter: Converter, cut_at: str | None
     return convert(reports, "content", converter).withColumn("markdown_text", text).select(*TEXT_COLUMNS, "error")
 
 
+@job
 def report_texts(
     spark: SparkSession, source: str, converter: Converter = PlainPdfText, strict: bool = False
 ) -> DataFrame:
@@ -35,6 +37,7 @@ def report_texts(
     return texts.select(*TEXT_COLUMNS, F.isnotnull("error").alias("failed"))
 
 
+@job
 def report_intake_summary(spark: SparkSession, source: str, converter: Converter = PlainPdfText) -> DataFrame:
     """For each upload folder: how many of its PDFs gave text, and how many were lost for each reason."""
     files = read_stored_files(spark, source)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import as_money, ratio, to_cents
 from tarnworks.functions.times import instant, utc_date
+from tarnworks.jobs import job
 from tarnworks.operators.changes import diff_versions, period_over_period
 from tarnworks.plans.shop.events import clean_events
 from tarnworks.plans.shop.metrics import HOUR_AND_BRAND, is_purchase, is_view, read_hourly_metrics
@@ -55,21 +56,25 @@ def with_hourly_changes(metrics: DataFrame) -> DataFrame:
     return period_over_period(hours, "event_hour", HOURLY_CHANGES)
 
 
+@job
 def daily_kpis(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Daily revenue, orders, visitors and conversion rate, newest first."""
     return totals_by_day(read_hourly_metrics(spark, source, output)).orderBy(F.desc_nulls_last("date"))
 
 
+@job
 def hourly_kpis(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Hourly totals over all brands with the click-through rate, newest first."""
     return totals_by_hour(read_hourly_metrics(spark, source, output)).orderBy(F.desc_nulls_last("event_hour"))
 
 
+@job
 def hourly_kpi_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """How revenue, sessions, orders and the click-through rate moved from hour to hour, in percent."""
     return with_hourly_changes(read_hourly_metrics(spark, source, output)).select("event_hour", *HOURLY_CHANGES)
 
 
+@job
 def latest_hour_tiles(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The dashboard's four headline tiles: each measure in the latest hour, and its change in percent."""
     hours = with_hourly_changes(read_hourly_metrics(spark, source, output))
@@ -84,6 +89,7 @@ def latest_hour_tiles(spark: SparkSession, source: str, output: str | None = Non
     return hours.orderBy(F.desc("event_hour")).limit(1).select("event_hour", F.inline(F.array(*tiles)))
 
 
+@job
 def brand_daily_changes(spark: SparkSession, source: str) -> DataFrame:
     """Each brand's daily purchases and revenue, with the change since its previous selling day."""
     days = (
@@ -94,6 +100,7 @@ def brand_daily_changes(spark: SparkSession, source: str) -> DataFrame:
     return period_over_period(days, "date", {"revenue_change": "revenue"}, by=["brand"])
 
 
+@job
 def approx_brand_sessions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Distinct sessions per brand, by day and over all time, estimated from stored daily HyperLogLog sketches.
 
@@ -111,6 +118,7 @@ def approx_brand_sessions(spark: SparkSession, source: str, output: str | None =
     return daily.unionByName(overall).withColumn("approx_sessions", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
+@job
 def history_version_diff(
     spark: SparkSession, source: str, output: str | None = None, since: str = "2020-01-25T00:00:00Z"
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.times import Period, instant, shift_days, utc_date, utc_hour
+from tarnworks.jobs import job
 from tarnworks.operators.ordering import with_positions
 from tarnworks.operators.sampling import sample_rows
 from tarnworks.sources.inputs import scan
@@ -39,6 +40,7 @@ def with_day(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn(DAY, utc_date("event_hour"))
 
 
+@job
 def shop_initial_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the cleaned event table from the raw history unless it exists, and return it as stored.
 
@@ -50,6 +52,7 @@ def shop_initial_load(spark: SparkSession, source: str, output: str | None = Non
     return store.read(EVENTS).drop(DAY)
 
 
+@job
 def events_with_latest_hour(
     spark: SparkSession, source: str, hours: Period = REPLAY_HOURS, days: int = 1
 ) -> DataFrame:
@@ -68,11 +71,13 @@ def events_with_latest_hour(
     )
 
 
+@job
 def event_sample(spark: SparkSession, source: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """A repeatable random sample of exactly ``n`` raw events, or all of them if there are fewer."""
     return sample_rows(scan(spark, source, "shop_events"), n, seed)
 
 
+@job
 def events_sorted_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store all events numbered by hour and falling price. Taken in name order, the files keep that order."""
     ties = [F.asc_nulls_last(name) for name in ("user_session", "event_type", "product_id", "brand", "user_id")]

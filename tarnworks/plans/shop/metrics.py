@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.concurrency import all_at_once
 from tarnworks.functions.numbers import as_money, ratio, to_cents
+from tarnworks.jobs import job
 from tarnworks.operators.joins import keyed_join
 from tarnworks.plans.shop.events import DAY, EVENTS, read_events, with_day
 from tarnworks.sources.store import Run, Store, in_few_files
@@ -22,6 +23,7 @@ HOURLY_METRICS = "hourly_brand_metrics"
 
 HOUR_AND_BRAND = ["event_hour", "brand"]
 HOUR_AND_SESSION = ["event_hour", "user_session"]
+MEASURES = ["views", "unique_sessions", "total_sessions", "orders", "purchased_products", "revenue"]
 
 
 def is_purchase() -> Column:
@@ -66,16 +68,10 @@ def summarize_visits(events: DataFrame) -> DataFrame:
     )
 
 
-def roll_up_visits(visits: DataFrame, counts_as_visit: Column, counts_as_order: Column) -> DataFrame:
-    """The six hourly measures per brand, from rows shaped like those of :func:`summarize_visits`."""
-    return visits.groupBy(*HOUR_AND_BRAND).agg(
-        F.sum("views").alias("views"),
-        F.count_if(counts_as_visit).alias("unique_sessions"),
-        F.sum("total_sessions").alias("total_sessions"),
-        F.count_if(counts_as_order).alias("orders"),
-        F.sum("purchased_products").alias("purchased_products"),
-        F.sum("revenue").alias("revenue"),
-    )
+def visit_measures(visits: DataFrame, counts_as_visit: Column, counts_as_order: Column) -> DataFrame:
+    """What each row of :func:`summarize_visits` adds to the ``MEASURES`` of its hour and brand."""
+    counted = {"unique_sessions": counts_as_visit.cast("bigint"), "orders": counts_as_order.cast("bigint")}
+    return visits.withColumns(counted).select(*HOUR_AND_BRAND, *MEASURES)
 
 
 def hourly_brand_metrics(events: DataFrame, purchases: DataFrame | None = None) -> DataFrame:
@@ -86,7 +82,8 @@ def hourly_brand_metrics(events: DataFrame, purchases: DataFrame | None = None)
     purchases = count_purchases(events) if purchases is None else purchases
     buyers = purchases.withColumnRenamed("purchase_session", "user_session")
     visits = keyed_join(summarize_visits(events), buyers, HOUR_AND_SESSION, "left")
-    return roll_up_visits(visits, F.isnotnull("user_session"), F.isnotnull("session_count"))
+    measures = visit_measures(visits, F.isnotnull("user_session"), F.isnotnull("session_count"))
+    return measures.groupBy(*HOUR_AND_BRAND).agg(*(F.sum(name).alias(name) for name in MEASURES))
 
 
 def stage_hourly_tables(run: Run, events: DataFrame) -> DataFrame:
@@ -100,6 +97,7 @@ def stage_hourly_tables(run: Run, events: DataFrame) -> DataFrame:
     return by_day(HOURLY_METRICS, hourly_brand_metrics(events, purchases))
 
 
+@job
 def shop_metrics_rebuild(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Rebuild the three dashboard tables from all events. They change together, or on an error not at all.
 
@@ -122,6 +120,7 @@ def read_hourly_metrics(spark: SparkSession, source: str, output: str | None) ->
     return store.read_or_compute(HOURLY_METRICS, lambda: hourly_brand_metrics(read_events(spark, source)))
 
 
+@job
 def purchase_sessions(spark: SparkSession, source: str) -> DataFrame:
     """The number of purchases of each session in each hour, earliest hour first."""
     counts = count_purchases(read_events(spark, source))
@@ -129,6 +128,7 @@ def purchase_sessions(spark: SparkSession, source: str) -> DataFrame:
     return counts.orderBy(F.asc_nulls_last("event_hour"), F.asc_nulls_last("purchase_session"))
 
 
+@job
 def brand_order_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Each brand's all-time revenue and products per buying session, highest revenue first."""
     return rank_brands(brand_totals(read_events(spark, source)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.times import Period, epoch_seconds
+from tarnworks.jobs import job
 from tarnworks.operators.regression import Scaling
 from tarnworks.operators.sampling import with_split
 from tarnworks.operators.statistics import correlation_matrix, target_correlations
@@ -29,6 +30,7 @@ def tipped_trips(trips: DataFrame) -> DataFrame:
     return trips.where(substantial).dropna(subset=RIDE_COLUMNS).withColumn("log_trip_miles", F.log10("trip_miles"))
 
 
+@job
 def tip_training_dataset(spark: SparkSession, source: str, period: Period = TRAINING_PERIOD) -> DataFrame:
     """The training trips with standardized features."""
     trips = tipped_trips(read_trips(spark, source, period))
@@ -37,16 +39,19 @@ def tip_training_dataset(spark: SparkSession, source: str, period: Period = TRAI
     return trips.withColumns(scaling.columns()).select(*FEATURES, TARGET, "pickup_datetime")
 
 
+@job
 def trip_dataset_split(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     """Assign every trip to the train, validation or test set, 80/10/10 and repeatably."""
     return with_split(read_trips(spark, source, columns=[*RIDE_COLUMNS, "file_month"]), seed=seed)
 
 
+@job
 def trip_correlation_matrix(spark: SparkSession, source: str, period: Period = EXPLORATION_PERIOD) -> DataFrame:
     """The correlation of every pair of ride columns, for choosing features."""
     return correlation_matrix(_numeric_rides(spark, source, period), RIDE_COLUMNS)
 
 
+@job
 def tip_correlations(spark: SparkSession, source: str, period: Period = EXPLORATION_PERIOD) -> DataFrame:
     """The ride columns ranked by their correlation with tips."""
     candidates = [column for column in RIDE_COLUMNS if column != TARGET]

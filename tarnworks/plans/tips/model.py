@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.times import Period
+from tarnworks.jobs import job
 from tarnworks.operators.regression import LinearModel, Scaling, least_squares, r_squared
 from tarnworks.operators.sampling import with_split
 from tarnworks.operators.statistics import distribution
@@ -29,6 +30,7 @@ def fit_quality(scored: DataFrame, by: str) -> DataFrame:
     )
 
 
+@job
 def tip_predictions(
     spark: SparkSession, source: str, output: str | None = None, period: Period = TRAINING_PERIOD, seed: int = 42
 ) -> DataFrame:
@@ -50,11 +52,13 @@ def tip_predictions(
     return scored
 
 
+@job
 def tip_split_scores(spark: SparkSession, source: str, output: str | None = None, seed: int = 42) -> DataFrame:
     """The model's R squared on its train, validation and test rows side by side, which shows any overfitting."""
     return fit_quality(tip_predictions(spark, source, output, seed=seed), "split")
 
 
+@job
 def tip_model_fit(
     spark: SparkSession, source: str, output: str | None = None, period: Period = TRAINING_PERIOD
 ) -> DataFrame:
@@ -64,6 +68,7 @@ def tip_model_fit(
     return saved.select("row_count", "intercept", *coefficients, "r2")
 
 
+@job
 def tip_model_monthly_scores(
     spark: SparkSession, source: str, output: str | None = None, period: Period = TRAINING_PERIOD
 ) -> DataFrame:
@@ -78,6 +83,7 @@ def tip_model_monthly_scores(
     return fit_quality(trips.withColumn("predictions", model.prediction()), "file_month")
 
 
+@job
 def tip_models_by_borough(spark: SparkSession, source: str, period: Period = TRAINING_PERIOD) -> DataFrame:
     """One regression on unscaled features per pickup borough; all null where the fit isn't unique."""
     trips = with_pickup_zone(tipped_trips(read_trips(spark, source, period)), read_zones(spark, source))
@@ -87,6 +93,7 @@ def tip_models_by_borough(spark: SparkSession, source: str, period: Period = TRA
     )
 
 
+@job
 def tip_residuals(spark: SparkSession, source: str, period: Period = TRAINING_PERIOD) -> DataFrame:
     """Actual against predicted tips, with each residual and the range of tips that scales a plot's axes."""
     trips = tipped_trips(read_trips(spark, source, period))
@@ -100,6 +107,7 @@ def tip_residuals(spark: SparkSession, source: str, period: Period = TRAINING_PE
     )
 
 
+@job
 def tip_residual_distribution(
     spark: SparkSession, source: str, period: Period = TRAINING_PERIOD, bins: int = 30
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnworks.concurrency import side_by_side
+from tarnworks.jobs import job
 from tarnworks.operators.quality import describe_failures, no_nulls, run_checks
 from tarnworks.plans.trips.tables import TRIP_SCHEMA, TRIPS
 from tarnworks.sources import filesystem
@@ -54,6 +55,7 @@ def audit_and_publish(spark: SparkSession, runs: Mapping[str, Run]) -> None:
         run.conclude(problem)
 
 
+@job
 def publish_deliveries(spark: SparkSession, landing: str, output: str, retry_failed: bool = False) -> DataFrame:
     """Stage each new delivery, audit it, and append it to the trips table only if it passes.
 
@@ -85,6 +87,7 @@ def delivery_report(store: Store) -> DataFrame:
     )
 
 
+@job
 def import_deliveries(
     spark: SparkSession, landing: str, namespace: str | None = None, output: str | None = None, table: str = TRIPS
 ) -> DataFrame:

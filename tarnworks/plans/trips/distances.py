@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.times import Period, instant
+from tarnworks.jobs import job
 from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.ordering import exact_median
 from tarnworks.operators.profiling import SizeMeter
@@ -43,6 +44,7 @@ def normalize_trips(trips: DataFrame) -> DataFrame:
     return with_log_miles(trips.where(F.col("pickup_datetime") >= F.lit(instant(EARLIEST_PICKUP))))
 
 
+@job
 def normalized_taxi_trips(
     spark: SparkSession, source: str, output: str | None = None, period: Period = HOLIDAY_PERIOD
 ) -> DataFrame:
@@ -54,6 +56,7 @@ def normalized_taxi_trips(
     return normalized
 
 
+@job
 def zone_median_log_miles(
     spark: SparkSession, source: str, output: str | None = None, period: Period = STATISTICS_PERIOD
 ) -> DataFrame:
@@ -62,6 +65,7 @@ def zone_median_log_miles(
     return Store(spark, output).replace("zone_statistics", exact_median(trips, ["zone"], "log_trip_miles"))
 
 
+@job
 def approx_zone_log_mile_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """The median and tail of each zone's log distance over all history, from summaries of bounded size."""
     trips = with_pickup_zone(with_log_miles(read_trips(spark, source)), read_zones(spark, source))
@@ -85,6 +89,7 @@ def log_miles_and_median(group: pa.Table) -> pa.Table:
     return kept.append_column("group_median", pa.repeat(median, kept.num_rows))
 
 
+@job
 def zone_table_function(
     spark: SparkSession,
     source: str,
@@ -103,6 +108,7 @@ def zone_table_function(
     return apply_to_groups(trips, ZONE_MONTH, function, schema, max_group_rows, oversized)
 
 
+@job
 def trip_batch_function(
     spark: SparkSession,
     source: str,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.times import Period
+from tarnworks.jobs import job
 from tarnworks.operators.joins import enrich_full
 from tarnworks.operators.ordering import top_ranked
 from tarnworks.operators.profiling import SizeMeter
@@ -27,6 +28,7 @@ def busiest_first() -> list[Column]:
     return [F.desc("number_of_trips"), F.asc("pulocationid")]
 
 
+@job
 def top_pickup_locations(
     spark: SparkSession, source: str, output: str | None = None, period: Period = RANKING_PERIOD
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def top_pickup_locations(
     return ranking.orderBy(busiest_first())
 
 
+@job
 def busiest_pickup_zones(
     spark: SparkSession, source: str, period: Period = RANKING_PERIOD, n: int = 50
 ) -> DataFrame:
@@ -45,6 +48,7 @@ def busiest_pickup_zones(
     return top_ranked(count_pickups(_located_pickups(spark, source, period)), n, busiest_first())
 
 
+@job
 def trips_zones_full_join(spark: SparkSession, source: str, period: Period = STATISTICS_PERIOD) -> DataFrame:
     """A period's trips with their zone names, plus one row for each zone in which no trip began."""
     trips = read_trips(spark, source, period, ["pickup_datetime", "pulocationid", "trip_miles"])

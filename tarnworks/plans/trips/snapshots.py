@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.jobs import job
 from tarnworks.operators.quality import Check, enforce
 from tarnworks.plans.trips.tables import read_trips
 from tarnworks.sources.history import publish_version, report_as_of
@@ -16,6 +17,7 @@ from tarnworks.sources.store import Store
 SNAPSHOT = "trip_snapshot"
 
 
+@job
 def snapshot_trips(
     spark: SparkSession,
     source: str,
@@ -38,6 +40,7 @@ def snapshot_trips(
     publish_version(Store(spark, output), SNAPSHOT, trips, run_id, job_id, author, audits)
 
 
+@job
 def trip_totals_as_of(spark: SparkSession, output: str, refs: Mapping[str, Mapping]) -> DataFrame:
     """Control totals of the snapshot at each named ref, such as ``{"audited": {"label": "compliant"}}``."""
 
@@ -52,6 +55,7 @@ def trip_totals_as_of(spark: SparkSession, output: str, refs: Mapping[str, Mappi
     return report_as_of(Store(spark, output), SNAPSHOT, refs, totals, "reading")
 
 
+@job
 def pickups_as_of(spark: SparkSession, output: str, refs: Mapping[str, Mapping]) -> DataFrame:
     """Trips per pickup place in the snapshot at each named ref, such as ``{"first": {"run_id": 1}}``."""
 

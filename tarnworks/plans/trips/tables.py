@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnworks.functions.times import Period, instant
+from tarnworks.jobs import job
 from tarnworks.operators.joins import enrich_left
 from tarnworks.sources.inputs import query_source, scan
 
@@ -57,6 +58,7 @@ def with_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return enrich_left(trips, zones, "pulocationid", "locationid")
 
 
+@job
 def trip_sql_query(
     spark: SparkSession,
     source: str,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.times import Period, minutes_between
+from tarnworks.jobs import job
 from tarnworks.operators.quality import REPORT, STOP, QualityError, enforce, no_nulls
 from tarnworks.plans.trips.tables import read_trips, read_zones, with_pickup_zone
 from tarnworks.sources.store import Run, Store
@@ -32,6 +33,7 @@ def stage_checked_waits(run: Run, trips: DataFrame, on_fail: str) -> DataFrame:
     return run.replace(WAITS, trips.withColumn("waiting_time_minutes", waiting_minutes()))
 
 
+@job
 def trip_waiting_times(
     spark: SparkSession, source: str, output: str | None = None, period: Period = DECEMBER
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def trip_waiting_times(
     return Store(spark, output).replace(WAITS, trips.withColumn("waiting_time_minutes", waiting_minutes()))
 
 
+@job
 def zone_avg_waiting_times(
     spark: SparkSession, source: str, output: str | None = None, period: Period = DECEMBER, on_fail: str = REPORT
 ) -> DataFrame:
@@ -54,6 +57,7 @@ def zone_avg_waiting_times(
         return run.replace("zone_avg_waiting_times", means.orderBy(longest_first)).orderBy(longest_first)
 
 
+@job
 def waiting_times_quality_gate(
     spark: SparkSession,
     source: str,

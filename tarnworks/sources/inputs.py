@@ -13,7 +13,10 @@ from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
+from tarnworks.functions.times import assume_utc
 from tarnworks.sources import filesystem
 from tarnworks.sources.namespace import Namespace, query_in
 from tarnworks.sources.store import Store
@@ -22,11 +25,13 @@ CATALOG = "catalog:"
 
 
 def open_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """A whole table of ``source``. Times that are stored without a zone, as pandas writes them, are taken as UTC."""
     if source.startswith(CATALOG):
-        return spark.table(f"{source.removeprefix(CATALOG)}.{table}")
+        rows = spark.table(f"{source.removeprefix(CATALOG)}.{table}")
+        return rows.withColumns({name: assume_utc(F.col(f"`{name}`")) for name in _zoneless_columns(rows)})
     files = f"{source}/{table}.parquet"
     if filesystem.exists(spark, files):
-        return spark.read.parquet(files)
+        return _read_parquet(spark, files)
     store = Store(spark, source)
     if not store.exists(table):
         raise FileNotFoundError(f"{source} has neither {table}.parquet nor a published table {table}")
@@ -74,8 +79,22 @@ def query_source(
     with ExitStack() as views:
         for table in tables:
             if filesystem.exists(spark, files := f"{source}/{table}.parquet"):
-                registered.register(table, files)
+                registered.register(table, files, _read_parquet(spark, files).schema)
             elif store.exists(table):
                 store.read(table).createTempView(table)
                 views.callback(spark.catalog.dropTempView, table)
         return registered.query(statement, parameters)
+
+
+def _read_parquet(spark: SparkSession, files: str) -> DataFrame:
+    rows = spark.read.parquet(files)
+    zoneless = _zoneless_columns(rows)
+    if not zoneless:
+        return rows
+    # Parquet stores both kinds of time alike. Declaring the type, unlike converting, lets filters reach the files.
+    fields = [StructField(field.name, TimestampType()) if field.name in zoneless else field for field in rows.schema]
+    return spark.read.schema(StructType(fields)).parquet(files)
+
+
+def _zoneless_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]

@@ -71,10 +71,9 @@ class Namespace:
         """Create or replace a view, with the bare table names in ``select`` resolved here."""
         self.query(f"CREATE OR REPLACE VIEW {_quoted(view)} AS {select}")
 
-    def register(self, table: str, path: str, schema: StructType | None = None) -> None:
+    def register(self, table: str, path: str, schema: StructType) -> None:
         """Create or replace a table that stands for the Parquet files already at ``path``."""
         name = self._full_name(table)
-        schema = schema or self.spark.read.parquet(path).schema
         if self.exists(table):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is not an external table, so replacing it would delete its files")

@@ -244,7 +244,10 @@ class Run:
         self.metrics.update(metrics)
 
     def publish(self) -> Entry:
-        return self._finish(PUBLISHED, self.message)
+        entry = self._finish(PUBLISHED, self.message)
+        tables = ", ".join(sorted({write.table for write in self.writes}))
+        logger.info("Published %s as version %d at %s", tables, entry.version, self.store.location)
+        return entry
 
     def fail(self, reason: str) -> Entry:
         logger.warning("Run %s at %s failed: %s", self.job_id, self.store.location, reason)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tarnworks.jobs import job
 from tarnworks.operators.upserts import upsert
 from tarnworks.plans.amounts.product import AMOUNT_SCHEMA, OUTPUT_DAY, daily_amount_stats
 from tarnworks.sources.store import Store
@@ -13,6 +14,7 @@ from tarnworks.streaming.runner import keep_current, read_landed
 RUNNING_STATS = "running_amount_stats"
 
 
+@job
 def follow_amounts(spark: SparkSession, landing: str, output: str, every: str | None = None) -> StreamingQuery:
     """Upsert the days that each batch of deliveries changes.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks.functions.times import instant
+from tarnworks.jobs import job
 from tarnworks.operators.joins import narrow_to_batch
 from tarnworks.operators.upserts import upsert
 from tarnworks.plans.forum.threads import ANSWER_SCHEMA, QUESTION_SCHEMA, START, join_threads, partition_of
@@ -19,6 +20,7 @@ from tarnworks.streaming.runner import keep_current, read_landed
 POSTS, LIVE_THREADS = "forum_posts", "live_threads"
 
 
+@job
 def follow_forum(
     spark: SparkSession,
     source: str,

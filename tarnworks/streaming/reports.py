@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarnworks.jobs import job
 from tarnworks.models import ChatModel, Converter
 from tarnworks.models.offline import FigureLineReader, PlainPdfText
 from tarnworks.operators.inference import CallPolicy
@@ -20,6 +21,7 @@ from tarnworks.workspace import cut_lineage
 UPLOADS = "report_uploads"
 
 
+@job
 def follow_report_uploads(
     spark: SparkSession,
     source: str,

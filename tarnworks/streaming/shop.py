@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks.concurrency import all_at_once, side_by_side
+from tarnworks.jobs import job
 from tarnworks.operators.joins import keyed_join, narrow_to_batch
 from tarnworks.operators.upserts import add_totals
 from tarnworks.plans.shop import metrics
@@ -30,6 +31,7 @@ BRAND_AND_SESSION = ["brand", "user_session"]
 Refresh = Callable[[Run, DataFrame], None]
 
 
+@job
 def ingest_events(
     spark: SparkSession, landing: str, output: str, every: str | None = None, refresh: Sequence[Refresh] = ()
 ) -> StreamingQuery:
@@ -46,6 +48,7 @@ def ingest_events(
     return keep_current(stream, Store(spark, output), "shop-events", update, every)
 
 
+@job
 def refresh_cycle(spark: SparkSession, landing: str, output: str, every: str | None = None) -> StreamingQuery:
     """One cycle of the shop's schedule: import the new event files and refresh all three dashboard tables."""
     return ingest_events(spark, landing, output, every, (refresh_hourly_tables, refresh_brand_metrics))
@@ -68,29 +71,36 @@ def refresh_hourly_tables(run: Run, new: DataFrame) -> None:
 
 
 def hourly_increments(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """What ``new`` events add to the hourly brand metrics of ``earlier`` ones.
+    """What ``new`` events add to the hourly brand metrics of ``earlier`` ones, as one row per visit.
 
     ``earlier`` needs only the hours and sessions that occur in ``new``. A session's first purchase in an hour
     turns its earlier visits to other brands into orders too.
     """
-    keys = [*HOUR_AND_BRAND, "user_session"]
-    added = metrics.summarize_visits(new)
-    measures = [column for column in added.columns if column not in keys]
-    known = earlier.select(*keys, F.lit(True).alias("known"), is_purchase().alias("had_bought"))
+    visit = [*HOUR_AND_BRAND, "user_session"]
+    history = earlier.select(*visit, F.lit(True).alias("known"), is_purchase().alias("had_bought"))
     visits = (
-        added.unionByName(known, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*(F.sum(name).alias(name) for name in measures), *(F.max(f).alias(f) for f in ("known", "had_bought")))
-        .fillna({"known": False, "had_bought": False, **{name: 0 for name in measures if name != "revenue"}})
+        metrics.summarize_visits(new)
+        .unionByName(history, allowMissingColumns=True)
+        .groupBy(*visit)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("views", "total_sessions", "purchased_products", "revenue")),
+            F.bool_or("known").alias("known"),
+            F.bool_or("had_bought").alias("had_bought"),
+        )
+        .fillna({"views": 0, "total_sessions": 0, "purchased_products": 0, "known": False, "had_bought": False})
     )
     # This window holds one row per brand that a session saw in an hour.
-    session = Window.partitionBy(*HOUR_AND_SESSION)
+    session_hour = Window.partitionBy(*HOUR_AND_SESSION)
     visits = visits.withColumns(
-        {"had_bought": F.max("had_bought").over(session), "buys": F.max("purchased_products").over(session) > 0}
+        {
+            "had_bought": F.bool_or("had_bought").over(session_hour),
+            "buys_now": F.max("purchased_products").over(session_hour) > 0,
+        }
     )
-    is_visit, known, had_bought = F.isnotnull("user_session"), F.col("known"), F.col("had_bought")
-    is_order = is_visit & F.isnotnull("event_hour") & (had_bought | F.col("buys"))
-    return metrics.roll_up_visits(visits, is_visit & ~known, is_order & ~(known & had_bought))
+    is_visit = F.isnotnull("user_session")
+    is_order = is_visit & F.isnotnull("event_hour") & (F.col("had_bought") | F.col("buys_now"))
+    was_order = F.col("known") & F.col("had_bought")
+    return metrics.visit_measures(visits, is_visit & ~F.col("known"), is_order & ~was_order)
 
 
 def refresh_brand_metrics(run: Run, new: DataFrame) -> None:

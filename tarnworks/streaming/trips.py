@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarnworks.jobs import job
 from tarnworks.operators.upserts import upsert
 from tarnworks.plans.trips.tables import TRIP_SCHEMA, read_zones, with_pickup_zone
 from tarnworks.plans.trips.waiting import waiting_minutes
@@ -16,6 +17,7 @@ ZONE_WAITS = "zone_waiting_times"
 ZONE = ["borough", "zone"]
 
 
+@job
 def follow_zone_waits(
     spark: SparkSession, source: str, landing: str, output: str, every: str | None = None
 ) -> StreamingQuery:

@@ -41,14 +41,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 def scratch_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`cut_lineage`, but as Parquet: readers skip columns and partitions, and Spark knows the size."""
-    return counted_scratch_table(rows, partition_by)[0]
+    folder = fresh_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return _read_back(rows, folder)
 
 
-def counted_scratch_table(rows: DataFrame, partition_by: str | None = None) -> tuple[DataFrame, int]:
+def counted_scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """A :func:`scratch_table` and its number of rows."""
     folder = fresh_folder(rows.sparkSession, "table")
-    row_count = write_counted(rows, folder, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns), row_count
+    row_count = write_counted(rows, folder)
+    return _read_back(rows, folder), row_count
 
 
 def write_counted(rows: DataFrame, folder: str, partition_by: str | None = None) -> int:
@@ -56,3 +58,7 @@ def write_counted(rows: DataFrame, folder: str, partition_by: str | None = None)
     written = Observation()
     rows.observe(written, F.count("*").alias("rows")).write.parquet(folder, partitionBy=partition_by)
     return written.get["rows"]
+
+
+def _read_back(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)

@@ -40,3 +40,8 @@ def test_a_job_may_return_nothing(spark, output):
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in find_jobs() if f"`{name}`" not in readme] == []
+
+
+def test_a_stand_in_model_is_never_used_in_silence(spark, small_source, caplog):
+    main(["report_sentiment_counts", "--source", small_source, "--converter", "tarnworks.models.offline:PlainPdfText"])
+    assert "No --model was given" in caplog.text and "No --converter" not in caplog.text

@@ -35,10 +35,10 @@ def word_sets(seed):
 
 
 @pytest.mark.parametrize(
-    "threshold, ranked_words", [("0.6", 200_000), ("0.6", 5), ("0.15", 100), ("0.8", 100), ("1", 100)]
+    "threshold, broadcast_words", [("0.6", 200_000), ("0.6", 5), ("0.15", 100), ("0.8", 100), ("1", 100)]
 )
-def test_jaccard_join_finds_exactly_the_pairs_of_brute_force(spark, monkeypatch, threshold, ranked_words):
-    monkeypatch.setattr(set_similarity, "RANKED_WORDS", ranked_words)
+def test_jaccard_join_finds_exactly_the_pairs_of_brute_force(spark, monkeypatch, threshold, broadcast_words):
+    monkeypatch.setattr("tarnworks.operators.joins.MAX_BROADCAST_KEYS", broadcast_words)
     left, right = word_sets(1), word_sets(2)
     shares = {(i, j): Fraction(len({*a} & {*b}), len({*a, *b})) for i, a in left if a for j, b in right if b}
     expected = [(*pair, float(share)) for pair, share in shares.items() if share >= Fraction(threshold)]

@@ -8,7 +8,7 @@ from tarnworks.models.offline import FigureLineReader, KeywordSentiment, PlainPd
 from tarnworks.operators.inference import CallPolicy
 from tarnworks.plans.reports import statements
 from tarnworks.plans.reports.manifest import BrokenReports, build_report_manifest, describe_files, verify_files
-from tarnworks.plans.reports.sentiment import judge_report_folder
+from tarnworks.plans.reports.sentiment import judge_report_folder, report_sentiment_counts
 from tarnworks.plans.reports.texts import report_texts
 from tarnworks.sources.store import Store
 from tarnworks.streaming.reports import follow_report_uploads
@@ -117,6 +117,8 @@ def test_sentiment_stores_whole_texts_and_failures_apart(spark, lookup, folder,
     judged = {row.quarter: row for row in judge_report_folder(spark, lookup, folder, output, model=model).collect()}
     assert (judged[1].sentiment, judged[2].sentiment) == ("positive", "negative")
     assert judged[1].markdown_text.count("decline") == 4000 and judged[2].markdown_text.endswith("(café \\ bar)")
+    assert len(calls_in(tmp_path / "asked")) == 2
+    assert rows_of(report_sentiment_counts(spark, lookup, output)) == [("negative", 1), ("positive", 1)]
     instructions, content = max((prompt for (prompt,) in calls_in(tmp_path / "asked")), key=lambda p: len(p[1]))
     assert "Acme for 2022, quarter 1" in instructions and content == judged[1].markdown_text[:20_000].strip()
 
@@ -129,6 +131,7 @@ def test_sentiment_stores_whole_texts_and_failures_apart(spark, lookup, folder,
     assert judge_report_folder(spark, lookup, folder, output, model=lambda: unhelpful, policy=hurried).count() == 0
     failures = dict(rows_of(Store(spark, output).read("sentiment_failures")))
     assert [failures[path] for path in SOUND] == ["RateLimited: slow down", "Unexpected reply: bullish"]
+    assert failures["a/2022 Q3 ACME.pdf"] == "ValueError: The file is empty" and set(failures) == {*SOUND, *UNSOUND}
 
 
 def test_upload_stream_handles_each_file_once(spark, lookup, tmp_path, output):

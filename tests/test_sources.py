@@ -5,12 +5,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tarnworks.functions.times import Period
 from tarnworks.sources.csv_files import ingest_csv, read_csv
 from tarnworks.sources.files import fetch_files, list_files
 from tarnworks.sources.inputs import scan
 from tarnworks.sources.namespace import Import, Namespace
 from tarnworks.workspace import fresh_folder, shared_folder
-from tests.support import assert_same_rows, final_plan, rows_of, table, utc
+from tests.support import assert_same_rows, final_plan, rows_of, table, utc, write_tables
 
 
 def test_scan_pushes_bound_filters_and_prunes_columns(spark, source):
@@ -19,6 +20,15 @@ def test_scan_pushes_bound_filters_and_prunes_columns(spark, source):
     assert "GreaterThan(creationdate," in plan and "ReadSchema: struct<id:bigint,creationdate:timestamp>" in plan
 
 
+def test_times_without_a_zone_are_taken_as_utc(spark, tmp_path):
+    moment = utc("2022-11-06T01:30:00.000001")
+    rows, tables = table(spark, [(moment.replace(tzinfo=None),), (None,)], "at timestamp_ntz"), Namespace(spark)
+    tables.replace_tables({"t": rows})
+    just_then = Period("2022-11-06T01:30", "2022-11-06T01:31").contains("at")
+    for source in (write_tables(tmp_path, t=rows), f"catalog:{tables.name}"):
+        assert rows_of(scan(spark, source, "t", where=just_then)) == [(moment,)]
+
+
 def test_query_resolves_bare_names_and_binds_values(spark, output):
     north, south = Namespace(spark, location=f"{output}/north"), Namespace(spark, location=f"{output}/it's south")
     north.replace_tables({"people": table(spark, [("ann",), ("bo",)], "name string")})
