@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A hash table of this many short rows takes a few hundred megabytes.
+# A hash table of this many 64-bit keys takes a few hundred megabytes.
 MAX_BROADCAST_KEYS = 5_000_000
 
 
@@ -34,18 +34,14 @@ def keyed_join(
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
-def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
-    """Mark a join side of one or two numbers per row for broadcast, or beyond ``MAX_BROADCAST_KEYS`` for a shuffle."""
-    return keys.hint("broadcast" if row_count <= MAX_BROADCAST_KEYS else "merge")
-
-
 def narrow_to_batch(history: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
     """The rows of ``history`` whose key, nulls included, occurs in ``batch``; rarely also all rows of another key.
 
     Keys are compared by their 64-bit hashes. If the batch has at most ``MAX_BROADCAST_KEYS`` rows, its hashes are
     broadcast, and the history is filtered where it is read instead of being shuffled.
     """
-    hashes = broadcast_if_small(batch.select(F.xxhash64(*keys).alias("_hash")).distinct(), batch_rows)
+    hashes = batch.select(F.xxhash64(*keys).alias("_hash")).distinct()
+    hashes = hashes.hint("broadcast" if batch_rows <= MAX_BROADCAST_KEYS else "merge")
     return keyed_join(history.withColumn("_hash", F.xxhash64(*keys)), hashes, ["_hash"], "left_semi").drop("_hash")
 
 

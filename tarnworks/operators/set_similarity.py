@@ -10,14 +10,15 @@ remaining pairs inside the join, and the survivors are verified on their whole s
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.functions.numbers import quotient
-from tarnworks.operators.joins import broadcast_if_small, keyed_join
-from tarnworks.workspace import counted_scratch_table, scratch_table
+from tarnworks.functions.numbers import hash_bucket, quotient
+from tarnworks.operators.joins import keyed_join
+from tarnworks.workspace import scratch_table
 
 # Signature width by the size of a pair's smaller set, as (width, smallest size, largest size). Long sets get
 # narrow signatures, because the number of combinations grows with a power of the size.
@@ -34,63 +35,58 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     least = Fraction(threshold).limit_denominator(1_000_000)
     left = left.select(F.lit(True).alias("is_left"), "id", "words")
     right = right.select(F.lit(False).alias("is_left"), "id", "words")
-    # Filtering after the write keeps Spark from working out the words twice.
-    records = scratch_table(left.union(right)).where(F.size("words") > 0)
+    records = scratch_table(left.union(right))
 
     # Records with the same words are searched once, under their smallest id, however many there are.
-    sets = scratch_table(records.groupBy("is_left", "words").agg(F.min("id").alias("set")))
-    pairs = _candidates(_signatures(_rarest_first(sets), least), least)
+    word_sets = scratch_table(records.groupBy("is_left", "words").agg(F.min("id").alias("set")))
+    sets = scratch_table(_encode(word_sets))
+    pairs = _verified(_candidates(_signatures(sets, least), least), sets, least)
 
-    def one_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
-        chosen = rows.where(F.col("is_left") == (side == "left"))
-        return chosen.select(*(F.col(column).alias(f"{side}_{column}") for column in columns))
-
-    for side in ("left", "right"):
-        pairs = keyed_join(pairs, one_side(sets, side, "set", "words"), [f"{side}_set"])
-    shared = F.size(F.array_intersect("left_words", "right_words")).cast("bigint")
-    combined = F.size("left_words") + F.size("right_words") - shared
-    pairs = pairs.where(shared * least.denominator >= combined * least.numerator)
-    pairs = pairs.withColumn("similarity", shared / combined)
     for side in ("left", "right"):
-        pairs = keyed_join(pairs, one_side(records, side, "id", "words"), [f"{side}_words"])
+        members = keyed_join(_side(records, side), _side(word_sets, side), [f"{side}_words"])
+        pairs = keyed_join(pairs, members, [f"{side}_set"])
     return pairs.select("left_id", "right_id", "similarity")
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's word hashes in the global order, as ``tokens``, and its 64-bit ``summary``."""
-    tokens = sets.select("is_left", "set", F.explode("words").alias("word"))
-    tokens = tokens.withColumn("token", F.xxhash64("word"))
-    # Most words occur once. They need no row here, because their null count sorts first.
-    repeated, repeated_count = counted_scratch_table(tokens.groupBy("token").count().where(F.col("count") > 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("token", F.lit(64)).cast("int"))
+def _encode(word_sets: DataFrame) -> DataFrame:
+    """Each set's ``size``, its 64-bit ``summary``, and as ``tokens`` the numbers of its words, rarest first.
+
+    A word that only one side has can't be shared. It gets no token, which spares all signatures that it would be in.
+    """
+    words = word_sets.select("is_left", "set", F.explode("words").alias("word"))
+    meetings = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
+    vocabulary = words.groupBy("word").agg(meetings.alias("meetings")).where(F.col("meetings") > 0)
+    vocabulary = scratch_table(vocabulary.withColumn("token", F.monotonically_increasing_id()))
+
+    rarest_first = F.sort_array(F.collect_list(F.when(F.isnotnull("token"), F.struct("meetings", "token"))))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hash_bucket(["word"], 64))
     return (
-        keyed_join(tokens, broadcast_if_small(repeated, repeated_count), ["token"], "left")
+        keyed_join(words, vocabulary, ["word"], "left")
         .groupBy("is_left", "set")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
-            F.bit_or(bit).alias("summary"),
-        )
+        .agg(F.count("*").alias("size"), F.bit_or(bit).alias("summary"), rarest_first["token"].alias("tokens"))
     )
 
 
 def _signatures(sets: DataFrame, least: Fraction) -> DataFrame:
     """One row per set, signature and role. A set that is its pair's smaller one gets by with a shorter prefix."""
-    size = F.size("tokens")
-    overlap_as_smaller = _ceiling(size, 2 * least / (1 + least))
+    size, token_count = F.col("size"), F.size("tokens")
+    share_of_smaller = 2 * least / (1 + least)
+    overlap_as_smaller = _ceiling(size, share_of_smaller)
     smallest_partner = overlap_as_larger = _ceiling(size, least)
 
     def role(is_smaller: bool, width: int, overlap: Column) -> Column:
-        prefix = F.least(size, size - overlap + width)
+        prefix = F.least(token_count, token_count - overlap + width)
         return F.struct(F.lit(is_smaller).alias("is_smaller"), F.lit(width).alias("width"), prefix.alias("prefix"))
 
     roles = []
     for widest, smallest, largest in WIDTHS:
         # A signature can't be wider than the overlap that its pairs are sure to have.
-        width = min(widest, -(-2 * least * smallest // (1 + least)))
+        width = min(widest, math.ceil(share_of_smaller * smallest))
         roles.append(F.when(size.between(smallest, largest), role(True, width, overlap_as_smaller)))
         roles.append(F.when((size >= smallest) & (smallest_partner <= largest), role(False, width, overlap_as_larger)))
 
-    signed = sets.select("*", size.alias("size"), F.inline(F.array_distinct(F.array_compact(F.array(*roles)))))
+    signed = sets.select("*", F.inline(F.array_distinct(F.array(*roles)))).where(F.col("prefix") >= F.col("width"))
+    # Signatures start from which side is the smaller, so that only opposite roles meet.
     signed = signed.withColumns({"place": F.lit(0), "signature": F.xxhash64(F.col("is_smaller") == F.col("is_left"))})
     # Each step extends the signatures by one later word of the prefix, leaving room for those still to come.
     for step in range(1, max(width for width, _, _ in WIDTHS) + 1):
@@ -103,21 +99,36 @@ def _signatures(sets: DataFrame, least: Fraction) -> DataFrame:
 
 def _candidates(signatures: DataFrame, least: Fraction) -> DataFrame:
     """The distinct (``left_set``, ``right_set``) that share a signature and whose summaries allow a match."""
-    left, right = signatures.where("is_left").alias("l"), signatures.where("NOT is_left").alias("r")
-    sizes = F.col("l.size") + F.col("r.size")
+    left_size, right_size = F.col("left_size"), F.col("right_size")
     # Each differing bit stands for at least one word that only one of the sets has.
-    unshared = F.bit_count(F.col("l.summary").bitwiseXOR(F.col("r.summary")))
-    unshared = F.greatest(unshared, F.abs(F.col("l.size") - F.col("r.size"))).cast("bigint")
+    differing_bits = F.bit_count(F.col("left_summary").bitwiseXOR(F.col("right_summary")))
+    unshared = F.greatest(differing_bits, F.abs(left_size - right_size))
     most_unshared = (1 - least) / (1 + least)
     may_match = [
-        F.col("l.signature") == F.col("r.signature"),
-        unshared * most_unshared.denominator <= sizes.cast("bigint") * most_unshared.numerator,
-        F.when(F.col("l.is_smaller"), F.col("l.size") <= F.col("r.size")).otherwise(F.col("l.size") > F.col("r.size")),
+        F.col("left_signature") == F.col("right_signature"),
+        unshared * most_unshared.denominator <= (left_size + right_size) * most_unshared.numerator,
+        F.when(F.col("left_is_smaller"), left_size <= right_size).otherwise(left_size > right_size),
     ]
     # Spark's size estimate ignores how signatures multiply rows, so it must not choose a broadcast from that.
-    pairs = left.join(right.hint("merge"), may_match)
-    return pairs.select(F.col("l.set").alias("left_set"), F.col("r.set").alias("right_set")).distinct()
+    pairs = _side(signatures, "left").join(_side(signatures, "right").hint("merge"), may_match)
+    return pairs.select("left_set", "right_set").distinct()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The candidate pairs that reach the threshold, with their ``similarity``. The test is in whole numbers."""
+    for side in ("left", "right"):
+        pairs = keyed_join(pairs, _side(sets, side), [f"{side}_set"])
+    shared = F.size(F.array_intersect("left_tokens", "right_tokens")).cast("bigint")
+    sizes = F.col("left_size") + F.col("right_size")
+    similar = pairs.where(shared >= _ceiling(sizes, least / (1 + least)))
+    return similar.select("left_set", "right_set", (shared / (sizes - shared)).alias("similarity"))
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    """The ``left`` or ``right`` rows, with that word in front of each column's name."""
+    renamed = (F.col(column).alias(f"{side}_{column}") for column in rows.columns if column != "is_left")
+    return rows.where(F.col("is_left") == (side == "left")).select(*renamed)
 
 
 def _ceiling(size: Column, share: Fraction) -> Column:
-    return quotient(size.cast("bigint") * share.numerator + share.denominator - 1, share.denominator).cast("int")
+    return quotient(size * share.numerator + share.denominator - 1, share.denominator).cast("int")

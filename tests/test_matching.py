@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnworks.models.offline import ErraticMatcher, WordOverlapMatcher
-from tarnworks.operators import set_similarity
 from tarnworks.operators.components import connected_components
+from tarnworks.operators.set_similarity import jaccard_join
 from tarnworks.plans.products import matching
 from tarnworks.plans.products.catalogs import balanced_pair_sample, load_product_csvs, read_products
 from tarnworks.plans.products.classifier import MODEL, compare_pairs, product_match_classifier, score_pairs
@@ -31,20 +31,21 @@ def word_sets(seed):
             kept = draw.sample(original, draw.randint((size + 1) // 2, size))
             added = draw.sample(range(150), draw.randint(0, size // 4 + 1))
             sets.append(sorted({f"w{word}" for word in kept + added}))
+            sets.append(sorted([*sets[-1], f"only on side {seed}"]))
     return list(enumerate(sets))
 
 
 @pytest.mark.parametrize(
-    "threshold, broadcast_words", [("0.6", 200_000), ("0.6", 5), ("0.15", 100), ("0.8", 100), ("1", 100)]
+    "threshold, broadcast_limit", [("0.6", "10m"), ("0.6", "-1"), ("0.15", "10m"), ("0.8", "10m"), ("1", "10m")]
 )
-def test_jaccard_join_finds_exactly_the_pairs_of_brute_force(spark, monkeypatch, threshold, broadcast_words):
-    monkeypatch.setattr("tarnworks.operators.joins.MAX_BROADCAST_KEYS", broadcast_words)
+def test_jaccard_join_finds_exactly_the_pairs_of_brute_force(spark, threshold, broadcast_limit):
     left, right = word_sets(1), word_sets(2)
     shares = {(i, j): Fraction(len({*a} & {*b}), len({*a, *b})) for i, a in left if a for j, b in right if b}
     expected = [(*pair, float(share)) for pair, share in shares.items() if share >= Fraction(threshold)]
     assert Fraction(threshold) in shares.values()
     sides = (table(spark, rows, "id bigint, words array<string>") for rows in (left, right))
-    assert_same_rows(set_similarity.jaccard_join(*sides, float(threshold)), expected)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_same_rows(jaccard_join(*sides, float(threshold)), expected)
 
 
 @pytest.mark.parametrize("links_per_merge", [1, 50])
