@@ -14,7 +14,7 @@ _CRC32 = f"""
 """
 
 
-def _embedded(rows: str, text: str) -> str:
+def embedded(rows: str, text: str) -> str:
     """The rows of a query with the ``embedding`` of one of their columns."""
     return f"""
         WITH texts AS MATERIALIZED (SELECT *, row_number() OVER () AS text_number FROM ({rows})),
@@ -44,19 +44,6 @@ QUESTION_PRIMARY_TAGS = f"""
     FROM ({THREADS})
 """
 
-LATEST_ANSWER_INDEX = _embedded(
-    """
-    SELECT q.id::VARCHAR AS id, a.id AS answer_id, left(q.title || ' ' || q.body || ' ' || a.body, 600) AS chunk_text
-    FROM qa_questions AS q JOIN qa_answers AS a ON a.parentid = q.id
-    WHERE chunk_text IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY q.id
-        ORDER BY coalesce(a.creationdate < TIMESTAMPTZ '2016-12-01 00:00:00+00', false), a.id DESC
-    ) = 1
-    """,
-    "chunk_text",
-)
-
 _PASSAGES = f"""
     SELECT question_id, left(coalesce(question_text, 'None') || ' ' || coalesce(answer_text, 'None'), 600) AS chunk_text
     FROM ({THREADS})
@@ -75,7 +62,7 @@ def nearest_passages(k: int) -> str:
                question_id, score, chunk_text
         FROM (
             SELECT query_id, question_id, chunk_text, round(list_inner_product(q.embedding, p.embedding), 6) AS score
-            FROM ({_embedded(_OPEN_QUESTIONS, "title")}) AS q, ({_embedded(_PASSAGES, "chunk_text")}) AS p
+            FROM ({embedded(_OPEN_QUESTIONS, "title")}) AS q, ({embedded(_PASSAGES, "chunk_text")}) AS p
         )
         QUALIFY rank <= {k}
     """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.text import join_and_truncate, or_none, text_before
-from tarnworks.functions.times import instant
+from tarnworks.functions.times import Period
 from tarnworks.jobs import job
 from tarnworks.models import PASSAGE, EmbeddingModel
 from tarnworks.models.offline import HashedWordEmbedder
@@ -23,7 +23,7 @@ from tarnworks.workspace import scratch_table
 # The embedding model's input limit. Pass ``characters=None`` for a model that takes whole texts.
 PASSAGE_CHARACTERS = 600
 
-PASSAGE_INDEX = "passage_index"
+PASSAGE_INDEX, ANSWER_INDEX = "passage_index", "answer_index"
 
 
 def embed_passages(
@@ -75,7 +75,11 @@ def qa_embedding_index(
 
 
 def latest_answer_records(
-    questions: DataFrame, answers: DataFrame, model: EmbeddingModel, characters: int | None = PASSAGE_CHARACTERS
+    questions: DataFrame,
+    answers: DataFrame,
+    model: EmbeddingModel,
+    policy: CallPolicy = CallPolicy(),
+    characters: int | None = PASSAGE_CHARACTERS,
 ) -> DataFrame:
     """One index record per question, from its answer with the greatest id. Only the winners are embedded."""
     replies = answers.where(F.isnotnull("body")).select(
@@ -85,26 +89,34 @@ def latest_answer_records(
     winners = latest_per_key(replies, ["id"], [F.desc("answer_id")]).join(complete_questions, "id")
     text = join_and_truncate("title", "body", "answer", limit=characters)
     records = winners.select(F.col("id").cast("string"), "answer_id", text.alias("chunk_text"))
-    return embed(records, "chunk_text", model, PASSAGE).withColumnRenamed("vector", "embedding")
+    return embed(records, "chunk_text", model, PASSAGE, policy).withColumnRenamed("vector", "embedding")
+
+
+def merge_answers(
+    store: Store,
+    questions: DataFrame,
+    answers: DataFrame,
+    model: EmbeddingModel = HashedWordEmbedder,
+    policy: CallPolicy = CallPolicy(),
+) -> DataFrame:
+    """Merge a load of answers into the index of each question's latest answer, and return the index afterwards.
+
+    The load's records replace those of earlier loads, and other records stay. Repeating a load changes nothing.
+    """
+    with store.run() as run:
+        upsert_records(run, ANSWER_INDEX, latest_answer_records(questions, answers, model, policy))
+    return store.read(ANSWER_INDEX).drop("part")
 
 
 @job
-def qa_index_upsert(
+def update_answer_index(
     spark: SparkSession,
     source: str,
-    output: str | None = None,
+    output: str,
+    period: Period | None = None,
     model: EmbeddingModel = HashedWordEmbedder,
-    backfill_until: str | datetime = "2016-12-01T00:00:00Z",
-    repeats: int = 2,
+    policy: CallPolicy = CallPolicy(),
 ) -> DataFrame:
-    """Keep an index of each question's latest answer: backfill the older answers, then merge in all others.
-
-    The second load is applied ``repeats`` times, as a retrying scheduler would; that changes nothing.
-    """
-    store, table = Store(spark, output), "answer_index"
-    questions, answers = scan(spark, source, "qa_questions"), scan(spark, source, "qa_answers")
-    older = (F.col("creationdate") < F.lit(instant(backfill_until))).eqNullSafe(True)
-    for load in [older] + [~older] * repeats:
-        with store.run() as run:
-            upsert_records(run, table, latest_answer_records(questions, answers.where(load), model))
-    return store.read(table).drop("part")
+    """Merge the answers created in a period, or all of them, into the index of each question's latest answer."""
+    answers = scan(spark, source, "qa_answers", where=period.contains("creationdate") if period else None)
+    return merge_answers(Store(spark, output), scan(spark, source, "qa_questions"), answers, model, policy)

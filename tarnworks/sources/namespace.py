@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -18,6 +19,8 @@ from tarnworks.sources import filesystem
 from tarnworks.sources.tables import SchemaMismatch, empty_table, require_same_columns
 from tarnworks.workspace import fresh_folder
 
+_switching_namespace = threading.Lock()
+
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
@@ -27,13 +30,14 @@ def query_in(
     spark: SparkSession, namespace: str, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Run Spark SQL with the session's current namespace switched while the statement is resolved."""
-    catalog, database = spark.catalog.currentCatalog(), spark.catalog.currentDatabase()
-    spark.sql("USE IDENTIFIER(:namespace)", args={"namespace": namespace})
-    try:
-        return spark.sql(statement, args=dict(parameters or {}))
-    finally:
-        spark.catalog.setCurrentCatalog(catalog)
-        spark.catalog.setCurrentDatabase(database)
+    with _switching_namespace:
+        catalog, database = spark.catalog.currentCatalog(), spark.catalog.currentDatabase()
+        spark.sql("USE IDENTIFIER(:namespace)", args={"namespace": namespace})
+        try:
+            return spark.sql(statement, args=dict(parameters or {}))
+        finally:
+            spark.catalog.setCurrentCatalog(catalog)
+            spark.catalog.setCurrentDatabase(database)
 
 
 @dataclass(frozen=True)

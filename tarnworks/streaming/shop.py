@@ -109,11 +109,12 @@ def refresh_brand_metrics(run: Run, new: DataFrame) -> None:
     if _covers_stored_events(store, BRAND_TOTALS):
         buyers = _buyers(new)
         known = narrow_to_batch(store.read(BRAND_BUYERS), buyers, BRAND_AND_SESSION, run.rows_written(EVENTS))
-        first_time = run.append(BRAND_BUYERS, keyed_join(buyers, known, BRAND_AND_SESSION, "left_anti", True))
-        increments = metrics.brand_totals(new.withColumn("user_session", F.lit(None).cast("string"))).unionByName(
-            first_time.select("brand", F.lit(1).alias("sessions")), allowMissingColumns=True
-        )
-        totals = add_totals(run, BRAND_TOTALS, increments, ["brand"])
+        unknown = keyed_join(buyers, known, BRAND_AND_SESSION, "left_anti", nulls_match=True)
+        first_time = run.append(BRAND_BUYERS, unknown)
+        # Products and takings simply add up, but a session counts only the first time that it buys a brand.
+        sales = metrics.brand_totals(new).withColumn("sessions", F.lit(0).cast("bigint"))
+        sessions = first_time.select("brand", F.lit(1).alias("sessions"))
+        totals = add_totals(run, BRAND_TOTALS, sales.unionByName(sessions, allowMissingColumns=True), ["brand"])
     else:
         events = _all_events(run.store, new)
         run.replace(BRAND_BUYERS, _buyers(events))

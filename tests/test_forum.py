@@ -7,15 +7,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tarnworks.functions.times import Period
 from tarnworks.models import QUERY
 from tarnworks.models.offline import HashedWordEmbedder
 from tarnworks.plans.forum import definitions, topics
 from tarnworks.plans.forum.assistant import answer_questions, qa_answer_with_context
-from tarnworks.plans.forum.index import PASSAGE_INDEX, qa_embedding_index
-from tarnworks.plans.forum.threads import join_threads, load_forum_csvs, qa_big_table
+from tarnworks.plans.forum.index import PASSAGE_INDEX, qa_embedding_index, update_answer_index
+from tarnworks.plans.forum.threads import ANSWER_SCHEMA, QUESTION_SCHEMA, join_threads, load_forum_csvs, qa_big_table
 from tarnworks.sources.store import Store
 from tests.fakes import calls_in, recorded, write_folder
-from tests.support import assert_same_rows, rows_of, run_sql, table, utc
+from tests.support import assert_same_rows, rows_of, run_sql, table, utc, write_tables
 
 
 def embedding(text):
@@ -75,6 +76,24 @@ def test_index_holds_every_passage_and_a_rerun_adds_none(spark, any_source, outp
     assert places.shape == (len(expected), 2) and places.mean(axis=0) == pytest.approx([0, 0], abs=1e-9)
 
 
+def test_a_later_load_replaces_its_records_and_leaves_other_partitions(spark, tmp_path, output):
+    far, november, december = 10**6, utc("2016-11-05"), utc("2016-12-05")
+    questions = [(1, "t", "b", None), (far, "t", "b", None), (3, None, "b", None)]
+    answers = [(7, 1, "a", november), (8, 1, "b", november), (9, far, "c", november)]
+    answers += [(2, 1, "d", december), (4, 1, None, december), (5, 3, "e", december), (6, 404, "f", december)]
+    source = write_tables(
+        tmp_path, qa_questions=table(spark, questions, QUESTION_SCHEMA), qa_answers=table(spark, answers, ANSWER_SCHEMA)
+    )
+    index = update_answer_index(spark, source, output, Period("2016-11-01", "2016-12-01"))
+    assert_same_rows(index.select("id", "answer_id"), [("1", 8), (str(far), 9)])
+    for _ in range(2):
+        index = update_answer_index(spark, source, output, Period("2016-12-01", "2017-01-01"))
+        records = [("1", 2, "t b d"), (str(far), 9, "t b c")]
+        assert_same_rows(index, [(*record, embedding(record[2]).tolist()) for record in records])
+        run = Store(spark, output).resolve()
+        assert run.metrics == {"records_upserted": 1} and run.writes[0].partitions == ["part=0"]
+
+
 def test_assistant_answers_from_the_stored_index(spark, any_source, tmp_path, output):
     qa_embedding_index(spark, any_source, output)
     model = recorded(HashedWordEmbedder, tmp_path / "embedded")
