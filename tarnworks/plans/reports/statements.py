@@ -44,7 +44,8 @@ def request_statements(texts: DataFrame, model: ChatModel, policy: CallPolicy =
 
 def parse_replies(asked: DataFrame) -> DataFrame:
     """Add ``statements`` from each JSON ``reply``. A reply with any missing or mistyped field becomes an ``error``."""
-    unfenced = F.regexp_replace("reply", CODE_FENCE, "")
+    reply = F.col("reply")
+    unfenced = F.when(reply.contains("```"), F.regexp_replace(reply, CODE_FENCE, "")).otherwise(reply)
     parsed = asked.withColumn("statements", F.from_json(unfenced, REPLY_SCHEMA)["statements"])
     complete = F.forall("statements", lambda record: F.least(*(F.isnotnull(record[name]) for name in RECORD_FIELDS)))
     malformed = F.when(~complete.eqNullSafe(True), "Malformed reply")
