@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Collection, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,8 @@ from tarnworks.session import build_session
 
 logger = logging.getLogger(__name__)
 
+JOB_PACKAGES = (plans, streaming)
+
 # How an option's text is read, by the type of its parameter, and how the help shows it.
 OPTION_TYPES = {
     "str": (str, "TEXT"),
@@ -52,18 +55,20 @@ SHARED_HELP = {
 }
 
 
-def find_jobs() -> dict[str, Callable]:
-    """All jobs by name, subject by subject."""
-    for package in (plans, streaming):
+def find_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Callable]:
+    """The jobs of ``packages`` by name, subject by subject."""
+    jobs = {}
+    for package in packages:
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             import_module(module.name)
-    return {job.__name__: job for job in sorted(JOBS.values(), key=lambda job: job.__module__)}
+            jobs |= {name: job for name, job in JOBS.items() if job.__module__ == module.name}
+    return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tarnworks", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.split("\n")[0].replace("%", "%%"), description=description)
         command.set_defaults(job=job)
@@ -73,8 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES) -> None:
+    options = vars(build_parser(packages).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tarnworks").setLevel(logging.INFO)

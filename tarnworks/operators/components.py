@@ -36,6 +36,14 @@ def connected_components(links: DataFrame, links_per_merge: int = LINKS_PER_MERG
         edges = _small_star(cut_lineage(_large_star(edges)))
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Link nodes ``a[i]`` and ``b[i]`` inside a task. ``root`` holds the smallest node of each node's component."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root[:] = root[root]
+
+
 def _pointing_down(links: DataFrame) -> DataFrame:
     """The distinct links, each from its larger end, ``node``, to its smaller end, ``root``."""
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
@@ -84,9 +92,6 @@ def _stars(edges: pa.Table) -> pa.Table:
     nodes = pc.unique(pa.chunked_array(edges["node"].chunks + edges["root"].chunks)).sort()
     a, b = (pc.index_in(end, nodes).to_numpy() for end in edges.columns)
     root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    merge_roots(root, a, b)
     members = np.flatnonzero(root != np.arange(len(nodes)))
     return pa.table({"node": nodes.take(members), "root": nodes.take(root[members])})

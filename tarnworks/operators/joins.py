@@ -6,13 +6,33 @@ splits the partitions of hot keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnworks.operators.profiling import SizeMeter
+from tarnworks.workspace import scratch_table
+
 # A hash table of this many 64-bit keys takes a few hundred megabytes.
 MAX_BROADCAST_KEYS = 5_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+HASH_TABLE_BYTES_PER_ROW = 48
+
+
+def sized_for_join(lookup: DataFrame) -> DataFrame:
+    """Compute and measure ``lookup`` once. Joins broadcast it up to ``MAX_BROADCAST_BYTES``, and shuffle it beyond.
+
+    This spares a wide table the shuffle when Spark can't tell from the plan that the other side is small.
+    """
+    meter = SizeMeter(lookup)
+    stored = scratch_table(meter.rows)
+    return stored.hint("broadcast" if fits_broadcast(meter.reading()) else "merge")
+
+
+def fits_broadcast(size: Mapping[str, int]) -> bool:
+    """Whether a table with this reading of a ``SizeMeter`` may be sent to every executor."""
+    return size["logical_bytes"] + HASH_TABLE_BYTES_PER_ROW * size["row_count"] <= MAX_BROADCAST_BYTES
 
 
 def keyed_join(
