@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -39,10 +43,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Like :func:`cut_lineage`, but as Parquet: readers skip columns and partitions, and Spark knows the size."""
+def scratch_table(rows: DataFrame, partition_by: str | None = None, release_shuffles: bool = False) -> DataFrame:
+    """Like :func:`cut_lineage`, but as Parquet: readers skip columns and partitions, and Spark knows the size.
+
+    With ``release_shuffles``, Spark drops this write's shuffle files when it ends instead of at some later garbage
+    collection, so a chain of such steps needs disk for only its largest one.
+    """
     folder = fresh_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    with _setting(rows.sparkSession, SHUFFLE_CLEANUP, "true") if release_shuffles else nullcontext():
+        rows.write.parquet(folder, partitionBy=partition_by)
     return _read_back(rows, folder)
 
 
@@ -60,5 +69,15 @@ def write_counted(rows: DataFrame, folder: str, partition_by: str | None = None)
     return written.get["rows"]
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _read_back(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
