@@ -2,81 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import inspect
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tarnworks.operators.joins import keyed_join
 from tarnworks.session import ship_package
-from tarnworks.workspace import scratch_table
 
-# Takes an Arrow table. Returns any number of rows as an Arrow table, a pandas frame or a list of dicts.
-TableFunction = Callable[[pa.Table], pa.Table | pd.DataFrame | list[dict]]
+Rows = pa.Table | pa.RecordBatch | pd.DataFrame | list[dict]
 
-MAX_GROUP_ROWS = 5_000_000
-
-
-class GroupTooLarge(RuntimeError):
-    """A group has more rows than one task should hold."""
+# A plain function takes an Arrow table and returns any number of rows. A generator function takes an iterator of
+# Arrow tables and yields rows, so it can work through more than fits in memory.
+TableFunction = Callable[[pa.Table], Rows] | Callable[[Iterator[pa.Table]], Iterator[Rows]]
 
 
 def apply_to_batches(rows: DataFrame, function: TableFunction, schema: str) -> DataFrame:
     """Run ``function`` on batches of rows, for work that needs no other rows. Nothing is shuffled."""
-    call = _declared(rows, function, schema)
+    results = function if inspect.isgeneratorfunction(function) else lambda tables: map(function, tables)
+    return rows.mapInArrow(_declared(rows, results, schema), schema)
 
-    def run(batches):
-        for batch in batches:
-            yield from call(pa.Table.from_batches([batch])).to_batches()
 
-    return rows.mapInArrow(run, schema)
+def apply_to_groups(rows: DataFrame, keys: Sequence[str], function: TableFunction, schema: str) -> DataFrame:
+    """Run ``function`` exactly once on each whole group, whatever its size. Null keys form groups too.
 
+    A plain function needs memory for its group. A generator function gets the group piece by piece from Spark's
+    sort, which spills to disk.
+    """
+    results = function if inspect.isgeneratorfunction(function) else lambda tables: [function(pa.concat_tables(tables))]
+    return rows.groupBy(*keys).applyInArrow(_declared(rows, results, schema), schema)
 
-def apply_to_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    function: TableFunction,
-    schema: str,
-    max_group_rows: int | None = MAX_GROUP_ROWS,
-    oversized: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Run ``function`` exactly once on each whole group. Null keys form groups too.
 
-    A group has to fit in one task's memory, so sizes are checked first, unless ``max_group_rows`` is ``None``.
-    The rows of larger groups go to ``oversized``, the same work written with DataFrames. Without it they raise
-    :class:`GroupTooLarge` before any task can run out of memory.
-    """
-    call = _declared(rows, function, schema)
-    if max_group_rows is not None:
-        large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_group_rows)
-        example = large.first()
-        if example is not None:
-            if oversized is None:
-                raise GroupTooLarge(f"{example.asDict()} exceeds {max_group_rows} rows")
-            large = scratch_table(large.select(*keys))
-            fitting = keyed_join(rows, large, keys, "left_anti", nulls_match=True)
-            rest = keyed_join(rows, large, keys, "left_semi", nulls_match=True)
-            return fitting.groupBy(*keys).applyInArrow(call, schema).unionByName(oversized(rest))
-    return rows.groupBy(*keys).applyInArrow(call, schema)
-
-
-def _declared(rows: DataFrame, function: TableFunction, schema: str) -> Callable[[pa.Table], pa.Table]:
-    """``function`` with its result brought into the declared columns and types."""
+def _declared(rows: DataFrame, results: Callable, schema: str) -> Callable:
+    """``results`` as a function of Arrow batches, with its rows brought into the declared columns and types."""
     ship_package(rows.sparkSession)
     declared = to_arrow_schema(StructType.fromDDL(schema))
 
-    def call(table: pa.Table) -> pa.Table:
-        result = function(table)
-        if len(result) == 0:
-            return declared.empty_table()
-        if isinstance(result, pd.DataFrame):
-            return pa.Table.from_pandas(result, declared, preserve_index=False)
-        if isinstance(result, list):
-            return pa.Table.from_pylist(result, declared)
-        return result if result.schema == declared else result.select(declared.names).cast(declared)
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in filter(len, results(pa.Table.from_batches([batch]) for batch in batches)):
+            yield from _conformed(result, declared).to_batches()
 
     return call
+
+
+def _conformed(result: Rows, declared: pa.Schema) -> pa.Table:
+    if isinstance(result, pd.DataFrame):
+        return pa.Table.from_pandas(result, declared, preserve_index=False)
+    if isinstance(result, list):
+        return pa.Table.from_pylist(result, declared)
+    table = pa.Table.from_batches([result]) if isinstance(result, pa.RecordBatch) else result
+    return table if table.schema == declared else table.select(declared.names).cast(declared)

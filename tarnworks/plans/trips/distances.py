@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.times import Period, instant
 from tarnworks.jobs import job
-from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.ordering import exact_median
 from tarnworks.operators.profiling import SizeMeter
-from tarnworks.operators.table_functions import MAX_GROUP_ROWS, TableFunction, apply_to_batches, apply_to_groups
+from tarnworks.operators.table_functions import TableFunction, apply_to_batches, apply_to_groups
 from tarnworks.plans.trips.tables import RIDE_COLUMNS, read_trips, read_zones, with_pickup_zone
 from tarnworks.sources.store import Store
 
@@ -96,16 +95,13 @@ def zone_table_function(
     function: TableFunction = log_miles_and_median,
     schema: str = f"{LOG_MILES_SCHEMA}, group_median double",
     columns: Sequence[str] = DISTANCE_COLUMNS,
-    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Run a table function on the trips of each pickup zone and month, by default to add their median distance.
 
-    ``function`` gets the ``columns`` of one whole group and returns rows of ``schema``. A group above
-    ``max_group_rows`` raises, except with the default function, whose work the distributed median then does.
+    ``function`` gets the ``columns`` of one whole group and returns rows of ``schema``. A generator function
+    gets the group as a stream of tables, for zones whose month doesn't fit in memory.
     """
-    oversized = _join_group_medians if function is log_miles_and_median else None
-    trips = read_trips(spark, source, columns=columns)
-    return apply_to_groups(trips, ZONE_MONTH, function, schema, max_group_rows, oversized)
+    return apply_to_groups(read_trips(spark, source, columns=columns), ZONE_MONTH, function, schema)
 
 
 @job
@@ -118,9 +114,3 @@ def trip_batch_function(
 ) -> DataFrame:
     """Run a table function on batches of trips, without groups, by default to add the log distance."""
     return apply_to_batches(read_trips(spark, source, columns=columns), function, schema)
-
-
-def _join_group_medians(trips: DataFrame) -> DataFrame:
-    kept = with_log_miles(trips).drop("trip_miles")
-    medians = exact_median(kept, ZONE_MONTH, "log_trip_miles").withColumnRenamed("log_trip_miles", "group_median")
-    return keyed_join(kept, medians, ZONE_MONTH, nulls_match=True)
