@@ -1,15 +1,22 @@
-"""Changing some rows of a stored table by key. Only the partitions that the changes touch are rewritten."""
+"""Changing some rows of a stored table by key, at a cost that follows the change and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnworks.functions.numbers import hash_bucket
 from tarnworks.operators.joins import keyed_join
-from tarnworks.sources.store import Run, in_few_files
-from tarnworks.workspace import cut_lineage
+from tarnworks.sources.store import Run, Store, in_few_files
+from tarnworks.workspace import counted_scratch_table, cut_lineage
+
+ROWS_PER_PARTITION_SETTING = "spark.tarnworks.rowsPerKeyedPartition"
+ROWS_PER_PARTITION = 250_000
+# The partition column's name ends in the number of partitions.
+PARTITION_PREFIX = "_part_of_"
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -18,43 +25,103 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def upsert(run: Run, table: str, records: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> int:
-    """Stage ``records`` in place of the stored rows with the same keys, and return how many there are.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table in hash partitions of bounded size, of which a change reads and rewrites only those it touches.
 
-    The table is created if it is missing. Null keys match. A row's partition must follow from its key.
-    """
-    if not run.store.exists(table):
-        _rewrite(run, table, records, partition_by)
-        return run.rows_written(table)
-    records = cut_lineage(records)
-    partition = F.col(partition_by).cast("string") if partition_by else F.lit(None)
-    counts = dict(records.groupBy(partition).count().collect())
-    stored = run.store.read_or_empty(table, records.schema, partitions=counts)
-    kept = keyed_join(stored, records.select(*keys).distinct(), keys, "left_anti", nulls_match=True)
-    _rewrite(run, table, kept.unionByName(records), partition_by)
-    return sum(counts.values())
-
-
-def add_totals(
-    run: Run,
-    table: str,
-    increments: DataFrame,
-    keys: Sequence[str],
-    partition_by: str | None = None,
-    partitions: Collection[str | None] | None = None,
-) -> DataFrame:
-    """Stage the sums of the stored totals and ``increments``, key by key, and return what was rewritten.
-
-    Every column but the keys and the partition is summed, and stays null while all its terms are null. If
-    ``partitions`` lists all values, as text, in which increments fall, the other partitions are left alone.
+    The number of partitions doubles, with one full rewrite, whenever the table has outgrown it. A missing table is
+    created, and null keys match. ``locality`` is an SQL expression over the ``keys``: rows that agree in it share a
+    partition, which suits changes that come in neighboring ids or hours.
     """
-    groups = [*keys, partition_by] if partition_by else list(keys)
-    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in increments.schema if f.name not in groups]
-    terms = run.store.read_or_empty(table, increments.schema, partitions).unionByName(increments)
-    return _rewrite(run, table, terms.groupBy(*groups).agg(*sums).select(*increments.columns), partition_by)
+
+    name: str
+    keys: Sequence[str]
+    locality: str | None = None
+
+    def around(self, store: Store, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions of ``rows``, which have the table's columns."""
+        partitions = self._partitions(store)
+        return self._read(store, rows, self._touched(rows, partitions) if partitions > 1 else None)
+
+    def replace(self, run: Run, rows: DataFrame, expected_rows: int = 0) -> None:
+        """Stage ``rows`` as the whole table. If they are many more than expected, they are dealt out once more."""
+        partitions = _partitions_for(run, expected_rows)
+        staged = run.replace(self.name, *self._laid_out(rows, partitions))
+        if partitions == 1 and _partitions_for(run, run.rows_written(self.name)) > 1:
+            self.replace(run, staged, run.rows_written(self.name))
+
+    def append(self, run: Run, rows: DataFrame) -> None:
+        """Stage ``rows`` beside the stored ones, whatever their keys."""
+        if not run.store.exists(self.name) or self._outgrown(run):
+            self.replace(run, self._read(run.store, rows, None).unionByName(rows), self._rows(run.store))
+        else:
+            run.append(self.name, *self._laid_out(rows, self._partitions(run.store)))
+
+    def upsert(self, run: Run, records: DataFrame, removed: DataFrame | None = None) -> int:
+        """Stage ``records`` in place of the stored rows with their keys, and return how many there are.
+
+        The stored rows with the keys in ``removed`` go too.
+        """
+        records, count = counted_scratch_table(records)
+        keys = records.select(*self.keys)
+        keys = keys if removed is None else keys.union(removed.select(*self.keys))
+
+        def revised(stored: DataFrame) -> DataFrame:
+            return keyed_join(stored, keys.distinct(), self.keys, "left_anti", nulls_match=True).unionByName(records)
+
+        self._revise(run, records, keys, revised)
+        return count
+
+    def add_totals(self, run: Run, increments: DataFrame) -> None:
+        """Stage the sums of the stored totals and ``increments``, key by key.
+
+        Every other column is summed, and stays null while all its terms are null.
+        """
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in increments.schema if f.name not in self.keys]
+        if self._partitions(run.store) > 1:
+            increments = cut_lineage(increments)
+
+        def revised(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(increments).groupBy(*self.keys).agg(*sums).select(*increments.columns)
+
+        self._revise(run, increments, increments, revised)
+
+    def _revise(self, run: Run, like: DataFrame, keys: DataFrame, revised: Callable[[DataFrame], DataFrame]) -> None:
+        partitions = self._partitions(run.store)
+        if partitions == 1 or self._outgrown(run):
+            self.replace(run, revised(self._read(run.store, like, None)), self._rows(run.store))
+        else:
+            touched = self._touched(keys, partitions)
+            rows = revised(self._read(run.store, like, touched))
+            run.replace_partitions(self.name, *self._laid_out(rows, partitions), emptied=touched)
+
+    def _read(self, store: Store, like: DataFrame, touched: list[int] | None) -> DataFrame:
+        return store.read_or_empty(self.name, like.schema, None if touched is None else set(map(str, touched)))
+
+    def _partitions(self, store: Store) -> int:
+        column = next((write.partition_by for write in store.live_writes(self.name)), None) or ""
+        return int(column.removeprefix(PARTITION_PREFIX)) if column.startswith(PARTITION_PREFIX) else 1
+
+    def _rows(self, store: Store) -> int:
+        return sum(write.rows for write in store.live_writes(self.name))
+
+    def _outgrown(self, run: Run) -> bool:
+        return _partitions_for(run, self._rows(run.store)) > self._partitions(run.store)
+
+    def _partition(self, partitions: int) -> Column:
+        return hash_bucket([F.expr(self.locality)] if self.locality else self.keys, partitions)
+
+    def _touched(self, rows: DataFrame, partitions: int) -> list[int]:
+        return [number for (number,) in rows.select(self._partition(partitions)).distinct().collect()]
+
+    def _laid_out(self, rows: DataFrame, partitions: int) -> tuple[DataFrame, str | None]:
+        if partitions == 1:
+            return in_few_files(rows), None
+        column = f"{PARTITION_PREFIX}{partitions}"
+        return in_few_files(rows.withColumn(column, self._partition(partitions)), column), column
 
 
-def _rewrite(run: Run, table: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
-    if partition_by is None:
-        return run.replace(table, in_few_files(rows))
-    return run.replace_partitions(table, in_few_files(rows, partition_by), partition_by)
+def _partitions_for(run: Run, rows: int) -> int:
+    """The smallest power of two that keeps partitions within the session's bound."""
+    bound = int(run.store.spark.conf.get(ROWS_PER_PARTITION_SETTING, str(ROWS_PER_PARTITION)))
+    return 1 << (max(rows - 1, 0) // bound).bit_length()

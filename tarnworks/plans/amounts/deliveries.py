@@ -55,7 +55,7 @@ def amount_delivery_runs(
     """
     product = AmountProduct(spark, output, read_descriptor(spark, descriptor))
     amounts = scan(spark, source, "trip_amounts")
-    if product.output_port.log.entries():
+    if product.output_port.log.summary().seq:
         finished = _delivery_runs(product.output_port).select(F.unix_micros("delivered_at")).collect()
         amounts = amounts.where(~F.col("delivered_at").isin([instant_from_micros(row[0]) for row in finished]))
     pending = split_deliveries(amounts)

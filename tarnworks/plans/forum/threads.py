@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnworks.functions.numbers import quotient
 from tarnworks.functions.text import join_and_truncate, label_or_unknown
 from tarnworks.functions.times import instant
 from tarnworks.jobs import job
@@ -28,18 +27,6 @@ ANSWER_SCHEMA = "id bigint, parentid bigint, body string, creationdate timestamp
 POST_SCHEMA = "id bigint, parentid bigint, title string, body string, tag string, creationdate timestamp"
 CSV_TABLES = {"questions": "qa_questions", "answers": "qa_answers", "tags": "qa_tags"}
 
-CONSECUTIVE_IDS_PER_PARTITION = 100_000
-MAX_PARTITIONS = 256
-
-
-def partition_of(question_id: Column) -> Column:
-    """The partition of a question's rows, in the tables that are updated by question.
-
-    Consecutive ids share one. Most activity is on recent questions, so an update rewrites few partitions; the
-    wrap-around bounds their number however sparse the ids are.
-    """
-    return F.pmod(quotient(question_id, CONSECUTIVE_IDS_PER_PARTITION), F.lit(MAX_PARTITIONS)).cast("int")
-
 
 @job
 def load_forum_csvs(
@@ -107,10 +94,11 @@ def qa_big_table(
 def question_primary_tag(spark: SparkSession, source: str, start: str | datetime = START) -> DataFrame:
     """One label per question of the threads table: its alphabetically first tag if that is one of ``LANGUAGES``."""
     answered = read_recent(spark, source, "qa_answers", start).select(F.col("parentid").alias("id")).distinct()
-    first_tags = scan(spark, source, "qa_tags").groupBy("id").agg(F.min("tag").alias("tag"))
-    return (
-        read_recent(spark, source, "qa_questions", start)
-        .join(answered, "id")
-        .join(first_tags, "id")
-        .select(F.col("id").alias("question_id"), label_or_unknown(F.col("tag"), LANGUAGES).alias("primary_tag"))
-    )
+    threads = read_recent(spark, source, "qa_questions", start).join(answered, "id")
+    return threads.select(F.col("id").alias("question_id")).join(read_primary_tags(spark, source), "question_id")
+
+
+def read_primary_tags(spark: SparkSession, source: str) -> DataFrame:
+    """``question_id`` and ``primary_tag`` of every question that has a tag row."""
+    first_tag = label_or_unknown(F.min("tag"), LANGUAGES).alias("primary_tag")
+    return scan(spark, source, "qa_tags").groupBy(F.col("id").alias("question_id")).agg(first_tag)

@@ -64,25 +64,30 @@ def publish_deliveries(spark: SparkSession, landing: str, output: str, retry_fai
     failed ones again after their files have been repaired. Returns the :func:`delivery_report`.
     """
     store = Store(spark, output)
-    done = {entry.job_id for entry in (store.published() if retry_failed else store.log.entries())}
-    jobs = {folder: DELIVERY_JOB + name for name, folder in list_deliveries(spark, landing).items()}
-    audit_and_publish(spark, {folder: store.run(job_id) for folder, job_id in jobs.items() if job_id not in done})
+    jobs = [(DELIVERY_JOB + name, folder) for name, folder in list_deliveries(spark, landing).items()]
+    if store.log.summary().seq:
+        done = store.log.table().where((F.col("status") == PUBLISHED) | F.lit(not retry_failed))
+        jobs = summary_table(spark, jobs, "job_id string, folder string").join(done, "job_id", "left_anti").collect()
+    audit_and_publish(spark, {folder: store.run(job_id) for job_id, folder in sorted(jobs)})
     return delivery_report(store)
 
 
 def delivery_report(store: Store) -> DataFrame:
-    """From the run log: each delivery's staged rows, violations and status, and the rows visible after it."""
+    """For each delivery's latest attempt: its staged rows, violations and status, and the rows visible after it."""
     staged_rows, violations = (F.col("metrics")[name].cast("bigint") for name in ("staged_rows", "violations"))
     added = F.when(F.col("status") == PUBLISHED, staged_rows).otherwise(0)
     return (
         store.log.table()
         .where(F.col("job_id").startswith(DELIVERY_JOB))
+        .withColumn("visible_rows", F.sum(added).over(Window.orderBy("seq")))
+        .withColumn("latest", F.max("seq").over(Window.partitionBy("job_id")))
+        .where(F.col("seq") == F.col("latest"))
         .select(
             F.substr("job_id", F.lit(len(DELIVERY_JOB) + 1)).alias("file_month"),
             staged_rows.alias("staged_rows"),
             violations.alias("violations"),
             "status",
-            F.sum(added).over(Window.orderBy("seq")).alias("visible_rows"),
+            "visible_rows",
         )
     )
 

@@ -1,12 +1,19 @@
-"""The run log: a folder of one-line JSON files that says who wrote what, and whether readers may see it."""
+"""The run log: a folder of one-line JSON files that says who wrote what, and whether readers may see it.
+
+Every few lines, what they add up to is saved beside them. Opening a store reads one such summary and the lines since,
+however long the log is. Questions about older runs are Spark queries.
+"""
 
 from __future__ import annotations
 
 import json
 import threading
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnworks.sources import filesystem
@@ -15,8 +22,7 @@ from tarnworks.sources.tables import empty_table
 PUBLISHED, FAILED, LABELED = "published", "failed", "labeled"
 REPLACE, APPEND, REPLACE_PARTITIONS, COMPACT = "replace", "append", "replace_partitions", "compact"
 
-# Up to this many unseen lines are read one by one. More than that are read by a Spark job, in parallel.
-FEW_LINES = 32
+LINES_PER_SUMMARY = 32
 
 LOG_SCHEMA = (
     "seq bigint, status string, finished_at timestamp, version bigint, run_id bigint, job_id string, "
@@ -27,7 +33,11 @@ LOG_SCHEMA = (
 
 @dataclass(frozen=True)
 class Write:
-    """One folder of Parquet files that a run wrote for one table. ``partitions`` names its subfolders."""
+    """One folder of Parquet files that a run wrote for one table. ``partitions`` names its subfolders.
+
+    It also replaces the ``emptied`` partitions. As a compaction, it ``absorbs`` that many of the latest writes, or
+    with 0 all of them. It is no longer ``whole`` once later writes have replaced some of its partitions.
+    """
 
     table: str
     mode: str
@@ -36,6 +46,10 @@ class Write:
     schema: dict
     partition_by: str | None
     partitions: list[str]
+    emptied: list[str] = field(default_factory=list)
+    absorbs: int = 0
+    times_merged: int = 0
+    whole: bool = True
 
     @property
     def columns(self) -> StructType:
@@ -57,6 +71,7 @@ class Entry:
     message: str | None = None
     metrics: dict[str, float | None] = field(default_factory=dict)
     writes: list[Write] = field(default_factory=list)
+    stream: str | None = None
 
     @classmethod
     def parse(cls, line: str) -> Entry:
@@ -64,30 +79,99 @@ class Entry:
         return cls(**{**fields, "writes": [Write(**write) for write in fields["writes"]]})
 
 
+@dataclass(frozen=True)
+class Summary:
+    """What the first ``seq`` lines add up to.
+
+    By table: its live ``writes``, and the version that last ``changed`` its rows. By stream: its ``last_batch``.
+    """
+
+    seq: int = 0
+    version: int = 0
+    last_run_id: int = 0
+    labels: dict[str, int] = field(default_factory=dict)
+    writes: dict[str, list[Write]] = field(default_factory=dict)
+    changed: dict[str, int] = field(default_factory=dict)
+    last_batch: dict[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, text: str) -> Summary:
+        fields = json.loads(text)
+        writes = {table: [Write(**write) for write in live] for table, live in fields["writes"].items()}
+        return cls(**{**fields, "writes": writes})
+
+    def after(self, entry: Entry) -> Summary:
+        summary = replace(self, seq=entry.seq, last_run_id=max(self.last_run_id, entry.run_id or 0))
+        if entry.status == LABELED:
+            return replace(summary, labels=self.labels | {entry.label: entry.version})
+        if entry.status == FAILED:
+            return summary
+        writes = dict(self.writes)
+        for write in entry.writes:
+            writes[write.table] = live_after(writes.get(write.table, []), write)
+        changed = self.changed | {write.table: entry.version for write in entry.writes if write.mode != COMPACT}
+        last_batch = self.last_batch | ({entry.stream: entry.job_id} if entry.stream else {})
+        return replace(summary, version=entry.version, writes=writes, changed=changed, last_batch=last_batch)
+
+
+def live_after(live: Sequence[Write], write: Write) -> list[Write]:
+    """The writes that make up a table after one more, oldest first. ``rows`` of a partly replaced one is a guess."""
+    if write.mode == REPLACE:
+        return [write]
+    if write.mode == COMPACT:
+        return [*live[: -write.absorbs], replace(write, mode=APPEND if write.absorbs else REPLACE)]
+    if write.mode == APPEND:
+        return [*live, write]
+    replaced, remaining = {*write.partitions, *write.emptied}, []
+    for earlier in live:
+        if kept := [name for name in earlier.partitions if name not in replaced]:
+            share = len(kept) / len(earlier.partitions)
+            whole = earlier.whole and share == 1
+            remaining.append(replace(earlier, partitions=kept, rows=round(earlier.rows * share), whole=whole))
+    return [*remaining, write]
+
+
 class RunLog:
-    """Appends to the log in ``folder`` and reads it. Lines never change, so they are kept once read."""
+    """Appends to the log in ``folder`` and reads it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._entries: list[Entry] = []
+        self.line = lru_cache(2 * LINES_PER_SUMMARY)(self._read_line)
+        self._latest = Summary()
         self._lock = threading.Lock()
 
-    def entries(self) -> list[Entry]:
-        """All lines, oldest first, including those that other processes have added."""
+    def summary(self, seq: int | None = None) -> Summary:
+        """The summary of the first ``seq`` lines, or of all, including those that other processes have added."""
+        if seq is not None:
+            return self._advance(Summary(), seq)
         with self._lock:
-            if filesystem.exists(self.spark, self._path(len(self._entries) + FEW_LINES + 1)):
-                lines = self.spark.read.text(self.folder).collect()
-                self._entries = sorted((Entry.parse(line.value) for line in lines), key=lambda entry: entry.seq)
-            while filesystem.exists(self.spark, path := self._path(len(self._entries) + 1)):
-                self._entries.append(Entry.parse(filesystem.read_text(self.spark, path)))
-            return list(self._entries)
+            self._latest = self._advance(self._latest, self._length(at_least=self._latest.seq))
+            return self._latest
+
+    def latest(self) -> Entry:
+        """The last line, whatever its status."""
+        return self.line(self.summary().seq)
+
+    def newest(self, **fields) -> Entry | None:
+        """The last line whose fields have the given values, if any."""
+        length = self.summary().seq
+        for seq in range(length, max(length - LINES_PER_SUMMARY, 0), -1):
+            if all(getattr(self.line(seq), name) == value for name, value in fields.items()):
+                return self.line(seq)
+        if length <= LINES_PER_SUMMARY:
+            return None
+        matches = self.table()
+        for name, value in fields.items():
+            matches = matches.where(F.col(name) == value)
+        seq = matches.agg(F.max("seq")).first()[0]
+        return self.line(seq) if seq else None
 
     def append(self, entry: Entry) -> Entry:
         """Add a line. Raises ``FileExistsError`` if another writer has taken its number."""
-        with self._lock:
-            filesystem.create_file(self.spark, self._path(entry.seq), json.dumps(asdict(entry)).encode() + b"\n")
-            self._entries.append(entry)
+        self._save(self._path(entry.seq), entry)
+        if entry.seq % LINES_PER_SUMMARY == 0:
+            self._save(self._summary_path(entry.seq), self._advance(self._latest, entry.seq))
         return entry
 
     def table(self) -> DataFrame:
@@ -96,5 +180,32 @@ class RunLog:
             return empty_table(self.spark, StructType.fromDDL(LOG_SCHEMA))
         return self.spark.read.json(self.folder, schema=LOG_SCHEMA, mode="FAILFAST")
 
+    def _advance(self, summary: Summary, seq: int) -> Summary:
+        for saved in range(seq - seq % LINES_PER_SUMMARY, summary.seq, -LINES_PER_SUMMARY):
+            if filesystem.exists(self.spark, path := self._summary_path(saved)):
+                summary = Summary.parse(filesystem.read_text(self.spark, path))
+                break
+        while summary.seq < seq:
+            summary = summary.after(self.line(summary.seq + 1))
+        return summary
+
+    def _length(self, at_least: int) -> int:
+        """The number of lines, found by doubling and halving steps instead of listing the folder."""
+        length, step = at_least, 1
+        while filesystem.exists(self.spark, self._path(length + step)):
+            length, step = length + step, step * 2
+        while step := step // 2:
+            length += step * filesystem.exists(self.spark, self._path(length + step))
+        return length
+
+    def _read_line(self, seq: int) -> Entry:
+        return Entry.parse(filesystem.read_text(self.spark, self._path(seq)))
+
+    def _save(self, path: str, record: Entry | Summary) -> None:
+        filesystem.create_file(self.spark, path, json.dumps(asdict(record)).encode() + b"\n")
+
     def _path(self, seq: int) -> str:
         return f"{self.folder}/{seq:010d}.json"
+
+    def _summary_path(self, seq: int) -> str:
+        return f"{self.folder}/_summaries/{seq:010d}.json"

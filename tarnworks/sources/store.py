@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import reduce
 from string import Formatter
 from typing import Any
 from urllib.parse import unquote
@@ -39,12 +40,17 @@ from tarnworks.sources.runlog import (
     Entry,
     RunLog,
     Write,
+    live_after,
 )
 from tarnworks.sources.tables import SchemaMismatch, empty_table, require_same_columns
 from tarnworks.workspace import fresh_folder, write_counted
 
 logger = logging.getLogger(__name__)
 
+# Merged twice, sixteen at a time, about a day of five-minute appends becomes one folder.
+APPENDS_PER_MERGE = 16
+MAX_TIMES_MERGED = 2
+
 
 class NotPublished(LookupError):
     """The table or version asked for has never been published."""
@@ -86,14 +92,14 @@ class Store:
 
     def compact(self, table: str) -> Entry:
         """Publish the table's current rows again in one folder of well-sized files, which is faster to open."""
-        partition_by = self._require_writes(table, None)[0].partition_by
-        run = self.run(message=f"Compact {table}")
-        run._stage(table, in_few_files(self.read(table), partition_by), COMPACT, partition_by)
-        return run.publish()
+        return self._rewrite(self._require_writes(table, None))
 
-    def published(self) -> list[Entry]:
-        """The published runs, oldest first."""
-        return [entry for entry in self.log.entries() if entry.status == PUBLISHED]
+    def merge_appends(self, table: str) -> None:
+        """Compact the latest appends once there are enough of one size, so that a stream leaves few folders."""
+        for times in range(MAX_TIMES_MERGED):
+            latest = self.live_writes(table)[-APPENDS_PER_MERGE:]
+            if [(write.mode, write.times_merged) for write in latest] == [(APPEND, times)] * APPENDS_PER_MERGE:
+                self._rewrite(latest, absorbs=len(latest), times_merged=times + 1)
 
     def find(
         self,
@@ -103,13 +109,13 @@ class Store:
         label: str | None = None,
     ) -> Entry | None:
         """The newest published run that meets all given conditions, if any. Failed runs never match."""
-        labels = {entry.label: entry.version for entry in self.log.entries() if entry.status == LABELED}
-        for entry in reversed(self.published()):
-            wanted = ((version, entry.version), (run_id, entry.run_id), (job_id, entry.job_id))
-            if all(asked in (None, actual) for asked, actual in wanted):
-                if label is None or labels.get(label) == entry.version:
-                    return entry
-        return None
+        if label is not None:
+            labeled = self.log.summary().labels.get(label)
+            if labeled is None or version not in (None, labeled):
+                return None
+            version = labeled
+        wanted = {"status": PUBLISHED, "version": version, "run_id": run_id, "job_id": job_id}
+        return self.log.newest(**{name: value for name, value in wanted.items() if value is not None})
 
     def resolve(self, **conditions) -> Entry:
         """Like :meth:`find`, but raises :class:`NotPublished` if nothing matches."""
@@ -119,14 +125,15 @@ class Store:
         return entry
 
     def exists(self, table: str) -> bool:
-        return bool(self._live_writes(table))
+        return bool(self.live_writes(table))
 
     def last_change(self, table: str) -> int:
         """The latest version that wrote ``table`` other than by compacting it, or 0 if none did."""
-        for entry in reversed(self.published()):
-            if any(write.table == table and write.mode != COMPACT for write in entry.writes):
-                return entry.version
-        return 0
+        return self.log.summary().changed.get(table, 0)
+
+    def live_writes(self, table: str, version: int | None = None) -> list[Write]:
+        """The writes that make up the table now or at ``version``, oldest first."""
+        return self.log.summary(None if version is None else self.resolve(version=version).seq).writes.get(table, [])
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """The table as readers see it now, or as they saw it at ``version``."""
@@ -136,7 +143,7 @@ class Store:
         self, table: str, schema: StructType, partitions: Collection[str | None] | None = None
     ) -> DataFrame:
         """The table, or only the ``partitions`` with the given values as text; no rows if there are none yet."""
-        writes = self._live_writes(table)
+        writes = self.live_writes(table)
         return self._open(writes, partitions) if writes else empty_table(self.spark, schema)
 
     def read_or_compute(self, table: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -160,41 +167,37 @@ class Store:
         return self._open(writes)
 
     def _record(self, status: str, **fields) -> Entry:
-        entries = self.log.entries()
+        summary = self.log.summary()
         if status == PUBLISHED:
-            fields["version"] = 1 + sum(entry.status == PUBLISHED for entry in entries)
+            fields["version"] = summary.version + 1
         if status != LABELED and fields["run_id"] is None:
-            fields["run_id"] = 1 + max((entry.run_id or 0 for entry in entries), default=0)
-        return self.log.append(Entry(len(entries) + 1, status, datetime.now(UTC).isoformat(), **fields))
-
-    def _live_writes(self, table: str, version: int | None = None) -> list[Write]:
-        """The table's last replacement up to ``version`` and the writes since, oldest first."""
-        live: list[Write] = []
-        for entry in self.published()[:version]:
-            for write in entry.writes:
-                if write.table == table:
-                    if write.mode in (REPLACE, COMPACT):
-                        live.clear()
-                    live.append(write)
-        return live
+            fields["run_id"] = summary.last_run_id + 1
+        return self.log.append(Entry(summary.seq + 1, status, datetime.now(UTC).isoformat(), **fields))
 
     def _require_writes(self, table: str, version: int | None) -> list[Write]:
-        writes = self._live_writes(table, None if version is None else self.resolve(version=version).version)
+        writes = self.live_writes(table, version)
         if not writes:
             raise NotPublished(f"{table} has not been published at {self.location}")
         return writes
 
+    def _rewrite(self, writes: Sequence[Write], **details) -> Entry:
+        table, partition_by = writes[0].table, writes[0].partition_by
+        run = self.run(message=f"Compact {table}")
+        run._stage(table, in_few_files(self._scan(writes), partition_by), COMPACT, partition_by, **details)
+        return run.publish()
+
     def _open(self, writes: Sequence[Write], partitions: Collection[str | None] | None = None) -> DataFrame:
+        """A partition column whose name starts with an underscore only lays out files, and readers don't see it."""
+        rows, partition_by = self._scan(writes, partitions), writes[0].partition_by or ""
+        return rows.drop(partition_by) if partition_by.startswith("_") else rows
+
+    def _scan(self, writes: Sequence[Write], partitions: Collection[str | None] | None = None) -> DataFrame:
         base, columns = f"{self.location}/{writes[0].table}", writes[0].columns
         folders: list[str] = []
-        superseded: set[str] = set()
-        for write in reversed(writes):
+        for write in writes:
             wanted = [name for name in write.partitions if partitions is None or _value_of(name) in partitions]
-            live = [name for name in wanted if name not in superseded]
             folder = f"{base}/{write.folder}"
-            folders += [folder] if live == write.partitions else [f"{folder}/{name}" for name in live]
-            if write.mode == REPLACE_PARTITIONS:
-                superseded.update(write.partitions)
+            folders += [folder] if write.whole and wanted == write.partitions else [f"{folder}/{x}" for x in wanted]
         if not folders:
             return empty_table(self.spark, columns)
         rows = self.spark.read.schema(columns).option("basePath", base).parquet(*folders)
@@ -212,6 +215,14 @@ class Run:
     message: str | None
     writes: list[Write] = field(default_factory=list)
     metrics: dict[str, float | None] = field(default_factory=dict)
+    stream: str | None = None
+
+    def read(self, table: str) -> DataFrame:
+        """The whole table as readers will see it once this run is published."""
+        staged = [write for write in self.writes if write.table == table]
+        if not staged:
+            return self.store.read(table)
+        return self.store._open(reduce(live_after, staged, self.store.live_writes(table)))
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Stage ``rows`` as the whole table."""
@@ -221,9 +232,12 @@ class Run:
         """Stage ``rows`` as additions to the table, which is created if it is missing."""
         return self._stage(table, rows, APPEND, partition_by)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
-        """Stage ``rows`` in place of the partitions in which they fall. Other partitions stay."""
-        return self._stage(table, rows, REPLACE_PARTITIONS, partition_by)
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: str, emptied: Collection[int] = ()
+    ) -> DataFrame:
+        """Stage ``rows`` in place of the partitions in which they fall, and of the ``emptied`` ones. Others stay."""
+        folders = [f"{partition_by}={value}" for value in emptied]
+        return self._stage(table, rows, REPLACE_PARTITIONS, partition_by, emptied=folders)
 
     def materialize(self, table: str, rows: DataFrame, strategy: str | None) -> DataFrame:
         """Stage an output by a configured strategy: ``"replace"``, ``"append"``, or ``None`` to store nothing."""
@@ -275,10 +289,11 @@ class Run:
             message=message,
             metrics=dict(self.metrics),
             writes=list(self.writes),
+            stream=self.stream,
         )
 
-    def _stage(self, table: str, rows: DataFrame, mode: str, partition_by: str | None) -> DataFrame:
-        current = [] if mode == REPLACE else self.store._live_writes(table)
+    def _stage(self, table: str, rows: DataFrame, mode: str, partition_by: str | None, **details) -> DataFrame:
+        current = [] if mode == REPLACE else self.store.live_writes(table)
         if current:
             require_same_columns(table, current[0].columns, rows.schema)
             if current[0].partition_by != partition_by:
@@ -287,7 +302,7 @@ class Run:
         path = f"{self.store.location}/{table}/{folder}"
         row_count = write_counted(rows, path, partition_by)
         partitions = filesystem.subfolders(self.store.spark, path) if partition_by else []
-        write = Write(table, mode, folder, row_count, rows.schema.jsonValue(), partition_by, partitions)
+        write = Write(table, mode, folder, row_count, rows.schema.jsonValue(), partition_by, partitions, **details)
         self.writes.append(write)
         return self.store._open([write])
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks.jobs import job
-from tarnworks.operators.upserts import upsert
+from tarnworks.operators.upserts import KeyedTable
 from tarnworks.plans.amounts.product import AMOUNT_SCHEMA, OUTPUT_DAY, daily_amount_stats
 from tarnworks.sources.store import Store
 from tarnworks.streaming.runner import keep_current, read_landed
@@ -21,6 +21,4 @@ def follow_amounts(spark: SparkSession, landing: str, output: str, every: str |
     Spark's state holds a sum and a count per day, so the means are over all rows received.
     """
     days = daily_amount_stats(read_landed(spark, landing, AMOUNT_SCHEMA))
-    return keep_current(
-        days, Store(spark, output), "amounts", lambda run, batch: upsert(run, RUNNING_STATS, batch, [OUTPUT_DAY]), every
-    )
+    return keep_current(days, Store(spark, output), "amounts", KeyedTable(RUNNING_STATS, [OUTPUT_DAY]).upsert, every)

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarnworks.concurrency import all_at_once
 from tarnworks.functions.times import instant
 from tarnworks.jobs import job
 from tarnworks.operators.joins import narrow_to_batch
-from tarnworks.operators.upserts import upsert
-from tarnworks.plans.forum.threads import ANSWER_SCHEMA, QUESTION_SCHEMA, START, join_threads, partition_of
+from tarnworks.operators.upserts import KeyedTable
+from tarnworks.plans.forum.threads import ANSWER_SCHEMA, QUESTION_SCHEMA, START, join_threads
 from tarnworks.sources.inputs import scan
-from tarnworks.sources.store import Run, Store, in_few_files
+from tarnworks.sources.store import Run, Store
 from tarnworks.streaming.runner import keep_current, read_landed
+from tarnworks.workspace import scratch_table
 
-POSTS, LIVE_THREADS = "forum_posts", "live_threads"
+# Most activity is on recent questions. Keeping consecutive ids together lets a batch touch few partitions.
+POSTS = KeyedTable("forum_posts", ["id"], locality="id DIV 1000")
+LIVE_THREADS = KeyedTable("live_threads", ["question_id"], locality="question_id DIV 1000")
 
 
 @job
@@ -34,21 +38,18 @@ def follow_forum(
 
     A stream-to-stream join would have to hold every post in Spark's state for ever, because an answer may come at
     any time. Instead posts are appended to a table, and each batch rebuilds the threads that it touches.
-    ``source`` holds the tags.
+    ``source`` holds the tags, of which only the batch's range of ids is read.
     """
     store = Store(spark, output)
 
     def update(run: Run, batch: DataFrame) -> None:
-        new = run.append(POSTS, in_few_files(batch, "part"), partition_by="part")
-
-        def touched(rows: DataFrame) -> DataFrame:
-            return narrow_to_batch(rows, new, ["id"], run.rows_written(POSTS))
-
-        posts = touched(store.read_or_empty(POSTS, new.schema, run.partitions_written(POSTS))).unionByName(new)
+        new = scratch_table(batch)
+        count, lowest, highest = new.agg(F.count("*"), F.min("id"), F.max("id")).first()
+        posts = narrow_to_batch(POSTS.around(store, new), new, ["id"], count).unionByName(new)
+        tags = scan(spark, source, "qa_tags", where=F.col("id").between(lowest, highest))
         replies = posts.where("is_answer").withColumnRenamed("id", "parentid")
-        threads = join_threads(posts.where("NOT is_answer"), replies, touched(scan(spark, source, "qa_tags")))
-        threads = threads.withColumn("part", partition_of(F.col("question_id")))
-        upsert(run, LIVE_THREADS, threads, ["question_id"], "part")
+        threads = join_threads(posts.where("NOT is_answer"), replies, narrow_to_batch(tags, new, ["id"], count))
+        all_at_once(spark, lambda: POSTS.append(run, new), lambda: LIVE_THREADS.upsert(run, threads))
 
     recent = F.col("creationdate") > F.lit(instant(start))
     asked = read_landed(spark, questions, QUESTION_SCHEMA).where(recent)
@@ -56,4 +57,4 @@ def follow_forum(
     stream = asked.select("id", F.lit(False).alias("is_answer"), "title", "body").unionByName(
         replied.select(F.col("parentid").alias("id"), F.lit(True).alias("is_answer"), "body"), allowMissingColumns=True
     )
-    return keep_current(stream.withColumn("part", partition_of(F.col("id"))), store, "forum-posts", update, every)
+    return keep_current(stream, store, "forum-posts", update, every)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tarnworks.sources.files import list_per_request
 from tarnworks.sources.store import Run, Store
 
 MAX_BATCH_BYTES = 256 << 30
@@ -20,14 +20,13 @@ def read_landed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream whose every batch is a fresh listing of a folder of documents, made by the executors.
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one batch per trigger, for jobs that look for their new input themselves.
 
     Spark's file source suits a few large files. With a file per document, it would list them all and remember them
-    all in one process, and pass over empty ones in silence. Here the consumer finds the new paths with a join.
+    all in one process, and pass over empty ones in silence.
     """
-    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return list_per_request(ticks, folder).select("file_path")
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
 
 def keep_current(
@@ -37,17 +36,20 @@ def keep_current(
 
     A batch that fails publishes nothing and ends the query with its error. After a restart Spark replays the last
     unfinished batch; if that was published after all, the run log says so and it isn't applied again. The
-    stream's checkpoint lies inside the store, so the two can't be moved or lost apart.
+    stream's checkpoint lies inside the store, so the two can't be moved or lost apart. Tables that are
+    appended to are compacted on the way.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         job_id = f"{name}-{batch_id}"
-        if store.find(job_id=job_id) is None:
-            with store.run(job_id) as run:
-                update(run, batch)
-        else:
+        if store.log.summary().last_batch.get(name) == job_id:
             # Spark saves the state of a streaming aggregation only when its batch is read.
             batch.write.format("noop").mode("append").save()
+            return
+        with replace(store.run(job_id), stream=name) as run:
+            update(run, batch)
+        for table in {write.table for write in run.writes}:
+            store.merge_appends(table)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.option("checkpointLocation", f"{store.location}/streams/{name}")

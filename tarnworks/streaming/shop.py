@@ -2,30 +2,41 @@
 
 Distinct counts can't be added up batch by batch, and Spark's streaming aggregations don't support them. So each
 batch is compared with the stored history of just the sessions that it touches. That tells which visits, orders
-and buying sessions are new, and those can be added. Stored events are filtered where they lie instead of being
-shuffled, and only the days in which the batch falls are read and rewritten.
+and buying sessions are new, and those can be added. The history is kept as visits, of which only the batch's hours
+are read, and filtered where they lie instead of being shuffled. Totals and buyers are keyed tables, so a batch
+rewrites only the partitions of its own hours and sessions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks.concurrency import all_at_once, side_by_side
+from tarnworks.functions.times import instant_from_micros
 from tarnworks.jobs import job
 from tarnworks.operators.joins import keyed_join, narrow_to_batch
-from tarnworks.operators.upserts import add_totals
+from tarnworks.operators.upserts import KeyedTable
 from tarnworks.plans.shop import metrics
 from tarnworks.plans.shop.events import DAY, EVENT_SCHEMA, EVENTS, clean_events, with_day
 from tarnworks.plans.shop.metrics import HOUR_AND_BRAND, HOUR_AND_SESSION, is_purchase
-from tarnworks.sources.store import Run, Store
+from tarnworks.sources.store import Run, Store, in_few_files
 from tarnworks.streaming.runner import keep_current, read_landed
+from tarnworks.workspace import counted_scratch_table, scratch_table
 
-BRAND_TOTALS, BRAND_BUYERS = "brand_totals", "brand_buyers"
+VISITS = "visits"
+VISIT = [*HOUR_AND_BRAND, "user_session"]
 BRAND_AND_SESSION = ["brand", "user_session"]
+PURCHASE_SESSIONS = KeyedTable(metrics.PURCHASE_SESSIONS, ["purchase_session", "event_hour"], locality="event_hour")
+HOURLY_METRICS = KeyedTable(metrics.HOURLY_METRICS, HOUR_AND_BRAND, locality="event_hour")
+BRAND_BUYERS = KeyedTable("brand_buyers", BRAND_AND_SESSION, locality="user_session")
+BRAND_TOTALS = KeyedTable("brand_totals", ["brand"])
+
+# A batch with more different hours than this is a backlog, and reads the whole days that it touches.
+MAX_PUSHED_HOURS = 1000
 
 # Given a run and the new events that it has staged, stages the tables that follow from them.
 Refresh = Callable[[Run, DataFrame], None]
@@ -55,33 +66,39 @@ def refresh_cycle(spark: SparkSession, landing: str, output: str, every: str | N
 
 
 def refresh_hourly_tables(run: Run, new: DataFrame) -> None:
-    """Bring the purchase sessions and the hourly brand metrics up to date. Only touched days are rewritten."""
-    if not _covers_stored_events(run.store, metrics.HOURLY_METRICS):
-        metrics.stage_hourly_tables(run, _all_events(run.store, new))
+    """Bring the visits, the purchase sessions and the hourly brand metrics up to date."""
+    store = run.store
+    if not _covers_stored_events(store, HOURLY_METRICS.name):
+        events = run.read(EVENTS)
+        all_at_once(
+            store.spark,
+            lambda: run.replace(VISITS, _visits(events), DAY),
+            lambda: PURCHASE_SESSIONS.replace(run, metrics.count_purchases(events)),
+            lambda: HOURLY_METRICS.replace(run, metrics.hourly_brand_metrics(events)),
+        )
         return
-    days, sessions = run.partitions_written(EVENTS), new.where(F.isnotnull("user_session"))
-    same_days = run.store.read_or_empty(EVENTS, new.schema, days)
-    related = narrow_to_batch(same_days, sessions, HOUR_AND_SESSION, run.rows_written(EVENTS))
-    purchases, increments = with_day(metrics.count_purchases(new)), with_day(hourly_increments(related, new))
+    visits, sessions = _visits(new), new.where(F.isnotnull("user_session"))
+    same_hours = store.read_or_empty(VISITS, visits.schema, run.partitions_written(EVENTS)).where(_in_hours_of(new))
+    related = narrow_to_batch(same_hours, sessions, HOUR_AND_SESSION, run.rows_written(EVENTS))
     all_at_once(
-        run.store.spark,
-        lambda: add_totals(run, metrics.PURCHASE_SESSIONS, purchases, ["purchase_session", "event_hour"], DAY, days),
-        lambda: add_totals(run, metrics.HOURLY_METRICS, increments, HOUR_AND_BRAND, DAY, days),
+        store.spark,
+        lambda: run.append(VISITS, visits, DAY),
+        lambda: PURCHASE_SESSIONS.add_totals(run, metrics.count_purchases(new)),
+        lambda: HOURLY_METRICS.add_totals(run, hourly_increments(related, new)),
     )
 
 
 def hourly_increments(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """What ``new`` events add to the hourly brand metrics of ``earlier`` ones, as one row per visit.
+    """What ``new`` events add to the hourly brand metrics of ``earlier`` visits, as one row per visit.
 
     ``earlier`` needs only the hours and sessions that occur in ``new``. A session's first purchase in an hour
     turns its earlier visits to other brands into orders too.
     """
-    visit = [*HOUR_AND_BRAND, "user_session"]
-    history = earlier.select(*visit, F.lit(True).alias("known"), is_purchase().alias("had_bought"))
+    history = earlier.select(*VISIT, F.lit(True).alias("known"), F.col("bought").alias("had_bought"))
     visits = (
         metrics.summarize_visits(new)
         .unionByName(history, allowMissingColumns=True)
-        .groupBy(*visit)
+        .groupBy(*VISIT)
         .agg(
             *(F.sum(name).alias(name) for name in ("views", "total_sessions", "purchased_products", "revenue")),
             F.bool_or("known").alias("known"),
@@ -106,28 +123,39 @@ def hourly_increments(earlier: DataFrame, new: DataFrame) -> DataFrame:
 def refresh_brand_metrics(run: Run, new: DataFrame) -> None:
     """Bring the all-time brand metrics up to date, with the help of a stored list of each brand's buying sessions."""
     store = run.store
-    if _covers_stored_events(store, BRAND_TOTALS):
-        buyers = _buyers(new)
-        known = narrow_to_batch(store.read(BRAND_BUYERS), buyers, BRAND_AND_SESSION, run.rows_written(EVENTS))
-        unknown = keyed_join(buyers, known, BRAND_AND_SESSION, "left_anti", nulls_match=True)
-        first_time = run.append(BRAND_BUYERS, unknown)
+    if _covers_stored_events(store, BRAND_TOTALS.name):
+        buyers, count = counted_scratch_table(_buyers(new))
+        known = narrow_to_batch(BRAND_BUYERS.around(store, buyers), buyers, BRAND_AND_SESSION, count)
+        first_time = scratch_table(keyed_join(buyers, known, BRAND_AND_SESSION, "left_anti", nulls_match=True))
         # Products and takings simply add up, but a session counts only the first time that it buys a brand.
         sales = metrics.brand_totals(new).withColumn("sessions", F.lit(0).cast("bigint"))
-        sessions = first_time.select("brand", F.lit(1).alias("sessions"))
-        totals = add_totals(run, BRAND_TOTALS, sales.unionByName(sessions, allowMissingColumns=True), ["brand"])
+        increments = sales.unionByName(first_time.select("brand", F.lit(1).alias("sessions")), allowMissingColumns=True)
+        steps = lambda: BRAND_BUYERS.append(run, first_time), lambda: BRAND_TOTALS.add_totals(run, increments)
     else:
-        events = _all_events(run.store, new)
-        run.replace(BRAND_BUYERS, _buyers(events))
-        totals = run.replace(BRAND_TOTALS, metrics.brand_totals(events))
-    run.replace(metrics.BRAND_METRICS, metrics.rank_brands(totals))
+        events = run.read(EVENTS)
+        totals = metrics.brand_totals(events)
+        steps = lambda: BRAND_BUYERS.replace(run, _buyers(events)), lambda: BRAND_TOTALS.replace(run, totals)
+    all_at_once(store.spark, *steps)
+    run.replace(metrics.BRAND_METRICS, metrics.rank_brands(run.read(BRAND_TOTALS.name)))
 
 
-def _buyers(events: DataFrame) -> DataFrame:
-    return events.where(is_purchase() & F.isnotnull("user_session")).select(*BRAND_AND_SESSION).distinct()
+def _visits(events: DataFrame) -> DataFrame:
+    """Each visit and whether it ``bought``, sorted by hour so that readers can skip the other hours of a day."""
+    visits = events.where(F.isnotnull("user_session")).groupBy(*VISIT).agg(F.bool_or(is_purchase()).alias("bought"))
+    return in_few_files(with_day(visits), DAY).sortWithinPartitions(DAY, "event_hour")
 
 
-def _all_events(store: Store, new: DataFrame) -> DataFrame:
-    return store.read_or_empty(EVENTS, new.schema).unionByName(new)
+def _in_hours_of(events: DataFrame) -> Column:
+    """A filter that reaches the files, and keeps at least the hours in which ``events`` fall."""
+    hours = [hour for (hour,) in events.select(F.unix_micros("event_hour")).distinct().take(MAX_PUSHED_HOURS + 1)]
+    if len(hours) > MAX_PUSHED_HOURS:
+        return F.lit(True)
+    known = [instant_from_micros(hour) for hour in hours if hour is not None]
+    return F.col("event_hour").isin(known) | (F.isnull("event_hour") & F.lit(None in hours))
+
+
+def _buyers(events: DataFrame) -> DataFrame:
+    return events.where(is_purchase() & F.isnotnull("user_session")).select(*BRAND_AND_SESSION).distinct()
 
 
 def _covers_stored_events(store: Store, table: str) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks.jobs import job
-from tarnworks.operators.upserts import upsert
+from tarnworks.operators.upserts import KeyedTable
 from tarnworks.plans.trips.tables import TRIP_SCHEMA, read_zones, with_pickup_zone
 from tarnworks.plans.trips.waiting import waiting_minutes
 from tarnworks.sources.store import Store
@@ -28,6 +28,4 @@ def follow_zone_waits(
         F.count_if(F.isnull("on_scene_datetime")).alias("missing_arrivals"),
         F.avg(waiting_minutes()).alias("avg_waiting_time"),
     )
-    return keep_current(
-        zones, Store(spark, output), "zone-waits", lambda run, batch: upsert(run, ZONE_WAITS, batch, ZONE), every
-    )
+    return keep_current(zones, Store(spark, output), "zone-waits", KeyedTable(ZONE_WAITS, ZONE).upsert, every)

@@ -6,13 +6,14 @@ import os
 
 import pytest
 
+from tarnworks.operators.upserts import ROWS_PER_PARTITION_SETTING
 from tarnworks.session import build_session
-from tests.support import roughen
+from tests.support import roughen, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         # Half an hour off UTC, so that any result which depends on the session's zone shows up.
         "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -20,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tarnworks-tests", "local[*]", settings)
+    session = build_session("tarnworks-tests", "local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -58,7 +59,13 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def with_cells(monkeypatch) -> None:
-    """Make neighbor searches divide even a small table into regions and cells, as they do a large one."""
+    """Make exact searches divide even a small table into regions and cells, as they do a large one."""
     monkeypatch.setattr("tarnworks.operators.neighbors.MAX_UNDIVIDED_EXACT", 0)
-    monkeypatch.setattr("tarnworks.operators.neighbors.MAX_UNDIVIDED_APPROXIMATE", 0)
     monkeypatch.setattr("tarnworks.operators.cells.CELLS_PER_REGION", 12)
+
+
+@pytest.fixture
+def tiny_partitions(spark):
+    """Make keyed tables split at eight rows, so that a few rows go the way of billions."""
+    with settings(spark, {ROWS_PER_PARTITION_SETTING: "8"}):
+        yield

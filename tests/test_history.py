@@ -9,7 +9,7 @@ from tarnworks.operators.quality import QualityError, no_nulls
 from tarnworks.plans.audits import versions
 from tarnworks.plans.trips.snapshots import SNAPSHOT, pickups_as_of, snapshot_trips, trip_totals_as_of
 from tarnworks.plans.trips.tables import TRIP_SCHEMA
-from tarnworks.sources import runlog
+from tarnworks.sources import filesystem, runlog
 from tarnworks.sources.store import NotPublished, Store
 from tests.support import assert_same_rows, rows_of, table, write_tables
 
@@ -63,14 +63,35 @@ def test_compacting_keeps_the_rows_and_every_earlier_version(spark, output, part
     assert_same_rows(store.read("t", 1), rows)
 
 
-def test_long_and_short_logs_read_alike(spark, output, monkeypatch):
+def test_a_long_log_is_opened_from_its_summary_and_keeps_its_history(spark, output, monkeypatch):
+    writer = Store(spark, output)
+    with writer.run("first") as run:
+        run.replace("t", spark.range(1))
+    writer.label("é")
+    writer.replace("t", spark.range(2))
+    for _ in range(4 * runlog.LINES_PER_SUMMARY):
+        writer.restore("t", writer.resolve().version, "Again")
+
+    read, read_text = [], filesystem.read_text
+    monkeypatch.setattr(filesystem, "read_text", lambda session, path: read.append(path) or read_text(session, path))
+    with monkeypatch.context() as patch:
+        patch.delattr(runlog.RunLog, "table")
+        reader = Store(spark, output)
+        assert reader.read("t").count() == 2 and len(read) == 4
+    assert reader.resolve(job_id="first") == reader.resolve(label="é") and reader.find(job_id="none") is None
+    assert reader.read("t", 1).count() == 1
+
+
+def test_appends_are_merged_in_tiers_and_can_still_be_restored(spark, output, monkeypatch):
+    monkeypatch.setattr("tarnworks.sources.store.APPENDS_PER_MERGE", 2)
     store = Store(spark, output)
-    store.replace("t", spark.range(1))
-    for label in ("é", "b", "c"):
-        store.label(label)
-    assert Store(spark, output).log.entries() == store.log.entries()
-    monkeypatch.setattr(runlog, "FEW_LINES", 2)
-    assert Store(spark, output).log.entries() == store.log.entries()
+    for number in range(7):
+        with store.run() as run:
+            run.append("t", spark.range(number, number + 1))
+        store.merge_appends("t")
+    assert [write.rows for write in store.live_writes("t")] == [4, 2, 1]
+    store.restore("t", store.resolve().version - 1, "Undo")
+    assert_same_rows(store.read("t"), spark.range(6))
 
 
 def test_a_run_that_stages_nothing_leaves_no_trace(spark, output):

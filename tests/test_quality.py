@@ -10,7 +10,7 @@ from tarnworks.operators.data_contracts import ContractError, Descriptor, Port,
 from tarnworks.operators.quality import QualityError, check_declarations, enforce, fresh, no_nulls, run_checks, unique
 from tarnworks.plans.amounts.definitions import AMOUNT_DELIVERY_RUNS
 from tarnworks.plans.amounts.deliveries import amount_delivery_runs
-from tarnworks.plans.amounts.product import AMOUNT_SCHEMA, amount_stats_product
+from tarnworks.plans.amounts.product import AMOUNT_SCHEMA, amount_contract_report, amount_stats_product
 from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Store
 from tests.support import assert_matches_sql, final_plan, rows_of, table, utc, write_tables
@@ -95,7 +95,7 @@ def test_consumers_keep_the_last_good_output(spark, tmp_path, output):
     assert deliver("fresh", "13/02/2025").first().published
     assert not deliver("stale", "10/02/2025").first().published
     store = Store(spark, output)
-    failed = store.log.entries()[-1]
+    failed = store.log.latest()
     assert rows_of(store.read("amount_stats")) == [("13/02/2025", 3.0, 1.0, None)]
     assert store.inspect(failed, "amount_stats").first().tripdate == "10/02/2025"
     assert "freshness" in failed.message and failed.metrics["new_rows"] == 1 and failed.metrics["seconds"] > 0
@@ -112,3 +112,11 @@ def test_delivery_runs_resume_where_they_stopped(spark, small_source, tmp_path,
     assert amount_delivery_runs(spark, write_tables(tmp_path, trip_amounts=early), output).count() == 5
     for _ in range(2):
         assert_matches_sql(amount_delivery_runs(spark, small_source, output), AMOUNT_DELIVERY_RUNS, small_source)
+
+
+def test_contract_report_shows_what_the_product_cleans_up(spark, tmp_path):
+    amounts = [(day, 1.0, 1.0, 1.0, utc("2025-02-01T12:00")) for day in ("01/02/2025",) * 3 + ("31/01/2025", None)]
+    report = amount_contract_report(spark, write_tables(tmp_path, trip_amounts=table(spark, amounts, AMOUNT_SCHEMA)))
+    assert report.count() == 6
+    broken = rows_of(report.where("NOT passed").drop("passed"))
+    assert sorted(broken) == [("input", "duplicateCount", 2), ("input", "null", 1)]

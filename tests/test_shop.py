@@ -40,7 +40,7 @@ def test_a_purchase_is_an_order_for_every_brand_of_its_hour(spark, tmp_path):
 def test_initial_load_runs_once(spark, source, small_source, output):
     loaded = shop_initial_load(spark, small_source, output).count()
     assert shop_initial_load(spark, source, output).count() == loaded
-    assert len(Store(spark, output).log.entries()) == 1
+    assert Store(spark, output).log.summary().seq == 1
 
 
 def test_failed_rebuild_leaves_all_three_tables(spark, source, small_source, output, monkeypatch):
@@ -98,3 +98,12 @@ def test_session_estimates_are_close(spark, any_source):
     truth = {row[:3]: row[3] for row in rows_of(run_sql(exact, any_source))}
     estimates = {row[:3]: row[3] for row in rows_of(dashboard.approx_brand_sessions(spark, any_source))}
     assert estimates == pytest.approx(truth, rel=0.03)
+
+
+def test_tiles_show_the_latest_hour_and_its_changes(spark, tmp_path):
+    later = utc("2020-01-15T13:00")
+    events = [event("view", "a", "s"), event("purchase", "a", "s", 10.0), event("purchase", "a", "s", 99.0, time=None)]
+    events += [event("view", "a", "t", time=later), *(event("purchase", "a", name, 7.5, later) for name in "tu")]
+    tiles = dashboard.latest_hour_tiles(spark, write_tables(tmp_path, shop_events=table(spark, events, EVENT_SCHEMA)))
+    expected = [("revenue", 15.0, 50.0), ("total_sessions", 3.0, 50.0), ("orders", 2.0, 100.0)]
+    assert_same_rows(tiles.where("measure != 'click_through_rate'"), [(later, *tile) for tile in expected])

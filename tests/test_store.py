@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnworks.operators.quality import QualityError, enforce, no_nulls
-from tarnworks.operators.upserts import add_totals, upsert
+from tarnworks.operators.upserts import KeyedTable
 from tarnworks.sources.history import publish_version, published_runs
 from tarnworks.sources.store import NotPublished, Store
 from tarnworks.sources.tables import SchemaMismatch
-from tests.support import assert_same_rows, final_plan, rows_of, table
+from tests.support import assert_same_rows, rows_of, table
 
-PARTED = "key string, part int, total bigint"
+TOTALS = "key string, total bigint"
 
 
 @pytest.fixture
@@ -38,7 +38,7 @@ def test_failed_run_changes_nothing_and_can_be_inspected(spark, store):
     with pytest.raises(Exception, match="broken row"), store.run(job_id="nightly") as run:
         run.replace("a", spark.range(5))
         run.replace("b", spark.range(1).select(F.raise_error("broken row").cast("int").alias("id")))
-    failed = store.log.entries()[-1]
+    failed = store.log.latest()
     assert (failed.status, failed.version, store.find(job_id="nightly")) == ("failed", None, None)
     assert ids(store.read("a")) == [0, 1] and not store.exists("b")
     assert ids(store.inspect(failed, "a")) == [0, 1, 2, 3, 4]
@@ -108,26 +108,39 @@ def test_a_taken_log_line_is_never_overwritten(spark, store):
         Store(spark, store.location).log.append(store.resolve())
 
 
-def test_upsert_rewrites_only_touched_partitions(spark, store):
-    def load(rows):
-        with store.run() as run:
-            assert upsert(run, "t", table(spark, rows, PARTED), ["key"], "part") == len(rows)
-        return run.partitions_written("t")
+def test_a_keyed_table_grows_its_partitions_and_rewrites_only_touched_ones(spark, store, tiny_partitions):
+    keyed, expected = KeyedTable("t", ["key"]), {}
 
-    assert load([("a", 1, 1), ("b", 1, 2), ("c", 2, 3), (None, None, 4)]) == {"1", "2", None}
-    changes = [("a", 1, 10), ("d", 3, 30), (None, None, 40)]
-    for _ in range(2):
-        assert load(changes) == {"1", "3", None}
-        assert_same_rows(store.read("t"), [*changes, ("b", 1, 2), ("c", 2, 3)])
-    assert load([]) == set() and store.read("t").count() == 5
-    assert_same_rows(store.read("t", 1).where("part = 1"), [("a", 1, 1), ("b", 1, 2)])
-    assert "PartitionFilters: [isnotnull(part" in final_plan(store.read("t").where("part = 2"))
+    def load(records):
+        with store.run() as run:
+            assert keyed.upsert(run, table(spark, list(records.items()), TOTALS)) == len(records)
+        expected.update(records)
+        assert_same_rows(store.read("t"), expected.items())
+        return run.writes[-1]
+
+    load({"doc-a": 1, None: 2})
+    for size, partitions in ((20, 4), (200, 32)):
+        load({f"key {number}": size for number in range(size)})
+        assert load({"doc-a": size}).partition_by == f"_part_of_{partitions}"
+        assert load({None: size}).rows <= 16
+    assert load({}).rows == 0
+    store.compact("t")
+    assert len(load({"doc-a": 0}).partitions) == 1
+
+
+def test_removed_rows_go_even_if_that_empties_their_partition(spark, store, tiny_partitions):
+    keyed, rows = KeyedTable("t", ["key"]), table(spark, [(str(number), number) for number in range(30)], TOTALS)
+    for records, removed in ((rows, None), (rows.limit(0), rows.where("total > 0"))):
+        with store.run() as run:
+            keyed.upsert(run, records, removed)
+    assert rows_of(store.read("t")) == [("0", 0)] and store.read("t", 1).count() == 30
 
 
-def test_restore_of_a_partly_rewritten_table(spark, store):
-    for rows in ([("a", 1, 1), ("b", 2, None)], [("a", 1, 5), ("c", 1, 1)], [("b", 2, 7)]):
+def test_restore_of_a_partly_rewritten_table(spark, store, tiny_partitions):
+    others = [(str(number), 0) for number in range(20)]
+    for rows in ([("a", 1), ("b", None), *others], [("a", 5), ("c", 1)], [("b", 7)]):
         with store.run() as run:
-            add_totals(run, "t", table(spark, rows, PARTED), ["key"], "part", {str(row[1]) for row in rows})
-    assert_same_rows(store.read("t"), [("a", 1, 6), ("b", 2, 7), ("c", 1, 1)])
+            KeyedTable("t", ["key"]).add_totals(run, table(spark, rows, TOTALS))
+    assert_same_rows(store.read("t"), [("a", 6), ("b", 7), ("c", 1), *others])
     store.restore("t", 2, "Undo")
-    assert_same_rows(store.read("t"), [("a", 1, 6), ("b", 2, None), ("c", 1, 1)])
+    assert_same_rows(store.read("t"), [("a", 6), ("b", None), ("c", 1), *others])

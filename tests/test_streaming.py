@@ -38,8 +38,8 @@ def random_events(seed, count=50, hours=(0, 1, 30, None)):
 def assert_equals_rebuild(spark, output, received):
     store, events = Store(spark, output), clean_events(table(spark, received, EVENT_SCHEMA))
     assert_same_rows(store.read(EVENTS).drop(DAY), events)
-    assert_same_rows(store.read(metrics.PURCHASE_SESSIONS).drop(DAY), metrics.count_purchases(events))
-    assert_same_rows(store.read(metrics.HOURLY_METRICS).drop(DAY), metrics.hourly_brand_metrics(events))
+    assert_same_rows(store.read(metrics.PURCHASE_SESSIONS), metrics.count_purchases(events))
+    assert_same_rows(store.read(metrics.HOURLY_METRICS), metrics.hourly_brand_metrics(events))
     assert_same_rows(store.read(metrics.BRAND_METRICS), metrics.rank_brands(metrics.brand_totals(events)))
 
 
@@ -68,7 +68,7 @@ def crash(monkeypatch, job, after_publishing):
         job()
 
 
-def test_cycles_equal_a_rebuild_across_crashes(spark, land, output, monkeypatch):
+def test_cycles_equal_a_rebuild_across_crashes(spark, land, output, monkeypatch, tiny_partitions):
     received = []
     for seed, crashes in enumerate((None, True, False, None)):
         received += random_events(seed)
@@ -78,7 +78,7 @@ def test_cycles_equal_a_rebuild_across_crashes(spark, land, output, monkeypatch)
         refresh_cycle(spark, landing, output)
         assert_equals_rebuild(spark, output, received)
     refresh_cycle(spark, landing, output)
-    assert len(Store(spark, output).published()) == 4
+    assert Store(spark, output).resolve().version == 4
 
 
 def test_cycle_covers_events_that_were_stored_without_it(spark, land, tmp_path, output):
@@ -92,6 +92,42 @@ def test_cycle_covers_events_that_were_stored_without_it(spark, land, tmp_path,
     assert rewritten == {"event_date=2020-01-16"}
 
 
+def batch_cost(spark, output, monkeypatch, job):
+    """The stored rows that a job's one batch opens, and the rows that it writes."""
+    opened, read = [], Store.read_or_empty
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "read_or_empty", lambda *arguments: opened.append(read(*arguments)) or opened[-1])
+        patch.delattr(Store, "read")
+        job()
+    return sum(rows.count() for rows in opened), sum(write.rows for write in Store(spark, output).resolve().writes)
+
+
+@pytest.mark.parametrize("hours", [30, 240])
+def test_a_shop_batch_costs_the_same_after_any_history(spark, land, output, monkeypatch, tiny_partitions, hours):
+    def purchase(hour, session):
+        time = utc("2020-01-15") + timedelta(hours=hour)
+        return {"event_time": time, "event_type": "purchase", "brand": "a", "user_session": session}
+
+    history, batch = [purchase(hour, str(hour)) for hour in range(hours)], [purchase(3, "3"), purchase(3, "new")]
+    refresh_cycle(spark, land(history, EVENT_SCHEMA), output)
+    landing = land(batch, EVENT_SCHEMA)
+    opened, written = batch_cost(spark, output, monkeypatch, lambda: refresh_cycle(spark, landing, output))
+    assert opened < 80 and written < 40
+    assert_equals_rebuild(spark, output, history + batch)
+
+
+@pytest.mark.parametrize("threads", [15, 120])
+def test_a_forum_batch_costs_the_same_after_any_history(spark, land, tmp_path, monkeypatch, tiny_partitions, threads):
+    ids, recent, output = range(0, 1000 * threads, 1000), utc("2016-11-01"), str(tmp_path / "output")
+    source = write_tables(tmp_path / "source", qa_tags=table(spark, [(i, "a") for i in ids], "id bigint, tag string"))
+    questions = land([(i, "t", "b", recent) for i in ids], QUESTION_SCHEMA, "questions")
+    answers = land([(i, i, "x", recent) for i in ids], ANSWER_SCHEMA, "answers")
+    follow_forum(spark, source, questions, answers, output)
+    land([(1, 0, "y", recent)], ANSWER_SCHEMA, "answers")
+    cost = batch_cost(spark, output, monkeypatch, lambda: follow_forum(spark, source, questions, answers, output))
+    assert max(cost) < 40 and Store(spark, output).read(LIVE_THREADS.name).count() == threads + 1
+
+
 def test_a_failed_import_publishes_nothing_and_raises(spark, land, tmp_path, output):
     refresh_cycle(spark, land(random_events(1), EVENT_SCHEMA), output)
     landing = land(random_events(2), EVENT_SCHEMA)
@@ -160,4 +196,4 @@ def test_answers_may_come_before_or_long_after_their_question(spark, land, tmp_p
         folders = land(questions, QUESTION_SCHEMA, "questions"), land(answers, ANSWER_SCHEMA, "answers")
         follow_forum(spark, source, *folders, output)
     expected = [(1, "t b", "x", ["a", "a"]), (1, "t b", None, ["a"]), (far, None, "early", ["b", None])]
-    assert_same_rows(Store(spark, output).read(LIVE_THREADS).drop("part"), expected)
+    assert_same_rows(Store(spark, output).read(LIVE_THREADS.name), expected)
