@@ -7,14 +7,18 @@ PyArrow's file systems (local, S3, GCS, Azure and HDFS), with credentials from t
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
+import time
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from urllib.parse import quote
+from itertools import islice
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +26,16 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tarnworks.session import ship_package
 from tarnworks.sources import filesystem
+from tarnworks.sources.tables import summary_table
 from tarnworks.workspace import cut_lineage
 
 ENTRY_SCHEMA = "file_path string, size_bytes bigint, is_folder boolean"
+FOLDER_SCHEMA = "file_path string, stamp bigint"
 SPREAD_LEVELS = 2
 LISTING_BATCH_ROWS = 10_000
 FETCH_BATCH_BYTES = 32 << 20
+# A folder's modification time proves nothing until it is this old, because clocks differ and tick coarsely.
+SETTLED_SECONDS = 120
 
 
 def portable_uri(spark: SparkSession, folder: str) -> str:
@@ -37,23 +45,25 @@ def portable_uri(spark: SparkSession, folder: str) -> str:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` (relative to ``folder``) and ``size_bytes`` of every file that is below ``folder`` now."""
-    return cut_lineage(list_per_request(spark.range(1, numPartitions=1), folder))
+    ship_package(spark)
+    uri = portable_uri(spark, folder)
+    root = summary_table(spark, [("", 0, True)], ENTRY_SCHEMA)
+    return cut_lineage(_walk(root.mapInArrow(partial(_open_folders, uri, False), ENTRY_SCHEMA), uri))
 
 
-def list_per_request(requests: DataFrame, folder: str) -> DataFrame:
-    """A lazy :func:`list_files` for each row of ``requests``, which may be a stream.
+def list_changes(spark: SparkSession, folder: str, known: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The files in those subfolders that may have changed since ``known``, and what to pass as ``known`` next time.
 
-    The top of the tree is opened level by level, with each level's folders spread over the tasks. Below
-    ``SPREAD_LEVELS``, a task walks its folders to the bottom.
+    A folder whose modification time is unchanged isn't opened. Object stores keep no such time, so there all are.
     """
-    ship_package(requests.sparkSession)
-    uri = portable_uri(requests.sparkSession, folder)
-    root = {"file_path": F.lit(""), "size_bytes": F.lit(0).cast("bigint"), "is_folder": F.lit(True)}
-    entries = requests.withColumns(root).select(*root).mapInArrow(partial(_open_folders, uri, False), ENTRY_SCHEMA)
-    for level in range(1, SPREAD_LEVELS + 1):
-        open_folders = partial(_open_folders, uri, level == SPREAD_LEVELS)
-        entries = _spread(entries, "file_path").mapInArrow(open_folders, ENTRY_SCHEMA)
-    return entries.drop("is_folder")
+    ship_package(spark)
+    uri = portable_uri(spark, folder)
+    known = summary_table(spark, [("", None)], FOLDER_SCHEMA) if known is None else known
+    schema = f"{ENTRY_SCHEMA}, stamp bigint, revisited boolean"
+    entries = cut_lineage(_spread(known, "file_path").mapInArrow(partial(_revisit_folders, uri), schema))
+    found = entries.where(~F.col("revisited")).join(known.select("file_path"), "file_path", "left_anti")
+    folders = entries.where("revisited").unionByName(found.where("is_folder"))
+    return _walk(found.drop("stamp", "revisited"), uri), folders.select("file_path", "stamp")
 
 
 def fetch_files(manifest: DataFrame, folder: str, path_column: str = "file_path") -> DataFrame:
@@ -80,11 +90,60 @@ def fetch_files(manifest: DataFrame, folder: str, path_column: str = "file_path"
     return _spread(manifest, path_column).mapInArrow(fetch, schema)
 
 
+def with_parquet_columns(files: DataFrame) -> DataFrame:
+    """Add ``columns``, the sorted lower-case paths of all fields in the footer of the Parquet file at each ``uri``."""
+    ship_package(files.sparkSession)
+
+    def columns_of(uri: str) -> list[str]:
+        folder, _, name = re.sub(r"^s3[an]:", "s3:", uri).rpartition("/")
+        system, root = _connect(folder)
+        footer = pq.read_metadata(f"{root}/{unquote(name)}", filesystem=system)
+        return sorted(column.path.lower() for column in footer.schema)
+
+    @F.arrow_udf("array<string>")
+    def columns(uris: pa.Array) -> pa.Array:
+        return pa.array(map(columns_of, uris.to_pylist()), pa.list_(pa.string()))
+
+    return _spread(files, "uri").withColumn("columns", columns("uri"))
+
+
 @lru_cache(maxsize=8)
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def _walk(entries: DataFrame, uri: str) -> DataFrame:
+    """The files among some entries and below them.
+
+    The top of the tree is opened level by level, with each level's folders spread over the tasks. Below
+    ``SPREAD_LEVELS``, a task walks its folders to the bottom.
+    """
+    for level in range(1, SPREAD_LEVELS + 1):
+        open_folders = partial(_open_folders, uri, level == SPREAD_LEVELS)
+        entries = _spread(entries, "file_path").mapInArrow(open_folders, ENTRY_SCHEMA)
+    return entries.drop("is_folder")
+
+
+def _revisit_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each known folder that still exists, with its new stamp, and what lies in it unless the stamp is the old one."""
+    system, root = _connect(uri)
+
+    def marked(entries: pa.RecordBatch, stamp: int | None, revisited: bool) -> pa.RecordBatch:
+        stamped = entries.append_column("stamp", pa.repeat(pa.scalar(stamp, pa.int64()), len(entries)))
+        return stamped.append_column("revisited", pa.repeat(revisited, len(entries)))
+
+    for batch in batches:
+        for folder, old_stamp in zip(batch["file_path"].to_pylist(), batch["stamp"].to_pylist()):
+            info = system.get_file_info(f"{root}/{folder}".rstrip("/"))
+            if folder and info.type != fs.FileType.Directory:
+                continue
+            settled = (info.mtime_ns or 0) / 1e9 < time.time() - SETTLED_SECONDS
+            stamp = info.mtime_ns if settled and system.type_name in ("local", "hdfs") else None
+            yield marked(_as_entries([(folder, None, True)]), stamp, revisited=True)
+            if stamp is None or stamp != old_stamp:
+                yield from (marked(entries, None, revisited=False) for entries in _entries_of(uri, folder))
+
+
 def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass on the files among some entries, and replace each folder by what lies in it."""
     for entries in batches:
@@ -97,16 +156,24 @@ def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch])
 
 def _entries_of(uri: str, folder: str) -> Iterator[pa.RecordBatch]:
     system, root = _connect(uri)
-    found = system.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))
-    for start in range(0, len(found), LISTING_BATCH_ROWS):
-        entries = found[start : start + LISTING_BATCH_ROWS]
-        yield pa.record_batch(
-            {
-                "file_path": [posixpath.join(folder, entry.base_name) for entry in entries],
-                "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-                "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
-            }
-        )
+    found = _contents(system, f"{root}/{folder}".rstrip("/"))
+    while entries := list(islice(found, LISTING_BATCH_ROWS)):
+        yield _as_entries([(posixpath.join(folder, name), *details) for name, *details in entries])
+
+
+def _contents(system: fs.FileSystem, path: str) -> Iterator[tuple[str, int | None, bool]]:
+    """A mounted folder is read as a stream. For object stores, PyArrow offers only one folder's whole listing."""
+    if system.type_name == "local":
+        with os.scandir(path) as entries:
+            yield from ((x.name, x.stat().st_size if x.is_file() else None, x.is_dir()) for x in entries)
+    else:
+        entries = system.get_file_info(fs.FileSelector(path))
+        yield from ((x.base_name, x.size, x.type == fs.FileType.Directory) for x in entries)
+
+
+def _as_entries(entries: list[tuple[str, int | None, bool]]) -> pa.RecordBatch:
+    paths, sizes, kinds = zip(*entries)
+    return pa.record_batch({"file_path": paths, "size_bytes": pa.array(sizes, pa.int64()), "is_folder": kinds})
 
 
 def _read(system: fs.FileSystem, root: str, path: str | None) -> bytes | None:

@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from tarnworks.concurrency import side_by_side
 from tarnworks.sources import filesystem
-from tarnworks.sources.tables import SchemaMismatch, empty_table, require_same_columns
+from tarnworks.sources.files import with_parquet_columns
+from tarnworks.sources.tables import SchemaMismatch, empty_table, require_same_columns, summary_table
 from tarnworks.workspace import fresh_folder
 
 _switching_namespace = threading.Lock()
@@ -26,6 +27,10 @@ def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def query_in(
     spark: SparkSession, namespace: str, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
@@ -58,8 +63,7 @@ class Namespace:
         self.spark = spark
         self.name = name or f"scratch_{uuid.uuid4().hex}"
         self.location = filesystem.qualified(spark, location or fresh_folder(spark, "namespace"))
-        escaped = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)} LOCATION '{escaped}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)} LOCATION {_literal(self.location)}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self._full_name(table))
@@ -76,13 +80,25 @@ class Namespace:
         self.query(f"CREATE OR REPLACE VIEW {_quoted(view)} AS {select}")
 
     def register(self, table: str, path: str, schema: StructType) -> None:
-        """Create or replace a table that stands for the Parquet files already at ``path``."""
-        name = self._full_name(table)
-        if self.exists(table):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table, so replacing it would delete its files")
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.catalog.createTable(name, filesystem.qualified(self.spark, path), "parquet", schema)
+        """Create or replace a table that stands for the Parquet files already at ``path``.
+
+        With unchanged columns, the table is pointed at the files in one step. Otherwise the new table is complete
+        before the old one gives up its name, and the old one is dropped last.
+        """
+        name, location = self._full_name(table), filesystem.qualified(self.spark, path)
+        if not self.exists(table):
+            self.spark.catalog.createTable(name, location, "parquet", schema)
+        elif self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table, so replacing it would delete its files")
+        elif self.table(table).schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+            self.spark.catalog.refreshTable(name)
+        else:
+            new, old = (self._full_name(f"{table}_{age}_{uuid.uuid4().hex}") for age in ("new", "old"))
+            self.spark.catalog.createTable(new, location, "parquet", schema)
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+            self.spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+            self.spark.sql(f"DROP TABLE {old}")
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Create or replace tables. The catalog changes only after all of them have been written."""
@@ -102,7 +118,7 @@ class Namespace:
     def import_files(self, table: str, patterns: Sequence[str], **totals: Column) -> list[Import]:
         """Append the Parquet files that match the ``patterns``, all in one write, and tell how each pattern fared.
 
-        A pattern whose files don't have exactly the table's columns is refused whole, and holds up no other.
+        A pattern with any file that doesn't have exactly the table's columns is refused whole, and holds up no other.
         """
         columns = self.table(table).schema
         measures = [total.alias(name) for name, total in {"rows": F.count("*"), **totals}.items()]
@@ -116,6 +132,8 @@ class Namespace:
             return files.select(*map(_quoted, columns.names))
 
         opened = list(side_by_side(self.spark, open_checked, patterns))
+        for place, uri in self._incomplete_files(opened):
+            opened[place] = SchemaMismatch(f"Rows don't fit {table}: {uri} lacks some of its columns")
         meters = {place: Observation() for place, files in enumerate(opened) if isinstance(files, DataFrame)}
         if meters:
             accepted = (opened[place].observe(meter, *measures) for place, meter in meters.items())
@@ -125,6 +143,16 @@ class Namespace:
             for place, outcome in enumerate(opened)
         ]
 
+    def _incomplete_files(self, opened: Sequence[DataFrame | SchemaMismatch]) -> list[tuple[int, str]]:
+        """The place of each group of files whose footers differ, which merging them hides, and its poorest file."""
+        readable = {place: files for place, files in enumerate(opened) if isinstance(files, DataFrame)}
+        uris = [(place, uri) for place, files in readable.items() for uri in files.inputFiles()]
+        footers = with_parquet_columns(summary_table(self.spark, uris, "place int, uri string"))
+        groups = footers.groupBy("place").agg(
+            F.min_by("uri", F.size("columns")), (F.min("columns") != F.max("columns")).alias("differ")
+        )
+        return groups.where("differ").drop("differ").collect()
+
     def _read_files(self, pattern: str) -> DataFrame:
         try:
             return self.spark.read.parquet(pattern, mergeSchema=True)

@@ -124,3 +124,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_replaced_table_is_never_dropped_under_its_name(spark, monkeypatch):
+    tables, statements, run_sql = Namespace(spark), [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run_sql(statement))
+    for rows in (spark.range(1), spark.range(2), spark.range(3).toDF("other")):
+        tables.replace_tables({"t": rows})
+        assert tables.table("t").columns == rows.columns and tables.table("t").count() == rows.count()
+    assert f"DROP TABLE `{tables.name}`.`t`" not in statements
+    assert [table.name for table in spark.catalog.listTables(tables.name) if not table.isTemporary] == ["t"]

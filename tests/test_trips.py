@@ -40,9 +40,13 @@ def test_normalizing_drops_old_and_implausible_trips_in_any_period(spark, tmp_pa
     assert_same_rows(kept.select("zone", "log_trip_miles"), [(None, -1.0), (None, 2.0)])
 
 
-def test_oversized_groups_give_the_same_medians(spark, rough_source):
-    result = distances.zone_table_function(spark, rough_source, max_group_rows=20)
-    assert_matches_sql(result, definitions.ZONE_MONTH_MEDIANS, rough_source)
+def test_a_callers_function_can_stream_each_group(spark, rough_source):
+    def count_trips(tables):
+        yield [{"trips": sum(map(len, tables))}]
+
+    result = distances.zone_table_function(spark, rough_source, count_trips, "trips bigint")
+    per_group = "SELECT count(*) AS trips FROM taxi_trips GROUP BY pulocationid, file_month"
+    assert_matches_sql(result, per_group, rough_source)
 
 
 def test_quantiles_are_within_half_a_point_of_rank(spark, any_source):
@@ -92,10 +96,11 @@ def test_deliveries_are_published_once_and_bad_ones_hold_up_nothing(spark, tmp_p
         ("2022-04", 1, 0, "published", 3),
     ]
     store = Store(spark, output)
-    assert store.read(TRIPS).count() == 3 and store.inspect(store.log.entries()[1], TRIPS).count() == 2
+    assert store.read(TRIPS).count() == 3 and store.inspect(store.log.line(2), TRIPS).count() == 2
 
     land("2022-02", [ARRIVED])
-    publish_deliveries(spark, str(landing), output, retry_failed=True)
+    report = publish_deliveries(spark, str(landing), output, retry_failed=True)
+    assert rows_of(report.where("file_month = '2022-02'")) == [("2022-02", 1, 0, "published", 4)]
     assert store.read(TRIPS).count() == 4
 
 
@@ -107,3 +112,12 @@ def test_import_refuses_a_drifted_folder(spark, tmp_path, output, caplog):
     assert rows_of(outcomes) == [("a", "imported", 2, 60), ("b", "refused", 0, 0), ("c", "imported", 2, 60)]
     assert_same_rows(spark.table("imported_trips.taxi_trips"), trips.union(trips))
     assert "tips is missing" in caplog.text
+
+
+def test_import_refuses_a_folder_in_which_one_file_lacks_a_column(spark, tmp_path, output):
+    trips = table(spark, [ARRIVED], TRIP_SCHEMA)
+    for name, rows in (("a", trips), ("b 100%", trips), ("b 100%", trips.drop("tips"))):
+        rows.write.parquet(f"{tmp_path}/landing/{name}", mode="append")
+    outcomes = import_deliveries(spark, f"{tmp_path}/landing", "mixed_trips", output)
+    assert rows_of(outcomes) == [("a", "imported", 1, 60), ("b 100%", "refused", 0, 0)]
+    assert spark.table("mixed_trips.taxi_trips").count() == 1
