@@ -7,7 +7,9 @@ connections and credentials are set up on the executors and never travel with th
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 PASSAGE, QUERY = "passage", "query"
@@ -24,6 +26,10 @@ class RateLimited(Exception):
     """Raised by a client to ask for a pause and another attempt. Other errors are not retried."""
 
 
+class Rejected(Exception):
+    """Raised by a client when the service works but refuses this one input. Any other error counts as an outage."""
+
+
 ChatModel = Callable[[], Callable[[Prompt], str]]
 
 # Called with texts and their role, PASSAGE or QUERY. Returns one vector per text.
@@ -31,3 +37,17 @@ EmbeddingModel = Callable[[], Callable[[list[str], str], Sequence[Sequence[float
 
 # Called with a file's bytes. Returns its text, or raises if the file is broken.
 Converter = Callable[[], Callable[[bytes], str]]
+
+
+def model_name(factory: Callable) -> str:
+    """What tells a model's stored replies and vectors from another's: its factory's name and arguments.
+
+    A factory may name itself with an attribute ``model_name``, to keep what is stored when it is renamed or moved.
+    """
+    if hasattr(factory, "model_name"):
+        return factory.model_name
+    if isinstance(factory, partial):
+        arguments = json.dumps([factory.args, factory.keywords], sort_keys=True, default=model_name)
+        return model_name(factory.func) + arguments
+    named = factory if hasattr(factory, "__qualname__") else type(factory)
+    return f"{named.__module__}.{named.__qualname__}"

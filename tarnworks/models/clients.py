@@ -8,19 +8,19 @@ Only the name of the variable travels with the job. The key itself is read from
 
 from __future__ import annotations
 
-import io
 import json
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from typing import Any
-from urllib.error import HTTPError
+from urllib.error import HTTPError, URLError
 from urllib.request import Request, urlopen
 
-from tarnworks.models import Prompt, RateLimited
+from tarnworks.models import Prompt, RateLimited, Rejected
 
-TRY_AGAIN = (HTTPStatus.TOO_MANY_REQUESTS, HTTPStatus.SERVICE_UNAVAILABLE)
+TRY_AGAIN = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS, *range(500, 600))
+BAD_INPUT = (HTTPStatus.REQUEST_ENTITY_TOO_LARGE, HTTPStatus.UNPROCESSABLE_ENTITY)
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,11 @@ class HostedModel:
         except HTTPError as error:
             if error.code in TRY_AGAIN:
                 raise RateLimited(str(error)) from error
+            if error.code in BAD_INPUT:
+                raise Rejected(str(error)) from error
             raise
+        except (URLError, TimeoutError, ConnectionError) as error:
+            raise RateLimited(f"The service can't be reached: {error}") from error
 
 
 class HostedChat(HostedModel):
@@ -62,17 +66,3 @@ class HostedEmbedder(HostedModel):
     def __call__(self, texts: list[str], role: str) -> list[list[float]]:
         records = self.post("embeddings", input=[self.lead_ins.get(role, "") + text for text in texts])["data"]
         return [record["embedding"] for record in sorted(records, key=lambda record: record["index"])]
-
-
-class PdfToMarkdown:
-    """Converts any PDF with the ``markitdown`` package, which must be installed on the executors."""
-
-    def __init__(self):
-        try:
-            from markitdown import MarkItDown
-        except ImportError as error:
-            raise ImportError("PdfToMarkdown needs the optional dependency tarnworks[pdf]") from error
-        self._converter = MarkItDown()
-
-    def __call__(self, content: bytes) -> str:
-        return self._converter.convert_stream(io.BytesIO(content), file_extension=".pdf").text_content

@@ -19,26 +19,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.models import ChatModel, Converter, EmbeddingModel, Prompt, RateLimited
+from tarnworks.models import ChatModel, Converter, EmbeddingModel, Prompt, RateLimited, Rejected
 from tarnworks.operators.matrices import from_matrix, in_chunks
 from tarnworks.session import ship_package
 
 TEXTS_PER_CALL = 96
 
 
+class ModelOutage(RuntimeError):
+    """More calls went unanswered than the policy allows."""
+
+
 @dataclass(frozen=True)
 class CallPolicy:
     """How hard a job may press a service.
 
     At most ``threads`` calls are open per task. ``tasks`` fixes the number of tasks, for a service with a quota;
     otherwise the cluster's cores bound it. A rate-limited call is made up to ``attempts`` times, with waits that
-    double from ``first_wait`` seconds.
+    double from ``first_wait`` seconds. A run fails if more than the share ``max_unanswered`` of its calls do.
     """
 
     threads: int = 4
     tasks: int | None = None
     attempts: int = 5
     first_wait: float = 5.0
+    max_unanswered: float = 0.0
 
     def call(self, client: Callable, *arguments):
         for attempt in range(self.attempts - 1):
@@ -52,11 +57,26 @@ class CallPolicy:
         ship_package(rows.sparkSession)
         return rows.repartition(self.tasks) if self.tasks else rows
 
+    def require_answers(self, asked: DataFrame, **totals: Column) -> dict[str, int]:
+        """Raise :class:`ModelOutage` if too many rows of a stored result of :func:`ask` went unanswered.
+
+        Otherwise return their number as ``failed_calls``, with any other ``totals`` of the rows.
+        """
+        unanswered = F.col("unanswered")
+        figures = F.count("*"), F.max(F.when(unanswered, F.col("error"))), F.count_if(unanswered), *totals.values()
+        calls, error, failed, *others = asked.agg(*figures).first()
+        if failed > self.max_unanswered * calls:
+            raise ModelOutage(f"{failed} of {calls} calls went unanswered, for instance with {error}")
+        return {"failed_calls": failed, **dict(zip(totals, others))}
+
 
 def ask(
     rows: DataFrame, instructions: Column, content: Column, model: ChatModel, policy: CallPolicy = CallPolicy()
 ) -> DataFrame:
-    """Send one prompt per row. Adds ``reply``, or ``error`` if that call failed; other rows are unaffected."""
+    """Send one prompt per row. Adds ``reply``, or ``error`` if that call failed; other rows are unaffected.
+
+    ``unanswered`` marks the errors that are the service's fault, and not that of a missing or rejected input.
+    """
 
     def connect() -> Callable[[str, str], str]:
         chat = model()
@@ -65,9 +85,15 @@ def ask(
     return _call_per_row(rows, [instructions, content], connect, "reply", policy)
 
 
+def all_answered(asked: DataFrame) -> DataFrame:
+    """For a result of :func:`ask` that isn't stored: its rows, of which any unanswered one fails the action."""
+    outage = F.concat(F.lit("A model call went unanswered: "), "error")
+    return asked.where(F.assert_true(~F.col("unanswered"), outage).isNull())
+
+
 def convert(rows: DataFrame, content: str, converter: Converter, policy: CallPolicy = CallPolicy(1)) -> DataFrame:
     """Replace the bytes in ``content`` by their ``text``, or by an ``error`` if they are null or broken."""
-    return _call_per_row(rows, [F.col(content)], converter, "text", policy).drop(content)
+    return _call_per_row(rows, [F.col(content)], converter, "text", policy).drop(content, "unanswered")
 
 
 def embed(
@@ -99,22 +125,22 @@ def embed(
 def _call_per_row(
     rows: DataFrame, arguments: list[Column], connect: Callable[[], Callable], name: str, policy: CallPolicy
 ) -> DataFrame:
-    @F.arrow_udf("struct<value: string, error: string>")
+    @F.arrow_udf("struct<value: string, error: string, unanswered: boolean>")
     def outcomes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         client = connect()
 
-        def call(*values) -> tuple[str | None, str | None]:
+        def call(*values) -> tuple[str | None, str | None, bool]:
             try:
                 if None in values:
-                    raise ValueError("The input is missing")
+                    raise Rejected("The input is missing")
                 result = policy.call(client, *values)
                 if not isinstance(result, str):
                     raise TypeError(f"Expected text, got {type(result).__name__}")
-                return result, None
+                return result, None, False
             except Exception as error:
-                return None, f"{type(error).__name__}: {error}"
+                return None, f"{type(error).__name__}: {error}", not isinstance(error, Rejected)
 
-        kind = pa.struct({"value": pa.string(), "error": pa.string()})
+        kind = pa.struct({"value": pa.string(), "error": pa.string(), "unanswered": pa.bool_()})
         with ThreadPoolExecutor(policy.threads) as pool:
             for batch in batches:
                 calls = list(zip(*(column.to_pylist() for column in batch.flatten())))
@@ -125,4 +151,5 @@ def _call_per_row(
 
     packed = F.struct(*(argument.alias(f"argument_{i}") for i, argument in enumerate(arguments)))
     called = policy.schedule(rows).withColumn("_outcome", outcomes.asNondeterministic()(packed))
-    return called.withColumns({name: F.col("_outcome.value"), "error": F.col("_outcome.error")}).drop("_outcome")
+    fields = {name: "value", "error": "error", "unanswered": "unanswered"}
+    return called.withColumns({column: F.col("_outcome")[field] for column, field in fields.items()}).drop("_outcome")

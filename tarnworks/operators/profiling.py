@@ -61,7 +61,11 @@ class SizeMeter:
             return self._observation.get
         except Py4JJavaError:
             # Spark drops a stage that leads to an empty result, and the stage's measurements with it.
-            return self._plain.agg(*self._measures).first().asDict()
+            return self.measure_now()
+
+    def measure_now(self) -> dict[str, int]:
+        """The same figures from a scan of their own."""
+        return self._plain.agg(*self._measures).first().asDict()
 
 
 def _total_bytes(column: T.StructField) -> Column:

@@ -29,26 +29,37 @@ def describe_files(files: DataFrame, companies: DataFrame) -> DataFrame:
 
     ``error`` is ``bad_name``, ``unknown_code`` or null. ``id`` is a digest of the path, so it never changes.
     """
+    return with_company(parse_names(files), companies)
+
+
+def parse_names(files: DataFrame) -> DataFrame:
+    """The first step of :func:`describe_files`: what the name says. ``year`` is null for a bad name."""
     name = F.regexp_extract("file_path", r"([^/]*)\.pdf\z", 1)
-    pieces = F.col("_pieces")
+    pieces, digest = F.col("_pieces"), F.sha2("file_path", 256)
     year, quarter = F.get(pieces, 0), F.get(pieces, 1)
     well_named = (F.size(pieces) >= 3) & year.rlike(r"\A[0-9]{4}\z") & quarter.isin("q1", "q2", "q3", "q4")
-    parsed = (
+    return (
         files.where(F.col("file_path").endswith(".pdf"))
         .withColumn("_pieces", F.split(F.lower(name), "[ _]"))
         .withColumns(
             {
                 "pdf_path": F.col("file_path"),
-                "id": F.sha2("file_path", 256),
+                "id": digest,
                 "year": F.when(well_named, year.try_cast("bigint")),
                 "quarter": F.when(well_named, F.substring(quarter, 2, 1).try_cast("bigint")),
-                "_code": F.when(well_named, F.element_at(pieces, -1)),
+                # Each bad name gets a code of its own, so that they don't all meet in one task of a join.
+                "_code": F.when(well_named, F.element_at(pieces, -1)).otherwise(digest),
             }
         )
+        .drop("file_path", "_pieces")
     )
+
+
+def with_company(named: DataFrame, companies: DataFrame) -> DataFrame:
+    """The second step of :func:`describe_files`: looking up the code."""
     error = F.when(F.isnull("year"), "bad_name").when(F.isnull("company"), "unknown_code")
-    others = [column for column in files.columns if column != "file_path"]
-    return enrich_left(parsed, companies, "_code", "code").withColumn("error", error).select(*MANIFEST_COLUMNS, *others)
+    others = [column for column in named.columns if column not in (*MANIFEST_COLUMNS, "_code")]
+    return enrich_left(named, companies, "_code", "code").withColumn("error", error).select(*MANIFEST_COLUMNS, *others)
 
 
 def usable(manifest: DataFrame) -> DataFrame:
@@ -72,9 +83,9 @@ def read_companies(spark: SparkSession, source: str) -> DataFrame:
     return scan(spark, source, "report_companies", ["code", "company"])
 
 
-def read_stored_files(spark: SparkSession, source: str) -> DataFrame:
-    """The manifest, with ``content``, of files that are kept as rows of the table ``report_files``."""
-    return describe_files(scan(spark, source, "report_files", ["file_path", "content"]), read_companies(spark, source))
+def read_stored_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """The manifest of the files that are kept as rows of the table ``report_files``. Their content isn't read."""
+    return describe_files(scan(spark, source, "report_files", ["file_path"]), read_companies(spark, source))
 
 
 def list_reports(spark: SparkSession, source: str, folder: str) -> DataFrame:

@@ -9,10 +9,10 @@ from tarnworks.functions.text import first_word, strip
 from tarnworks.jobs import job
 from tarnworks.models import ChatModel, Converter
 from tarnworks.models.offline import KeywordSentiment, PlainPdfText
-from tarnworks.operators.inference import CallPolicy, ask
+from tarnworks.operators.inference import CallPolicy, all_answered, ask
 from tarnworks.operators.ordering import value_counts
-from tarnworks.plans.reports.manifest import failures, list_reports, read_stored_files, usable
-from tarnworks.plans.reports.texts import TEXT_COLUMNS, convert_reports
+from tarnworks.plans.reports.manifest import failures, list_reports, usable
+from tarnworks.plans.reports.texts import TEXT_COLUMNS, convert_reports, convert_stored_reports
 from tarnworks.sources.files import fetch_files
 from tarnworks.sources.store import Store, in_few_files
 from tarnworks.workspace import scratch_table
@@ -58,7 +58,8 @@ def judge_report_folder(
 ) -> DataFrame:
     """Store the whole text and the sentiment of each report in an upload folder.
 
-    Files and calls that fail are stored apart, with their reasons, in ``sentiment_failures``.
+    Files and calls that fail are stored apart, with their reasons, in ``sentiment_failures``. If more calls
+    go unanswered than the ``policy`` allows, the run fails and readers keep the last good tables.
     """
     manifest = list_reports(spark, source, folder)
     with Store(spark, output).run() as run:
@@ -66,7 +67,7 @@ def judge_report_folder(
         texts = convert_reports(fetch_files(wanted, folder, "pdf_path"), converter, cut_at=None)
         judged = scratch_table(judge_reports(texts, model, policy))
         run.replace(FAILURES, in_few_files(failures(manifest, judged)))
-        run.report(failed_files=run.rows_written(FAILURES))
+        run.report(failed_files=run.rows_written(FAILURES), **policy.require_answers(judged))
         return run.replace(JUDGED_REPORTS, usable(judged).select(*TEXT_COLUMNS, "sentiment"))
 
 
@@ -85,8 +86,8 @@ def report_sentiment_counts(
     """
 
     def judge() -> DataFrame:
-        reports = _without(usable(read_stored_files(spark, source)), excluded_company)
-        return usable(judge_reports(convert_reports(reports, converter, cut_at=None), model))
+        texts = _without(convert_stored_reports(spark, source, converter, cut_at=None), excluded_company)
+        return usable(all_answered(judge_reports(texts, model)))
 
     judged = Store(spark, output).read_or_compute(JUDGED_REPORTS, judge)
     return value_counts(judged, "sentiment", "report_count").withColumnRenamed("sentiment", "investment_sentiment")

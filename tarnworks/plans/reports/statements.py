@@ -10,12 +10,13 @@ from tarnworks.jobs import job
 from tarnworks.models import ChatModel, Converter
 from tarnworks.models.offline import FigureLineReader, PlainPdfText
 from tarnworks.operators.changes import period_over_period
-from tarnworks.operators.inference import CallPolicy, ask
-from tarnworks.plans.reports.manifest import failures, list_reports, read_stored_files, usable
-from tarnworks.plans.reports.texts import convert_reports
+from tarnworks.operators.inference import CallPolicy, all_answered, ask
+from tarnworks.plans.reports.manifest import failures, list_reports, read_stored_manifest, usable
+from tarnworks.plans.reports.texts import convert_reports, convert_stored_reports
 from tarnworks.sources.files import fetch_files
 from tarnworks.sources.runlog import REPLACE
 from tarnworks.sources.store import Run, Store, in_few_files
+from tarnworks.sources.tables import stack
 
 EXTRACTION_INSTRUCTIONS = """\
 The message is the quarterly report of %s for %d, quarter %d.
@@ -34,12 +35,13 @@ STATEMENT_SCHEMA = (
 )
 
 TEXTS, REPLIES, STATEMENTS, FAILURES = "report_texts", "statement_replies", "report_statements", "report_failures"
+ANALYSIS = "statement_analysis"
 
 
 def request_statements(texts: DataFrame, model: ChatModel, policy: CallPolicy = CallPolicy()) -> DataFrame:
-    """Ask once per report, with its whole text. Replaces the text by the parsed ``statements`` or an ``error``."""
+    """Ask once per report, with its whole text. Adds the ``reply``, and its ``statements`` or an ``error``."""
     instructions = F.format_string(EXTRACTION_INSTRUCTIONS, "company", "year", "quarter")
-    return parse_replies(ask(texts, instructions, F.col("markdown_text"), model, policy).drop("markdown_text"))
+    return parse_replies(ask(texts, instructions, F.col("markdown_text"), model, policy))
 
 
 def parse_replies(asked: DataFrame) -> DataFrame:
@@ -65,25 +67,30 @@ def statement_means(statements: DataFrame) -> DataFrame:
 
 
 def stage_statements(
-    run: Run,
-    reports: DataFrame,
-    rejected: DataFrame,
-    converter: Converter,
-    model: ChatModel,
-    policy: CallPolicy,
-    strategy: str = REPLACE,
+    run: Run, texts: DataFrame, manifest: DataFrame, model: ChatModel, policy: CallPolicy
 ) -> DataFrame:
-    """Stage the texts, replies and statements of ``reports``, and the failures of every step; return the statements.
+    """Stage ``texts``, the replies to them, their statements and the failures of every step; return the statements.
 
-    Texts and replies are stored before they are used, so each file is converted once and asked about once.
-    ``rejected`` holds the files that failed before this step.
+    Texts and replies are stored before they are used, so each file is converted once and asked about once. Bad
+    files and malformed replies are failures of their own rows. An outage of the model raises.
     """
-    texts = run.materialize(TEXTS, convert_reports(reports, converter), strategy)
-    replies = run.materialize(REPLIES, request_statements(usable(texts), model, policy), strategy)
+    texts = run.replace(TEXTS, texts)
+    replies = run.replace(REPLIES, request_statements(usable(texts), model, policy).drop("markdown_text"))
+    statements, _ = all_at_once(
+        run.store.spark,
+        lambda: stage_outcomes(run, replies, failures(manifest, texts), REPLACE),
+        lambda: run.report(**policy.require_answers(replies)),
+    )
+    return statements
+
+
+def stage_outcomes(run: Run, replies: DataFrame, bad_files: DataFrame, strategy: str) -> DataFrame:
+    """Stage and return the statements in ``replies``. Failures are staged with their ``step``, file or model."""
+    failed = stack({"file": bad_files, "model": failures(replies)}, "step").select("pdf_path", "error", "step")
     statements, _ = all_at_once(
         run.store.spark,
         lambda: run.materialize(STATEMENTS, statement_rows(replies), strategy),
-        lambda: run.materialize(FAILURES, in_few_files(failures(rejected, texts, replies)), strategy),
+        lambda: run.materialize(FAILURES, in_few_files(failed), strategy),
     )
     run.report(statements=run.rows_written(STATEMENTS), failed_files=run.rows_written(FAILURES))
     return statements
@@ -99,9 +106,9 @@ def report_statements(
     policy: CallPolicy = CallPolicy(),
 ) -> DataFrame:
     """Replace the stored statements with those of the stored report files. Failures go to ``report_failures``."""
-    files = read_stored_files(spark, source)
+    texts, manifest = convert_stored_reports(spark, source, converter), read_stored_manifest(spark, source)
     with Store(spark, output).run() as run:
-        return stage_statements(run, usable(files), failures(files), converter, model, policy)
+        return stage_statements(run, texts, manifest, model, policy)
 
 
 @job
@@ -117,12 +124,13 @@ def analyze_report_folder(
     """From an upload folder to each company's mean amounts.
 
     Metadata, texts, statements, failures and the analysis are published together, and only if the run succeeds.
+    Bad files don't fail it. Unanswered calls beyond the ``policy`` do, and readers keep the last good tables.
     """
     manifest = list_reports(spark, source, folder)
     with Store(spark, output).run() as run:
         reports = fetch_files(run.replace("report_metadata", usable(manifest)), folder, "pdf_path")
-        statements = stage_statements(run, reports, failures(manifest), converter, model, policy)
-        return run.replace("statement_analysis", statement_means(statements))
+        statements = stage_statements(run, convert_reports(reports, converter), manifest, model, policy)
+        return run.replace(ANALYSIS, statement_means(statements))
 
 
 @job
@@ -140,8 +148,8 @@ def net_income_changes(
     """
 
     def extract() -> DataFrame:
-        texts = convert_reports(usable(read_stored_files(spark, source)), converter)
-        return statement_rows(request_statements(usable(texts), model))
+        texts = convert_stored_reports(spark, source, converter)
+        return statement_rows(all_answered(request_statements(usable(texts), model)))
 
     own_quarter = F.col("time_label").startswith("Three Months") & (F.col("year") == F.col("report_year"))
     quarters = (

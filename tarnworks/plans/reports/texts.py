@@ -10,7 +10,18 @@ from tarnworks.jobs import job
 from tarnworks.models import Converter
 from tarnworks.models.offline import PlainPdfText
 from tarnworks.operators.inference import convert
-from tarnworks.plans.reports.manifest import failures, raise_on_failure, read_stored_files, usable
+from tarnworks.operators.joins import fits_broadcast
+from tarnworks.operators.profiling import SizeMeter
+from tarnworks.plans.reports.manifest import (
+    failures,
+    parse_names,
+    raise_on_failure,
+    read_companies,
+    read_stored_manifest,
+    usable,
+    with_company,
+)
+from tarnworks.sources.inputs import scan
 from tarnworks.workspace import scratch_table
 
 # Everything after this heading is a forecast, whose figures must not be taken for results.
@@ -21,8 +32,23 @@ TEXT_COLUMNS = ["pdf_path", "company", "year", "quarter", "markdown_text"]
 
 def convert_reports(reports: DataFrame, converter: Converter, cut_at: str | None = FORECAST_HEADING) -> DataFrame:
     """From manifest rows with ``content``: each report's text up to ``cut_at``, or the ``error`` of a broken file."""
-    text = F.col("text") if cut_at is None else text_before("text", cut_at)
-    return convert(reports, "content", converter).withColumn("markdown_text", text).select(*TEXT_COLUMNS, "error")
+    return _as_report_texts(convert(reports, "content", converter), cut_at)
+
+
+def convert_stored_reports(
+    spark: SparkSession, source: str, converter: Converter, cut_at: str | None = FORECAST_HEADING
+) -> DataFrame:
+    """:func:`convert_reports` for the usable rows of ``report_files``, whose bytes are never shuffled.
+
+    A company list that is small enough is broadcast, and files of unknown companies aren't converted. Otherwise all
+    well-named files are converted where they are read, and only their texts are joined.
+    """
+    files = scan(spark, source, "report_files", ["file_path", "content"])
+    named, companies = parse_names(files).where(F.isnotnull("year")), read_companies(spark, source)
+    if fits_broadcast(SizeMeter(companies).measure_now()):
+        return convert_reports(usable(with_company(named, F.broadcast(companies))), converter, cut_at)
+    texts = convert(named, "content", converter).withColumnRenamed("error", "broken")
+    return _as_report_texts(usable(with_company(texts, companies)).withColumnRenamed("broken", "error"), cut_at)
 
 
 @job
@@ -30,7 +56,7 @@ def report_texts(
     spark: SparkSession, source: str, converter: Converter = PlainPdfText, strict: bool = False
 ) -> DataFrame:
     """The text of each stored report without its forecasts. A broken file is flagged, or with ``strict`` raises."""
-    texts = convert_reports(usable(read_stored_files(spark, source)), converter)
+    texts = convert_stored_reports(spark, source, converter)
     if strict:
         texts = scratch_table(texts)
         raise_on_failure(texts)
@@ -40,9 +66,13 @@ def report_texts(
 @job
 def report_intake_summary(spark: SparkSession, source: str, converter: Converter = PlainPdfText) -> DataFrame:
     """For each upload folder: how many of its PDFs gave text, and how many were lost for each reason."""
-    files = read_stored_files(spark, source)
-    texts = convert_reports(usable(files), converter, cut_at=None)
+    files, texts = read_stored_manifest(spark, source), convert_stored_reports(spark, source, converter, cut_at=None)
     outcome = F.when(F.isnotnull("error"), "unreadable").when(F.col("markdown_text") == "", "no_text").otherwise("ok")
     outcomes = texts.select("pdf_path", outcome.alias("outcome")).union(failures(files))
     folder = F.regexp_extract("pdf_path", r"(?s)\A(.*)/", 1)
     return outcomes.groupBy(folder.alias("folder"), "outcome").agg(F.count("*").alias("file_count"))
+
+
+def _as_report_texts(converted: DataFrame, cut_at: str | None) -> DataFrame:
+    text = F.col("text") if cut_at is None else text_before("text", cut_at)
+    return converted.withColumn("markdown_text", text).select(*TEXT_COLUMNS, "error")

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarnworks.concurrency import all_at_once
 from tarnworks.jobs import job
 from tarnworks.models import ChatModel, Converter
 from tarnworks.models.offline import FigureLineReader, PlainPdfText
 from tarnworks.operators.inference import CallPolicy
+from tarnworks.operators.upserts import KeyedTable
 from tarnworks.plans.reports.manifest import describe_files, failures, read_companies, usable
-from tarnworks.plans.reports.statements import stage_statements
-from tarnworks.sources.files import fetch_files
+from tarnworks.plans.reports.statements import REPLIES, TEXTS, request_statements, stage_outcomes
+from tarnworks.plans.reports.texts import TEXT_COLUMNS, convert_reports
+from tarnworks.sources.files import fetch_files, list_changes
 from tarnworks.sources.runlog import APPEND
-from tarnworks.sources.store import Run, Store, in_few_files
-from tarnworks.streaming.runner import keep_current, watch_folder
+from tarnworks.sources.store import Run, Store
+from tarnworks.streaming.runner import keep_current, ticks
 from tarnworks.workspace import cut_lineage
 
-UPLOADS = "report_uploads"
+UPLOADS = KeyedTable("report_uploads", ["pdf_path"], locality="regexp_replace(pdf_path, '[^/]*$', '')")
+FOLDERS, PENDING = "upload_folders", "pending_reports"
 
 
 @job
@@ -34,20 +37,39 @@ def follow_report_uploads(
 ) -> StreamingQuery:
     """Append the statements of each new PDF in ``folder``, once. ``source`` holds the company codes.
 
-    A file is new until it is in the table ``report_uploads``, which is published together with its statements.
-    One that can't be used is appended to ``report_failures`` with the reason, and stops nothing. Files must appear
+    Only subfolders that have changed are listed, and compared with their part of the table ``report_uploads``. A
+    file that can't be used is appended to ``report_failures`` with the reason, and stops nothing. A report whose
+    call goes unanswered waits in ``pending_reports`` and is asked about again in every batch. Files must appear
     whole, as they do on object storage or when moved into place.
     """
     store = Store(spark, output)
 
-    def update(run: Run, listing: DataFrame) -> None:
-        if store.exists(UPLOADS):
-            handled = store.read(UPLOADS).select(F.col("pdf_path").alias("file_path"))
-            listing = listing.join(handled, "file_path", "left_anti")
-        manifest = cut_lineage(describe_files(listing, read_companies(spark, source)))
-        if not manifest.isEmpty():
-            run.append(UPLOADS, in_few_files(manifest))
-            reports = fetch_files(usable(manifest), folder, "pdf_path")
-            stage_statements(run, reports, failures(manifest), converter, model, policy, APPEND)
-
-    return keep_current(watch_folder(spark, folder), store, "report-uploads", update, every)
+    def update(run: Run, _: DataFrame) -> None:
+        manifest = _new_uploads(run, folder, read_companies(spark, source))
+        if manifest.isEmpty() and not any(write.rows for write in store.live_writes(PENDING)):
+            return
+        texts = run.append(TEXTS, convert_reports(fetch_files(usable(manifest), folder, "pdf_path"), converter))
+        waiting = usable(texts).unionByName(store.read_or_empty(PENDING, texts.schema).drop("error"))
+        asked = cut_lineage(request_statements(waiting, model, policy))
+        replies = asked.where("NOT unanswered").drop("markdown_text")
+        all_at_once(
+            spark,
+            lambda: UPLOADS.append(run, manifest),
+            lambda: run.append(REPLIES, replies),
+            lambda: run.replace(PENDING, asked.where("unanswered").select(*TEXT_COLUMNS, "error")),
+            lambda: stage_outcomes(run, replies, failures(manifest, texts), APPEND),
+        )
+        run.report(pending_reports=run.rows_written(PENDING))
+
+    return keep_current(ticks(spark), store, "report-uploads", update, every)
+
+
+def _new_uploads(run: Run, folder: str, companies: DataFrame) -> DataFrame:
+    """The manifest of the files that no earlier batch has handled. Stages what is now known about the subfolders."""
+    store = run.store
+    known = store.read(FOLDERS) if store.exists(FOLDERS) else None
+    files, folders = list_changes(store.spark, folder, known)
+    if known is None or not folders.subtract(known).isEmpty():
+        run.replace(FOLDERS, folders)
+    listed = cut_lineage(describe_files(files.select("file_path"), companies))
+    return cut_lineage(listed.join(UPLOADS.around(store, listed), "pdf_path", "left_anti"))

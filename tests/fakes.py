@@ -6,6 +6,8 @@ import json
 import uuid
 from pathlib import Path
 
+from tarnworks.models import model_name
+
 
 def recorded(model, folder: Path):
     """``model``, leaving one file with the arguments of each call in ``folder``."""
@@ -20,6 +22,20 @@ def recorded(model, folder: Path):
 
         return call
 
+    connect.model_name = model_name(model)
+    return connect
+
+
+def unreachable(model):
+    """``model`` during an outage."""
+
+    def connect():
+        def call(*arguments):
+            raise ConnectionError("no route to the service")
+
+        return call
+
+    connect.model_name = model_name(model)
     return connect
 
 

@@ -2,13 +2,12 @@
 
 import io
 import json
-import sys
 from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
 
-from tarnworks.models import QUERY, Prompt, clients
+from tarnworks.models import QUERY, Prompt, Rejected, clients
 from tarnworks.operators.inference import CallPolicy
 
 URL = "https://models.invalid/v1/"
@@ -22,6 +21,8 @@ def service(monkeypatch):
     def urlopen(request, timeout):
         state.requests.append(request)
         reply = state.replies.pop(0)
+        if isinstance(reply, Exception):
+            raise reply
         if isinstance(reply, int):
             raise HTTPError(request.full_url, reply, "Refused", {}, io.BytesIO())
         return io.BytesIO(json.dumps(reply).encode())
@@ -30,10 +31,10 @@ def service(monkeypatch):
     return state
 
 
-def test_chat_is_retried_on_rate_limits_only(service, monkeypatch):
+def test_chat_is_retried_on_passing_trouble_only(service, monkeypatch):
     monkeypatch.setenv("MODEL_KEY", "made-up")
     chat, policy = clients.HostedChat(URL, "small", "MODEL_KEY", {"temperature": 0}), CallPolicy(first_wait=0)
-    service.replies += [429, 503, {"choices": [{"message": {"content": "Yes."}}]}, 401]
+    service.replies += [429, 502, TimeoutError(), {"choices": [{"message": {"content": "Yes."}}]}, 401]
     assert policy.call(chat, Prompt("Compare", "a, b")) == "Yes."
     with pytest.raises(HTTPError):
         policy.call(chat, Prompt("Compare", "a, b"))
@@ -52,7 +53,7 @@ def test_vectors_come_back_in_the_order_of_their_texts(service):
     assert json.loads(service.requests[0].data)["input"] == ["query: a", "query: b"]
 
 
-def test_converter_names_its_missing_package(monkeypatch):
-    monkeypatch.setitem(sys.modules, "markitdown", None)
-    with pytest.raises(ImportError, match=r"tarnworks\[pdf\]"):
-        clients.PdfToMarkdown()
+def test_an_input_that_is_too_large_is_no_outage(service):
+    service.replies.append(413)
+    with pytest.raises(Rejected):
+        clients.HostedChat(URL, "small")(Prompt("Compare", "a, b"))

@@ -2,11 +2,12 @@
 
 import threading
 import time
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tarnworks.models import QUERY, RateLimited
+from tarnworks.models import QUERY, RateLimited, Rejected, model_name
 from tarnworks.models.offline import HashedWordEmbedder
 from tarnworks.operators.inference import CallPolicy, ask, embed
 from tests.fakes import calls_in, recorded
@@ -23,12 +24,15 @@ def test_replies_stay_with_their_rows_in_whatever_order_they_come(spark):
         time.sleep((8 - number) / 100)
         if number == 3:
             raise OSError("connection lost")
+        if number == 4:
+            raise Rejected("too long")
         return None if number == 5 else f"{prompt.instructions} {number}"
 
     asked = ask(numbered(spark, 8), F.lit("say"), F.col("text"), lambda: echo, CallPolicy(threads=8))
-    expected = [(i, f"say {i}", None) for i in range(8)]
-    expected[3] = (3, None, "OSError: connection lost")
-    expected[5] = (5, None, "TypeError: Expected text, got NoneType")
+    expected = [(i, f"say {i}", None, False) for i in range(8)]
+    expected[3] = (3, None, "OSError: connection lost", True)
+    expected[4] = (4, None, "Rejected: too long", False)
+    expected[5] = (5, None, "TypeError: Expected text, got NoneType", True)
     assert rows_of(asked.drop("text")) == expected
 
 
@@ -83,3 +87,9 @@ def test_embedding_sends_at_most_96_texts_per_call(spark, tmp_path):
 def test_an_incomplete_embedding_reply_fails_the_job(spark):
     with pytest.raises(Exception, match="Expected 3 finite vectors"):
         embed(numbered(spark, 3), "text", lambda: lambda texts, role: [[1.0]], QUERY).collect()
+
+
+def test_models_are_told_apart_by_their_factory_and_its_arguments():
+    factories = [dict, HashedWordEmbedder, partial(dict, model="a"), partial(dict, model="b"), partial(dict, object())]
+    assert len(set(map(model_name, factories))) == len(factories)
+    assert model_name(partial(dict, object())) == model_name(factories[-1])

@@ -1,5 +1,7 @@
 """The physical plans have the shapes that the jobs rely on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from tarnworks.plans.forum.threads import join_threads, question_primary_tag
 from tarnworks.plans.playlists.recommender import playlist_sequences
 from tarnworks.plans.products.catalogs import attach_products, serialized_products
 from tarnworks.plans.products.matching import top_paired_brands
-from tarnworks.plans.reports.texts import report_texts
+from tarnworks.plans.reports.sentiment import report_sentiment_counts
+from tarnworks.plans.reports.statements import net_income_changes
+from tarnworks.plans.reports.texts import report_intake_summary, report_texts
 from tarnworks.plans.shop.dashboard import brand_daily_changes, daily_kpis
 from tarnworks.plans.shop.events import event_sample, events_with_latest_hour
 from tarnworks.plans.shop.metrics import brand_order_metrics
@@ -76,6 +80,20 @@ def test_relational_jobs_need_neither_python_nor_cross_joins(spark, small_source
     assert not any(step in plan for step in ("Python", "InArrow", "CartesianProduct", "NestedLoop"))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+@pytest.mark.parametrize(
+    "job", [report_texts, report_intake_summary, net_income_changes, report_sentiment_counts], ids=by_name
+)
+def test_the_bytes_of_reports_are_never_shuffled(spark, small_source, monkeypatch, capsys, job, broadcast_bytes):
+    monkeypatch.setattr("tarnworks.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
+    with settings(spark, AS_IF_LARGE):
+        job(spark, small_source).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert "content#" in plan and not any("content#" in columns for columns in shuffled)
+    assert broadcast_bytes > 0 or any("text#" in columns for columns in shuffled)
+
+
 def hot_key():
     return F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
 

@@ -1,18 +1,21 @@
 """Report files from name to analysis. The companies, figures and broken files are made up for the tests."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tarnworks.models import RateLimited
 from tarnworks.models.offline import FigureLineReader, KeywordSentiment, PlainPdfText
-from tarnworks.operators.inference import CallPolicy
+from tarnworks.operators.inference import CallPolicy, ModelOutage
 from tarnworks.plans.reports import statements
 from tarnworks.plans.reports.manifest import BrokenReports, build_report_manifest, describe_files, verify_files
 from tarnworks.plans.reports.sentiment import judge_report_folder, report_sentiment_counts
-from tarnworks.plans.reports.texts import report_texts
+from tarnworks.plans.reports.texts import report_intake_summary, report_texts
+from tarnworks.sources.files import list_changes
 from tarnworks.sources.store import Store
 from tarnworks.streaming.reports import follow_report_uploads
-from tests.fakes import calls_in, pdf, recorded, write_folder
+from tests.fakes import calls_in, pdf, recorded, unreachable, write_folder
 from tests.support import assert_same_rows, rows_of, table, write_tables
 
 SOUND = {
@@ -109,7 +112,29 @@ def test_analysis_converts_and_asks_once_and_lists_failures(spark, lookup, folde
 def test_failed_analysis_publishes_no_table(spark, lookup, folder, output):
     with pytest.raises(Exception, match="ZeroDivisionError"):
         statements.analyze_report_folder(spark, lookup, folder, output, model=lambda: 1 / 0)
-    assert Store(spark, output).published() == []
+    assert Store(spark, output).find() is None
+
+
+@pytest.mark.parametrize(
+    "job, published",
+    [(statements.analyze_report_folder, statements.ANALYSIS), (judge_report_folder, "report_sentiment")],
+)
+def test_an_outage_raises_and_leaves_the_last_good_tables(spark, lookup, folder, output, job, published):
+    good = job(spark, lookup, folder, output)
+    with pytest.raises(ModelOutage, match="no route"):
+        job(spark, lookup, folder, output, model=unreachable(FigureLineReader))
+    store = Store(spark, output)
+    assert store.log.latest().status == "failed" and not good.isEmpty()
+    assert_same_rows(store.read(published), good)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_intake_summary_counts_each_outcome(spark, companies, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("tarnworks.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
+    files = table(spark, [*(SOUND | UNSOUND).items(), ("2020 Q1 AC2.pdf", pdf())], "file_path string, content binary")
+    summary = report_intake_summary(spark, write_tables(tmp_path, report_files=files, report_companies=companies))
+    in_b = [("b", outcome, 1) for outcome in ("ok", "unknown_code", "bad_name")]
+    assert_same_rows(summary, [("", "no_text", 1), ("a", "ok", 1), ("a", "unreadable", 2), *in_b])
 
 
 def test_sentiment_stores_whole_texts_and_failures_apart(spark, lookup, folder, tmp_path, output):
@@ -127,8 +152,8 @@ def test_sentiment_stores_whole_texts_and_failures_apart(spark, lookup, folder,
             raise RateLimited("slow down")
         return "bullish"
 
-    hurried = CallPolicy(first_wait=0)
-    assert judge_report_folder(spark, lookup, folder, output, model=lambda: unhelpful, policy=hurried).count() == 0
+    lenient = CallPolicy(first_wait=0, max_unanswered=0.5)
+    judge_report_folder(spark, lookup, folder, output, model=lambda: unhelpful, policy=lenient)
     failures = dict(rows_of(Store(spark, output).read("sentiment_failures")))
     assert [failures[path] for path in SOUND] == ["RateLimited: slow down", "Unexpected reply: bullish"]
     assert failures["a/2022 Q3 ACME.pdf"] == "ValueError: The file is empty" and set(failures) == {*SOUND, *UNSOUND}
@@ -143,4 +168,26 @@ def test_upload_stream_handles_each_file_once(spark, lookup, tmp_path, output):
     store = Store(spark, output)
     assert sorted(row.usd for row in store.read(statements.STATEMENTS).collect()) == [-1250, 100, 250]
     assert sorted(row.pdf_path for row in store.read(statements.FAILURES).collect()) == sorted(UNSOUND)
-    assert len(calls_in(tmp_path / "asked")) == 2 and len(store.published()) == 2
+    assert len(calls_in(tmp_path / "asked")) == 2 and store.resolve().version == 2
+
+
+def test_upload_stream_catches_up_after_an_outage(spark, lookup, folder, tmp_path, output):
+    converter, model = recorded(PlainPdfText, tmp_path / "converted"), recorded(FigureLineReader, tmp_path / "asked")
+    for service in (unreachable(model), model, model):
+        follow_report_uploads(spark, lookup, folder, output, converter=converter, model=service)
+    store = Store(spark, output)
+    assert sorted(row.usd for row in store.read(statements.STATEMENTS).collect()) == [-1250, 100, 250]
+    assert sorted(row.pdf_path for row in store.read(statements.FAILURES).collect()) == sorted(UNSOUND)
+    assert (len(calls_in(tmp_path / "converted")), len(calls_in(tmp_path / "asked"))) == (4, 2)
+
+
+def test_only_folders_that_changed_are_listed_again(spark, tmp_path):
+    folder, known = write_folder(tmp_path, {"old/deep/1.pdf": b"", "other/2.pdf": b""}), None
+    for settled in (tmp_path, *tmp_path.rglob("*")):
+        os.utime(settled, (1e9, 1e9))
+    for _ in range(4):
+        files, known = list_changes(spark, folder, known)
+    assert files.isEmpty()
+    write_folder(tmp_path, {"old/deep/3.pdf": b"", "old/new/er/4.pdf": b""})
+    listed = {row.file_path for row in list_changes(spark, folder, known)[0].collect()}
+    assert listed == {"old/deep/1.pdf", "old/deep/3.pdf", "old/new/er/4.pdf"}
