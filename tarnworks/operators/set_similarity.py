@@ -17,15 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import hash_bucket, quotient
-from tarnworks.operators.joins import keyed_join
-from tarnworks.workspace import scratch_table
+from tarnworks.operators.joins import keyed_join, sized_for_join
+from tarnworks.workspace import counted_scratch_table, scratch_table
 
 # Signature width by the size of a pair's smaller set, as (width, smallest size, largest size). Long sets get
 # narrow signatures, because the number of combinations grows with a power of the size.
 WIDTHS = ((1, 1, 1), (2, 2, 3), (3, 4, 14), (2, 15, 40), (1, 41, 2**31 - 1))
 
+# A signature that would bring more pairs than this into one task is salted. One set in so many is enough to spot it.
+PAIRS_PER_TASK = 50_000_000
+SETS_PER_SCOUT = 32
 
-def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+
+def jaccard_join(
+    left: DataFrame, right: DataFrame, threshold: float, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """All (``left_id``, ``right_id``, ``similarity``) with a similarity of at least ``threshold``.
 
     Both tables have a unique ``id`` and ``words``, a sorted array of distinct words. Empty sets match nothing.
@@ -39,8 +45,11 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
 
     # Records with the same words are searched once, under their smallest id, however many there are.
     word_sets = scratch_table(records.groupBy("is_left", "words").agg(F.min("id").alias("set")))
-    sets = scratch_table(_encode(word_sets))
-    pairs = _verified(_candidates(_signatures(sets, least), least), sets, least)
+    sets, set_count = counted_scratch_table(_encode(word_sets))
+    signatures = _signatures(sets, least)
+    if (set_count / 2) ** 2 > pairs_per_task:
+        signatures = _salted(signatures, pairs_per_task)
+    pairs = _verified(_candidates(signatures, least), sets, least)
 
     for side in ("left", "right"):
         members = keyed_join(_side(records, side), _side(word_sets, side), [f"{side}_words"])
@@ -97,6 +106,21 @@ def _signatures(sets: DataFrame, least: Fraction) -> DataFrame:
     return signed.select("is_left", "is_smaller", "set", "size", "summary", "signature")
 
 
+def _salted(signatures: DataFrame, pairs_per_task: int) -> DataFrame:
+    """Spread each crowded signature over a square of tasks: a left set goes to one row, a right set to one column.
+
+    Adaptive execution can't do this, since it sees how many rows enter a join and not how many pairs they make.
+    """
+    scouts = signatures.where(hash_bucket(["is_left", "set"], SETS_PER_SCOUT) == 0)
+    pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left")) * SETS_PER_SCOUT**2
+    sides = scouts.groupBy("signature").agg(F.ceil(F.sqrt(pairs / pairs_per_task)).cast("int").alias("side"))
+    sized = keyed_join(signatures, sized_for_join(sides.where("side > 1")), ["signature"], "left").fillna({"side": 1})
+    copies = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("side") - 1)))
+    own, other = hash_bucket(["set"], F.col("side")), F.col("other")
+    square = F.when(F.col("is_left"), F.array(own, other)).otherwise(F.array(other, own))
+    return copies.withColumn("signature", F.xxhash64("signature", square)).select(*signatures.columns)
+
+
 def _candidates(signatures: DataFrame, least: Fraction) -> DataFrame:
     """The distinct (``left_set``, ``right_set``) that share a signature and whose summaries allow a match."""
     left_size, right_size = F.col("left_size"), F.col("right_size")

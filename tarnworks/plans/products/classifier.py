@@ -40,18 +40,18 @@ def compare_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
     return described.select(*pairs.columns, *features)
 
 
-def fit_matcher(examples: DataFrame) -> DataFrame:
+def fit_matcher(labeled_pairs: DataFrame) -> DataFrame:
     """Fit on labeled rows from :func:`compare_pairs`. The model is a table of one row.
 
-    Without any example there is no evidence for a match, and the model scores every pair 0.
+    Without any pair there is no evidence for a match, and the model scores every pair 0.
     """
     names, intercept, weights = list(_features()), -math.inf, {}
-    if not examples.isEmpty():
-        assembled = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+    if not labeled_pairs.isEmpty():
+        assembled = VectorAssembler(inputCols=names, outputCol="features").transform(labeled_pairs)
         learner = LogisticRegression(regParam=1e-3, tol=1e-4)
         fitted = learner.fit(assembled.select("features", F.col("label").cast("double")))
         intercept, weights = fitted.intercept, dict(zip(names, fitted.coefficients.toArray().tolist()))
-    return summary_table(examples.sparkSession, [(intercept, weights)], MODEL_SCHEMA)
+    return summary_table(labeled_pairs.sparkSession, [(intercept, weights)], MODEL_SCHEMA)
 
 
 def score_pairs(compared: DataFrame, matcher: DataFrame) -> DataFrame:

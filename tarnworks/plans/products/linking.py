@@ -74,13 +74,16 @@ def resolved_catalog(
 ) -> DataFrame:
     """Match two whole catalogs without any labels: find candidates, ask the model, and store the clusters.
 
-    Replies are kept in ``output``, so after the catalogs have grown only the new candidates cost a call.
+    Replies are kept in ``output``, so after the catalogs have grown only new and edited candidates cost a call.
+    Unanswered calls beyond the ``policy`` fail the run, and the next one makes them again.
     """
     store, products = Store(spark, output), read_products(spark, source)
     texts = serialize(products).withColumnRenamed("serialized_product", "product")
     pairs = attach_products(similar_titles(priced(products), threshold), texts, ["product"])
-    confirmed = collect_replies(store, pairs, model, policy).where(says_yes("reply"))
-    return store.replace("resolved_catalog", cluster_products(products, confirmed))
+    replies = collect_replies(store, pairs, model, policy, retry_failed=True)
+    with store.run() as run:
+        run.report(**policy.require_answers(replies))
+        return run.replace("resolved_catalog", cluster_products(products, replies.where(says_yes("reply"))))
 
 
 def _node(side: Column, listing_id: Column) -> Column:

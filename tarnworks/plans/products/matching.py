@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,9 +13,9 @@ from tarnworks.concurrency import spread
 from tarnworks.functions.numbers import hash_bucket, uniform_draw
 from tarnworks.functions.text import first_word, says_yes
 from tarnworks.jobs import job
-from tarnworks.models import ChatModel
+from tarnworks.models import ChatModel, model_name
 from tarnworks.models.offline import ErraticMatcher, WordOverlapMatcher
-from tarnworks.operators.inference import CallPolicy, ask
+from tarnworks.operators.inference import CallPolicy, all_answered, ask
 from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.ordering import top_ranked, value_counts
 from tarnworks.operators.upserts import latest_per_key
@@ -41,16 +41,15 @@ Yes. Maker and model number agree; only the wording differs.
 {"a": "Title: Norvale TK-220 kettle Brand: norvale", "b": "Title: Norvale TK-340 kettle Brand: norvale"}
 No. These are two different models of one maker."""
 
-MATCHES, REPLIES = "product_matches", "match_replies"
-REPLY_SCHEMA = "left_id bigint, right_id bigint, reply string, error string"
+MATCHES, TRIALS, REPLIES = "product_matches", "product_match_trials", "prompt_replies"
+REPLY_SCHEMA = "left_id bigint, right_id bigint, prompt string, reply string, error string, unanswered boolean"
+QUESTION = [*PAIR, "prompt"]
 MATCH_COLUMNS = [*PAIR, "label", "left_product", "right_product", "left_brand", "right_brand", "prediction"]
 
 
 def ask_about_pairs(pairs: DataFrame, model: ChatModel, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """One prompt per row about ``left_product`` and ``right_product``. Adds ``reply``, ``error`` and ``prediction``."""
-    listings = F.struct(F.col("left_product").alias("a"), F.col("right_product").alias("b"))
-    asked = ask(pairs, F.lit(MATCH_INSTRUCTIONS), F.to_json(listings, {"ignoreNullFields": "false"}), model, policy)
-    return asked.withColumn("prediction", says_yes("reply"))
+    return ask(pairs, F.lit(MATCH_INSTRUCTIONS), _listings(), model, policy).withColumn("prediction", says_yes("reply"))
 
 
 @job
@@ -65,23 +64,21 @@ def product_model_matches(
     """Store the model's verdict on every labeled pair, or on at most ``max_per_label`` pairs of each label.
 
     The stored table also keeps each reply and error. A reply that is neither yes nor no counts as no, and a failed
-    call has no verdict; the run log counts both.
+    call has no verdict; the run log counts both. Unanswered calls beyond the ``policy`` fail the run. A capped trial
+    is stored apart, as ``product_match_trials``, so that no report takes it for the whole.
     """
     pairs = _described_pairs(spark, source, max_per_label)
     with Store(spark, output).run() as run:
-        matches = run.replace(MATCHES, ask_about_pairs(pairs, model, policy))
-        problems = matches.agg(
-            F.count_if(~first_word("reply").isin("yes", "no")).alias("unclear_replies"),
-            F.count("error").alias("failed_calls"),
-        )
-        run.report(**problems.first().asDict())
+        matches = run.replace(MATCHES if max_per_label is None else TRIALS, ask_about_pairs(pairs, model, policy))
+        unclear = F.count_if(~first_word("reply").isin("yes", "no"))
+        run.report(**policy.require_answers(matches, unclear_replies=unclear))
     return matches.select(*MATCH_COLUMNS)
 
 
 def read_verdicts(spark: SparkSession, source: str, output: str | None, model: ChatModel) -> DataFrame:
     """The verdicts that :func:`product_model_matches` published in ``output``. Only without any is the model asked."""
     return Store(spark, output).read_or_compute(
-        MATCHES, lambda: ask_about_pairs(_described_pairs(spark, source), model)
+        MATCHES, lambda: all_answered(ask_about_pairs(_described_pairs(spark, source), model))
     )
 
 
@@ -133,7 +130,10 @@ def collect_replies(
     share: float = 1.0,
     retry_failed: bool = False,
 ) -> DataFrame:
-    """Ask about the distinct pairs that have no stored outcome yet, and return all outcomes stored so far.
+    """Ask about those of the distinct ``pairs`` that have no stored outcome, and return the outcomes of ``pairs``.
+
+    An outcome is stored under its pair and a digest of the model's name and the prompt, so an edited listing or
+    another model is asked afresh.
 
     Outcomes are published about ``pairs_per_run`` at a time, which bounds the paid calls that a crash can waste.
     ``share`` stops after that part of the open pairs, to stay within a budget. A failed call is stored with its
@@ -143,7 +143,9 @@ def collect_replies(
     settled = store.read_or_empty(REPLIES, schema)
     if retry_failed:
         settled = settled.where(F.isnull("error"))
-    pending = keyed_join(pairs, settled, PAIR, "left_anti").where(uniform_draw(PAIR, seed=0) < share)
+    prompt = F.sha2(F.concat(F.lit(f"{model_name(model)}\n{MATCH_INSTRUCTIONS}\n"), _listings()), 256)
+    pairs = scratch_table(pairs.withColumn("prompt", prompt))
+    pending = keyed_join(pairs, settled, QUESTION, "left_anti").where(uniform_draw(PAIR, seed=0) < share)
     pending, pending_count = counted_scratch_table(pending)
     runs = math.ceil(pending_count / pairs_per_run)
     pending = pending.withColumn("part", hash_bucket(PAIR, max(runs, 1)))
@@ -153,7 +155,8 @@ def collect_replies(
         asked = ask_about_pairs(spread(pending.where(F.col("part") == part)), model, policy)
         with store.run() as run:
             run.append(REPLIES, asked.select(*schema.names))
-    return latest_per_key(store.read_or_empty(REPLIES, schema), PAIR, [F.asc_nulls_first("error")])
+    outcomes = keyed_join(store.read_or_empty(REPLIES, schema), pairs.select(*QUESTION), QUESTION, "left_semi")
+    return latest_per_key(outcomes, PAIR, [F.col("unanswered"), F.asc_nulls_first("error")])
 
 
 @job
@@ -178,6 +181,11 @@ def product_match_resume(
     return replies.select(*PAIR, "reply", says_yes("reply").alias("prediction"), F.isnotnull("error").alias("failed"))
 
 
+def _listings() -> Column:
+    both = F.struct(F.col("left_product").alias("a"), F.col("right_product").alias("b"))
+    return F.to_json(both, {"ignoreNullFields": "false"})
+
+
 def _described_pairs(spark: SparkSession, source: str, max_per_label: int | None = None) -> DataFrame:
     products = serialize(spread(read_products(spark, source))).withColumnRenamed("serialized_product", "product")
     pairs = spread(labeled(read_pairs(spark, source), max_per_label))

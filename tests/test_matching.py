@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.models.offline import ErraticMatcher, WordOverlapMatcher
 from tarnworks.operators.components import connected_components
+from tarnworks.operators.inference import ModelOutage
 from tarnworks.operators.set_similarity import jaccard_join
 from tarnworks.plans.products import matching
 from tarnworks.plans.products.catalogs import balanced_pair_sample, load_product_csvs, read_products
@@ -17,7 +18,7 @@ from tarnworks.plans.products.classifier import MODEL, compare_pairs, product_ma
 from tarnworks.plans.products.linking import cluster_products, resolved_catalog
 from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Run, Store
-from tests.fakes import calls_in, recorded, write_folder
+from tests.fakes import calls_in, recorded, unreachable, write_folder
 from tests.support import assert_same_rows, rows_of, run_sql, settings, table, write_tables
 
 
@@ -48,6 +49,11 @@ def test_jaccard_join_finds_exactly_the_pairs_of_brute_force(spark, threshold, b
         assert_same_rows(jaccard_join(*sides, float(threshold)), expected)
 
 
+def test_salting_crowded_signatures_changes_no_pair(spark):
+    sides = [table(spark, word_sets(seed), "id bigint, words array<string>") for seed in (1, 2)]
+    assert_same_rows(jaccard_join(*sides, 0.3, pairs_per_task=200), jaccard_join(*sides, 0.3))
+
+
 @pytest.mark.parametrize("links_per_merge", [1, 50])
 def test_components_of_long_chains_hubs_and_cycles(spark, links_per_merge):
     draw = random.Random(5)
@@ -86,6 +92,21 @@ def test_capped_run_asks_once_per_pair_and_reports_unclear_replies(spark, source
     assert Store(spark, output).resolve().metrics == {"unclear_replies": len(matches), "failed_calls": 0}
 
 
+def test_reports_ignore_a_capped_trial(spark, small_source, output):
+    matching.product_model_matches(spark, small_source, output, max_per_label=2)
+    fresh = matching.match_quality_by_brand(spark, small_source)
+    assert_same_rows(matching.match_quality_by_brand(spark, small_source, output), fresh)
+
+
+def test_an_outage_leaves_the_published_verdicts(spark, small_source, output):
+    verdicts = matching.product_model_matches(spark, small_source, output)
+    with pytest.raises(ModelOutage, match="no route"):
+        matching.product_model_matches(spark, small_source, output, unreachable(WordOverlapMatcher))
+    assert_same_rows(Store(spark, output).read(matching.MATCHES).select(verdicts.columns), verdicts)
+    with pytest.raises(Exception, match="went unanswered"):
+        matching.match_mismatches(spark, small_source, model=unreachable(WordOverlapMatcher)).collect()
+
+
 def test_resuming_never_asks_twice(spark, small_source, tmp_path, output):
     model = recorded(ErraticMatcher, tmp_path / "calls")
     halfway = matching.product_match_resume(spark, small_source, output, model, installments=[0.5]).count()
@@ -101,14 +122,18 @@ def test_a_crash_wastes_at_most_one_run_and_failures_can_be_retried(spark, tmp_p
     store, model, publish = Store(spark, output), recorded(ErraticMatcher, tmp_path / "calls"), Run.publish
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Run, "publish", lambda run: publish(run) if len(store.published()) < 2 else 1 / 0)
+        patch.setattr(Run, "publish", lambda run: publish(run) if store.log.summary().version < 2 else 1 / 0)
         matching.collect_replies(store, pairs, model, pairs_per_run=10)
     wasted = len(calls_in(tmp_path / "calls")) - store.read(matching.REPLIES).count()
     replies = matching.collect_replies(store, pairs, model, pairs_per_run=10)
     assert 0 < wasted < 20 and len(calls_in(tmp_path / "calls")) == 40 + wasted
     assert Counter(row.error for row in replies.collect()) == {None: 37, "ValueError: A product has no text": 3}
 
-    retried = matching.collect_replies(store, pairs, lambda: lambda prompt: "no", retry_failed=True)
+    def mended():
+        return lambda prompt: "no"
+
+    mended.model_name = model.model_name
+    retried = matching.collect_replies(store, pairs, mended, retry_failed=True)
     assert Counter(row.reply for row in retried.collect()) == {"Yes, they are.": 37, "no": 3}
 
 
@@ -119,6 +144,28 @@ def test_resolving_again_costs_no_calls(spark, small_source, tmp_path, output):
     assert calls_in(tmp_path / "calls") == []
 
 
+def test_a_used_output_folder_gives_what_a_fresh_one_does(spark, tmp_path, output):
+    def catalogs(name, right_brand):
+        rows = [(1, "left", "red steel pan", "acme"), (1, "right", "red steel pan", right_brand)]
+        rows += [(2, "left", "blue mug large", "acme"), (2, "right", "blue mug large xl", "acme")]
+        products = table(spark, rows, "id bigint, side string, title string, brand string")
+        pairs = table(spark, [(1, 2, None)], "ltable_id bigint, rtable_id bigint, label int")
+        products = products.withColumns({"category": F.lit("home"), "price": F.lit(5.0)})
+        return write_tables(tmp_path / name, catalog_products=products, matching_products=pairs)
+
+    def clustered(source, **options):
+        return {row.id for row in resolved_catalog(spark, source, output, **options).collect() if row.cluster_size > 1}
+
+    original, edited = catalogs("original", "acme"), catalogs("edited", "a b c d e f g h i j k")
+    with pytest.raises(ModelOutage):
+        clustered(original, model=unreachable(WordOverlapMatcher))
+    assert clustered(original) == {1, 2}
+    assert clustered(original, threshold=0.95) == {1}
+    assert clustered(edited, model=recorded(WordOverlapMatcher, tmp_path / "calls")) == {2}
+    assert len(calls_in(tmp_path / "calls")) == 1
+    assert rows_of(matching.product_match_resume(spark, original, output)) == [(1, 2, "no", False, False)]
+
+
 def test_classifier_is_accurate_on_held_out_pairs(spark, source, output):
     result = product_match_classifier(spark, source, output)
     labels = """
