@@ -2,30 +2,69 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
+from statistics import median
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnworks.functions.numbers import quotient, row_hash, uniform_draw
+from tarnworks.functions.numbers import hash_bucket, quotient, row_hash, uniform_draw
+from tarnworks.workspace import counted_scratch_table
 
 SPLIT_WEIGHTS = {"train": 0.8, "validation": 0.1, "test": 0.1}
 BUCKET_BITS = 16
+SURVEY_BUCKETS = 1024
+POOL_PER_DRAW, SMALLEST_POOL = 3, 4096
+COPIES_PER_TASK = 100_000
 
 
 def sample_rows(rows: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, row count)`` rows, without replacement. Every row, and every copy of one, is as likely.
 
-    This is systematic sampling over a shuffled order: the rows are lined up by a seeded hash, and ``n`` evenly
-    spaced places are taken from a random start. A first pass counts rows per hash bucket, which tells where each
-    bucket begins. A second shuffles only the buckets that hold a taken place, with equal rows merged beforehand.
+    A filter on a seeded hash first leaves a pool of a few times ``n`` rows, so the shuffle follows ``n`` and not
+    the table. Equal rows pass or fail that filter together, which is fair only while they are few beside the pool.
+    So a first scan counts rows per hash bucket, and buckets that many copies have swollen get their own exact share.
     """
     if n < 0:
         raise ValueError("The sample size can't be negative")
+    bucket = hash_bucket([row_hash(rows.columns, seed)], SURVEY_BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    if n >= total:
+        return rows
+    swollen = _swollen_buckets(sizes)
+    others = total - sum(sizes[number] for number in swollen)
+    from_others = (n * others + random.Random(f"share {seed}").randrange(total)) // total
+
+    pool_size, wanted = -1, POOL_PER_DRAW * from_others + SMALLEST_POOL
+    while pool_size < from_others:
+        in_pool = ~bucket.isin(swollen) & (uniform_draw(rows.columns, ~seed) * others < wanted)
+        (pool, pool_size), wanted = counted_scratch_table(rows.where(in_pool)), wanted * 4
+    drawn = _systematic_sample(pool, from_others, seed)
+    if from_others == n:
+        return drawn
+    return drawn.union(_systematic_sample(rows.where(bucket.isin(swollen)), n - from_others, seed))
+
+
+def _swollen_buckets(sizes: Mapping[int, int]) -> list[int]:
+    """The buckets that are far larger than chance would make them."""
+    every_size = [sizes.get(number, 0) for number in range(SURVEY_BUCKETS)]
+    usual = median(every_size)
+    deviation = max(1.5 * median(abs(size - usual) for size in every_size), math.sqrt(usual), 2)
+    return [number for number, size in sizes.items() if size > usual + 5 * deviation]
+
+
+def _systematic_sample(rows: DataFrame, n: int, seed: int) -> DataFrame:
+    """Line the rows up by a seeded hash, and take ``n`` evenly spaced places from a random start.
+
+    Counts per hash bucket tell where each bucket begins. Only those with a taken place are sorted, with equal rows
+    merged beforehand.
+    """
     hashed = rows.withColumn("_hash", row_hash(rows.columns, seed))
     hashed = hashed.withColumn("_bucket", F.shiftrightunsigned("_hash", 64 - BUCKET_BITS))
     start = F.pmod(F.lit(random.Random(seed).getrandbits(62)), F.col("_total"))
@@ -74,6 +113,15 @@ def balanced_sample(rows: DataFrame, label: str, classes: Sequence, per_class: i
     return reduce(DataFrame.unionByName, picks)
 
 
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0. They are counted, not gathered, and written out by many tasks."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_PER_TASK).cast("bigint"))
+    stretches = counted.withColumn("_start", F.explode(starts)).hint("rebalance")
+    numbers = F.sequence("_start", F.least(F.col("_start") + COPIES_PER_TASK, "_copies") - 1)
+    return stretches.select(*rows.columns, F.explode(numbers).alias("copy"))
+
+
 def with_split(
     rows: DataFrame,
     weights: Mapping[str, float] = SPLIT_WEIGHTS,

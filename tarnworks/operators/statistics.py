@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,9 +49,14 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def target_correlations(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Each ``feature``'s ``r`` with the target, and its ``rank`` by signed value with nulls last."""
-    matrix = correlation_matrix(rows, [*features, target]).withColumnRenamed("column_a", "feature")
-    found = matrix.where((F.col("column_b") == target) & (F.col("feature") != target))
+    """Each ``feature``'s ``r`` with the target, as in the matrix, and its ``rank`` by signed value with nulls last."""
+
+    def correlation(feature: str) -> Column:
+        y, x = (F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in (target, feature))
+        r = ratio(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+        return F.struct(F.lit(feature).alias("feature"), r.alias("r"))
+
+    found = rows.agg(F.array(*map(correlation, features)).alias("found")).select(F.inline("found"))
     return top_ranked(found, len(features), [F.desc_nulls_last("r"), F.col("feature")]).select("feature", "r", "rank")
 
 

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.functions.numbers import row_hash
 from tarnworks.functions.times import Period
 from tarnworks.jobs import job
 from tarnworks.operators.regression import LinearModel, Scaling, least_squares, r_squared
-from tarnworks.operators.sampling import with_split
+from tarnworks.operators.sampling import with_copy_numbers, with_split
 from tarnworks.operators.statistics import distribution
 from tarnworks.plans.tips.features import FEATURES, TARGET, TRAINING_PERIOD, tipped_trips
 from tarnworks.plans.trips.tables import RIDE_COLUMNS, read_trips, read_zones, with_pickup_zone
 from tarnworks.sources.store import Store
 from tarnworks.workspace import scratch_table
 
-MODEL = "tip_model"
+# The model of all training trips, and the one that leaves some out to be judged on.
+MODEL, SPLIT_MODEL = "tip_model", "tip_split_model"
 
 # Residuals that differ by less than this many dollars differ only by floating-point noise.
 RESIDUAL_NOISE = 1e-9
@@ -37,14 +39,16 @@ def tip_predictions(
     """Train on 80% of the tipped trips, and predict all of them with the model as reloaded from storage.
 
     The model and the test rows' predictions are published together, with the R squared on the validation and
-    test rows in the run log. Features are returned standardized.
+    test rows in the run log. Features are returned standardized. Each copy of a repeated trip is
+    assigned on its own, so the shares hold however many there are.
     """
-    trips = with_split(tipped_trips(read_trips(spark, source, period)), seed=seed, keys=RIDE_COLUMNS)
+    trips = tipped_trips(read_trips(spark, source, period))
+    trips = with_copy_numbers(trips.select(*FEATURES, TARGET, "pickup_datetime", row_hash(RIDE_COLUMNS).alias("ride")))
     # Five passes follow, over a small part of the source.
-    trips = scratch_table(trips.select(*FEATURES, TARGET, "pickup_datetime", "split"))
+    trips = scratch_table(with_split(trips, seed=seed, keys=["ride", "copy"]).drop("ride", "copy"))
     fitted = LinearModel.fit(trips.where(F.col("split") == "train"), FEATURES, TARGET, Scaling.fit(trips, FEATURES))
     with Store(spark, output).run() as run:
-        model = LinearModel.from_table(run.replace(MODEL, fitted.to_table(spark)))
+        model = LinearModel.from_table(run.replace(SPLIT_MODEL, fitted.to_table(spark)))
         scored = trips.withColumn("predictions", model.prediction()).withColumns(model.scaling.columns())
         held_out = fit_quality(scored.where(F.col("split") != "train"), "split")
         run.report(**{f"{part.split}_r2": part.r2 for part in held_out.collect()})
@@ -63,7 +67,7 @@ def tip_model_fit(
     spark: SparkSession, source: str, output: str | None = None, period: Period = TRAINING_PERIOD
 ) -> DataFrame:
     """Fit on all training trips, save the model, and return its standardized coefficients and its fit."""
-    saved = _fit_and_save(tipped_trips(read_trips(spark, source, period)), Store(spark, output))
+    saved = _fit_and_save(Store(spark, output), source, period)
     coefficients = [F.col("coefficients")[i].alias(f"coef_{feature}") for i, feature in enumerate(FEATURES)]
     return saved.select("row_count", "intercept", *coefficients, "r2")
 
@@ -74,12 +78,12 @@ def tip_model_monthly_scores(
 ) -> DataFrame:
     """Score the whole history with the saved model, to see by month whether it drifts.
 
-    If ``output`` holds no model yet, one is first trained on ``period`` and saved there.
+    Unless ``output`` holds a model of all training trips in ``period``, one is first trained and saved there.
     """
-    store, trips = Store(spark, output), tipped_trips(read_trips(spark, source))
-    if not store.exists(MODEL):
-        _fit_and_save(trips.where(period.contains("pickup_datetime")), store)
-    model = LinearModel.from_table(store.read(MODEL))
+    store = Store(spark, output)
+    if not store.exists(MODEL) or store.read(MODEL).first().asDict().get("period") != str(period):
+        _fit_and_save(store, source, period)
+    model, trips = LinearModel.from_table(store.read(MODEL).drop("period")), tipped_trips(read_trips(spark, source))
     return fit_quality(trips.withColumn("predictions", model.prediction()), "file_month")
 
 
@@ -116,8 +120,9 @@ def tip_residual_distribution(
     return distribution(residuals, "residual", bins, RESIDUAL_NOISE)
 
 
-def _fit_and_save(trips: DataFrame, store: Store) -> DataFrame:
-    return store.replace(MODEL, LinearModel.fit(trips, FEATURES, TARGET).to_table(store.spark))
+def _fit_and_save(store: Store, source: str, period: Period) -> DataFrame:
+    model = LinearModel.fit(tipped_trips(read_trips(store.spark, source, period)), FEATURES, TARGET)
+    return store.replace(MODEL, model.to_table(store.spark).withColumn("period", F.lit(str(period))))
 
 
 def _with_residuals(trips: DataFrame) -> DataFrame:

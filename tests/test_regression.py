@@ -6,14 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tarnworks.functions.times import Period
 from tarnworks.operators.regression import LinearModel, Scaling, least_squares
 from tarnworks.operators.statistics import correlation_matrix, distribution
 from tarnworks.plans.tips.definitions import TIP_TRAINING_DATASET
 from tarnworks.plans.tips.features import FEATURES, trip_dataset_split
-from tarnworks.plans.tips.model import tip_predictions, tip_split_scores
-from tarnworks.plans.trips.tables import RIDE_COLUMNS, read_trips
+from tarnworks.plans.tips.model import tip_model_monthly_scores, tip_predictions, tip_split_scores
+from tarnworks.plans.trips.tables import RIDE_COLUMNS, TRIP_SCHEMA, read_trips
 from tarnworks.sources.store import Store
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, table, utc, write_tables
 
 
 def test_scaling_uses_the_population_deviation(spark):
@@ -73,6 +74,32 @@ def test_predictions_come_from_the_train_rows_alone(spark, any_source, output):
     assert dict(rows_of(tip_split_scores(spark, any_source).select("split", "r2"))) == pytest.approx(r2)
 
 
+def tipped_trip(month, number, rate):
+    """A complete trip, one of many different ones, whose tip is ``rate`` times its fare."""
+    times = dict.fromkeys(["pickup_datetime", "dropoff_datetime"], utc(f"{month}-10"))
+    varied = {"trip_miles": 2.0 + number % 3, "trip_time": number**2 % 11, "base_passenger_fare": 10.0 * number}
+    return dict.fromkeys(RIDE_COLUMNS, 1) | times | varied | {"tips": rate * 10 * number, "file_month": month}
+
+
+def test_shares_hold_when_a_third_of_the_trips_are_equal(spark, tmp_path):
+    trips = [tipped_trip("2023-01", min(number, 2000), 0.1) for number in range(1, 3001)]
+    split = tip_predictions(spark, write_tables(tmp_path, taxi_trips=table(spark, trips, TRIP_SCHEMA)))
+    shares = {name: count / 3000 for name, count in split.groupBy("split").count().collect()}
+    assert shares == pytest.approx({"train": 0.8, "validation": 0.1, "test": 0.1}, abs=0.022)
+
+
+def test_monthly_scores_use_the_model_of_their_own_period(spark, tmp_path, output):
+    trips = [tipped_trip(month, n, rate) for month, rate in (("2022-06", 0.2), ("2023-01", 0.1)) for n in range(1, 8)]
+    source = write_tables(tmp_path, taxi_trips=table(spark, trips, TRIP_SCHEMA))
+    summer = Period("2022-06-01", "2022-07-01")
+    tip_predictions(spark, source, output, summer)
+    # The errors are 1 to 7, whose squares add up to 140. Squared deviations of the tips add up to 112 and 28.
+    expected = [("2022-06", 7, 4.0, 1 - 140 / 112), ("2023-01", 7, 4.0, 1.0)]
+    assert_same_rows(tip_model_monthly_scores(spark, source, output), expected)
+    expected = [("2022-06", 7, 8.0, 1.0), ("2023-01", 7, 8.0, 1 - 140 / 28)]
+    assert_same_rows(tip_model_monthly_scores(spark, source, output, summer), expected)
+
+
 def test_trip_split_keeps_every_row_and_its_shares(spark, any_source):
     split = trip_dataset_split(spark, any_source)
     assert_same_rows(split.drop("split"), read_trips(spark, any_source, columns=[*RIDE_COLUMNS, "file_month"]))

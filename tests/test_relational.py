@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnworks.operators.changes import diff_versions, period_over_period
-from tarnworks.operators.joins import MAX_BROADCAST_KEYS, enrich_full, keyed_join, narrow_to_batch
+from tarnworks.operators.joins import MAX_BROADCAST_KEYS, enrich_full, keyed_join, narrow_to_batch, sized_for_join
 from tarnworks.operators.ordering import exact_median, with_positions
 from tarnworks.operators.profiling import SizeMeter, column_sizes
-from tarnworks.operators.sampling import balanced_sample, sample_rows, with_split
-from tarnworks.operators.table_functions import GroupTooLarge, apply_to_batches, apply_to_groups
+from tarnworks.operators.sampling import balanced_sample, sample_rows, with_copy_numbers, with_split
+from tarnworks.operators.table_functions import apply_to_batches, apply_to_groups
 from tests.support import assert_same_rows, final_plan, rows_of, settings, table
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -43,6 +43,12 @@ def test_narrowing_broadcasts_only_a_small_batch(spark, batch_rows, join):
         assert_same_rows(narrowed, [("a", 1), ("a", 2), (None, 4)])
 
 
+@pytest.mark.parametrize("limit, join", [(1000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, monkeypatch, limit, join):
+    monkeypatch.setattr("tarnworks.operators.joins.MAX_BROADCAST_BYTES", limit)
+    assert join in final_plan(spark.range(9).join(sized_for_join(spark.range(5)), "id"))
+
+
 def test_positions_follow_the_order_and_spread_equal_rows(spark):
     draw = random.Random(1)
     rows = [(draw.choice([None, *range(50)]), draw.random()) for _ in range(2000)] + [(7, 0.5)] * 4000
@@ -83,6 +89,19 @@ def test_every_copy_of_a_row_is_equally_likely(spark):
     assert 4 <= drawn["b"] <= 16
 
 
+def test_a_sample_sorts_only_a_small_pool_of_a_large_table(spark):
+    drawn = sample_rows(spark.range(2_000_000), 500)
+    assert spark.read.parquet(*drawn.inputFiles()).count() < 7000
+    tenths = Counter(number // 200_000 for (number,) in rows_of(drawn))
+    assert tenths.total() == 500 and all(25 < count < 75 for count in tenths.values())
+
+
+def test_copies_are_numbered(spark):
+    rows = spark.range(250_002).select(F.when(F.col("id") < 2, F.col("id")).alias("value"))
+    numbered = with_copy_numbers(rows).groupBy("value").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
+    assert_same_rows(numbered, [(None, 250_000, 250_000, 249_999), (0, 1, 1, 0), (1, 1, 1, 0)])
+
+
 def test_balanced_sample_takes_what_each_class_has(spark):
     rows = [(i, 1) for i in range(3)] + [(i % 5, 0) for i in range(10)] + [(1, None), (1, 2)]
     drawn = rows_of(balanced_sample(table(spark, rows, "id int, label int"), "label", (1, 0), 5))
@@ -137,9 +156,19 @@ def test_table_function_sees_each_group_whole_and_once(spark, as_result):
     assert_same_rows(apply_to_groups(rows, ["key"], summarize, "key string, total bigint"), [("a", 3), (None, 3)])
 
 
-def test_table_function_errors_and_oversized_groups_fail_the_run(spark):
-    rows = spark.range(10).withColumn("key", F.lit(1))
+def test_a_group_that_spans_many_batches_still_arrives_once(spark):
+    def streamed(tables):
+        sizes = [len(piece) for piece in tables]
+        yield [{"total": sum(sizes), "largest": max(sizes)}]
+
+    def whole(group):
+        return [{"total": len(group), "largest": len(group)}]
+
+    rows, schema = spark.range(25_000).withColumn("key", F.lit(1)), "total bigint, largest bigint"
+    assert rows_of(apply_to_groups(rows, ["key"], whole, schema)) == [(25_000, 25_000)]
+    assert rows_of(apply_to_groups(rows, ["key"], streamed, schema)) == [(25_000, 10_000)]
+
+
+def test_a_table_functions_error_fails_the_run(spark):
     with pytest.raises(Exception, match="ZeroDivisionError"):
-        apply_to_batches(rows, lambda batch: 1 / 0, "id bigint").collect()
-    with pytest.raises(GroupTooLarge):
-        apply_to_groups(rows, ["key"], lambda group: group, "id bigint", max_group_rows=9)
+        apply_to_batches(spark.range(10), lambda batch: 1 / 0, "id bigint").collect()
