@@ -28,16 +28,20 @@ def value_counts(rows: DataFrame, column: str, count_name: str) -> DataFrame:
     return counts.orderBy(F.desc(count_name), F.asc_nulls_last(column))
 
 
-def with_positions(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Sort ``rows`` and number them from 1 without gaps. Partitions, and the rows in them, are in that order.
+def with_order_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Sort ``rows`` and give them rising numbers, with gaps. Partitions, and the rows in them, are in that order.
 
-    Rows are sorted by ranges and numbered within each; only the ranges' sizes are collected. The partition that
-    a row came from breaks ties, so even a mass of equal rows spreads over many ranges.
+    Rows are sorted by ranges and numbered within each. The partition that a row came from breaks ties, so even a
+    mass of equal rows spreads over many ranges.
     """
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, F.col("_origin"))
     ordered = ranged.drop("_origin").sortWithinPartitions(*order)
-    numbered = cut_lineage(ordered.withColumn("_number", F.monotonically_increasing_id()))
+    return cut_lineage(ordered.withColumn(name, F.monotonically_increasing_id()))
+
 
+def with_positions(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Like :func:`with_order_numbers`, but from 1 and without gaps. Only the ranges' sizes are collected."""
+    numbered = with_order_numbers(rows, order, "_number")
     range_id = F.shiftright("_number", ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(range_id).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)

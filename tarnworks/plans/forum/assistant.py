@@ -1,20 +1,25 @@
-"""Finding passages for the questions that nobody has answered, and letting a language model answer them."""
+"""Finding passages for questions, the forum's open ones or the caller's own, and letting a model answer them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.concurrency import spread
 from tarnworks.functions.text import strip
 from tarnworks.jobs import job
-from tarnworks.models import QUERY, ChatModel, EmbeddingModel
+from tarnworks.models import PASSAGE, QUERY, ChatModel, EmbeddingModel
 from tarnworks.models.offline import HashedWordEmbedder, QuotingAssistant
+from tarnworks.operators.indexes import search_index
 from tarnworks.operators.inference import CallPolicy, ask, embed
+from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.neighbors import nearest_neighbors
-from tarnworks.plans.forum.index import PASSAGE_INDEX, embed_passages, index_passages
+from tarnworks.operators.ordering import with_order_numbers
+from tarnworks.plans.forum.index import PASSAGE_INDEX, as_passages, update_passage_index
 from tarnworks.plans.forum.threads import read_threads
 from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Store
+from tarnworks.workspace import scratch_table
 
 ANSWER_INSTRUCTIONS = """\
 You help programmers on a forum. The message is a JSON object with a "question" and, as "context", passages from
@@ -29,12 +34,18 @@ def open_questions(questions: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def search_passages(
-    questions: DataFrame, index: DataFrame, model: EmbeddingModel, k: int, policy: CallPolicy = CallPolicy()
+    questions: DataFrame, passages: DataFrame, model: EmbeddingModel, k: int, policy: CallPolicy = CallPolicy()
 ) -> DataFrame:
-    """The exact ``k`` most similar passages for each (``query_id``, ``question``)."""
-    queries = embed(questions, "question", model, QUERY, policy)
-    found = nearest_neighbors(queries, index.select("question_id", "chunk_text", "vector"), k)
-    return found.select("query_id", "rank", "question_id", "score", "chunk_text")
+    """The exact ``k`` most similar ``passages`` for each (``query_id``, ``question``); ties go by id, then by text.
+
+    Passages without a ``vector`` column are embedded first. A number stands in for each text during the search.
+    """
+    kept = [column for column in ("question_id", "chunk_text", "vector") if column in passages.columns]
+    numbered = with_order_numbers(passages.select(*kept), [F.col("question_id"), F.col("chunk_text")], "passage")
+    index = numbered if "vector" in kept else embed(numbered, "chunk_text", model, PASSAGE, policy)
+    found = nearest_neighbors(embed(questions, "question", model, QUERY, policy), index.select("passage", "vector"), k)
+    with_texts = keyed_join(found, numbered.drop("vector"), ["passage"])
+    return with_texts.select("query_id", "rank", "question_id", "score", "chunk_text")
 
 
 def answer_questions(
@@ -45,15 +56,82 @@ def answer_questions(
     contexts = passages.groupBy("query_id").agg(F.array_join(best_first["chunk_text"], "\n").alias("context"))
     prompts = questions.join(contexts, "query_id", "left").fillna({"context": ""})
     asked = ask(prompts, F.lit(ANSWER_INSTRUCTIONS), F.to_json(F.struct("question", "context")), chat, policy)
-    return asked.select("query_id", "context", strip("reply").alias("answer"), "error")
+    return asked.select("query_id", "context", strip("reply").alias("answer"), "error", "unanswered")
+
+
+def ask_index(
+    store: Store,
+    questions: DataFrame,
+    model: EmbeddingModel = HashedWordEmbedder,
+    chat: ChatModel = QuotingAssistant,
+    policy: CallPolicy = CallPolicy(),
+    k: int = 10,
+    recall: float | None = None,
+) -> DataFrame:
+    """Answer each distinct non-null ``question`` from the index that ``update_passage_index`` stored.
+
+    Returns the ``query``, and for each of its ``k`` passages ``rank``, ``question_id``, ``chunk_text``, ``score`` and
+    the one ``reply``. Only the questions are embedded. The search is exact unless a ``recall`` is given.
+    """
+    questions = questions.select("question").dropna().distinct().withColumn("query_id", F.md5("question"))
+    questions = spread(scratch_table(questions))
+    queries = embed(questions, "question", model, QUERY, policy)
+    passages = scratch_table(search_index(store, PASSAGE_INDEX, queries, k, recall))
+    answers = scratch_table(answer_questions(questions, passages, chat, policy).drop("context"))
+    policy.require_answers(answers)
+    answered = passages.join(questions.join(answers, "query_id"), "query_id")
+    return answered.select(
+        F.col("question").alias("query"), "rank", "question_id", "chunk_text", "score", F.col("answer").alias("reply")
+    )
+
+
+@job
+def answer_own_questions(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    table: str,
+    column: str = "question",
+    where: str | None = None,
+    model: EmbeddingModel = HashedWordEmbedder,
+    chat: ChatModel = QuotingAssistant,
+    policy: CallPolicy = CallPolicy(),
+    k: int = 10,
+    recall: float | None = None,
+) -> DataFrame:
+    """Answer the questions in a ``column`` of any table of ``source`` from the passage index stored in ``output``."""
+    questions = scan(spark, source, table, [column], where).toDF("question")
+    return ask_index(Store(spark, output), questions, model, chat, policy, k, recall)
+
+
+@job
+def qa_ask_stored_index(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model: EmbeddingModel = HashedWordEmbedder,
+    chat: ChatModel = QuotingAssistant,
+    recall: float | None = 0.8,
+) -> DataFrame:
+    """Update the passage index, and then answer from it all that users have said in ``conversations``."""
+    output = Store(spark, output).location
+    update_passage_index(spark, source, output, model)
+    spoken = "role = 'user' AND text RLIKE '[A-Za-z0-9]'"
+    return answer_own_questions(spark, source, output, "conversations", "text", spoken, model, chat, recall=recall)
 
 
 @job
 def qa_semantic_search(
-    spark: SparkSession, source: str, model: EmbeddingModel = HashedWordEmbedder, k: int = 3
+    spark: SparkSession, source: str, output: str | None = None, model: EmbeddingModel = HashedWordEmbedder, k: int = 3
 ) -> DataFrame:
-    """For every open question, the ``k`` most similar passages of the recent threads."""
-    passages = embed_passages(read_threads(spark, source), model)
+    """For every open question, the ``k`` most similar passages of the recent threads.
+
+    With an ``output``, their vectors are kept in its passage index, and only changed passages are embedded.
+    """
+    if output is None:
+        passages = as_passages(read_threads(spark, source))
+    else:
+        passages = update_passage_index(spark, source, output, model, for_search=False)
     return search_passages(_read_open_questions(spark, source), passages, model, k)
 
 
@@ -69,17 +147,14 @@ def qa_answer_with_context(
 ) -> DataFrame:
     """Store an answer to every open question, written with its ``k`` nearest indexed passages as context.
 
-    The index is the one that ``qa_embedding_index`` keeps in ``output``. If there is none, it is built first.
+    The passage index in ``output`` is first brought up to date. Unanswered calls beyond the ``policy`` fail the run.
     """
-    store = Store(spark, output)
-    if not store.exists(PASSAGE_INDEX):
-        with store.run() as run:
-            index_passages(run, embed_passages(read_threads(spark, source), model, policy))
-    questions = _read_open_questions(spark, source)
-    passages = search_passages(questions, store.read(PASSAGE_INDEX), model, k, policy)
+    store, questions = Store(spark, output), _read_open_questions(spark, source)
+    index = update_passage_index(spark, source, store.location, model, policy, for_search=False)
+    passages = search_passages(questions, index, model, k, policy)
     with store.run() as run:
         answers = run.replace("suggested_answers", answer_questions(questions, passages, chat, policy))
-        run.report(failed_calls=answers.where(F.isnotnull("error")).count())
+        run.report(**policy.require_answers(answers))
     return answers.select(F.col("query_id").alias("question_id"), "context", "answer")
 
 

@@ -7,49 +7,57 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnworks.functions.text import join_and_truncate, or_none, text_before
+from tarnworks.functions.text import join_and_truncate, or_none
 from tarnworks.functions.times import Period
 from tarnworks.jobs import job
 from tarnworks.models import PASSAGE, EmbeddingModel
 from tarnworks.models.offline import HashedWordEmbedder
+from tarnworks.operators.indexes import prepare_for_search, sync_index, with_vectors
 from tarnworks.operators.inference import CallPolicy, embed
 from tarnworks.operators.projection import with_principal_components
-from tarnworks.operators.upserts import latest_per_key, upsert
-from tarnworks.plans.forum.threads import START, partition_of, read_threads
+from tarnworks.operators.upserts import KeyedTable, latest_per_key
+from tarnworks.plans.forum.threads import START, read_threads
 from tarnworks.sources.inputs import scan
-from tarnworks.sources.store import Run, Store
+from tarnworks.sources.store import Store
 from tarnworks.workspace import scratch_table
 
 # The embedding model's input limit. Pass ``characters=None`` for a model that takes whole texts.
 PASSAGE_CHARACTERS = 600
 
-PASSAGE_INDEX, ANSWER_INDEX = "passage_index", "answer_index"
+PASSAGE_INDEX, PASSAGE_COLUMNS = "passage_index", ["id", "question_id", "chunk_text"]
+# Ids that are numbers stay beside their neighbors, since a load mostly brings recent ones. Others go by their hash.
+ANSWER_INDEX = KeyedTable("answer_index", ["id"], locality="coalesce(try_cast(id AS bigint) DIV 1000, xxhash64(id))")
 
 
-def embed_passages(
-    threads: DataFrame,
-    model: EmbeddingModel,
-    policy: CallPolicy = CallPolicy(),
-    characters: int | None = PASSAGE_CHARACTERS,
-) -> DataFrame:
-    """Add ``chunk_text`` (question and answer together), its ``vector``, and an ``id`` that a rerun repeats.
+def as_passages(threads: DataFrame, characters: int | None = PASSAGE_CHARACTERS) -> DataFrame:
+    """Add ``chunk_text``, the question and the answer together, and an ``id`` that a rerun repeats.
 
     The id includes a digest of the answer, so the answers to one question don't overwrite each other.
     """
     text = join_and_truncate(or_none("question_text"), or_none("answer_text"), limit=characters)
     passage_id = F.concat_ws(":", F.col("question_id").cast("string"), F.sha2("answer_text", 256))
-    return embed(threads.withColumns({"id": passage_id, "chunk_text": text}), "chunk_text", model, PASSAGE, policy)
-
+    return threads.withColumns({"id": passage_id, "chunk_text": text})
 
-def upsert_records(run: Run, table: str, records: DataFrame) -> None:
-    """Insert or replace records by their ``id``, which begins with a question's. A missing index is created."""
-    question_id = text_before("id", ":").cast("bigint")
-    upserted = upsert(run, table, records.withColumn("part", partition_of(question_id)), ["id"], "part")
-    run.report(records_upserted=upserted)
 
+@job
+def update_passage_index(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    model: EmbeddingModel = HashedWordEmbedder,
+    policy: CallPolicy = CallPolicy(),
+    for_search: bool = True,
+) -> DataFrame:
+    """Bring the passage index in line with the recent threads, embedding only what changed, and return it.
 
-def index_passages(run: Run, passages: DataFrame) -> None:
-    upsert_records(run, PASSAGE_INDEX, passages.select("id", "question_id", "chunk_text", "vector"))
+    With ``for_search``, its vectors are also laid out in cells, which ``answer_own_questions`` needs.
+    """
+    passages = as_passages(read_threads(spark, source)).select(*PASSAGE_COLUMNS)
+    with Store(spark, output).run() as run:
+        sync_index(run, PASSAGE_INDEX, passages, model, policy)
+        if for_search:
+            prepare_for_search(run, PASSAGE_INDEX)
+        return run.read(PASSAGE_INDEX)
 
 
 @job
@@ -62,15 +70,19 @@ def qa_embedding_index(
     start: str | datetime = START,
     characters: int | None = PASSAGE_CHARACTERS,
 ) -> DataFrame:
-    """Embed every recent thread, place it on a plane, store both, and upsert the passages into the index."""
-    passages = scratch_table(embed_passages(read_threads(spark, source, start), model, policy, characters))
+    """Embed every recent thread, place it on a plane, store both, and upsert the passages into the index.
+
+    Passages that are already indexed aren't embedded again. Those that were edited or deleted leave the index.
+    """
+    store, passages = Store(spark, output), as_passages(read_threads(spark, source, start), characters)
+    passages = scratch_table(with_vectors(store, PASSAGE_INDEX, passages, model, policy))
     placed = with_principal_components(passages, "two_d_vectors").withColumnRenamed("vector", "embeddings")
-    with Store(spark, output).run() as run:
+    with store.run() as run:
         stored = run.replace("qa_embeddings", placed)
         texts, vectors, positions = stored.agg(*map(F.count, ("chunk_text", "embeddings", "two_d_vectors"))).first()
         if not texts == vectors == positions:
             raise RuntimeError(f"{texts} texts have {vectors} vectors and {positions} positions")
-        index_passages(run, passages)
+        sync_index(run, PASSAGE_INDEX, passages.select(*PASSAGE_COLUMNS, "vector"), model)
     return stored.select("question_id", "answer_text", "chunk_text", "embeddings", "two_d_vectors")
 
 
@@ -104,8 +116,8 @@ def merge_answers(
     The load's records replace those of earlier loads, and other records stay. Repeating a load changes nothing.
     """
     with store.run() as run:
-        upsert_records(run, ANSWER_INDEX, latest_answer_records(questions, answers, model, policy))
-    return store.read(ANSWER_INDEX).drop("part")
+        run.report(records_upserted=ANSWER_INDEX.upsert(run, latest_answer_records(questions, answers, model, policy)))
+    return store.read(ANSWER_INDEX.name)
 
 
 @job

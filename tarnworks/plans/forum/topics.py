@@ -16,15 +16,13 @@ from tarnworks.operators.layout import neighbor_map
 from tarnworks.operators.neighbors import neighbors_within
 from tarnworks.operators.projection import with_principal_components
 from tarnworks.plans.forum.index import PASSAGE_CHARACTERS
-from tarnworks.plans.forum.threads import question_primary_tag
+from tarnworks.plans.forum.threads import read_primary_tags
 from tarnworks.sources.inputs import scan
 from tarnworks.workspace import scratch_table
 
 
-def embed_questions(
-    questions: DataFrame, model: EmbeddingModel, characters: int | None = PASSAGE_CHARACTERS
-) -> DataFrame:
-    """``id`` and ``vector`` of each question that has both a title and a body."""
+def embed_questions(questions: DataFrame, model: EmbeddingModel, characters: int | None = None) -> DataFrame:
+    """``id`` and ``vector`` of each question with a title and a body, whole or cut to a model's ``characters``."""
     complete = questions.dropna(subset=["title", "body"])
     texts = complete.select("id", join_and_truncate("title", "body", limit=characters).alias("text"))
     return embed(spread(texts), "text", model, PASSAGE).drop("text")
@@ -35,15 +33,21 @@ def approx_related_questions(
     spark: SparkSession, source: str, model: EmbeddingModel = HashedWordEmbedder, k: int = 10, recall: float = 0.9
 ) -> DataFrame:
     """Up to ``k`` related questions for each, with their true cosine. About ``recall`` of the best are found."""
-    points = embed_questions(scan(spark, source, "qa_questions"), model).where(has_direction("vector"))
+    points = embed_questions(scan(spark, source, "qa_questions"), model, PASSAGE_CHARACTERS)
+    points = points.where(has_direction("vector"))
     related = neighbors_within(points.withColumn("vector", unit_length("vector")), k, recall, decimals=12)
     return related.withColumnsRenamed({"query_id": "question_id", "neighbor_id": "related_id"})
 
 
 @job
-def vector_projection_2d(spark: SparkSession, source: str, model: EmbeddingModel = HashedWordEmbedder) -> DataFrame:
+def vector_projection_2d(
+    spark: SparkSession,
+    source: str,
+    model: EmbeddingModel = HashedWordEmbedder,
+    characters: int | None = PASSAGE_CHARACTERS,
+) -> DataFrame:
     """Each question's place on the plane of the two main directions of variance, which shows the broad layout."""
-    points = scratch_table(embed_questions(scan(spark, source, "qa_questions"), model))
+    points = scratch_table(embed_questions(scan(spark, source, "qa_questions"), model, characters))
     placed = with_principal_components(points, "place")
     return placed.select(F.col("id").alias("question_id"), F.col("place")[0].alias("x"), F.col("place")[1].alias("y"))
 
@@ -61,8 +65,10 @@ def question_topic_grid(
 ) -> DataFrame:
     """The number of questions of each language in each square of the projection, named by its center.
 
-    A chart can't draw a point per question of a large forum; it can draw these squares, ``step`` wide.
+    A chart can't draw a point per question of a large forum; it can draw these squares, ``step`` wide. Whole texts
+    are embedded, and a question without tags counts as ``unknown``.
     """
-    placed = vector_projection_2d(spark, source, model).join(question_primary_tag(spark, source), "question_id")
+    placed = vector_projection_2d(spark, source, model, characters=None)
+    placed = placed.join(read_primary_tags(spark, source), "question_id", "left").fillna({"primary_tag": "unknown"})
     square = (((F.floor(F.col(axis) / step) + 0.5) * step).alias(axis) for axis in "xy")
     return placed.groupBy(*square, "primary_tag").agg(F.count("*").alias("question_count"))

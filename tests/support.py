@@ -30,6 +30,7 @@ ROUGHENING = {
     "qa_answers": ({"id", "parentid"}, False, {"parentid": "quantile_disc(parentid, 0.7) OVER ()"}),
     "qa_tags": ({"id"}, True, {"tag": "'python'"}),
     "playlist_tracks": ({"playlist_id", "pos"}, True, {}),
+    "conversations": ({"conv_id"}, True, {"text": "'same question'"}),
     "embeddings": ({"vec_id"}, False, {"embedding": "first(embedding) OVER (ORDER BY vec_id)"}),
 }
 

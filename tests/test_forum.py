@@ -8,13 +8,13 @@ import numpy as np
 import pytest
 
 from tarnworks.functions.times import Period
-from tarnworks.models import QUERY
+from tarnworks.models import PASSAGE, QUERY
 from tarnworks.models.offline import HashedWordEmbedder
 from tarnworks.plans.forum import definitions, topics
-from tarnworks.plans.forum.assistant import answer_questions, qa_answer_with_context
-from tarnworks.plans.forum.index import PASSAGE_INDEX, qa_embedding_index, update_answer_index
+from tarnworks.plans.forum.assistant import answer_questions, ask_index, qa_answer_with_context, qa_ask_stored_index
+from tarnworks.plans.forum.index import ANSWER_INDEX, PASSAGE_INDEX, qa_embedding_index, update_answer_index
 from tarnworks.plans.forum.threads import ANSWER_SCHEMA, QUESTION_SCHEMA, join_threads, load_forum_csvs, qa_big_table
-from tarnworks.sources.store import Store
+from tarnworks.sources.store import NotPublished, Store
 from tests.fakes import calls_in, recorded, write_folder
 from tests.support import assert_same_rows, rows_of, run_sql, table, utc, write_tables
 
@@ -76,7 +76,7 @@ def test_index_holds_every_passage_and_a_rerun_adds_none(spark, any_source, outp
     assert places.shape == (len(expected), 2) and places.mean(axis=0) == pytest.approx([0, 0], abs=1e-9)
 
 
-def test_a_later_load_replaces_its_records_and_leaves_other_partitions(spark, tmp_path, output):
+def test_a_later_load_replaces_its_records_and_leaves_the_others(spark, tmp_path, output):
     far, november, december = 10**6, utc("2016-11-05"), utc("2016-12-05")
     questions = [(1, "t", "b", None), (far, "t", "b", None), (3, None, "b", None)]
     answers = [(7, 1, "a", november), (8, 1, "b", november), (9, far, "c", november)]
@@ -90,8 +90,7 @@ def test_a_later_load_replaces_its_records_and_leaves_other_partitions(spark, tm
         index = update_answer_index(spark, source, output, Period("2016-12-01", "2017-01-01"))
         records = [("1", 2, "t b d"), (str(far), 9, "t b c")]
         assert_same_rows(index, [(*record, embedding(record[2]).tolist()) for record in records])
-        run = Store(spark, output).resolve()
-        assert run.metrics == {"records_upserted": 1} and run.writes[0].partitions == ["part=0"]
+        assert Store(spark, output).resolve().metrics == {"records_upserted": 1}
 
 
 def test_assistant_answers_from_the_stored_index(spark, any_source, tmp_path, output):
@@ -108,14 +107,54 @@ def test_assistant_answers_from_the_stored_index(spark, any_source, tmp_path, ou
     assert len(calls_in(tmp_path / "asked")) == len(contexts)
 
 
+def test_any_string_id_can_be_upserted(spark, output, tiny_partitions):
+    records = table(spark, [(key,) for key in ("doc-a", "", "9" * 30, *map(str, range(20)))], "id string")
+    for _ in range(2):
+        with Store(spark, output).run() as run:
+            ANSWER_INDEX.upsert(run, records)
+    assert_same_rows(Store(spark, output).read(ANSWER_INDEX.name), records)
+
+
+def test_an_edited_answer_replaces_its_passage_and_alone_is_embedded(spark, tmp_path, output):
+    def forum(*bodies):
+        answers = table(spark, [(n, 1, body, utc("2016-11-01")) for n, body in enumerate(bodies)], ANSWER_SCHEMA)
+        questions = table(spark, [(1, "t", "b", utc("2016-11-01")), (2, "open", "b", None)], QUESTION_SCHEMA)
+        tags = table(spark, [(1, "a")], "id bigint, tag string")
+        return write_tables(tmp_path / bodies[-1], qa_questions=questions, qa_answers=answers, qa_tags=tags)
+
+    qa_embedding_index(spark, forum("kept", "draft"), output)
+    model = recorded(HashedWordEmbedder, tmp_path / "embedded")
+    assert qa_embedding_index(spark, forum("kept", "edited"), output, model).count() == 2
+    assert calls_in(tmp_path / "embedded") == [[["t b edited"], PASSAGE]]
+    assert_same_rows(Store(spark, output).read(PASSAGE_INDEX).select("chunk_text"), [("t b kept",), ("t b edited",)])
+    assert qa_answer_with_context(spark, forum("final"), output).first().context == "t b final"
+    with pytest.raises(NotPublished, match="prepared for search"):
+        ask_index(Store(spark, output), table(spark, [("Why?",)], "question string"))
+
+
+def test_own_questions_are_answered_from_the_stored_index_at_their_recall(spark, any_source, tmp_path, output):
+    found = qa_ask_stored_index(spark, any_source, output).orderBy("rank").collect()
+    passages = np.array([row.vector for row in Store(spark, output).read(PASSAGE_INDEX).collect()])
+    spoken = "SELECT DISTINCT text FROM conversations WHERE role = 'user' AND regexp_matches(text, '[A-Za-z0-9]')"
+    tenth_best = {text: np.sort(passages @ embedding(text))[-10] for (text,) in rows_of(run_sql(spoken, any_source))}
+    assert Counter(row.query for row in found) == dict.fromkeys(tenth_best, 10)
+    assert all(abs(row.score - embedding(row.query) @ embedding(row.chunk_text)) < 1e-11 and row.reply for row in found)
+    assert 0.8 <= np.mean([row.score >= tenth_best[row.query] - 1e-6 for row in found]) < 1
+
+    model, own = recorded(HashedWordEmbedder, tmp_path / "embedded"), [("How to sort a list?",)] * 2 + [(None,)]
+    exact = ask_index(Store(spark, output), table(spark, own, "question string"), model, k=3).orderBy("rank")
+    assert [row.score for row in exact.collect()] == pytest.approx(np.sort(passages @ embedding(own[0][0]))[:-4:-1])
+    assert calls_in(tmp_path / "embedded") == [[[own[0][0]], QUERY]]
+
+
 def test_a_question_without_passages_is_still_answered(spark):
     questions = table(spark, [(1, "Why?")], "query_id int, question string")
     passages = table(spark, [], "query_id int, rank int, chunk_text string")
     answers = answer_questions(questions, passages, lambda: lambda prompt: prompt.content)
-    assert rows_of(answers) == [(1, "", '{"question":"Why?","context":""}', None)]
+    assert rows_of(answers) == [(1, "", '{"question":"Why?","context":""}', None, False)]
 
 
-def test_related_questions_are_mostly_the_true_nearest(spark, large_source, with_cells):
+def test_related_questions_are_mostly_the_true_nearest(spark, large_source):
     ids, vectors = question_vectors(large_source)
     scores, place = vectors @ vectors.T, {question: i for i, question in enumerate(ids)}
     np.fill_diagonal(scores, -np.inf)
@@ -133,10 +172,11 @@ def test_projection_is_centered_uncorrelated_and_keeps_the_most_variance(spark,
     assert np.cov(placed[:, 1:].T) == pytest.approx(np.diag(np.linalg.eigvalsh(np.cov(vectors.T))[:-3:-1]), abs=1e-9)
 
 
-def test_topic_grid_counts_each_labeled_question_in_its_square(spark, source):
-    tags = dict(rows_of(run_sql(definitions.QUESTION_PRIMARY_TAGS, source)))
-    placed = rows_of(topics.vector_projection_2d(spark, source))
-    squares = Counter((x // 0.25 / 4 + 0.125, y // 0.25 / 4 + 0.125, tags[q]) for q, x, y in placed if q in tags)
+def test_topic_grid_counts_every_whole_question_in_its_square(spark, source):
+    first_tags = "SELECT id, min(tag) AS own FROM qa_tags GROUP BY id HAVING own IN ('javascript', 'python', 'c++')"
+    tags = defaultdict(lambda: "unknown", rows_of(run_sql(first_tags, source)))
+    placed = rows_of(topics.vector_projection_2d(spark, source, characters=None))
+    squares = Counter((x // 0.25 / 4 + 0.125, y // 0.25 / 4 + 0.125, tags[q]) for q, x, y in placed)
     assert_same_rows(topics.question_topic_grid(spark, source, step=0.25), [(*key, n) for key, n in squares.items()])
 
 

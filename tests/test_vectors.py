@@ -24,8 +24,8 @@ def as_table(spark, matrix, key="id"):
     return table(spark, list(enumerate(matrix.tolist())), f"{key} bigint, vector array<double>", 3)
 
 
-def brute_force(queries, index, k, skip_self=False):
-    scores = np.round(queries @ index.T, 6)
+def brute_force(queries, index, k, skip_self=False, decimals=6):
+    scores = np.round(queries @ index.T, decimals)
     if skip_self:
         np.fill_diagonal(scores, -np.inf)
     best = np.argsort(-scores, axis=1, kind="stable")[:, : min(k, len(index) - skip_self)]
@@ -92,11 +92,11 @@ def test_exact_search_skips_distant_shards(spark, with_cells, monkeypatch):
 
 
 @pytest.mark.parametrize("spread", [0.5, 50])
-def test_approximate_search_reaches_its_recall_with_true_scores(spark, with_cells, spread):
+def test_approximate_search_reaches_its_recall_with_true_scores(spark, spread):
     points = clustered(3000, spread)
     found = rows_of(neighbors_within(as_table(spark, points), 10, recall=0.9, shard_rows=700))
     truth = {(q, i) for q, _, i, _ in brute_force(points, points, 10, skip_self=True)}
-    assert len({(q, i) for q, _, i, _ in found} & truth) > 0.87 * len(truth)
+    assert 0.9 * len(truth) < len({(q, i) for q, _, i, _ in found} & truth) < len(truth)
     assert len({(q, i) for q, _, i, _ in found if q != i}) == len(found)
     assert [score for *_, score in found] == pytest.approx([points[q] @ points[i] for q, _, i, _ in found], abs=1e-6)
 
