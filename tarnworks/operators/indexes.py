@@ -38,7 +38,7 @@ def sync_index(
     if not run.store.exists(index):
         table.replace(run, embedded(records))
         compared = run.read(index).withColumn("action", F.lit(INSERTED))
-        counts = {INSERTED: next(write.rows for write in run.writes if write.table == index)}
+        counts = {INSERTED: run.rows_written(index)}
     else:
         stored = run.store.read(index).select("id", F.col("digest").alias("stored_digest"))
         action = F.when(F.isnull("stored_digest"), INSERTED).when(F.isnull("digest"), DELETED)

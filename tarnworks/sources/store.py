@@ -303,6 +303,8 @@ class Run:
         row_count = write_counted(rows, path, partition_by)
         partitions = filesystem.subfolders(self.store.spark, path) if partition_by else []
         write = Write(table, mode, folder, row_count, rows.schema.jsonValue(), partition_by, partitions, **details)
+        for earlier in [staged for staged in self.writes if staged.table == table and mode == REPLACE]:
+            self.writes.remove(earlier)
         self.writes.append(write)
         return self.store._open([write])
 

@@ -68,7 +68,7 @@ def refresh_cycle(spark: SparkSession, landing: str, output: str, every: str | N
 def refresh_hourly_tables(run: Run, new: DataFrame) -> None:
     """Bring the visits, the purchase sessions and the hourly brand metrics up to date."""
     store = run.store
-    if not _covers_stored_events(store, HOURLY_METRICS.name):
+    if not _covers_stored_events(store, HOURLY_METRICS.name, VISITS):
         events = run.read(EVENTS)
         all_at_once(
             store.spark,
@@ -158,6 +158,6 @@ def _buyers(events: DataFrame) -> DataFrame:
     return events.where(is_purchase() & F.isnotnull("user_session")).select(*BRAND_AND_SESSION).distinct()
 
 
-def _covers_stored_events(store: Store, table: str) -> bool:
-    """False at the start, and whenever the events or ``table`` changed without the other; then it is rebuilt."""
-    return store.last_change(table) == store.last_change(EVENTS) > 0
+def _covers_stored_events(store: Store, *tables: str) -> bool:
+    """False at the start, and whenever the events or ``tables`` changed without the other; then they are rebuilt."""
+    return all(store.last_change(table) == store.last_change(EVENTS) > 0 for table in tables)
