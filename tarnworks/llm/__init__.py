@@ -1,4 +1,9 @@
 """Preparing training data for language models: filters, near-duplicate removal, decontamination and tokenization.
 
-The rest of the library doesn't depend on this package. ``README.md`` beside this file describes its operators.
+The rest of the library doesn't depend on this package. ``README.md`` beside this file describes its operators. Their
+docstrings say what nulls, ties and repeated rows give. In addition, for all of them:
+
+* a text is processed whole, however long it is, and an empty text like a null one;
+* an empty table gives an empty result with the usual columns;
+* further columns, whatever their names, are ignored, or pass through untouched where whole rows are returned.
 """

@@ -1,6 +1,7 @@
 """The training-data jobs: each applies one operator, with production settings, to a whole table of a source.
 
 Jobs that learn from the corpus hold out one fold of its ids, so that their results can be judged on unseen rows.
+A row with a null id is scored but never learned from, and its ``held_out`` is null.
 """
 
 from __future__ import annotations

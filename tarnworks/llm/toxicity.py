@@ -43,7 +43,10 @@ class ToxicityModel:
     bias: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The chance, from 0 to 1, that a whole text is toxic. Null and wordless texts get that of the bias alone."""
+        """The chance, from 0 to 1, that a whole text is toxic. Equal texts get equal scores.
+
+        Null, empty and wordless texts get that of the bias alone, which is low once clean texts have been learned.
+        """
         # Averaging and the linear layer commute, so tasks need only each bucket's two logits: 8 MB in all.
         return map_texts(text, partial(_toxic_chances, self.embeddings @ self.weights, self.bias), "double")
 
