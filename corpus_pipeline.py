@@ -1,8 +1,8 @@
 """From raw documents to token ids: keep known languages, drop copies and benchmark leaks, redact secrets, tokenize.
 
 Each stage takes the session, the documents that the stage before it kept, and the source of the other tables. All
-but the last return their input's columns. Null texts go in the first stage, but every stage also accepts them, like
-null ids, repeated rows, further columns and empty tables.
+but the last return their input's columns, further ones included. Null ids and texts of any length are fine, and an
+empty table stays empty.
 
     python corpus_pipeline.py SOURCE OUTPUT
 """
@@ -22,22 +22,34 @@ from tarnworks.workspace import scratch_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that match none of the languages that ``lang`` names anywhere."""
+    """Drop documents without a letter, null and empty ones too, and those in no language that ``lang`` ever names.
+
+    A row's own ``lang`` may be null or wrong. Repeated rows stay repeated.
+    """
     return languages.keep_identified(spread(docs), languages.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of linked SimHash fingerprints."""
+    """Keep one document, that with the smallest id, of each group of linked SimHash fingerprints.
+
+    Of a repeated row one copy stays. Null and wordless texts form one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of a ``benchmark`` item, or all of a shorter one."""
+    """Drop documents that repeat ten consecutive words of a ``benchmark`` item, or all of a shorter one.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, scan(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts. Every document stays, and ``n_chars`` follows a text that changed."""
+    """Replace credentials in the texts. Every document stays, and ``n_chars`` follows a text that changed.
+
+    Null and empty texts are left as they are. ``source``, which may be null, serves as the path.
+    """
     redacted = jobs.corpus_scanner(docs).redact(docs["text"], docs["source"])
     unused_name = "_" * (max(map(len, docs.columns)) + 1)
     both = docs.withColumn(unused_name, redacted)
@@ -46,7 +58,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per document its id, its token ids packed as 32-bit integers, their number, and digests of both directions."""
+    """Per document its id, its token ids packed as 32-bit integers, their number, and digests of both directions.
+
+    Null and empty texts have no tokens. Repeated rows stay repeated.
+    """
     return jobs.tokenized(docs, bpe.Tokenizer.read(spark, jobs.TOKENIZER))
 
 
