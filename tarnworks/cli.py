@@ -20,6 +20,7 @@ from tarnworks.jobs import JOBS
 from tarnworks.models import offline
 from tarnworks.operators.inference import CallPolicy
 from tarnworks.session import build_session
+from tarnworks.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -84,13 +85,15 @@ def main(arguments: Sequence[str] | None = None, packages: Sequence[ModuleType]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tarnworks").setLevel(logging.INFO)
     _warn_of_stand_ins(job, options)
-    result = job(SparkSession.getActiveSession() or build_session(job.__name__), **options)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif result is not None and save:
-        result.write.parquet(save)
-    elif result is not None:
-        result.show(truncate=40)
+    spark = SparkSession.getActiveSession() or build_session(job.__name__)
+    with scratch_scope(spark):
+        result = job(spark, **options)
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
+        elif result is not None and save:
+            result.write.parquet(save)
+        elif result is not None:
+            result.show(truncate=40)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

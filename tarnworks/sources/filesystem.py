@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,15 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove that folder, and only that, when the block ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks.sources.store import Run, Store
+from tarnworks.workspace import scratch_scope
 
 MAX_BATCH_BYTES = 256 << 30
 
@@ -46,7 +47,7 @@ def keep_current(
             # Spark saves the state of a streaming aggregation only when its batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with replace(store.run(job_id), stream=name) as run:
+        with scratch_scope(store.spark), replace(store.run(job_id), stream=name) as run:
             update(run, batch)
         for table in {write.table for write in run.writes}:
             store.merge_appends(table)

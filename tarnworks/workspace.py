@@ -10,6 +10,10 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.sources.filesystem import temporary_folder
+
+# A property of the current thread's jobs, which the threads that it starts inherit.
+SCOPE_PROPERTY = "tarnworks.scratchScope"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,6 +38,19 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch tables made in this block when it ends. No DataFrame that reads one may be used later."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(SCOPE_PROPERTY)
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        context.setLocalProperty(SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(SCOPE_PROPERTY, outer)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, partition by partition and in order.
 
@@ -49,7 +66,7 @@ def scratch_table(rows: DataFrame, partition_by: str | None = None, release_shuf
     With ``release_shuffles``, Spark drops this write's shuffle files when it ends instead of at some later garbage
     collection, so a chain of such steps needs disk for only its largest one.
     """
-    folder = fresh_folder(rows.sparkSession, "table")
+    folder = _table_folder(rows.sparkSession)
     with _setting(rows.sparkSession, SHUFFLE_CLEANUP, "true") if release_shuffles else nullcontext():
         rows.write.parquet(folder, partitionBy=partition_by)
     return _read_back(rows, folder)
@@ -57,7 +74,7 @@ def scratch_table(rows: DataFrame, partition_by: str | None = None, release_shuf
 
 def counted_scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """A :func:`scratch_table` and its number of rows."""
-    folder = fresh_folder(rows.sparkSession, "table")
+    folder = _table_folder(rows.sparkSession)
     row_count = write_counted(rows, folder)
     return _read_back(rows, folder), row_count
 
@@ -69,6 +86,11 @@ def write_counted(rows: DataFrame, folder: str, partition_by: str | None = None)
     return written.get["rows"]
 
 
+def _table_folder(spark: SparkSession) -> str:
+    scope = spark.sparkContext.getLocalProperty(SCOPE_PROPERTY)
+    return f"{scope or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     previous = spark.conf.get(key)
