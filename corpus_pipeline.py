@@ -18,7 +18,7 @@ from tarnworks.concurrency import spread
 from tarnworks.llm import bpe, decontamination, jobs, languages, simhash
 from tarnworks.session import build_session
 from tarnworks.sources.inputs import scan
-from tarnworks.workspace import scratch_table
+from tarnworks.workspace import scratch_scope, scratch_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,4 +87,6 @@ if __name__ == "__main__":
     parser.add_argument("source", help="the folder, or catalog:NAMESPACE, with documents and benchmark")
     parser.add_argument("output", help="the new Parquet folder for the token ids")
     options = parser.parse_args()
-    run(build_session("corpus_pipeline"), options.source).write.parquet(options.output)
+    session = build_session("corpus_pipeline")
+    with scratch_scope(session):
+        run(session, options.source).write.parquet(options.output)
