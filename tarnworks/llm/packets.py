@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,21 +57,26 @@ def receive(
     packets: DataFrame,
     receiver: Callable[[int, Iterator[Packet]], Iterable[pa.RecordBatch]],
     schema: StructType | str,
-    partitions: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """The rows that ``receiver`` makes of each place's packets. It gets them one by one, by kind and then step."""
+    """The rows that ``receiver`` makes of each place's packets. It gets them one by one, by kind and then step.
+
+    With ``tasks``, places are dealt to that many in turn. Otherwise Spark sizes the tasks by their bytes.
+    """
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, mail in groupby(_from_batches(batches), attrgetter("place")):
             yield from receiver(place, mail)
 
-    dealt = packets.repartition(partitions, "place") if partitions else packets.repartition("place")
+    dealt = packets.repartitionById(tasks, F.col("place").cast("int")) if tasks else packets.repartition("place")
     return dealt.sortWithinPartitions("place", "kind", "step").select(*SCHEMA.names).mapInArrow(per_partition, schema)
 
 
-def relay(packets: DataFrame, handler: Callable[[int, Iterator[Packet]], Iterable[Packet]]) -> DataFrame:
+def relay(
+    packets: DataFrame, handler: Callable[[int, Iterator[Packet]], Iterable[Packet]], tasks: int | None = None
+) -> DataFrame:
     """Like :func:`receive`, for a ``handler`` that answers with packets."""
-    return receive(packets, lambda place, mail: _to_batches(handler(place, mail)), SCHEMA)
+    return receive(packets, lambda place, mail: _to_batches(handler(place, mail)), SCHEMA, tasks)
 
 
 def split_at(mail: Iterator[Packet], kind: int) -> tuple[list[Packet], Iterator[Packet]]:

@@ -26,11 +26,13 @@ from tarnworks.llm.texts import map_texts, split_words
 from tarnworks.llm.vantage_trees import VantageTree
 from tarnworks.operators.components import connected_components, merge_roots
 from tarnworks.operators.joins import keyed_join, sized_for_join
+from tarnworks.operators.matrices import in_chunks
 from tarnworks.operators.sampling import collect_sample
 from tarnworks.session import ship_package
 from tarnworks.workspace import counted_scratch_table, scratch_table
 
 HASH_SEED = 42
+SHINGLES_AT_ONCE = 1 << 19
 LEAF_SIZE = 96
 SAMPLES_PER_SHARD = 32
 SMALLEST_SHARD = 1024
@@ -108,7 +110,7 @@ def hamming_links(fingerprints: DataFrame, linking: Linking = Linking()) -> Data
     sample = collect_sample(distinct, count, SAMPLES_PER_SHARD * shards, ["fingerprint"])
     top = context.broadcast(VantageTree(_unsigned(sample), SAMPLES_PER_SHARD))
     routed = send(distinct, lambda batches: _route(top.value, linking.max_distance, batches))
-    return receive(routed, partial(_link_shard, linking.max_distance), "a long, b long", partitions=2 * shards)
+    return receive(routed, partial(_link_shard, linking.max_distance), "a long, b long", tasks=top.value.leaves)
 
 
 def _grouped(documents: DataFrame, linking: Linking, id_column: str, text_column: str) -> DataFrame:
@@ -131,14 +133,16 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     owners = np.repeat(np.arange(len(texts)), shingles)
     skipped = np.cumsum(per_text - shingles) - (per_text - shingles)
     first_words = np.arange(len(owners)) + skipped[owners]
-    spans = zip(starts[first_words].tolist(), (starts[first_words + widths[owners]] - 1).tolist())
-    hashes = np.fromiter((xxh64_intdigest(spaced[start:stop], HASH_SEED) for start, stop in spans), "<u8", len(owners))
-
-    votes = [
-        np.bincount(owners * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ BITS_OF_BYTES
-        for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
-    majorities = 2 * np.hstack(votes) > shingles[:, None]
+
+    votes = np.zeros((len(texts), 8, 8), np.int64)
+    for part in in_chunks(len(owners), SHINGLES_AT_ONCE):
+        first, owner = first_words[part], owners[part]
+        spans = zip(starts[first].tolist(), (starts[first + widths[owner]] - 1).tolist())
+        hashes = np.fromiter((xxh64_intdigest(spaced[start:stop], HASH_SEED) for start, stop in spans), "<u8")
+        for place, byte in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+            byte_counts = np.bincount(owner * 256 + byte, minlength=256 * len(texts))
+            votes[:, place] += byte_counts.reshape(-1, 256) @ BITS_OF_BYTES
+    majorities = 2 * votes.reshape(-1, 64) > shingles[:, None]
     return pa.array(np.packbits(majorities, axis=1, bitorder="little").view("<i8").ravel())
 
 
@@ -151,9 +155,9 @@ def _route(top: VantageTree, reach: int, batches: Iterator[pa.RecordBatch]) -> I
         after_home = np.zeros(len(points), np.int64)
         for shard, numbers, _ in top.visit(points, reach=0):
             after_home[numbers] = shard.stop
-            yield Packet.of(shard.start, RESIDENTS, points[numbers], step=shard.level)
+            yield Packet.of(shard.number, RESIDENTS, points[numbers], step=shard.level)
         for shard, numbers, gaps in top.visit(points, reach, starts=after_home):
-            yield Packet.of(shard.start, VISITORS, points[numbers], gaps)
+            yield Packet.of(shard.number, VISITORS, points[numbers], gaps)
 
 
 def _link_shard(reach: int, _: int, mail: Iterator[Packet]) -> Iterator[pa.RecordBatch]:

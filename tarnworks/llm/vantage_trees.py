@@ -20,8 +20,9 @@ FIELD_SHIFTS = range(0, 64, FIELD_BITS)
 
 
 class Leaf(NamedTuple):
-    """The points from ``start`` to ``stop``."""
+    """The points from ``start`` to ``stop``. Leaves are numbered in that order."""
 
+    number: int
     start: int
     stop: int
     level: int
@@ -41,7 +42,7 @@ class VantageTree:
 
     def __init__(self, points: np.ndarray, leaf_size: int, level: int = 0):
         self.points = np.unique(points)
-        self._leaf_size = leaf_size
+        self.leaves, self._leaf_size = 0, leaf_size
         self._root = self._grow(0, len(self.points), level)
 
     def visit(
@@ -84,7 +85,8 @@ class VantageTree:
 
     def _grow(self, start: int, stop: int, level: int) -> Fork | Leaf:
         if stop - start <= self._leaf_size:
-            return Leaf(start, stop, level)
+            self.leaves += 1
+            return Leaf(self.leaves - 1, start, stop, level)
         points = self.points[start:stop]
         vantage = points[len(points) // 2]
         distances = np.zeros(1)
