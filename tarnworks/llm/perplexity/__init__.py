@@ -5,7 +5,7 @@ to the parent restaurant that all contexts share, whose own tables draw from a u
 vocabulary and one unknown word. Gibbs sampling draws several seatings, and a token's probability is the mean of
 its predictive probabilities under them.
 
-All words and all pairs of the training texts are kept, and none is broadcast or collected:
+All words and all pairs of the training texts are kept, and no count is broadcast or collected:
 
 * ``grid`` deals words into stripes and pairs into cells, so that no task holds a whole restaurant;
 * ``seating`` is the sampler, as it runs inside one task;

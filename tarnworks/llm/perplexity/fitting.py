@@ -11,18 +11,21 @@ from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.llm.columns import as_text
 from tarnworks.llm.packets import Packet, by_place, in_bulk, relay, send, split_at
-from tarnworks.llm.perplexity.grid import ENTRIES_PER_MERGE, Kind, blocks, find, sum_by_key, to_cells
+from tarnworks.llm.perplexity.grid import ENTRIES_PER_MERGE, Kind, blocks, find, sum_by_key, to_cells, word_keys
 from tarnworks.llm.perplexity.seating import PARENT_TABLES, Cell, Parent, Prior, draw_tables, parent_weights
 from tarnworks.session import ship_package
 from tarnworks.workspace import scratch_table
 
 WORDS_PER_STRIPE = 1 << 20
 MIN_SIDE = 4
+# A word is common if it is more than one token in this many. So there are fewer common words, 32 MB of hashes at most.
+COMMON_ONE_IN = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,7 @@ class LanguageModel:
     """Tables of packets in the shared folder: ``words`` and each sweep's ``totals`` by stripe, ``pairs`` by cell."""
 
     summary: Summary
+    common: Broadcast[np.ndarray]
     words: DataFrame
     totals: Sequence[DataFrame]
     pairs: DataFrame
@@ -73,11 +77,13 @@ def fit_language_model(
     counted = _stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     vocabulary, tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     side = max(MIN_SIDE, math.ceil(math.sqrt(tokens / tokens_per_cell)), math.ceil(vocabulary / WORDS_PER_STRIPE))
+    common = counted.where(F.col("n") > max(1, tokens / COMMON_ONE_IN)).select("word").toArrow()["word"].to_numpy()
+    common = documents.sparkSession.sparkContext.broadcast(np.sort(common))
 
-    words = _stored(relay(send(counted, partial(_words_to_stripes, side)), _sort_stripe))
+    words = _stored(relay(send(counted, partial(_words_to_stripes, side, common)), _sort_stripe))
     words = words.union(words.withColumn("kind", F.lit(int(Kind.DISH_WORDS))))
-    counts = send(texts, partial(_pairs_to_cells, side))
-    cells = _stored(relay(counts.union(to_cells(words, side)), partial(_count_cell, side, prior)), partition_by="kind")
+    counts = send(texts, partial(_pairs_to_cells, side, common)).union(to_cells(words, side))
+    cells = _stored(relay(counts, partial(_count_cell, side, prior), tasks=side**2), partition_by="kind")
 
     def of_kinds(*kinds: Kind) -> DataFrame:
         return cells.where(F.col("kind").isin(*map(int, kinds)))
@@ -94,7 +100,7 @@ def fit_language_model(
         parents.append(Parent.drawn(prior, sweep, vocabulary + 1, *sums))
 
     summary = Summary(prior, side, tokens, vocabulary, tokens_per_cell, parents, range(burn_in + 1, len(totals)))
-    return LanguageModel(summary, words, totals, of_kinds(Kind.SINGLE_PAIRS, Kind.REPEATED_PAIRS))
+    return LanguageModel(summary, common, words, totals, of_kinds(Kind.SINGLE_PAIRS, Kind.REPEATED_PAIRS))
 
 
 def _stored(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -102,12 +108,12 @@ def _stored(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, block in blocks(batches):
+    for _, block in blocks(batches, common=np.zeros(0, np.int64)):
         yield pa.record_batch({"word": block.words, "n": np.bincount(block.dishes)})
 
 
-def _words_to_stripes(side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
-    counts = ((batch["word"].to_numpy(), batch["n"].to_numpy()) for batch in batches)
+def _words_to_stripes(side: int, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
+    counts = ((word_keys(batch["word"].to_numpy(), common.value), batch["n"].to_numpy()) for batch in batches)
     for words, uses in in_bulk(counts, ENTRIES_PER_MERGE):
         for stripe, rows in by_place(words % side):
             yield Packet.of(stripe, Kind.CONTEXT_WORDS, words[rows], uses[rows])
@@ -119,9 +125,9 @@ def _sort_stripe(stripe: int, mail: Iterator[Packet]) -> Iterator[Packet]:
     yield Packet.of(stripe, Kind.CONTEXT_WORDS, words[order], uses[order])
 
 
-def _pairs_to_cells(side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
+def _pairs_to_cells(side: int, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
     """Each block's pairs, counted before they are shuffled."""
-    for _, block in blocks(batches):
+    for _, block in blocks(batches, common.value):
         for cell, positions in block.by_cell(side):
             pairs = block.dishes[positions - 1].astype(np.int64) * len(block.words) + block.dishes[positions]
             pairs, counts = np.unique(pairs, return_counts=True)

@@ -1,8 +1,9 @@
 """How tokens are read, and where words and pairs of words live.
 
-A word is its 64-bit hash, which also puts it into one of ``side`` stripes. A pair lives in the cell whose row is its
-context's stripe and whose column is its dish's, the dish being the word that follows. A cell thus needs to know only
-two stripes, and even the most common word's pairs are spread over a whole row and a whole column.
+A word's key is its 64-bit hash. Only to save bytes, a common word's key is its place in the list of such hashes. The
+key puts a word into one of ``side`` stripes. A pair lives in the cell whose row is its context's stripe and whose
+column is its dish's, the dish being the word that follows. A cell thus needs to know only two stripes, and even the
+most common word's pairs are spread over a whole row and a whole column.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from xxhash import xxh3_64_intdigest
 from tarnworks.llm.packets import by_place, in_bulk
 from tarnworks.llm.texts import Words, bounded_slices
 
+END = b""
 BLOCK_BYTES = 12 << 20
 ENTRIES_PER_MERGE = 1 << 20
 
@@ -28,11 +30,11 @@ ENTRIES_PER_MERGE = 1 << 20
 class Kind(IntEnum):
     """What a packet holds. A task receives them in this order.
 
-    A word's position counts within its stripe's sorted hashes, and a pair's number combines its words' positions.
+    A word's position counts within its stripe's sorted keys, and a pair's number combines its words' positions.
     Both travel as the steps from one to the next.
     """
 
-    CONTEXT_WORDS = auto()  # hashes, counts
+    CONTEXT_WORDS = auto()  # keys, counts
     DISH_WORDS = auto()  # the same, for a cell's column
     CONTEXT_TOTALS = auto()  # positions, tables in each word's restaurant
     DISH_TOTALS = auto()  # positions, each word's customers and then its tables in the parent restaurant
@@ -45,7 +47,7 @@ class Kind(IntEnum):
 
 @dataclass(frozen=True)
 class Block:
-    """The tokens of several texts, as codes into the sorted hashes in ``words``.
+    """The tokens of several texts, as codes into the sorted keys in ``words``.
 
     A text's tokens are its words, with A to Z lower-cased, and then an end, which is the empty word. The end is
     also the context of a text's first token.
@@ -56,11 +58,12 @@ class Block:
     per_text: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Block:
+    def of(cls, texts: pa.Array, common: np.ndarray) -> Block:
         parts = [Words.of(pc.ascii_lower(texts[rows])) for rows in bounded_slices(texts)]
-        hashes = [word_hashes([*part.vocabulary.cast(pa.binary()).to_numpy(False), b""]) for part in parts]
-        words, codes = np.unique(np.concatenate(hashes), return_inverse=True)
-        codes = np.split(codes.astype(np.int32), np.cumsum([len(part) for part in hashes]))
+        hashes = [word_hashes([*part.vocabulary.cast(pa.binary()).to_numpy(False), END]) for part in parts]
+        distinct, to_distinct = np.unique(np.concatenate(hashes), return_inverse=True)
+        words, to_key = np.unique(word_keys(distinct, common), return_inverse=True)
+        codes = np.split(to_key[to_distinct].astype(np.int32), np.cumsum([len(part) for part in hashes]))
         dishes = [own[np.insert(part.codes, np.cumsum(part.per_text), -1)] for part, own in zip(parts, codes)]
         return cls(words, np.concatenate(dishes), np.concatenate([part.per_text for part in parts]) + 1)
 
@@ -70,23 +73,28 @@ class Block:
         return by_place(np.roll(stripes, 1) * side + stripes)
 
     def spelled_out(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct hashes behind some codes, and codes into those."""
+        """The distinct keys behind some codes, and codes into those."""
         used, inverse = np.unique(codes, return_inverse=True)
         return self.words[used], inverse
 
 
-def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Block]]:
+def blocks(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Block]]:
     """Slices of rows with a ``text``, each with its tokens."""
     for batch in batches:
         pieces = batch["text"].nbytes // BLOCK_BYTES + 1
         for rows in bounded_slices(batch["text"], batch["text"].nbytes // pieces + 1):
-            yield batch[rows], Block.of(batch["text"][rows])
+            yield batch[rows], Block.of(batch["text"][rows], common)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
+def word_keys(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    places = find(common, hashes)
+    return np.where(places < len(common), places, hashes)
+
+
 def to_cells(stripes: DataFrame, side: int) -> DataFrame:
     """Copy packets about a stripe's contexts to all cells of that row, and those about its dishes to that column."""
     stripe, other = F.col("place"), F.col("other")

@@ -8,13 +8,15 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnworks.functions.numbers import literal_array
 from tarnworks.llm.columns import as_text
 from tarnworks.llm.packets import Packet, by_place, in_bulk, receive, relay, send, split_at
 from tarnworks.llm.perplexity.fitting import LanguageModel, Summary
-from tarnworks.llm.perplexity.grid import Kind, blocks, find, to_cells, word_hashes
+from tarnworks.llm.perplexity.grid import END, Kind, blocks, find, to_cells, word_hashes, word_keys
 from tarnworks.llm.perplexity.seating import Cell
 from tarnworks.session import ship_package
 
@@ -40,11 +42,12 @@ def score_texts(
     rows = documents.select(F.col(id_column).alias("id"), as_text(text_column).alias("text"))
     rows = rows.withColumns({"digest": F.xxhash64("id", "text"), "size": F.octet_length("text").cast("long")})
     tasks = (rows.agg(F.sum(F.col("size") + 1)).first()[0] or 0) / BYTES_PER_TOKEN / summary.tokens_per_cell
-    lanes = spark.sparkContext.broadcast(_lanes(model, tasks))
+    lanes = spark.sparkContext.broadcast(_first_lanes(model, tasks))
 
-    tokens = send(rows.drop("id"), lambda batches: _tokens_to_cells(summary.side, lanes.value, batches))
-    score_lane = partial(_score_lane, summary, max(summary.side, math.ceil(tasks)))
-    parts = relay(tokens.unionByName(_model_by_lane(model, lanes.value)), score_lane)
+    tokens = send(rows.drop("id"), partial(_tokens_to_lanes, summary.side, model.common, lanes))
+    end = word_keys(word_hashes([END]), model.common.value)[0]
+    score_lane = partial(_score_lane, summary, end, lanes, max(summary.side, math.ceil(tasks)))
+    parts = relay(tokens.unionByName(_model_by_lane(model, lanes.value)), score_lane, tasks=int(lanes.value[-1]))
     columns = [f"{name} long" for name in KEYS] + [f"{name} double" for name in SUMS]
     sums = receive(parts, _total_bucket, ", ".join(columns))
 
@@ -55,42 +58,39 @@ def score_texts(
     return scored.select(F.col("id").alias(id_column), *counts, *logs, perplexity)
 
 
-def _lanes(model: LanguageModel, tasks: float) -> np.ndarray:
-    """For each cell, how many of about ``tasks`` tasks share its tokens: at most one number per task.
+def _first_lanes(model: LanguageModel, tasks: float) -> np.ndarray:
+    """The number of each cell's first lane, and then the number of lanes, which are about ``tasks`` tasks.
 
     A cell needs several if it holds a very common pair, or if far more text is scored than was learned from.
     """
     learned = np.ones(model.summary.side**2)
     loads = model.pairs.where(F.size("sums") > 0).select("place", F.col("sums")[0].alias("tokens")).toArrow()
     learned[loads["place"].to_numpy()] += loads["tokens"].to_numpy()
-    return np.maximum(1, np.round(tasks * learned / learned.sum())).astype(np.int64)
+    return np.append(0, np.maximum(1, np.round(tasks * learned / learned.sum())).cumsum()).astype(np.int64)
 
 
-def _model_by_lane(model: LanguageModel, lanes: np.ndarray) -> DataFrame:
+def _model_by_lane(model: LanguageModel, first_lanes: np.ndarray) -> DataFrame:
     """All that a cell needs to predict, addressed to each of its lanes."""
-    side, sweeps = model.summary.side, model.summary.sampled_sweeps
+    sweeps, first = model.summary.sampled_sweeps, literal_array(first_lanes)
     stripes = reduce(DataFrame.union, [model.words, *model.totals[sweeps.start - 1 : sweeps.stop]])
-    busy = np.flatnonzero(lanes > 1)
-    busy_cells = stripes.sparkSession.createDataFrame(pa.table({"place": busy, "lanes": lanes[busy]}))
-    return (
-        model.pairs.union(to_cells(stripes, side))
-        .join(F.broadcast(busy_cells), "place", "left")
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)))
-        .withColumn("place", F.col("place") + side**2 * F.col("lane"))
-        .drop("lanes", "lane")
-    )
-
-
-def _tokens_to_cells(side: int, lanes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
-    for rows, block in blocks(batches):
+    cell = F.col("place").cast("int")
+    lane = F.explode(F.sequence(first[cell], first[cell + 1] - 1))
+    return model.pairs.union(to_cells(stripes, model.summary.side)).withColumn("place", lane)
+
+
+def _tokens_to_lanes(
+    side: int, common: Broadcast, first_lanes: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Packet]:
+    for rows, block in blocks(batches, common.value):
         digests, sizes = (rows[key].to_numpy() for key in KEYS)
         owners = np.repeat(np.arange(len(rows), dtype=np.int32), block.per_text)
         for cell, in_cell in block.by_cell(side):
-            for lane, in_lane in by_place((digests % lanes[cell])[owners[in_cell]]):
+            first, stop = first_lanes.value[cell : cell + 2]
+            for lane, in_lane in by_place((digests % (stop - first))[owners[in_cell]]):
                 positions = in_cell[in_lane]
                 texts, per_text = np.unique(owners[positions], return_counts=True)
                 words = [*block.spelled_out(block.dishes[positions - 1]), *block.spelled_out(block.dishes[positions])]
-                yield Packet.of(cell + side**2 * lane, Kind.TOKENS, *words, digests[texts], sizes[texts], per_text)
+                yield Packet.of(first + lane, Kind.TOKENS, *words, digests[texts], sizes[texts], per_text)
 
 
 class _Predictor:
@@ -122,8 +122,8 @@ class _Predictor:
             new_table = (prior.strength + prior.discount * np.append(tables, 0)) / len(sweeps)
             self._samples.append((new_table, parent_chances))
 
-    def sums(self, packet: Packet) -> list[np.ndarray]:
-        """The ``KEYS`` and the ``SUMS`` of each text that has tokens in a packet."""
+    def sums(self, packet: Packet, end: int) -> list[np.ndarray]:
+        """The ``KEYS`` and ``SUMS`` of each text with tokens in a packet. Each ``end`` counts one copy of a text."""
         contexts, context_codes, dishes, dish_codes, digests, sizes, per_text = packet.arrays()
         context, dish = find(self._row, contexts)[context_codes], find(self._column, dishes)[dish_codes]
         pairs, pair_codes = np.unique(context * (len(self._column) + 1) + dish, return_inverse=True)
@@ -133,15 +133,18 @@ class _Predictor:
         def per_row(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, np.cumsum(per_text) - per_text, dtype=float).round().astype(np.int64)
 
-        is_end, is_known = (dishes == word_hashes([b""]))[dish_codes], dish < len(self._column)
+        is_end, is_known = (dishes == end)[dish_codes], dish < len(self._column)
         logs = self._base_scores[dish] / LOG_UNIT, np.log10(chance) / LOG_UNIT
         return [digests, sizes, per_row(is_end), per_text, per_row(is_known), *map(per_row, logs)]
 
 
-def _score_lane(summary: Summary, buckets: int, place: int, mail: Iterator[Packet]) -> Iterator[Packet]:
+def _score_lane(
+    summary: Summary, end: int, first_lanes: Broadcast, buckets: int, lane: int, mail: Iterator[Packet]
+) -> Iterator[Packet]:
     tables, tokens = split_at(mail, Kind.TOKENS)
-    predictor = _Predictor(summary, Cell(place % summary.side**2, summary.side, summary.prior, tables))
-    for columns in in_bulk(map(predictor.sums, tokens), SUMS_PER_MERGE):
+    cell = int(np.searchsorted(first_lanes.value, lane, side="right")) - 1
+    predictor = _Predictor(summary, Cell(cell, summary.side, summary.prior, tables))
+    for columns in in_bulk((predictor.sums(packet, end) for packet in tokens), SUMS_PER_MERGE):
         for bucket, rows in by_place(columns[0] % buckets):
             yield Packet.of(bucket, Kind.SCORES, *(column[rows] for column in columns))
 
