@@ -8,8 +8,8 @@ a remaining candidate are split into words again, to compare those. Everything i
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from tarnworks.llm.columns import as_text, ascii_lower, document_key, let
 from tarnworks.operators.joins import keyed_join, sized_for_join
 from tarnworks.workspace import scratch_table
 
-# Runs of ASCII digits, ASCII letters, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII digits, ASCII letters, and everything beyond ASCII. Java looks up characters that are listed one by
+# one in a table, which is several times faster than testing ranges.
+WORD = rf"[{digits}{ascii_letters}\x{{80}}-\x{{10FFFF}}]++"
 
 
 @dataclass(frozen=True)
@@ -109,11 +110,19 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
 
 
-def _runs(words: Column, width: Column, summary: Callable[[Column], Column] = lambda run: run) -> Column:
-    """The ``summary`` of each run of ``width`` consecutive words, in order."""
-    count = F.size(words) - width + 1
-    starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda start: summary(F.slice(words, start, width)))
+def _starts(words: Column, width: Column | int) -> Column:
+    """The positions, from 0, at which a run of ``width`` consecutive words starts."""
+    last = F.size(words) - width
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+
+
+def _runs(words: Column, width: Column) -> Column:
+    return F.transform(_starts(words, width), lambda start: F.slice(words, start + 1, width))
+
+
+def _run_hashes(words: Column, width: int) -> Column:
+    """The hash of each of the :func:`_runs`, without building them: an array hashes like its elements in a row."""
+    return F.transform(_starts(words, width), lambda start: F.xxhash64(*(words[start + i] for i in range(width))))
 
 
 def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -126,8 +135,8 @@ def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 def _occurrences(texts: DataFrame, windows: DataFrame, matching: Matching) -> DataFrame:
     """A document's ``key``, the word at which to ``start`` from 0, and the ``window``, for every occurrence."""
     window = F.col("window")
-    hashes = F.posexplode(_runs(window, matching.shingle_width(window), F.xxhash64)).alias("offset", "shingle")
-    shingles = windows.select("window").distinct().select("window", hashes)
+    runs = F.posexplode(_runs(window, matching.shingle_width(window))).alias("offset", "shingle")
+    shingles = windows.select("window").distinct().select("window", runs).withColumn("shingle", F.xxhash64("shingle"))
     widths = [width for (width,) in windows.select(matching.shingle_width(window)).distinct().collect()]
     sightings = scratch_table(_sightings(texts, sized_for_join(shingles.select("shingle").distinct()), widths or [1]))
 
@@ -143,7 +152,7 @@ def _sightings(texts: DataFrame, wanted: DataFrame, widths: list[int]) -> DataFr
     """Each ``position`` at which a text has a ``shingle`` of the benchmark, with the text's ``n_words``."""
 
     def hashed(words: Column) -> Column:
-        per_width = (_runs(words, F.lit(width), F.xxhash64) for width in widths)
+        per_width = (_run_hashes(words, width) for width in widths)
         return F.array(*(F.struct(F.size(words).alias("n_words"), hashes.alias("hashes")) for hashes in per_width))
 
     by_width = texts.select("key", F.inline(let(_words("text"), hashed)))
