@@ -5,6 +5,8 @@ A corpus has a few hundred tokens per document. As rows, they would cost the shu
 
 from __future__ import annotations
 
+import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby, pairwise
 from operator import attrgetter
@@ -13,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,6 +32,8 @@ ARROW_SCHEMA = pa.schema(
 )
 SCHEMA = from_arrow_schema(ARROW_SCHEMA)
 BATCH_BYTES = 1 << 20
+MAX_PLACES_PER_HOP = 4096
+ROWS_PER_FORWARD = 1 << 21
 
 
 class Packet(NamedTuple):
@@ -48,6 +53,46 @@ class Packet(NamedTuple):
         return [_expand(blob) for blob in self.blobs]
 
 
+class Route(ABC):
+    """How the rows of several equally long arrays reach their ``places``. Subclasses say which row goes where.
+
+    Among very many places, a task's share for each would be a row or two. Its rows then go to one place in each
+    group of places first, and are dealt on from there, so that packets stay large at the price of a second shuffle.
+    """
+
+    def __init__(self, kind: int, places: int):
+        self.kind, self.places = kind, places
+        self._group = math.isqrt(places) if places > MAX_PLACES_PER_HOP else 1
+
+    @abstractmethod
+    def place_of(self, *columns: np.ndarray) -> np.ndarray:
+        """Each row's place. It must follow from the row alone, so that a task that is run again sends the same."""
+
+    def encode(self, *columns: np.ndarray) -> Sequence[np.ndarray]:
+        return columns
+
+    def decode(self, *arrays: np.ndarray) -> Sequence[np.ndarray]:
+        return arrays
+
+    def post(self, *columns: np.ndarray) -> Iterator[Packet]:
+        """Inside a task: the packets of some rows, which must still pass through :meth:`forwarded`."""
+        places = self.place_of(*columns)
+        if self._group > 1:
+            places += TaskContext.get().partitionId() % self._group - places % self._group
+        return self._packets(places, columns)
+
+    def forwarded(self, posted: DataFrame) -> DataFrame:
+        return posted if self._group == 1 else relay(posted, self._forward, tasks=self.places)
+
+    def _forward(self, _: int, mail: Iterator[Packet]) -> Iterator[Packet]:
+        for columns in in_bulk((self.decode(*packet.arrays()) for packet in mail), ROWS_PER_FORWARD):
+            yield from self._packets(self.place_of(*columns), columns)
+
+    def _packets(self, places: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[Packet]:
+        for place, rows in by_place(places):
+            yield Packet.of(place, self.kind, *self.encode(*(column[rows] for column in columns)))
+
+
 def send(rows: DataFrame, sender: Callable[[Iterator[pa.RecordBatch]], Iterable[Packet]]) -> DataFrame:
     """The packets that ``sender`` makes of each partition's rows."""
     return rows.mapInArrow(lambda batches: _to_batches(sender(batches)), SCHEMA)

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from tarnworks.llm.columns import as_text
 from tarnworks.llm.packets import Packet, by_place, in_bulk, relay, send, split_at
-from tarnworks.llm.perplexity.grid import ENTRIES_PER_MERGE, Kind, blocks, find, sum_by_key, to_cells, word_keys
+from tarnworks.llm.perplexity.grid import Kind, PairRoute, blocks, find, sum_by_key, to_cells, word_keys
 from tarnworks.llm.perplexity.seating import PARENT_TABLES, Cell, Parent, Prior, draw_tables, parent_weights
 from tarnworks.session import ship_package
 from tarnworks.workspace import scratch_table
 
-WORDS_PER_STRIPE = 1 << 20
 MIN_SIDE = 4
+WORDS_PER_SEND = 1 << 20
+# A word of a stripe takes about as much of a task's memory as this many tokens of its cell.
+TOKENS_PER_WORD = 4
 # A word is common if it is more than one token in this many. So there are fewer common words, 32 MB of hashes at most.
 COMMON_ONE_IN = 1 << 22
 
@@ -69,20 +71,24 @@ def fit_language_model(
     Sampling starts with one table per pair, discards ``burn_in`` sweeps and keeps the next ``samples``. The model
     depends on the texts and these arguments, not on the rows' order or layout. Without any text, every token has
     the probability 1.
+
+    A task needs about 100 bytes for each of ``tokens_per_cell``. Larger cells mean fewer copies of the vocabulary.
     """
     if burn_in < 0 or samples < 1:
         raise ValueError("There must be at least one sample, and no negative burn-in")
-    ship_package(documents.sparkSession)
+    spark = documents.sparkSession
+    ship_package(spark)
     texts = documents.select(as_text(text_column).alias("text"))
     counted = _stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     vocabulary, tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    side = max(MIN_SIDE, math.ceil(math.sqrt(tokens / tokens_per_cell)), math.ceil(vocabulary / WORDS_PER_STRIPE))
+    side = math.ceil(max(MIN_SIDE, math.sqrt(tokens / tokens_per_cell), TOKENS_PER_WORD * vocabulary / tokens_per_cell))
     common = counted.where(F.col("n") > max(1, tokens / COMMON_ONE_IN)).select("word").toArrow()["word"].to_numpy()
-    common = documents.sparkSession.sparkContext.broadcast(np.sort(common))
+    common = spark.sparkContext.broadcast(np.sort(common))
 
     words = _stored(relay(send(counted, partial(_words_to_stripes, side, common)), _sort_stripe))
     words = words.union(words.withColumn("kind", F.lit(int(Kind.DISH_WORDS))))
-    counts = send(texts, partial(_pairs_to_cells, side, common)).union(to_cells(words, side))
+    route = PairRoute(spark, Kind.COUNTS, side)
+    counts = route.forwarded(send(texts, partial(_count_pairs, route, common))).union(to_cells(words, side))
     cells = _stored(relay(counts, partial(_count_cell, side, prior), tasks=side**2), partition_by="kind")
 
     def of_kinds(*kinds: Kind) -> DataFrame:
@@ -114,7 +120,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _words_to_stripes(side: int, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
     counts = ((word_keys(batch["word"].to_numpy(), common.value), batch["n"].to_numpy()) for batch in batches)
-    for words, uses in in_bulk(counts, ENTRIES_PER_MERGE):
+    for words, uses in in_bulk(counts, WORDS_PER_SEND):
         for stripe, rows in by_place(words % side):
             yield Packet.of(stripe, Kind.CONTEXT_WORDS, words[rows], uses[rows])
 
@@ -125,14 +131,12 @@ def _sort_stripe(stripe: int, mail: Iterator[Packet]) -> Iterator[Packet]:
     yield Packet.of(stripe, Kind.CONTEXT_WORDS, words[order], uses[order])
 
 
-def _pairs_to_cells(side: int, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
+def _count_pairs(route: PairRoute, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
     """Each block's pairs, counted before they are shuffled."""
     for _, block in blocks(batches, common.value):
-        for cell, positions in block.by_cell(side):
-            pairs = block.dishes[positions - 1].astype(np.int64) * len(block.words) + block.dishes[positions]
-            pairs, counts = np.unique(pairs, return_counts=True)
-            contexts, dishes = np.divmod(pairs, len(block.words))
-            yield Packet.of(cell, Kind.COUNTS, *block.spelled_out(contexts), *block.spelled_out(dishes), counts)
+        pairs, counts = np.unique(block.contexts.astype(np.int64) * len(block.words) + block.dishes, return_counts=True)
+        contexts, dishes = np.divmod(pairs, len(block.words))
+        yield from route.post(block.words[contexts], block.words[dishes], counts)
 
 
 def _count_cell(side: int, prior: Prior, place: int, mail: Iterator[Packet]) -> Iterator[Packet]:
@@ -142,8 +146,9 @@ def _count_cell(side: int, prior: Prior, place: int, mail: Iterator[Packet]) ->
     row, column = cell.read(Kind.CONTEXT_WORDS, 2)[0], cell.read(Kind.DISH_WORDS, 2)[0]
 
     def numbered(packet: Packet) -> tuple[np.ndarray, np.ndarray]:
-        contexts, context_codes, dishes, dish_codes, uses = packet.arrays()
-        return find(row, contexts)[context_codes] * (len(column) + 1) + find(column, dishes)[dish_codes], uses
+        contexts, context_codes, dishes, dish_codes, lengths, uses = packet.arrays()
+        numbers = find(row, contexts)[context_codes] * (len(column) + 1) + find(column, dishes)[dish_codes]
+        return numbers, np.repeat(uses, lengths)
 
     pairs, uses = sum_by_key(map(numbered, counts))
     once = uses == 1

@@ -15,11 +15,11 @@ from enum import IntEnum, auto
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tarnworks.llm.packets import by_place, in_bulk
+from tarnworks.llm.packets import Route, in_bulk
 from tarnworks.llm.texts import Words, bounded_slices
 
 END = b""
@@ -40,8 +40,8 @@ class Kind(IntEnum):
     DISH_TOTALS = auto()  # positions, each word's customers and then its tables in the parent restaurant
     SINGLE_PAIRS = auto()  # pair numbers
     REPEATED_PAIRS = auto()  # pair numbers, counts
-    COUNTS = auto()  # distinct contexts, codes into them, distinct dishes, codes into them, counts
-    TOKENS = auto()  # the same without counts, then digests and sizes of texts, and their numbers of tokens
+    COUNTS = auto()  # pairs on a PairRoute, with their counts
+    TOKENS = auto()  # pairs on a PairRoute, with the digests and sizes of their texts
     SCORES = auto()  # digests and sizes of texts, then sums over their tokens
 
 
@@ -67,15 +67,40 @@ class Block:
         dishes = [own[np.insert(part.codes, np.cumsum(part.per_text), -1)] for part, own in zip(parts, codes)]
         return cls(words, np.concatenate(dishes), np.concatenate([part.per_text for part in parts]) + 1)
 
-    def by_cell(self, side: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell with the positions of its tokens. The token before a position is its context."""
-        stripes = (self.words % side).astype(np.int32)[self.dishes]
-        return by_place(np.roll(stripes, 1) * side + stripes)
+    @property
+    def contexts(self) -> np.ndarray:
+        return np.roll(self.dishes, 1)
 
-    def spelled_out(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys behind some codes, and codes into those."""
-        used, inverse = np.unique(codes, return_inverse=True)
-        return self.words[used], inverse
+
+class PairRoute(Route):
+    """Takes the keys of contexts and dishes, and further columns, to a lane of their cell.
+
+    A cell has one of the ``lanes`` for each task that shares its work, and the first further column chooses among
+    them. A packet has the distinct contexts, codes into them, the same for dishes, and then the further columns as
+    runs of equal rows: the runs' lengths, and their values.
+    """
+
+    def __init__(self, spark: SparkSession, kind: Kind, side: int, lanes: np.ndarray | int = 1):
+        first_lanes = np.append(0, np.broadcast_to(lanes, side**2).cumsum())
+        super().__init__(kind, int(first_lanes[-1]))
+        self.side, self.first_lanes = side, spark.sparkContext.broadcast(first_lanes)
+
+    def cell_of(self, lane: int) -> int:
+        return int(np.searchsorted(self.first_lanes.value, lane, side="right")) - 1
+
+    def place_of(self, contexts: np.ndarray, dishes: np.ndarray, *further: np.ndarray) -> np.ndarray:
+        cells, first = contexts % self.side * self.side + dishes % self.side, self.first_lanes.value
+        return first[cells] + further[0] % np.diff(first)[cells]
+
+    def encode(self, contexts: np.ndarray, dishes: np.ndarray, *further: np.ndarray) -> list[np.ndarray]:
+        changes = np.logical_or.reduce([column[1:] != column[:-1] for column in further])
+        starts = np.append(0, np.flatnonzero(changes) + 1)
+        words = [*np.unique(contexts, return_inverse=True), *np.unique(dishes, return_inverse=True)]
+        return [*words, np.diff(starts, append=len(dishes)), *(column[starts] for column in further)]
+
+    def decode(self, *arrays: np.ndarray) -> list[np.ndarray]:
+        contexts, context_codes, dishes, dish_codes, lengths, *further = arrays
+        return [contexts[context_codes], dishes[dish_codes], *(np.repeat(column, lengths) for column in further)]
 
 
 def blocks(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Block]]:

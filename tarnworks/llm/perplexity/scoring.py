@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import literal_array
 from tarnworks.llm.columns import as_text
-from tarnworks.llm.packets import Packet, by_place, in_bulk, receive, relay, send, split_at
+from tarnworks.llm.packets import Packet, Route, in_bulk, receive, relay, send, split_at
 from tarnworks.llm.perplexity.fitting import LanguageModel, Summary
-from tarnworks.llm.perplexity.grid import END, Kind, blocks, find, to_cells, word_hashes, word_keys
+from tarnworks.llm.perplexity.grid import END, Kind, PairRoute, blocks, find, to_cells, word_hashes, word_keys
 from tarnworks.llm.perplexity.seating import Cell
 from tarnworks.session import ship_package
 
@@ -42,12 +42,13 @@ def score_texts(
     rows = documents.select(F.col(id_column).alias("id"), as_text(text_column).alias("text"))
     rows = rows.withColumns({"digest": F.xxhash64("id", "text"), "size": F.octet_length("text").cast("long")})
     tasks = (rows.agg(F.sum(F.col("size") + 1)).first()[0] or 0) / BYTES_PER_TOKEN / summary.tokens_per_cell
-    lanes = spark.sparkContext.broadcast(_first_lanes(model, tasks))
+    outward = PairRoute(spark, Kind.TOKENS, summary.side, _lanes(model, tasks))
+    back = _RouteByText(Kind.SCORES, max(summary.side, math.ceil(tasks)))
 
-    tokens = send(rows.drop("id"), partial(_tokens_to_lanes, summary.side, model.common, lanes))
+    tokens = outward.forwarded(send(rows.drop("id"), partial(_post_tokens, outward, model.common)))
     end = word_keys(word_hashes([END]), model.common.value)[0]
-    score_lane = partial(_score_lane, summary, end, lanes, max(summary.side, math.ceil(tasks)))
-    parts = relay(tokens.unionByName(_model_by_lane(model, lanes.value)), score_lane, tasks=int(lanes.value[-1]))
+    score_lane = partial(_score_lane, summary, end, outward, back)
+    parts = back.forwarded(relay(tokens.unionByName(_model_by_lane(model, outward)), score_lane, outward.places))
     columns = [f"{name} long" for name in KEYS] + [f"{name} double" for name in SUMS]
     sums = receive(parts, _total_bucket, ", ".join(columns))
 
@@ -58,39 +59,35 @@ def score_texts(
     return scored.select(F.col("id").alias(id_column), *counts, *logs, perplexity)
 
 
-def _first_lanes(model: LanguageModel, tasks: float) -> np.ndarray:
-    """The number of each cell's first lane, and then the number of lanes, which are about ``tasks`` tasks.
+class _RouteByText(Route):
+    def place_of(self, digests: np.ndarray, *_: np.ndarray) -> np.ndarray:
+        return digests % self.places
+
+
+def _lanes(model: LanguageModel, tasks: float) -> np.ndarray:
+    """For each cell, how many of about ``tasks`` tasks share its tokens.
 
     A cell needs several if it holds a very common pair, or if far more text is scored than was learned from.
     """
     learned = np.ones(model.summary.side**2)
     loads = model.pairs.where(F.size("sums") > 0).select("place", F.col("sums")[0].alias("tokens")).toArrow()
     learned[loads["place"].to_numpy()] += loads["tokens"].to_numpy()
-    return np.append(0, np.maximum(1, np.round(tasks * learned / learned.sum())).cumsum()).astype(np.int64)
+    return np.maximum(1, np.round(tasks * learned / learned.sum())).astype(np.int64)
 
 
-def _model_by_lane(model: LanguageModel, first_lanes: np.ndarray) -> DataFrame:
+def _model_by_lane(model: LanguageModel, route: PairRoute) -> DataFrame:
     """All that a cell needs to predict, addressed to each of its lanes."""
-    sweeps, first = model.summary.sampled_sweeps, literal_array(first_lanes)
+    sweeps, first = model.summary.sampled_sweeps, literal_array(route.first_lanes.value)
     stripes = reduce(DataFrame.union, [model.words, *model.totals[sweeps.start - 1 : sweeps.stop]])
     cell = F.col("place").cast("int")
     lane = F.explode(F.sequence(first[cell], first[cell + 1] - 1))
     return model.pairs.union(to_cells(stripes, model.summary.side)).withColumn("place", lane)
 
 
-def _tokens_to_lanes(
-    side: int, common: Broadcast, first_lanes: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Packet]:
+def _post_tokens(route: PairRoute, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
     for rows, block in blocks(batches, common.value):
-        digests, sizes = (rows[key].to_numpy() for key in KEYS)
-        owners = np.repeat(np.arange(len(rows), dtype=np.int32), block.per_text)
-        for cell, in_cell in block.by_cell(side):
-            first, stop = first_lanes.value[cell : cell + 2]
-            for lane, in_lane in by_place((digests % (stop - first))[owners[in_cell]]):
-                positions = in_cell[in_lane]
-                texts, per_text = np.unique(owners[positions], return_counts=True)
-                words = [*block.spelled_out(block.dishes[positions - 1]), *block.spelled_out(block.dishes[positions])]
-                yield Packet.of(first + lane, Kind.TOKENS, *words, digests[texts], sizes[texts], per_text)
+        owners = (np.repeat(rows[key].to_numpy(), block.per_text) for key in KEYS)
+        yield from route.post(block.words[block.contexts], block.words[block.dishes], *owners)
 
 
 class _Predictor:
@@ -124,7 +121,7 @@ class _Predictor:
 
     def sums(self, packet: Packet, end: int) -> list[np.ndarray]:
         """The ``KEYS`` and ``SUMS`` of each text with tokens in a packet. Each ``end`` counts one copy of a text."""
-        contexts, context_codes, dishes, dish_codes, digests, sizes, per_text = packet.arrays()
+        contexts, context_codes, dishes, dish_codes, per_text, digests, sizes = packet.arrays()
         context, dish = find(self._row, contexts)[context_codes], find(self._column, dishes)[dish_codes]
         pairs, pair_codes = np.unique(context * (len(self._column) + 1) + dish, return_inverse=True)
         from_parent = sum(new_table[context] * chances[dish] for new_table, chances in self._samples)
@@ -139,14 +136,12 @@ class _Predictor:
 
 
 def _score_lane(
-    summary: Summary, end: int, first_lanes: Broadcast, buckets: int, lane: int, mail: Iterator[Packet]
+    summary: Summary, end: int, outward: PairRoute, back: Route, lane: int, mail: Iterator[Packet]
 ) -> Iterator[Packet]:
     tables, tokens = split_at(mail, Kind.TOKENS)
-    cell = int(np.searchsorted(first_lanes.value, lane, side="right")) - 1
-    predictor = _Predictor(summary, Cell(cell, summary.side, summary.prior, tables))
+    predictor = _Predictor(summary, Cell(outward.cell_of(lane), summary.side, summary.prior, tables))
     for columns in in_bulk((predictor.sums(packet, end) for packet in tokens), SUMS_PER_MERGE):
-        for bucket, rows in by_place(columns[0] % buckets):
-            yield Packet.of(bucket, Kind.SCORES, *(column[rows] for column in columns))
+        yield from back.post(*columns)
 
 
 def _total_bucket(_: int, mail: Iterator[Packet]) -> list[pa.RecordBatch]:

@@ -120,12 +120,14 @@ def test_word_order_matters_and_odd_rows_have_their_scores(spark, model):
     assert score_texts(documents(spark, []), model).isEmpty()
 
 
-def test_scores_depend_neither_on_layout_nor_on_lanes(spark, model, chain_texts):
+def test_scores_depend_neither_on_layout_nor_on_lanes_and_hops(spark, model, chain_texts, monkeypatch):
+    alone = scratch_table(score_texts(documents(spark, chain_texts[:5]), model))
+    monkeypatch.setattr("tarnworks.llm.packets.MAX_PLACES_PER_HOP", 4)
     relaid = documents(spark, chain_texts[::-1], partitions=5)
     again = fit_language_model(relaid, burn_in=1, samples=2, tokens_per_cell=300)
     crowd = [*chain_texts[:5], *["w0 w1 " * 100] * 150]
     among_many = score_texts(documents(spark, crowd), again).where("doc_id < 5")
-    assert_same_rows(score_texts(documents(spark, chain_texts[:5]), model), among_many)
+    assert_same_rows(alone, among_many)
 
 
 def test_a_very_long_text_and_an_empty_corpus(spark):
