@@ -11,7 +11,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache, partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ class Tokenizer:
 
     def __init__(self, definition: str):
         self._definition = definition
+        # Building the tables once here refuses a bad file before any task starts.
         _Codec(definition)
 
     @classmethod
@@ -90,20 +91,21 @@ class _Codec:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        self._model = _checked_model(spec["model"])
-        self._suffix = self._model.get("end_of_word_suffix") or ""
+        model = _checked_model(spec["model"])
+        self._suffix = model.get("end_of_word_suffix") or ""
         self._normalizers = [_normalizer(step) for step in _steps(spec["normalizer"], "normalizers")]
         self._find_words = _word_finder(_steps(spec["pre_tokenizer"], "pretokenizers"))
         self._special_ids = _special_ids(spec["added_tokens"], bool(self._normalizers))
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._split_at_specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
+        self._encoder, self._packed_ids = _encoder(model, self._suffix)
         self._remembered = lru_cache(REMEMBERED_WORDS)(self._encode_word)
 
         # Without a decoder, the format joins the tokens as its vocabulary spells them, with spaces.
         decoder = (spec["decoder"] or {}).get("type")
         _require(decoder in (None, "ByteLevel"), f"the decoder {decoder}")
         spell = _token_bytes if decoder else str.encode
-        tokens = {number: spell(token) for token, number in self._model["vocab"].items()}
+        tokens = {number: spell(token) for token, number in model["vocab"].items()}
         tokens |= {number: token.encode() for token, number in self._special_ids.items()}
         self.offset_table = _OffsetTable(tokens, b"" if decoder else b" ")
 
@@ -120,23 +122,23 @@ class _Codec:
         return b"".join(packed)
 
     def _encode_word(self, word: str) -> bytes:
-        encoder, packed_id = self._encoding
-        return b"".join([packed_id[token] for token in encoder.encode(_symbols(word.encode(), bool(self._suffix)))])
-
-    @cached_property
-    def _encoding(self) -> tuple[BacktrackingEncoder, list[bytes]]:
-        """The encoder, and the packed id of each of its tokens."""
-
-        def symbols(token: str) -> str:
-            bare = token.removesuffix(self._suffix) or token
-            return _symbols(_token_bytes(bare), marks_end=bare != token)
-
-        ids = {symbols(token): number for token, number in self._model["vocab"].items()}
-        alphabet = [chr(symbol) for symbol in range(512 if self._suffix else 256)]
-        _require(all(symbol in ids for symbol in alphabet), "a vocabulary that lacks some bytes")
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in self._model["merges"])
-        encoder = BacktrackingEncoder(alphabet, ((symbols(left), symbols(right)) for left, right in pairs))
-        return encoder, [ids[token].to_bytes(ID_BYTES, "little") for token in encoder.tokens]
+        tokens = self._encoder.encode(_symbols(word.encode(), bool(self._suffix)))
+        return b"".join([self._packed_ids[token] for token in tokens])
+
+
+def _encoder(model: Mapping, suffix: str) -> tuple[BacktrackingEncoder, list[bytes]]:
+    """The encoder of a file's model, and the packed id of each of its tokens."""
+
+    def symbols(token: str) -> str:
+        bare = token.removesuffix(suffix) or token
+        return _symbols(_token_bytes(bare), marks_end=bare != token)
+
+    ids = {symbols(token): number for token, number in model["vocab"].items()}
+    alphabet = [chr(symbol) for symbol in range(512 if suffix else 256)]
+    _require(all(symbol in ids for symbol in alphabet), "a vocabulary that lacks some bytes")
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    encoder = BacktrackingEncoder(alphabet, ((symbols(left), symbols(right)) for left, right in pairs))
+    return encoder, [ids[token].to_bytes(ID_BYTES, "little") for token in encoder.tokens]
 
 
 @lru_cache(maxsize=1)

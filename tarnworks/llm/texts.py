@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tarnworks.llm.columns import as_text
 from tarnworks.session import ship_package
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # 2 ** 64 divided by the golden ratio, the usual odd multiplier for mixing bits.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
