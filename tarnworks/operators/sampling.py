@@ -18,7 +18,7 @@ from tarnworks.workspace import counted_scratch_table
 
 SPLIT_WEIGHTS = {"train": 0.8, "validation": 0.1, "test": 0.1}
 BUCKET_BITS = 16
-SURVEY_BUCKETS = 1024
+CENSUS_BUCKETS = 1024
 POOL_PER_DRAW, SMALLEST_POOL = 3, 4096
 COPIES_PER_TASK = 100_000
 
@@ -32,7 +32,7 @@ def sample_rows(rows: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """
     if n < 0:
         raise ValueError("The sample size can't be negative")
-    bucket = hash_bucket([row_hash(rows.columns, seed)], SURVEY_BUCKETS)
+    bucket = hash_bucket([row_hash(rows.columns, seed)], CENSUS_BUCKETS)
     sizes = dict(rows.groupBy(bucket).count().collect())
     total = sum(sizes.values())
     if n >= total:
@@ -53,7 +53,7 @@ def sample_rows(rows: DataFrame, n: int, seed: int = 42) -> DataFrame:
 
 def _swollen_buckets(sizes: Mapping[int, int]) -> list[int]:
     """The buckets that are far larger than chance would make them."""
-    every_size = [sizes.get(number, 0) for number in range(SURVEY_BUCKETS)]
+    every_size = [sizes.get(number, 0) for number in range(CENSUS_BUCKETS)]
     usual = median(every_size)
     deviation = max(1.5 * median(abs(size - usual) for size in every_size), math.sqrt(usual), 2)
     return [number for number, size in sizes.items() if size > usual + 5 * deviation]
