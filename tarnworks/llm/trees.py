@@ -77,7 +77,10 @@ def fit_trees(samples: DataFrame, learner: GBTClassifier | RandomForestClassifie
 
 
 def _read_tree(lines: Iterator[str], weight: float, nodes: list[dict]) -> int:
-    """Append the next subtree of a printed tree to ``nodes``, and return the place of its root."""
+    """Append the next subtree of a printed tree to ``nodes``, and return the place of its root.
+
+    A split is printed as its ``If`` line, its low subtree, an ``Else`` line and its high subtree.
+    """
     line = next(lines)
     if leaf := LEAF_LINE.search(line):
         nodes.append({"value": weight * float(leaf[1])})
