@@ -12,7 +12,15 @@ from tarnworks.concurrency import side_by_side
 from tarnworks.sources.namespace import Namespace
 
 # RFC 4180: a header, line breaks allowed inside quotes, and quotes doubled. Times without an offset are UTC.
-CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"', "timeZone": "UTC", "mode": "FAILFAST"}
+CSV_DIALECT = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    # Left unset, this is the NUL character, which the parser would then drop from texts.
+    "charToEscapeQuoteEscaping": '"',
+    "timeZone": "UTC",
+    "mode": "FAILFAST",
+}
 
 
 def normalize_name(name: str) -> str:
@@ -32,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, text_columns: Collection[str] = ())
     Whole numbers become bigint, so a table's type doesn't change when its ids grow. ``text_columns`` stay text
     even where every value looks like a number. An empty field is null, except that empty text is the empty
     string. A malformed row fails the read. Files with line breaks inside quotes can't be split, so a large
-    dataset should come as many files. Spark's parser drops a NUL character next to a quote or a line break.
+    dataset should come as many files.
     """
     # Spark renames repeated headers on its own, so the header is checked as a plain row.
     header = spark.read.options(**{**CSV_DIALECT, "header": False}).csv(path).first()

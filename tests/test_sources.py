@@ -78,6 +78,12 @@ def test_csv_keeps_awkward_text_and_infers_the_rest(spark, tmp_path):
     ]
 
 
+def test_csv_keeps_nul_characters_beside_quotes_and_line_breaks(spark, tmp_path):
+    # Corrupted texts, made up for the test.
+    (tmp_path / "a.csv").write_bytes(b'id,body\n1,"\0""\0"\n2,"\0\n\0"\n')
+    assert rows_of(read_csv(spark, str(tmp_path))) == [(1, '\0"\0'), (2, "\0\n\0")]
+
+
 @pytest.mark.parametrize("header", ["Post Id,post_id", "ID,id"])
 def test_csv_rejects_colliding_names(spark, tmp_path, header):
     (tmp_path / "a.csv").write_text(f"{header}\n1,2\n")
