@@ -3,52 +3,52 @@
 from __future__ import annotations
 
 import math
-import random
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
+from random import Random
 from statistics import median
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tarnworks.functions.numbers import hash_bucket, quotient, row_hash, uniform_draw
+from tarnworks.functions.numbers import literal_array, quotient, row_hash, uniform_draw
 from tarnworks.workspace import counted_scratch_table
 
 SPLIT_WEIGHTS = {"train": 0.8, "validation": 0.1, "test": 0.1}
-BUCKET_BITS = 16
+ORDER_BUCKETS = 1 << 16
 CENSUS_BUCKETS = 1024
-POOL_PER_DRAW, SMALLEST_POOL = 3, 4096
+STRETCH_PER_DRAW, SHORTEST_STRETCH = 3, 4096
 COPIES_PER_TASK = 100_000
 
 
 def sample_rows(rows: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, row count)`` rows, without replacement. Every row, and every copy of one, is as likely.
 
-    A filter on a seeded hash first leaves a pool of a few times ``n`` rows, so the shuffle follows ``n`` and not
-    the table. Equal rows pass or fail that filter together, which is fair only while they are few beside the pool.
-    So a first scan counts rows per hash bucket, and buckets that many copies have swollen get their own exact share.
+    A seeded hash puts the rows in a ring. The sample is spread evenly over a stretch of a few times ``n`` places that
+    starts at a random one, so the shuffle follows ``n`` and not the table. Equal rows are neighbors, and very many
+    could fill that stretch. So a first scan counts rows per hash bucket, and swollen buckets get their own share.
     """
     if n < 0:
         raise ValueError("The sample size can't be negative")
-    bucket = hash_bucket([row_hash(rows.columns, seed)], CENSUS_BUCKETS)
+    draw = uniform_draw(rows.columns, seed)
+    bucket = (draw * CENSUS_BUCKETS).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
     total = sum(sizes.values())
     if n >= total:
         return rows
-    swollen = _swollen_buckets(sizes)
-    others = total - sum(sizes[number] for number in swollen)
-    from_others = (n * others + random.Random(f"share {seed}").randrange(total)) // total
+    rng, swollen = Random(seed), _swollen_buckets(sizes)
+    ring = [0 if number in swollen else sizes.get(number, 0) for number in range(CENSUS_BUCKETS)]
+    from_ring = (n * sum(ring) + rng.randrange(total)) // total
 
-    pool_size, wanted = -1, POOL_PER_DRAW * from_others + SMALLEST_POOL
-    while pool_size < from_others:
-        in_pool = ~bucket.isin(swollen) & (uniform_draw(rows.columns, ~seed) * others < wanted)
-        (pool, pool_size), wanted = counted_scratch_table(rows.where(in_pool)), wanted * 4
-    drawn = _systematic_sample(pool, from_others, seed)
-    if from_others == n:
-        return drawn
-    return drawn.union(_systematic_sample(rows.where(bucket.isin(swollen)), n - from_others, seed))
+    parts = [rows.limit(0)]
+    if from_ring:
+        parts.append(_sample_ring(rows.where(~bucket.isin(swollen)), draw, ring, from_ring, rng))
+    if from_ring < n:
+        crowds = rows.where(bucket.isin(swollen))
+        parts.append(_systematic_sample(crowds, draw, range(total - sum(ring)), n - from_ring, rng))
+    return reduce(DataFrame.union, parts)
 
 
 def _swollen_buckets(sizes: Mapping[int, int]) -> list[int]:
@@ -59,36 +59,62 @@ def _swollen_buckets(sizes: Mapping[int, int]) -> list[int]:
     return [number for number, size in sizes.items() if size > usual + 5 * deviation]
 
 
-def _systematic_sample(rows: DataFrame, n: int, seed: int) -> DataFrame:
-    """Line the rows up by a seeded hash, and take ``n`` evenly spaced places from a random start.
+def _sample_ring(rows: DataFrame, draw: Column, sizes: Sequence[int], n: int, rng: Random) -> DataFrame:
+    """``n`` rows from a random stretch of the ring in which ``draw`` puts them, given the ``sizes`` of its buckets.
 
-    Counts per hash bucket tell where each bucket begins. Only those with a taken place are sorted, with equal rows
-    merged beforehand.
+    The sizes tell about where each row lies. One scan keeps a pool of the rows near the stretch, and counts those
+    before them, which fixes their exact places.
     """
-    hashed = rows.withColumn("_hash", row_hash(rows.columns, seed))
-    hashed = hashed.withColumn("_bucket", F.shiftrightunsigned("_hash", 64 - BUCKET_BITS))
-    start = F.pmod(F.lit(random.Random(seed).getrandbits(62)), F.col("_total"))
+    total, length = sum(sizes), STRETCH_PER_DRAW * n + SHORTEST_STRETCH
+    # No estimate is off by more than its bucket's size, so this margin always suffices.
+    widest_margin = max(sizes) + 1
+    if length + 2 * widest_margin >= total:
+        return _systematic_sample(rows, draw, range(total), n, rng)
+
+    bucket = (draw * len(sizes)).cast("int")
+    begin, size = literal_array(accumulate(sizes, initial=0))[bucket], literal_array(sizes)[bucket]
+    estimate = begin + F.floor((draw * len(sizes) - bucket) * size)
+    start, margin = rng.randrange(total), math.isqrt(widest_margin)
+    while True:
+        margin = min(4 * margin, widest_margin)
+        edge, passed = (start - margin) % total, Observation()
+        way_through = F.pmod(estimate - edge, F.lit(total)) / (length + 2 * margin)
+        counted = rows.observe(passed, F.count_if(estimate < edge).alias("rows"))
+        pool, pool_size = counted_scratch_table(counted.where(way_through < 1))
+        skipped = (start - passed.get["rows"]) % total
+        if skipped + length <= pool_size:
+            return _systematic_sample(pool, way_through, range(skipped, skipped + length), n, rng)
+
+
+def _systematic_sample(rows: DataFrame, order: Column, places: range, n: int, rng: Random) -> DataFrame:
+    """Line the rows up by ``order``, from 0 to 1, and take ``n`` evenly spaced ``places`` from a random start.
+
+    Counts per bucket of the order tell where each bucket begins. Only those with a taken place are sorted, with
+    equal rows merged beforehand.
+    """
+    lined_up = rows.withColumns({"_order": order, "_bucket": (order * ORDER_BUCKETS).cast("int")})
+    start = rng.randrange(len(places))
+
+    def taken_before(place: Column) -> Column:
+        passed = F.greatest(F.least(place, F.lit(places.stop)) - places.start, F.lit(0))
+        return quotient(passed * F.lit(n).cast("decimal(18, 0)") + start, len(places))
 
     def places_taken(end: Column, size: Column) -> Column:
-        """How many taken places lie among the ``size`` places before ``end``."""
-        wanted = F.least(F.lit(n), F.col("_total")).cast("decimal(18, 0)")
-        before, through = (quotient(place * wanted + start, F.col("_total")) for place in (end - size, end))
-        return through - before
+        return taken_before(end) - taken_before(end - size)
 
-    # There are at most 2 ** BUCKET_BITS buckets, which bounds both these windows and the broadcast.
+    # There are at most ORDER_BUCKETS buckets, which bounds both this window and the broadcast.
     chosen_buckets = (
-        hashed.groupBy("_bucket")
+        lined_up.groupBy("_bucket")
         .agg(F.count("*").alias("_size"))
         .withColumn("_end", F.sum("_size").over(Window.orderBy("_bucket")))
-        .withColumn("_total", F.sum("_size").over(Window.partitionBy()))
         .where(places_taken(F.col("_end"), F.col("_size")) > 0)
-        .select("_bucket", (F.col("_end") - F.col("_size")).alias("_begin"), "_total")
+        .select("_bucket", (F.col("_end") - F.col("_size")).alias("_begin"))
     )
-    in_bucket = Window.partitionBy("_bucket").orderBy("_hash", *rows.columns)
+    in_bucket = Window.partitionBy("_bucket").orderBy("_order", *rows.columns)
     end = F.col("_begin") + F.sum("_copies").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        hashed.join(F.broadcast(chosen_buckets), "_bucket")
-        .groupBy("_bucket", "_begin", "_total", "_hash", *rows.columns)
+        lined_up.join(F.broadcast(chosen_buckets), "_bucket")
+        .groupBy("_bucket", "_begin", "_order", *rows.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_taken", places_taken(end, F.col("_copies")).cast("int"))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), "_taken")))

@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -89,6 +90,19 @@ def test_every_copy_of_a_row_is_equally_likely(spark):
     assert 4 <= drawn["b"] <= 16
 
 
+def test_stretches_that_go_round_the_ring_take_every_copy_once(spark, monkeypatch):
+    monkeypatch.setattr("tarnworks.operators.sampling.CENSUS_BUCKETS", 8)
+    monkeypatch.setattr("tarnworks.operators.sampling.STRETCH_PER_DRAW", 1)
+    monkeypatch.setattr("tarnworks.operators.sampling.SHORTEST_STRETCH", 0)
+    rows = [(number,) for number in range(2000)] + [(-number,) for number in range(1, 21)] * 200
+    drawn = Counter()
+    for start in range(700, len(rows), 1500):
+        fixed = SimpleNamespace(randrange=lambda stop, start=start: start % stop)
+        monkeypatch.setattr("tarnworks.operators.sampling.Random", lambda seed, fixed=fixed: fixed)
+        drawn.update(rows_of(sample_rows(table(spark, rows, "a int"), 1500)))
+    assert drawn == Counter(rows)
+
+
 def test_a_sample_sorts_only_a_small_pool_of_a_large_table(spark):
     drawn = sample_rows(spark.range(2_000_000), 500)
     assert spark.read.parquet(*drawn.inputFiles()).count() < 7000
