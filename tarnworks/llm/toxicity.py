@@ -25,6 +25,9 @@ CLEAN, TOXIC = CLASSES = (0, 1)
 NGRAM_ORDERS = (3, 4, 5, 6)
 BUCKETS = 1 << 20
 DIMENSIONS = 8
+# Every mean also takes in this many zero vectors, about twenty words' worth. Without them, one innocent n-gram that
+# shares its bucket with an insult's would decide a very short text.
+NEUTRAL_NGRAMS = 300
 
 TEXTS_PER_STEP = 32
 EMBEDDING_RATE = 30.0
@@ -91,7 +94,7 @@ class _Bags:
         spellings = pc.utf8_trim(pc.utf8_lower(self.words.vocabulary), string.punctuation)
         self.word_of_ngram, hashes = character_ngrams(spellings, NGRAM_ORDERS)
         self.buckets = (hashes % BUCKETS).astype(np.int64)
-        self.sizes = np.maximum(self._sum_by_text(None), 1)
+        self.sizes = self._sum_by_text(None) + NEUTRAL_NGRAMS
 
     def means(self, bucket_values: np.ndarray) -> np.ndarray:
         """Given a row per bucket, each text's mean row over its n-grams."""

@@ -41,6 +41,11 @@ def test_unseen_misspellings_share_the_vectors_of_their_word(spark, model):
     assert found[0] < 0.3 and min(found[1:]) > 0.7
 
 
+def test_a_very_short_text_is_not_condemned_by_a_chance_resemblance(spark, model):
+    found = scores(spark, model, ["ahead", "snack", "group", "grumblewort"])
+    assert max(found[1:3]) < 0.7 < found[3] and found[0] < found[3]
+
+
 def test_the_whole_text_counts(spark, model):
     clean = prose(random.Random(3), 500_000)
     found = scores(spark, model, [clean, clean + " grumblewort" * 30_000])
