@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,11 +14,15 @@ from tarnworks.llm.columns import flags, let
 
 # The keywords that are checked, and those that only annotate. Any other is refused rather than passed over.
 CHECKED_KEYWORDS = {
-    *("type", "enum", "const", "anyOf", "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum"),
-    *("minLength", "maxLength", "pattern", "items", "minItems", "maxItems"),
-    *("properties", "required", "additionalProperties"),
+    *("type", "enum", "const", "allOf", "anyOf", "oneOf", "not", "$ref"),
+    *("minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "multipleOf", "minLength", "maxLength", "pattern"),
+    *("items", "prefixItems", "minItems", "maxItems", "uniqueItems"),
+    *("properties", "required", "additionalProperties", "minProperties", "maxProperties"),
+}
+ANNOTATIONS = {
+    *("$schema", "$comment", "$defs", "definitions", "title", "description", "default", "format"),
+    *("deprecated", "readOnly", "writeOnly", "discriminator"),
 }
-ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "format", "deprecated"}
 
 # How Spark's name for a variant's type begins, by JSON type. All other names are those of numbers.
 VARIANT_TYPES = {"object": "OBJECT", "array": "ARRAY", "string": "STRING", "boolean": "BOOLEAN", "null": "VOID"}
@@ -45,7 +51,39 @@ def canonical_json(value: Column) -> Column:
 
 
 def violations(value: Column, schema: Mapping | bool, place: str = "$") -> Column:
-    """What a variant breaks of ``schema``, as an array of texts like ``$.days:maximum``. Empty for SQL null."""
+    """What a variant breaks of ``schema``, as an array of texts like ``$.days:maximum``. Empty for SQL null.
+
+    A ``$ref`` must point into the same schema, and not back at a part that contains it.
+    """
+    return _violations(value, schema, _Scope(place, schema))
+
+
+@dataclass(frozen=True)
+class _Scope:
+    """A ``place`` in the value, the ``root`` of the schema, and the references that were ``followed`` to get here."""
+
+    place: str
+    root: Mapping | bool
+    followed: tuple[str, ...] = ()
+
+    def at(self, step: str) -> _Scope:
+        return replace(self, place=self.place + step)
+
+    def follow(self, pointer: str) -> tuple[Mapping | bool, _Scope]:
+        """The part of the schema that a pointer like ``#/$defs/Address`` names, and its scope."""
+        if pointer in self.followed:
+            raise ValueError(f"The schema at {self.place} contains itself through {pointer}")
+        part = {"#": self.root}
+        try:
+            for step in unquote(pointer).split("/"):
+                part = part[int(step) if isinstance(part, list) else step.replace("~1", "/").replace("~0", "~")]
+        except (LookupError, TypeError, ValueError):
+            raise ValueError(f"The schema at {self.place} has no part {pointer}") from None
+        return part, replace(self, followed=(*self.followed, pointer))
+
+
+def _violations(value: Column, schema: Mapping | bool, scope: _Scope) -> Column:
+    place = scope.place
     if isinstance(schema, bool):
         return flags({f"{place}:not_allowed": value.isNotNull() & F.lit(not schema)})
     if unknown := set(schema) - CHECKED_KEYWORDS - ANNOTATIONS:
@@ -53,8 +91,8 @@ def violations(value: Column, schema: Mapping | bool, place: str = "$") -> Colum
 
     def check(bound: Column, kind: Column) -> Column:
         typed = _Typed(bound, kind)
-        own = flags({f"{place}:{keyword}": ~holds for keyword, holds in _conditions(typed, schema, place)})
-        parts = F.array_compact(F.array(own.cast("array<string>"), *_nested_violations(typed, schema, place)))
+        own = flags({f"{place}:{keyword}": ~holds for keyword, holds in _conditions(typed, schema, scope)})
+        parts = F.array_compact(F.array(own.cast("array<string>"), *_nested_violations(typed, schema, scope)))
         return F.when(bound.isNotNull(), F.array_distinct(F.flatten(parts))).otherwise(F.array())
 
     return let(value, lambda bound: let(_json_type(bound), lambda kind: check(bound, kind)))
@@ -72,7 +110,7 @@ class _Typed:
         self.items, self.fields = as_sql("array", "array<variant>"), as_sql("object", "map<string, variant>")
 
 
-def _conditions(typed: _Typed, schema: Mapping, place: str) -> Iterator[tuple[str, Column]]:
+def _conditions(typed: _Typed, schema: Mapping, scope: _Scope) -> Iterator[tuple[str, Column]]:
     """Each keyword about the value itself and whether it holds; null where it doesn't apply to the value's type."""
 
     def has_type(names: str | list[str]) -> Column:
@@ -82,39 +120,67 @@ def _conditions(typed: _Typed, schema: Mapping, place: str) -> Iterator[tuple[st
     def is_among(choices: list) -> Column:
         return canonical_json(typed.value).isin(*(canonical_json(F.parse_json(F.lit(json.dumps(x)))) for x in choices))
 
-    def fits_any(options: list) -> Column:
-        return F.array_contains(F.array(*(F.size(violations(typed.value, option, place)) for option in options)), 0)
+    def fitting(options: list) -> Column:
+        fits = (F.size(_violations(typed.value, option, scope)) == 0 for option in options)
+        return sum((fit.cast("int") for fit in fits), F.lit(0))
+
+    def is_multiple(step: float) -> Column:
+        # Decimal fractions such as 0.1 have no exact double, so the quotient may be off in its last digits.
+        return let(typed.number / step, lambda times: F.abs(times - F.rint(times)) <= F.abs(times) * 1e-15)
+
+    def all_differ(wanted: bool) -> Column:
+        distinct = F.array_distinct(F.transform(typed.items, lambda item: canonical_json(item)))
+        return F.lit(not wanted) | (F.array_size(distinct) == F.array_size(typed.items))
 
     checks = {
         "type": has_type,
         "enum": is_among,
         "const": lambda choice: is_among([choice]),
-        "anyOf": fits_any,
+        "anyOf": lambda options: fitting(options) > 0,
+        "oneOf": lambda options: fitting(options) == 1,
+        "not": lambda option: fitting([option]) == 0,
         "minimum": lambda bound: typed.number >= bound,
         "maximum": lambda bound: typed.number <= bound,
         "exclusiveMinimum": lambda bound: typed.number > bound,
         "exclusiveMaximum": lambda bound: typed.number < bound,
+        "multipleOf": is_multiple,
         "minLength": lambda bound: F.length(typed.text) >= bound,
         "maxLength": lambda bound: F.length(typed.text) <= bound,
         "pattern": typed.text.rlike,
         "minItems": lambda bound: F.array_size(typed.items) >= bound,
         "maxItems": lambda bound: F.array_size(typed.items) <= bound,
+        "uniqueItems": all_differ,
+        "minProperties": lambda bound: F.array_size(F.map_keys(typed.fields)) >= bound,
+        "maxProperties": lambda bound: F.array_size(F.map_keys(typed.fields)) <= bound,
     }
     return ((keyword, holds(schema[keyword])) for keyword, holds in checks.items() if keyword in schema)
 
 
-def _nested_violations(typed: _Typed, schema: Mapping, place: str) -> Iterator[Column]:
-    """Arrays of what an object's fields or an array's items break; null where the value is neither."""
+def _nested_violations(typed: _Typed, schema: Mapping, scope: _Scope) -> Iterator[Column]:
+    """Arrays of what the value, its fields or its items break of inner schemas; null where it has no such part."""
+
+    def in_each(values: Column, keyword: str, step: str) -> Column:
+        return F.flatten(F.transform(values, lambda value: _violations(value, schema[keyword], scope.at(step))))
+
+    if "$ref" in schema:
+        yield _violations(typed.value, *scope.follow(schema["$ref"]))
+    for part in schema.get("allOf", ()):
+        yield _violations(typed.value, part, scope)
+
     fields, properties = typed.fields, schema.get("properties", {})
     if required := schema.get("required"):
-        yield flags({f"{place}.{name}:required": ~F.map_contains_key(fields, name) for name in required})
+        yield flags({f"{scope.place}.{name}:required": ~F.map_contains_key(fields, name) for name in required})
     for name, part in properties.items():
-        yield violations(F.try_element_at(fields, F.lit(name)), part, f"{place}.{name}")
+        yield _violations(F.try_element_at(fields, F.lit(name)), part, scope.at(f".{name}"))
     if "additionalProperties" in schema:
         others = F.map_values(F.map_filter(fields, lambda name, _: ~name.isin(*properties)))
-        yield F.flatten(F.transform(others, lambda x: violations(x, schema["additionalProperties"], f"{place}.*")))
+        yield in_each(others, "additionalProperties", ".*")
+
+    leading = schema.get("prefixItems", ())
+    for number, part in enumerate(leading):
+        yield _violations(F.get(typed.items, number), part, scope.at(f"[{number}]"))
     if "items" in schema:
-        yield F.flatten(F.transform(typed.items, lambda item: violations(item, schema["items"], f"{place}[]")))
+        yield in_each(F.filter(typed.items, lambda _, number: number >= len(leading)), "items", "[]")
 
 
 def _json_type(value: Column) -> Column:

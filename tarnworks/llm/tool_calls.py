@@ -102,21 +102,24 @@ def _in_dependency_order(tool_calls: Column) -> Column:
         return call.withField("needs", F.regexp_extract_all(as_text(call["arguments"]), F.lit(REFERENCE), 1))
 
     def place_ready_calls(state: Column, _: Column) -> Column:
-        placed, pending = state[0], state[1]
+        placed, pending, last_placed = state[0], state[1], state[2]
 
-        def waits(call: Column) -> Column:
-            return F.arrays_overlap(call["needs"], F.array_compact(pending["call_id"]))
+        def advanced(pending_ids: Column) -> Column:
+            ready = F.filter(pending, lambda call: ~F.arrays_overlap(call["needs"], pending_ids))
+            waiting = F.filter(pending, lambda call: F.arrays_overlap(call["needs"], pending_ids))
+            return let(ready, lambda calls: F.array(F.concat(placed, calls), waiting, calls))
 
-        return F.array(F.concat(placed, F.filter(pending, lambda call: ~waits(call))), F.filter(pending, waits))
+        # Once a step has placed nothing, no later one can.
+        return F.when(F.size(last_placed) > 0, let(F.array_compact(pending["call_id"]), advanced)).otherwise(state)
 
     def numbered(state: Column) -> Column:
         def with_slot(call: Column, slot: Column) -> Column:
             return call.withField("slot", slot).withField("cyclic", slot >= F.size(state[0]))
 
-        return F.transform(F.flatten(state), with_slot)
+        return F.transform(F.concat(state[0], state[1]), with_slot)
 
     def ordered(calls: Column) -> Column:
-        return F.aggregate(calls, F.array(F.slice(calls, 1, 0), calls), place_ready_calls, numbered)
+        return F.aggregate(calls, F.array(F.slice(calls, 1, 0), calls, calls), place_ready_calls, numbered)
 
     return let(F.transform(tool_calls, with_needs).cast(CALLS_WITH_NEEDS), ordered)
 

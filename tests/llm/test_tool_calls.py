@@ -90,6 +90,13 @@ def test_random_dependencies_are_sorted_topologically(spark):
         assert [message["tool_calls"][0]["id"] for message in json.loads(chat.messages)] == expected
 
 
+def test_thousands_of_calls_in_one_cycle_are_given_up_on_at_once(spark):
+    ring = {f"c{number}": json.dumps(f"${{c{(number + 1) % 3000}}}") for number in range(3000)}
+    chat = formatted(spark, [calls(1, 0, **ring, free="1")]).first()
+    assert chat.problems == ["cyclic_reference", "unanswered_call"]
+    assert [message["tool_calls"][0]["id"] for message in json.loads(chat.messages)] == ["free", *ring]
+
+
 def test_problems_are_named_and_no_message_is_lost(spark):
     nameless = calls(0, 0) | {"tool_calls": [None, {}]}
     cases = [
@@ -132,8 +139,41 @@ def test_arguments_are_checked_against_their_schema(spark):
     found = values_of(spark, violations(parse_json(F.col("value")), FORECAST), [*cases, "[]", "null", None])
     expected = [[f"$.{problem}" for problem in problems] for problems in cases.values()]
     assert found == [*expected, ["$:type"], ["$:type"], []]
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(F.col("value"), {"oneOf": []})
+
+
+def test_schemas_may_be_composed_of_shared_parts(spark):
+    schema = {
+        "$defs": {"a/b": {"type": "array", "prefixItems": [{"type": "string"}], "items": {"multipleOf": 0.1}}},
+        "properties": {
+            "route": {"allOf": [{"$ref": "#/$defs/a~1b"}, {"uniqueItems": True}]},
+            "seats": {"oneOf": [{"minimum": 4}, {"multipleOf": 2}], "not": {"const": 13}},
+        },
+        "minProperties": 1,
+        "maxProperties": 2,
+    }
+    cases = {
+        '{"route": ["north", 0.3, 59.9], "seats": 2}': [],
+        '{"route": [1, 0.25]}': ["$.route[0]:type", "$.route[]:multipleOf"],
+        '{"route": ["north", 1, 1.0]}': ["$.route:uniqueItems"],
+        '{"route": {}, "seats": 6, "more": 0}': ["$:maxProperties", "$.route:type", "$.seats:oneOf"],
+        '{"seats": 13}': ["$.seats:not"],
+        "{}": ["$:minProperties"],
+        "7": [],
+    }
+    assert values_of(spark, violations(parse_json(F.col("value")), schema), list(cases)) == list(cases.values())
+
+
+@pytest.mark.parametrize(
+    ("schema", "complaint"),
+    [
+        ({"contains": {}}, "can't be checked: contains"),
+        ({"items": {"$ref": "#"}}, "contains itself"),
+        ({"$ref": "other.json#/name"}, "has no part"),
+    ],
+)
+def test_schemas_that_cannot_be_checked_are_refused(spark, schema, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        violations(F.col("value"), schema)
 
 
 def test_only_one_whole_json_value_is_parsed(spark):
