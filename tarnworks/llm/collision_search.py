@@ -12,10 +12,12 @@ the number of equal vectors. Nothing is fitted, and every row is indexed.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -32,14 +34,15 @@ FIRST_RADIUS = 0.2
 class SearchPlan:
     """How to search. A true neighbor is found with a chance of at least ``recall``.
 
-    The radius grows by the factor ``growth``. A task holds about ``shard_rows`` rows and ``block_queries`` queries.
+    The radius grows by the factor ``growth``. A task holds one tile of about ``shard_rows`` rows and ``block_queries``
+    queries. Square tiles need the fewest copies of both.
     """
 
     recall: float = 0.95
     projections: int = 64
     growth: float = 1.5
     shard_rows: int = 16_384
-    block_queries: int = 4_096
+    block_queries: int = 16_384
     seed: int = 0
 
     def __post_init__(self):
@@ -79,9 +82,11 @@ def nearest_by_collisions(
 
     def tiled(table: DataFrame, own: str, other: str) -> GroupedData:
         vectors = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-        placed = _usable(vectors).withColumns({own: hash_bucket(["id"], counts[own]), "length": F.size("vector")})
+        placed = _usable(vectors).withColumn(own, hash_bucket(["id"], counts[own]))
         everywhere = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
-        return placed.withColumn(other, everywhere).groupBy("shard", "block", "length")
+        tile = F.col("block") * counts["shard"] + F.col("shard")
+        numbered = placed.withColumn(other, everywhere).select(tile.alias("tile"), "id", "vector")
+        return numbered.repartitionById(counts["shard"] * counts["block"], "tile").groupBy("tile")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_tile(block, shard, k, plan, skip_own_id)
@@ -90,8 +95,6 @@ def nearest_by_collisions(
         tiled(queries, "block", "shard")
         .cogroup(tiled(rows, "shard", "block"))
         .applyInArrow(search, "query_id long, id long, score double")
-        .groupBy("query_id", "id")
-        .agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id")))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", F.col("id").alias(id_column), "score")
@@ -152,15 +155,28 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _search_tile(queries: pa.Table, rows: pa.Table, k: int, plan: SearchPlan, skip_own_id: bool) -> pa.Table:
+    """Each query id's best finds. All rows of a query id and of a row id meet in one tile, so no pair comes twice."""
+    best, shards = {}, dict(_by_length(rows))
+    for length, (query_ids, vectors) in _by_length(queries):
+        if length not in shards:
+            continue
+        index = CollisionIndex(*shards[length], plan)
+        for query_id, query in zip(query_ids.tolist(), vectors):
+            finds = index.search(query, k, query_id if skip_own_id else None)
+            best[query_id] = _best(*map(np.concatenate, zip(best[query_id], finds)), k) if query_id in best else finds
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(queries) and len(rows):
-        index = CollisionIndex(rows["id"].to_numpy(), to_matrix(rows["vector"]), plan)
-        for query_id, query in zip(queries["id"].to_numpy(), to_matrix(queries["vector"])):
-            ids, scores = index.search(query, k, query_id if skip_own_id else None)
-            found.append((np.full(len(ids), query_id), ids, scores))
+    found += [(np.full(len(ids), query_id), ids, scores) for query_id, (ids, scores) in best.items()]
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "id", "score"])
 
 
+def _by_length(vectors: pa.Table) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+    """Each length that a ``vector`` has, with the ids and the matrix of those vectors."""
+    lengths = pc.list_value_length(vectors["vector"]).to_numpy()
+    for length in np.unique(lengths).tolist():
+        alike = vectors.filter(lengths == length)
+        yield length, (alike["id"].to_numpy(), to_matrix(alike["vector"]))
+
+
 def _directions(count: int, dimensions: int, seed: int) -> np.ndarray:
     """Random directions, scaled so that a distance projects to itself on average.
 

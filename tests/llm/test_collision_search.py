@@ -9,7 +9,7 @@ from tarnworks.llm.collision_search import CollisionIndex, SearchPlan, nearest_b
 from tarnworks.llm.jobs import embedding_neighbors
 from tarnworks.sources.inputs import scan
 from tests.llm.support import with_clashes
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, final_plan, rows_of, table
 
 
 def embeddings(spark, rows):
@@ -63,6 +63,14 @@ def test_odd_vectors_take_no_part(spark):
     assert nearest_by_collisions(embeddings(spark, []), rows, 5).isEmpty()
 
 
+def test_a_pair_of_repeated_ids_counts_once_without_another_shuffle(spark):
+    queries = embeddings(spark, [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (0, [0.0, 0.0, 1.0])])
+    rows = embeddings(spark, [(1, [3.0, 4.0]), (2, [-1.0, 0.0]), (2, [0.0, 4.0, 3.0])])
+    found = nearest_by_collisions(queries, rows, 5, SearchPlan(shard_rows=2, block_queries=2))
+    assert_same_rows(found, [(0, 1, 1, 0.8), (0, 2, 2, 0.6)])
+    assert "Aggregate" not in final_plan(found)
+
+
 def test_the_job_reaches_its_recall(spark, large_source):
     rows = sorted(rows_of(scan(spark, large_source, "embeddings", ["vec_id", "embedding"])))
     found = embedding_neighbors(spark, large_source)
