@@ -13,12 +13,14 @@ from tarnworks.concurrency import spread
 from tarnworks.models import PASSAGE, EmbeddingModel, model_name
 from tarnworks.operators.inference import CallPolicy, embed
 from tarnworks.operators.joins import keyed_join, sized_for_join
-from tarnworks.operators.neighbors import divide_into_cells, search_cells
+from tarnworks.operators.neighbors import divide_into_cells, measure_probes, search_cells
 from tarnworks.operators.upserts import KeyedTable
 from tarnworks.sources.store import NotPublished, Run, Store, in_few_files
+from tarnworks.sources.tables import summary_table
 from tarnworks.workspace import scratch_table
 
 INSERTED, REPLACED, DELETED, UNCHANGED = ACTIONS = ("inserted", "replaced", "deleted", "unchanged")
+CALIBRATION_SCHEMA = "k int, recall double, probes int"
 
 
 def sync_index(
@@ -76,15 +78,41 @@ def prepare_for_search(run: Run, index: str) -> None:
         run.replace(f"{index}_cells", cells)
 
 
+def calibrate_search(store: Store, index: str, queries: DataFrame, k: int, recall: float) -> DataFrame:
+    """Measure on typical ``queries`` how many cells a search must visit, and publish that for later searches.
+
+    Returns the ``k``, ``recall`` and ``probes`` of all measurements. They hold until the index is laid out anew.
+    """
+    probes = measure_probes(queries, *_cell_tables(store, index), k, recall)
+    others = _calibrations(store, index).where((F.col("k") != k) | (F.col("recall") != recall))
+    measured = summary_table(store.spark, [(k, recall, probes)], CALIBRATION_SCHEMA)
+    return store.replace(f"{index}_probes", others.union(measured))
+
+
 def search_index(store: Store, index: str, queries: DataFrame, k: int, recall: float | None) -> DataFrame:
     """``query_id``, ``rank``, ``score`` and the record of the ``k`` best matches of each (``query_id``, ``vector``).
 
-    The search is exact unless a ``recall`` is given. It moves only ids and vectors; the texts join afterwards.
+    The search is exact unless a ``recall`` is given. That is measured on these queries, with one scan of all vectors,
+    unless :func:`calibrate_search` has done so. Only ids and vectors move, and only the partitions of the matches
+    are opened for their texts.
     """
+    members, cells = _cell_tables(store, index)
+    known = _calibrations(store, index).where((F.col("k") == k) & (F.col("recall") == recall)).first()
+    found = sized_for_join(search_cells(queries, members, cells, k, recall, known and known.probes))
+    return keyed_join(KeyedTable(index, ["id"]).around(store, found).drop("digest", "vector"), found, ["id"])
+
+
+def _cell_tables(store: Store, index: str) -> tuple[DataFrame, DataFrame]:
     if not _has_current_cells(store, index):
         raise NotPublished(f"{index} at {store.location} has not been prepared for search since it last changed")
-    found = search_cells(queries, store.read(f"{index}_vectors"), store.read(f"{index}_cells"), k, recall)
-    return keyed_join(store.read(index).drop("digest", "vector"), sized_for_join(found), ["id"])
+    return store.read(f"{index}_vectors"), store.read(f"{index}_cells")
+
+
+def _calibrations(store: Store, index: str) -> DataFrame:
+    """The measurements that were made on the current cells."""
+    if store.last_change(f"{index}_probes") > store.last_change(f"{index}_cells"):
+        return store.read(f"{index}_probes")
+    return summary_table(store.spark, [], CALIBRATION_SCHEMA)
 
 
 def _has_current_cells(store: Store, index: str) -> bool:

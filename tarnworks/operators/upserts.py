@@ -39,7 +39,7 @@ class KeyedTable:
     locality: str | None = None
 
     def around(self, store: Store, rows: DataFrame) -> DataFrame:
-        """The stored rows in the partitions of ``rows``, which have the table's columns."""
+        """The stored rows in the partitions of the keys in ``rows``. A missing table gets the columns of ``rows``."""
         partitions = self._partitions(store)
         return self._read(store, rows, self._touched(rows, partitions) if partitions > 1 else None)
 

@@ -10,7 +10,7 @@ from tarnworks.functions.text import strip
 from tarnworks.jobs import job
 from tarnworks.models import PASSAGE, QUERY, ChatModel, EmbeddingModel
 from tarnworks.models.offline import HashedWordEmbedder, QuotingAssistant
-from tarnworks.operators.indexes import search_index
+from tarnworks.operators.indexes import calibrate_search, search_index
 from tarnworks.operators.inference import CallPolicy, ask, embed
 from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.neighbors import nearest_neighbors
@@ -73,8 +73,7 @@ def ask_index(
     Returns the ``query``, and for each of its ``k`` passages ``rank``, ``question_id``, ``chunk_text``, ``score`` and
     the one ``reply``. Only the questions are embedded. The search is exact unless a ``recall`` is given.
     """
-    questions = questions.select("question").dropna().distinct().withColumn("query_id", F.md5("question"))
-    questions = spread(scratch_table(questions))
+    questions = _distinct_questions(questions)
     queries = embed(questions, "question", model, QUERY, policy)
     passages = scratch_table(search_index(store, PASSAGE_INDEX, queries, k, recall))
     answers = scratch_table(answer_questions(questions, passages, chat, policy).drop("context"))
@@ -104,6 +103,28 @@ def answer_own_questions(
     return ask_index(Store(spark, output), questions, model, chat, policy, k, recall)
 
 
+@job
+def calibrate_passage_search(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    table: str,
+    recall: float,
+    column: str = "question",
+    where: str | None = None,
+    model: EmbeddingModel = HashedWordEmbedder,
+    policy: CallPolicy = CallPolicy(),
+    k: int = 10,
+) -> DataFrame:
+    """Measure on a table of typical questions how much of the passage index a search must visit for a ``recall``.
+
+    Until the index changes, ``answer_own_questions`` with this ``k`` and ``recall`` then reads only those parts.
+    """
+    questions = _distinct_questions(scan(spark, source, table, [column], where).toDF("question"))
+    queries = embed(questions, "question", model, QUERY, policy)
+    return calibrate_search(Store(spark, output), PASSAGE_INDEX, queries, k, recall)
+
+
 @job
 def qa_ask_stored_index(
     spark: SparkSession,
@@ -158,5 +179,10 @@ def qa_answer_with_context(
     return answers.select(F.col("query_id").alias("question_id"), "context", "answer")
 
 
+def _distinct_questions(questions: DataFrame) -> DataFrame:
+    distinct = questions.select("question").dropna().distinct()
+    return spread(scratch_table(distinct.withColumn("query_id", F.md5("question"))))
+
+
 def _read_open_questions(spark: SparkSession, source: str) -> DataFrame:
     return open_questions(scan(spark, source, "qa_questions"), scan(spark, source, "qa_answers"))

@@ -1,9 +1,14 @@
 """Keeping a vector index in line with its corpus."""
 
+import random
+
 import pytest
 
+from tarnworks.models import QUERY
 from tarnworks.models.offline import HashedWordEmbedder
-from tarnworks.operators.indexes import prepare_for_search, search_index, sync_index
+from tarnworks.operators.indexes import calibrate_search, prepare_for_search, search_index, sync_index
+from tarnworks.operators.inference import embed
+from tarnworks.operators.neighbors import ShardedIndex
 from tarnworks.plans.products.index import listing_records
 from tarnworks.sources.store import Store
 from tests.fakes import calls_in, recorded
@@ -51,6 +56,45 @@ def test_an_empty_index_or_no_query_finds_nothing(spark, store, corpus, queries)
     assert search_index(store, "index", table(spark, queries, "query_id int, vector array<double>"), 3, 0.9).isEmpty()
 
 
+def prepared(store, texts):
+    synced(store, {str(number): text for number, text in enumerate(texts)})
+    with store.run() as run:
+        prepare_for_search(run, "index")
+
+
+def as_queries(spark, texts):
+    return embed(table(spark, list(enumerate(texts)), "query_id int, text string"), "text", HashedWordEmbedder, QUERY)
+
+
+def test_a_calibrated_search_scans_no_vectors_for_its_recall_until_the_index_changes(spark, store, monkeypatch):
+    rng = random.Random(1)
+    texts = [" ".join(f"w{rng.randrange(200)}" for _ in range(8)) for _ in range(640)]
+    prepared(store, texts[40:])
+    queries = as_queries(spark, texts[:40])
+    measured_anew = rows_of(search_index(store, "index", queries, 3, 0.8))
+    assert rows_of(calibrate_search(store, "index", queries, 3, 0.8).drop("probes")) == [(3, 0.8)]
+
+    def refuse(*_):
+        raise RuntimeError("scanned")
+
+    monkeypatch.setattr(ShardedIndex, "probes_for", refuse)
+    assert_same_rows(search_index(store, "index", queries, 3, 0.8), measured_anew)
+    with pytest.raises(RuntimeError, match="scanned"):
+        search_index(store, "index", queries, 3, 0.95)
+    prepared(store, texts[41:])
+    with pytest.raises(RuntimeError, match="scanned"):
+        search_index(store, "index", queries, 3, 0.8)
+
+
+def test_a_search_opens_only_the_partitions_of_its_matches(spark, store, tiny_partitions):
+    texts = ["yes " * number + "no" for number in range(60)]
+    prepared(store, texts)
+    found = search_index(store, "index", as_queries(spark, [texts[7]]), 1, None)
+    assert rows_of(found.select("id", "chunk_text")) == [("7", texts[7])]
+    files = set(store.read("index").inputFiles())
+    assert len(files) == 8 and len(files & set(found.inputFiles())) == 1
+
+
 def test_one_listing_wins_each_title(spark):
     rows = [(9, "left", "Mug", "a", "x"), (1, "right", "Mug", None, "y"), (0, "right", "Mug", "c", "z")]
     schema = "id bigint, side string, title string, category string, brand string"
