@@ -4,7 +4,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 but the last return their input's columns, further ones included. Null ids and texts of any length are fine, and an
 empty table stays empty.
 
-    python corpus_pipeline.py SOURCE OUTPUT
+    python corpus_pipeline.py SOURCE OUTPUT [--stages FOLDER]
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.concurrency import spread
+from tarnworks.functions.numbers import row_hash
 from tarnworks.llm import bpe, decontamination, jobs, languages, simhash
 from tarnworks.session import build_session
 from tarnworks.sources.inputs import scan
+from tarnworks.sources.store import Store
 from tarnworks.workspace import scratch_scope, scratch_table
 
 
@@ -82,11 +84,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def resume(spark: SparkSession, sf_dir: str, store: Store) -> DataFrame:
+    """Like :func:`run`, but publish each stage's result in ``store``, and go on after those that are already there.
+
+    A stored stage counts only if it was made from the same rows of ``documents`` and ``benchmark``, which takes one
+    more scan to tell. The store's run log has the number of documents that each stage kept.
+    """
+    docs = scan(spark, sf_dir, "documents")
+    inputs = f"{_checksum(docs)}:{_checksum(scan(spark, sf_dir, 'benchmark'))}"
+    for name, stage in STAGES:
+        job_id = f"{name}:{inputs}"
+        if not store.find(job_id=job_id):
+            with store.run(job_id) as step, scratch_scope(spark):
+                step.replace(name, stage(spark, docs, sf_dir))
+                step.report(documents_kept=step.rows_written(name))
+        docs = store.read(name, store.resolve(job_id=job_id).version)
+    return docs
+
+
+def _checksum(rows: DataFrame) -> int:
+    """The sum of all rows' hashes, which depends on neither their order nor their files."""
+    numbered = rows.toDF(*(f"column_{number}" for number in range(len(rows.columns))))
+    return int(numbered.agg(F.sum(row_hash(numbered.columns).cast("decimal(20, 0)"))).first()[0] or 0)
+
+
+def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="the folder, or catalog:NAMESPACE, with documents and benchmark")
     parser.add_argument("output", help="the new Parquet folder for the token ids")
+    parser.add_argument("--stages", help="a folder that keeps each stage's result, so that a broken run can go on")
     options = parser.parse_args()
-    session = build_session("corpus_pipeline")
-    with scratch_scope(session):
-        run(session, options.source).write.parquet(options.output)
+    spark, source = build_session("corpus_pipeline"), options.source
+    with scratch_scope(spark):
+        tokens = resume(spark, source, Store(spark, options.stages)) if options.stages else run(spark, source)
+        tokens.write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
