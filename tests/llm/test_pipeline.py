@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tarnworks import cli, llm
+from tarnworks.sources.store import Store
 from tarnworks.workspace import scratch_table
 from tests.llm.support import prose, with_clashes
 from tests.support import assert_same_rows, rows_of, table, write_tables
@@ -52,6 +53,32 @@ def test_an_empty_corpus(spark, tmp_path):
     assert tokens.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "packed_ids"] and tokens.isEmpty()
 
 
+def test_a_broken_run_goes_on_after_its_finished_stages_unless_the_input_changed(spark, tmp_path, output, monkeypatch):
+    started, outages = [], [ConnectionError("made up")]
+
+    def drop_first(spark, docs, source):
+        started.append("drop_first")
+        return docs.where("doc_id > 0")
+
+    def fail_once(spark, docs, source):
+        started.append("fail_once")
+        if outages:
+            raise outages.pop()
+        return docs.select("text")
+
+    def resumed(folder, *texts):
+        docs = table(spark, [{"doc_id": number, "text": text} for number, text in enumerate(texts)], DOCUMENTS)
+        source = write_tables(tmp_path / folder, documents=docs, benchmark=table(spark, [], BENCHMARK))
+        return rows_of(corpus_pipeline.resume(spark, source, Store(spark, output)))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", fail_once)])
+    with pytest.raises(ConnectionError):
+        resumed("raw", "a", "b")
+    assert resumed("same", "a", "b") == [("b",)] and started == ["drop_first", "fail_once", "fail_once"]
+    assert resumed("edited", "a", "c") == [("c",)] and started[3:] == ["drop_first", "fail_once"]
+    assert Store(spark, output).resolve().metrics == {"documents_kept": 1}
+
+
 def test_jobs_run_from_the_command_line_and_are_documented(spark, small_source, output):
     cli.main(["embedding_neighbors", "--source", small_source, "--k", "2", "--save", output], [llm])
     assert spark.read.parquet(output).count() == 20
