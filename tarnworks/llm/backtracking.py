@@ -54,8 +54,7 @@ class BacktrackingEncoder:
 
     def encode(self, word: str) -> list[int]:
         """The numbers of the tokens of a non-empty word."""
-        # At each place the longest match is reported first, so reversing the matches lets it win.
-        longest = dict(reversed(list(self._automaton.iter(word[::-1]))))
+        longest = self._longest_matches(word)
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
         tokens, dead_ends, remaining = [], set(), len(word)
         token = longest[remaining - 1]
@@ -73,6 +72,18 @@ class BacktrackingEncoder:
                 remaining += lengths[token]
             token = shorter[token]
 
+    def _longest_matches(self, word: str) -> list[int]:
+        """The longest token that starts at each place, from the last place to the first.
+
+        Every place has a match, and its longest is reported first. The others aren't kept, as a word may be huge.
+        """
+        longest, last_place = [], -1
+        for place, token in self._automaton.iter(word[::-1]):
+            if place != last_place:
+                longest.append(token)
+                last_place = place
+        return longest
+
     def _compatible(self, left: int, right: int) -> bool:
         """The pair-compatibility table, filled as pairs turn up: in full it would have billions of entries."""
         pair = left * len(self.tokens) + right
