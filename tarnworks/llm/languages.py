@@ -60,13 +60,16 @@ class LanguageFilters:
         return map_texts(text, self._identify, "language string, score double")
 
     def _identify(self, texts: pa.Array) -> pa.StructArray:
-        words, word_of_ngram, hashes = _ngrams(texts)
-        ngrams = words.sum_by_text(np.bincount(word_of_ngram, minlength=len(words.vocabulary)))
+        words = Words.of(texts)
+        ngrams, hits = np.zeros(len(texts)), np.zeros((len(self.languages), len(texts)))
+        for word_of_ngram, hashes in _ngrams(words):
+            ngrams += words.sum_ngrams(word_of_ngram)
+            for number, contained in enumerate(self._memberships(hashes)):
+                hits[number] += words.sum_ngrams(word_of_ngram, contained)
+
         best_share, best_language = np.full(len(texts), -np.inf), np.full(len(texts), len(self.languages))
-        for number, contained in enumerate(self._memberships(hashes)):
-            hits = words.sum_by_text(np.bincount(word_of_ngram, contained, len(words.vocabulary)))
-            by_chance = self.false_positive_rates[number]
-            share = (hits / np.maximum(ngrams, 1) - by_chance) / (1 - by_chance)
+        for number, by_chance in enumerate(self.false_positive_rates):
+            share = (hits[number] / np.maximum(ngrams, 1) - by_chance) / (1 - by_chance)
             better = share > best_share
             best_share[better], best_language[better] = share[better], number
 
@@ -136,11 +139,10 @@ def keep_identified(
     return documents.where((found["language"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
-def _ngrams(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The texts' words, and the word and hash of each n-gram of their lower-cased letters."""
-    words = Words.of(texts)
+def _ngrams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In bounded parts, the word and the hash of each n-gram of the words' lower-cased letters."""
     letters = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM]+", " ")
-    return words, *character_ngrams(pc.utf8_trim(letters, " "), NGRAM_ORDERS)
+    return character_ngrams(pc.utf8_trim(letters, " "), NGRAM_ORDERS)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,11 +150,15 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for language in batch["label"].unique():
             texts = batch["text"].filter(pc.equal(batch["label"], language))
             for rows in bounded_slices(texts):
-                words, word_of_ngram, hashes = _ngrams(texts[rows])
-                ngrams = pa.array(hashes.view(np.int64)).dictionary_encode()
-                uses = np.bincount(ngrams.indices.to_numpy(), np.bincount(words.codes)[word_of_ngram]).astype(float)
-                labels = pa.repeat(language, len(uses))
-                yield pa.record_batch({"label": labels, "ngram": ngrams.dictionary, "uses": uses})
+                yield from _ngram_uses(language, Words.of(texts[rows]))
+
+
+def _ngram_uses(language: pa.Scalar, words: Words) -> Iterator[pa.RecordBatch]:
+    word_uses = np.bincount(words.codes)
+    for word_of_ngram, hashes in _ngrams(words):
+        ngrams = pa.array(hashes.view(np.int64)).dictionary_encode()
+        uses = np.bincount(ngrams.indices.to_numpy(), word_uses[word_of_ngram]).astype(float)
+        yield pa.record_batch({"label": pa.repeat(language, len(uses)), "ngram": ngrams.dictionary, "uses": uses})
 
 
 def _slots(hashes: np.ndarray, slot_count: int) -> list[np.ndarray]:

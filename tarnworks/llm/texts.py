@@ -16,6 +16,7 @@ from tarnworks.llm.columns import as_text
 from tarnworks.session import ship_package
 
 SLICE_BYTES = 1 << 20
+NGRAM_STARTS_AT_ONCE = 1 << 20
 
 # 2 ** 64 divided by the golden ratio, the usual odd multiplier for mixing bits.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -86,26 +87,39 @@ class Words:
         """Given a value per vocabulary entry, each text's sum over its words."""
         return np.bincount(self.owners(), word_values[self.codes], len(self.per_text))
 
+    def sum_ngrams(self, word_of_ngram: np.ndarray, ngram_values: np.ndarray | None = None) -> np.ndarray:
+        """Given a value per n-gram of the vocabulary, by default 1, each text's sum over its words' n-grams."""
+        return self.sum_by_text(np.bincount(word_of_ngram, ngram_values, len(self.vocabulary)))
+
     def sum_by_word(self, text_values: np.ndarray) -> np.ndarray:
         """Given a value per text, each vocabulary entry's sum over its occurrences."""
         return np.bincount(self.codes, np.repeat(text_values, self.per_text), len(self.vocabulary))
 
 
-def character_ngrams(words: pa.Array, orders: Collection[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the word and a 64-bit hash for each n-gram of each non-empty word, with a space at both ends."""
+def character_ngrams(words: pa.Array, orders: Collection[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The number of the word and a 64-bit hash for each n-gram of each non-empty word, with a space at both ends.
+
+    They come in one or more parts of bounded size, however many and however long the words are.
+    """
     lengths = pc.utf8_length(words).to_numpy()
-    spaced = "".join(pc.binary_join_element_wise("", words.filter(lengths > 0), "", " ").to_numpy(zero_copy_only=False))
-    points = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
+    spaced = pc.binary_join_element_wise("", words.filter(lengths > 0), "", " ")
+    line = pc.binary_join(pa.ListArray.from_arrays([0, len(spaced)], spaced), pa.scalar("", spaced.type))[0].as_py()
     owners = np.repeat(np.arange(len(words), dtype=np.int32), np.where(lengths > 0, lengths + 2, 0))
+    for start in range(0, max(len(line), 1), NGRAM_STARTS_AT_ONCE):
+        part = slice(start, start + NGRAM_STARTS_AT_ONCE + max(orders) - 1)
+        yield _leading_ngrams(np.frombuffer(line[part].encode("utf-32-le"), "<u4"), owners[part], orders)
+
 
+def _leading_ngrams(points: np.ndarray, owners: np.ndarray, orders: Collection[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams within one word that start at the first ``NGRAM_STARTS_AT_ONCE`` of some code points."""
     found_owners, found_hashes = [], []
     hashes = np.zeros(len(points), np.uint64)
     for order in range(1, max(orders) + 1):
-        last_points = points[order - 1 :]
-        hashes = (hashes[: len(last_points)] + last_points + 1) * MIXER
+        ends = slice(order - 1, order - 1 + NGRAM_STARTS_AT_ONCE)
+        hashes = (hashes[: len(points[ends])] + points[ends] + 1) * MIXER
         hashes ^= hashes >> 32
         if order in orders:
-            within_word = owners[: len(hashes)] == owners[order - 1 :]
-            found_owners.append(owners[order - 1 :][within_word])
+            within_word = owners[: len(hashes)] == owners[ends]
+            found_owners.append(owners[ends][within_word])
             found_hashes.append(hashes[within_word])
     return np.concatenate(found_owners), np.concatenate(found_hashes)

@@ -8,6 +8,7 @@ that training never saw still shares n-grams, and so vectors, with the word it h
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -86,19 +87,24 @@ def fit_toxicity(
     return _train(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, np.random.default_rng(seed))
 
 
+def _ngram_buckets(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In bounded parts, the word and the bucket of each n-gram. Case and punctuation around a word don't count."""
+    spellings = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
+    for word_of_ngram, hashes in character_ngrams(spellings, NGRAM_ORDERS):
+        yield word_of_ngram, (hashes % BUCKETS).astype(np.int64)
+
+
 class _Bags:
     """Several texts as shares of n-gram buckets: a sparse matrix, kept as texts by words times words by n-grams."""
 
     def __init__(self, texts: pa.Array):
         self.words = Words.of(texts)
-        spellings = pc.utf8_trim(pc.utf8_lower(self.words.vocabulary), string.punctuation)
-        self.word_of_ngram, hashes = character_ngrams(spellings, NGRAM_ORDERS)
-        self.buckets = (hashes % BUCKETS).astype(np.int64)
-        self.sizes = self._sum_by_text(None) + NEUTRAL_NGRAMS
+        self.word_of_ngram, self.buckets = map(np.concatenate, zip(*_ngram_buckets(self.words)))
+        self.sizes = self.words.sum_ngrams(self.word_of_ngram) + NEUTRAL_NGRAMS
 
     def means(self, bucket_values: np.ndarray) -> np.ndarray:
         """Given a row per bucket, each text's mean row over its n-grams."""
-        sums = [self._sum_by_text(column[self.buckets]) for column in bucket_values.T]
+        sums = [self.words.sum_ngrams(self.word_of_ngram, column[self.buckets]) for column in bucket_values.T]
         return np.column_stack(sums) / self.sizes[:, None]
 
     def spread(self, text_values: np.ndarray) -> np.ndarray:
@@ -118,9 +124,6 @@ class _Bags:
         self.buckets = encoded.indices.to_numpy().astype(np.int64)
         return encoded.dictionary.to_numpy()
 
-    def _sum_by_text(self, ngram_values: np.ndarray | None) -> np.ndarray:
-        return self.words.sum_by_text(np.bincount(self.word_of_ngram, ngram_values, len(self.words.vocabulary)))
-
 
 class _Adagrad:
     """Gradient descent on the rows of a matrix, with steps that shrink for rows that have had large gradients."""
@@ -181,4 +184,9 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _toxic_chances(bucket_logits: np.ndarray, bias: np.ndarray, texts: pa.Array) -> pa.Array:
-    return pa.array(_softmax(_Bags(texts).means(bucket_logits) + bias)[:, TOXIC])
+    words = Words.of(texts)
+    sums, sizes = np.zeros((len(texts), len(CLASSES))), np.full(len(texts), float(NEUTRAL_NGRAMS))
+    for word_of_ngram, buckets in _ngram_buckets(words):
+        sums += np.column_stack([words.sum_ngrams(word_of_ngram, logits[buckets]) for logits in bucket_logits.T])
+        sizes += words.sum_ngrams(word_of_ngram)
+    return pa.array(_softmax(sums / sizes[:, None] + bias)[:, TOXIC])

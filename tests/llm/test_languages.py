@@ -58,7 +58,8 @@ def test_the_whole_text_decides(spark, filters):
 
 def test_a_crowded_filter_does_not_win_by_false_positives(spark):
     text = prose(random.Random(4), 400)
-    own = np.unique(character_ngrams(pa.array(text.split()), NGRAM_ORDERS)[1])[::2]
+    ((_, hashes),) = character_ngrams(pa.array(text.split()), NGRAM_ORDERS)
+    own = np.unique(hashes)[::2]
     noise = np.random.default_rng(0).integers(2**64, size=14_000, dtype=np.uint64)
     crowded = LanguageFilters.holding({"noise": noise, "own": own}, slot_bits=14)
     [(language, score)] = identified(spark, crowded, [text])
