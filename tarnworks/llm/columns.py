@@ -42,13 +42,19 @@ def share_matching(text: Column, pattern: str) -> Column:
 
 def character_entropy(text: Column) -> Column:
     """The Shannon entropy of a text's characters in bits; 0 for an empty text."""
-    length = F.length(text)
 
-    def add_character(total: Column, character: Column) -> Column:
-        return total - let(1 - F.length(F.replace(text, character)) / length, lambda share: share * F.log2(share))
+    def of_sorted(characters: Column) -> Column:
+        length = F.size(characters)
 
-    entropy = F.aggregate(F.array_distinct(F.split(text, "")), F.lit(0.0), add_character)
-    return F.when(length > 0, entropy).otherwise(0.0)
+        def add_run(so_far: Column, end: Column) -> Column:
+            total, start = so_far[0], so_far[1]
+            share = (end - start) / length
+            return F.array(total - share * F.log2(share), end)
+
+        ends = F.filter(F.sequence(F.lit(1), length), lambda at: ~characters[at - 1].eqNullSafe(F.get(characters, at)))
+        return F.aggregate(ends, F.lit([0.0, 0.0]).cast("array<double>"), add_run)[0]
+
+    return F.when(F.length(text) > 0, let(F.sort_array(F.split(text, "")), of_sorted)).otherwise(0.0)
 
 
 def document_key(documents: DataFrame, id_column: str, text_column: str) -> Column:

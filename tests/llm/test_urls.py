@@ -91,6 +91,8 @@ def test_the_expression_predicts_what_the_fitted_trees_do(spark):
 
 def test_entropy(spark):
     assert values_of(spark, character_entropy(F.col("value")), ["", "aaa", "abab", "abcd", None]) == [0, 0, 1, 2, 0]
+    long_and_varied = "".join(map(chr, range(0x20000, 0x20000 + 4096))) * 100
+    assert values_of(spark, character_entropy(F.col("value")), [long_and_varied]) == [12]
 
 
 def test_the_job_agrees_with_its_sql(spark, source):
