@@ -13,7 +13,8 @@ from tarnworks.llm.trees import feature_vector
 
 # The shapes of candidates. They are generous, because a model removes the false ones afterwards.
 KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY-----"
-PRIVATE_KEY = rf"-----BEGIN {KEY_LABEL}(?:[\s\S]{{0,16384}}?-----END {KEY_LABEL}|[\w+/=\\\r\n]*+)"
+# The search for a key's end stops at the next row of dashes, so a cut-off key doesn't reach into the one after it.
+PRIVATE_KEY = rf"-----BEGIN {KEY_LABEL}(?:(?>[\s\S]{{0,16384}}?-{{5,}})END {KEY_LABEL}|[\w+/=\\\r\n]*+)"
 URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{1,64}:)[^\s/@]{4,128}+(?=@)"
 ASSIGNED_VALUE = r"""(?<=[=:][ \t]{0,2}["']?)(?!//)[!#-&(-+\--:<-_a-~]{8,}+"""
 LONG_TOKEN = r"[\w+/-]{20,}+(?:\.[\w+/-]{16,}+){0,4}"
