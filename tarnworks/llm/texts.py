@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tarnworks.llm.columns import as_text
 from tarnworks.session import ship_package
@@ -55,6 +56,52 @@ def bounded_slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]) if stop > start]
 
 
+def in_portions(batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int) -> Iterator[pa.RecordBatch]:
+    """Regroup a task's rows into portions of at most ``max_rows``, with about ``max_bytes`` in their ``text``."""
+    held, size, rows = [], 0, 0
+    for batch in batches:
+        for part in bounded_slices(batch["text"], min(max_bytes, SLICE_BYTES)):
+            for start in range(part.start, part.stop, max_rows):
+                piece = batch[start : min(start + max_rows, part.stop)]
+                if held and (size >= max_bytes or rows + len(piece) > max_rows):
+                    yield pa.concat_batches(held)
+                    held, size, rows = [], 0, 0
+                held.append(piece)
+                size, rows = size + piece["text"].nbytes, rows + len(piece)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of some texts end to end, and the offsets of their borders."""
+    wide = texts.cast(pa.large_string())
+    _, offsets, content = wide.buffers()
+    borders = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(content or b"", np.uint8)[borders[0] : borders[-1]], borders - borders[0]
+
+
+def cut_bytes(content: np.ndarray, borders: np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
+    """The reverse of :func:`text_bytes`, without a copy of the content."""
+    return pa.Array.from_buffers(kind, len(borders) - 1, [None, *map(pa.py_buffer, (borders.astype("i4"), content))])
+
+
+def blanking(separators: Iterable[int]) -> np.ndarray:
+    """A table for bytes that lower-cases A to Z and turns the ASCII ``separators`` into spaces."""
+    table = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
+    table[list(separators)] = ord(" ")
+    return table
+
+
+def hash_each(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words.cast(pa.binary()).to_numpy(False)), np.uint64, len(words))
+
+
+def chain_hashes(so_far: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The hashes of some word sequences, each one word longer."""
+    mixed = (so_far ^ (so_far >> 29)) * MIXER + following
+    return (mixed ^ (mixed >> 32)) * MIXER
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All runs of characters between ASCII white space, text after text, and how many each text has."""
     pieces = pc.ascii_split_whitespace(texts)
