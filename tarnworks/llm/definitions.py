@@ -77,3 +77,78 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(uses) AS n_known, train_tok
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY line, doc_id, held_out, train_tokens
 """
+
+SIMILAR_DOCUMENT_GROUPS = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({_ASCII_LOWER}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed_words AS (
+    SELECT doc_id, len(words) AS length, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text) AS shingle
+    FROM placed_words WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(length - 2, 1)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS MATERIALIZED (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+          FROM shingles x JOIN shingles y USING (shingle) WHERE x.doc_id <> y.doc_id GROUP BY ALL)
+    JOIN sizes of_a ON a = of_a.doc_id JOIN sizes of_b ON b = of_b.doc_id
+    WHERE 100 * shared >= 90 * (of_a.size + of_b.size - shared)
+), reachable(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reachable JOIN links ON other = a
+)
+SELECT doc_id, size AS n_shingles, min(other) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
+"""
+
+_TERMS = rf"unnest(regexp_extract_all({_ASCII_LOWER}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_SEARCH = f"""
+WITH postings AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), lengths AS MATERIALIZED (
+    SELECT doc_id, sum(tf) AS length FROM postings GROUP BY doc_id
+), factors AS (
+    SELECT doc_id, 10 + 90 * length * count(*) OVER () // sum(length) OVER () AS factor FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings GROUP BY term
+), scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * factor)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN factors USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+FREQUENT_PHRASES = rf"""
+WITH clauses AS (
+    SELECT lang, regexp_extract_all(clause, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array({_ASCII_LOWER}, '[.,;:!?\x0A-\x0D]')) AS clause FROM documents)
+), counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS words
+          FROM clauses, range(1, 5) AS widths(width))
+    GROUP BY ALL
+), candidates AS MATERIALIZED (
+    SELECT lang, words, f AS a FROM counts WHERE len(words) >= 2 AND f >= 30
+), covers AS (
+    SELECT lang, words[start:start + width - 1] AS words, max(a) AS longer
+    FROM candidates, range(1, 4) AS starts(start), range(2, 4) AS widths(width)
+    WHERE width < len(candidates.words) AND start + width - 1 <= len(candidates.words) GROUP BY ALL
+), scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, head.f AS l, tail.f AS r,
+           (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut
+          FROM candidates LEFT JOIN covers USING (lang, words) WHERE 100 * coalesce(longer, 0) < 80 * a) cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:cut]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

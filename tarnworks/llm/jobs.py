@@ -15,9 +15,13 @@ from tarnworks.concurrency import spread
 from tarnworks.jobs import job
 from tarnworks.llm.bpe import ID_BYTES, Tokenizer
 from tarnworks.llm.collision_search import SearchPlan, nearest_by_collisions
+from tarnworks.llm.collocations import Mining, collocations
 from tarnworks.llm.decontamination import Matching, contamination
+from tarnworks.llm.jaccard import JaccardJoin
 from tarnworks.llm.languages import fit_languages
+from tarnworks.llm.lexical_search import Bm25, LexicalIndex
 from tarnworks.llm.perplexity import fit_language_model, score_texts
+from tarnworks.llm.prefix_filters import Similarity
 from tarnworks.llm.secret_scans import SecretScanner, common_words, fit_secret_scanner
 from tarnworks.llm.simhash import Linking, near_duplicates
 from tarnworks.llm.starter_findings import starter_findings
@@ -150,6 +154,36 @@ def document_tokens(spark: SparkSession, source: str, tokenizer: str = TOKENIZER
     return tokenized(documents, Tokenizer.read(spark, tokenizer)).drop("packed_ids")
 
 
+@job
+def similar_document_groups(spark: SparkSession, source: str, shingle_words: int = 3, percent: int = 90) -> DataFrame:
+    """Group documents that are linked by sharing at least ``percent`` of their combined word shingles.
+
+    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of the group) and ``class_id`` (the smallest
+    id with the very same shingles).
+    """
+    documents = spread(scan(spark, source, "documents", ["doc_id", "text"]))
+    return JaccardJoin(documents, Similarity(shingle_words, percent)).groups()
+
+
+@job
+def benchmark_search(spark: SparkSession, source: str, k: int = 10, scoring: Bm25 = Bm25()) -> DataFrame:
+    """Rank all documents by BM25 for each ``benchmark`` item, which also finds leaks that were reworded.
+
+    Returns ``item_id``, ``rank``, ``doc_id`` and ``score`` for each item's best ``k``.
+    """
+    index = LexicalIndex.build(spread(scan(spark, source, "documents", ["doc_id", "text"])))
+    return index.search(scan(spark, source, "benchmark", ["item_id", "text"]), k, scoring)
+
+
+@job
+def frequent_phrases(spark: SparkSession, source: str, mining: Mining = Mining()) -> DataFrame:
+    """List each language's phrases whose parts hold together best, such as names, idioms and boilerplate.
+
+    Returns ``lang``, ``rank``, ``phrase``, its count ``a``, those of its parts ``l`` and ``r``, ``n`` and ``score``.
+    """
+    return collocations(spread(scan(spark, source, "documents", ["text", "lang"])), mining)
+
+
 def corpus_scanner(documents: DataFrame, reviewed: DataFrame | None = None) -> SecretScanner:
     """A scanner with the documents' own dictionary, fitted on ``reviewed`` findings or else on the starter findings."""
     words = common_words(documents)
