@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 MISSING = "None"
 
 
+def quoted(name: str) -> str:
+    """A column's or table's name in backticks, so that Spark doesn't read a dot in it as a path."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def or_none(text: Column | str) -> Column:
     """The text, or the word ``None`` for a null, so that a missing field doesn't blank a whole sentence."""
     return F.coalesce(text, F.lit(MISSING))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.functions.text import quoted
 from tarnworks.sources.filesystem import temporary_folder
 
 # A property of the current thread's jobs, which the threads that it starts inherit.
@@ -66,15 +67,15 @@ def scratch_table(rows: DataFrame, partition_by: str | None = None, release_shuf
     With ``release_shuffles``, Spark drops this write's shuffle files when it ends instead of at some later garbage
     collection, so a chain of such steps needs disk for only its largest one.
     """
-    folder = _table_folder(rows.sparkSession)
-    with _setting(rows.sparkSession, SHUFFLE_CLEANUP, "true") if release_shuffles else nullcontext():
+    folder = scratch_folder(rows.sparkSession)
+    with session_settings(rows.sparkSession, {SHUFFLE_CLEANUP: "true"} if release_shuffles else {}):
         rows.write.parquet(folder, partitionBy=partition_by)
     return _read_back(rows, folder)
 
 
 def counted_scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """A :func:`scratch_table` and its number of rows."""
-    folder = _table_folder(rows.sparkSession)
+    folder = scratch_folder(rows.sparkSession)
     row_count = write_counted(rows, folder)
     return _read_back(rows, folder), row_count
 
@@ -86,20 +87,24 @@ def write_counted(rows: DataFrame, folder: str, partition_by: str | None = None)
     return written.get["rows"]
 
 
-def _table_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path for a table, which is released with the current :func:`scratch_scope`."""
     scope = spark.sparkContext.getLocalProperty(SCOPE_PROPERTY)
     return f"{scope or shared_folder(spark)}/table-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _read_back(rows: DataFrame, folder: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*map(quoted, rows.columns))
