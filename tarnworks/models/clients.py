@@ -52,9 +52,15 @@ class HostedModel:
 
 
 class HostedChat(HostedModel):
+    """A prompt's schema is sent as the format of the response."""
+
     def __call__(self, prompt: Prompt) -> str:
         messages = [{"role": "system", "content": prompt.instructions}, {"role": "user", "content": prompt.content}]
-        return self.post("chat/completions", messages=messages)["choices"][0]["message"]["content"]
+        body = {"messages": messages}
+        if prompt.schema is not None:
+            wanted = {"name": "reply", "schema": json.loads(prompt.schema)}
+            body["response_format"] = {"type": "json_schema", "json_schema": wanted}
+        return self.post("chat/completions", **body)["choices"][0]["message"]["content"]
 
 
 @dataclass(frozen=True)

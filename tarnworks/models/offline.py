@@ -8,10 +8,12 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from collections import Counter
+from dataclasses import dataclass
 
 import numpy as np
 
-from tarnworks.models import Prompt
+from tarnworks.models import FRAGMENT_NOTICE, Prompt, Rejected
 
 WORD = re.compile(rb"[a-z0-9]+")
 
@@ -43,7 +45,7 @@ class ErraticMatcher:
     def __call__(self, prompt: Prompt) -> str:
         pair = json.loads(prompt.content)
         if None in pair.values():
-            raise ValueError("A product has no text")
+            raise Rejected("A product has no text")
         shared = _shared_percent(pair["a"], pair["b"])
         return next(reply for least, reply in self.REPLIES if shared >= least)
 
@@ -82,6 +84,42 @@ class FigureLineReader:
         return json.dumps({"statements": statements})
 
 
+class LineExtractor:
+    """Reads records out of whole lines, for the schemas with the titles ``figure`` and ``plan``."""
+
+    AMOUNT = re.compile(r"n/a|\$?(\()?(,*[0-9][0-9,]*)(?(1)\))")
+    PLAN = re.compile(r" (beat|missed) its plan")
+
+    def __call__(self, prompt: Prompt) -> str:
+        title = json.loads(prompt.schema)["properties"]["records"]["items"]["properties"]["record"].get("title")
+        read = {"figure": self._figure, "plan": self._plan}.get(title)
+        if read is None:
+            raise Rejected(f"This stand-in knows no records called {title}")
+        lines = [] if prompt.instructions.endswith(FRAGMENT_NOTICE) else prompt.content.split("\n")
+        return json.dumps({"records": [{"quote": line, "record": found} for line in lines if (found := read(line))]})
+
+    def _figure(self, line: str) -> dict | None:
+        fields = line.split(" | ")
+        if len(fields) != 4 or not re.fullmatch("[0-9]{4}", fields[2]) or not self.AMOUNT.fullmatch(fields[3]):
+            return None
+        parenthesis, digits = self.AMOUNT.fullmatch(fields[3]).groups()
+        usd = digits and int(digits.replace(",", "")) * (-1 if parenthesis else 1)
+        return {"statement": fields[0], "time_label": fields[1], "year": int(fields[2]), "usd": usd}
+
+    def _plan(self, line: str) -> dict | None:
+        phrase = self.PLAN.search(line)
+        return phrase and {"unit": line[: phrase.start()], "beat": phrase[1] == "beat"}
+
+
+class LabelCounter:
+    """Shouts the label that a text uses most often as a word, the earliest on ties, or is unsure without any."""
+
+    def __call__(self, prompt: Prompt) -> str:
+        labels, counts = json.loads(prompt.instructions.rpartition("\n")[2]), Counter(_words(prompt.content))
+        uses = {label: counts[label.encode().lower()] for label in labels}
+        return max(uses, key=uses.get).upper() if any(uses.values()) else "unsure"
+
+
 class KeywordSentiment:
     """Positive if a text says "growth" more often than "decline", negative if less often, else neutral."""
 
@@ -90,16 +128,17 @@ class KeywordSentiment:
         return "positive" if balance > 0 else "negative" if balance < 0 else "neutral"
 
 
+@dataclass(frozen=True)
 class HashedWordEmbedder:
     """Counts each word in the slot given by its CRC-32, and scales the counts to unit length."""
 
-    DIMENSIONS = 64
+    dimensions: int = 64
 
     def __call__(self, texts: list[str], role: str) -> np.ndarray:
-        counts = np.zeros((len(texts), self.DIMENSIONS))
+        counts = np.zeros((len(texts), self.dimensions))
         for row, text in zip(counts, texts):
-            slots = np.fromiter(map(zlib.crc32, _words(text)), np.int64) % self.DIMENSIONS
-            row += np.bincount(slots, minlength=self.DIMENSIONS)
+            slots = np.fromiter(map(zlib.crc32, _words(text)), np.int64) % self.dimensions
+            row += np.bincount(slots, minlength=self.dimensions)
         return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
 
 

@@ -8,11 +8,12 @@ so store it before using it twice.
 from __future__ import annotations
 
 import math
+import random
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
-from time import sleep
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.models import ChatModel, Converter, EmbeddingModel, Prompt, RateLimited, Rejected
 from tarnworks.operators.matrices import from_matrix, in_chunks
+from tarnworks.operators.quotas import Clock, TokenBucket, divide_quota
 from tarnworks.session import ship_package
 
 TEXTS_PER_CALL = 96
@@ -34,9 +36,11 @@ class ModelOutage(RuntimeError):
 class CallPolicy:
     """How hard a job may press a service.
 
-    At most ``threads`` calls are open per task. ``tasks`` fixes the number of tasks, for a service with a quota;
-    otherwise the cluster's cores bound it. A rate-limited call is made up to ``attempts`` times, with waits that
-    double from ``first_wait`` seconds. A run fails if more than the share ``max_unanswered`` of its calls do.
+    At most ``threads`` calls are open per task. ``tasks`` fixes the number of tasks; otherwise the cluster's cores
+    bound it. All tasks of a step together make at most ``requests_per_minute`` attempts in any minute. A rate-limited
+    call is made up to ``attempts`` times. The waits between double from ``first_wait`` seconds, and are lengthened at
+    random by up to the share ``jitter``, so that tasks don't return all at once. A run fails if more than the share
+    ``max_unanswered`` of its calls do.
     """
 
     threads: int = 4
@@ -44,19 +48,31 @@ class CallPolicy:
     attempts: int = 5
     first_wait: float = 5.0
     max_unanswered: float = 0.0
+    requests_per_minute: int | None = None
+    jitter: float = 0.5
+    clock: Clock = field(default=time, repr=False)
 
     def call(self, client: Callable, *arguments):
         for attempt in range(self.attempts - 1):
             try:
                 return client(*arguments)
             except RateLimited:
-                sleep(self.first_wait * 2**attempt)
+                self.clock.sleep(self.first_wait * 2**attempt * (1 + self.jitter * random.random()))
         return client(*arguments)
 
     def schedule(self, rows: DataFrame) -> DataFrame:
         ship_package(rows.sparkSession)
+        if self.requests_per_minute is not None:
+            return rows.repartition(divide_quota(rows.sparkSession, self.requests_per_minute, self.tasks).tasks)
         return rows.repartition(self.tasks) if self.tasks else rows
 
+    def paced(self, factory: Callable[[], Callable], rows: DataFrame) -> Callable[[], Callable]:
+        """A factory of clients that each keep to the share of one of the tasks that ``rows`` are scheduled in."""
+        if self.requests_per_minute is None:
+            return factory
+        share = divide_quota(rows.sparkSession, self.requests_per_minute, self.tasks).per_minute
+        return lambda: TokenBucket(share, self.clock).guard(factory())
+
     def require_answers(self, asked: DataFrame, **totals: Column) -> dict[str, int]:
         """Raise :class:`ModelOutage` if too many rows of a stored result of :func:`ask` went unanswered.
 
@@ -71,16 +87,22 @@ class CallPolicy:
 
 
 def ask(
-    rows: DataFrame, instructions: Column, content: Column, model: ChatModel, policy: CallPolicy = CallPolicy()
+    rows: DataFrame,
+    instructions: Column,
+    content: Column,
+    model: ChatModel,
+    policy: CallPolicy = CallPolicy(),
+    schema: str | None = None,
 ) -> DataFrame:
     """Send one prompt per row. Adds ``reply``, or ``error`` if that call failed; other rows are unaffected.
 
     ``unanswered`` marks the errors that are the service's fault, and not that of a missing or rejected input.
+    ``schema`` is the JSON Schema, as text, that replies should fit.
     """
 
     def connect() -> Callable[[str, str], str]:
         chat = model()
-        return lambda *parts: chat(Prompt(*parts))
+        return lambda *parts: chat(Prompt(*parts, schema))
 
     return _call_per_row(rows, [instructions, content], connect, "reply", policy)
 
@@ -103,6 +125,7 @@ def embed(
 
     An index with gaps would give wrong answers silently, so a failed or incomplete call fails the job.
     """
+    model = policy.paced(model, rows)
 
     @F.arrow_udf("array<double>")
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -125,6 +148,8 @@ def embed(
 def _call_per_row(
     rows: DataFrame, arguments: list[Column], connect: Callable[[], Callable], name: str, policy: CallPolicy
 ) -> DataFrame:
+    connect = policy.paced(connect, rows)
+
     @F.arrow_udf("struct<value: string, error: string, unanswered: boolean>")
     def outcomes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         client = connect()

@@ -6,7 +6,7 @@ import json
 import uuid
 from pathlib import Path
 
-from tarnworks.models import model_name
+from tarnworks.models import Named, is_named, model_name
 
 
 def recorded(model, folder: Path):
@@ -22,8 +22,7 @@ def recorded(model, folder: Path):
 
         return call
 
-    connect.model_name = model_name(model)
-    return connect
+    return _named_like(model, connect)
 
 
 def unreachable(model):
@@ -35,8 +34,24 @@ def unreachable(model):
 
         return call
 
-    connect.model_name = model_name(model)
-    return connect
+    return _named_like(model, connect)
+
+
+def fake_clock():
+    """A clock on which sleeping takes no time. It notes each of its ``waits``."""
+
+    class FakeClock:
+        def __init__(self):
+            self.now, self.waits = 0.0, []
+
+        def monotonic(self):
+            return self.now
+
+        def sleep(self, seconds):
+            self.now += seconds
+            self.waits.append(seconds)
+
+    return FakeClock()
 
 
 def calls_in(folder: Path) -> list[list]:
@@ -54,3 +69,7 @@ def write_folder(folder: Path, files: dict[str, bytes]) -> str:
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(content)
     return str(folder)
+
+
+def _named_like(model, factory):
+    return Named(model_name(model), factory) if is_named(model) else factory

@@ -46,6 +46,13 @@ def test_chat_is_retried_on_passing_trouble_only(service, monkeypatch):
     assert "made-up" not in repr(chat)
 
 
+def test_a_schema_is_sent_as_the_format_of_the_response(service):
+    service.replies.append({"choices": [{"message": {"content": "{}"}}]})
+    clients.HostedChat(URL, "small")(Prompt("Extract", "text", '{"type": "object"}'))
+    sent = json.loads(service.requests[0].data)["response_format"]
+    assert sent == {"type": "json_schema", "json_schema": {"name": "reply", "schema": {"type": "object"}}}
+
+
 def test_vectors_come_back_in_the_order_of_their_texts(service):
     service.replies.append({"data": [{"index": 1, "embedding": [2.0]}, {"index": 0, "embedding": [1.0]}]})
     embedder = clients.HostedEmbedder(URL, "small", lead_ins={QUERY: "query: "})

@@ -1,16 +1,20 @@
 """Model calls: alignment, isolation of failures, retries and limits."""
 
+import random
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarnworks.models import QUERY, RateLimited, Rejected, model_name
+from tarnworks.models import QUERY, Named, RateLimited, Rejected, UnnamedModel, model_name
 from tarnworks.models.offline import HashedWordEmbedder
 from tarnworks.operators.inference import CallPolicy, ask, embed
-from tests.fakes import calls_in, recorded
+from tarnworks.operators.quotas import TokenBucket, divide_quota
+from tests.fakes import calls_in, fake_clock, recorded
 from tests.support import rows_of
 
 
@@ -54,9 +58,8 @@ def test_calls_at_once_are_bounded(spark):
 
 
 @pytest.mark.parametrize("refusals, waits", [(0, []), (4, [5, 10, 20, 40]), (5, [5, 10, 20, 40])])
-def test_rate_limits_get_five_attempts_with_doubling_waits(monkeypatch, refusals, waits):
-    slept, attempts = [], []
-    monkeypatch.setattr("tarnworks.operators.inference.sleep", slept.append)
+def test_rate_limits_get_five_attempts_with_doubling_waits(refusals, waits):
+    policy, attempts = CallPolicy(jitter=0, clock=fake_clock()), []
 
     def client():
         attempts.append(None)
@@ -65,11 +68,74 @@ def test_rate_limits_get_five_attempts_with_doubling_waits(monkeypatch, refusals
         return "fine"
 
     if refusals < 5:
-        assert CallPolicy().call(client) == "fine"
+        assert policy.call(client) == "fine"
     else:
         with pytest.raises(RateLimited):
-            CallPolicy().call(client)
-    assert (slept, len(attempts)) == (waits, min(refusals + 1, 5))
+            policy.call(client)
+    assert (policy.clock.waits, len(attempts)) == (waits, min(refusals + 1, 5))
+
+
+def test_jitter_only_lengthens_the_waits():
+    def refuse():
+        raise RateLimited()
+
+    policy = CallPolicy(clock=fake_clock())
+    for _ in range(50):
+        with pytest.raises(RateLimited):
+            policy.call(refuse)
+    stretches = np.reshape(policy.clock.waits, (50, 4)) / [5, 10, 20, 40]
+    assert 1 <= stretches.min() < 1.1 and 1.4 < stretches.max() <= 1.5
+
+
+def busiest_minute(times):
+    times = np.sort(times)
+    return (times.searchsorted(times + 60 - 1e-6) - np.arange(len(times))).max()
+
+
+@pytest.mark.parametrize("per_minute", [1, 7, 600])
+def test_a_bucket_keeps_to_its_share_in_every_minute_even_after_pauses(per_minute):
+    clock, rng, times = fake_clock(), random.Random(0), []
+    bucket = TokenBucket(per_minute, clock)
+    for _ in range(10):
+        clock.sleep(rng.choice([0, 1, 45, 500]))
+        for _ in range(rng.randint(1, 3 * per_minute)):
+            bucket.take()
+            times.append(clock.now)
+    assert busiest_minute(times) == per_minute
+
+
+def test_threads_share_one_bucket():
+    clock = fake_clock()
+    bucket = TokenBucket(30, clock)
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda _: bucket.take(), range(300)))
+    assert clock.now == pytest.approx(600)
+
+
+def test_all_tasks_together_keep_to_the_quota_with_their_retries(spark):
+    clock = fake_clock()
+
+    def connect():
+        attempts = []
+
+        def call(prompt):
+            attempts.append(str(clock.now))
+            if len(attempts) < 3 and prompt.content.endswith("0"):
+                raise RateLimited()
+            return " ".join(attempts.pop() for _ in range(len(attempts)))
+
+        return call
+
+    policy = CallPolicy(threads=1, tasks=4, first_wait=0.1, requests_per_minute=50, clock=clock)
+    asked = ask(numbered(spark, 400, 20), F.lit(""), F.col("text"), connect, policy)
+    times = [float(moment) for row in asked.collect() for moment in row.reply.split()]
+    assert len(times) == 480 and 45 <= busiest_minute(times) <= 50
+
+
+def test_a_small_quota_leaves_few_tasks(spark):
+    assert (divide_quota(spark, 3, tasks=16), divide_quota(spark, 100, tasks=16)) == ((3, 1), (16, 6))
+    with pytest.raises(ValueError):
+        divide_quota(spark, 0)
 
 
 def test_filtering_on_a_reply_does_not_repeat_the_call(spark, tmp_path):
@@ -90,6 +156,15 @@ def test_an_incomplete_embedding_reply_fails_the_job(spark):
 
 
 def test_models_are_told_apart_by_their_factory_and_its_arguments():
-    factories = [dict, HashedWordEmbedder, partial(dict, model="a"), partial(dict, model="b"), partial(dict, object())]
+    factories = [dict, HashedWordEmbedder, partial(dict, model="a"), partial(dict, model="b"), partial(dict, list)]
+    factories += [Named("small", lambda: None), Named("large", lambda: None)]
     assert len(set(map(model_name, factories))) == len(factories)
-    assert model_name(partial(dict, object())) == model_name(factories[-1])
+    assert model_name(partial(dict, model="a")) == model_name(factories[2])
+
+
+@pytest.mark.parametrize(
+    "factory", [lambda: None, HashedWordEmbedder(), HashedWordEmbedder().__call__, partial(dict, object())]
+)
+def test_models_that_could_be_mistaken_for_others_need_a_name(factory):
+    with pytest.raises(UnnamedModel):
+        model_name(factory)

@@ -144,7 +144,7 @@ def test_sentiment_stores_whole_texts_and_failures_apart(spark, lookup, folder,
     assert judged[1].markdown_text.count("decline") == 4000 and judged[2].markdown_text.endswith("(café \\ bar)")
     assert len(calls_in(tmp_path / "asked")) == 2
     assert rows_of(report_sentiment_counts(spark, lookup, output)) == [("negative", 1), ("positive", 1)]
-    instructions, content = max((prompt for (prompt,) in calls_in(tmp_path / "asked")), key=lambda p: len(p[1]))
+    instructions, content, _ = max((prompt for (prompt,) in calls_in(tmp_path / "asked")), key=lambda p: len(p[1]))
     assert "Acme for 2022, quarter 1" in instructions and content == judged[1].markdown_text[:20_000].strip()
 
     def unhelpful(prompt):
