@@ -137,12 +137,10 @@ def collect_replies(
 
     Outcomes are published about ``pairs_per_run`` at a time, which bounds the paid calls that a crash can waste.
     ``share`` stops after that part of the open pairs, to stay within a budget. A failed call is stored with its
-    error, and made again only with ``retry_failed``.
+    error. If it went unanswered, the next run makes it again; if the service rejected it, only with ``retry_failed``.
     """
     schema = StructType.fromDDL(REPLY_SCHEMA)
-    settled = store.read_or_empty(REPLIES, schema)
-    if retry_failed:
-        settled = settled.where(F.isnull("error"))
+    settled = store.read_or_empty(REPLIES, schema).where(F.isnull("error") if retry_failed else ~F.col("unanswered"))
     prompt = F.sha2(F.concat(F.lit(f"{model_name(model)}\n{MATCH_INSTRUCTIONS}\n"), _listings()), 256)
     pairs = scratch_table(pairs.withColumn("prompt", prompt))
     pending = keyed_join(pairs, settled, QUESTION, "left_anti").where(uniform_draw(PAIR, seed=0) < share)

@@ -127,7 +127,7 @@ def test_a_crash_wastes_at_most_one_run_and_failures_can_be_retried(spark, tmp_p
     wasted = len(calls_in(tmp_path / "calls")) - store.read(matching.REPLIES).count()
     replies = matching.collect_replies(store, pairs, model, pairs_per_run=10)
     assert 0 < wasted < 20 and len(calls_in(tmp_path / "calls")) == 40 + wasted
-    assert Counter(row.error for row in replies.collect()) == {None: 37, "ValueError: A product has no text": 3}
+    assert Counter(row.error for row in replies.collect()) == {None: 37, "Rejected: A product has no text": 3}
 
     def mended():
         return lambda prompt: "no"
@@ -137,6 +137,15 @@ def test_a_crash_wastes_at_most_one_run_and_failures_can_be_retried(spark, tmp_p
     assert Counter(row.reply for row in retried.collect()) == {"Yes, they are.": 37, "no": 3}
 
 
+def test_resuming_after_an_outage_asks_about_every_pair_again(spark, small_source, tmp_path, output):
+    during = matching.product_match_resume(spark, small_source, output, unreachable(ErraticMatcher), installments=[1.0])
+    assert {row.failed for row in during.collect()} == {True}
+    model = recorded(ErraticMatcher, tmp_path / "calls")
+    after = matching.product_match_resume(spark, small_source, output, model)
+    assert_same_rows(after, matching.product_match_resume(spark, small_source, installments=[1.0]))
+    assert len(calls_in(tmp_path / "calls")) == during.count()
+
+
 def test_resolving_again_costs_no_calls(spark, small_source, tmp_path, output):
     first = resolved_catalog(spark, small_source, output)
     model = recorded(WordOverlapMatcher, tmp_path / "calls")
