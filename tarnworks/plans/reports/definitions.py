@@ -81,3 +81,21 @@ REPORT_SENTIMENTS = f"""
 REPORT_SENTIMENT_COUNTS = f"""
     SELECT sentiment AS investment_sentiment, count(*) AS report_count FROM ({REPORT_SENTIMENTS}) GROUP BY ALL
 """
+
+FIGURE_AND_PLAN_RECORDS = rf"""
+    WITH lines AS MATERIALIZED (
+        SELECT pdf_path, line, string_split(line, ' | ') AS cells
+        FROM (SELECT pdf_path, unnest(string_split(whole_text, chr(10))) AS line FROM ({_WHOLE_TEXTS}))
+        WHERE length(line) <= 2000
+    )
+    SELECT pdf_path, 'figure' AS schema_name, cells[1] AS statement, cells[2] AS time_label,
+           TRY_CAST(cells[3] AS BIGINT) AS year,
+           TRY_CAST(regexp_replace(cells[4], '[^0-9]', '', 'g') AS BIGINT) * if(cells[4] LIKE '%(%', -1, 1) AS usd
+    FROM lines
+    WHERE len(cells) = 4 AND regexp_full_match(cells[3], '[0-9]{{4}}')
+      AND (cells[4] = 'n/a' OR regexp_full_match(cells[4], '\$?([0-9,]+|\([0-9,]+\))') AND usd IS NOT NULL)
+    UNION ALL BY NAME
+    SELECT pdf_path, 'plan' AS schema_name, regexp_extract(line, '^(.*?) (beat|missed) its plan', 1) AS unit,
+           regexp_extract(line, ' (beat|missed) its plan', 1) = 'beat' AS beat
+    FROM lines WHERE regexp_matches(line, ' (beat|missed) its plan')
+"""
