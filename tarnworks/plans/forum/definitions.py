@@ -69,3 +69,22 @@ def nearest_passages(k: int) -> str:
 
 
 SEMANTIC_SEARCH = nearest_passages(3)
+
+TEXT_LABELS = """
+    SELECT task, id, if(body <> '', coalesce(upper(label), 'unsure'), NULL) AS reply, label,
+           CASE WHEN coalesce(body, '') = '' THEN 'no_text' WHEN label IS NULL THEN 'invalid_reply' END AS error
+    FROM (
+        SELECT *, if(list_max(uses) > 0, labels[list_position(uses, list_max(uses))], NULL) AS label
+        FROM (
+            SELECT *, [len([word FOR word IN words IF lower(word) = lower(offered)]) FOR offered IN labels] AS uses
+            FROM (
+                SELECT *, regexp_extract_all(body, '[A-Za-z0-9]+') AS words
+                FROM (
+                    SELECT 'subject' AS task, id, body, ['File', 'Table', 'Socket', 'Thread'] AS labels
+                    FROM qa_questions
+                    UNION ALL SELECT 'advice', id, body, ['Wrap', 'Drop', 'Copy'] FROM qa_answers
+                )
+            )
+        )
+    )
+"""
