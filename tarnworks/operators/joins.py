@@ -7,8 +7,10 @@ splits the partitions of hot keys.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.operators.profiling import SizeMeter
@@ -18,6 +20,7 @@ from tarnworks.workspace import scratch_table
 MAX_BROADCAST_KEYS = 5_000_000
 MAX_BROADCAST_BYTES = 64 << 20
 HASH_TABLE_BYTES_PER_ROW = 48
+COUNTED_RANGES, PUSHED_RANGES = 4096, 32
 
 
 def sized_for_join(lookup: DataFrame) -> DataFrame:
@@ -65,6 +68,22 @@ def narrow_to_batch(history: DataFrame, batch: DataFrame, keys: Sequence[str], b
     return keyed_join(history.withColumn("_hash", F.xxhash64(*keys)), hashes, ["_hash"], "left_semi").drop("_hash")
 
 
+def in_ranges_of(batch: DataFrame, key: str) -> Column:
+    """A filter that reaches the files, and keeps at least the values of an integer ``key`` that ``batch`` has.
+
+    It leaves out the widest gaps between them, so one old key among recent ones doesn't bring in all since.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.shiftright(key, ((highest - lowest) // COUNTED_RANGES).bit_length())
+    counted = batch.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key))
+    _, firsts, lasts = zip(*sorted(counted.collect()))
+    after_gaps = sorted(range(1, len(firsts)), key=lambda place: lasts[place - 1] - firsts[place])[: PUSHED_RANGES - 1]
+    ranges = pairwise([0, *sorted(after_gaps), len(firsts)])
+    return reduce(lambda a, b: a | b, (F.col(key).between(firsts[start], lasts[stop - 1]) for start, stop in ranges))
+
+
 def enrich_left(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str) -> DataFrame:
     """Add the lookup's columns to every fact; they are null where the key is null or unknown."""
     lookup = lookup.withColumnRenamed(lookup_key, "_lookup_key")

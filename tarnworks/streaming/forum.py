@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnworks.concurrency import all_at_once
 from tarnworks.functions.times import instant
 from tarnworks.jobs import job
-from tarnworks.operators.joins import narrow_to_batch
+from tarnworks.operators.joins import in_ranges_of, narrow_to_batch
 from tarnworks.operators.upserts import KeyedTable
 from tarnworks.plans.forum.threads import ANSWER_SCHEMA, QUESTION_SCHEMA, START, join_threads
 from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Run, Store
 from tarnworks.streaming.runner import keep_current, read_landed
-from tarnworks.workspace import scratch_table
+from tarnworks.workspace import counted_scratch_table
 
 # Most activity is on recent questions. Keeping consecutive ids together lets a batch touch few partitions.
 POSTS = KeyedTable("forum_posts", ["id"], locality="id DIV 1000")
@@ -38,15 +38,14 @@ def follow_forum(
 
     A stream-to-stream join would have to hold every post in Spark's state for ever, because an answer may come at
     any time. Instead posts are appended to a table, and each batch rebuilds the threads that it touches.
-    ``source`` holds the tags, of which only the batch's range of ids is read.
+    ``source`` holds the tags, of which only the batch's ranges of ids are read.
     """
     store = Store(spark, output)
 
     def update(run: Run, batch: DataFrame) -> None:
-        new = scratch_table(batch)
-        count, lowest, highest = new.agg(F.count("*"), F.min("id"), F.max("id")).first()
+        new, count = counted_scratch_table(batch)
         posts = narrow_to_batch(POSTS.around(store, new), new, ["id"], count).unionByName(new)
-        tags = scan(spark, source, "qa_tags", where=F.col("id").between(lowest, highest))
+        tags = scan(spark, source, "qa_tags", where=in_ranges_of(new, "id"))
         replies = posts.where("is_answer").withColumnRenamed("id", "parentid")
         threads = join_threads(posts.where("NOT is_answer"), replies, narrow_to_batch(tags, new, ["id"], count))
         all_at_once(spark, lambda: POSTS.append(run, new), lambda: LIVE_THREADS.upsert(run, threads))

@@ -1,15 +1,16 @@
 """Ingesting shop events and keeping the dashboard's tables exact.
 
 Distinct counts can't be added up batch by batch, and Spark's streaming aggregations don't support them. So each
-batch is compared with the stored history of just the sessions that it touches. That tells which visits, orders
-and buying sessions are new, and those can be added. The history is kept as visits, of which only the batch's hours
-are read, and filtered where they lie instead of being shuffled. Totals and buyers are keyed tables, so a batch
-rewrites only the partitions of its own hours and sessions.
+batch is compared with the stored history of just the sessions that it touches. That tells which visits and orders
+are new, and those can be added. The history is kept as visits, of which only the batch's hours are read, and filtered
+where they lie instead of being shuffled. A brand's buying sessions span all time, so they are keyed state instead.
+Totals are keyed tables, of which a batch rewrites only the partitions of its own hours and brands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,23 +19,25 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnworks.concurrency import all_at_once, side_by_side
 from tarnworks.functions.times import instant_from_micros
 from tarnworks.jobs import job
-from tarnworks.operators.joins import keyed_join, narrow_to_batch
+from tarnworks.operators.joins import narrow_to_batch
 from tarnworks.operators.upserts import KeyedTable
 from tarnworks.plans.shop import metrics
 from tarnworks.plans.shop.events import DAY, EVENT_SCHEMA, EVENTS, clean_events, with_day
 from tarnworks.plans.shop.metrics import HOUR_AND_BRAND, HOUR_AND_SESSION, is_purchase
 from tarnworks.sources.store import Run, Store, in_few_files
+from tarnworks.streaming.first_seen import KeyMemory
 from tarnworks.streaming.runner import keep_current, read_landed
-from tarnworks.workspace import counted_scratch_table, scratch_table
 
 VISITS = "visits"
 VISIT = [*HOUR_AND_BRAND, "user_session"]
 BRAND_AND_SESSION = ["brand", "user_session"]
 PURCHASE_SESSIONS = KeyedTable(metrics.PURCHASE_SESSIONS, ["purchase_session", "event_hour"], locality="event_hour")
 HOURLY_METRICS = KeyedTable(metrics.HOURLY_METRICS, HOUR_AND_BRAND, locality="event_hour")
-BRAND_BUYERS = KeyedTable("brand_buyers", BRAND_AND_SESSION, locality="user_session")
 BRAND_TOTALS = KeyedTable("brand_totals", ["brand"])
 
+# The figure of a run that names the version of the events from which the state of buying sessions began.
+STATE_ORIGIN = "buyers_seeded_from_version"
+
 # A batch with more different hours than this is a backlog, and reads the whole days that it touches.
 MAX_PUSHED_HOURS = 1000
 
@@ -62,7 +65,11 @@ def ingest_events(
 @job
 def refresh_cycle(spark: SparkSession, landing: str, output: str, every: str | None = None) -> StreamingQuery:
     """One cycle of the shop's schedule: import the new event files and refresh all three dashboard tables."""
-    return ingest_events(spark, landing, output, every, (refresh_hourly_tables, refresh_brand_metrics))
+    buyers = KeyMemory(spark, stays_loaded=every is not None)
+    steps = refresh_hourly_tables, partial(refresh_brand_metrics, buyers=buyers)
+    query = ingest_events(spark, landing, output, every, steps)
+    buyers.close_after(query)
+    return query
 
 
 def refresh_hourly_tables(run: Run, new: DataFrame) -> None:
@@ -120,22 +127,26 @@ def hourly_increments(earlier: DataFrame, new: DataFrame) -> DataFrame:
     return metrics.visit_measures(visits, is_visit & ~F.col("known"), is_order & ~was_order)
 
 
-def refresh_brand_metrics(run: Run, new: DataFrame) -> None:
-    """Bring the all-time brand metrics up to date, with the help of a stored list of each brand's buying sessions."""
-    store = run.store
-    if _covers_stored_events(store, BRAND_TOTALS.name):
-        buyers, count = counted_scratch_table(_buyers(new))
-        known = narrow_to_batch(BRAND_BUYERS.around(store, buyers), buyers, BRAND_AND_SESSION, count)
-        first_time = scratch_table(keyed_join(buyers, known, BRAND_AND_SESSION, "left_anti", nulls_match=True))
-        # Products and takings simply add up, but a session counts only the first time that it buys a brand.
-        sales = metrics.brand_totals(new).withColumn("sessions", F.lit(0).cast("bigint"))
-        increments = sales.unionByName(first_time.select("brand", F.lit(1).alias("sessions")), allowMissingColumns=True)
-        steps = lambda: BRAND_BUYERS.append(run, first_time), lambda: BRAND_TOTALS.add_totals(run, increments)
+def refresh_brand_metrics(run: Run, new: DataFrame, buyers: KeyMemory | None = None) -> None:
+    """Bring the all-time brand metrics up to date, with the help of keyed state for each brand's buying sessions.
+
+    Events that were stored without this step, such as the initial load, become the initial state of a new one.
+    """
+    store, sales = run.store, metrics.brand_totals(new).withColumn("sessions", F.lit(0).cast("bigint"))
+    is_current, origin = _covers_stored_events(store, BRAND_TOTALS.name), store.last_change(EVENTS)
+    if is_current:
+        origin = int(store.resolve(version=origin).metrics.get(STATE_ORIGIN, origin))
+    run.report(**{STATE_ORIGIN: origin})
+    history = (lambda: _buyers(store.read(EVENTS, origin))) if origin else None
+    state = f"{store.location}/streams/brand-buyers-{origin}"
+    first_time = (buyers or KeyMemory(store.spark)).first_seen(state, run.job_id, _buyers(new), history)
+
+    # Products and takings simply add up, but a session counts only the first time that it buys a brand.
+    increments = sales.unionByName(first_time.select("brand", F.lit(1).alias("sessions")), allowMissingColumns=True)
+    if is_current:
+        BRAND_TOTALS.add_totals(run, increments)
     else:
-        events = run.read(EVENTS)
-        totals = metrics.brand_totals(events)
-        steps = lambda: BRAND_BUYERS.replace(run, _buyers(events)), lambda: BRAND_TOTALS.replace(run, totals)
-    all_at_once(store.spark, *steps)
+        BRAND_TOTALS.replace(run, metrics.brand_totals(run.read(EVENTS)))
     run.replace(metrics.BRAND_METRICS, metrics.rank_brands(run.read(BRAND_TOTALS.name)))
 
 
@@ -155,7 +166,7 @@ def _in_hours_of(events: DataFrame) -> Column:
 
 
 def _buyers(events: DataFrame) -> DataFrame:
-    return events.where(is_purchase() & F.isnotnull("user_session")).select(*BRAND_AND_SESSION).distinct()
+    return events.where(is_purchase() & F.isnotnull("user_session")).select(*BRAND_AND_SESSION)
 
 
 def _covers_stored_events(store: Store, *tables: str) -> bool:

@@ -2,10 +2,12 @@
 
 import os
 import random
+import time
 from datetime import timedelta
 
 import pytest
 
+from tarnworks.operators.joins import in_ranges_of
 from tarnworks.plans.amounts.product import AMOUNT_SCHEMA, daily_amount_stats
 from tarnworks.plans.forum.threads import ANSWER_SCHEMA, QUESTION_SCHEMA
 from tarnworks.plans.shop import metrics
@@ -13,10 +15,11 @@ from tarnworks.plans.shop.events import DAY, EVENT_SCHEMA, EVENTS, clean_events,
 from tarnworks.plans.trips.tables import TRIP_SCHEMA
 from tarnworks.sources.store import Run, Store
 from tarnworks.streaming.amounts import RUNNING_STATS, follow_amounts
+from tarnworks.streaming.first_seen import KeyMemory
 from tarnworks.streaming.forum import LIVE_THREADS, follow_forum
-from tarnworks.streaming.shop import ingest_events, refresh_cycle
+from tarnworks.streaming.shop import ingest_events, refresh_brand_metrics, refresh_cycle
 from tarnworks.streaming.trips import ZONE_WAITS, follow_zone_waits
-from tests.support import assert_same_rows, table, utc, write_tables
+from tests.support import assert_same_rows, final_plan, table, utc, write_tables
 
 
 def random_events(seed, count=50, hours=(0, 1, 30, None)):
@@ -105,8 +108,8 @@ def batch_cost(spark, output, monkeypatch, job):
 @pytest.mark.parametrize("hours", [30, 240])
 def test_a_shop_batch_costs_the_same_after_any_history(spark, land, output, monkeypatch, tiny_partitions, hours):
     def purchase(hour, session):
-        time = utc("2020-01-15") + timedelta(hours=hour)
-        return {"event_time": time, "event_type": "purchase", "brand": "a", "user_session": session}
+        moment = utc("2020-01-15") + timedelta(hours=hour)
+        return {"event_time": moment, "event_type": "purchase", "brand": "a", "user_session": session}
 
     history, batch = [purchase(hour, str(hour)) for hour in range(hours)], [purchase(3, "3"), purchase(3, "new")]
     refresh_cycle(spark, land(history, EVENT_SCHEMA), output)
@@ -116,6 +119,70 @@ def test_a_shop_batch_costs_the_same_after_any_history(spark, land, output, monk
     assert_equals_rebuild(spark, output, history + batch)
 
 
+@pytest.mark.parametrize("sessions", [300, 3000])
+def test_a_scattered_batch_touches_only_its_own_buyers(spark, land, tmp_path, output, monkeypatch, sessions):
+    def purchases(numbers):
+        return [{"event_type": "purchase", "product_id": 1, "brand": "ab"[n % 2], "user_session": str(n)} for n in numbers]
+
+    def cycle():
+        ingest_events(spark, landing, output, refresh=[refresh_brand_metrics])
+
+    history, batch = purchases(range(sessions)), purchases([*range(0, sessions, sessions // 100), *range(-40, 0)]) * 3
+    shop_initial_load(spark, write_tables(tmp_path / "raw", shop_events=table(spark, history, EVENT_SCHEMA)), output)
+    landing = land(history[:1], EVENT_SCHEMA)
+    cycle()
+    land(batch, EVENT_SCHEMA)
+    queries, start = [], KeyMemory._start
+    monkeypatch.setattr(KeyMemory, "_start", lambda *arguments: queries.append(start(*arguments)) or queries[-1])
+    opened, _ = batch_cost(spark, output, monkeypatch, cycle)
+
+    (progress,) = queries[0].recentProgress
+    state = progress.stateOperators[0]
+    assert (opened, progress.numInputRows, state.numRowsUpdated) == (2, 140, 40)
+    totals = metrics.brand_totals(clean_events(table(spark, history + history[:1] + batch, EVENT_SCHEMA)))
+    assert_same_rows(Store(spark, output).read(metrics.BRAND_METRICS), metrics.rank_brands(totals))
+
+
+def test_keys_are_new_once_even_if_their_state_broke_off_midway(spark, tmp_path, monkeypatch):
+    def first_seen(batch, rows):
+        keys = table(spark, rows, "brand string, session string")
+        return KeyMemory(spark).first_seen(str(tmp_path / "state"), batch, keys, lambda: known)
+
+    known, rows = table(spark, [("a", "s")], "brand string, session string"), [("a", "s"), (None, "s"), ("", "s")] * 2
+    (tmp_path / "no folder").write_text("")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="no folder"):
+        patch.setattr("tarnworks.streaming.first_seen.scratch_folder", lambda _: str(tmp_path / "no folder" / "x"))
+        first_seen("one", rows)
+    assert_same_rows(first_seen("one", rows), [(None, "s"), ("", "s")])
+    assert_same_rows(first_seen("two", [*rows, ("s", None)]), [("s", None)])
+
+
+def test_a_continuous_cycle_loads_its_state_once_and_unloads_it_at_the_end(spark, land, output):
+    query = refresh_cycle(spark, land(random_events(1), EVENT_SCHEMA), output, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        running = {active.runId for active in spark.streams.active}
+        land(random_events(2), EVENT_SCHEMA)
+        query.processAllAvailable()
+        assert len(running) == 2 and running == {active.runId for active in spark.streams.active}
+    finally:
+        query.stop()
+    assert_equals_rebuild(spark, output, random_events(1) + random_events(2))
+    deadline = time.monotonic() + 30
+    while spark.streams.active and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not spark.streams.active
+
+
+def test_one_old_id_does_not_widen_a_scan_to_all_ids_since(spark, tmp_path):
+    spark.range(-5, 100_000).write.parquet(str(tmp_path / "ids"))
+    ids, batch = spark.read.parquet(str(tmp_path / "ids")), [(-3,), (None,), *((n,) for n in range(99_000, 99_900, 7))]
+    kept = ids.where(in_ranges_of(table(spark, batch, "id bigint"), "id"))
+    assert set(batch) - {tuple(row) for row in kept.collect()} == {(None,)} and kept.count() <= 901
+    assert "PushedFilters: [Or(" in final_plan(kept)
+    assert ids.where(in_ranges_of(table(spark, [], "id bigint"), "id")).isEmpty()
+
+
 @pytest.mark.parametrize("threads", [15, 120])
 def test_a_forum_batch_costs_the_same_after_any_history(spark, land, tmp_path, monkeypatch, tiny_partitions, threads):
     ids, recent, output = range(0, 1000 * threads, 1000), utc("2016-11-01"), str(tmp_path / "output")
