@@ -1,5 +1,7 @@
 """Neighbor search, projections and maps against brute force in NumPy."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,7 @@ from tarnworks.operators.cells import fit_centers
 from tarnworks.operators.layout import neighbor_map
 from tarnworks.operators.neighbors import ShardedIndex, nearest_neighbors, neighbors_within
 from tarnworks.operators.projection import with_principal_components
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, final_plan, rows_of, table
 
 
 def unit(matrix):
@@ -66,6 +68,13 @@ def test_scores_that_differ_below_single_precision_still_rank_exactly(spark):
     assert_same_rows(neighbors_within(as_table(spark, points), 3), brute_force(points, points, 3, skip_self=True))
 
 
+def test_a_table_that_searches_itself_scores_each_pair_of_blocks_once(spark, any_layout):
+    points = clustered(900, 50)
+    found = neighbors_within(as_table(spark, points), 3, shard_rows=150)
+    assert re.search(rf"direct_shuffle_partition_id\(tile#\d+\), {6 * 7 // 2}\)", final_plan(found))
+    assert_same_rows(found, brute_force(points, points, 3, skip_self=True))
+
+
 def test_centers_stay_within_their_broadcast_bound(spark, with_cells, monkeypatch):
     monkeypatch.setattr("tarnworks.operators.cells.MAX_CENTER_BYTES", 16 * 16 * 8)
     assert 12 <= len(fit_centers(as_table(spark, clustered(6000, 1)), 6000)) <= 20
