@@ -1,7 +1,8 @@
-"""Stored vector indexes of texts: keeping one in line with its corpus, and searching it.
+"""Stored vector indexes of texts: keeping one in line with its corpus, upserting into it, and searching it.
 
 An index is a keyed table of an ``id``, which may be any string, a ``chunk_text``, any other columns, a ``digest`` of
-all that and of the model's name, and the text's ``vector``. Two more tables lay the vectors out in cells for searches.
+all that and of the model's name, and the text's ``vector``. It is tied to one embedding model, whose name is stored
+with it. Once it has been laid out in cells, every change also revises those, so it is searchable at every version.
 """
 
 from __future__ import annotations
@@ -10,17 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.concurrency import spread
-from tarnworks.models import PASSAGE, EmbeddingModel, model_name
+from tarnworks.models import PASSAGE, QUERY, EmbeddingModel, model_name
+from tarnworks.operators.cell_upkeep import StoredCells
 from tarnworks.operators.inference import CallPolicy, embed
 from tarnworks.operators.joins import keyed_join, sized_for_join
-from tarnworks.operators.neighbors import divide_into_cells, measure_probes, search_cells
-from tarnworks.operators.upserts import KeyedTable
-from tarnworks.sources.store import NotPublished, Run, Store, in_few_files
+from tarnworks.operators.upserts import KeyedTable, latest_per_key
+from tarnworks.sources.store import Run, Store
 from tarnworks.sources.tables import summary_table
 from tarnworks.workspace import scratch_table
 
 INSERTED, REPLACED, DELETED, UNCHANGED = ACTIONS = ("inserted", "replaced", "deleted", "unchanged")
-CALIBRATION_SCHEMA = "k int, recall double, probes int"
+
+
+class WrongModel(ValueError):
+    """Vectors of different models can't be compared."""
 
 
 def sync_index(
@@ -31,27 +35,38 @@ def sync_index(
     ``corpus`` has a unique ``id`` and a ``chunk_text``, both never null. Only new and changed records are embedded,
     and none if they bring their ``vector`` from :func:`with_vectors`. If nothing has changed, nothing is staged.
     """
-    table, records = KeyedTable(index, ["id"]), _with_digest(corpus, model)
+    return _bring_in_line(run, index, corpus, run.store.read(index) if run.store.exists(index) else None, model, policy)
 
-    def embedded(rows: DataFrame) -> DataFrame:
-        rows = rows if "vector" in corpus.columns else embed(rows, "chunk_text", model, PASSAGE, policy)
-        return rows.select(*(column for column in records.columns if column != "vector"), "vector")
 
-    if not run.store.exists(index):
-        table.replace(run, embedded(records))
-        compared = run.read(index).withColumn("action", F.lit(INSERTED))
-        counts = {INSERTED: run.rows_written(index)}
-    else:
-        stored = run.store.read(index).select("id", F.col("digest").alias("stored_digest"))
-        action = F.when(F.isnull("stored_digest"), INSERTED).when(F.isnull("digest"), DELETED)
-        action = action.when(F.col("digest") != F.col("stored_digest"), REPLACED).otherwise(UNCHANGED)
-        compared = scratch_table(records.join(stored, "id", "full").withColumn("action", action), "action")
-        counts = dict(compared.groupBy("action").count().collect())
-        if counts.keys() - {UNCHANGED}:
-            changed = spread(compared.where(F.col("action").isin(INSERTED, REPLACED)))
-            table.upsert(run, embedded(changed), removed=compared.where(F.col("action") == DELETED))
-    run.report(**{action: counts.get(action, 0) for action in ACTIONS})
-    return compared.select("id", "action")
+def upsert_index(
+    run: Run,
+    index: str,
+    records: DataFrame,
+    model: EmbeddingModel,
+    policy: CallPolicy = CallPolicy(),
+    version: str | None = None,
+    removed: DataFrame | None = None,
+) -> DataFrame:
+    """Stage ``records`` in a searchable ``index``, and remove each ``id`` in ``removed``. Returns each id's ``action``.
+
+    Among the records of one id, the stored one included, the greatest value in the column ``version`` wins, and then a
+    new one. Records with a null ``id`` or ``chunk_text`` are passed over. Only the partitions of these ids are read and
+    only changes are embedded, unless ``model`` isn't the index's: then all records are embedded anew.
+    """
+    store, columns = run.store, records.columns
+    offered = records.dropna(subset=["id", "chunk_text"]).withColumn("_is_new", F.lit(True))
+    removed, stored = (records.limit(0) if removed is None else removed).select("id"), None
+    if store.exists(index):
+        offered = scratch_table(offered)
+        ids = sized_for_join(offered.select("id").union(removed).distinct())
+        concerned = keyed_join(KeyedTable(index, ["id"]).around(store, ids), ids, ["id"], "left_semi")
+        stored = concerned if index_model(store, index) == model_name(model) else store.read(index)
+        offered = offered.union(stored.select(*columns, F.lit(False)))
+    order = [*([F.desc_nulls_last(version)] if version else []), F.desc("_is_new"), F.xxhash64(*columns)]
+    winners = keyed_join(latest_per_key(offered, ["id"], order), removed, ["id"], "left_anti").select(*columns)
+    actions = _bring_in_line(run, index, winners, stored, model, policy)
+    prepare_for_search(run, index)
+    return actions
 
 
 def with_vectors(
@@ -71,52 +86,78 @@ def with_vectors(
 
 
 def prepare_for_search(run: Run, index: str) -> None:
-    """Stage the cells of ``index``, as this run leaves it, unless the stored ones are still those of its records."""
-    if any(write.table == index for write in run.writes) or not _has_current_cells(run.store, index):
-        members, cells = divide_into_cells(run.read(index).select("id", "vector"))
-        run.replace(f"{index}_vectors", in_few_files(members, "shard"), "shard")
-        run.replace(f"{index}_cells", cells)
+    """Stage the cells of ``index``, as this run leaves it, unless it has them already."""
+    cells = StoredCells(index)
+    if not cells.are_current(run.store) and not any(write.table == cells.cells for write in run.writes):
+        cells.lay_out(run)
+
+
+def index_model(store: Store, index: str) -> str | None:
+    """The name of the model that made the index's vectors."""
+    return store.read(f"{index}_model").first().name if store.exists(f"{index}_model") else None
+
+
+def embed_queries(
+    store: Store, index: str, queries: DataFrame, text: str, model: EmbeddingModel, policy: CallPolicy = CallPolicy()
+) -> DataFrame:
+    """Add the ``vector`` by which to search ``index`` for a ``text``. Raises :class:`WrongModel` before any call."""
+    expected = index_model(store, index)
+    if store.exists(index) and expected != model_name(model):
+        raise WrongModel(f"{index} holds vectors of {expected}, so it can't be searched with {model_name(model)}")
+    return embed(queries, text, model, QUERY, policy)
 
 
 def calibrate_search(store: Store, index: str, queries: DataFrame, k: int, recall: float) -> DataFrame:
-    """Measure on typical ``queries`` how many cells a search must visit, and publish that for later searches.
+    """Measure on typical ``queries`` what share of the cells a search must visit, and publish that for later searches.
 
-    Returns the ``k``, ``recall`` and ``probes`` of all measurements. They hold until the index is laid out anew.
+    Returns the ``k``, ``recall`` and ``reach`` of all measurements. They hold until much of the index has changed.
     """
-    probes = measure_probes(queries, *_cell_tables(store, index), k, recall)
-    others = _calibrations(store, index).where((F.col("k") != k) | (F.col("recall") != recall))
-    measured = summary_table(store.spark, [(k, recall, probes)], CALIBRATION_SCHEMA)
-    return store.replace(f"{index}_probes", others.union(measured))
+    return StoredCells(index).calibrate(store, queries, k, recall)
 
 
 def search_index(store: Store, index: str, queries: DataFrame, k: int, recall: float | None) -> DataFrame:
     """``query_id``, ``rank``, ``score`` and the record of the ``k`` best matches of each (``query_id``, ``vector``).
 
-    The search is exact unless a ``recall`` is given. That is measured on these queries, with one scan of all vectors,
-    unless :func:`calibrate_search` has done so. Only ids and vectors move, and only the partitions of the matches
-    are opened for their texts.
+    The search is exact unless a ``recall`` is given. What that takes was measured beforehand, so no query is scored
+    against all vectors. Only ids and vectors move, and only the partitions of the matches are opened for their texts.
     """
-    members, cells = _cell_tables(store, index)
-    known = _calibrations(store, index).where((F.col("k") == k) & (F.col("recall") == recall)).first()
-    found = sized_for_join(search_cells(queries, members, cells, k, recall, known and known.probes))
+    found = sized_for_join(StoredCells(index).search(store, queries, k, recall))
     return keyed_join(KeyedTable(index, ["id"]).around(store, found).drop("digest", "vector"), found, ["id"])
 
 
-def _cell_tables(store: Store, index: str) -> tuple[DataFrame, DataFrame]:
-    if not _has_current_cells(store, index):
-        raise NotPublished(f"{index} at {store.location} has not been prepared for search since it last changed")
-    return store.read(f"{index}_vectors"), store.read(f"{index}_cells")
-
-
-def _calibrations(store: Store, index: str) -> DataFrame:
-    """The measurements that were made on the current cells."""
-    if store.last_change(f"{index}_probes") > store.last_change(f"{index}_cells"):
-        return store.read(f"{index}_probes")
-    return summary_table(store.spark, [], CALIBRATION_SCHEMA)
+def _bring_in_line(
+    run: Run, index: str, corpus: DataFrame, stored: DataFrame | None, model: EmbeddingModel, policy: CallPolicy
+) -> DataFrame:
+    """Stage ``corpus`` in place of the ``stored`` part of an index."""
+    store, table, cells = run.store, KeyedTable(index, ["id"]), StoredCells(index)
+    records, same_model = _with_digest(corpus, model), index_model(store, index) == model_name(model)
 
+    def embedded(rows: DataFrame) -> DataFrame:
+        rows = rows if "vector" in corpus.columns else embed(rows, "chunk_text", model, PASSAGE, policy)
+        return rows.select(*(column for column in records.columns if column != "vector"), "vector")
 
-def _has_current_cells(store: Store, index: str) -> bool:
-    return store.last_change(f"{index}_cells") >= store.last_change(index) > 0
+    if not same_model:
+        run.replace(f"{index}_model", summary_table(store.spark, [(model_name(model),)], "name string"))
+    if stored is None:
+        table.replace(run, embedded(records))
+        compared = run.read(index).withColumn("action", F.lit(INSERTED))
+        counts = {INSERTED: run.rows_written(index)}
+    else:
+        digests = stored.select("id", F.col("digest").alias("stored_digest"))
+        action = F.when(F.isnull("stored_digest"), INSERTED).when(F.isnull("digest"), DELETED)
+        action = action.when(F.col("digest") != F.col("stored_digest"), REPLACED).otherwise(UNCHANGED)
+        compared = scratch_table(records.join(digests, "id", "full").withColumn("action", action), "action")
+        counts = dict(compared.groupBy("action").count().collect())
+        if counts.keys() - {UNCHANGED}:
+            arriving = scratch_table(embedded(spread(compared.where(F.col("action").isin(INSERTED, REPLACED)))))
+            outdated = compared.where(F.col("action").isin(REPLACED, DELETED)).select("id")
+            table.upsert(run, arriving, removed=outdated)
+            if cells.are_current(store) and same_model:
+                cells.revise(run, arriving, keyed_join(stored, outdated, ["id"], "left_semi"))
+            elif cells.are_current(store):
+                cells.lay_out(run)
+    run.report(**{action: counts.get(action, 0) for action in ACTIONS})
+    return compared.select("id", "action")
 
 
 def _with_digest(corpus: DataFrame, model: EmbeddingModel, columns: list[str] | None = None) -> DataFrame:

@@ -10,13 +10,14 @@ from tarnworks.functions.text import strip
 from tarnworks.jobs import job
 from tarnworks.models import PASSAGE, QUERY, ChatModel, EmbeddingModel
 from tarnworks.models.offline import HashedWordEmbedder, QuotingAssistant
-from tarnworks.operators.indexes import calibrate_search, search_index
+from tarnworks.operators.indexes import calibrate_search, embed_queries
 from tarnworks.operators.inference import CallPolicy, ask, embed
 from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.neighbors import nearest_neighbors
 from tarnworks.operators.ordering import with_order_numbers
 from tarnworks.plans.forum.index import PASSAGE_INDEX, as_passages, update_passage_index
 from tarnworks.plans.forum.threads import read_threads
+from tarnworks.plans.texts.search import search_texts
 from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Store
 from tarnworks.workspace import scratch_table
@@ -71,11 +72,11 @@ def ask_index(
     """Answer each distinct non-null ``question`` from the index that ``update_passage_index`` stored.
 
     Returns the ``query``, and for each of its ``k`` passages ``rank``, ``question_id``, ``chunk_text``, ``score`` and
-    the one ``reply``. Only the questions are embedded. The search is exact unless a ``recall`` is given.
+    the one ``reply``. Only the questions are embedded, and only by the index's own model. The search is exact unless a
+    ``recall`` is given.
     """
     questions = _distinct_questions(questions)
-    queries = embed(questions, "question", model, QUERY, policy)
-    passages = scratch_table(search_index(store, PASSAGE_INDEX, queries, k, recall))
+    passages = scratch_table(search_texts(store, PASSAGE_INDEX, questions, model, policy, k, recall))
     answers = scratch_table(answer_questions(questions, passages, chat, policy).drop("context"))
     policy.require_answers(answers)
     answered = passages.join(questions.join(answers, "query_id"), "query_id")
@@ -118,11 +119,12 @@ def calibrate_passage_search(
 ) -> DataFrame:
     """Measure on a table of typical questions how much of the passage index a search must visit for a ``recall``.
 
-    Until the index changes, ``answer_own_questions`` with this ``k`` and ``recall`` then reads only those parts.
+    Without this, ``answer_own_questions`` looks as far as questions need that resemble no passage at all.
     """
     questions = _distinct_questions(scan(spark, source, table, [column], where).toDF("question"))
-    queries = embed(questions, "question", model, QUERY, policy)
-    return calibrate_search(Store(spark, output), PASSAGE_INDEX, queries, k, recall)
+    store = Store(spark, output)
+    queries = embed_queries(store, PASSAGE_INDEX, questions, "question", model, policy)
+    return calibrate_search(store, PASSAGE_INDEX, queries, k, recall)
 
 
 @job

@@ -86,22 +86,15 @@ def qa_embedding_index(
     return stored.select("question_id", "answer_text", "chunk_text", "embeddings", "two_d_vectors")
 
 
-def latest_answer_records(
-    questions: DataFrame,
-    answers: DataFrame,
-    model: EmbeddingModel,
-    policy: CallPolicy = CallPolicy(),
-    characters: int | None = PASSAGE_CHARACTERS,
-) -> DataFrame:
-    """One index record per question, from its answer with the greatest id. Only the winners are embedded."""
+def latest_answers(questions: DataFrame, answers: DataFrame, characters: int | None = PASSAGE_CHARACTERS) -> DataFrame:
+    """One index record per question, from its answer with the greatest id."""
     replies = answers.where(F.isnotnull("body")).select(
         F.col("parentid").alias("id"), F.col("id").alias("answer_id"), F.col("body").alias("answer")
     )
     complete_questions = questions.dropna(subset=["title", "body"])
     winners = latest_per_key(replies, ["id"], [F.desc("answer_id")]).join(complete_questions, "id")
     text = join_and_truncate("title", "body", "answer", limit=characters)
-    records = winners.select(F.col("id").cast("string"), "answer_id", text.alias("chunk_text"))
-    return embed(records, "chunk_text", model, PASSAGE, policy).withColumnRenamed("vector", "embedding")
+    return winners.select(F.col("id").cast("string"), "answer_id", text.alias("chunk_text"))
 
 
 def merge_answers(
@@ -115,8 +108,9 @@ def merge_answers(
 
     The load's records replace those of earlier loads, and other records stay. Repeating a load changes nothing.
     """
+    records = embed(latest_answers(questions, answers), "chunk_text", model, PASSAGE, policy)
     with store.run() as run:
-        run.report(records_upserted=ANSWER_INDEX.upsert(run, latest_answer_records(questions, answers, model, policy)))
+        run.report(records_upserted=ANSWER_INDEX.upsert(run, records.withColumnRenamed("vector", "embedding")))
     return store.read(ANSWER_INDEX.name)
 
 

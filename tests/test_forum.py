@@ -13,16 +13,17 @@ from tarnworks.models.offline import HashedWordEmbedder
 from tarnworks.plans.forum import definitions, topics
 from tarnworks.plans.forum.assistant import answer_questions, ask_index, qa_answer_with_context, qa_ask_stored_index
 from tarnworks.plans.forum.index import ANSWER_INDEX, PASSAGE_INDEX, qa_embedding_index, update_answer_index
+from tarnworks.plans.forum.live_search import qa_live_index_search
 from tarnworks.plans.forum.threads import ANSWER_SCHEMA, QUESTION_SCHEMA, join_threads, load_forum_csvs, qa_big_table
 from tarnworks.sources.store import NotPublished, Store
 from tests.fakes import calls_in, recorded, write_folder
 from tests.support import assert_same_rows, rows_of, run_sql, table, utc, write_tables
 
 
-def embedding(text):
-    counts = np.zeros(64)
+def embedding(text, slots=64):
+    counts = np.zeros(slots)
     for word in re.findall("[A-Za-z0-9]+", text):
-        counts[zlib.crc32(word.lower().encode()) % 64] += 1
+        counts[zlib.crc32(word.lower().encode()) % slots] += 1
     return counts / (np.linalg.norm(counts) or 1)
 
 
@@ -147,6 +148,30 @@ def test_own_questions_are_answered_from_the_stored_index_at_their_recall(spark,
     assert calls_in(tmp_path / "embedded") == [[[own[0][0]], QUERY]]
 
 
+def test_every_run_of_the_live_index_finds_current_records_at_its_recall(spark, any_source):
+    updates = """
+        SELECT CASE WHEN a.creationdate < '2016-11-01T00:00:00Z' THEN 1
+                    WHEN a.creationdate < '2016-12-01T00:00:00Z' THEN 2 ELSE 3 END,
+               q.id, a.id, left(title || ' ' || q.body || ' ' || a.body, 600) AS text
+        FROM qa_questions q JOIN qa_answers a ON parentid = q.id WHERE text IS NOT NULL ORDER BY a.id
+    """
+    unanswered = "id NOT IN (SELECT parentid FROM qa_answers) AND regexp_matches(title, '[A-Za-z0-9]')"
+    titles = dict(rows_of(run_sql(f"SELECT id, title FROM qa_questions WHERE {unanswered}", any_source)))
+    updates, found = rows_of(run_sql(updates, any_source)), sorted(rows_of(qa_live_index_search(spark, any_source)))
+    for run_id, slots in ((1, 64), (2, 64), (3, 64), (4, 61)):
+        latest = {question: (answer, text) for load, question, answer, text in updates if load <= run_id}
+        vectors = {(question, answer): embedding(text, slots) for question, (answer, text) in latest.items()}
+        hits = []
+        for query_id, title in titles.items():
+            truth = dict(zip(vectors, np.array(list(vectors.values())) @ embedding(title, slots)))
+            scores = {row[3:5]: row[5] for row in found if row[:2] == (run_id, query_id)}
+            assert len(scores) == 10 and list(scores.values()) == sorted(scores.values(), reverse=True)
+            assert scores == pytest.approx({record: truth[record] for record in scores}, abs=1e-11)
+            hits += [score >= sorted(truth.values())[-10] - 1e-6 for score in scores.values()]
+        assert np.mean(hits) >= 0.9
+    assert len(found) == 4 * 10 * len(titles)
+
+
 def test_a_question_without_passages_is_still_answered(spark):
     questions = table(spark, [(1, "Why?")], "query_id int, question string")
     passages = table(spark, [], "query_id int, rank int, chunk_text string")

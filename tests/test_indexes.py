@@ -1,18 +1,23 @@
 """Keeping a vector index in line with its corpus."""
 
 import random
+from functools import partial
 
+import numpy as np
 import pytest
 
-from tarnworks.models import QUERY
+from tarnworks.models import PASSAGE, QUERY, Named, UnnamedModel
 from tarnworks.models.offline import HashedWordEmbedder
-from tarnworks.operators.indexes import calibrate_search, prepare_for_search, search_index, sync_index
+from tarnworks.operators import indexes, neighbors
+from tarnworks.operators.cell_upkeep import StoredCells
+from tarnworks.operators.indexes import WrongModel, calibrate_search, prepare_for_search, search_index, sync_index
 from tarnworks.operators.inference import embed
 from tarnworks.operators.neighbors import ShardedIndex
 from tarnworks.plans.products.index import listing_records
+from tarnworks.plans.texts.search import search_text_index, upsert_text_index
 from tarnworks.sources.store import Store
 from tests.fakes import calls_in, recorded
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, rows_of, table, write_tables
 
 CORPUS = "id string, chunk_text string"
 
@@ -44,8 +49,15 @@ def test_only_changes_are_embedded_and_nothing_stale_stays(spark, store, tmp_pat
 
 def test_another_model_replaces_every_vector(store):
     synced(store, {"a": "text"})
-    assert synced(store, {"a": "text"}, lambda: lambda texts, role: [[1.0]] * len(texts)) == {"a": "replaced"}
-    assert store.read("index").first().vector == [1.0]
+
+    def constant(value):
+        return lambda: lambda texts, role: [[value]] * len(texts)
+
+    with pytest.raises(UnnamedModel):
+        synced(store, {"a": "text"}, constant(1.0))
+    for value in (1.0, 2.0):
+        assert synced(store, {"a": "text"}, Named(str(value), constant(value))) == {"a": "replaced"}
+        assert store.read("index").first().vector == [value]
 
 
 @pytest.mark.parametrize("corpus, queries", [({}, [(1, [1.0] * 64)]), ({"a": "text"}, [])])
@@ -66,24 +78,119 @@ def as_queries(spark, texts):
     return embed(table(spark, list(enumerate(texts)), "query_id int, text string"), "text", HashedWordEmbedder, QUERY)
 
 
-def test_a_calibrated_search_scans_no_vectors_for_its_recall_until_the_index_changes(spark, store, monkeypatch):
-    rng = random.Random(1)
-    texts = [" ".join(f"w{rng.randrange(200)}" for _ in range(8)) for _ in range(640)]
-    prepared(store, texts[40:])
-    queries = as_queries(spark, texts[:40])
-    measured_anew = rows_of(search_index(store, "index", queries, 3, 0.8))
-    assert rows_of(calibrate_search(store, "index", queries, 3, 0.8).drop("probes")) == [(3, 0.8)]
+def topical_texts(rng, count, topics):
+    """Made-up texts that each draw on the few words of one topic, and on one stray word."""
+    chosen = (rng.choice(topics) for _ in range(count))
+    return [" ".join([*(f"t{topic}w{rng.randrange(7)}" for _ in range(9)), f"x{rng.random()}"]) for topic in chosen]
+
+
+def upserted(store, records, removed=(), model=HashedWordEmbedder):
+    spark = store.spark
+    with store.run() as run:
+        gone = table(spark, [(key,) for key in removed], "id string")
+        indexes.upsert_index(run, "index", table(spark, list(records.items()), CORPUS), model, removed=gone)
+    return run
+
+
+def recall_of(store, corpus, questions, recall):
+    scores = HashedWordEmbedder()(questions, QUERY) @ HashedWordEmbedder()(list(corpus.values()), PASSAGE).T
+    found = search_index(store, "index", as_queries(store.spark, questions), 10, recall).collect()
+    assert len({(row.query_id, row.id) for row in found}) == len(found) == 10 * len(questions)
+    assert all(row.chunk_text == corpus[row.id] for row in found)
+    return np.mean([row.score >= np.sort(scores[row.query_id])[-10] - 1e-6 for row in found])
+
 
-    def refuse(*_):
-        raise RuntimeError("scanned")
+def refuse(*_):
+    raise AssertionError("This step takes a pass over all vectors")
 
+
+def test_one_edit_refits_no_center_and_one_question_visits_a_few_shards(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbors, "SHARD_ROWS", 150)
+    texts = topical_texts(random.Random(1), 2001, range(30))
+    upserted(store, {str(number): text for number, text in enumerate(texts[1:])})
+    centers = rows_of(store.read("index_cells").select("cell", "center"))
+    monkeypatch.setattr(ShardedIndex, "form_cells", refuse)
+    monkeypatch.setattr(ShardedIndex, "probes_for", refuse)
+    monkeypatch.setattr("tarnworks.operators.cell_upkeep.measure_reach", refuse)
+
+    edit = upserted(store, {"7": texts[0], "8": texts[9]}, model=recorded(HashedWordEmbedder, tmp_path / "calls"))
+    assert calls_in(tmp_path / "calls") == [[[texts[0]], PASSAGE]] and edit.rows_written("index_vectors") < 450
+    assert_same_rows(store.read("index_cells").select("cell", "center"), centers)
+    assert not upserted(store, {"7": texts[0]}).writes
+
+    visited, score_tiles = [], ShardedIndex._score_tiles
+    monkeypatch.setattr(ShardedIndex, "_score_tiles", lambda *a, **k: visited.append(a[2]) or score_tiles(*a, **k))
+    assert search_index(store, "index", as_queries(spark, texts[:1]), 1, 0.9).first().id == "7"
+    assert 0 < np.count_nonzero(visited[0]) <= len(visited[0]) / 2
+
+
+def test_recall_holds_while_edits_and_new_topics_split_cells_and_shards(spark, store, monkeypatch):
+    monkeypatch.setattr(neighbors, "SHARD_ROWS", 120)
+    rng = random.Random(2)
+    corpus = {f"first {number}": text for number, text in enumerate(topical_texts(rng, 400, range(5)))}
+    upserted(store, corpus)
+    before = store.read("index_cells").collect()
+    monkeypatch.setattr(StoredCells, "lay_out", refuse)
+    for wave in range(1, 4):
+        edited = rng.sample(sorted(corpus), 180)
+        keys = [*edited[30:], *(f"wave {wave} {number}" for number in range(500))]
+        records = dict(zip(keys, topical_texts(rng, len(keys), range(5 * wave - 2, 5 * wave + 5))))
+        upserted(store, records, removed=edited[:30])
+        corpus = {key: text for key, text in (corpus | records).items() if key not in edited[:30]}
+
+    cells = store.read("index_cells").collect()
+    assert len(cells) > 1.5 * len(before) and max(c.shard for c in cells) > max(c.shard for c in before)
+    assert_same_rows(store.read("index_vectors").select("id", "vector"), store.read("index").select("id", "vector"))
+    counted = store.read("index_vectors").groupBy("cell", "shard").count()
+    assert_same_rows(counted, [(cell.cell, cell.shard, cell.size) for cell in cells if cell.size])
+    questions = [" ".join(text.split()[:3]) for text in topical_texts(rng, 100, range(20))]
+    assert recall_of(store, corpus, questions, 0.9) >= 0.9
+    assert recall_of(store, corpus, questions, None) == 1
+
+
+def test_a_mass_of_copies_and_an_emptied_index_stay_searchable(spark, store):
+    corpus = {str(number): text for number, text in enumerate(topical_texts(random.Random(3), 60, range(3)))}
+    upserted(store, corpus)
+    copies = {f"copy {number}": "same text" if number % 2 else "" for number in range(300)}
+    upserted(store, copies)
+    assert recall_of(store, corpus | copies, ["same"], 0.9) == 1
+    upserted(store, {}, removed=corpus | copies)
+    assert search_index(store, "index", as_queries(spark, ["same"]), 10, 0.9).isEmpty()
+
+
+def test_typical_questions_shorten_later_searches(spark, store, monkeypatch):
+    texts = topical_texts(random.Random(4), 900, range(30))
+    prepared(store, texts[100:])
+    queries, probes, search_cells = as_queries(spark, texts[:100]), [], neighbors.search_cells
+    monkeypatch.setattr(neighbors, "search_cells", lambda *given: probes.append(given[-1]) or search_cells(*given))
+    search_index(store, "index", queries, 10, 0.8)
+    assert rows_of(calibrate_search(store, "index", queries, 10, 0.8).drop("reach")) == [(10, 0.8)]
     monkeypatch.setattr(ShardedIndex, "probes_for", refuse)
-    assert_same_rows(search_index(store, "index", queries, 3, 0.8), measured_anew)
-    with pytest.raises(RuntimeError, match="scanned"):
-        search_index(store, "index", queries, 3, 0.95)
-    prepared(store, texts[41:])
-    with pytest.raises(RuntimeError, match="scanned"):
-        search_index(store, "index", queries, 3, 0.8)
+    assert recall_of(store, {str(number): text for number, text in enumerate(texts[100:])}, texts[:100], 0.8) >= 0.8
+    assert probes[1] < probes[0]
+
+
+def test_an_index_keeps_the_newest_versions_and_is_tied_to_its_model(spark, tmp_path, output):
+    def upsert(name, rows, model=HashedWordEmbedder):
+        source = write_tables(tmp_path / name, notes=table(spark, rows, "id int, text string, edition int"))
+        options = {"keep": ["edition"], "version": "edition", "model": model}
+        return dict(rows_of(upsert_text_index(spark, source, output, "i", "notes", **options)))
+
+    def search(model):
+        found = search_text_index(spark, str(tmp_path / "a"), output, "i", "asked", model=model, k=5)
+        return rows_of(found.orderBy("rank").select("id", "chunk_text", "edition"))
+
+    upsert("a", [(1, "red fox", 5), (2, "owl", 1), (2, "old owl", 0), (None, "no id", 1), (3, None, 1)])
+    write_tables(tmp_path / "a", asked=table(spark, [(1, "fox"), (2, None)], "id int, question string"))
+    assert upsert("b", [(1, "stale", 4), (2, "grey owl", 2)]) == {"1": "unchanged", "2": "replaced"}
+    other = partial(HashedWordEmbedder, 61)
+    with pytest.raises(WrongModel):
+        search(other)
+    assert upsert("c", [], other) == {"1": "replaced", "2": "replaced"}
+    assert search(other) == [("1", "red fox", 5), ("2", "grey owl", 2)]
+    assert {len(row.vector) for row in Store(spark, output).read("i_vectors").collect()} == {61}
+    with pytest.raises(WrongModel):
+        search(HashedWordEmbedder)
 
 
 def test_a_search_opens_only_the_partitions_of_its_matches(spark, store, tiny_partitions):
