@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.operators.cells import fit_centers, with_cell
 from tarnworks.operators.joins import keyed_join
-from tarnworks.operators.neighbors import neighbors_within
+from tarnworks.operators.neighbor_graph import neighbor_graph
 from tarnworks.operators.projection import with_principal_components
 from tarnworks.operators.sampling import collect_sample
 from tarnworks.operators.upserts import latest_per_key
@@ -37,18 +37,18 @@ PUSH_STRENGTH = 250.0
 FULL_STEP_FORCE = 2.0
 
 
-def neighbor_map(points: DataFrame, neighbors: int = 10, passes: int = 5, recall: float = 0.85) -> DataFrame:
+def neighbor_map(points: DataFrame, neighbors: int = 10, passes: int = 5) -> DataFrame:
     """``id``, ``x`` and ``y`` for each of the ``points`` (unique ``id``, ``vector`` of unit length).
 
     Equal vectors are laid out once and share their place, so a mass of copies doesn't crowd out the rest.
     """
     points = scratch_table(points.select("id", "vector"))
     distinct = latest_per_key(points.select(F.xxhash64("vector").alias("id"), "vector"), ["id"], [F.col("vector")])
-    places = _lay_out(distinct, neighbors, passes, recall).withColumnRenamed("id", "digest")
+    places = _lay_out(distinct, neighbors, passes).withColumnRenamed("id", "digest")
     return keyed_join(points.select("id", F.xxhash64("vector").alias("digest")), places, ["digest"]).drop("digest")
 
 
-def _lay_out(points: DataFrame, neighbors: int, passes: int, recall: float) -> DataFrame:
+def _lay_out(points: DataFrame, neighbors: int, passes: int) -> DataFrame:
     points, count = counted_scratch_table(points)
     start = with_principal_components(points, "start")
     # Unit vectors project into the unit disc. The forces act at a distance of about 1, so spread them out.
@@ -60,8 +60,8 @@ def _lay_out(points: DataFrame, neighbors: int, passes: int, recall: float) -> D
     placed = cut_lineage(placed.select("id", *coordinates, "cell"))
     ranged = placed.repartitionByRange(_block_count(count), "cell", "id")
     positions = cut_lineage(ranged.select("id", F.spark_partition_id().alias("block"), "x", "y"))
-    graph = neighbors_within(points, neighbors, recall).withColumnRenamed("query_id", "id")
-    graph = cut_lineage(graph.join(positions, "id").select("block", "id", "rank", "neighbor_id"))
+    graph = neighbor_graph(points, neighbors).join(positions, "id")
+    graph = cut_lineage(graph.select("block", "id", "rank", "neighbor_id"))
 
     rates = np.linspace(1, 0, passes * STEPS_PER_PASS, endpoint=False).reshape(passes, STEPS_PER_PASS)
     for seed in range(passes):

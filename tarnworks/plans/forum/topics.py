@@ -13,6 +13,7 @@ from tarnworks.models import PASSAGE, EmbeddingModel
 from tarnworks.models.offline import HashedWordEmbedder
 from tarnworks.operators.inference import embed
 from tarnworks.operators.layout import neighbor_map
+from tarnworks.operators.neighbor_graph import neighbor_graph
 from tarnworks.operators.neighbors import neighbors_within
 from tarnworks.operators.projection import with_principal_components
 from tarnworks.plans.forum.index import PASSAGE_CHARACTERS
@@ -39,6 +40,19 @@ def approx_related_questions(
     return related.withColumnsRenamed({"query_id": "question_id", "neighbor_id": "related_id"})
 
 
+@job
+def question_neighbor_graph(
+    spark: SparkSession, source: str, model: EmbeddingModel = HashedWordEmbedder, k: int = 10, kept: int | None = None
+) -> DataFrame:
+    """Link each whole question to about its ``k`` nearest others, at a cost per question that hardly grows with them.
+
+    This is the graph behind the neighbor map. The more neighbors are ``kept`` on the way, the more true ones it has.
+    """
+    points = embed_questions(scan(spark, source, "qa_questions"), model).where(has_direction("vector"))
+    graph = neighbor_graph(points.withColumn("vector", unit_length("vector")), k, kept)
+    return graph.withColumnRenamed("id", "question_id")
+
+
 @job
 def vector_projection_2d(
     spark: SparkSession,
