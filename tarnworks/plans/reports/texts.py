@@ -38,13 +38,20 @@ def convert_reports(reports: DataFrame, converter: Converter, cut_at: str | None
 def convert_stored_reports(
     spark: SparkSession, source: str, converter: Converter, cut_at: str | None = FORECAST_HEADING
 ) -> DataFrame:
-    """:func:`convert_reports` for the usable rows of ``report_files``, whose bytes are never shuffled.
+    """:func:`convert_named_files` for the table ``report_files``."""
+    files = scan(spark, source, "report_files", ["file_path", "content"])
+    return convert_named_files(files, read_companies(spark, source), converter, cut_at)
+
+
+def convert_named_files(
+    files: DataFrame, companies: DataFrame, converter: Converter, cut_at: str | None = FORECAST_HEADING
+) -> DataFrame:
+    """:func:`convert_reports` for the usable rows of ``file_path`` and ``content``, whose bytes are never shuffled.
 
     A company list that is small enough is broadcast, and files of unknown companies aren't converted. Otherwise all
     well-named files are converted where they are read, and only their texts are joined.
     """
-    files = scan(spark, source, "report_files", ["file_path", "content"])
-    named, companies = parse_names(files).where(F.isnotnull("year")), read_companies(spark, source)
+    named = parse_names(files).where(F.isnotnull("year"))
     if fits_broadcast(SizeMeter(companies).measure_now()):
         return convert_reports(usable(with_company(named, F.broadcast(companies))), converter, cut_at)
     texts = convert(named, "content", converter).withColumnRenamed("error", "broken")

@@ -40,7 +40,7 @@ SETTLED_SECONDS = 120
 
 def portable_uri(spark: SparkSession, folder: str) -> str:
     """The folder that Spark means by ``folder``, as a URI for ``pyarrow.fs.FileSystem.from_uri``."""
-    return quote(re.sub(r"^s3[an]:", "s3:", filesystem.qualified(spark, folder)), safe=":/@")
+    return _as_uri(filesystem.qualified(spark, folder))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,24 +72,33 @@ def fetch_files(manifest: DataFrame, folder: str, path_column: str = "file_path"
     Only the listed files are opened, and their bytes are never shuffled. Any other I/O error fails the task.
     """
     ship_package(manifest.sparkSession)
-    uri = portable_uri(manifest.sparkSession, folder)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _connect(uri)
-        for batch in batches:
-            contents, size = [], 0
-            for end, path in enumerate(batch[path_column].to_pylist(), start=1):
-                contents.append(_read(system, root, path))
-                size += len(contents[-1] or b"")
-                if size >= FETCH_BATCH_BYTES or end == batch.num_rows:
-                    rows = batch.slice(end - len(contents), len(contents))
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
-
+    fetch = partial(with_contents, portable_uri(manifest.sparkSession, folder), path_column)
     schema = StructType([*manifest.schema, StructField("content", BinaryType())])
     return _spread(manifest, path_column).mapInArrow(fetch, schema)
 
 
+def with_contents(uri: str, path_column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Inside a task: the rows with the ``content`` of their files, in batches of bounded size."""
+    system, root = _connect(uri)
+    for batch in batches:
+        contents, size = [], 0
+        for end, path in enumerate(batch[path_column].to_pylist(), start=1):
+            contents.append(_read(system, root, path))
+            size += len(contents[-1] or b"")
+            if size >= FETCH_BATCH_BYTES or end == batch.num_rows:
+                rows = batch.slice(end - len(contents), len(contents))
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
+
+
+def read_range(path: str, start: int, size: int) -> bytes:
+    """Inside a task: up to ``size`` bytes of the file that Spark names by the qualified ``path``."""
+    folder, _, name = path.rpartition("/")
+    system, root = _connect(_as_uri(folder))
+    with system.open_input_file(f"{root}/{name}") as file:
+        return file.read_at(size, start)
+
+
 def with_parquet_columns(files: DataFrame) -> DataFrame:
     """Add ``columns``, the sorted lower-case paths of all fields in the footer of the Parquet file at each ``uri``."""
     ship_package(files.sparkSession)
@@ -107,6 +116,10 @@ def with_parquet_columns(files: DataFrame) -> DataFrame:
     return _spread(files, "uri").withColumn("columns", columns("uri"))
 
 
+def _as_uri(qualified: str) -> str:
+    return quote(re.sub(r"^s3[an]:", "s3:", qualified), safe=":/@")
+
+
 @lru_cache(maxsize=8)
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)

@@ -131,6 +131,10 @@ def live_after(live: Sequence[Write], write: Write) -> list[Write]:
     return [*remaining, write]
 
 
+def line_path(folder: str, seq: int) -> str:
+    return f"{folder}/{seq:010d}.json"
+
+
 class RunLog:
     """Appends to the log in ``folder`` and reads it."""
 
@@ -205,7 +209,7 @@ class RunLog:
         filesystem.create_file(self.spark, path, json.dumps(asdict(record)).encode() + b"\n")
 
     def _path(self, seq: int) -> str:
-        return f"{self.folder}/{seq:010d}.json"
+        return line_path(self.folder, seq)
 
     def _summary_path(self, seq: int) -> str:
         return f"{self.folder}/_summaries/{seq:010d}.json"

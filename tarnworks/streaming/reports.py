@@ -10,18 +10,18 @@ from tarnworks.jobs import job
 from tarnworks.models import ChatModel, Converter
 from tarnworks.models.offline import FigureLineReader, PlainPdfText
 from tarnworks.operators.inference import CallPolicy
-from tarnworks.operators.upserts import KeyedTable
 from tarnworks.plans.reports.manifest import describe_files, failures, read_companies, usable
 from tarnworks.plans.reports.statements import REPLIES, TEXTS, request_statements, stage_outcomes
-from tarnworks.plans.reports.texts import TEXT_COLUMNS, convert_reports
-from tarnworks.sources.files import fetch_files, list_changes
+from tarnworks.plans.reports.texts import TEXT_COLUMNS, convert_named_files
+from tarnworks.sources.inputs import scan
 from tarnworks.sources.runlog import APPEND
 from tarnworks.sources.store import Run, Store
-from tarnworks.streaming.runner import keep_current, ticks
-from tarnworks.workspace import cut_lineage
+from tarnworks.streaming.arrivals import ArrivalLog, keep_feeding
+from tarnworks.streaming.runner import keep_current
+from tarnworks.workspace import cut_lineage, scratch_table
 
-UPLOADS = KeyedTable("report_uploads", ["pdf_path"], locality="regexp_replace(pdf_path, '[^/]*$', '')")
-FOLDERS, PENDING = "upload_folders", "pending_reports"
+UPLOADS, PENDING = "report_uploads", "pending_reports"
+STREAM = "report-uploads"
 
 
 @job
@@ -34,42 +34,48 @@ def follow_report_uploads(
     converter: Converter = PlainPdfText,
     model: ChatModel = FigureLineReader,
     policy: CallPolicy = CallPolicy(),
+    notifications: str | None = None,
 ) -> StreamingQuery:
     """Append the statements of each new PDF in ``folder``, once. ``source`` holds the company codes.
 
-    Only subfolders that have changed are listed, and compared with their part of the table ``report_uploads``. A
-    file that can't be used is appended to ``report_failures`` with the reason, and stops nothing. A report whose
-    call goes unanswered waits in ``pending_reports`` and is asked about again in every batch. Files must appear
-    whole, as they do on object storage or when moved into place.
+    New files are found by listing the subfolders that have changed. Or ``notifications`` names a table of ``source``
+    with the ``file_path`` of recent uploads, and nothing is listed. A file that can't be used is appended to
+    ``report_failures`` with the reason, and stops nothing. A report whose call goes unanswered waits in
+    ``pending_reports`` and is asked about again at every trigger. Files must appear whole, as they do on object storage
+    or when moved into place.
     """
     store = Store(spark, output)
+    arrivals = ArrivalLog(spark, folder, f"{store.location}/streams/{STREAM}-arrivals")
 
-    def update(run: Run, _: DataFrame) -> None:
-        manifest = _new_uploads(run, folder, read_companies(spark, source))
+    def feed() -> None:
+        arrivals.announce(scan(spark, source, notifications)) if notifications else arrivals.discover()
+        if any(write.rows for write in store.live_writes(PENDING)):
+            arrivals.nudge()
+
+    def update(run: Run, batch: DataFrame) -> None:
+        files, companies = scratch_table(batch), read_companies(spark, source)
+        manifest = describe_files(files.select("file_path"), companies)
         if manifest.isEmpty() and not any(write.rows for write in store.live_writes(PENDING)):
             return
-        texts = run.append(TEXTS, convert_reports(fetch_files(usable(manifest), folder, "pdf_path"), converter))
+        texts = run.append(TEXTS, convert_named_files(files, companies, converter))
         waiting = usable(texts).unionByName(store.read_or_empty(PENDING, texts.schema).drop("error"))
         asked = cut_lineage(request_statements(waiting, model, policy))
         replies = asked.where("NOT unanswered").drop("markdown_text")
         all_at_once(
             spark,
-            lambda: UPLOADS.append(run, manifest),
+            lambda: run.append(UPLOADS, manifest),
             lambda: run.append(REPLIES, replies),
             lambda: run.replace(PENDING, asked.where("unanswered").select(*TEXT_COLUMNS, "error")),
             lambda: stage_outcomes(run, replies, failures(manifest, texts), APPEND),
         )
         run.report(pending_reports=run.rows_written(PENDING))
 
-    return keep_current(ticks(spark), store, "report-uploads", update, every)
-
-
-def _new_uploads(run: Run, folder: str, companies: DataFrame) -> DataFrame:
-    """The manifest of the files that no earlier batch has handled. Stages what is now known about the subfolders."""
-    store = run.store
-    known = store.read(FOLDERS) if store.exists(FOLDERS) else None
-    files, folders = list_changes(store.spark, folder, known)
-    if known is None or not folders.subtract(known).isEmpty():
-        run.replace(FOLDERS, folders)
-    listed = cut_lineage(describe_files(files.select("file_path"), companies))
-    return cut_lineage(listed.join(UPLOADS.around(store, listed), "pdf_path", "left_anti"))
+    feed()
+    query = keep_current(arrivals.stream(), store, STREAM, update, every or "0 seconds")
+    if every is None:
+        # Spark offers no trigger that catches up with a source written in Python.
+        query.processAllAvailable()
+        query.stop()
+    else:
+        keep_feeding(spark, query, feed, every)
+    return query

@@ -21,15 +21,6 @@ def read_landed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def ticks(spark: SparkSession) -> DataFrame:
-    """A stream with one batch per trigger, for jobs that look for their new input themselves.
-
-    Spark's file source suits a few large files. With a file per document, it would list them all and remember them
-    all in one process, and pass over empty ones in silence.
-    """
-    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-
-
 def keep_current(
     stream: DataFrame, store: Store, name: str, update: Callable[[Run, DataFrame], object], every: str | None = None
 ) -> StreamingQuery:
