@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 from collections import Counter
 from collections.abc import Collection, Mapping
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tarnworks.concurrency import side_by_side
+from tarnworks.sources.csv_ranges import split_records
 from tarnworks.sources.namespace import Namespace
 
 # RFC 4180: a header, line breaks allowed inside quotes, and quotes doubled. Times without an offset are UTC.
@@ -21,6 +25,7 @@ CSV_DIALECT = {
     "timeZone": "UTC",
     "mode": "FAILFAST",
 }
+RECORD_DIALECT = {option: value for option, value in CSV_DIALECT.items() if option not in ("header", "multiLine")}
 
 
 def normalize_name(name: str) -> str:
@@ -39,34 +44,56 @@ def read_csv(spark: SparkSession, path: str, text_columns: Collection[str] = ())
 
     Whole numbers become bigint, so a table's type doesn't change when its ids grow. ``text_columns`` stay text
     even where every value looks like a number. An empty field is null, except that empty text is the empty
-    string. A malformed row fails the read. Files with line breaks inside quotes can't be split, so a large
-    dataset should come as many files.
+    string. A malformed row fails the read. Each file is read by one task; for large ones see :func:`read_split_csv`.
     """
     # Spark renames repeated headers on its own, so the header is checked as a plain row.
     header = spark.read.options(**{**CSV_DIALECT, "header": False}).csv(path).first()
     _reject_collisions([normalize_name(name or "") for name in header or ()])
-
-    def settle(column: StructField) -> StructField:
-        if normalize_name(column.name) in text_columns:
-            return StructField(column.name, StringType())
-        return StructField(column.name, LongType()) if column.dataType == IntegerType() else column
-
-    inferred = spark.read.options(**CSV_DIALECT).csv(path, inferSchema=True).schema
-    schema = StructType([settle(column) for column in inferred])
+    schema = _settled(spark.read.options(**CSV_DIALECT).csv(path, inferSchema=True).schema, text_columns)
     rows = spark.read.options(**CSV_DIALECT).csv(path, schema=schema, enforceSchema=False)
     return normalize_column_names(rows).fillna("")
 
 
-def ingest_csv(namespace: Namespace, datasets: Mapping[str, str], text_columns: Collection[str] = ()) -> None:
+def read_split_csv(
+    spark: SparkSession, path: str, text_columns: Collection[str] = (), range_bytes: int | None = None
+) -> DataFrame:
+    """Like :func:`read_csv`, but many tasks share each file, which must be uncompressed."""
+    headers, records = split_records(spark, path, range_bytes)
+    found = {tuple(map(normalize_name, next(csv.reader(row)))) for row in headers.distinct().collect()}
+    if len(found) != 1:
+        raise ValueError(f"The files at {path} must have one header, but have {sorted(found)}")
+    names = list(found.pop())
+    _reject_collisions(names)
+
+    # Only the JVM's reader infers types from a table of records. Python's would pass them all through an RDD.
+    as_strings = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    inferred = DataFrame(spark.read.options(**RECORD_DIALECT, inferSchema=True)._jreader.csv(as_strings), spark).schema
+    kinds = chain((column.dataType for column in inferred), repeat(StringType()))
+    schema = _settled(StructType(list(map(StructField, names, kinds))), text_columns)
+    return records.select(F.from_csv("record", schema.toDDL(), RECORD_DIALECT).alias("row")).select("row.*").fillna("")
+
+
+def ingest_csv(
+    namespace: Namespace, datasets: Mapping[str, str], text_columns: Collection[str] = (), split_files: bool = False
+) -> None:
     """Convert each dataset, given as ``{table: path}``, to Parquet and create or replace its table.
 
-    If any dataset can't be read, this raises and no table changes.
+    If any dataset can't be read, this raises and no table changes. ``split_files`` suits a few large files.
     """
-    spark = namespace.spark
-    loaded = side_by_side(spark, lambda path: read_csv(spark, path, text_columns), datasets.values())
+    spark, read = namespace.spark, read_split_csv if split_files else read_csv
+    loaded = side_by_side(spark, lambda path: read(spark, path, text_columns), datasets.values())
     namespace.replace_tables(dict(zip(datasets, list(loaded))))
 
 
+def _settled(inferred: StructType, text_columns: Collection[str]) -> StructType:
+    def settle(column: StructField) -> StructField:
+        if normalize_name(column.name) in text_columns:
+            return StructField(column.name, StringType())
+        return StructField(column.name, LongType()) if column.dataType == IntegerType() else column
+
+    return StructType([settle(column) for column in inferred])
+
+
 def _reject_collisions(names: list[str]) -> None:
     repeated = sorted(name for name, count in Counter(names).items() if count > 1)
     if repeated:
