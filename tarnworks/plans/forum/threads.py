@@ -12,8 +12,9 @@ from tarnworks.functions.text import join_and_truncate, label_or_unknown
 from tarnworks.functions.times import instant
 from tarnworks.jobs import job
 from tarnworks.operators.joins import keyed_join
+from tarnworks.sources.buckets import Join, combine_by_key, store_in_buckets
 from tarnworks.sources.csv_files import ingest_csv
-from tarnworks.sources.inputs import scan
+from tarnworks.sources.inputs import CATALOG, scan
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.store import Store
 from tarnworks.sources.tables import stack
@@ -26,18 +27,21 @@ QUESTION_SCHEMA = "id bigint, title string, body string, creationdate timestamp"
 ANSWER_SCHEMA = "id bigint, parentid bigint, body string, creationdate timestamp"
 POST_SCHEMA = "id bigint, parentid bigint, title string, body string, tag string, creationdate timestamp"
 CSV_TABLES = {"questions": "qa_questions", "answers": "qa_answers", "tags": "qa_tags"}
+QUESTION_KEYS = {"qa_questions": "id", "qa_answers": "parentid", "qa_tags": "id"}
 
 
 @job
 def load_forum_csvs(
-    spark: SparkSession, folder: str, output: str | None = None, namespace: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, namespace: str | None = None, split_files: bool = False
 ) -> DataFrame:
     """Load the CSV datasets ``questions``, ``answers`` and ``tags`` under ``folder``; return all rows as stored.
 
-    Afterwards ``catalog:NAMESPACE`` is a source for the other forum jobs.
+    Afterwards ``catalog:NAMESPACE`` is a source for the other forum jobs. With ``split_files``, many tasks share each
+    file, which suits a dump that comes as one uncompressed file per dataset.
     """
     tables = Namespace(spark, namespace, output)
-    ingest_csv(tables, {table: f"{folder}/{name}" for name, table in CSV_TABLES.items()}, ("title", "body", "tag"))
+    datasets = {table: f"{folder}/{name}" for name, table in CSV_TABLES.items()}
+    ingest_csv(tables, datasets, ("title", "body", "tag"), split_files)
 
     def as_posts(table: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(POST_SCHEMA)
@@ -52,7 +56,7 @@ def read_recent(spark: SparkSession, source: str, table: str, start: str | datet
     return scan(spark, source, table, where="creationdate > :start", parameters={"start": instant(start)})
 
 
-def join_threads(questions: DataFrame, answers: DataFrame, tags: DataFrame) -> DataFrame:
+def join_threads(questions: DataFrame, answers: DataFrame, tags: DataFrame, join: Join = keyed_join) -> DataFrame:
     """One row per tagged question and distinct answer body, with the tags once for each answer with that body.
 
     Answers and tags are counted before they meet, so a thread never expands to answers times tags rows.
@@ -65,7 +69,7 @@ def join_threads(questions: DataFrame, answers: DataFrame, tags: DataFrame) -> D
     repeated = F.transform(
         "tag_counts", lambda entry: F.array_repeat(entry["tag"], (entry["count"] * F.col("copies")).cast("int"))
     )
-    return keyed_join(bodies, tagged, ["id"]).select(
+    return join(bodies, tagged, ["id"]).select(
         F.col("id").alias("question_id"), "question_text", "answer_text", F.flatten(repeated).alias("tags")
     )
 
@@ -73,7 +77,33 @@ def join_threads(questions: DataFrame, answers: DataFrame, tags: DataFrame) -> D
 def read_threads(spark: SparkSession, source: str, start: str | datetime = START) -> DataFrame:
     """:func:`join_threads` over the questions and answers created after ``start``."""
     questions, answers = (read_recent(spark, source, table, start) for table in ("qa_questions", "qa_answers"))
-    return join_threads(questions, answers, scan(spark, source, "qa_tags"))
+    return combine_by_key([questions, answers, scan(spark, source, "qa_tags")], join_threads)
+
+
+@job
+def bucket_forum(
+    spark: SparkSession, source: str, namespace: str, output: str | None = None, buckets: int | None = None
+) -> None:
+    """Store questions, answers and tags in the same buckets of their question's id.
+
+    That shuffles them once. Every job that then has ``catalog:NAMESPACE`` as its source joins them without a shuffle.
+    """
+    tables = {table: scan(spark, source, table) for table in QUESTION_KEYS}
+    store_in_buckets(Namespace(spark, namespace, output), tables, QUESTION_KEYS, buckets)
+
+
+@job
+def qa_bucketed_threads(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    namespace: str | None = None,
+    start: str | datetime = START,
+) -> DataFrame:
+    """Bucket the forum's tables, and join the recent threads from those buckets."""
+    tables = Namespace(spark, namespace, output)
+    bucket_forum(spark, source, tables.name, tables.location)
+    return read_threads(spark, CATALOG + tables.name, start)
 
 
 @job

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from typing import Any
+from functools import partial, reduce
+from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnworks.concurrency import side_by_side
+from tarnworks.functions.text import quoted
 from tarnworks.sources import filesystem
 from tarnworks.sources.files import with_parquet_columns
 from tarnworks.sources.tables import SchemaMismatch, empty_table, require_same_columns, summary_table
@@ -23,10 +24,6 @@ from tarnworks.workspace import fresh_folder
 _switching_namespace = threading.Lock()
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -53,6 +50,14 @@ class Import:
     error: str | None = None
 
 
+class Bucketing(NamedTuple):
+    """Within each value of ``partition_by``, rows lie in ``buckets`` by the hash of their ``key``, sorted by it."""
+
+    key: str
+    buckets: int
+    partition_by: str
+
+
 class Namespace:
     """A catalog database, created if it is missing, whose new tables keep their files under ``location``.
 
@@ -63,7 +68,7 @@ class Namespace:
         self.spark = spark
         self.name = name or f"scratch_{uuid.uuid4().hex}"
         self.location = filesystem.qualified(spark, location or fresh_folder(spark, "namespace"))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)} LOCATION {_literal(self.location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {_literal(self.location)}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self._full_name(table))
@@ -73,11 +78,11 @@ class Namespace:
 
     def query(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL with bare table names resolved here, and ``:name`` markers bound as values."""
-        return query_in(self.spark, _quoted(self.name), statement, parameters)
+        return query_in(self.spark, quoted(self.name), statement, parameters)
 
     def replace_view(self, view: str, select: str) -> None:
         """Create or replace a view, with the bare table names in ``select`` resolved here."""
-        self.query(f"CREATE OR REPLACE VIEW {_quoted(view)} AS {select}")
+        self.query(f"CREATE OR REPLACE VIEW {quoted(view)} AS {select}")
 
     def register(self, table: str, path: str, schema: StructType) -> None:
         """Create or replace a table that stands for the Parquet files already at ``path``.
@@ -86,30 +91,32 @@ class Namespace:
         before the old one gives up its name, and the old one is dropped last.
         """
         name, location = self._full_name(table), filesystem.qualified(self.spark, path)
+        self._require_replaceable(table)
         if not self.exists(table):
             self.spark.catalog.createTable(name, location, "parquet", schema)
-        elif self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table, so replacing it would delete its files")
-        elif self.table(table).schema.simpleString() == schema.simpleString():
+        elif self.table(table).schema.simpleString() == schema.simpleString() and not self._is_bucketed(table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
             self.spark.catalog.refreshTable(name)
         else:
-            new, old = (self._full_name(f"{table}_{age}_{uuid.uuid4().hex}") for age in ("new", "old"))
-            self.spark.catalog.createTable(new, location, "parquet", schema)
-            self.spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
-            self.spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
-            self.spark.sql(f"DROP TABLE {old}")
-
-    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Create or replace tables. The catalog changes only after all of them have been written."""
-
-        def write(table: str) -> str:
-            path = f"{self.location}/{table}/{uuid.uuid4().hex}"
-            tables[table].write.parquet(path)
-            return path
-
-        for table, path in zip(tables, list(side_by_side(self.spark, write, tables))):
-            self.register(table, path, tables[table].schema)
+            draft = self._unused_name(table, "new")
+            self.spark.catalog.createTable(draft, location, "parquet", schema)
+            self._put_in_place(draft, table)
+
+    def replace_tables(self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Bucketing] | None = None) -> None:
+        """Create or replace tables, bucketed if there are ``layouts``. They change only after all have been written."""
+
+        def write(table: str) -> Callable[[], None]:
+            path, writer = f"{self.location}/{table}/{uuid.uuid4().hex}", tables[table].write
+            if layouts is None:
+                writer.parquet(path)
+                return partial(self.register, table, path, tables[table].schema)
+            self._require_replaceable(table)
+            draft, (key, buckets, partition_by) = self._unused_name(table, "new"), layouts[table]
+            writer.bucketBy(buckets, key).sortBy(key).saveAsTable(draft, "parquet", partitionBy=partition_by, path=path)
+            return partial(self._put_in_place, draft, table)
+
+        for make_visible in list(side_by_side(self.spark, write, tables)):
+            make_visible()
 
     def create_table_like(self, table: str, pattern: str) -> None:
         """Create or replace an empty table with the schema of the Parquet files that match ``pattern``."""
@@ -129,7 +136,7 @@ class Namespace:
                 require_same_columns(table, columns, files.schema)
             except SchemaMismatch as error:
                 return error
-            return files.select(*map(_quoted, columns.names))
+            return files.select(*map(quoted, columns.names))
 
         opened = list(side_by_side(self.spark, open_checked, patterns))
         for place, uri in self._incomplete_files(opened):
@@ -161,5 +168,23 @@ class Namespace:
                 raise SchemaMismatch(f"The files at {pattern} disagree about column types") from error
             raise
 
+    def _require_replaceable(self, table: str) -> None:
+        name = self._full_name(table)
+        if self.exists(table) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table, so replacing it would delete its files")
+
+    def _is_bucketed(self, table: str) -> bool:
+        return any(column.isBucket for column in self.spark.catalog.listColumns(self._full_name(table)))
+
+    def _put_in_place(self, draft: str, table: str) -> None:
+        name, old = self._full_name(table), self._unused_name(table, "old")
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {old}")
+
+    def _unused_name(self, table: str, age: str) -> str:
+        return self._full_name(f"{table}_{age}_{uuid.uuid4().hex}")
+
     def _full_name(self, table: str) -> str:
-        return f"{_quoted(self.name)}.{_quoted(table)}"
+        return f"{quoted(self.name)}.{quoted(table)}"
