@@ -163,12 +163,11 @@ class JaccardJoin:
         crowds = keyed_join(crowds, lanes, ["host"])
 
         def placed(rows: DataFrame, side: int, block: Column, lane: Column) -> DataFrame:
-            return rows.select("host", "number", "root", F.lit(side).alias("side"), block, lane)
+            seats = rows.withColumn("block", block).withColumn("lane", lane)
+            return seats.select(*TILE, "number", "root", F.lit(side).alias("side"))
 
-        residents = placed(crowds, RESIDENT, _one_of("blocks").alias("block"), F.explode(_all_of("lanes")).alias("lane"))
-        visitors = placed(
-            crowds.where("stray"), VISITOR, F.explode(_all_of("blocks")).alias("block"), _one_of("lanes").alias("lane")
-        )
+        residents = placed(crowds, RESIDENT, _one_of("blocks"), F.explode(_all_of("lanes")))
+        visitors = placed(crowds.where("stray"), VISITOR, F.explode(_all_of("blocks")), _one_of("lanes"))
         return self._join_tiles(residents.union(visitors), every_link)
 
     def _join_tiles(self, seats: DataFrame, every_link: bool) -> DataFrame:
