@@ -53,7 +53,7 @@ class Tokenizer:
         return cls(filesystem.read_text(spark, path))
 
     def encode(self, text: Column | str) -> Column:
-        """A whole text's token ids; none for null. The strings of special tokens become those tokens."""
+        """A whole text's token ids; none for null. Special tokens are recognized, and equal texts get equal ids."""
         return map_texts(text, partial(_encode, self._definition), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:

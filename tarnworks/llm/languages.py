@@ -55,7 +55,7 @@ class LanguageFilters:
         """A struct of a whole text's ``language`` and a ``score``: the share of its n-grams that this language holds.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
-        Ties go to the language with the most training documents. A foreign script scores near 0.
+        Ties go to the language with the most training documents, then by name. A foreign script scores near 0.
         """
         return map_texts(text, self._identify, "language string, score double")
 
@@ -101,7 +101,8 @@ def fit_languages(
     A language keeps an n-gram if that makes up at least ``min_rate`` of its n-grams, which bounds a filter by
     ``1 / min_rate`` entries. The rate must also reach ``min_share_of_best`` of the n-gram's highest rate in any
     language, or quotes and boilerplate would put every language's n-grams into every filter. Rows without a language
-    or a letter teach nothing.
+    or a letter teach nothing, and a repeated row teaches once. There may be any number of languages; each eight take
+    about a megabyte.
     """
     ship_package(documents.sparkSession)
     rows = documents.select(F.col(language_column).cast("string").alias("label"), as_text(text_column).alias("text"))

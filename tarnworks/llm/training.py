@@ -8,17 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import uniform_draw
-
-MAX_LABELS = 512
+from tarnworks.sources.tables import summary_table
 
 
 def label_counts(rows: DataFrame) -> dict:
     """The number of rows of each non-null ``label``, most frequent first, then by label."""
     counts = rows.where(F.col("label").isNotNull()).groupBy("label").count()
-    found = counts.orderBy(F.desc("count"), "label").limit(MAX_LABELS + 1).collect()
-    if len(found) > MAX_LABELS:
-        raise ValueError(f"A classifier can't be fitted on more than {MAX_LABELS} different labels")
-    return dict(found)
+    return dict(sorted(counts.collect(), key=lambda row: (-row["count"], row["label"])))
 
 
 def sample_per_label(rows: DataFrame, counts: Mapping, max_per_label: int, seed: int = 0) -> DataFrame:
@@ -27,8 +23,10 @@ def sample_per_label(rows: DataFrame, counts: Mapping, max_per_label: int, seed:
     A filter on the hash comes first, so the shuffle follows the size of the sample and not that of the table.
     """
     draw = uniform_draw(rows.columns, seed)
-    label_size = F.coalesce(*(F.when(F.col("label") == label, count) for label, count in counts.items()), F.lit(None))
-    drawn = rows.where(draw * label_size < 1.25 * max_per_label + 32).distinct()
+    sizes = summary_table(rows.sparkSession, counts.items(), f"label {dict(rows.dtypes)['label']}, _label_size bigint")
+    # One row per label is less than any model of these labels will hold.
+    sized = rows.join(F.broadcast(sizes), "label")
+    drawn = sized.where(draw * F.col("_label_size") < 1.25 * max_per_label + 32).select(*rows.columns).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw, *rows.columns))
     return drawn.withColumn("_place", place).where(F.col("_place") <= max_per_label).drop("_place")
 

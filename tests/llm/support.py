@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import table
 
-# Names that the operators use for results or along the way.
+# Names that the operators use for results or along the way, and names that need quoting.
 CLASHING_NAMES = (
     *("key", "id", "label", "score", "count", "group", "first", "copies", "stays", "fingerprint", "component_id"),
     *("window", "start", "n_words", "features", "host", "rule", "digest", "size", "rank", "vector", "place", "part"),
+    *("meta.url", "two words", "back`tick"),
 )
 
 

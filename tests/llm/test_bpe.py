@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.llm.backtracking import BacktrackingEncoder
 from tarnworks.llm.bpe import Tokenizer
-from tarnworks.llm.jobs import TOKENIZER, document_tokens
+from tarnworks.llm.jobs import TOKENIZER, document_tokens, tokenized
 from tarnworks.sources.inputs import scan
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, rows_of, values_of
@@ -87,3 +87,10 @@ def test_the_job_agrees_with_the_library(spark, source):
         raw = np.array(ids, "<u4").tobytes(), theirs.decode(ids, skip_special_tokens=False).encode()
         expected.append((doc_id, len(ids), *(hashlib.sha256(part).hexdigest() for part in raw)))
     assert_same_rows(document_tokens(spark, source), expected)
+
+
+def test_repeated_rows_stay_repeated_and_an_empty_table_stays_empty(spark):
+    tokenizer = Tokenizer.read(spark, TOKENIZER)
+    first, second = rows_of(tokenized(documents(spark, [(1, "said twice")] * 2), tokenizer))
+    assert first == second and first[1] == 2
+    assert tokenized(documents(spark, []), tokenizer).collect() == []

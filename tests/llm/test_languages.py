@@ -1,6 +1,9 @@
 """Language identification."""
 
 import random
+import re
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +82,32 @@ def test_without_labels_nothing_is_identified_and_nothing_called_foreign(spark):
     assert keep_identified(documents(spark, ["words", "1", None]), nothing).count() == 1
 
 
+def test_scores_equal_lookups_in_plain_sets_apart_from_false_positives(spark):
+    def ngrams(text):
+        words = (f" {re.sub('[^a-z]+', ' ', word).strip()} " for word in text.lower().split())
+        return [w[at : at + n] for w in words if w.strip() for n in NGRAM_ORDERS for at in range(len(w) - n + 1)]
+
+    rng, tongues = random.Random(5), {"one": "ka lo mi ne", "two": "ka lo su ta", "three": "ri po de su"}
+    rows = [(0, prose(rng, 200, syllables), name) for name, syllables in tongues.items()]
+    rates = {name: Counter({g: n / len(ngrams(t)) for g, n in Counter(ngrams(t)).items()}) for _, t, name in rows}
+    typical = {x: {g for g in rates[x] if 4 * rates[x][g] >= max(own[g] for own in rates.values())} for x in rates}
+    texts = [f"{prose(rng, 200, a).title()}, 12 {prose(rng, 60, b)}" for a, b in product(tongues.values(), repeat=2)]
+    for text, (language, score) in zip(texts, identified(spark, fit_languages(table(spark, rows, LABELED)), texts)):
+        shares = {name: np.mean([ngram in own for ngram in ngrams(text)]) for name, own in typical.items()}
+        assert (language, score) == (max(shares, key=shares.get), pytest.approx(max(shares.values()), abs=0.01))
+
+
+def test_a_tie_goes_to_the_language_with_more_documents_and_then_by_name(spark):
+    rows = [(0, "same words", name) for name in ("a", "c", "c", "b", "b")]
+    assert identified(spark, fit_languages(table(spark, rows, LABELED)), ["words"])[0][0] == "b"
+
+
+def test_six_hundred_languages(spark):
+    scripts = {f"l{number}": "".join(chr(0x4E00 + 5 * number + step) for step in range(5)) for number in range(600)}
+    many = fit_languages(table(spark, [(0, text, name) for name, text in scripts.items()], LABELED))
+    assert [language for language, _ in identified(spark, many, list(scripts.values()))] == list(scripts)
+
+
 def test_held_out_accuracy(spark, source):
     found = document_languages(spark, source)
     assert found.columns == ["doc_id", "held_out", "lang_pred", "score"]

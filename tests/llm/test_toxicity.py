@@ -1,12 +1,15 @@
 """Toxicity scores."""
 
 import random
+import string
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tarnworks.llm.jobs import document_toxicity
-from tarnworks.llm.toxicity import fit_toxicity
+from tarnworks.llm.texts import MIXER
+from tarnworks.llm.toxicity import BUCKETS, NEUTRAL_NGRAMS, NGRAM_ORDERS, fit_toxicity
 from tarnworks.llm.training import in_fold, label_counts, sample_per_label
 from tarnworks.sources.inputs import scan
 from tests.llm.support import documents, prose
@@ -46,6 +49,26 @@ def test_a_very_short_text_is_not_condemned_by_a_chance_resemblance(spark, model
     assert max(found[1:3]) < 0.7 < found[3] and found[0] < found[3]
 
 
+def test_scores_equal_a_plain_mean_of_embeddings_under_a_softmax(spark, model):
+    def bucket(ngram):
+        mixed = 0
+        for character in ngram:
+            mixed = (mixed + ord(character) + 1) * int(MIXER) % 2**64
+            mixed ^= mixed >> 32
+        return mixed % BUCKETS
+
+    def plain_score(text):
+        words = [f" {word} " for word in (word.strip(string.punctuation) for word in text.lower().split()) if word]
+        buckets = [bucket(word[at : at + n]) for word in words for n in NGRAM_ORDERS for at in range(len(word) - n + 1)]
+        mean = model.embeddings[buckets].sum(axis=0, dtype=float) / (len(buckets) + NEUTRAL_NGRAMS)
+        clean, toxic = mean @ model.weights + model.bias[0]
+        return 1 / (1 + np.exp(clean - toxic))
+
+    rng = random.Random(4)
+    texts = ["", "?!", "é Ka, KA ka", *(f"{prose(rng, words)} (grumble)" for words in (0, 30, 300, 3000))]
+    assert scores(spark, model, texts) == pytest.approx(list(map(plain_score, texts)), rel=1e-4)
+
+
 def test_the_whole_text_counts(spark, model):
     clean = prose(random.Random(3), 500_000)
     found = scores(spark, model, [clean, clean + " grumblewort" * 30_000])
