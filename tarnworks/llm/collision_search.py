@@ -3,10 +3,12 @@
 The index is one sorted array per random projection of the unit vectors. A query opens a window around its own
 projection in each array, and every row inside a window collides with it once. Rows with enough collisions get their
 exact cosine. If the best of those aren't yet within the radius that the windows stand for, the radius grows and the
-windows widen in place ("virtual rehashing"), counting only the rows that they newly cover.
+windows widen in place ("virtual rehashing"). Collisions are counted for many queries at once, by comparing the windows'
+ends with each row's place in each array.
 
-Rows are dealt into shards and queries into blocks by a hash of their ids, so no task grows with the tables or with
-the number of equal vectors. Nothing is fitted, and every row is indexed.
+Rows are dealt into shards by a hash of their ids. A task builds its shard's arrays once, and blocks of queries stream
+past them, so its memory grows neither with the tables nor with the number of equal vectors. A few shards go first, and
+what a query finds there limits its radius in all others. Nothing is fitted, and every row is indexed.
 """
 
 from __future__ import annotations
@@ -14,28 +16,41 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import hash_bucket
-from tarnworks.operators.matrices import to_matrix
+from tarnworks.llm.packets import by_place
+from tarnworks.operators.joins import keyed_join
+from tarnworks.operators.matrices import in_chunks, to_matrix
 from tarnworks.session import ship_package
+from tarnworks.workspace import scratch_table
 
 # A window reaches this many search radii to each side. About here, near and far rows' collision rates differ most.
 WINDOW = 1.5
 FIRST_RADIUS = 0.2
+# A radius is never taken as less than this, which covers the rounding of equal vectors' projections.
+LEAST_RADIUS = 1e-6
+SHARDS_PER_SCOUT = 8
+# Working on this many numbers at once keeps them in a processor's cache.
+NUMBERS_AT_ONCE = 1 << 17
+# A shard's own rows arrive as this block, before those of the queries.
+ROWS = 0
 
 
 @dataclass(frozen=True)
 class SearchPlan:
     """How to search. A true neighbor is found with a chance of at least ``recall``.
 
-    The radius grows by the factor ``growth``. A task holds one tile of about ``shard_rows`` rows and ``block_queries``
-    queries. Square tiles need the fewest copies of both.
+    The radius grows by the factor ``growth``. A task holds about ``shard_rows`` rows, and ``block_queries`` queries
+    at a time.
     """
 
     recall: float = 0.95
@@ -78,103 +93,128 @@ def nearest_by_collisions(
     if k < 1:
         raise ValueError("k must be positive")
     ship_package(rows.sparkSession)
-    counts = {"shard": rows.count() // plan.shard_rows + 1, "block": queries.count() // plan.block_queries + 1}
-
-    def tiled(table: DataFrame, own: str, other: str) -> GroupedData:
-        vectors = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-        placed = _usable(vectors).withColumn(own, hash_bucket(["id"], counts[own]))
-        everywhere = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
-        tile = F.col("block") * counts["shard"] + F.col("shard")
-        numbered = placed.withColumn(other, everywhere).select(tile.alias("tile"), "id", "vector")
-        return numbered.repartitionById(counts["shard"] * counts["block"], "tile").groupBy("tile")
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_tile(block, shard, k, plan, skip_own_id)
-
-    return (
-        tiled(queries, "block", "shard")
-        .cogroup(tiled(rows, "shard", "block"))
-        .applyInArrow(search, "query_id long, id long, score double")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id")))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id_column), "score")
-    )
+    shards, blocks = rows.count() // plan.shard_rows + 1, queries.count() // plan.block_queries + 1
+    queries, rows = (_usable(table, id_column, vector_column) for table in (queries, rows))
+    queries = queries.withColumn("block", hash_bucket(["id"], blocks) + 1)
+    rows = rows.withColumns({"block": F.lit(ROWS), "shard": hash_bucket(["id"], shards)})
+
+    def search(asking: DataFrame, first: int, stop: int) -> DataFrame:
+        visits = asking.withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(stop - 1))))
+        both = visits.unionByName(rows.where(F.col("shard").between(first, stop - 1)), allowMissingColumns=True)
+        dealt = both.repartitionById(stop - first, "shard").sortWithinPartitions("block")
+        return dealt.mapInArrow(partial(_search_shard, k, plan, skip_own_id), "query_id long, id long, score double")
+
+    def ranked(finds: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+        return finds.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+
+    scouts = math.ceil(shards / SHARDS_PER_SCOUT)
+    best = ranked(search(queries.withColumn("floor", F.lit(None).cast("double")), 0, scouts))
+    if scouts < shards:
+        best = scratch_table(best)
+        floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("id", "floor")
+        best = ranked(best.drop("rank").union(search(keyed_join(queries, floors, ["id"], "left"), scouts, shards)))
+    return best.withColumnRenamed("id", id_column)
 
 
 class CollisionIndex:
     """The sorted projection arrays of one shard. ``verified`` counts the exact cosines computed so far."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, plan: SearchPlan):
-        self._ids, self._vectors, self._plan = ids, _rescaled(vectors), plan
-        self._norms = np.sqrt(np.einsum("ij,ij->i", self._vectors, self._vectors))
+        self._ids, self._vectors, self._plan = np.sort(ids), _rescaled(vectors[np.argsort(ids)]), plan
+        self._distinct_ids, self._first_rows = np.unique(self._ids, return_index=True)
+        self._norms = _lengths(self._vectors)
         self._directions = _directions(plan.projections, vectors.shape[1], plan.seed)
         self._threshold = plan.threshold()
         self.verified = 0
 
         # Each array is shifted past the one before it, so that one binary search serves them all.
         self._limit = math.sqrt(vectors.shape[1]) + 1
-        self._shifts = np.arange(plan.projections) * 2 * self._limit
+        self._shifts = np.arange(plan.projections)[:, None] * 2 * self._limit
         projected = self._directions @ (self._vectors / self._norms[:, None]).T
         order = np.argsort(projected, axis=1)
-        self._rows = order.ravel()
-        self._values = (np.take_along_axis(projected, order, axis=1) + self._shifts[:, None]).ravel()
-
-    def search(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the ``k`` best rows found, best first."""
-        query = _rescaled(query[None])[0]
-        norm = np.sqrt(np.einsum("j,j", query, query))
-        centers = self._directions @ (query / norm)
-        low = high = self._positions(centers)
-        collisions = np.zeros(len(self._ids), np.int64)
-        waiting = self._ids != skipped_id
-        ids, scores, radius = self._ids[:0], np.zeros(0), FIRST_RADIUS
-        while True:
-            lower, higher = self._positions(centers - WINDOW * radius), self._positions(centers + WINDOW * radius)
-            covered = np.concatenate([self._rows[start:stop] for start, stop in zip(lower + high, low + higher)])
-            collisions += np.bincount(covered, minlength=len(collisions))
-            low, high = lower, higher
-
-            frequent = np.flatnonzero(waiting & (collisions >= self._threshold))
-            waiting[frequent] = False
-            self.verified += len(frequent)
-            cosines = np.einsum("ij,j->i", self._vectors[frequent], query) / (self._norms[frequent] * norm)
-            ids, scores = _best(np.concatenate([ids, self._ids[frequent]]), np.concatenate([scores, cosines]), k)
-
-            kth_distance = math.sqrt(max(0.0, 2 - 2 * scores[-1])) if len(ids) == k else math.inf
-            if kth_distance <= radius or not waiting.any():
-                return ids, scores
-            radius = min(radius * self._plan.growth, kth_distance)
-
-    def _positions(self, projections: np.ndarray) -> list[int]:
-        return np.searchsorted(self._values, projections.clip(-self._limit, self._limit) + self._shifts).tolist()
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
+        self._values = (np.take_along_axis(projected, order, axis=1) + self._shifts).ravel()
+        self._places = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
+
+    def search(
+        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None, floors: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In parts, the query's number, the id and the cosine of each query's ``k`` best finds.
+
+        A query skips the rows with its own id, and needn't look for any below its floor, unless that is NaN.
+        """
+        floors = np.full(len(queries), -np.inf) if floors is None else np.nan_to_num(floors, nan=-np.inf)
+        for part in in_chunks(len(queries), max(NUMBERS_AT_ONCE // len(self._ids), 1)):
+            waiting = np.ones((len(queries[part]), len(self._ids)), bool)
+            if own_ids is not None:
+                waiting &= self._ids != own_ids[part, None]
+            scores = self._by_id(self._widen(_rescaled(queries[part]), k, waiting, floors[part]))
+            enough = np.maximum(_kth_best(scores, k), floors[part])
+            askers, found = np.nonzero((scores >= enough[:, None]) & (scores > -np.inf))
+            yield _best(askers + part.start, self._distinct_ids[found], scores[askers, found], k)
+
+    def _widen(self, queries: np.ndarray, k: int, waiting: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """Each query's cosine with the rows that it has verified by the time its windows are wide enough."""
+        norms, scores = _lengths(queries), np.full(waiting.shape, -np.inf)
+        centers = self._directions @ (queries / norms[:, None]).T
+        active, radii = np.arange(len(queries)), np.where(floors > -np.inf, _distance(floors), FIRST_RADIUS)
+        while len(active):
+            frequent = self._collisions(centers[:, active], WINDOW * radii) >= self._threshold
+            askers, rows = np.nonzero(frequent & waiting[active])
+            self.verified += len(rows)
+            for part in in_chunks(len(rows), max(NUMBERS_AT_ONCE // 4 // queries.shape[1], 1)):
+                asker, row = active[askers[part]], rows[part]
+                products = np.einsum("ij,ij->i", queries.take(asker, axis=0), self._vectors.take(row, axis=0))
+                scores[asker, row], waiting[asker, row] = products / (self._norms[row] * norms[asker]), False
+
+            needed = _distance(np.maximum(_kth_best(self._by_id(scores[active]), k), floors[active]))
+            unfinished = (needed > radii) & waiting[active].any(axis=1)
+            active, radii = active[unfinished], np.minimum(radii * self._plan.growth, needed)[unfinished]
+        return scores
+
+    def _collisions(self, centers: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+        """Per query and row, in how many arrays the row lies inside the query's window."""
+        starts, stops = self._positions(centers - reaches), self._positions(centers + reaches)
+        counts = np.zeros((len(reaches), len(self._ids)), np.min_scalar_type(len(centers)))
+        for places, start, stop in zip(self._places, starts[:, :, None], stops[:, :, None]):
+            # Places are unsigned, so those before the window wrap around and lie beyond it too.
+            counts += (places - start < stop - start).view(np.uint8)
+        return counts
+
+    def _positions(self, projections: np.ndarray) -> np.ndarray:
+        among_all = self._values.searchsorted(projections.clip(-self._limit, self._limit) + self._shifts)
+        return (among_all - np.arange(len(projections))[:, None] * len(self._ids)).astype(self._places.dtype)
+
+    def _by_id(self, scores: np.ndarray) -> np.ndarray:
+        ids_repeat = len(self._distinct_ids) < len(self._ids)
+        return np.maximum.reduceat(scores, self._first_rows, axis=1) if ids_repeat else scores
+
+
+def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    vectors = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < math.inf))
     return vectors.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
-def _search_tile(queries: pa.Table, rows: pa.Table, k: int, plan: SearchPlan, skip_own_id: bool) -> pa.Table:
-    """Each query id's best finds. All rows of a query id and of a row id meet in one tile, so no pair comes twice."""
-    best, shards = {}, dict(_by_length(rows))
-    for length, (query_ids, vectors) in _by_length(queries):
-        if length not in shards:
-            continue
-        index = CollisionIndex(*shards[length], plan)
-        for query_id, query in zip(query_ids.tolist(), vectors):
-            finds = index.search(query, k, query_id if skip_own_id else None)
-            best[query_id] = _best(*map(np.concatenate, zip(best[query_id], finds)), k) if query_id in best else finds
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    found += [(np.full(len(ids), query_id), ids, scores) for query_id, (ids, scores) in best.items()]
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "id", "score"])
-
-
-def _by_length(vectors: pa.Table) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
-    """Each length that a ``vector`` has, with the ids and the matrix of those vectors."""
-    lengths = pc.list_value_length(vectors["vector"]).to_numpy()
-    for length in np.unique(lengths).tolist():
-        alike = vectors.filter(lengths == length)
-        yield length, (alike["id"].to_numpy(), to_matrix(alike["vector"]))
+def _search_shard(
+    k: int, plan: SearchPlan, skip_own_id: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query id's best finds. All rows of a query id and of a row id meet in one block, so no pair comes twice."""
+    pieces = ((block, batch.take(own)) for batch in batches for block, own in by_place(batch["block"].to_numpy()))
+    indexes = {}
+    for block, arriving in groupby(pieces, itemgetter(0)):
+        vectors, finds = pa.Table.from_batches([piece for _, piece in arriving]), []
+        for length, own in by_place(pc.list_value_length(vectors["vector"]).to_numpy()):
+            alike = vectors.take(own)
+            ids, matrix = alike["id"].to_numpy(), to_matrix(alike["vector"])
+            if block == ROWS:
+                indexes[length] = CollisionIndex(ids, matrix, plan)
+            elif length in indexes:
+                parts = indexes[length].search(matrix, k, ids if skip_own_id else None, alike["floor"].to_numpy())
+                finds += [(ids[askers], found, scores) for askers, found, scores in parts]
+        if finds:
+            yield pa.record_batch([*_best(*map(np.concatenate, zip(*finds)), k)], names=["query_id", "id", "score"])
 
 
 def _directions(count: int, dimensions: int, seed: int) -> np.ndarray:
@@ -194,9 +234,22 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -exponents)
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` distinct ids with the highest scores, ties to the smaller id."""
-    order = np.lexsort((ids, -scores))
-    _, firsts = np.unique(ids[order], return_index=True)
-    kept = order[np.sort(firsts)[:k]]
-    return ids[kept], scores[kept]
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
+
+def _distance(cosines: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosines, LEAST_RADIUS**2))
+
+
+def _kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    return np.sort(scores)[:, -k] if k <= scores.shape[1] else np.full(len(scores), -np.inf)
+
+
+def _best(askers: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Each asker's ``k`` distinct ids with the highest scores, ties to the smaller id."""
+    order = np.lexsort((-scores, ids, askers))
+    order = np.delete(order, np.flatnonzero((np.diff(askers[order]) == 0) & (np.diff(ids[order]) == 0)) + 1)
+    order = order[np.lexsort((-scores[order], askers[order]))]
+    kept = order[np.arange(len(order)) - askers[order].searchsorted(askers[order]) < k]
+    return askers[kept], ids[kept], scores[kept]

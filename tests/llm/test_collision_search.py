@@ -42,9 +42,11 @@ def test_recall_across_shards_and_blocks(spark, dimensions):
 def test_few_rows_are_verified():
     vectors = np.random.default_rng(1).normal(size=(16_000, 64))
     index = CollisionIndex(np.arange(len(vectors)), vectors, SearchPlan())
-    for number in range(20):
-        index.search(vectors[number], 5, number)
-    assert index.verified < 0.25 * 20 * len(vectors)
+    assert sum(len(ids) for _, ids, _ in index.search(vectors[:20], 5, np.arange(20))) == 100
+    unaided = index.verified
+    assert unaided < 0.25 * 20 * len(vectors)
+    list(index.search(vectors[:20], 5, np.arange(20), floors=np.full(20, 0.55)))
+    assert index.verified - unaided < unaided / 4
 
 
 def test_ties_go_to_the_smaller_id_even_among_many_copies(spark):
