@@ -28,8 +28,9 @@ from tarnworks.llm.starter_findings import starter_findings
 from tarnworks.llm.tool_calls import format_chats
 from tarnworks.llm.toxicity import fit_toxicity
 from tarnworks.llm.training import in_fold
-from tarnworks.llm.urls import Rule, apply_rules, filter_urls, fit_url_classifier
+from tarnworks.llm.urls import ALLOW, SUFFIX_KINDS, Rule, apply_rules, filter_urls, fit_url_classifier
 from tarnworks.sources.inputs import scan
+from tarnworks.workspace import scratch_table
 
 URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
 TOKENIZER = "word_bpe_49k.json"
@@ -67,13 +68,18 @@ def page_verdicts(
     """Allow or block every page by its URL: by the longest fitting rule, or else by gradient-boosted trees.
 
     The trees learn from the pages that the rules decide, and from the ``url`` and ``verdict`` of ``labeled_table``.
+    Without that table, the other pages count as allowed and the path's first section is no feature. Otherwise a rule
+    about one site's section would teach the trees to block that section on every site.
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
     """
-    pages, parsed = scan(spark, source, "pages", ["page_id", "url"]), [Rule.parse(rule) for rule in rules]
-    labeled = apply_rules(pages, parsed).select("url", "verdict")
+    parsed = [Rule.parse(rule) for rule in rules]
+    pages = scratch_table(apply_rules(scan(spark, source, "pages", ["page_id", "url"]), parsed).drop("host", "path"))
+    labeled, kinds = pages.select("url", "verdict"), SUFFIX_KINDS
     if labeled_table:
         labeled = labeled.union(scan(spark, source, labeled_table, ["url", "verdict"]))
-    return filter_urls(pages, parsed, fit_url_classifier(labeled))
+    else:
+        labeled, kinds = labeled.fillna({"verdict": ALLOW}), [kind for kind in kinds if kind != "section"]
+    return filter_urls(spread(pages), parsed, fit_url_classifier(labeled, suffix_kinds=kinds))
 
 
 @job

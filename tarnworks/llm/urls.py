@@ -19,6 +19,7 @@ from tarnworks.llm.columns import as_text, ascii_lower, character_entropy, share
 from tarnworks.llm.training import label_counts, sample_per_label
 from tarnworks.llm.trees import TreeEnsemble, feature_vector, fit_trees
 from tarnworks.operators.joins import keyed_join, sized_for_join
+from tarnworks.workspace import scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -47,10 +48,11 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """Boosted trees, and per suffix and fold how many labeled URLs were ``seen`` and ``blocked``."""
+    """Boosted trees, and per suffix of some ``kinds`` and fold how many labeled URLs were ``seen`` and ``blocked``."""
 
     trees: TreeEnsemble
     suffixes: DataFrame
+    kinds: Sequence[str]
 
 
 def apply_rules(
@@ -79,6 +81,7 @@ def fit_url_classifier(
     *,
     url_column: str = "url",
     verdict_column: str = "verdict",
+    suffix_kinds: Sequence[str] = SUFFIX_KINDS,
     max_per_verdict: int = 20_000,
     trees: int = 16,
     depth: int = 3,
@@ -99,13 +102,14 @@ def fit_url_classifier(
 
     suffixes = sized_for_join(
         _with_parts(rows)
-        .select("label", fold.alias("fold"), F.explode(F.array(*_suffixes())).alias("suffix"))
+        .select("label", fold.alias("fold"), F.explode(_suffixes(suffix_kinds)).alias("suffix"))
         .groupBy("suffix")
         .agg(per_fold(F.lit(True)).alias("seen"), per_fold(F.col("label") == 1).alias("blocked"))
     )
-    sample = sample_per_label(rows, label_counts(rows), max_per_verdict, seed)
+    sample = scratch_table(sample_per_label(rows, label_counts(rows), max_per_verdict, seed))
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=seed)
-    return UrlClassifier(fit_trees(_with_features(sample, suffixes, without_fold=fold), learner), suffixes)
+    described = with_features(sample, suffixes, suffix_kinds, without_fold=fold)
+    return UrlClassifier(fit_trees(described, learner), suffixes, suffix_kinds)
 
 
 def filter_urls(
@@ -123,25 +127,17 @@ def filter_urls(
     one, repeated rows stay repeated, and a classifier that saw no blocked URL blocks nothing.
     """
     ruled = apply_rules(pages, rules, id_column=id_column, url_column=url_column).withColumnRenamed(id_column, "id")
-    scored = _with_features(ruled, classifier.suffixes, without_fold=F.lit(-1))
+    scored = with_features(ruled, classifier.suffixes, classifier.kinds, without_fold=F.lit(-1))
     scored = scored.withColumn("block_score", classifier.trees.chance(F.col("features")))
     verdict = F.coalesce("verdict", F.when(F.col("block_score") >= threshold, BLOCK).otherwise(ALLOW))
     return scored.select(F.col("id").alias(id_column), "host", "path", "rule", verdict.alias("verdict"), "block_score")
 
 
-def _with_parts(rows: DataFrame) -> DataFrame:
-    host, path, query = (F.regexp_extract("url", URL_PARTS, group) for group in (1, 2, 3))
-    return rows.withColumns({"host": ascii_lower(host), "path": path, "query": query})
+def with_features(rows: DataFrame, suffixes: DataFrame, kinds: Sequence[str], without_fold: Column) -> DataFrame:
+    """Add each ``url``'s ``features``.
 
-
-def _suffixes() -> list[Column]:
-    """One key for each of ``SUFFIX_KINDS``: the host's last one, two and three labels, and the path's two ends."""
-    endings = [F.substring_index("host", ".", -labels) for labels in (1, 2, 3)]
-    endings += [F.regexp_extract("path", r"\.(\w{1,8})\z", 1), F.regexp_extract("path", r"\A/([^/]*)/", 1)]
-    return [F.concat(F.lit(f"{kind}:"), ending) for kind, ending in zip(SUFFIX_KINDS, endings, strict=True)]
-
-
-def _with_features(rows: DataFrame, suffixes: DataFrame, without_fold: Column) -> DataFrame:
+    Statistics are looked up once per distinct combination of suffixes, so the rows are shuffled once at most.
+    """
     url, host, path, query = map(F.col, ("url", "host", "path", "query"))
     features = {
         "url_length": F.length(url),
@@ -158,14 +154,28 @@ def _with_features(rows: DataFrame, suffixes: DataFrame, without_fold: Column) -
         "host_entropy": character_entropy(host),
     }
 
-    def total(per_fold: str) -> Column:
+    def total(per_fold: Column) -> Column:
         counted = F.filter(per_fold, lambda _, fold: fold != without_fold)
         return F.coalesce(F.aggregate(counted, F.lit(0.0), lambda so_far, count: so_far + count), F.lit(0.0))
 
-    rows = _with_parts(rows)
-    for kind, suffix in zip(SUFFIX_KINDS, _suffixes()):
-        seen, blocked = f"{kind}_seen", f"{kind}_blocked"
-        rows = keyed_join(rows.withColumn(kind, suffix), suffixes.toDF(kind, seen, blocked), [kind], "left")
-        features[seen] = F.log1p(total(seen))
-        features[blocked] = (total(blocked) + PRIOR_SIGHTINGS) / (total(seen) + 2 * PRIOR_SIGHTINGS)
-    return rows.withColumn("features", feature_vector(features))
+    rows = _with_parts(rows).withColumn("suffixes", _suffixes(kinds))
+    wanted = rows.select("suffixes").distinct().select("suffixes", F.posexplode("suffixes").alias("place", "suffix"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "seen", "blocked"))).alias("counts")
+    combinations = keyed_join(wanted, suffixes, ["suffix"], "left").groupBy("suffixes").agg(in_order)
+    for place, kind in enumerate(kinds):
+        seen, blocked = (total(F.col("counts")[place][name]) for name in ("seen", "blocked"))
+        features[f"{kind}_seen"] = F.log1p(seen)
+        features[f"{kind}_blocked"] = (blocked + PRIOR_SIGHTINGS) / (seen + 2 * PRIOR_SIGHTINGS)
+    return keyed_join(rows, sized_for_join(combinations), ["suffixes"]).withColumn("features", feature_vector(features))
+
+
+def _with_parts(rows: DataFrame) -> DataFrame:
+    host, path, query = (F.regexp_extract("url", URL_PARTS, group) for group in (1, 2, 3))
+    return rows.withColumns({"host": ascii_lower(host), "path": path, "query": query})
+
+
+def _suffixes(kinds: Sequence[str]) -> Column:
+    """One key for each of ``kinds``: the host's last one, two and three labels, and the path's two ends."""
+    endings = [F.substring_index("host", ".", -labels) for labels in (1, 2, 3)]
+    endings += [F.regexp_extract("path", r"\.(\w{1,8})\z", 1), F.regexp_extract("path", r"\A/([^/]*)/", 1)]
+    return F.array(*(F.concat(F.lit(f"{kind}:"), endings[SUFFIX_KINDS.index(kind)]) for kind in kinds))

@@ -1,6 +1,9 @@
 """URL filters. All URLs are made up for the tests."""
 
+import math
 import random
+from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -11,9 +14,9 @@ from tarnworks.llm.columns import character_entropy
 from tarnworks.llm.definitions import PAGE_RULINGS
 from tarnworks.llm.jobs import URL_RULES, page_verdicts
 from tarnworks.llm.trees import fit_trees
-from tarnworks.llm.urls import Rule, apply_rules, filter_urls, fit_url_classifier
+from tarnworks.llm.urls import Rule, apply_rules, filter_urls, fit_url_classifier, with_features
 from tests.llm.support import assert_runs_no_python, prose, with_clashes
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, table, values_of
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, rows_of, table, values_of, write_tables
 
 RULES = [Rule.parse(rule) for rule in URL_RULES]
 RULINGS = [
@@ -65,11 +68,56 @@ def test_trees_judge_unseen_urls(spark, monkeypatch, broadcast_bytes):
     unseen = [made_up_url(rng, kind) for kind in verdicts for _ in range(30)]
     judged = filter_urls(pages(spark, [*unseen, None, "", "x://a/" + "b/" * 200_000]), [], classifier)
     assert_runs_no_python(judged)
+    assert final_plan(judged).count("Join") == 1
     found = sorted(rows_of(judged.select("page_id", "verdict", "block_score")))
     assert [verdict for _, verdict, _ in found[:90]] == ["block"] * 60 + ["allow"] * 30
     assert len(found) == 93 and all(0 <= score <= 1 for _, _, score in found)
 
 
+def test_features_equal_plain_counts(spark):
+    def suffixes(url):
+        host, path = urlsplit(url)[1:3]
+        ends = [".".join(host.split(".")[-labels:]) for labels in (1, 2, 3)]
+        return [*enumerate([*ends, path.partition(".")[2], path.split("/")[1] if path.count("/") > 1 else ""])]
+
+    def entropy(text):
+        return -sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())
+
+    def features(url):
+        _, host, path, query, _ = urlsplit(url)
+        found = [*map(len, (url, host, path, query))]
+        found += [host.count(".") + 1, path.rstrip("/").count("/"), query.count("=")]
+        found += [*(sum(map(str.isdigit, text)) / len(text) for text in (url, host)), host.count("-") / len(host)]
+        found += [entropy(url), entropy(host)]
+        for suffix in suffixes(url):
+            verdicts = [verdict for other, verdict in known if suffix in suffixes(other)]
+            found += [math.log1p(len(verdicts)), (verdicts.count("block") + 2) / (len(verdicts) + 4)]
+        return [float(value) for value in found]
+
+    rng = random.Random(3)
+    urls = [made_up_url(rng, kind) for kind in ("tracker", "bad suffix", "article") * 20] + ["http://a-b.shop/ka/"]
+    known = [(url, rng.choice(["allow", "block"])) for url in urls[:40] + urls[:5]]
+    fitted = fit_url_classifier(table(spark, known, "url string, verdict string"), trees=1)
+    described = with_features(pages(spark, urls).select("url"), fitted.suffixes, fitted.kinds, F.lit(-1))
+    assert_same_rows(described.select("url", "features"), [(url, features(url)) for url in urls])
+
+
+def test_a_rule_spreads_to_no_other_site_but_reviewed_verdicts_do(spark, tmp_path):
+    rng = random.Random(4)
+    urls = [f"http://{host}/{lang}/{n}" for host in ("a.test", "b.test") for lang in ("de", "en") for n in range(30)]
+    urls += [made_up_url(rng, "tracker") for _ in range(10)]
+    verdicts = {"tracker": "block", "article": "allow"}
+    reviewed = [(made_up_url(rng, kind), verdict) for kind, verdict in verdicts.items() for _ in range(40)]
+    tables = {"pages": pages(spark, urls), "reviewed": table(spark, reviewed, "url string, verdict string")}
+    source = write_tables(tmp_path, **tables)
+
+    def blocked(labeled_table):
+        judged = page_verdicts(spark, source, ["block a.test/de/"], labeled_table)
+        return {row.page_id for row in judged.where("verdict = 'block' AND host != 'a.test'").collect()}
+
+    assert blocked(None) == set() and blocked("reviewed") >= set(range(120, 130))
+
+
 def test_without_labels_only_rules_block(spark):
     classifier = fit_url_classifier(table(spark, [], "url string, verdict string"))
     twice = pages(spark, ["x://a.net/", "x://a.com/"])
