@@ -25,7 +25,7 @@ from tarnworks.llm.prefix_filters import Similarity
 from tarnworks.llm.secret_scans import SecretScanner, common_words, fit_secret_scanner
 from tarnworks.llm.simhash import Linking, near_duplicates
 from tarnworks.llm.starter_findings import starter_findings
-from tarnworks.llm.tool_calls import format_chats
+from tarnworks.llm.tool_calls import MESSAGES_PER_PART, format_chats
 from tarnworks.llm.toxicity import fit_toxicity
 from tarnworks.llm.training import in_fold
 from tarnworks.llm.urls import ALLOW, SUFFIX_KINDS, Rule, apply_rules, filter_urls, fit_url_classifier
@@ -108,12 +108,20 @@ def near_duplicate_groups(spark: SparkSession, source: str, shingle_words: int =
 
 
 @job
-def chat_transcripts(spark: SparkSession, source: str, tools: Mapping[str, Mapping] | None = None) -> DataFrame:
+def chat_transcripts(
+    spark: SparkSession,
+    source: str,
+    tools: Mapping[str, Mapping] | None = None,
+    max_messages: int | None = MESSAGES_PER_PART,
+    messages: DataFrame | None = None,
+) -> DataFrame:
     """Write each conversation as canonical JSON, with its tool calls linked, ordered and validated.
 
-    ``tools`` maps each tool's name to the JSON Schema of its arguments.
+    ``tools`` maps each tool's name to the JSON Schema of its arguments. A row holds up to ``max_messages``, or with 0
+    any number. ``messages`` takes the place of the table ``conversations``.
     """
-    return format_chats(scan(spark, source, "conversations"), tools or {})
+    messages = scan(spark, source, "conversations") if messages is None else messages
+    return format_chats(messages, tools or {}, max_messages or None)
 
 
 @job

@@ -27,12 +27,21 @@ ANNOTATIONS = {
 # How Spark's name for a variant's type begins, by JSON type. All other names are those of numbers.
 VARIANT_TYPES = {"object": "OBJECT", "array": "ARRAY", "string": "STRING", "boolean": "BOOLEAN", "null": "VOID"}
 
+# A variant keeps a number exactly if it is written without an exponent and in at most this many digits.
+EXACT_DIGITS = 38
+MAY_BE_INEXACT = rf"[0-9](?:[eE][-+0-9]|[0-9.]{{{EXACT_DIGITS}}})"
+NUMBER = r"\A(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([-+]?[0-9]++))?\z"
+STRING_NUMBER_OR_OTHER = r'(?s)"(?:[^"\\]|\\.)*+"?|[-0-9][-+.0-9eE]*+|[^"0-9-]++'
+
 
 def parse_json(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value without repeated keys; otherwise null."""
+    """The variant of a text that is exactly one JSON value without repeated keys or oversized numbers; otherwise null.
+
+    Equal numbers give equal variants, however they were written.
+    """
     # Spark's parser ignores what follows the first value. So the text goes into an array, which its hash must end.
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.try_parse_json(F.concat(F.lit("["), _in_plain_digits(text), F.lit(","), seal.cast("string"), F.lit("]")))
 
     def unsealed(array: Column) -> Column:
         return F.when(F.try_variant_get(array, "$[1]", "long") == seal, F.try_variant_get(array, "$[0]", "variant"))
@@ -40,6 +49,11 @@ def parse_json(text: Column) -> Column:
     return let(sealed, unsealed)
 
 
+def has_oversized_number(text: Column) -> Column:
+    """Whether JSON holds a number that takes more than ``EXACT_DIGITS`` digits without an exponent."""
+    return text.isNotNull() & _in_plain_digits(text).isNull()
+
+
 def canonical_object(**fields: Column) -> Column:
     """A struct that :func:`canonical_json` writes with sorted keys."""
     return F.struct(*(fields[name].alias(name) for name in sorted(fields)))
@@ -118,7 +132,8 @@ def _conditions(typed: _Typed, schema: Mapping, scope: _Scope) -> Iterator[tuple
         return typed.kind.isin(names) | (F.lit("integer" in names) & (typed.number % 1).eqNullSafe(0))
 
     def is_among(choices: list) -> Column:
-        return canonical_json(typed.value).isin(*(canonical_json(F.parse_json(F.lit(json.dumps(x)))) for x in choices))
+        written = (canonical_json(F.parse_json(_in_plain_digits(F.lit(json.dumps(choice))))) for choice in choices)
+        return canonical_json(typed.value).isin(*(F.coalesce(choice, F.lit("")) for choice in written))
 
     def fitting(options: list) -> Column:
         fits = (F.size(_violations(typed.value, option, scope)) == 0 for option in options)
@@ -189,3 +204,31 @@ def _json_type(value: Column) -> Column:
         return F.coalesce(*choices, F.lit("number"))
 
     return let(F.schema_of_variant(value), named)
+
+
+def _in_plain_digits(text: Column) -> Column:
+    """JSON with each number written without an exponent or surplus zeros; null if one is then too long."""
+
+    def joined(tokens: Column) -> Column:
+        return F.when(F.forall(tokens, F.isnotnull), F.array_join(tokens, ""))
+
+    tokens = F.regexp_extract_all(text, F.lit(STRING_NUMBER_OR_OTHER), 0)
+    plain = F.transform(tokens, lambda token: F.when(token.rlike(NUMBER), _plain_number(token)).otherwise(token))
+    return F.when(text.rlike(MAY_BE_INEXACT), let(plain, joined)).otherwise(text)
+
+
+def _plain_number(number: Column) -> Column:
+    sign, whole, fraction, exponent = (F.regexp_extract(number, NUMBER, group) for group in (1, 2, 3, 4))
+    significant = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+
+    def written(digits: Column, point: Column) -> Column:
+        """The number 0.``digits`` times ten to the power of ``point``."""
+        decimals = F.greatest(F.length(digits) - point, F.lit(0))
+        before = F.when(point > 0, F.rpad(digits, point.cast("int"), "0")).otherwise("0")
+        after = F.when(decimals > 0, F.lpad(F.right(digits, decimals.cast("int")), decimals.cast("int"), "0"))
+        fits = F.greatest(point, F.lit(0)) + decimals <= EXACT_DIGITS
+        return F.when(digits == "", "0").when(point.isNotNull() & fits, F.concat(sign, F.concat_ws(".", before, after)))
+
+    point = shift + F.length(significant) - F.length(fraction)
+    return let(F.rtrim(significant, F.lit("0")), lambda digits: let(point, lambda at: written(digits, at)))

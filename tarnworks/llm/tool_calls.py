@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import quotient, row_hash
 from tarnworks.llm.columns import as_text, flags, let
-from tarnworks.llm.json_schemas import canonical_json, canonical_object, parse_json, violations
+from tarnworks.llm.json_schemas import canonical_json, canonical_object, has_oversized_number, parse_json, violations
 from tarnworks.operators.joins import keyed_join, sized_for_join
 from tarnworks.operators.ordering import with_positions
 from tarnworks.workspace import counted_scratch_table, scratch_table
@@ -30,24 +30,30 @@ CALLS_WITH_NEEDS = "array<struct<call_id string, name string, arguments string,
 REFERENCE = r"\$\{([^{}]+)\}"
 # A message's own text comes before its calls, which count from 0.
 TEXT_SLOT = -1
+MESSAGES_PER_PART = 2_000
 
 
-def format_chats(messages: DataFrame, tools: Mapping[str, Mapping], max_messages: int = 2_000) -> DataFrame:
+def format_chats(
+    messages: DataFrame, tools: Mapping[str, Mapping], max_messages: int | None = MESSAGES_PER_PART
+) -> DataFrame:
     """``conv_id``, ``part``, ``messages`` (a JSON array), ``n_messages``, ``n_calls``, ``problems`` and ``valid``.
 
-    ``tools`` maps each tool's name to the schema of its arguments. A conversation is one row, ``part`` 0, unless it
-    has more than ``max_messages`` messages; then each part has that many, and a result stays with its call.
+    ``tools`` maps each tool's name to the schema of its arguments. A row holds up to ``max_messages`` messages of a
+    conversation, which bounds what one task gathers, or with ``None`` all of them. Parts count from 0, and a result
+    stays with its call. ``problems`` and ``valid`` are always those of the whole conversation.
 
     Only exact repeats of a row are dropped. Null is a ``conv_id`` like any other, a null turn comes last, a null
     text is empty, and messages of one turn are ordered by a hash of their content. The sorted ``problems`` are:
 
     * ``unknown_role``, ``unknown_tool``, ``malformed_arguments``, and schema violations like ``forecast$.days:type``;
+    * ``oversized_number``, for arguments with a number of over 38 digits, which like malformed ones stay text;
+    * ``call_by_other_role``, for calls that no assistant made, which keep their role;
     * ``missing_call_id``, ``repeated_call_id`` (the first call gets the result) and ``unanswered_call``;
     * ``orphan_result`` and ``repeated_result``, which stay where the log had them;
     * ``unknown_reference``, ``forward_reference`` (to a later message) and ``cyclic_reference``.
     """
     turns = _normalized(messages)
-    calls = scratch_table(turns.select("conv_id", "place", F.inline(_in_dependency_order(F.col("tool_calls")))))
+    calls = scratch_table(turns.select("conv_id", "place", "role", F.inline(_in_dependency_order(turns.tool_calls))))
     results = turns.where(F.col("role") == "tool").withColumnRenamed("tool_call_id", "call_id")
     references = calls.select("conv_id", "place", "slot", F.explode("needs").alias("call_id"))
     links = scratch_table(_links(calls, results)).hint("shuffle_hash")
@@ -61,20 +67,13 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping], max_messages
         _result_entries(linked(results)),
         _reference_entries(linked(references)),
     ]
-    ordered = F.sort_array(F.collect_set(F.struct("place", "slot", "is_result", "json", "problems")))
-    gathered = _with_parts(reduce(DataFrame.union, entries), turns, max_messages).groupBy("conv_id", "part")
-
-    written = F.filter("entries", lambda entry: entry["json"].isNotNull())
-    problems = F.sort_array(F.array_distinct(F.flatten("entries.problems")))
-    return gathered.agg(ordered.alias("entries")).select(
-        "conv_id",
-        "part",
-        F.concat(F.lit("["), F.array_join("entries.json", ","), F.lit("]")).alias("messages"),
-        F.size(written).alias("n_messages"),
-        F.size(F.filter(written, lambda entry: (entry["slot"] != TEXT_SLOT) & ~entry["is_result"])).alias("n_calls"),
-        problems.alias("problems"),
-        (F.size(problems) == 0).alias("valid"),
-    )
+    entries = reduce(DataFrame.union, entries)
+    overlong = None if max_messages is None else _overlong(turns, max_messages)
+    if overlong is None:
+        chats = _written(entries.withColumn("part", F.lit(0).cast("long")))
+    else:
+        chats = _with_shared_problems(_written(_with_parts(entries, turns, overlong, max_messages)), overlong)
+    return chats.withColumn("valid", F.size("problems") == 0)
 
 
 def _normalized(messages: DataFrame) -> DataFrame:
@@ -153,12 +152,14 @@ def _call_entries(calls: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     calls = calls.withColumn("parsed", parse_json(given))
     arguments = F.coalesce(parsed, F.col("arguments").cast("variant"))
     call = canonical_object(id=F.col("call_id"), name=name, arguments=arguments)
-    json = canonical_json(canonical_object(role=F.lit("assistant"), tool_calls=F.array(call)))
+    json = canonical_json(canonical_object(role=F.col("role"), tool_calls=F.array(call)))
 
     is_first = (F.col("caller.place") == F.col("place")) & (F.col("caller.slot") == F.col("slot"))
     own_problems = {
         "unknown_tool": name.isNull() | ~name.isin(*tools),
-        "malformed_arguments": parsed.isNull(),
+        "malformed_arguments": parsed.isNull() & ~has_oversized_number(given),
+        "oversized_number": parsed.isNull() & has_oversized_number(given),
+        "call_by_other_role": ~F.col("role").eqNullSafe("assistant"),
         "missing_call_id": F.isnull("call_id"),
         "repeated_call_id": ~is_first,
         "unanswered_call": is_first & F.isnull("answer"),
@@ -187,13 +188,40 @@ def _reference_entries(references: DataFrame) -> DataFrame:
     return _entries(broken, F.col("place"), F.col("slot"), F.lit(None).cast("string"), problems)
 
 
-def _with_parts(entries: DataFrame, turns: DataFrame, max_messages: int) -> DataFrame:
-    """Add each entry's ``part``. Only overlong conversations are numbered, by sorted ranges and without their texts."""
+def _written(entries: DataFrame) -> DataFrame:
+    ordered = F.sort_array(F.collect_set(F.struct("place", "slot", "is_result", "json", "problems")))
+    gathered = entries.groupBy("conv_id", "part").agg(ordered.alias("entries"))
+    written = F.filter("entries", lambda entry: entry["json"].isNotNull())
+    return gathered.select(
+        "conv_id",
+        "part",
+        F.concat(F.lit("["), F.array_join("entries.json", ","), F.lit("]")).alias("messages"),
+        F.size(written).alias("n_messages"),
+        F.size(F.filter(written, lambda entry: (entry["slot"] != TEXT_SLOT) & ~entry["is_result"])).alias("n_calls"),
+        F.sort_array(F.array_distinct(F.flatten("entries.problems"))).alias("problems"),
+    )
+
+
+def _overlong(turns: DataFrame, max_messages: int) -> DataFrame | None:
+    """The conversations that need several parts, if there are any."""
     if max_messages < 1:
         raise ValueError("A part must hold at least one message")
     overlong, count = counted_scratch_table(turns.groupBy("conv_id").count().where(F.col("count") > max_messages))
-    if not count:
-        return entries.withColumn("part", F.lit(0).cast("long"))
+    return overlong if count else None
+
+
+def _with_shared_problems(parts: DataFrame, overlong: DataFrame) -> DataFrame:
+    """Give every part the problems of its whole conversation."""
+    parts = scratch_table(parts)
+    found = parts.select("conv_id", F.explode("problems").alias("problem"))
+    found = keyed_join(found, overlong, ["conv_id"], "left_semi", nulls_match=True)
+    shared = sized_for_join(found.groupBy("conv_id").agg(F.sort_array(F.collect_set("problem")).alias("shared")))
+    joined = keyed_join(parts, shared, ["conv_id"], "left", nulls_match=True)
+    return joined.withColumn("problems", F.coalesce("shared", "problems")).drop("shared")
+
+
+def _with_parts(entries: DataFrame, turns: DataFrame, overlong: DataFrame, max_messages: int) -> DataFrame:
+    """Add each entry's ``part``. Only overlong conversations are numbered, by sorted ranges and without their texts."""
     places = keyed_join(turns.select("conv_id", "place"), overlong, ["conv_id"], "left_semi", nulls_match=True)
     numbered = with_positions(places.distinct(), [F.col("conv_id"), F.col("place")])
     firsts = numbered.groupBy("conv_id").agg(F.min("position").alias("first"))

@@ -2,6 +2,7 @@
 
 import json
 import random
+from decimal import Context, Decimal
 from graphlib import TopologicalSorter
 
 import pytest
@@ -12,7 +13,7 @@ from tarnworks.llm.json_schemas import canonical_json, parse_json, violations
 from tarnworks.llm.tool_calls import format_chats
 from tarnworks.sources.inputs import scan
 from tests.llm.support import assert_runs_no_python, with_clashes
-from tests.support import final_plan, rows_of, table, values_of
+from tests.support import final_plan, rows_of, table, values_of, write_tables
 
 MESSAGES = (
     "conv_id long, turn long, role string, text string, "
@@ -103,6 +104,7 @@ def test_problems_are_named_and_no_message_is_lost(spark):
         ([says(0, None, "x" * 2_000_000, None), says(0, None, "tie", "robot")], 2, ["unknown_role"]),
         ([calls(0, 0, "other", a="{}"), answers(0, 1, "a")], 2, ["unknown_tool"]),
         ([calls(0, 0, a='{"x": 1'), answers(0, 1, "a")], 2, ["malformed_arguments"]),
+        ([calls(0, 0, a="[1e400]"), answers(0, 1, "a")], 2, ["oversized_number"]),
         ([calls(0, 0, "forecast", a="{}")], 1, ["forecast$.city:required", "unanswered_call"]),
         ([nameless, answers(0, 1, None)], 2, ["missing_call_id", "orphan_result", "unknown_tool"]),
         ([calls(0, 0, a="1"), answers(0, 1, "a"), calls(0, 2, a="2")], 3, ["repeated_call_id"]),
@@ -127,6 +129,71 @@ def test_a_long_conversation_is_written_in_parts(spark):
     assert formatted(spark, []).isEmpty()
 
 
+def test_a_long_conversation_has_one_verdict_in_parts_or_whole(spark):
+    messages = [says(1, turn, "hello") for turn in range(4999)] + [answers(1, 4999, "lost"), says(2, 0, "short")]
+    for bound, sizes in ((2000, [2000, 2000, 1000]), (None, [5000])):
+        chats = formatted(spark, messages, max_messages=bound).orderBy("conv_id", "part")
+        expected = [*((size, ["orphan_result"], False) for size in sizes), (1, [], True)]
+        assert rows_of(chats.select("n_messages", "problems", "valid")) == expected
+
+
+def plain_transcript(log):
+    """One conversation's JSON and problems, for distinct turns and calls whose only argument is ``days``."""
+    made = [(message, call) for message in log for call in message.get("tool_calls", [])]
+    callers = {call["id"]: call for _, call in reversed(made)}
+    results = {m["tool_call_id"]: m for m in reversed(log) if m["role"] == "tool" and m["tool_call_id"] in callers}
+    written, problems = [], set()
+
+    def write_result(message):
+        name = {"name": "forecast"} if message["tool_call_id"] in callers else {}
+        written.append({"role": "tool", "content": message["text"], "tool_call_id": message["tool_call_id"], **name})
+
+    for message in log:
+        if message["role"] == "tool" and results.get(message["tool_call_id"]) is not message:
+            problems.add("repeated_result" if message["tool_call_id"] in callers else "orphan_result")
+            write_result(message)
+        elif message["role"] != "tool" and message["text"]:
+            written.append({"role": message["role"], "content": message["text"]})
+        for call in message.get("tool_calls", []):
+            days = int(json.loads(call["arguments"])["days"])
+            written.append({"role": message["role"], "tool_calls": [call | {"arguments": {"days": days}}]})
+            faults = {
+                "forecast$.days:enum": days != 100,
+                "call_by_other_role": message["role"] != "assistant",
+                "repeated_call_id": callers[call["id"]] is not call,
+                "unanswered_call": call["id"] not in results,
+            }
+            problems |= {name for name, holds in faults.items() if holds}
+            if callers[call["id"]] is call and call["id"] in results:
+                write_result(results[call["id"]])
+    return json.dumps(written, sort_keys=True, separators=(",", ":")), sorted(problems)
+
+
+def test_the_job_links_validates_and_writes_random_logs_as_plain_python_does(spark, tmp_path):
+    def message(conv_id, turn):
+        call_id, days = rng.choice("abc"), rng.choice(["100", "1e2", "100.00", "1000E-1", "0.7e1"])
+        call = calls(conv_id, turn, "forecast", **{call_id: f'{{ "days" : {days} }}'})
+        result = answers(conv_id, turn, call_id, str(turn))
+        return rng.choice([says(conv_id, turn, 'a "b"'), call, call, call | {"role": "user"}, result, result])
+
+    rng = random.Random(2)
+    logs = [[message(conv_id, turn) for turn in range(rng.randint(1, 7))] for conv_id in range(150)]
+    source = write_tables(tmp_path, conversations=table(spark, sum(logs, []), MESSAGES))
+    chats = chat_transcripts(spark, source, {"forecast": {"properties": {"days": {"enum": [100]}}}})
+    assert rows_of(chats.orderBy("conv_id").select("messages", "problems")) == list(map(plain_transcript, logs))
+
+
+def test_equal_numbers_are_written_alike_and_none_loses_a_digit(spark):
+    numbers = ["100", "1e2", "1.0E+2", "-0", "0e999999999999", "-12.50e-4", "1e37", "1e-38", "9" * 38, "1." + "0" * 60]
+    texts = [f'["{number} \\" 1e2", {number}]' for number in numbers]
+    plain = [format(Decimal(number).normalize(Context(99)) or Decimal(0), "f") for number in numbers]
+    refused = ["1e400", "1e38", "1e-39", "9" * 41, "1e99999999999", "01e2", "1e", '"1e2']
+    found = values_of(spark, canonical_json(parse_json(F.col("value"))), texts + refused)
+    assert found == [f'["{number} \\" 1e2",{digits}]' for number, digits in zip(numbers, plain)] + [None] * len(refused)
+    among = violations(parse_json(F.col("value")), {"enum": [1e-7, 1e300]})
+    assert values_of(spark, among, ["0.0000001", "10e-8", "2"]) == [[], [], ["$:enum"]]
+
+
 def test_arguments_are_checked_against_their_schema(spark):
     cases = {
         '{"city": "Oslo", "days": 7.0, "unit": null, "hours": [1.5, "noon"]}': [],
