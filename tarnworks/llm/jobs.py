@@ -22,7 +22,7 @@ from tarnworks.llm.languages import fit_languages
 from tarnworks.llm.lexical_search import Bm25, LexicalIndex
 from tarnworks.llm.perplexity import fit_language_model, score_texts
 from tarnworks.llm.prefix_filters import Similarity
-from tarnworks.llm.secret_scans import SecretScanner, common_words, fit_secret_scanner
+from tarnworks.llm.secret_scans import common_words, fit_secret_scanner
 from tarnworks.llm.simhash import Linking, near_duplicates
 from tarnworks.llm.starter_findings import starter_findings
 from tarnworks.llm.tool_calls import MESSAGES_PER_PART, format_chats
@@ -147,15 +147,26 @@ def benchmark_overlap(spark: SparkSession, source: str, window_words: int = 10)
 
 
 @job
-def secret_findings(spark: SparkSession, source: str, reviewed_table: str | None = None) -> DataFrame:
+def secret_findings(
+    spark: SparkSession, source: str, reviewed_table: str | None = None, dictionary_table: str | None = None
+) -> DataFrame:
     """List everything in the documents that looks like a credential, with a random forest's verdict on it.
 
-    The forest learns from the findings in ``reviewed_table``, or else from the starter findings. A document's
+    The forest learns from the findings in ``reviewed_table``, or else from the starter findings. It knows each ``word``
+    of ``dictionary_table`` beside the built-in ones. So no verdict depends on the other documents. A document's
     ``source`` serves as its path. Returns ``doc_id``, ``start``, ``length``, ``kind``, ``score`` and ``is_secret``.
     """
+    listed = scan(spark, source, dictionary_table, ["word"]).dropna().distinct().collect() if dictionary_table else []
+    words = [word for (word,) in listed]
+    findings = scan(spark, source, reviewed_table) if reviewed_table else starter_findings(spark, words)
     documents = scan(spark, source, "documents", ["doc_id", "text", "source"])
-    reviewed = scan(spark, source, reviewed_table) if reviewed_table else None
-    return corpus_scanner(documents, reviewed).findings(documents, path_column="source")
+    return fit_secret_scanner(findings, words).findings(documents, path_column="source")
+
+
+@job
+def corpus_dictionary(spark: SparkSession, source: str, count: int = 5_000) -> DataFrame:
+    """The documents' ``count`` most frequent words, to be saved as a dictionary for secret scans in their languages."""
+    return common_words(scan(spark, source, "documents", ["text"]), count)
 
 
 @job
@@ -198,12 +209,6 @@ def frequent_phrases(spark: SparkSession, source: str, mining: Mining = Mining()
     return collocations(spread(scan(spark, source, "documents", ["text", "lang"])), mining)
 
 
-def corpus_scanner(documents: DataFrame, reviewed: DataFrame | None = None) -> SecretScanner:
-    """A scanner with the documents' own dictionary, fitted on ``reviewed`` findings or else on the starter findings."""
-    words = common_words(documents)
-    return fit_secret_scanner(starter_findings(documents.sparkSession, words) if reviewed is None else reviewed, words)
-
-
 def tokenized(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per row ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and the ``packed_ids`` themselves."""
     return documents.select("doc_id", tokenizer.round_trip("text").alias("trip")).select(

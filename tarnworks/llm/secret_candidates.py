@@ -11,14 +11,36 @@ from pyspark.sql import functions as F
 from tarnworks.llm.columns import character_entropy, constant, let, share_matching
 from tarnworks.llm.trees import feature_vector
 
-# The shapes of candidates. They are generous, because a model removes the false ones afterwards.
-KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY-----"
+# Words that name a credential, and those that are often run together with them. They count only as whole parts of a
+# name, between separators or at a change of case: in "apiKey", but not in "Turkey".
+PASSWORD_WORDS = "password|passwd|passphrase|passcode|pwd"
+SECRET_WORDS = f"{PASSWORD_WORDS}|pass|pw|secret|token|key|authorization|auth|bearer|credentials?"
+OWNERS = "api|access|secret|private|auth|app|client|admin|root|master|db|pg|signing|encryption|session|refresh|license"
+SECRET_PART = rf"(?:(?<![A-Za-z])|(?=[A-Z][a-z]))(?i:(?:{OWNERS})?(?:{SECRET_WORDS}))(?![a-z]|(?<=[A-Z])[A-Z])"
+
+# What leads up to a value: a secret's name in an assignment, a tag or a command line option, or a user's name in a URL.
+SECRET_NAME = rf"(?=[\w-]*?{SECRET_PART})[\w-]++"
+NAME_END = r"""["'\]]*+[ \t]*+"""
+ASSIGNMENT = rf"(?=[\w-]++{NAME_END}[=:]){SECRET_NAME}{NAME_END}(?::[ \t]*+\w++[ \t]++(?==))?(?:=>|:=|=++|:)[ \t]*+"
+TAG, OPTION = rf"(?<=<){SECRET_NAME}>", rf"(?=--){SECRET_NAME}[ \t]++(?!-)"
+SCHEME = r"(?i:(?:bearer|basic|token) ++(?=\S{8}))?+"
+URL_USER = r"[a-z][a-z0-9]*+://[^\s/:@]*+:"
+
+# The shapes of candidates, of any length. They are generous, because a model removes the false ones afterwards.
+KEY_LABEL = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
 # The search for a key's end stops at the next row of dashes, so a cut-off key doesn't reach into the one after it.
-PRIVATE_KEY = rf"-----BEGIN {KEY_LABEL}(?:(?>[\s\S]{{0,16384}}?-{{5,}})END {KEY_LABEL}|[\w+/=\\\r\n]*+)"
-URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{1,64}:)[^\s/@]{4,128}+(?=@)"
-ASSIGNED_VALUE = r"""(?<=[=:][ \t]{0,2}["']?)(?!//)[!#-&(-+\--:<-_a-~]{8,}+"""
-LONG_TOKEN = r"[\w+/-]{20,}+(?:\.[\w+/-]{16,}+){0,4}"
-CANDIDATE = rf"(?<![A-Za-z0-9])(?:{PRIVATE_KEY}|{URL_PASSWORD}|(?=[!-~]{{8}})(?:{ASSIGNED_VALUE}|{LONG_TOKEN}))"
+PRIVATE_KEY = rf"-----BEGIN {KEY_LABEL}(?:(?>[\s\S]*?-{{5,}})END {KEY_LABEL}|[\w+/=\\\r\n]*+)"
+URL_PASSWORD = r"[^\s/]+(?=@)"
+QUOTED_VALUE = r"(?:(?!\k<quote>)[^\\\n]|\\.)++(?=\k<quote>)"
+BARE_VALUE = r"""(?!//)(?:(?!&\w++=|</)[^\s"'`,;])++"""
+NAMED_VALUE = (
+    rf"""((?>{ASSIGNMENT}|{TAG}|{OPTION})(?:[bfru]?(?<quote>["'`]))?{SCHEME})"""
+    rf"""(?![bfru]["']|-----BEGIN|{URL_USER})(?:{QUOTED_VALUE}|{BARE_VALUE})"""
+)
+LONG_TOKEN = r"[\w+/-]{20,}+(?:\.[\w+/-]{16,}+)*+"
+# The groups in ``LEADS`` hold what comes before the value itself.
+CANDIDATE = rf"(?<![A-Za-z0-9])(?:{PRIVATE_KEY}|({URL_USER}){URL_PASSWORD}|(?<![_-]){NAMED_VALUE}|{LONG_TOKEN})"
+LEADS = (1, 2)
 
 # The published beginnings of well-known credentials, by the kind that a finding reports.
 KNOWN_FORMATS = {
@@ -32,44 +54,31 @@ KNOWN_FORMATS = {
     "json_web_token": r"eyJ[\w-]+\.eyJ",
 }
 
-# Words near a candidate, and parts of a path, that speak for or against a credential.
-SECRET_WORDS = r"secret|token|passw|pwd|key|auth|bearer|credential"
-HARMLESS_WORDS = r"commit|revision|sha\d|md5|\bhash\b|checksum|digest|etag\b|uuid|_id\b|\bid\b|version|public|example"
-PLACEHOLDERS = r"example|your[_-]|changeme|placeholder|dummy|redacted|x{6}|\*{4}|^[<$%{\[]"
+# Words near a candidate, forms of a value, and parts of a path, that speak for or against a credential.
+HARMLESS_WORDS = r"commit|revision|sha ?\d|md5|\bhash\b|checksum|digest|etag\b|uuid|\bid\b|version|public|example"
+PLACEHOLDERS = (
+    r"example|your|change.?me|placeholder|dummy|redacted|xxx|\*{3}|\.{3}|^[<{\[]|^[$%][{(]|^\$[a-z_]+\z|^%s"
+    rf"|^(?:my|the|some|test).?(?:{SECRET_WORDS})\z"
+)
+CODE_EXPRESSION = r"\A[!&*@$]?[A-Za-z_][\w$]*+(?:(?:\.|->|::)[A-Za-z_]|[(\[<])|\A[(\[{]|[)\]}:]\z"
+FIGURES = r"\A[-+(]?[0-9][-+0-9.:/() TZ%]*+\z"
+ADDRESS = r"\A(?:[a-z]++://|~?\.{0,2}/[a-z.]|[\w.]++@\w++\.)|\.[a-z]{2,4}\z"
 SAMPLE_PATHS = r"test|spec|fixture|mock|sample|example|docs?/|readme|\.md$|\.lock$"
 SETTINGS_PATHS = r"\.env|config|settings|credential|secret|deploy|\.(?:ya?ml|ini|toml|properties|pem|tf)$"
 
-CONTEXT_CHARACTERS = 48
+LAST_NAME = rf"""([\w-]++){NAME_END}(?:: ?\w++ (?==))?(?:[=:>]++|(?<= )) ?(?:[bfru]?["'`])?\z"""
+CONTEXT_CHARACTERS = 64
 NEAREST_CHARACTERS = 20
 
 
 def candidate_features(value: Column, before: Column, after: Column, path: Column, dictionary: Column) -> Column:
     """The feature vector of a candidate ``value``, from itself, the text around it and the ``path`` of its file."""
-    before = F.lower(F.right(F.substring_index(before, "\n", -1), F.lit(CONTEXT_CHARACTERS)))
-    after = F.lower(F.left(F.substring_index(after, "\n", 1), F.lit(CONTEXT_CHARACTERS)))
-    nearest, path = F.right(before, F.lit(NEAREST_CHARACTERS)), F.lower(path)
-    return feature_vector(
-        {
-            "length": F.length(value),
-            "entropy": character_entropy(value),
-            "digits": share_matching(value, "[0-9]"),
-            "capitals": share_matching(value, "[A-Z]"),
-            "separators": share_matching(value, "[-_./]"),
-            "vowels": share_matching(value, "[aeiouAEIOU]"),
-            "class_transitions": share_matching(value, "[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"),
-            "letter_digit_transitions": share_matching(value, "[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
-            "dictionary_coverage": let(dictionary, lambda table: dictionary_coverage(value, table)),
-            "known_format": secret_kind(value) != "generic",
-            "placeholder": F.lower(value).rlike(PLACEHOLDERS),
-            "sample_path": path.rlike(SAMPLE_PATHS),
-            "settings_path": path.rlike(SETTINGS_PATHS),
-            "assigned": before.rlike(r"""[=:]\W{0,6}\z"""),
-            "in_url": before.rlike(r"://[^\s/]+:\z") & after.startswith("@"),
-            "secret_word_nearest": nearest.rlike(SECRET_WORDS),
-            "secret_word_around": before.rlike(SECRET_WORDS) | after.rlike(SECRET_WORDS),
-            "harmless_word_nearest": nearest.rlike(HARMLESS_WORDS),
-            "harmless_word_around": before.rlike(HARMLESS_WORDS) | after.rlike(HARMLESS_WORDS),
-        }
+    before = F.right(F.regexp_replace(F.substring_index(before, "\n", -1), r"[ \t]+", " "), F.lit(CONTEXT_CHARACTERS))
+    after = F.left(F.substring_index(after, "\n", 1), F.lit(CONTEXT_CHARACTERS))
+    of_path = {"sample_path": F.lower(path).rlike(SAMPLE_PATHS), "settings_path": F.lower(path).rlike(SETTINGS_PATHS)}
+    return F.concat(
+        feature_vector(_value_features(value, dictionary) | of_path),
+        let(F.array(before, after), lambda around: feature_vector(_context_features(around[0], around[1]))),
     )
 
 
@@ -97,3 +106,53 @@ def dictionary_coverage(value: Column, dictionary: Column) -> Column:
     pieces = F.regexp_extract_all(value, F.lit("[A-Z]?[a-z]+|[A-Z]+(?![a-z])"), 0)
     covered = F.aggregate(pieces, F.lit(0), lambda total, piece: total + let(F.lower(piece), known_length))
     return covered / F.greatest(F.length(value), F.lit(1))
+
+
+def _value_features(value: Column, dictionary: Column) -> dict[str, Column]:
+    return {
+        "length": F.length(value),
+        "entropy": character_entropy(value),
+        "digits": share_matching(value, "[0-9]"),
+        "capitals": share_matching(value, "[A-Z]"),
+        "separators": share_matching(value, "[-_./]"),
+        "symbols": share_matching(value, "[!@#$%^&*?+;~]"),
+        "spaces": share_matching(value, " "),
+        "vowels": share_matching(value, "[aeiouAEIOU]"),
+        "class_transitions": share_matching(value, "[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"),
+        "letter_digit_transitions": share_matching(value, "[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
+        "dictionary_coverage": let(dictionary, lambda table: dictionary_coverage(value, table)),
+        "known_format": value.rlike(f"(?<![A-Za-z0-9])(?:{'|'.join(KNOWN_FORMATS.values())})"),
+        "placeholder": F.lower(value).rlike(PLACEHOLDERS),
+        "code_expression": value.rlike(CODE_EXPRESSION),
+        "figures": value.rlike(FIGURES),
+        "address": value.rlike(ADDRESS),
+        "names_a_secret": value.rlike(SECRET_PART) & ~value.rlike("[0-9]"),
+    }
+
+
+def _context_features(before: Column, after: Column) -> dict[str, Column]:
+    name = F.regexp_extract(F.regexp_replace(before, r"(?i)(?<=\W )\W?(?:bearer|basic|token) \z", ""), LAST_NAME, 1)
+    nearest, around = F.right(before, F.lit(NEAREST_CHARACTERS)), F.concat_ws(" ", before, after)
+    return {
+        "password_name": _parts(name).rlike(rf"(?:{PASSWORD_WORDS}|\bpw|\w ?pass) ?[0-9]*\z"),
+        "credential_name": _parts(name).rlike(rf"(?:secret|authorization|(?:{OWNERS}) ?(?:key|token))(?: base)?\z"),
+        "name_ends_in_secret_word": _parts(name).rlike(rf"\b(?:{OWNERS})?(?:{SECRET_WORDS})\z"),
+        "name_in_capitals": name.rlike(r"\A[A-Z0-9_]+\z"),
+        "assigned": before.rlike(r"[=:]\W{0,6}\z"),
+        "spaced_equals": before.rlike(r"[=>] \z"),
+        "option": name.startswith("--"),
+        "quoted": before.rlike(r"""["'`>]\z"""),
+        "url_password": before.rlike(r"://[^\s/]*:\z") & after.startswith("@"),
+        "in_url": before.rlike(r"(?:://|www\.)\S*\z"),
+        "ends_line": after.rlike(r"\A\s*\z"),
+        "ends_argument": after.rlike(r"\A[,;]"),
+        "secret_word_nearest": nearest.rlike(SECRET_PART),
+        "secret_word_around": around.rlike(SECRET_PART),
+        "harmless_word_nearest": _parts(nearest).rlike(HARMLESS_WORDS),
+        "harmless_word_around": _parts(around).rlike(HARMLESS_WORDS),
+    }
+
+
+def _parts(names: Column) -> Column:
+    """The text in lower case, with a space between the parts of each name."""
+    return F.lower(F.regexp_replace(names, "[-_]+|(?<=[A-Za-z])(?=[A-Z][a-z])", " "))

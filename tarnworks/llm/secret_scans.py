@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnworks.llm.columns import as_text, document_key, let
-from tarnworks.llm.secret_candidates import CANDIDATE, candidate_features, secret_kind, word_table
-from tarnworks.llm.starter_findings import CODE_WORDS
+from tarnworks.llm.secret_candidates import CANDIDATE, LEADS, candidate_features, secret_kind, word_table
+from tarnworks.llm.starter_findings import BUILT_IN_WORDS
 from tarnworks.llm.training import label_counts, sample_per_label
 from tarnworks.llm.trees import TreeEnsemble, fit_trees
 
@@ -52,7 +52,8 @@ class SecretScanner:
         """One row per candidate: the id, ``start`` (from 1), ``length``, ``kind``, ``score`` and ``is_secret``.
 
         The values themselves are left out, so the result is safe to share. Null and empty texts have no candidates.
-        Rows that agree in id and text are reported once, with the highest score.
+        Rows that agree in id and text are reported once, with the highest score. A value behind a secret's name or in
+        a URL may have any length; one that stands alone has twenty characters or more.
         """
         text, path = documents[text_column], documents[path_column] if path_column else None
         pieces = documents.where(text.rlike(CANDIDATE)).select(
@@ -81,26 +82,34 @@ class SecretScanner:
         path = F.lit("") if path is None else as_text(path.cast("string"))
         dictionary = word_table(self.dictionary)
 
-        def judged(parts: Column) -> Column:
-            gaps, values = parts[0], parts[1]
+        def split_off_leads(parts: Column) -> Column:
+            gaps, matches = parts[0], parts[1]
 
             def piece(gap: Column, number: Column) -> Column:
+                lead = F.concat_ws("", *(F.get(parts[place], number) for place in range(2, 2 + len(LEADS))))
+                return F.array(F.concat(gap, lead), F.substr(F.get(matches, number), F.length(lead) + 1))
+
+            return F.transform(gaps, piece)
+
+        def judged(pieces: Column) -> Column:
+            def piece(own: Column, number: Column) -> Column:
                 # A long name is a candidate itself, and still the neighbor of the value assigned to it.
-                value, before = F.get(values, number), F.concat_ws("", F.get(values, number - 1), gap)
-                features = candidate_features(value, before, F.get(gaps, number + 1), path, dictionary)
+                gap, value, before = own[0], own[1], F.concat_ws("", F.get(pieces, number - 1)[1], own[0])
+                features = candidate_features(value, before, F.get(pieces, number + 1)[0], path, dictionary)
                 score = F.when(value.isNotNull(), self.forest.chance(features))
                 return F.struct(gap.alias("gap"), F.coalesce(value, F.lit("")).alias("value"), score.alias("score"))
 
-            return F.transform(gaps, piece)
+            return F.transform(pieces, piece)
 
-        return let(F.array(F.split(text, CANDIDATE), F.regexp_extract_all(text, F.lit(CANDIDATE), 0)), judged)
+        groups = (F.regexp_extract_all(text, F.lit(CANDIDATE), group) for group in (0, *LEADS))
+        return let(let(F.array(F.split(text, CANDIDATE), *groups), split_off_leads), judged)
 
 
-def common_words(documents: DataFrame, *, text_column: str = "text", count: int = 5_000) -> list[str]:
-    """A dictionary in the corpus's own languages: the ``count`` most frequent words of 3 to 16 ASCII letters."""
+def common_words(documents: DataFrame, count: int, *, text_column: str = "text") -> DataFrame:
+    """A dictionary in a corpus's own languages: as ``word``, the ``count`` most frequent of 3 to 16 ASCII letters."""
     words = F.regexp_extract_all(documents[text_column], F.lit(r"(?<!\S)[A-Za-z][a-z]{2,15}+(?![^\s.,;:!?])"), 0)
     uses = documents.select(F.explode(words).alias("word")).groupBy(F.lower("word").alias("word")).count()
-    return [word for word, _ in uses.orderBy(F.desc("count"), "word").limit(count).collect()]
+    return uses.orderBy(F.desc("count"), "word").limit(count).select("word")
 
 
 def fit_secret_scanner(
@@ -109,18 +118,19 @@ def fit_secret_scanner(
     *,
     max_per_label: int = 20_000,
     trees: int = 25,
-    depth: int = 9,
+    depth: int = 14,
     seed: int = 0,
 ) -> SecretScanner:
     """Learn from labeled findings: a ``value``, the text ``before`` and ``after`` it, a ``path`` and ``is_secret``.
 
     The forest is fitted on at most ``max_per_label`` distinct findings of each label. Findings without a label are
-    ignored, and other nulls count as empty. Common words of source code are added to the ``dictionary``.
+    ignored, and other nulls count as empty. Common words of code and English are added to the ``dictionary``.
     """
-    words = frozenset(word.lower() for word in [*dictionary, *CODE_WORDS])
+    words = frozenset(word.lower() for word in [*dictionary, *BUILT_IN_WORDS])
     fields, label = ["value", "before", "after", "path"], F.col("is_secret").cast("int")
     rows = findings.select(*(as_text(name).alias(name) for name in fields), label.alias("label"))
     sample = sample_per_label(rows, label_counts(rows), max_per_label, seed)
+    sample = sample.repartition(findings.sparkSession.sparkContext.defaultParallelism)
     sample = sample.withColumn("features", candidate_features(*map(F.col, fields), word_table(words)))
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed)
     return SecretScanner(fit_trees(sample, learner), words)

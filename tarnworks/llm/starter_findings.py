@@ -1,7 +1,7 @@
 """Labeled findings for a first secret scan, before anyone has reviewed real ones.
 
-They are generated from the published formats of credentials and of their usual look-alikes: digests, ids,
-identifiers, paths, placeholders and long words. Every value is random; none is a real credential.
+They are generated from the published formats of credentials and of their usual look-alikes: digests, ids, code,
+labels, dates, addresses, placeholders and prose. Every value is random; none is a real credential.
 """
 
 from __future__ import annotations
@@ -18,16 +18,30 @@ from tarnworks.workspace import scratch_table
 
 FINDINGS = "array<struct<value string, before string, after string, path string, is_secret boolean>>"
 
+# The text before and after a value.
+Frame = tuple[str, str]
+ALONE = ("", "")
+
 HEX = digits + "abcdef"
 ALPHANUMERIC = ascii_letters + digits
 BASE64 = ALPHANUMERIC + "+/"
 URL_SAFE = ALPHANUMERIC + "-_"
 
-# Names under which credentials are stored, names of harmless values, and ways to write a name before its value.
-SECRET_NAMES = "token api_key apiKey secret client_secret SECRET_KEY password DB_PASSWORD access_token auth pwd".split()
+# Names of passwords and of other credentials, names that may mean either a credential or something else, and last parts
+# that turn any of them into the name of something harmless.
+PASSWORD_NAMES = "password password password passwd pwd passphrase db_password admin_password db_pass smtp_pass".split()
+CREDENTIAL_NAMES = "api_key secret client_secret secret_key access_token auth_token private_key access_key".split()
+VAGUE_NAMES = "token token key auth credentials pass sort_key cache_key bot_token next_token".split()
+QUALIFIERS = "type name file path url label length field prefix id hint expiry".split()
+QUALIFIED_NAMES = [f"{name}_{last}" for name in PASSWORD_NAMES + CREDENTIAL_NAMES + VAGUE_NAMES for last in QUALIFIERS]
 HARMLESS_NAMES = "commit revision sha256 md5 checksum digest etag uuid request_id version public_key".split()
 PLAIN_NAMES = "name title path url class module output note handler".split()
-ASSIGNMENTS = ('{} = "', "{} = '", "{}=", "{}: ", '"{}": "', "{} = ", "export {}=")
+
+# Ways to write a name and its value: with quotes or tags, without them in settings, and without them in code.
+QUOTED = ('N = "V"', "N = 'V';", 'N="V"', 'N: "V"', '"N": "V",', "'N' => 'V',", "<N>V</N>", "call(N='V')", '--N "V"')
+SETTINGS = ("N=V\n", "N: V\n", "export N=V\n", "--N V", "--N=V")
+CODE = ("N = V\n", "N = V;", "N = V", "call(N=V,", "N=V,\n", "N: V,", "N: V", "if N == V", '"N": V,', "N => V")
+EXPRESSIONS = "{a}.{b} {a}.{b}( {a}({b}) {a}[{b}] {a}() {a}().{b}({b})) {b}) {a}[ [{b} {{ {a}->{b} {a}<{b}>".split()
 
 # Where secrets tend to be real, where they tend to be samples, and paths that say nothing.
 SETTINGS_FILES = (".env", "config/production.yml", "deploy/values.yaml", "app/settings.py", "credentials.ini")
@@ -41,69 +55,140 @@ CODE_WORDS = """
     load local manager message name password path private provider public read redacted refresh replace request
     response secret server service session set settings string test token update user value with your
 """.split()
+# Literals and types that code assigns, and the commonest words of English.
+KEYWORDS = "None null nil true True False undefined str string String int bool bytes lambda new self await".split()
+ENGLISH_WORDS = """
+    a about after all also an and any are as at be before but by can do each enter for from has have if in invalid is it
+    may more must never no not of on one only optional or required see should that the this to use was when will you
+""".split()
+BUILT_IN_WORDS = (*CODE_WORDS, *KEYWORDS, *ENGLISH_WORDS)
+UNKNOWN_WORDS = 2000
 
 
-def starter_findings(spark: SparkSession, prose: Sequence[str], count: int = 4_000, seed: int = 0) -> DataFrame:
-    """``count`` findings, half of them secrets, set among the words in ``prose``."""
-    maker = _FindingMaker(random.Random(seed), sorted(prose) or CODE_WORDS)
-    findings = [maker.finding(is_secret=number % 2 == 0) for number in range(count)]
+def starter_findings(spark: SparkSession, words: Sequence[str] = (), count: int = 8_000, seed: int = 0) -> DataFrame:
+    """``count`` findings, a third of them secrets, set among built-in words, made-up words and the given ``words``."""
+    maker = _FindingMaker(random.Random(seed), sorted(words) or ENGLISH_WORDS)
+    findings = [maker.finding(is_secret=number % 3 == 0) for number in range(count)]
     return scratch_table(spark.range(1, numPartitions=1).select(F.inline(constant(findings, FINDINGS))))
 
 
 class _FindingMaker:
-    def __init__(self, rng: random.Random, prose: Sequence[str]):
-        self._rng, self._prose = rng, prose
+    """A finding is made of a frame, such as ``token = "V"``, and a value for the place of its ``V``."""
+
+    def __init__(self, rng: random.Random, known_words: Sequence[str]):
+        self._rng, self._known_words = rng, known_words
+        self._unknown_words = [_pronounceable(rng) for _ in range(UNKNOWN_WORDS)]
 
     def finding(self, is_secret: bool) -> dict:
-        lead, value, tail = self._secret() if is_secret else (*self._look_alike(), "")
-        tail = tail or (lead[-1] if lead.endswith(("'", '"')) else "")
-        before, after = f"{' '.join(self._words(0, 8))} {lead}", f"{tail} {' '.join(self._words(0, 8))}"
-        if self._rng.random() < 0.1 and value == value.lower():
+        makers = (self._credential, self._password) if is_secret else (self._bare_token, self._code, self._literal)
+        (lead, tail), value = self._rng.choice(makers)()
+        before, after = f"{self._surroundings()} {lead}", f"{tail} {self._surroundings()}"
+        if self._rng.random() < 0.05 and value == value.lower():
             before, value, after = before.upper(), value.upper(), after.upper()
         likely = SETTINGS_FILES if is_secret else SAMPLE_FILES
-        path = self._rng.choice(self._pick(likely, OTHER_FILES, OTHER_FILES, SETTINGS_FILES + SAMPLE_FILES))
+        path = self._rng.choice(self._pick(likely, *[OTHER_FILES] * 4, SETTINGS_FILES + SAMPLE_FILES))
         return {"value": value, "before": before, "after": after, "path": path, "is_secret": is_secret}
 
-    def _secret(self) -> tuple[str, str, str]:
-        named = self._assignment(SECRET_NAMES)
-        password = self._random(ALPHANUMERIC, 1, 1) + self._random(ALPHANUMERIC + "!#%&*+?^", 8, 20)
+    def _credential(self) -> tuple[Frame, str]:
+        frames = (*QUOTED, *SETTINGS, "N = V\n", "https://host.test/?N=V&a=1")
+        named = self._frame(CREDENTIAL_NAMES + VAGUE_NAMES, frames)
+        misnamed = self._frame(self._pick(PLAIN_NAMES + HARMLESS_NAMES, QUALIFIED_NAMES), QUOTED + CODE)
+        spoken = self._pick("Authorization: Bearer ", "Authorization: Basic ", "the token is ", "my api key "), ""
+        short = self._random(self._pick(HEX, ALPHANUMERIC), 7, 18) + self._random(digits, 1, 1)
         return self._pick(
-            (named, self._formatted(), ""),
-            ("", self._formatted(), ""),
-            ("", self._formatted(), ""),
-            (named, self._opaque(), ""),
-            (named, self._opaque(), ""),
-            (self._pick("Authorization: Bearer ", "the token is ", "my api key ", "with secret "), self._opaque(), ""),
-            (named, password, ""),
-            (f"{self._pick('postgres', 'https', 'amqp')}://{self._words(1, 1)[0]}:", password, "@db.internal/main"),
+            (self._pick(named, ALONE, ALONE, misnamed), self._formatted()),
+            (self._pick(named, named, named, spoken), self._opaque()),
+            (self._pick(named, named, named, spoken), self._opaque()),
+            (self._frame(CREDENTIAL_NAMES, QUOTED + SETTINGS), self._pick(short, self._chosen_password())),
         )
 
-    def _look_alike(self) -> tuple[str, str]:
-        parts = self._rng.choices(CODE_WORDS, k=self._rng.randint(2, 6))
-        name = self._pick("_".join(parts), ".".join(parts), "".join(map(str.title, parts)), "_".join(parts).upper())
-        placeholder = self._pick(
-            f"your-{'-'.join(parts)}-here",
-            f"<{name}>",
-            f"${{{name}}}",
-            "[REDACTED]",
-            self._pick("", "sk-", "ghp_") + self._random("x", 20, 40),
-            f"AKIA{self._random(ascii_uppercase + digits, 9, 9)}EXAMPLE",
+    def _password(self) -> tuple[Frame, str]:
+        in_url = f"{self._pick('postgres', 'https', 'amqp')}://{' '.join(self._words(0, 1))}:", "@db.test/main"
+        anywhere = self._frame(PASSWORD_NAMES, (*QUOTED, *SETTINGS, "N=V", "N=V;", "N: V", "N = V\n"))
+        plain = self._pick("", "", "-", " ").join(self._made_up_word() for _ in range(self._pick(1, 1, 2, 4)))
+        return self._pick(
+            *[(self._pick(anywhere, anywhere, anywhere, in_url), self._chosen_password())] * 3,
+            (self._pick(self._frame(PASSWORD_NAMES, QUOTED), self._frame(PASSWORD_NAMES, SETTINGS), in_url), plain),
+            (self._frame(PASSWORD_NAMES, QUOTED), self._chosen_password() + self._rng.choice(".,;( ") + plain.title()),
         )
+
+    def _bare_token(self) -> tuple[Frame, str]:
         uuid = "-".join(self._random(HEX, length, length) for length in (8, 4, 4, 4, 12))
-        long_word = "".join(self._words(10, 10))[: self._rng.randint(20, 36)]
-        plain, named = self._pick("", self._assignment(PLAIN_NAMES)), self._assignment(SECRET_NAMES)
-        harmless = self._pick(self._assignment(HARMLESS_NAMES), f"{self._rng.choice(HARMLESS_NAMES)} ")
+        long_word = "".join(self._words(12, 12))[: self._rng.randint(20, 36)]
+        plain = self._pick(ALONE, self._frame(PLAIN_NAMES, QUOTED + SETTINGS))
+        ruler = self._rng.choice("-_/") * self._rng.randint(20, 80)
+        linked = self._pick("https://docs.site.", "https://site.test/watch?v=", "www.site."), ""
         return self._pick(
-            (harmless, self._opaque()),
-            (self._pick(plain, harmless), self._pick(uuid, self._random(digits, 8, 30), self._random(HEX, 32, 64))),
-            (self._pick(plain, named), name),
-            (named, placeholder),
+            (self._frame(HARMLESS_NAMES, (*QUOTED, *SETTINGS, "N V")), self._opaque()),
+            (plain, self._pick(uuid, self._random(digits, 20, 30), self._random(HEX, 32, 64), self._opaque())),
+            (linked, "/".join([*self._words(0, 3), self._pick(self._opaque(), uuid, self._random(digits, 5, 19))])),
             (plain, self._pick("/", "-", "_").join([*self._words(3, 7), self._random(digits, 0, 4)])),
-            (self._pick("", "", "the key "), self._pick(long_word, long_word.title(), long_word.upper())),
-            (self._pick(plain, named), long_word[: self._rng.randint(8, 16)]),
-            (plain, self._rng.choice("-_/") * self._rng.randint(20, 80)),
+            (self._pick(ALONE, ALONE, ("the key ", "")), self._pick(long_word, long_word.title(), self._identifier(5))),
+            (plain, self._pick(ruler, "+-------" * 4, self._placeholder())),
         )
 
+    def _code(self) -> tuple[Frame, str]:
+        name, other = self._identifier(self._rng.randint(1, 3)), self._identifier(self._rng.randint(1, 3))
+        versioned = self._pick("", "", "", "_", "$") + name + self._pick("", "", "", "2", "64", "256")
+        class_name = self._random(ascii_uppercase, 0, 4) + self._random(digits, 0, 2) + self._made_up_word().title()
+        expression = self._rng.choice(EXPRESSIONS).format(a=self._pick(versioned, versioned, class_name), b=other)
+        number = self._pick(self._random(digits, 1, 3), "0x" + self._random(HEX + "ABCDEF", 2, 4))
+        names = PASSWORD_NAMES + CREDENTIAL_NAMES + VAGUE_NAMES * 2
+        echo = self._pick(self._rng.choice(names), self._rng.choice(KEYWORDS), self._rng.choice(BUILT_IN_WORDS))
+        return self._pick(
+            (self._frame(names, (*CODE, "N=V\n", "N: V\n")), self._pick(expression, echo)),
+            (self._frame(names, CODE), self._pick(name, number, *self._words(2, 2)) + self._pick("", "", ":", ")")),
+            (self._frame(VAGUE_NAMES, CODE + SETTINGS), self._pick(versioned, self._figures(), *self._words(1, 1))),
+        )
+
+    def _literal(self) -> tuple[Frame, str]:
+        names, word = PASSWORD_NAMES + CREDENTIAL_NAMES + VAGUE_NAMES, self._made_up_word()
+        address = self._pick(f"/etc/{word}/tls.pem", f"https://{word}.test/v2", f"{word}@mail.test", f"~/.{word}/id")
+        label = " ".join(self._rng.sample([*self._rng.choices(ENGLISH_WORDS, k=4), self._rng.choice(names)], 3))
+        label = self._pick(label.capitalize(), self._rng.choice(names).title(), self._rng.choice(names).upper())
+        ordinary = self._pick(word, word + self._random(digits, 1, 2), self._identifier(3), " ".join(self._words(2, 6)))
+        in_url = f"https://{word}:", "@host.test/"
+        return self._pick(
+            (self._frame(names, QUOTED + SETTINGS), self._pick(self._placeholder(), label, address)),
+            (self._pick(self._frame(names, QUOTED), in_url), self._pick(self._placeholder(), self._rng.choice(names))),
+            (self._frame(VAGUE_NAMES, QUOTED), self._pick(*[ordinary] * 2, self._figures(), self._random(HEX, 1, 3))),
+            (self._frame(QUALIFIED_NAMES, QUOTED + SETTINGS), self._pick(ordinary, address, self._figures())),
+        )
+
+    def _surroundings(self) -> str:
+        other_setting = f"{self._rng.choice(HARMLESS_NAMES + PLAIN_NAMES + ['id', 'example'])}={self._made_up_word()}"
+        return " ".join(self._words(-3, 6) + [other_setting] * (self._rng.random() < 0.15))
+
+    def _chosen_password(self) -> str:
+        """What a person or a generator comes up with."""
+        word = "".join(self._pick(str.lower, str.title)(word) for word in self._words(1, 3))
+        longest = self._pick(20, 20, 160)
+        mixed = self._random(ALPHANUMERIC, 1, 1) + self._random(ALPHANUMERIC + "!#$%&*+?^@;-_", 4, longest)
+        return self._pick(
+            word + self._pick("", "", "-", "_", "#") + self._random(digits, 1, 4) + self._random("!?$*", -1, 1),
+            word.translate(str.maketrans("aeios", "@3105")) + self._random(digits + "!", 1, 2),
+            self._random(ALPHANUMERIC, 3, 9) + self._random(digits, 1, 1) + self._random(ALPHANUMERIC, 1, 9),
+            mixed,
+        )
+
+    def _placeholder(self) -> str:
+        name = self._identifier(self._rng.randint(1, 3))
+        return self._pick(
+            *(f"your-{name}-here", f"<{name}>", f"${{{name}}}", f"${name.upper()}", f"{{{{ {name} }}}}", f"{{{name}}}"),
+            self._pick("my", "my_", "the", "some", "test") + self._pick("password", "secret", "token", "key"),
+            *("[REDACTED]", "changeme", "...", "%s", self._random("*", 3, 12)),
+            self._pick("", "sk-", "ghp_") + self._random("x", 4, 40),
+            f"AKIA{self._random(ascii_uppercase + digits, 9, 9)}EXAMPLE",
+        )
+
+    def _figures(self) -> str:
+        shape = self._pick("20##-0#-1#", "20##-0#-1#T1#:3#:00Z", "+##-###-###-####", "#.##.#", "##.#.#.##", "####", "#")
+        return "".join(self._rng.choice(digits) if mark == "#" else mark for mark in shape)
+
+    def _identifier(self, parts: int) -> str:
+        words = [self._pick(self._rng.choice(CODE_WORDS), self._made_up_word()) for _ in range(parts)]
+        return self._pick("_".join(words), self._pick(".", "_").join(words), *self._spellings("_".join(words))[1:3])
+
     def _formatted(self) -> str:
         key_lines = "\n".join(self._random(BASE64, 64, 64) for _ in range(self._rng.randint(1, 6)))
         return self._pick(
@@ -121,14 +206,31 @@ class _FindingMaker:
     def _opaque(self) -> str:
         return self._random(self._pick(HEX, HEX, ALPHANUMERIC, BASE64, URL_SAFE), 20, 64)
 
-    def _assignment(self, names: Sequence[str]) -> str:
-        return self._rng.choice(ASSIGNMENTS).format(self._rng.choice(names))
+    def _frame(self, names: Sequence[str], frames: Sequence[str]) -> Frame:
+        name = self._rng.choice(names)
+        name = self._pick(name, *self._spellings(name))
+        lead, tail = (part.replace("N", name) for part in self._rng.choice(frames).split("V"))
+        return lead, tail
+
+    def _spellings(self, name: str) -> tuple[str, ...]:
+        return name, name.upper(), name[0] + name.title().replace("_", "")[1:], name.title().replace("_", "-")
 
     def _random(self, alphabet: str, shortest: int, longest: int) -> str:
         return "".join(self._rng.choices(alphabet, k=self._rng.randint(shortest, longest)))
 
     def _words(self, fewest: int, most: int) -> list[str]:
-        return self._rng.choices(self._prose, k=self._rng.randint(fewest, most))
+        """A negative ``fewest`` makes it likelier that there are none."""
+        known = self._rng.choices(self._pick(self._known_words, CODE_WORDS), k=self._rng.randint(fewest, most))
+        return [word if self._rng.random() < 0.4 else self._made_up_word() for word in known]
+
+    def _made_up_word(self) -> str:
+        return self._rng.choice(self._unknown_words)
 
     def _pick(self, *choices):
         return self._rng.choice(choices)
+
+
+def _pronounceable(rng: random.Random) -> str:
+    """A word such as a language that the dictionary doesn't know might have."""
+    shapes = rng.choices(("cv", "cvc", "vc", "ccv", "cvcc"), k=rng.randint(1, 3))
+    return "".join(rng.choice("aeiou" if kind == "v" else "bcdfghklmnprstw") for kind in "".join(shapes))
