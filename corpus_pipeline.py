@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tarnworks.concurrency import spread
 from tarnworks.functions.numbers import row_hash
-from tarnworks.llm import bpe, decontamination, jobs, languages, simhash
+from tarnworks.llm import bpe, decontamination, jobs, languages, secret_scans, simhash
+from tarnworks.llm.starter_findings import starter_findings
 from tarnworks.session import build_session
 from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Store
@@ -50,9 +51,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts. Every document stays, and ``n_chars`` follows a text that changed.
 
-    Null and empty texts are left as they are. ``source``, which may be null, serves as the path.
+    Null and empty texts are left as they are. ``source``, which may be null, serves as the path. What happens
+    to a document doesn't depend on the others.
     """
-    redacted = jobs.corpus_scanner(docs).redact(docs["text"], docs["source"])
+    redacted = secret_scans.fit_secret_scanner(starter_findings(spark)).redact(docs["text"], docs["source"])
     unused_name = "_" * (max(map(len, docs.columns)) + 1)
     both = docs.withColumn(unused_name, redacted)
     n_chars = F.when(both[unused_name] != both["text"], F.length(unused_name)).otherwise(both["n_chars"])

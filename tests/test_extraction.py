@@ -49,7 +49,7 @@ def test_passages_fit_the_window_and_own_every_character_once(text, characters,
 
 @pytest.mark.parametrize("windowing", [Windowing(24, 0), Windowing(60, 0.7)])
 def test_each_line_counts_once_however_the_text_is_divided(spark, tmp_path, windowing):
-    lines = ["A beat its plan", "x", "A beat its plan", "A beat its plan", " BA missed its plan", "BA beat its plan"] * 5
+    lines = ["A beat its plan", "x", *["A beat its plan"] * 2, " BA missed its plan", "BA beat its plan"] * 5
     text = "\n".join([*lines, "Too long" * 9 + " beat its plan", "A beat its plan"])
     model, texts = recorded(LineExtractor, tmp_path), table(spark, [(1, text), (2, ""), (3, None)], TEXTS)
     found = extract_records(texts, REPORT_SCHEMAS["plan"], model, windowing=windowing)
@@ -93,7 +93,8 @@ def test_columns_follow_from_the_schema_and_misfits_are_reported_with_their_text
             raise Rejected("too rude")
         return replies[prompt.content]
 
-    source = write_tables(tmp_path / "raw", mails=table(spark, list(enumerate([*replies, "rude"])), "id int, body string"))
+    mails = table(spark, list(enumerate([*replies, "rude"])), "id int, body string")
+    source = write_tables(tmp_path / "raw", mails=mails)
     orders = extract_table(spark, source, output, "mails", "order", ORDER, Named("clerk", lambda: call), column="body")
     assert orders.dtypes == [
         *(("id", "int"), ("placed on", "date"), ("paid.at", "timestamp")),
@@ -153,7 +154,8 @@ def test_an_empty_table_still_has_the_columns_of_its_schema(spark):
 
 
 def test_reports_give_one_tagged_table_per_schema_and_keep_them_through_an_outage(spark, tmp_path, output):
-    report = pdf("Cash | Year | 2021 | n/a", "Forward-Looking Statements", "Toys beat its plan | Year | 2022 | $(1,250)")
+    forecast = "Forward-Looking Statements", "Toys beat its plan | Year | 2022 | $(1,250)"
+    report = pdf("Cash | Year | 2021 | n/a", *forecast)
     files = table(spark, [("2022 Q3 AC.pdf", report), ("2022 Q4 AC.pdf", b"")], "file_path string, content binary")
     companies = table(spark, [("ac", "Acme")], "code string, company string")
     source, store = write_tables(tmp_path / "raw", report_files=files, report_companies=companies), Store(spark, output)

@@ -122,7 +122,8 @@ def test_a_shop_batch_costs_the_same_after_any_history(spark, land, output, monk
 @pytest.mark.parametrize("sessions", [300, 3000])
 def test_a_scattered_batch_touches_only_its_own_buyers(spark, land, tmp_path, output, monkeypatch, sessions):
     def purchases(numbers):
-        return [{"event_type": "purchase", "product_id": 1, "brand": "ab"[n % 2], "user_session": str(n)} for n in numbers]
+        purchase = {"event_type": "purchase", "product_id": 1}
+        return [purchase | {"brand": "ab"[number % 2], "user_session": str(number)} for number in numbers]
 
     def cycle():
         ingest_events(spark, landing, output, refresh=[refresh_brand_metrics])
@@ -155,6 +156,7 @@ def test_keys_are_new_once_even_if_their_state_broke_off_midway(spark, tmp_path,
         first_seen("one", rows)
     assert_same_rows(first_seen("one", rows), [(None, "s"), ("", "s")])
     assert_same_rows(first_seen("two", [*rows, ("s", None)]), [("s", None)])
+    assert first_seen("three", []).isEmpty()
 
 
 def test_a_continuous_cycle_loads_its_state_once_and_unloads_it_at_the_end(spark, land, output):
