@@ -35,6 +35,11 @@ def all_at_once(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resul
     return list(side_by_side(spark, lambda step: step(), steps))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give a step whose cost its bytes don't tell, so that Spark must not merge them."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Give every core a share of a freshly read table, ahead of costly work on each row such as a model call.
 

@@ -23,7 +23,8 @@ from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult
 
 from tarnworks.functions.text import quoted
 from tarnworks.models import FRAGMENT_NOTICE, ChatModel
-from tarnworks.operators.inference import CallPolicy, ask
+from tarnworks.operators.inference import CallPolicy, ask_once, prompt_digest
+from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.record_schemas import Misfit, Shape, without_references
 from tarnworks.session import ship_package
 from tarnworks.workspace import scratch_table
@@ -92,14 +93,16 @@ class Windowing:
 
 
 class Extraction(NamedTuple):
-    """Both tables begin with the columns of the texts, apart from the text itself.
+    """Records and problems begin with the columns of the texts, apart from the text itself.
 
     ``records`` go on with the schema's fields and the ``text_offset`` of their quote, from 0. ``problems`` go on with
-    the ``text_offset`` of their passage, the ``problem`` and the model's ``reply``.
+    the ``text_offset`` of their passage, the ``problem`` and the model's ``reply``. The ``replies`` without a problem
+    can be given to a later extraction.
     """
 
     records: DataFrame
     problems: DataFrame
+    replies: DataFrame
     figures: dict[str, int]
 
 
@@ -112,11 +115,13 @@ def extract_records(
     *,
     text_column: str = "text",
     context: Column | None = None,
+    earlier: DataFrame | None = None,
 ) -> Extraction:
     """Ask for the records that the JSON Schema of an object describes. ``context`` tells the model about a document.
 
     Null and empty texts give nothing. A rejected call, an unreadable reply and a record that doesn't fit are each a
-    problem, and hold up no other record. Unanswered calls beyond the ``policy`` raise.
+    problem, and hold up no other record. Unanswered calls beyond the ``policy`` raise. Equal passages are asked about
+    once, and not at all if their reply is among ``earlier`` ones.
     """
     schema = without_references(schema)
     kept = [name for name in texts.columns if name != text_column]
@@ -126,30 +131,23 @@ def extract_records(
             raise ValueError(f"These columns would occur twice: {', '.join(clashes)}")
 
     ship_package(texts.sparkSession)
+    wanted, notice = json.dumps(reply_schema(schema)), F.when(F.col("is_fragment"), FRAGMENT_NOTICE)
+    prompt = F.concat_ws("\n", "context", F.lit(INSTRUCTIONS), F.lit(wanted), notice), F.col("text")
     passages = texts.select(
         F.struct(F.lit(0).alias(OFFSET), *map(quoted, kept)).alias("origin"),
         F.lit(context).cast("string").alias("context"),
         F.inline(_passages_of(F.col(quoted(text_column)), windowing)),
     )
-    wanted = json.dumps(reply_schema(schema))
-    notice = F.when(F.col("is_fragment"), FRAGMENT_NOTICE)
-    instructions = F.concat_ws("\n", "context", F.lit(INSTRUCTIONS), F.lit(wanted), notice)
-    asked = ask(_dealt_out(passages), instructions, F.col("text"), model, policy, wanted)
-    asked = scratch_table(asked.drop("context", "is_fragment"))
-    figures = policy.require_answers(asked, calls=F.count("*"))
-
-    arguments = (F.col(name).outer() for name in ("reply", "text", "start", "owned"))
-    typed = F.udtf(ReadRecords, useArrow=True)(F.lit(json.dumps(schema)), *arguments)
-    read = asked.where(F.isnull("error")).alias("call").lateralJoin(typed.alias("typed"))
-    bad_reply = F.when(F.isnotnull(f"typed.{PROBLEM}"), F.col("call.reply")).alias("reply")
-    read = scratch_table(read.select("call.origin", "call.start", F.struct("typed.*").alias("record"), bad_reply))
+    passages = scratch_table(passages.withColumn("prompt", prompt_digest(*prompt, model)))
+    replies, figures = ask_once(passages.drop("origin", "start", "owned"), *prompt, model, policy, wanted, earlier)
+    read = scratch_table(_read_replies(keyed_join(passages, replies, ["prompt"]), schema))
 
-    origin = [F.col("origin")[name].alias(name) for name in kept]
-    misfits = read.where(F.isnotnull("reply")).select("origin", "start", f"record.{PROBLEM}", "reply")
-    problems = misfits.union(asked.where(F.isnotnull("error")).select("origin", "start", "error", "reply"))
+    origin, problem = [F.col("origin")[name].alias(name) for name in kept], F.col(f"record.{PROBLEM}")
+    misfits = read.where(problem.isNotNull())
     return Extraction(
-        read.where(F.isnull("reply")).select(*origin, "record.*").drop(PROBLEM),
-        problems.select(*origin, F.col("start").alias(OFFSET), PROBLEM, "reply"),
+        read.where(problem.isNull()).select(*origin, "record.*").drop(PROBLEM),
+        misfits.select(*origin, F.col("start").alias(OFFSET), problem, "reply"),
+        keyed_join(replies.drop("error"), misfits.select("prompt").distinct(), ["prompt"], "left_anti"),
         figures,
     )
 
@@ -179,10 +177,10 @@ class ReadRecords:
         shape = Shape.of(json.loads(schema.value))
         return _RecordColumns(_record_columns(shape), shape=shape)
 
-    def eval(self, schema: str, reply: str, passage: str, start: int, owned: int) -> Iterator[tuple]:
+    def eval(self, schema: str, reply: str, error: str, passage: str, start: int, owned: int) -> Iterator[tuple]:
         blank = [None] * (len(self.shape.parts) + 1)
         try:
-            entries = _listed_records(reply)
+            entries = _listed_records(reply, error)
         except Misfit as misfit:
             yield *blank, str(misfit)
             return
@@ -201,13 +199,24 @@ class ReadRecords:
                 yield *blank, str(misfit)
 
 
+def _read_replies(calls: DataFrame, schema: Mapping) -> DataFrame:
+    """Each ``record`` or problem of each call. Only a problem keeps the whole ``reply``."""
+    arguments = (F.col(name).outer() for name in ("reply", "error", "text", "start", "owned"))
+    typed = F.udtf(ReadRecords, useArrow=True)(F.lit(json.dumps(schema)), *arguments)
+    read = calls.alias("call").lateralJoin(typed.alias("typed"))
+    reply = F.when(F.isnotnull(f"typed.{PROBLEM}"), F.col("call.reply")).alias("reply")
+    return read.select("call.origin", "call.start", "call.prompt", F.struct("typed.*").alias("record"), reply)
+
+
 def _record_columns(shape: Shape) -> StructType:
     if shape.kind != "object" or shape.nullable:
         raise ValueError("A record's schema must describe an object")
     return shape.column_type().add(OFFSET, LongType()).add(PROBLEM, StringType())
 
 
-def _listed_records(reply: str) -> list:
+def _listed_records(reply: str | None, error: str | None) -> list:
+    if reply is None:
+        raise Misfit(error)
     fenced = FENCED.fullmatch(reply.strip())
     try:
         parsed = json.loads(fenced[1] if fenced else reply)
@@ -239,8 +248,3 @@ def _passages_of(text: Column, windowing: Windowing) -> Column:
         return pa.array(passages, pa.list_(pa.struct(PASSAGE_FIELDS)))
 
     return cut(F.make_valid_utf8(text))
-
-
-def _dealt_out(passages: DataFrame) -> DataFrame:
-    """Spark would size these tasks by their bytes, which say nothing about the time that calls take."""
-    return passages.repartition(passages.sparkSession.sparkContext.defaultParallelism)

@@ -20,10 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.models import ChatModel, Converter, EmbeddingModel, Prompt, RateLimited, Rejected
+from tarnworks.concurrency import task_count
+from tarnworks.models import ChatModel, Converter, EmbeddingModel, Prompt, RateLimited, Rejected, is_named, model_name
+from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.matrices import from_matrix, in_chunks
 from tarnworks.operators.quotas import Clock, TokenBucket, divide_quota
 from tarnworks.session import ship_package
+from tarnworks.workspace import scratch_table
 
 TEXTS_PER_CALL = 96
 
@@ -107,6 +110,37 @@ def ask(
     return _call_per_row(rows, [instructions, content], connect, "reply", policy)
 
 
+def prompt_digest(instructions: Column, content: Column, model: ChatModel) -> Column:
+    """The key under which a reply can be stored and found again."""
+    asked = F.array(F.lit(model_name(model) if is_named(model) else None), instructions, content)
+    return F.sha2(F.to_json(asked), 256)
+
+
+def ask_once(
+    rows: DataFrame,
+    instructions: Column,
+    content: Column,
+    model: ChatModel,
+    policy: CallPolicy = CallPolicy(),
+    schema: str | None = None,
+    earlier: DataFrame | None = None,
+) -> tuple[DataFrame, dict[str, int]]:
+    """The stored ``reply`` or ``error`` for each ``prompt``, and the numbers of ``calls`` and ``failed_calls``.
+
+    ``rows`` has a :func:`prompt_digest` and only the columns that it is made of. Equal prompts are asked once, and not
+    at all if the model is named and ``earlier`` has their ``reply``. Unanswered calls beyond the ``policy`` raise.
+    """
+    settled = None
+    if earlier is not None and is_named(model):
+        settled = earlier.select("prompt", "reply").dropDuplicates(["prompt"])
+        rows = keyed_join(rows, settled, ["prompt"], "left_anti")
+    questions = rows.distinct().repartition(task_count(rows.sparkSession))
+    asked = ask(questions, instructions, content, model, policy, schema)
+    asked = scratch_table(asked.select("prompt", "reply", "error", "unanswered"))
+    figures, replies = policy.require_answers(asked, calls=F.count("*")), asked.drop("unanswered")
+    return replies if settled is None else replies.unionByName(settled, allowMissingColumns=True), figures
+
+
 def all_answered(asked: DataFrame) -> DataFrame:
     """For a result of :func:`ask` that isn't stored: its rows, of which any unanswered one fails the action."""
     outage = F.concat(F.lit("A model call went unanswered: "), "error")

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.text import strip
-from tarnworks.models import ChatModel, is_named, model_name
-from tarnworks.operators.inference import CallPolicy, ask
+from tarnworks.models import ChatModel
+from tarnworks.operators.inference import CallPolicy, ask_once, prompt_digest
 from tarnworks.operators.joins import keyed_join
-from tarnworks.workspace import scratch_table
 
 NO_TEXT, CALL_FAILED, INVALID_REPLY = ERRORS = ("no_text", "call_failed", "invalid_reply")
 
@@ -55,19 +54,11 @@ def label_texts(
     label from the same named model and task, as told by the digest in ``prompt``. ``detail`` says why a call failed.
     Unanswered calls beyond the ``policy`` raise.
     """
-    asker = f"{model_name(model) if is_named(model) else ''}\n{task.instructions}\n"
-    digest = F.when(F.col("text") != "", F.sha2(F.concat(F.lit(asker), "text"), 256))
-    texts = texts.select("id", "text", digest.alias("prompt"))
-    questions, settled = texts.dropna(subset="prompt").drop("id"), None
-    if earlier is not None and is_named(model):
-        settled = earlier.where(F.isnotnull("label")).select("prompt", "reply", "detail").distinct()
-        questions = keyed_join(questions, settled, ["prompt"], "left_anti")
-
-    asked = ask(questions.distinct(), F.lit(task.instructions), F.col("text"), model, policy)
-    asked = scratch_table(asked.drop("text"))
-    policy.require_answers(asked)
-    replies = asked.select("prompt", "reply", F.col("error").alias("detail"))
-    replies = replies if settled is None else replies.union(settled)
+    prompt = F.lit(task.instructions), F.col("text")
+    texts = texts.select("id", "text", F.when(F.col("text") != "", prompt_digest(*prompt, model)).alias("prompt"))
+    settled = None if earlier is None else earlier.where(F.isnotnull("label"))
+    replies, _ = ask_once(texts.dropna(subset="prompt").drop("id"), *prompt, model, policy, earlier=settled)
+    replies = replies.withColumnRenamed("error", "detail")
 
     judged = keyed_join(texts, replies.withColumn("label", task.label_in(F.col("reply"))), ["prompt"], "left")
     error = F.when(F.isnull("prompt"), NO_TEXT).when(F.isnull("reply"), CALL_FAILED)

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnworks.concurrency import task_count
 from tarnworks.functions.numbers import hash_bucket
 from tarnworks.operators.joins import keyed_join
 from tarnworks.operators.matrices import product_chunks, to_matrix
@@ -69,9 +70,7 @@ def _meet(nodes: DataFrame, guests: DataFrame, kept: int, finds: int) -> DataFra
     to_beat = F.coalesce(F.get("nearest", kept - 1)["score"], F.lit(-np.inf)).alias("to_beat")
     seated = keyed_join(guests, nodes.select("id", to_beat, F.col("nearest.other").alias("known"), "vector"), ["id"])
     in_order = F.sort_array(F.collect_list(F.struct("id", "fresh", "to_beat", "known", "vector")))
-    cores = nodes.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    meetings = seated.repartition(tasks, "host").groupBy("host").agg(in_order.alias("guests"))
+    meetings = seated.repartition(task_count(nodes.sparkSession), "host").groupBy("host").agg(in_order.alias("guests"))
     found = meetings.mapInArrow(partial(_hold_meetings, kept, finds), "id bigint, other bigint, score double")
 
     earlier = nodes.select("id", F.inline("nearest")).select("id", "other", "score", F.lit(False).alias("fresh"))

@@ -12,11 +12,11 @@ from tarnworks.functions.text import quoted
 from tarnworks.jobs import job
 from tarnworks.models import ChatModel, Converter
 from tarnworks.models.offline import LineExtractor, PlainPdfText
-from tarnworks.operators.extraction import Windowing, extract_records
+from tarnworks.operators.extraction import OFFSET, Windowing
 from tarnworks.operators.inference import CallPolicy
 from tarnworks.plans.reports.manifest import failures, read_stored_manifest, usable
 from tarnworks.plans.reports.texts import convert_stored_reports
-from tarnworks.plans.texts.records import stage_extraction
+from tarnworks.plans.texts.records import stage_records
 from tarnworks.sources.store import Store, in_few_files
 from tarnworks.workspace import scratch_table
 
@@ -71,9 +71,9 @@ def report_schema_extraction(
         tags = {name: f"report_{name}" for name in ("company", "year", "quarter")}
         texts = usable(converted).withColumnsRenamed({**tags, "markdown_text": "text"})
         context, tables = F.format_string(CONTEXT, *tags.values()), []
+        options = {"policy": policy, "windowing": Windowing(characters), "context": context}
         for name, schema in (schemas or REPORT_SCHEMAS).items():
-            extraction = extract_records(texts, schema, model, policy, Windowing(characters), context=context)
-            records = stage_extraction(run, name, extraction).drop(*tags.values())
-            fields = map(quoted, records.columns[1:-1])
+            records = stage_records(run, name, texts, schema, model, **options)
+            fields = map(quoted, records.drop("pdf_path", *tags.values(), OFFSET).columns)
             tables.append(records.select("pdf_path", F.lit(name).alias("schema_name"), *fields))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

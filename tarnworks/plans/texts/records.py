@@ -9,19 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnworks.concurrency import all_at_once
 from tarnworks.jobs import job
 from tarnworks.models import ChatModel
-from tarnworks.operators.extraction import Extraction, Windowing, extract_records
+from tarnworks.operators.extraction import Windowing, extract_records
 from tarnworks.operators.inference import CallPolicy
 from tarnworks.sources.inputs import scan
 from tarnworks.sources.store import Run, Store, in_few_files
 
 
-def stage_extraction(run: Run, name: str, extraction: Extraction) -> DataFrame:
-    """Stage the tables NAME_records and NAME_problems, report their sizes, and return the records."""
-    records, problems = f"{name}_records", f"{name}_problems"
-    staged, _ = all_at_once(
-        run.store.spark,
+def stage_records(run: Run, name: str, texts: DataFrame, schema: Mapping, model: ChatModel, **options) -> DataFrame:
+    """Stage NAME_records, NAME_problems and NAME_replies from :func:`extract_records`, and return the records."""
+    store, (records, problems, replies) = run.store, (f"{name}_{kind}" for kind in ("records", "problems", "replies"))
+    earlier = store.read(replies) if store.exists(replies) else None
+    extraction = extract_records(texts, schema, model, earlier=earlier, **options)
+    staged, *_ = all_at_once(
+        store.spark,
         lambda: run.replace(records, extraction.records),
         lambda: run.replace(problems, in_few_files(extraction.problems)),
+        lambda: run.replace(replies, extraction.replies),
     )
     figures = {f"{name}_{figure}": value for figure, value in extraction.figures.items()}
     run.report(**figures, **{table: run.rows_written(table) for table in (records, problems)})
@@ -45,9 +48,10 @@ def extract_table(
     """Have a model read the records of a JSON ``schema`` out of a ``column``, and replace the table NAME_records.
 
     Each record is tagged with its text's columns in ``keep``. A call holds at most ``characters`` of text, and longer
-    texts take several. Replies that don't fit the schema go to NAME_problems. An outage fails the run.
+    texts take several. Replies that don't fit the schema go to NAME_problems. An outage fails the run. Running again
+    asks only about passages that are new or had a problem.
     """
     texts = scan(spark, source, table, [*keep, column])
     with Store(spark, output).run() as run:
-        extraction = extract_records(texts, schema, model, policy, Windowing(characters), text_column=column)
-        return stage_extraction(run, name, extraction)
+        options = {"policy": policy, "windowing": Windowing(characters), "text_column": column}
+        return stage_records(run, name, texts, schema, model, **options)

@@ -148,6 +148,22 @@ def test_a_schema_that_gives_no_table_is_refused_before_any_call(spark, field):
         extract_records(table(spark, [(1, "text")], TEXTS), {"type": "object", "properties": field}, lambda: 1 / 0)
 
 
+def test_a_rerun_asks_only_about_new_passages_and_those_with_a_problem(spark, tmp_path, output):
+    def run(name, texts, model):
+        source = write_tables(tmp_path / name, notes=table(spark, list(enumerate(texts)), TEXTS))
+        model = recorded(Named("reader", model), tmp_path / f"{name} calls")
+        found = extract_table(spark, source, output, "notes", "plan", REPORT_SCHEMAS["plan"], model)
+        asked = [content[0] for ((_, content, _),) in calls_in(tmp_path / f"{name} calls")]
+        return sorted(row.unit for row in found.collect()), sorted(asked)
+
+    def moody():
+        return lambda prompt: "No idea." if prompt.content.startswith("B") else LineExtractor()(prompt)
+
+    texts = [f"{unit} beat its plan" for unit in "AAB"]
+    assert run("first", texts, moody) == (["A", "A"], ["A", "B"])
+    assert run("second", [*texts, "C missed its plan"], LineExtractor) == (["A", "A", "B", "C"], ["B", "C"])
+
+
 def test_an_empty_table_still_has_the_columns_of_its_schema(spark):
     found = extract_records(table(spark, [], TEXTS), REPORT_SCHEMAS["plan"], LineExtractor)
     assert (found.records.columns, found.records.count()) == (["id", "unit", "beat", "text_offset"], 0)
@@ -161,7 +177,7 @@ def test_reports_give_one_tagged_table_per_schema_and_keep_them_through_an_outag
     source, store = write_tables(tmp_path / "raw", report_files=files, report_companies=companies), Store(spark, output)
     report_schema_extraction(spark, source, output)
     with pytest.raises(ModelOutage):
-        report_schema_extraction(spark, source, output, model=unreachable(LineExtractor))
+        report_schema_extraction(spark, source, output, model=unreachable(LineExtractor), characters=60)
     origin = "2022 Q3 AC.pdf", "Acme", 2022, 3
     figures = [(*origin, "Cash", "Year", 2021, None, 0), (*origin, "Toys beat its plan", "Year", 2022, -1250, 52)]
     assert_same_rows(store.read("figure_records"), figures)
