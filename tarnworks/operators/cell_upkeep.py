@@ -36,6 +36,8 @@ CELL_SCHEMA = f"{neighbors.CELL_SCHEMA}, formed_size bigint, changes bigint"
 CALIBRATION_SCHEMA = "k int, recall double, reach double"
 # A cell is split at this many times the usual size, if it has also doubled since it was formed.
 OVERFULL = 2
+# Splits may leave this many times the cells that a new layout would have, which bounds what is broadcast.
+SURPLUS_CELLS = 3
 # The share of the vectors that may arrive or leave before the reach of searches is measured again.
 UNMEASURED_CHANGE = 0.25
 
@@ -75,6 +77,11 @@ class Cells:
         overfull = (self.size > OVERFULL * usual) & (self.size >= 2 * self.formed_size)
         return np.minimum(np.ceil(self.size / usual), CELLS_PER_REGION).astype(int) * overfull
 
+    def are_worn_out(self) -> bool:
+        total, after_splits = int(self.size.sum()), len(self.size) + self.parts_needed().sum()
+        too_many = after_splits > SURPLUS_CELLS * cell_count(total, self.center.shape[1])
+        return too_many or 2 * total <= self.formed_size.sum()
+
     def divide(self, parts: dict[int, np.ndarray]) -> dict[int, list[int]]:
         """Replace some cells by empty ones around the centers of their ``parts``, and return the numbers of those."""
         parents, numbers = list(range(len(self.size))), {}
@@ -123,7 +130,8 @@ class StoredCells:
     def revise(self, run: Run, arriving: DataFrame, leaving: DataFrame) -> None:
         """Stage the cells after some rows of ``id`` and ``vector`` have left and others have arrived.
 
-        Only an index that was empty, or has lost half of the vectors for which its cells were formed, starts afresh.
+        An index starts afresh only if it was empty, has lost half of the vectors for which its cells were formed, or
+        has had so many splits that its centers would pass their bound.
         """
         store, described = run.store, self._described(run.store)
         if not described.num_rows:
@@ -135,7 +143,7 @@ class StoredCells:
             lambda: self._locate(store, cells, leaving),
         )
         touched = set(cells.shard[cells.recount(placed) + cells.recount(gone, -1)].tolist())
-        if 2 * cells.size.sum() <= cells.formed_size.sum():
+        if cells.are_worn_out():
             return self.lay_out(run)
 
         staying = keyed_join(self._in_shards(store, touched), gone.select("id"), ["id"], "left_anti")

@@ -59,10 +59,11 @@ def read_split_csv(
 ) -> DataFrame:
     """Like :func:`read_csv`, but many tasks share each file, which must be uncompressed."""
     headers, records = split_records(spark, path, range_bytes)
-    found = {tuple(map(normalize_name, next(csv.reader(row)))) for row in headers.distinct().collect()}
-    if len(found) != 1:
-        raise ValueError(f"The files at {path} must have one header, but have {sorted(found)}")
-    names = list(found.pop())
+    spellings = headers.groupBy(F.lower(F.translate("record", ' "', "_"))).agg(F.min("record"))
+    found = [header for _, header in spellings.take(2)]
+    if len(found) != 1 or not found[0]:
+        raise ValueError(f"The files at {path} must begin with one header, but have {sorted(found)}")
+    names = [normalize_name(name) for name in next(csv.reader(found))]
     _reject_collisions(names)
 
     # Only the JVM's reader infers types from a table of records. Python's would pass them all through an RDD.

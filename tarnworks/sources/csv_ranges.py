@@ -50,13 +50,13 @@ def split_records(spark: SparkSession, path: str, range_bytes: int | None = None
     size = F.coalesce(F.lead("at").over(in_file), "length") - F.col("at")
     aligned = scratch_table(borders.select("path", "at", size.alias("size")).where("size > 0"))
     # The first range's border is the end of the header.
-    parts = aligned.where("at = 0"), aligned.where("at > 0").repartition(tasks)
-    return tuple(_read_records(part) for part in parts)
+    headers, others = aligned.where("at = 0"), aligned.where("at > 0").repartition(tasks)
+    return _read_records(headers), _read_records(others).where("record != ''")
 
 
 def _read_records(ranges: DataFrame) -> DataFrame:
     record = F.rtrim(F.make_valid_utf8(F.col("record").cast("string")), F.lit("\r\n"))
-    return ranges.mapInArrow(_cut_ranges, "record binary").select(record.alias("record")).where("record != ''")
+    return ranges.mapInArrow(_cut_ranges, "record binary").select(record.alias("record"))
 
 
 def _marks(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,6 +78,6 @@ def _cut_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before_opening = np.frombuffer(content, np.uint8)[quotes[::2][quotes[::2] > 0] - 1]
         if len(quotes) % 2 or not np.isin(before_opening, BEFORE_OPENING_QUOTE).all():
             raise ValueError(f"{row['path']} has a stray quote after byte {row['at']}, so it can't be split")
-        offsets = np.concatenate([[0], breaks[parities == 0] + 1, [len(content)]]).astype(np.int32)
+        offsets = np.union1d([0, len(content)], breaks[parities == 0] + 1).astype(np.int32)
         records = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, content))])
         yield pa.record_batch({"record": records})

@@ -55,7 +55,10 @@ class KeyMemory:
             seeded = filesystem.exists(self.spark, f"{folder}/seeded")
             if self._query is None or not self._query.isActive:
                 self._query = self._start(None if seeded or history is None else history())
-            self._query.processAllAvailable() if self.stays_loaded else self._query.awaitTermination()
+            if self.stays_loaded:
+                self._query.processAllAvailable()
+            else:
+                self._query.awaitTermination()
         if not seeded:
             filesystem.create_file(self.spark, f"{folder}/seeded", b"")
         new = self.spark.read.schema(SIGHTING).parquet(self._answers).where(F.col("batch") == batch).distinct()

@@ -48,14 +48,17 @@ def follow_report_uploads(
     arrivals = ArrivalLog(spark, folder, f"{store.location}/streams/{STREAM}-arrivals")
 
     def feed() -> None:
-        arrivals.announce(scan(spark, source, notifications)) if notifications else arrivals.discover()
-        if any(write.rows for write in store.live_writes(PENDING)):
+        if notifications:
+            arrivals.announce(scan(spark, source, notifications))
+        else:
+            arrivals.discover()
+        if _has_pending(store):
             arrivals.nudge()
 
     def update(run: Run, batch: DataFrame) -> None:
         files, companies = scratch_table(batch), read_companies(spark, source)
         manifest = describe_files(files.select("file_path"), companies)
-        if manifest.isEmpty() and not any(write.rows for write in store.live_writes(PENDING)):
+        if manifest.isEmpty() and not _has_pending(store):
             return
         texts = run.append(TEXTS, convert_named_files(files, companies, converter))
         waiting = usable(texts).unionByName(store.read_or_empty(PENDING, texts.schema).drop("error"))
@@ -79,3 +82,7 @@ def follow_report_uploads(
     else:
         keep_feeding(spark, query, feed, every)
     return query
+
+
+def _has_pending(store: Store) -> bool:
+    return any(write.rows for write in store.live_writes(PENDING))

@@ -103,7 +103,10 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
         yield
     finally:
         for key, value in previous.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _read_back(rows: DataFrame, folder: str) -> DataFrame:

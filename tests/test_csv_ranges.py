@@ -47,6 +47,7 @@ def test_every_file_has_its_header_and_may_have_a_byte_order_mark_or_no_rows(spa
         (b'id,name\n1,5" disk\n2,3" disk\n', "stray quote"),
         (b'id,name\n1,"cut off\n', "stray quote"),
         (b"name,id\nx,1\n", "one header"),
+        (b"\nid,name\n1,x\n", "one header"),
         (b"id,name\n1,a,surplus\n", "MALFORMED"),
     ],
 )
