@@ -27,7 +27,7 @@ from tarnworks.operators.cells import (
 )
 from tarnworks.operators.joins import keyed_join, sized_for_join
 from tarnworks.operators.matrices import from_matrix, to_matrix
-from tarnworks.operators.recall import measure_reach, probes_within, reach_for
+from tarnworks.operators.recall import measure_reach, plan_probes, probes_within
 from tarnworks.sources.store import NotPublished, Run, Store, in_few_files
 from tarnworks.sources.tables import summary_table
 from tarnworks.workspace import scratch_table
@@ -172,8 +172,10 @@ class StoredCells:
         described, probes = self._searchable(store), None
         if recall is not None:
             known = self._calibrated(store).where((F.col("k") == k) & (F.col("recall") == recall)).first()
-            reach = known.reach if known else reach_for(store.read(self.reach).toArrow(), k, recall)
-            probes = probes_within(reach, described, k)
+            if known:
+                probes = probes_within(known.reach, described, k)
+            else:
+                probes = plan_probes(store.read(self.reach).toArrow(), described, k, recall)
         return neighbors.search_cells(queries, store.read(self.members), described, k, recall, probes)
 
     def _searchable(self, store: Store) -> pa.Table:
