@@ -33,7 +33,7 @@ INSTRUCTIONS = """\
 The message is a passage of a document. List every record in it that the schema describes, in order and with repeats.
 Give each a "quote": the line in which it begins, copied exactly. Reply only with JSON that fits this schema:"""
 
-OFFSET, PROBLEM = "text_offset", "problem"
+OFFSET, PROBLEM = "text_offset", "_problem"
 PASSAGE_FIELDS = {"start": pa.int64(), "text": pa.string(), "owned": pa.int64(), "is_fragment": pa.bool_()}
 # Chat models like to wrap JSON in a Markdown code block.
 FENCED = re.compile(r"```(?:json)?(.*)```", re.DOTALL)
@@ -126,7 +126,7 @@ def extract_records(
     schema = without_references(schema)
     kept = [name for name in texts.columns if name != text_column]
     fields = _record_columns(Shape.of(schema)).names
-    for table in ([*kept, *fields], [*kept, OFFSET, PROBLEM, "reply"]):
+    for table in ([*kept, *fields], [*kept, OFFSET, "problem", "reply"]):
         if clashes := [name for name, count in Counter(map(str.lower, table)).items() if count > 1]:
             raise ValueError(f"These columns would occur twice: {', '.join(clashes)}")
 
@@ -146,7 +146,7 @@ def extract_records(
     misfits = read.where(problem.isNotNull())
     return Extraction(
         read.where(problem.isNull()).select(*origin, "record.*").drop(PROBLEM),
-        misfits.select(*origin, F.col("start").alias(OFFSET), problem, "reply"),
+        misfits.select(*origin, F.col("start").alias(OFFSET), problem.alias("problem"), "reply"),
         keyed_join(replies.drop("error"), misfits.select("prompt").distinct(), ["prompt"], "left_anti"),
         figures,
     )

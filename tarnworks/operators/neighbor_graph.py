@@ -1,8 +1,8 @@
 """A graph of every point's nearest neighbors by NN-descent (Dong et al., 2011): a neighbor's neighbor is likely near.
 
-Points first meet in random groups. Then, round after round, each point hosts a meeting of its nearest known neighbors
+Points first meet in random groups. Then, pass after pass, each point hosts a meeting of its nearest known neighbors
 and of the nearest of those who know it, and guests take any better neighbor they find there. A meeting has a bounded
-number of guests, so a round's work per point is the same for any number of points, and nothing is broadcast.
+number of guests, so the work per point and pass is the same for any number of points, and nothing is broadcast.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def neighbor_graph(points: DataFrame, k: int, kept: int | None = None, settled:
     """``id``, ``rank``, ``neighbor_id`` and ``score`` of about the ``k`` nearest others of each point, by dot product.
 
     ``points`` has a unique integer ``id`` and a ``vector``. Each remembers ``kept`` neighbors, by default twice ``k``;
-    more raise the recall. The descent ends when a round changes no more than the share ``settled`` of them. Vectors
+    more raise the recall. The descent ends when a pass changes no more than the share ``settled`` of them. Vectors
     travel in single precision, and scores have six decimals.
     """
     ship_package(points.sparkSession)
@@ -66,7 +66,7 @@ def _neighborly_guests(nodes: DataFrame, kept: int) -> DataFrame:
 
 
 def _meet(nodes: DataFrame, guests: DataFrame, kept: int, finds: int) -> DataFrame:
-    """The ``nodes`` after one round. Neighbors found in it are ``fresh``."""
+    """The ``nodes`` after one pass. Neighbors found in it are ``fresh``."""
     to_beat = F.coalesce(F.get("nearest", kept - 1)["score"], F.lit(-np.inf)).alias("to_beat")
     seated = keyed_join(guests, nodes.select("id", to_beat, F.col("nearest.other").alias("known"), "vector"), ["id"])
     in_order = F.sort_array(F.collect_list(F.struct("id", "fresh", "to_beat", "known", "vector")))

@@ -66,9 +66,9 @@ def test_each_line_counts_once_however_the_text_is_divided(spark, tmp_path, wind
 def test_a_record_across_a_border_inside_a_line_is_seen_whole_and_once(spark):
     def find_codes(prompt):
         codes = re.finditer(r"<(\d+)>", prompt.content)
-        return json.dumps({"records": [{"quote": code[0], "record": {"code": int(code[1])}} for code in codes]})
+        return json.dumps({"records": [{"quote": code[0], "record": {"problem": int(code[1])}} for code in codes]})
 
-    text, schema = " ".join(f"<{n // 3}>" for n in range(400)), {"properties": {"code": {"type": "integer"}}}
+    text, schema = " ".join(f"<{n // 3}>" for n in range(400)), {"properties": {"problem": {"type": "integer"}}}
     texts = table(spark, [(text,)], "text string")
     found = extract_records(texts, {"type": "object", **schema}, lambda: find_codes, windowing=Windowing(47, 0.25))
     assert_same_rows(found.records, [(int(code[1]), code.start()) for code in re.finditer(r"<(\d+)>", text)])
