@@ -5,9 +5,10 @@ As an expression, a model can also judge the elements of an array in place, with
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -53,6 +54,11 @@ class TreeEnsemble:
         margin = let(constant(self.nodes, NODES), lambda nodes: let(features, lambda vector: total(nodes, vector)))
         return 1 / (1 + F.exp(-2 * margin)) if self.boosted else F.round(margin, 12)
 
+    def with_odds_times(self, factor: float) -> TreeEnsemble:
+        """Boosted trees with one more leaf, which multiplies the odds of label 1."""
+        leaf = {"value": math.log(factor) / 2}
+        return replace(self, nodes=[*self.nodes, leaf], roots=[*self.roots, len(self.nodes)])
+
 
 def fit_trees(samples: DataFrame, learner: GBTClassifier | RandomForestClassifier) -> TreeEnsemble:
     """Fit ``learner`` on a bounded table of ``features`` and a ``label`` of 0 or 1, whatever its order and layout.

@@ -90,7 +90,8 @@ def fit_url_classifier(
     """Learn from URLs whose verdict is ``allow`` or ``block``; other rows are ignored.
 
     Suffix statistics cover all of them. The trees are fitted on at most ``max_per_verdict`` distinct URLs of each
-    verdict, whose statistics leave out their own fold, so that a rare suffix can't give its label away.
+    verdict, whose statistics leave out their own fold, so that a rare suffix can't give its label away. Scores are
+    corrected for what the sample left out, so they mean the same for any number of URLs.
     """
     verdict = F.col(verdict_column)
     rows = labeled.where(verdict.isin(ALLOW, BLOCK))
@@ -106,10 +107,14 @@ def fit_url_classifier(
         .groupBy("suffix")
         .agg(per_fold(F.lit(True)).alias("seen"), per_fold(F.col("label") == 1).alias("blocked"))
     )
-    sample = scratch_table(sample_per_label(rows, label_counts(rows), max_per_verdict, seed))
+    counts = label_counts(rows)
+    sample = scratch_table(sample_per_label(rows, counts, max_per_verdict, seed))
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=seed)
-    described = with_features(sample, suffixes, suffix_kinds, without_fold=fold)
-    return UrlClassifier(fit_trees(described, learner), suffixes, suffix_kinds)
+    fitted = fit_trees(with_features(sample, suffixes, suffix_kinds, without_fold=fold), learner)
+    if fitted.boosted:
+        sampled = label_counts(sample)
+        fitted = fitted.with_odds_times(counts[1] / sampled[1] * sampled[0] / counts[0])
+    return UrlClassifier(fitted, suffixes, suffix_kinds)
 
 
 def filter_urls(

@@ -118,6 +118,15 @@ def test_a_rule_spreads_to_no_other_site_but_reviewed_verdicts_do(spark, tmp_pat
     assert blocked(None) == set() and blocked("reviewed") >= set(range(120, 130))
 
 
+def test_a_balanced_sample_does_not_raise_the_scores(spark):
+    rng = random.Random(5)
+    known = [(f"http://a.test/{number}", "block" if rng.random() < 0.2 else "allow") for number in range(1000, 4000)]
+    labeled = table(spark, known, "url string, verdict string")
+    fitted = fit_url_classifier(labeled, max_per_verdict=500, trees=2, depth=1)
+    judged = filter_urls(pages(spark, ["http://a.test/5678"]), [], fitted)
+    assert judged.first().block_score == pytest.approx(0.2, abs=0.1)
+
+
 def test_without_labels_only_rules_block(spark):
     classifier = fit_url_classifier(table(spark, [], "url string, verdict string"))
     twice = pages(spark, ["x://a.net/", "x://a.com/"])
