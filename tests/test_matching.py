@@ -86,7 +86,7 @@ def test_pair_sample_is_balanced_and_drawn_from_the_input(spark, any_source):
 def test_capped_run_asks_once_per_pair_and_reports_unclear_replies(spark, source, tmp_path, output):
     model = recorded(lambda: lambda prompt: "Hard to say.", tmp_path / "calls")
     matches = matching.product_model_matches(spark, source, output, model, max_per_label=5).collect()
-    prompts = [json.loads(content) for ((_, content),) in calls_in(tmp_path / "calls")]
+    prompts = [json.loads(content) for ((_, content, _),) in calls_in(tmp_path / "calls")]
     assert 0 < len(matches) <= 10 and not any(match.prediction for match in matches)
     assert Counter((p["a"], p["b"]) for p in prompts) == Counter((m.left_product, m.right_product) for m in matches)
     assert Store(spark, output).resolve().metrics == {"unclear_replies": len(matches), "failed_calls": 0}
