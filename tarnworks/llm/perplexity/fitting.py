@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from tarnworks.llm.columns import as_text
 from tarnworks.llm.packets import Packet, by_place, in_bulk, relay, send, split_at
 from tarnworks.llm.perplexity.grid import Kind, PairRoute, blocks, find, sum_by_key, to_cells, word_keys
-from tarnworks.llm.perplexity.seating import PARENT_TABLES, Cell, Parent, Prior, draw_tables, parent_weights
+from tarnworks.llm.perplexity.seating import (
+    PARENT_TABLES,
+    Cell,
+    Parent,
+    Prior,
+    context_intensities,
+    draw_tables,
+    parent_weights,
+)
 from tarnworks.session import ship_package
 from tarnworks.workspace import scratch_table
 
@@ -98,8 +106,10 @@ def fit_language_model(
     tables = of_kinds(Kind.CONTEXT_TOTALS, Kind.DISH_TOTALS)
     for sweep in range(burn_in + samples + 1):
         if sweep:
-            seated = of_kinds(Kind.REPEATED_PAIRS).union(to_cells(totals[-1], side))
-            tables = totals[0].union(relay(seated, partial(_further_tables, side, prior, sweep - 1, parents[-1])))
+            asked = totals[-1].union(of_kinds(Kind.CONTEXT_NEEDS, Kind.DISH_NEEDS))
+            factors = relay(asked, partial(_answer_needs, prior, sweep - 1, parents[-1]))
+            seated = of_kinds(Kind.REPEATED_PAIRS).union(factors)
+            tables = totals[0].union(relay(seated, partial(_further_tables, side, prior, sweep - 1)))
         totals.append(_stored(relay(tables, partial(_total_stripe, prior, sweep, parents[-1].rate if sweep else 0.0))))
         per_stripe = [sums for (sums,) in totals[-1].where(F.size("sums") > 0).select("sums").collect()]
         sums = [math.fsum(stripe[figure] for stripe in per_stripe) for figure in range(3)]
@@ -140,7 +150,7 @@ def _count_pairs(route: PairRoute, common: Broadcast, batches: Iterator[pa.Recor
 
 
 def _count_cell(side: int, prior: Prior, place: int, mail: Iterator[Packet]) -> Iterator[Packet]:
-    """A cell's distinct pairs, numbered by their words' positions, and the totals at one table per pair."""
+    """A cell's distinct pairs, numbered by their words' positions, the totals at a table each, and its needs."""
     stripes, counts = split_at(mail, Kind.COUNTS)
     cell = Cell(place, side, prior, stripes)
     row, column = cell.read(Kind.CONTEXT_WORDS, 2)[0], cell.read(Kind.DISH_WORDS, 2)[0]
@@ -155,14 +165,30 @@ def _count_cell(side: int, prior: Prior, place: int, mail: Iterator[Packet]) ->
     yield Packet.of(place, Kind.SINGLE_PAIRS, np.diff(pairs[once], prepend=0))
     yield Packet.of(place, Kind.REPEATED_PAIRS, np.diff(pairs[~once], prepend=0), uses[~once], sums=[uses.sum()])
     yield from _to_stripes(cell, *np.divmod(pairs, len(column) + 1), tables=None)
+    needs = np.divmod(pairs[~once], len(column) + 1)
+    for stripe, kind, words in zip((cell.row, cell.column), (Kind.CONTEXT_NEEDS, Kind.DISH_NEEDS), needs):
+        if len(words):
+            yield Packet.of(stripe, kind, np.diff(np.flatnonzero(np.bincount(words)), prepend=0), step=place)
 
 
-def _further_tables(
-    side: int, prior: Prior, after_sweep: int, parent: Parent, place: int, mail: Iterator[Packet]
+def _answer_needs(
+    prior: Prior, after_sweep: int, parent: Parent, stripe: int, mail: Iterator[Packet]
 ) -> Iterator[Packet]:
+    """Draw a stripe's factors, and send each cell only those of the words in its repeated pairs."""
+    totals, needs = split_at(mail, Kind.CONTEXT_NEEDS)
+    totals = {packet.kind: packet.arrays()[1:] for packet in totals}
+    intensities = context_intensities(prior, after_sweep, stripe, *totals[Kind.CONTEXT_TOTALS])
+    shares = parent.shares(parent_weights(prior, after_sweep, stripe, *totals[Kind.DISH_TOTALS]))
+    answers = {Kind.CONTEXT_NEEDS: (Kind.CONTEXT_FACTORS, intensities), Kind.DISH_NEEDS: (Kind.DISH_FACTORS, shares)}
+    for need in needs:
+        kind, factors = answers[need.kind]
+        yield Packet.of(need.step, kind, factors[np.cumsum(*need.arrays())].view(np.int64), sums=[len(factors)])
+
+
+def _further_tables(side: int, prior: Prior, after_sweep: int, place: int, mail: Iterator[Packet]) -> Iterator[Packet]:
     """Reseat a cell, and report the tables beyond each pair's first."""
     cell = Cell(place, side, prior, list(mail))
-    contexts, dishes, tables = cell.reseat(after_sweep, parent)
+    contexts, dishes, tables = cell.reseat_as_told(after_sweep)
     return _to_stripes(cell, contexts, dishes, tables - 1)
 
 

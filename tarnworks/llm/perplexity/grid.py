@@ -38,6 +38,10 @@ class Kind(IntEnum):
     DISH_WORDS = auto()  # the same, for a cell's column
     CONTEXT_TOTALS = auto()  # positions, tables in each word's restaurant
     DISH_TOTALS = auto()  # positions, each word's customers and then its tables in the parent restaurant
+    CONTEXT_NEEDS = auto()  # positions of the words that the cell named as the step reseats
+    DISH_NEEDS = auto()  # the same, in that cell's column
+    CONTEXT_FACTORS = auto()  # what those words add to a sweep's rates, as the bits of doubles
+    DISH_FACTORS = auto()  # the same, for the column, whose length is the sum
     SINGLE_PAIRS = auto()  # pair numbers
     REPEATED_PAIRS = auto()  # pair numbers, counts
     COUNTS = auto()  # pairs on a PairRoute, with their counts

@@ -23,7 +23,8 @@ from tarnworks.llm.packets import Packet, by_place
 from tarnworks.llm.perplexity.grid import Kind
 from tarnworks.operators.matrices import product_chunks
 
-# Up to this many customers, Stirling numbers are tabulated. Beyond, their saddle-point approximation is as good.
+# Up to this many customers, Stirling numbers are tabulated. Their cost grows with the square of the customers, so
+# beyond it they are approximated at their saddle point.
 TABULATED_CUSTOMERS = 256
 INTENSITIES, PARENT_WEIGHTS, TABLES, PARENT_TABLES, PARENT_AUXILIARIES = range(5)
 
@@ -63,6 +64,9 @@ class Parent(NamedTuple):
         intensity = generator.gamma(prior.strength / prior.discount + tables)
         return cls(customers, tables, unseated / dishes, weights + unseated, intensity / dishes)
 
+    def shares(self, weights: np.ndarray) -> np.ndarray:
+        return (weights + self.base_weight) / self.total_weight
+
 
 class Cell:
     """One cell's pairs, with what it was sent about its row and its column."""
@@ -84,18 +88,30 @@ class Cell:
 
     def reseat(self, after_sweep: int, parent: Parent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The context, the dish and the newly drawn number of tables of each of the :meth:`repeated_pairs`."""
-        prior = self.prior
-        _, tables = self.read(Kind.CONTEXT_TOTALS, 2, after_sweep)
-        _, parent_customers, parent_tables = self.read(Kind.DISH_TOTALS, 3, after_sweep)
-        shapes = prior.strength / prior.discount + tables
-        intensities = prior.generator(INTENSITIES, after_sweep, self.row).gamma(shapes)
-        weights = parent_weights(prior, after_sweep, self.column, parent_customers, parent_tables)
-
-        pairs, counts = self.repeated_pairs()
-        contexts, dishes = np.divmod(pairs, len(weights) + 1)
-        rates = intensities[contexts] * (weights[dishes] + parent.base_weight) / parent.total_weight
-        generator = prior.generator(TABLES, after_sweep, self.place)
-        return contexts, dishes, draw_tables(counts, rates, prior.discount, generator)
+        totals = self.read(Kind.CONTEXT_TOTALS, 2, after_sweep), self.read(Kind.DISH_TOTALS, 3, after_sweep)
+        intensities = context_intensities(self.prior, after_sweep, self.row, *totals[0][1:])
+        shares = parent.shares(parent_weights(self.prior, after_sweep, self.column, *totals[1][1:]))
+        contexts, dishes = np.divmod(self.repeated_pairs()[0], len(shares) + 1)
+        return contexts, dishes, self.tables_at(after_sweep, intensities[contexts] * shares[dishes])
+
+    def reseat_as_told(self, after_sweep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same draw as :meth:`reseat`, from just those factors that this cell has asked its stripes for."""
+        told = self._packets.get((Kind.DISH_FACTORS, 0))
+        contexts, dishes = np.divmod(self.repeated_pairs()[0], int(told.sums[0]) + 1 if told else 1)
+        intensities, shares = (
+            self.read(kind, 1)[0].view(np.float64)[np.unique(words, return_inverse=True)[1]]
+            for kind, words in ((Kind.CONTEXT_FACTORS, contexts), (Kind.DISH_FACTORS, dishes))
+        )
+        return contexts, dishes, self.tables_at(after_sweep, intensities * shares)
+
+    def tables_at(self, after_sweep: int, rates: np.ndarray) -> np.ndarray:
+        generator = self.prior.generator(TABLES, after_sweep, self.place)
+        return draw_tables(self.repeated_pairs()[1], rates, self.prior.discount, generator)
+
+
+def context_intensities(prior: Prior, sweep: int, stripe: int, tables: np.ndarray) -> np.ndarray:
+    """The intensity of each restaurant of a stripe."""
+    return prior.generator(INTENSITIES, sweep, stripe).gamma(prior.strength / prior.discount + tables)
 
 
 def parent_weights(prior: Prior, sweep: int, stripe: int, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:

@@ -14,7 +14,9 @@ from tarnworks.llm.definitions import WORD_COUNT_SCORES
 from tarnworks.llm.jobs import document_likelihoods
 from tarnworks.llm.packets import Packet
 from tarnworks.llm.perplexity import Prior, fit_language_model, score_texts
-from tarnworks.llm.perplexity.seating import draw_tables
+from tarnworks.llm.perplexity.fitting import _answer_needs
+from tarnworks.llm.perplexity.grid import Kind
+from tarnworks.llm.perplexity.seating import Cell, Parent, draw_tables
 from tarnworks.workspace import scratch_table
 from tests.llm.support import documents
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -72,6 +74,18 @@ def test_tables_are_drawn_from_their_conditional(customers, rate):
     assert np.abs(np.cumsum(found - table_chances(customers, rate, 0.8))).max() < (0.015 if customers <= 256 else 0.06)
 
 
+def test_a_sweep_sends_a_cell_only_its_own_words_and_draws_what_scoring_repeats():
+    words, prior, parent = np.arange(5000), Prior(), Parent(1, 1, 0.1, 5000.0, 1)
+    steps, contexts, dishes = np.diff(words, prepend=0), np.array([3, 3, 4000]), np.array([7, 4999, 7])
+    totals = [Packet.of(0, Kind.CONTEXT_TOTALS, steps, words), Packet.of(0, Kind.DISH_TOTALS, steps, words + 2, words)]
+    pairs = Packet.of(0, Kind.REPEATED_PAIRS, np.diff(contexts * 5001 + dishes, prepend=0), np.array([50, 200, 900]))
+    needs = [Packet.of(0, Kind.CONTEXT_NEEDS, np.array([3, 3997])), Packet.of(0, Kind.DISH_NEEDS, np.array([7, 4992]))]
+    factors = list(_answer_needs(prior, 0, parent, 0, iter(totals + needs)))
+    assert [len(packet.arrays()[0]) for packet in factors] == [2, 2]
+    told = Cell(0, 1, prior, [*factors, pairs]).reseat_as_told(0)
+    assert np.array_equal(told, Cell(0, 1, prior, [*totals, pairs]).reseat(0, parent)) and told[2].max() > 1
+
+
 def test_packets_keep_any_integers():
     arrays = [np.array([], np.int64), np.array([0, 255, 256]), np.array([-(2**63), -1, 2**63 - 1])]
     assert [array.tolist() for array in Packet.of(0, 0, *arrays).arrays()] == [array.tolist() for array in arrays]
