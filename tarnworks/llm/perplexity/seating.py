@@ -20,11 +20,12 @@ from typing import NamedTuple
 import numpy as np
 
 from tarnworks.llm.packets import Packet, by_place
+from tarnworks.llm.perplexity.crowds import NODES, draw_for_crowds
 from tarnworks.llm.perplexity.grid import Kind
 from tarnworks.operators.matrices import product_chunks
 
 # Up to this many customers, Stirling numbers are tabulated. Their cost grows with the square of the customers, so
-# beyond it they are approximated at their saddle point.
+# beyond it only those that a draw needs are computed. Both ways draw from the same distribution.
 TABULATED_CUSTOMERS = 256
 INTENSITIES, PARENT_WEIGHTS, TABLES, PARENT_TABLES, PARENT_AUXILIARIES = range(5)
 
@@ -124,7 +125,8 @@ def draw_tables(customers: np.ndarray, rates: np.ndarray, discount: float, rng:
     tables = np.ones(len(customers), np.int64)
     for count, dishes in by_place(np.minimum(customers, TABULATED_CUSTOMERS + 1)):
         if count > TABULATED_CUSTOMERS:
-            tables[dishes] = _draw_for_crowds(customers[dishes], rates[dishes], discount, rng)
+            for rows in product_chunks(len(dishes), 32 * len(NODES)):
+                tables[dishes[rows]] = draw_for_crowds(customers[dishes[rows]], rates[dishes[rows]], discount, rng)
         elif count > 1:
             for rows in product_chunks(len(dishes), 4 * count):
                 slopes = np.log(np.maximum(discount * rates[dishes[rows]], 1e-300))
@@ -145,21 +147,3 @@ def _log_stirling(discount: float) -> np.ndarray:
         joining = logs[count, tables] + np.log(count - discount * tables)
         logs[count + 1, tables] = np.logaddexp(logs[count + 1, tables], joining)
     return logs
-
-
-def _draw_for_crowds(customers: np.ndarray, rates: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """A binomial draw with the mean and variance that the distribution has at its saddle point ``x``.
-
-    Tables are the jumps of a compound Poisson process, tilted by ``x`` until their expected sizes add up to
-    ``customers = rate * discount * x * (1 - x) ** (discount - 1)``. The search runs over the log-odds of ``x``.
-    """
-    target = np.log(customers / np.maximum(discount * rates, 1e-100))
-    low, high = np.full(len(rates), -60.0), np.full(len(rates), 300.0)
-    for _ in range(40):
-        odds = (low + high) / 2
-        too_few = odds - discount * np.logaddexp(0, odds) < target
-        low, high = np.where(too_few, odds, low), np.where(too_few, high, odds)
-    mean = np.clip(-rates * np.expm1(-discount * np.logaddexp(0, odds)), 1e-100, customers)
-    success = np.maximum(customers / (1 + (1 - discount) * np.exp(odds)) / mean, 1e-12)
-    trials = np.clip(np.ceil(mean / success), np.ceil(mean), customers)
-    return 1 + rng.binomial(trials.astype(np.int64) - 1, np.minimum(mean / trials, 1))

@@ -14,6 +14,7 @@ from tarnworks.llm.definitions import WORD_COUNT_SCORES
 from tarnworks.llm.jobs import document_likelihoods
 from tarnworks.llm.packets import Packet
 from tarnworks.llm.perplexity import Prior, fit_language_model, score_texts
+from tarnworks.llm.perplexity.crowds import log_chances
 from tarnworks.llm.perplexity.fitting import _answer_needs
 from tarnworks.llm.perplexity.grid import Kind
 from tarnworks.llm.perplexity.seating import Cell, Parent, draw_tables
@@ -22,13 +23,13 @@ from tests.llm.support import documents
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
-def table_chances(customers, rate, discount):
-    """The distribution of the number of tables, by seating one customer after the other."""
+def table_log_chances(customers, rate, discount):
+    """The log-chance of each number of tables, by seating one customer after the other."""
     logs = np.zeros(1)
     for seated in range(1, customers):
         joined = logs + np.log(seated - discount * np.arange(1, seated + 1))
         logs = np.logaddexp(np.append(joined, -np.inf), np.insert(logs + math.log(discount * rate), 0, -np.inf))
-    return np.exp(logs - np.logaddexp.reduce(logs))
+    return logs - np.logaddexp.reduce(logs)
 
 
 def exact_predictions(texts, discount, strength):
@@ -67,11 +68,32 @@ def exact_predictions(texts, discount, strength):
 
 
 @pytest.mark.parametrize("rate", [0.01, 3, 60, 5000])
-@pytest.mark.parametrize("customers", [1, 2, 9, 256, 700])
+@pytest.mark.parametrize("customers", [1, 2, 9, 256, 257, 700, 4000])
 def test_tables_are_drawn_from_their_conditional(customers, rate):
     drawn = draw_tables(np.full(20_000, customers), np.full(20_000, float(rate)), 0.8, np.random.default_rng(0))
     found = np.bincount(drawn, minlength=customers + 1)[1:] / len(drawn)
-    assert np.abs(np.cumsum(found - table_chances(customers, rate, 0.8))).max() < (0.015 if customers <= 256 else 0.06)
+    assert np.abs(np.cumsum(found - np.exp(table_log_chances(customers, rate, 0.8)))).max() < 0.015
+
+
+@pytest.mark.parametrize("discount", [0.02, 0.3, 0.5, 0.8, 0.98])
+@pytest.mark.parametrize("customers", [257, 3000])
+def test_integrals_give_the_chance_of_every_number_of_tables(customers, discount):
+    expected = table_log_chances(customers, 40.0, discount)
+    heights, slopes = log_chances(np.array(customers), np.arange(1.0, customers + 1), np.array(40.0), discount)
+    assert heights - np.logaddexp.reduce(heights) == pytest.approx(expected, abs=1e-8, rel=0)
+    assert slopes[:-1] == pytest.approx(np.diff(expected), abs=1e-8, rel=0)
+
+
+@pytest.mark.parametrize("rate", [50.0, 1e5, 1e9])
+def test_ten_billion_customers_are_seated_as_the_closed_form_says(rate):
+    """At a discount of 0.5, ``t + 1`` tables are ``2 rate (c - t) / (t (2c - t - 1))`` times as likely as ``t``."""
+    customers = 10**10
+    drawn = draw_tables(np.full(20_000, customers), np.full(20_000, rate), 0.5, np.random.default_rng(0))
+    margin = int(8 * drawn.std())
+    tables = np.arange(max(drawn.min() - margin, 1), drawn.max() + margin, dtype=float)
+    logs = np.append(0, np.cumsum(np.log(2 * rate * (customers - tables) / (tables * (2 * customers - tables - 1)))))
+    found = np.bincount(drawn - int(tables[0]), minlength=len(logs)) / len(drawn)
+    assert np.abs(np.cumsum(found - np.exp(logs - np.logaddexp.reduce(logs)))).max() < 0.015
 
 
 def test_a_sweep_sends_a_cell_only_its_own_words_and_draws_what_scoring_repeats():
