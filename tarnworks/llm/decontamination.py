@@ -4,6 +4,9 @@ Each window of an item is a set of word shingles, ordered by how rare they are i
 enough of a window must contain one of its first few shingles, so only this prefix is joined with the documents. A
 match fixes where the window would lie, which rules out those that don't fit into the document. Only documents with
 a remaining candidate are split into words again, to compare those. Everything is a DataFrame expression.
+
+A candidate is a place in a document, whichever windows point at it. So a shingle that thousands of windows share, as
+in tables of numbers, still makes at most one candidate per word and window length.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from tarnworks.workspace import scratch_table
 # Runs of ASCII digits, ASCII letters, and everything beyond ASCII. Java looks up characters that are listed one by
 # one in a table, which is several times faster than testing ranges.
 WORD = rf"[{digits}{ascii_letters}\x{{80}}-\x{{10FFFF}}]++"
+# A shingle, how far into a window it lies, and how long that window is.
+PLACEMENT = ("shingle", "offset", "length")
 
 
 @dataclass(frozen=True)
@@ -135,17 +140,18 @@ def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 def _occurrences(texts: DataFrame, windows: DataFrame, matching: Matching) -> DataFrame:
     """A document's ``key``, the word at which to ``start`` from 0, and the ``window``, for every occurrence."""
     window = F.col("window")
-    runs = F.posexplode(_runs(window, matching.shingle_width(window))).alias("offset", "shingle")
-    shingles = windows.select("window").distinct().select("window", runs).withColumn("shingle", F.xxhash64("shingle"))
+    shingles = _shingles(windows.select("window").distinct(), "window", matching)
     widths = [width for (width,) in windows.select(matching.shingle_width(window)).distinct().collect()]
     sightings = scratch_table(_sightings(texts, sized_for_join(shingles.select("shingle").distinct()), widths or [1]))
+    prefixes = scratch_table(_prefixes(shingles, sightings, matching))
+    return _verified(_passages(texts, _candidates(sightings, prefixes)), prefixes, matching)
 
-    start = F.col("position") - F.col("offset")
-    long_enough = F.col("n_words") >= F.size(window)
-    well_placed = start.between(0, F.col("n_words") - F.size(window))
-    joined = keyed_join(sightings, sized_for_join(_prefixes(shingles, sightings, matching)), ["shingle"])
-    candidates = joined.where(long_enough & well_placed).select("key", start.alias("start"), "window").distinct()
-    return _verified(texts, scratch_table(candidates), matching)
+
+def _shingles(rows: DataFrame, column: str, matching: Matching) -> DataFrame:
+    """Each array of words in ``column`` with its ``length``, once per hashed ``shingle`` and its ``offset``."""
+    words = F.col(column)
+    runs = F.posexplode(_runs(words, matching.shingle_width(words))).alias("offset", "shingle")
+    return rows.select(column, F.size(words).alias("length"), runs).withColumn("shingle", F.xxhash64("shingle"))
 
 
 def _sightings(texts: DataFrame, wanted: DataFrame, widths: list[int]) -> DataFrame:
@@ -169,19 +175,41 @@ def _prefixes(shingles: DataFrame, sightings: DataFrame, matching: Matching) ->
     return counted.withColumn("rarity", rarity).where(in_prefix & (F.col("count") > 0)).select(*shingles.columns)
 
 
-def _verified(texts: DataFrame, candidates: DataFrame, matching: Matching) -> DataFrame:
-    """The candidates whose passage has enough of the window's shingles, compared as words and not as hashes."""
-    sized = candidates.withColumn("length", F.size("window"))
-    spans = sized_for_join(sized.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("spans")))
+def _candidates(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Per document the ``spans``, each a ``start`` and a ``length``, where a prefix shingle puts a window that fits."""
+    placed = keyed_join(sightings, sized_for_join(prefixes.select(*PLACEMENT).distinct()), ["shingle"])
+    start = F.col("position") - F.col("offset")
+    long_enough = F.col("n_words") >= F.col("length")
+    well_placed = start.between(0, F.col("n_words") - F.col("length"))
+    spans = F.collect_set(F.struct(start.alias("start"), "length"))
+    return placed.where(long_enough & well_placed).groupBy("key").agg(spans.alias("spans"))
+
+
+def _passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``key``, the ``start`` and the words, as ``passage``, of each span."""
 
     def cut(words: Column) -> Column:
         return F.transform("spans", lambda at: at.withField("passage", F.slice(words, at["start"] + 1, at["length"])))
 
-    passages = keyed_join(texts, spans, ["key"]).select("key", F.inline(let(_words("text"), cut))).distinct()
+    suspects = keyed_join(texts, sized_for_join(candidates), ["key"])
+    return suspects.select("key", F.inline(let(_words("text"), cut))).drop("length")
+
+
+def _verified(passages: DataFrame, prefixes: DataFrame, matching: Matching) -> DataFrame:
+    """Each passage's place with every ``window`` of which it has enough shingles, compared as words, not as hashes.
+
+    Only an equal window is contained in full. Below that, a passage is compared once, however often it occurs.
+    """
+    if matching.containment == 1:
+        windows = sized_for_join(prefixes.select("window"))
+        return keyed_join(passages.withColumnRenamed("passage", "window"), windows, ["window"], "left_semi")
+    passages = scratch_table(passages)
+    shingles = _shingles(passages.select("passage").distinct(), "passage", matching)
     window, width = F.col("window"), matching.shingle_width(F.col("window"))
     equal = F.zip_with(_runs(window, width), _runs(F.col("passage"), width), lambda ours, theirs: ours == theirs)
-    compared = keyed_join(sized, passages, ["key", "start", "length"])
-    return compared.where(F.size(F.array_remove(equal, False)) >= matching.required(window)).select(*candidates.columns)
+    contained = F.size(F.array_remove(equal, False)) >= matching.required(window)
+    pairs = keyed_join(shingles, sized_for_join(prefixes), PLACEMENT).where(contained).select("passage", "window")
+    return keyed_join(passages, pairs.distinct(), ["passage"]).drop("passage")
 
 
 def _covered_words(spans: Column) -> Column:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tarnworks.llm import decontamination
 from tarnworks.llm.decontamination import Matching, contamination, drop_contaminated
 from tarnworks.llm.definitions import BENCHMARK_OVERLAP
 from tarnworks.llm.jobs import benchmark_overlap
@@ -61,6 +62,41 @@ def test_texts_of_very_few_different_words(spark, monkeypatch, matching, broadca
     assert_same_rows(found, list(plain_result(rows, items, matching.window_words)))
 
 
+def test_tables_of_numbers_make_at_most_one_candidate_per_word(spark, monkeypatch):
+    rng, verify, counts = random.Random(3), decontamination._verified, []
+
+    def counting(passages, *others):
+        counts.append(passages.count())
+        return verify(passages, *others)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    items = [(number, " ".join(rng.choices("01", k=30))) for number in range(100)]
+    rows = [(number, " ".join(rng.choices("01", k=2000))) for number in range(10)]
+    found = contamination(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(found, list(plain_result(rows, items, 10)))
+    assert 0 < counts[0] <= 20_000
+
+
+def test_a_lower_containment_equals_comparing_every_passage_with_every_window(spark):
+    rng = random.Random(4)
+    items = [rng.choices("abc", k=8) for _ in range(15)]
+    texts = [rng.choices("abc", k=rng.randint(0, 40)) for _ in range(60)]
+
+    def plain(words):
+        found = [
+            (start, str(number))
+            for start in range(len(words) - 7)
+            for number, item in enumerate(items)
+            if sum(words[start + at : start + at + 2] == item[at : at + 2] for at in range(7)) >= 5
+        ]
+        return len({start + at for start, _ in found for at in range(8)}), sorted({number for _, number in found})
+
+    rows = documents(spark, [" ".join(words) for words in texts])
+    found = contamination(rows, benchmark(spark, list(enumerate(map(" ".join, items)))), Matching(8, 2, 0.7))
+    expected = [(number, *plain(words)) for number, words in enumerate(texts)]
+    assert_same_rows(found.select("doc_id", "n_hit", "item_ids"), expected)
+
+
 def test_a_lower_containment_finds_edited_passages(spark):
     rows = documents(spark, [ITEM.replace("six", "6"), ITEM.replace("six", "6").replace("nine", "9"), "one two"])
     found = contamination(rows, benchmark(spark, [(1, ITEM)]), Matching(12, 2, containment=0.8))
