@@ -35,6 +35,8 @@ HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 19
 LEAF_SIZE = 96
 SAMPLES_PER_SHARD = 32
+# The samples of this many shards fill 32 MB. Shards grow beyond it, which at their default size is 68 billion texts.
+MAX_SHARDS = 1 << 17
 SMALLEST_SHARD = 1024
 SEARCHES_AT_ONCE = 1 << 19
 RESIDENTS, VISITORS = range(2)
@@ -101,13 +103,13 @@ def drop_near_duplicates(
 def hamming_links(fingerprints: DataFrame, linking: Linking = Linking()) -> DataFrame:
     """Links (``a``, ``b``) that connect the values of ``fingerprint`` just as all close pairs would.
 
-    Only ``SAMPLES_PER_SHARD`` fingerprints per shard are collected, which also bounds the broadcast tree.
+    Only ``SAMPLES_PER_SHARD`` fingerprints for at most ``MAX_SHARDS`` are collected, which bounds the broadcast tree.
     """
     context = fingerprints.sparkSession.sparkContext
     ship_package(fingerprints.sparkSession)
     distinct, count = counted_scratch_table(fingerprints.select("fingerprint").distinct())
     shards = max(math.ceil(count / linking.shard_size), min(context.defaultParallelism, count // SMALLEST_SHARD), 1)
-    sample = collect_sample(distinct, count, SAMPLES_PER_SHARD * shards, ["fingerprint"])
+    sample = collect_sample(distinct, count, SAMPLES_PER_SHARD * min(shards, MAX_SHARDS), ["fingerprint"])
     top = context.broadcast(VantageTree(_unsigned(sample), SAMPLES_PER_SHARD))
     routed = send(distinct, lambda batches: _route(top.value, linking.max_distance, batches))
     return receive(routed, partial(_link_shard, linking.max_distance), "a long, b long", tasks=top.value.leaves)

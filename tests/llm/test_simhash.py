@@ -11,6 +11,7 @@ from tarnworks.llm.simhash import Linking, drop_near_duplicates, hamming_links,
 from tarnworks.llm.vantage_trees import VantageTree
 from tarnworks.operators.components import connected_components
 from tarnworks.sources.inputs import scan
+from tarnworks.operators.sampling import collect_sample
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, rows_of, table
 
@@ -75,6 +76,19 @@ def test_shards_lose_no_link_and_pass_on_few(spark, shard_size):
     assert links.count() < 5 * len(signed)
 
 
+def test_shards_grow_once_their_samples_reach_the_bound(spark, monkeypatch):
+    sizes = []
+
+    def sampling(rows, count, size, columns):
+        sizes.append(size)
+        return collect_sample(rows, count, size, columns)
+
+    monkeypatch.setattr("tarnworks.llm.simhash.MAX_SHARDS", 2)
+    monkeypatch.setattr("tarnworks.llm.simhash.collect_sample", sampling)
+    test_shards_lose_no_link_and_pass_on_few(spark, shard_size=10)
+    assert sizes == [64]
+
+
 def odd_rows():
     long = prose(random.Random(1), 500_000)
     texts = [None, "", " \t", "One", "one\n", "É", "é", "a\x00b\xa0c", "a b c d", "A\x0bB\x0cC\rD", "x " * 9]
