@@ -96,8 +96,12 @@ WITH RECURSIVE texts AS (
     WHERE 100 * shared >= 90 * (of_a.size + of_b.size - shared)
 ), reachable(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reachable JOIN links ON other = a
+), classes AS (
+    SELECT doc_id, min(doc_id) OVER (PARTITION BY members) AS first_copy
+    FROM (SELECT doc_id, list(shingle ORDER BY shingle) AS members FROM shingles GROUP BY doc_id)
 )
-SELECT doc_id, size AS n_shingles, min(other) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
+SELECT doc_id, size AS n_shingles, min(other) AS component_id, coalesce(first_copy, doc_id) AS class_id
+FROM sizes JOIN reachable USING (doc_id) LEFT JOIN classes USING (doc_id) GROUP BY ALL
 """
 
 _TERMS = rf"unnest(regexp_extract_all({_ASCII_LOWER}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"

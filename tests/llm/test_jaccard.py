@@ -111,5 +111,4 @@ def test_impossible_settings_are_refused():
 
 
 def test_the_job_matches_its_sql(spark, source):
-    groups = jobs.similar_document_groups(spark, source).drop("class_id")
-    assert_matches_sql(groups, definitions.SIMILAR_DOCUMENT_GROUPS, source)
+    assert_matches_sql(jobs.similar_document_groups(spark, source), definitions.SIMILAR_DOCUMENT_GROUPS, source)
