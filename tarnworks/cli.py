@@ -20,6 +20,7 @@ from tarnworks.jobs import JOBS
 from tarnworks.models import offline
 from tarnworks.operators.inference import CallPolicy
 from tarnworks.session import build_session
+from tarnworks.sources.key_ranges import RangeListing
 from tarnworks.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -34,6 +35,7 @@ OPTION_TYPES = {
     "float": (float, "X"),
     "Period": (lambda text: Period(*text.split("/")), "START/END"),
     "CallPolicy": (lambda text: CallPolicy(**json.loads(text)), "JSON"),
+    "RangeListing": (lambda text: RangeListing(**json.loads(text)), "JSON"),
     "Sequence[str]": (lambda text: text.split(","), "A,B"),
     "Sequence[float]": (lambda text: [float(part) for part in text.split(",")], "X,Y"),
     "Mapping": (json.loads, "JSON"),
@@ -52,6 +54,7 @@ SHARED_HELP = {
     "every": 'keep running at this interval, such as "5 minutes"',
     "period": "two ISO 8601 instants, the second left out; UTC unless they have an offset",
     "policy": 'limits on model calls, such as {"tasks": 8, "threads": 4}',
+    "listing": 'list an S3 folder by ranges of keys: {} or, to spare old ranges, {"longest_pause": 11}',
     "on_fail": "stop or report",
 }
 

@@ -12,6 +12,7 @@ from tarnworks.jobs import job
 from tarnworks.operators.joins import enrich_left
 from tarnworks.sources.files import fetch_files, list_files
 from tarnworks.sources.inputs import scan
+from tarnworks.sources.key_ranges import RangeListing, list_ranges
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.store import Store
 
@@ -88,9 +89,10 @@ def read_stored_manifest(spark: SparkSession, source: str) -> DataFrame:
     return describe_files(scan(spark, source, "report_files", ["file_path"]), read_companies(spark, source))
 
 
-def list_reports(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """The manifest of an upload folder. No file is opened."""
-    return describe_files(list_files(spark, folder).select("file_path"), read_companies(spark, source))
+def list_reports(spark: SparkSession, source: str, folder: str, listing: RangeListing | None = None) -> DataFrame:
+    """The manifest of an upload folder, found subfolder by subfolder or with a ``listing``. No file is opened."""
+    files = list_files(spark, folder) if listing is None else list_ranges(spark, folder, listing)[0]
+    return describe_files(files.select("file_path"), read_companies(spark, source))
 
 
 @job
@@ -102,12 +104,13 @@ def build_report_manifest(
     table: str = "report_metadata",
     output: str | None = None,
     strict: bool = False,
+    listing: RangeListing | None = None,
 ) -> DataFrame:
     """Replace a catalog table with the metadata of the usable reports in ``folder``; return that of all PDFs.
 
     Bad names and unknown codes are logged, or with ``strict`` raise before the table changes.
     """
-    manifest = list_reports(spark, source, folder)
+    manifest = list_reports(spark, source, folder, listing)
     if strict:
         raise_on_failure(manifest)
     for error, count in failures(manifest).groupBy("error").count().collect():

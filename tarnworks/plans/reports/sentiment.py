@@ -14,6 +14,7 @@ from tarnworks.operators.ordering import value_counts
 from tarnworks.plans.reports.manifest import failures, list_reports, usable
 from tarnworks.plans.reports.texts import TEXT_COLUMNS, convert_reports, convert_stored_reports
 from tarnworks.sources.files import fetch_files
+from tarnworks.sources.key_ranges import RangeListing
 from tarnworks.sources.store import Store, in_few_files
 from tarnworks.workspace import scratch_table
 
@@ -55,13 +56,14 @@ def judge_report_folder(
     model: ChatModel = KeywordSentiment,
     policy: CallPolicy = CallPolicy(),
     excluded_company: str | None = EXCLUDED_COMPANY,
+    listing: RangeListing | None = None,
 ) -> DataFrame:
     """Store the whole text and the sentiment of each report in an upload folder.
 
     Files and calls that fail are stored apart, with their reasons, in ``sentiment_failures``. If more calls
     go unanswered than the ``policy`` allows, the run fails and readers keep the last good tables.
     """
-    manifest = list_reports(spark, source, folder)
+    manifest = list_reports(spark, source, folder, listing)
     with Store(spark, output).run() as run:
         wanted = _without(run.replace("report_metadata", usable(manifest)), excluded_company)
         texts = convert_reports(fetch_files(wanted, folder, "pdf_path"), converter, cut_at=None)

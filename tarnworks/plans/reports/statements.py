@@ -14,6 +14,7 @@ from tarnworks.operators.inference import CallPolicy, all_answered, ask
 from tarnworks.plans.reports.manifest import failures, list_reports, read_stored_manifest, usable
 from tarnworks.plans.reports.texts import convert_reports, convert_stored_reports
 from tarnworks.sources.files import fetch_files
+from tarnworks.sources.key_ranges import RangeListing
 from tarnworks.sources.runlog import REPLACE
 from tarnworks.sources.store import Run, Store, in_few_files
 from tarnworks.sources.tables import stack
@@ -120,13 +121,14 @@ def analyze_report_folder(
     converter: Converter = PlainPdfText,
     model: ChatModel = FigureLineReader,
     policy: CallPolicy = CallPolicy(),
+    listing: RangeListing | None = None,
 ) -> DataFrame:
     """From an upload folder to each company's mean amounts.
 
     Metadata, texts, statements, failures and the analysis are published together, and only if the run succeeds.
     Bad files don't fail it. Unanswered calls beyond the ``policy`` do, and readers keep the last good tables.
     """
-    manifest = list_reports(spark, source, folder)
+    manifest = list_reports(spark, source, folder, listing)
     with Store(spark, output).run() as run:
         reports = fetch_files(run.replace("report_metadata", usable(manifest)), folder, "pdf_path")
         statements = stage_statements(run, convert_reports(reports, converter), manifest, model, policy)

@@ -2,7 +2,8 @@
 
 Spark's ``binaryFile`` source gathers the whole listing in one process and skips files of zero bytes. Here the
 listing is a table from the start, and an empty file differs from a missing one. Files are reached through
-PyArrow's file systems (local, S3, GCS, Azure and HDFS), with credentials from the executors' environment.
+PyArrow's file systems (local, S3, GCS, Azure and HDFS), with credentials from the executors' environment. One
+task lists each folder; :mod:`tarnworks.sources.key_ranges` shares out the very large folders of an object store.
 """
 
 from __future__ import annotations

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnworks.operators.upserts import KeyedTable
 from tarnworks.session import ship_package
 from tarnworks.sources.files import list_changes, portable_uri, with_contents
+from tarnworks.sources.key_ranges import RangeListing, list_ranges
 from tarnworks.sources.runlog import PUBLISHED, Entry, line_path
 from tarnworks.sources.store import Run, Store
 from tarnworks.sources.tables import summary_table
@@ -33,7 +34,7 @@ from tarnworks.workspace import counted_scratch_table, scratch_scope, scratch_ta
 
 logger = logging.getLogger(__name__)
 
-ARRIVED, FOLDERS = "arrived_files", "known_folders"
+ARRIVED, FOLDERS, RANGES = "arrived_files", "known_folders", "known_ranges"
 FILES_PER_TASK = 1000
 # A folder's files lie in a few partitions: enough to share out a flat folder, and few enough to skip the others.
 KNOWN = KeyedTable(
@@ -44,16 +45,20 @@ KNOWN = KeyedTable(
 class ArrivalLog:
     """The files that have arrived in ``folder``, each once, as a log at ``location``."""
 
-    def __init__(self, spark: SparkSession, folder: str, location: str):
-        self.spark, self.folder, self.store = spark, folder, Store(spark, location)
+    def __init__(self, spark: SparkSession, folder: str, location: str, listing: RangeListing | None = None):
+        self.spark, self.folder, self.store, self.listing = spark, folder, Store(spark, location), listing
 
     def discover(self) -> None:
-        """List the subfolders that may have changed, and log the files that are new."""
-        known = self.store.read(FOLDERS) if self.store.exists(FOLDERS) else None
+        """List the subfolders that may have changed, or the ranges of keys that are due, and log the new files."""
+        table = FOLDERS if self.listing is None else RANGES
+        known = self.store.read(table) if self.store.exists(table) else None
         with scratch_scope(self.spark), self.store.run() as run:
-            files, folders = list_changes(self.spark, self.folder, known)
-            if known is None or not folders.subtract(known).isEmpty():
-                run.replace(FOLDERS, folders)
+            if self.listing is None:
+                files, places = list_changes(self.spark, self.folder, known)
+            else:
+                files, places = list_ranges(self.spark, self.folder, self.listing, known)
+            if known is None or not places.subtract(known).isEmpty():
+                run.replace(table, places)
             self._stage_new(run, files)
 
     def announce(self, files: DataFrame) -> None:

@@ -14,6 +14,7 @@ from tarnworks.plans.reports.manifest import describe_files, failures, read_comp
 from tarnworks.plans.reports.statements import REPLIES, TEXTS, request_statements, stage_outcomes
 from tarnworks.plans.reports.texts import TEXT_COLUMNS, convert_named_files
 from tarnworks.sources.inputs import scan
+from tarnworks.sources.key_ranges import RangeListing
 from tarnworks.sources.runlog import APPEND
 from tarnworks.sources.store import Run, Store
 from tarnworks.streaming.arrivals import ArrivalLog, keep_feeding
@@ -35,17 +36,18 @@ def follow_report_uploads(
     model: ChatModel = FigureLineReader,
     policy: CallPolicy = CallPolicy(),
     notifications: str | None = None,
+    listing: RangeListing | None = None,
 ) -> StreamingQuery:
     """Append the statements of each new PDF in ``folder``, once. ``source`` holds the company codes.
 
-    New files are found by listing the subfolders that have changed. Or ``notifications`` names a table of ``source``
-    with the ``file_path`` of recent uploads, and nothing is listed. A file that can't be used is appended to
-    ``report_failures`` with the reason, and stops nothing. A report whose call goes unanswered waits in
-    ``pending_reports`` and is asked about again at every trigger. Files must appear whole, as they do on object storage
-    or when moved into place.
+    New files are found by listing the subfolders that have changed, or with a ``listing`` by ranges of keys. Or
+    ``notifications`` names a table of ``source`` with the ``file_path`` of recent uploads, and nothing is listed. A
+    file that can't be used is appended to ``report_failures`` with the reason, and stops nothing. A report whose call
+    goes unanswered waits in ``pending_reports`` and is asked about again at every trigger. Files must appear whole, as
+    they do on object storage or when moved into place.
     """
     store = Store(spark, output)
-    arrivals = ArrivalLog(spark, folder, f"{store.location}/streams/{STREAM}-arrivals")
+    arrivals = ArrivalLog(spark, folder, f"{store.location}/streams/{STREAM}-arrivals", listing)
 
     def feed() -> None:
         if notifications:
