@@ -1,13 +1,18 @@
 """A graph of every point's nearest neighbors by NN-descent (Dong et al., 2011): a neighbor's neighbor is likely near.
 
-Points first meet in random groups. Then, pass after pass, each point hosts a meeting of its nearest known neighbors
-and of the nearest of those who know it, and guests take any better neighbor they find there. A meeting has a bounded
-number of guests, so the work per point and pass is the same for any number of points, and nothing is broadcast.
+Points first meet in groups. Then, pass after pass, each point hosts a meeting of its nearest known neighbors and of
+the nearest of those who know it, and guests take any better neighbor they find there. A meeting has a bounded number
+of guests, so the work per point and pass is the same for any number of points.
+
+From random groups, more points need more passes, and each pass sends every vector to dozens of meetings. So only a
+small table starts that way. In a larger one, each point first visits the few cells nearest to it, where it finds
+nearly all its neighbors. Only the cells' centers and sizes are broadcast.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tarnworks.concurrency import task_count
 from tarnworks.functions.numbers import hash_bucket
+from tarnworks.operators.cells import fit_centers, with_nearest_cells
 from tarnworks.operators.joins import keyed_join
-from tarnworks.operators.matrices import product_chunks, to_matrix
+from tarnworks.operators.matrices import from_matrix, product_chunks, take_matrix, to_matrix
 from tarnworks.session import ship_package
 from tarnworks.workspace import counted_scratch_table, scratch_table
 
@@ -29,6 +35,13 @@ logger = logging.getLogger(__name__)
 FEWEST_KEPT = 20
 RANDOM_GROUPINGS = 2
 FINDS_PER_MEETING = 4
+FOUND_SCHEMA = "id bigint, other bigint, score double"
+
+MAX_RANDOM_START = 8192
+CELLS_VISITED = 12
+# The visitors of a fuller cell are dealt into several rooms.
+ROOM_GUESTS = 4096
+GUESTS_PER_TASK = 400_000
 
 
 def neighbor_graph(points: DataFrame, k: int, kept: int | None = None, settled: float = 0.03) -> DataFrame:
@@ -43,7 +56,11 @@ def neighbor_graph(points: DataFrame, k: int, kept: int | None = None, settled:
     points = points.select(F.col("id").cast("bigint"), F.col("vector").cast("array<float>"))
     points, count = counted_scratch_table(points)
     unconnected = F.array().cast("array<struct<rank: int, other: bigint, score: double, fresh: boolean>>")
-    nodes = _meet(points.withColumn("nearest", unconnected), _random_guests(points, count, kept), kept, finds=kept)
+    nodes = points.withColumn("nearest", unconnected)
+    if count <= MAX_RANDOM_START:
+        nodes = _meet(nodes, _random_guests(points, count, kept), kept, finds=kept)
+    else:
+        nodes = _with_found(nodes, _found_in_cells(points, count, kept), kept)
     while (changed := nodes.select(F.inline("nearest")).where("fresh").count()) > settled * kept * count:
         logger.info("%d neighbors of %d points are new", changed, count)
         nodes = _meet(nodes, _neighborly_guests(nodes, kept), kept, FINDS_PER_MEETING)
@@ -57,6 +74,67 @@ def _random_guests(points: DataFrame, count: int, kept: int) -> DataFrame:
     return points.select(F.explode(F.array(*hosts)).alias("host"), "id", F.lit(True).alias("fresh"))
 
 
+def _found_in_cells(points: DataFrame, count: int, kept: int) -> DataFrame:
+    """Each point's best ``kept`` among all who share a room with it. Its finds in a room travel as one row."""
+    tasks = _task_count(points, count * CELLS_VISITED)
+    rooms = _cell_guests(points, count, kept).repartition(tasks, "cell", "room").groupBy("cell", "room")
+
+    def compare(room: pa.Table) -> pa.Table:
+        return _compare_guests(room, kept)
+
+    finds = rooms.applyInArrow(compare, "id bigint, others array<bigint>, scores array<double>")
+    per_room = F.collect_list(F.struct("others", "scores")).alias("rooms")
+    together = finds.repartition(tasks, "id").groupBy("id").agg(per_room)
+    together = together.select("id", *(F.flatten(f"rooms.{name}").alias(name) for name in ("others", "scores")))
+    return together.mapInArrow(partial(_best_finds, kept), FOUND_SCHEMA)
+
+
+def _cell_guests(points: DataFrame, count: int, kept: int) -> DataFrame:
+    """Each point once per ``cell`` that it visits, with its ``room`` there.
+
+    All visit one further cell, whose rooms are thus random groups. That gives even an outlier enough neighbors.
+    """
+    placed = scratch_table(with_nearest_cells(points.dropna(subset="id"), fit_centers(points, count), CELLS_VISITED))
+    visits = placed.select("id", "vector", F.explode(F.array_append("cells", -1)).alias("cell"))
+    rooms = visits.groupBy("cell").agg(F.ceil(F.count("*") / max(ROOM_GUESTS, 4 * kept)).alias("rooms"))
+    room = hash_bucket(["cell", "id"], F.col("rooms")).alias("room")
+    return visits.join(F.broadcast(rooms), "cell").select("cell", room, "id", "vector")
+
+
+def _compare_guests(room: pa.Table, kept: int) -> pa.Table:
+    """Each guest's best ``kept`` others in a room. Sorting makes a retried task settle ties the same way."""
+    ids, rows = np.unique(room["id"].to_numpy(), return_index=True)
+    vectors, finds = take_matrix(room["vector"], rows), min(kept, len(ids) - 1)
+    others, scores = np.empty((len(ids), finds), np.int64), np.empty((len(ids), finds))
+    for part in product_chunks(len(ids), len(ids)):
+        distances = -vectors[part] @ vectors.T
+        np.fill_diagonal(distances[:, part], np.inf)
+        best = np.argpartition(distances, finds, axis=1)[:, :finds]
+        others[part], scores[part] = ids[best], -np.take_along_axis(distances, best, 1)
+    return pa.table({"id": ids, "others": from_matrix(others), "scores": from_matrix(np.round(scores, 6))})
+
+
+def _best_finds(kept: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best ``kept`` of each point's ``others``, of whom it may have met some in several rooms."""
+    most = (CELLS_VISITED + 1) * kept
+    for points in (batch[part] for batch in batches for part in product_chunks(len(batch), 8 * most)):
+        places, real = _padded_places(points["others"])
+        others, scores = (points[name].flatten().to_numpy()[places] for name in ("others", "scores"))
+        by_other = np.lexsort((others, ~real))
+        others, scores, real = (np.take_along_axis(matrix, by_other, 1) for matrix in (others, scores, real))
+        real[:, 1:] &= others[:, 1:] != others[:, :-1]
+        real &= scores > -np.inf
+        best = np.argsort(np.where(real, -scores, np.inf), kind="stable")[:, :kept]
+        point, choice = np.nonzero(np.take_along_axis(real, best, 1))
+        chosen = point, best[point, choice]
+        columns = [points["id"].take(point), others[chosen], scores[chosen]]
+        yield pa.record_batch(columns, names=["id", "other", "score"])
+
+
+def _task_count(points: DataFrame, guests: int) -> int:
+    return max(task_count(points.sparkSession), math.ceil(guests / GUESTS_PER_TASK))
+
+
 def _neighborly_guests(nodes: DataFrame, kept: int) -> DataFrame:
     """A point that very many have as a neighbor invites only the nearest, whom each task picks before the shuffle."""
     edges = nodes.select("id", F.inline("nearest"))
@@ -71,8 +149,11 @@ def _meet(nodes: DataFrame, guests: DataFrame, kept: int, finds: int) -> DataFra
     seated = keyed_join(guests, nodes.select("id", to_beat, F.col("nearest.other").alias("known"), "vector"), ["id"])
     in_order = F.sort_array(F.collect_list(F.struct("id", "fresh", "to_beat", "known", "vector")))
     meetings = seated.repartition(task_count(nodes.sparkSession), "host").groupBy("host").agg(in_order.alias("guests"))
-    found = meetings.mapInArrow(partial(_hold_meetings, kept, finds), "id bigint, other bigint, score double")
+    return _with_found(nodes, meetings.mapInArrow(partial(_hold_meetings, kept, finds), FOUND_SCHEMA), kept)
+
 
+def _with_found(nodes: DataFrame, found: DataFrame, kept: int) -> DataFrame:
+    """The ``nodes``, each with the best ``kept`` of the neighbors that it had and those that it ``found``."""
     earlier = nodes.select("id", F.inline("nearest")).select("id", "other", "score", F.lit(False).alias("fresh"))
     edges = earlier.union(found.groupBy("id", "other").agg(F.max("score"), F.lit(True)))
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "fresh", F.xxhash64("id", "other")))

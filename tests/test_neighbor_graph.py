@@ -1,12 +1,14 @@
 """The neighbor graph against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tarnworks.operators import neighbor_graph as descent
 from tarnworks.plans.forum.topics import question_neighbor_graph
 from tests.support import rows_of, run_sql, table
 from tests.test_forum import embedding
+from tests.test_vectors import as_table, clustered
 
 POINTS = "id bigint, vector array<double>"
 
@@ -44,3 +46,32 @@ def test_few_points_are_all_linked(spark, count):
     edges = descent.neighbor_graph(table(spark, [(n, [1.0, float(n)]) for n in range(count)], POINTS), 5)
     expected = [(a, b) for a in range(count) for b in range(count) if a != b]
     assert sorted(rows_of(edges.select("id", "neighbor_id"))) == expected
+
+
+def test_a_large_table_settles_in_one_pass_with_nearly_all_true_neighbors(spark, monkeypatch):
+    vectors, passes, invite = clustered(9000, 0.7, clusters=60), [], descent._neighborly_guests
+    monkeypatch.setattr(descent, "_neighborly_guests", lambda *given: passes.append(given) or invite(*given))
+    edges = np.array(sorted(rows_of(descent.neighbor_graph(as_table(spark, vectors), 10)))).reshape(9000, 10, 4)
+    assert len(passes) == 1
+    others, scores = edges[:, :, 2].astype(int), edges[:, :, 3]
+    assert np.abs(np.einsum("ij,ikj->ik", vectors, vectors[others]) - scores).max() < 2e-6
+    tenth_best = np.sort(vectors[::20] @ vectors.T)[:, -11]
+    assert np.mean(scores[::20] >= tenth_best[:, None] - 2e-6) >= 0.99
+
+
+def test_crowded_cells_are_divided_without_losing_a_point(spark, monkeypatch):
+    monkeypatch.setattr(descent, "MAX_RANDOM_START", 0)
+    monkeypatch.setattr(descent, "ROOM_GUESTS", 200)
+    vectors = clustered(1500, 0.7)
+    vectors[::3] = vectors[0]
+    points = as_table(spark, vectors)
+    rooms = descent._cell_guests(points, 1500, 20).groupBy("cell", "room").count()
+    assert max(guests for *_, guests in rooms.collect()) < 260
+    edges = rows_of(descent.neighbor_graph(points, 5))
+    assert recall_of(edges, range(1500), vectors, 5) >= 0.95
+
+
+def test_a_repeated_row_is_not_its_own_neighbor_in_a_room():
+    room = pa.table({"id": [7, 3, 7], "vector": [[1.0, 0.0], [0.6, 0.8], [1.0, 0.0]]})
+    assert descent._compare_guests(room, 5).to_pydict() == {"id": [3, 7], "others": [[7], [3]], "scores": [[0.6]] * 2}
+    assert descent._compare_guests(room[:1], 5).to_pydict() == {"id": [7], "others": [[]], "scores": [[]]}
