@@ -56,14 +56,14 @@ def neighbor_graph(points: DataFrame, k: int, kept: int | None = None, settled:
     points = points.select(F.col("id").cast("bigint"), F.col("vector").cast("array<float>"))
     points, count = counted_scratch_table(points)
     unconnected = F.array().cast("array<struct<rank: int, other: bigint, score: double, fresh: boolean>>")
-    nodes = points.withColumn("nearest", unconnected)
+    nodes, tasks = points.withColumn("nearest", unconnected), _task_count(points, 2 * kept * count)
     if count <= MAX_RANDOM_START:
-        nodes = _meet(nodes, _random_guests(points, count, kept), kept, finds=kept)
+        nodes = _meet(nodes, _random_guests(points, count, kept), kept, tasks, finds=kept)
     else:
         nodes = _with_found(nodes, _found_in_cells(points, count, kept), kept)
     while (changed := nodes.select(F.inline("nearest")).where("fresh").count()) > settled * kept * count:
         logger.info("%d neighbors of %d points are new", changed, count)
-        nodes = _meet(nodes, _neighborly_guests(nodes, kept), kept, FINDS_PER_MEETING)
+        nodes = _meet(nodes, _neighborly_guests(nodes, kept), kept, tasks, FINDS_PER_MEETING)
     edges = nodes.select("id", F.inline(F.slice("nearest", 1, k)))
     return edges.select("id", "rank", F.col("other").alias("neighbor_id"), "score")
 
@@ -143,12 +143,12 @@ def _neighborly_guests(nodes: DataFrame, kept: int) -> DataFrame:
     return edges.select("id", "other", "fresh").union(admirers).toDF("host", "id", "fresh")
 
 
-def _meet(nodes: DataFrame, guests: DataFrame, kept: int, finds: int) -> DataFrame:
+def _meet(nodes: DataFrame, guests: DataFrame, kept: int, tasks: int, finds: int) -> DataFrame:
     """The ``nodes`` after one pass. Neighbors found in it are ``fresh``."""
     to_beat = F.coalesce(F.get("nearest", kept - 1)["score"], F.lit(-np.inf)).alias("to_beat")
     seated = keyed_join(guests, nodes.select("id", to_beat, F.col("nearest.other").alias("known"), "vector"), ["id"])
     in_order = F.sort_array(F.collect_list(F.struct("id", "fresh", "to_beat", "known", "vector")))
-    meetings = seated.repartition(task_count(nodes.sparkSession), "host").groupBy("host").agg(in_order.alias("guests"))
+    meetings = seated.repartition(tasks, "host").groupBy("host").agg(in_order.alias("guests"))
     return _with_found(nodes, meetings.mapInArrow(partial(_hold_meetings, kept, finds), FOUND_SCHEMA), kept)
 
 

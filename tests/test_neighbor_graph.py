@@ -1,5 +1,7 @@
 """The neighbor graph against brute force."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -75,3 +77,13 @@ def test_a_repeated_row_is_not_its_own_neighbor_in_a_room():
     room = pa.table({"id": [7, 3, 7], "vector": [[1.0, 0.0], [0.6, 0.8], [1.0, 0.0]]})
     assert descent._compare_guests(room, 5).to_pydict() == {"id": [3, 7], "others": [[7], [3]], "scores": [[0.6]] * 2}
     assert descent._compare_guests(room[:1], 5).to_pydict() == {"id": [7], "others": [[]], "scores": [[]]}
+
+
+def test_more_points_get_more_tasks_for_their_meetings(spark, monkeypatch, capsys):
+    store = descent.scratch_table
+    monkeypatch.setattr(descent, "GUESTS_PER_TASK", 100)
+    monkeypatch.setattr(descent, "task_count", lambda _: 2)
+    monkeypatch.setattr(descent, "scratch_table", lambda rows, **options: rows.explain() or store(rows, **options))
+    vectors = clustered(30, 1)
+    assert recall_of(rows_of(descent.neighbor_graph(as_table(spark, vectors), 10)), range(30), vectors, 10) == 1
+    assert set(re.findall(r"hashpartitioning\(host#\d+L, (\d+)\)", capsys.readouterr().out)) == {"12"}
