@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult
 
+from tarnworks.batches import limit_batch_bytes, small_slices
 from tarnworks.functions.text import quoted
 from tarnworks.models import FRAGMENT_NOTICE, ChatModel
 from tarnworks.operators.inference import CallPolicy, ask_once, prompt_digest
@@ -131,6 +133,7 @@ def extract_records(
             raise ValueError(f"These columns would occur twice: {', '.join(clashes)}")
 
     ship_package(texts.sparkSession)
+    limit_batch_bytes(texts.sparkSession)
     wanted, notice = json.dumps(reply_schema(schema)), F.when(F.col("is_fragment"), FRAGMENT_NOTICE)
     prompt = F.concat_ws("\n", "context", F.lit(INSTRUCTIONS), F.lit(wanted), notice), F.col("text")
     passages = texts.select(
@@ -243,8 +246,9 @@ def _occurrences(part: str, text: str) -> list[int]:
 
 def _passages_of(text: Column, windowing: Windowing) -> Column:
     @F.arrow_udf("array<struct<start: bigint, text: string, owned: bigint, is_fragment: boolean>>")
-    def cut(texts: pa.Array) -> pa.Array:
-        passages = [list(windowing.passages(text or "")) for text in texts.to_pylist()]
-        return pa.array(passages, pa.list_(pa.struct(PASSAGE_FIELDS)))
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in chain.from_iterable(map(small_slices, batches)):
+            passages = [list(windowing.passages(text or "")) for text in texts.to_pylist()]
+            yield pa.array(passages, pa.list_(pa.struct(PASSAGE_FIELDS)))
 
     return cut(F.make_valid_utf8(text))
