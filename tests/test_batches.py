@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tarnworks.batches import BATCH_BYTES, BATCH_BYTES_SETTING, limit_batch_bytes, small_slices
 from tarnworks.models.offline import LineExtractor
 from tarnworks.operators.extraction import extract_records
+from tarnworks.operators.inference import ask, convert
 from tarnworks.plans.reports.records import REPORT_SCHEMAS
 from tests.support import rows_of, table
 
@@ -48,3 +49,11 @@ def test_extraction_has_texts_sent_in_small_batches(session):
     records = extract_records(texts, REPORT_SCHEMAS["plan"], LineExtractor).records
     assert rows_of(records) == [(1, "Retail", True, 0)]
     assert largest_batch(long_texts(session)) < 2 * BATCH_BYTES
+
+
+def test_conversions_and_calls_get_small_batches_although_they_run_later(session):
+    files = long_texts(session).select("id", F.col("text").cast("binary").alias("content"))
+    texts = convert(files, "content", lambda: bytes.decode)
+    asked = ask(texts, F.lit(""), F.col("text"), lambda: lambda prompt: f"{int(prompt.content)}:{len(prompt.content)}")
+    assert rows_of(asked.select("id", "reply")) == [(number, f"{number}:100000") for number in range(300)]
+    assert largest_batch(asked) < 2 * BATCH_BYTES
