@@ -9,6 +9,8 @@ from tarnworks.models.offline import LineExtractor
 from tarnworks.operators.extraction import extract_records
 from tarnworks.operators.inference import ask, convert
 from tarnworks.plans.reports.records import REPORT_SCHEMAS
+from tarnworks.sources.files import with_contents
+from tests.fakes import write_folder
 from tests.support import rows_of, table
 
 
@@ -57,3 +59,11 @@ def test_conversions_and_calls_get_small_batches_although_they_run_later(session
     asked = ask(texts, F.lit(""), F.col("text"), lambda: lambda prompt: f"{int(prompt.content)}:{len(prompt.content)}")
     assert rows_of(asked.select("id", "reply")) == [(number, f"{number}:100000") for number in range(300)]
     assert largest_batch(asked) < 2 * BATCH_BYTES
+
+
+def test_files_are_fetched_whole_in_small_batches(tmp_path):
+    files = {f"{number}.pdf": bytes([number]) * 500_000 for number in range(40)}
+    write_folder(tmp_path, files)
+    batches = list(with_contents(tmp_path.as_uri(), "path", [pa.record_batch({"path": [*files]})]))
+    assert max(batch.nbytes for batch in batches) < 2 * BATCH_BYTES
+    assert {row["path"]: row["content"] for batch in batches for row in batch.to_pylist()} == files
